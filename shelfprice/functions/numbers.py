@@ -6,39 +6,38 @@ so figures pass through these helpers, which turn anything unusable into null.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import StringType
 
-DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+# Besides decimal text, Spark's cast accepts "7d", "7f", "inf" and hexadecimal. Each of these holds
+# one of the following letters, and looking for them is much faster than a regular expression.
+_NOT_DECIMAL = ", ".join(f"'%{letter}%'" for letter in "dDfFxX")
 
 # From this size on, a hundred times an amount has no fraction left to round in a double.
 _LARGEST_ROUNDED_AMOUNT = 2.0**52 / 100
 
 
-def known(value: Column | str) -> Column:
-    """The number, or null for NaN."""
-    return F.nanvl(value, F.lit(None))
+def known(name: str) -> Column:
+    """A numeric column with null for NaN."""
+    return F.expr(f"nanvl({name}, NULL)")
 
 
 def is_positive(name: str) -> Column:
     """Whether a column holds a number above zero, in a form that reaches the Parquet scan."""
-    return (F.col(name) > 0) & ~F.isnan(name)
-
-
-def parse_number(text: Column) -> Column:
-    """Decimal text with optional sign, exponent and padding as a double; other text as null."""
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    return F.expr(f"{name} > 0 AND NOT isnan({name})")
 
 
 def number(rows: DataFrame, name: str, default: float | None = None) -> Column:
-    """A column of any type as a double, with ``default`` where it is absent or unusable."""
+    """A column of any type as a double, with ``default`` where it is absent or unusable.
+
+    Text is usable if it is a decimal number with optional sign, exponent and padding.
+    """
     kind = next((field.dataType for field in rows.schema if field.name.lower() == name), None)
+    value = f"nanvl(try_cast({name} AS DOUBLE), NULL)"
     if kind is None:
-        value = F.lit(None).cast("double")
-    elif isinstance(kind, NumericType):
-        value = known(F.col(name).cast("double"))
-    else:
-        value = parse_number(F.col(name).cast("string"))
-    return value if default is None else F.coalesce(value, F.lit(float(default)))
+        value = "CAST(NULL AS DOUBLE)"
+    elif isinstance(kind, StringType):
+        value = f"CASE WHEN NOT ({name} LIKE ANY ({_NOT_DECIMAL})) THEN {value} END"
+    return F.expr(value if default is None else f"coalesce({value}, {float(default)}D)")
 
 
 def or_zero(value: Column | str) -> Column:

@@ -11,6 +11,7 @@ from shelfprice.inventory.siblings import full_price_rows, with_has_sibling
 from shelfprice.policy import HOLD, MARKDOWN, OK, InventoryPolicy
 from shelfprice.sources import schemas
 
+DECISION = ("inventory_flag", "markdown_pct", "trigger_reason")
 CAPPED_SUFFIX = "|cannibal_capped"
 
 REQUIRED_FIGURES = (
@@ -23,6 +24,7 @@ REQUIRED_FIGURES = (
 )
 OPTIONAL_FIGURES = ("avg_daily_sales_365", "avg_daily_sales_13wk", "forecast_next_7_days")
 STOCK_COLUMNS = ("item", "location", "subclass", *REQUIRED_FIGURES)
+OPTIONAL_FLAGS = ("perishable_flag", "provision_status", "incident_zoh")
 
 
 class Rule(NamedTuple):
@@ -83,22 +85,24 @@ def rules_for(cleaned: DataFrame, policy: InventoryPolicy = InventoryPolicy()) -
     ]
 
 
+def _decision(flag: str, depth: float, reason: str) -> Column:
+    """A decision as a one-row array.
+
+    Unpacking it with a generator keeps Spark from copying all the rules, and the parsing below
+    them, into every later filter on the decision.
+    """
+    values = (flag, float(depth), reason)
+    return F.array(F.struct(*[F.lit(v).alias(n) for n, v in zip(DECISION, values, strict=True)]))
+
+
 def apply_rules(stock: DataFrame, policy: InventoryPolicy = InventoryPolicy()) -> DataFrame:
     """The cleaned stock with each row's own decision, before siblings are considered."""
     cleaned = clean_stock(stock, policy)
-    rules = rules_for(cleaned, policy)
-    outcomes = [*rules, Rule("", OK, 0.0, F.lit(True))]
-    chosen = first_match([(rule.fires, index) for index, rule in enumerate(rules)], len(rules))
-    decision = {
-        "inventory_flag": [rule.flag for rule in outcomes],
-        "markdown_pct": [float(rule.depth) for rule in outcomes],
-        "trigger_reason": [rule.reason for rule in outcomes],
-    }
-    return (
-        cleaned.withColumn("_rule", chosen)
-        .withColumns({name: F.lit(values)[F.col("_rule")] for name, values in decision.items()})
-        .drop("_rule")
-    )
+    cases = [
+        (rule.fires, _decision(rule.flag, rule.depth, rule.reason))
+        for rule in rules_for(cleaned, policy)
+    ]
+    return cleaned.drop(*DECISION).select("*", F.inline(first_match(cases, _decision(OK, 0, ""))))
 
 
 def decide_inventory(stock: DataFrame, policy: InventoryPolicy = InventoryPolicy()) -> DataFrame:

@@ -82,7 +82,7 @@ def band_reach(other: Column, tolerance: float, direction: int) -> Column:
     scale = F.greatest(F.abs(estimate), F.lit(1.0))
     stride = F.pow(F.lit(2.0), F.rint(F.log2(scale)) - 47) * direction
     # Doubles are denser near zero, where more halvings are needed.
-    halvings = F.when(F.abs(estimate) > 0.25, 10).otherwise(64)
+    halvings = F.when(F.abs(estimate) > 0.25, 10).otherwise(64 - int(math.log2(tolerance)))
 
     def advance(edge: Column, _: Column) -> Column:
         tried = edge["price"] + edge["stride"]

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.functions.logic import present
-
 BROADCAST_ROWS = 100_000
 
 
@@ -26,11 +24,12 @@ def lookup(
     shuffles by derived keys, which keeps the join apart from its neighbours and thus splittable.
     Spark still broadcasts the table when it measures it as small.
     """
+    partners = {key: f"_partner_{key}" for key in keys}
+    tests = [f"{key} <=> {partner}" for key, partner in partners.items()]
     if not nulls_match:
-        table = table.where(present(*keys))
-    partner = {key: f"_partner_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(partner[key])) for key in keys]
-    return rows.join(table.withColumnsRenamed(partner), matches, how).drop(*partner.values())
+        tests += [f"{partner} IS NOT NULL" for partner in partners.values()]
+    joined = rows.join(table.withColumnsRenamed(partners), F.expr(" AND ".join(tests)), how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(*partners.values())
 
 
 def broadcast_if_few(table: DataFrame, most_rows: int) -> DataFrame:

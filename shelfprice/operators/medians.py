@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfprice.functions.numbers import known, magnitude_block
+from shelfprice.functions.numbers import magnitude_block, number
 from shelfprice.operators.joins import lookup
 
 
@@ -22,7 +22,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     narrow block in which the middle lies, and only that block's distinct values are sorted.
     """
     counts = (
-        rows.select(*keys, known(F.col(value).cast("double")).alias("_value"))
+        rows.select(*keys, number(rows, value).alias("_value"))
         .where(F.col("_value").isNotNull())
         .groupBy(*keys, "_value")
         .agg(F.count("*").alias("_copies"))

@@ -1,48 +1,39 @@
-"""Keeping the best rows of each group, reduced on the map side before any shuffle."""
+"""Keeping the best rows of each group.
 
-from collections.abc import Callable, Sequence
+Spark turns a filter on ``row_number`` into a group limit that every map task applies before the
+shuffle. However large a group is, it therefore arrives as at most ``k`` rows per map task.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Longer lists than this get a salted first pass with this many parts per group.
+# Longer lists than this get a first pass over this many salted parts of each group.
 SHORT_LIST = 100
 LIST_SALTS = 256
 
 
-def _pick(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
-) -> DataFrame:
-    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    picked = [pick(name, position).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*picked)
-
-
-def first_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
-    """The lowest row by ``order`` for each key, nulls being equal. Tied rows must be copies."""
-    return _pick(rows, keys, order, F.min_by)
-
-
-def last_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
-    """The highest row by ``order`` for each key, nulls being equal. Tied rows must be copies."""
-    return _pick(rows, keys, order, F.max_by)
-
-
 def top_k(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str
 ) -> DataFrame:
-    """The first ``k`` rows of each group by a total ``order``, numbered from 1 in ``rank``.
-
-    Spark turns a filter on ``row_number`` into a group limit that every map task applies before
-    the shuffle, so a group arrives as ``k`` rows per task at most. For long lists even that is
-    much, and a pass over salted parts of each group thins it first.
-    """
+    """The first ``k`` rows of each group by a total ``order``, numbered from 1 in ``rank``."""
 
     def leaders(candidates: DataFrame, group: Sequence[Column | str]) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return candidates.withColumn(rank, position).where(F.col(rank) <= k)
+        return candidates.withColumn(rank, position).where(f"{rank} <= {k}")
 
     if k > SHORT_LIST:
         salt = F.pmod(F.xxhash64(*rows.columns), F.lit(LIST_SALTS))
         rows = leaders(rows, [*keys, salt]).drop(rank)
     return leaders(rows, keys)
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """The lowest row by ``order`` for each key. Null keys are equal, and null sorts lowest."""
+    return top_k(rows, keys, order, 1, "_place").drop("_place")
+
+
+def last_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """The highest row by ``order`` for each key. Null keys are equal, and null sorts lowest."""
+    return top_k(rows, keys, [F.desc(name) for name in order], 1, "_place").drop("_place")

@@ -20,8 +20,8 @@ def value_ranges(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) ->
 
 def range_position(name: str) -> Column:
     """Where a value lies in its group's range, from 0 to 1, and 0 if the group is constant."""
-    low, high = F.col(f"{name}_low"), F.col(f"{name}_high")
-    return or_zero(F.try_divide(F.col(name) - low, high - low))
+    low, high = f"{name}_low", f"{name}_high"
+    return F.expr(f"if({high} > {low}, ({name} - {low}) / ({high} - {low}), 0D)")
 
 
 def _z_score(name: str, moments: Row) -> Column:

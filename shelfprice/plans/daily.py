@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from shelfprice.inventory.rules import OPTIONAL_FLAGS
 from shelfprice.kvi.signals import sales_signals
 from shelfprice.plans.stages import load_elasticities, parsed_once
 from shelfprice.policy import CLUSTER_COUNT, Policy
@@ -17,6 +18,8 @@ from shelfprice.workspace import materialize
 
 PREVIEW_ROWS = 10
 
+_USED_STOCK_COLUMNS = ("row_no", "item_name", *files.STOCK_REQUIRED, *OPTIONAL_FLAGS)
+
 log = logging.getLogger(__name__)
 
 
@@ -57,7 +60,7 @@ def run_daily_pricing(
     till = files.read_till(spark, till_path, multiline=multiline)
     elasticities = load_elasticities(spark, elasticity_path)
 
-    stock = parsed_once(stock, stock_path, ["row_no", "item_name", *files.STOCK_REQUIRED])
+    stock = parsed_once(stock, stock_path, _USED_STOCK_COLUMNS)
     if clusters_path:
         clusters = files.read_clusters(spark, clusters_path)
     else:

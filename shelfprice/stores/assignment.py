@@ -10,9 +10,7 @@ CLUSTER = "store_cluster_id"
 
 def with_cluster(rows: DataFrame, clusters: DataFrame, store: str = "store_id") -> DataFrame:
     """Add ``store_cluster_id``, which is -1 where the store is null or not in the grouping."""
-    assignment = clusters.select(F.col("store_id").alias("_store"), F.col(CLUSTER).cast("bigint"))
-    return (
-        rows.join(assignment, F.col(store) == F.col("_store"), "left")
-        .withColumn(CLUSTER, F.coalesce(CLUSTER, F.lit(NO_CLUSTER)))
-        .drop("_store")
+    assignment = clusters.selectExpr("store_id AS _store", f"bigint({CLUSTER}) AS _cluster")
+    return rows.join(assignment, F.expr(f"{store} = _store"), "left").selectExpr(
+        "* EXCEPT (_store, _cluster)", f"coalesce(_cluster, {NO_CLUSTER}) AS {CLUSTER}"
     )

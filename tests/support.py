@@ -1,11 +1,55 @@
-"""Comparing tables, and opening a data folder in DuckDB."""
+"""Finding the library's jobs, holding their results, and comparing tables."""
 
+import importlib
+import inspect
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, Row
+
+import shelfprice
+
+_MODULES = [
+    importlib.import_module(f"shelfprice.{path.parent.name}.queries")
+    for path in sorted(Path(shelfprice.__file__).parent.glob("*/queries.py"))
+]
+JOBS = {
+    name: function
+    for module in _MODULES
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+
+
+def runs(*jobs: str, on: Sequence[str] = ("sample", "messy")):
+    """Run a test for each job and folder. The fixtures ``outcome`` and ``database`` follow suit."""
+    return pytest.mark.parametrize(("job", "folder"), [(job, each) for job in jobs for each in on])
+
+
+class Outcome(NamedTuple):
+    """What a job returned, and the physical plan of its last step."""
+
+    columns: list[str]
+    rows: list[Row]
+    plan: str
+
+    @classmethod
+    def of(cls, result: DataFrame) -> "Outcome":
+        rows = result.collect()
+        return cls(result.columns, rows, result._jdf.queryExecution().executedPlan().toString())
+
+
+def grouped(rows: Iterable[Row], *keys: str) -> dict:
+    """Rows by their value of one key, or by the tuple of several."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[row[keys[0]] if len(keys) == 1 else tuple(row[key] for key in keys)].append(row)
+    return groups
 
 
 def open_folder(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -45,10 +89,3 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     wrong = [pair for pair in zip(got, wanted, strict=False) if not _equal(*pair)]
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}: {wrong[:1]}"
     assert not wrong, f"{len(wrong)} of {len(got)} rows differ, first {wrong[0]}"
-
-
-def assert_matches_sql(actual: DataFrame, database: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """The DataFrame has the columns and rows of the SQL query."""
-    expected = database.sql(sql)
-    assert actual.columns == list(expected.columns)
-    assert_same_rows(actual, expected.fetchall())
