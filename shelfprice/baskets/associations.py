@@ -1,30 +1,30 @@
 """Items that are bought together, whose baskets a markdown should keep whole."""
 
 import math
-from functools import reduce
-from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.functions.flags import is_in_basket
-from shelfprice.operators.itemsets import frequent_sets, member_columns
+from shelfprice.operators.itemsets import frequent_sets
 from shelfprice.operators.joins import lookup
 from shelfprice.workspace import materialize
 
 
-def _basket_contents(till: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct items of each basket, and the number of baskets."""
+def _basket_lines(till: DataFrame) -> tuple[DataFrame, int]:
+    """The (basket, item) rows, and the number of baskets."""
     lines = till.where(is_in_basket()).selectExpr("transaction_uid AS basket", "tpnd AS item")
-    contents = materialize(lines.distinct(), "basket-contents")
-    return contents, contents.select("basket").distinct().count()
+    return lines, lines.select("basket").distinct().count()
 
 
 def item_pairs(till: DataFrame, min_baskets: int = 5) -> DataFrame:
     """Pairs of items that share at least ``min_baskets`` baskets, with confidence and lift."""
-    contents, basket_count = _basket_contents(till)
-    items, pairs = islice(frequent_sets(contents, min_baskets), 2)
-    pairs = pairs.toDF("item_a", "item_b", "together")
+    lines, basket_count = _basket_lines(till)
+    sets = materialize(frequent_sets(lines, min_baskets, max_size=2), "item-pairs")
+    items = sets.where("size(items) = 1").selectExpr("items[0]", "baskets")
+    pairs = sets.where("size(items) = 2").selectExpr(
+        "items[0] AS item_a", "items[1] AS item_b", "baskets AS together"
+    )
     for side in "ab":
         pairs = lookup(pairs, items.toDF(f"item_{side}", f"baskets_{side}"), [f"item_{side}"])
     confidence = {f"confidence_{s}": F.col("together") / F.col(f"baskets_{s}") for s in "ab"}
@@ -34,19 +34,11 @@ def item_pairs(till: DataFrame, min_baskets: int = 5) -> DataFrame:
 
 def item_sets(till: DataFrame, min_baskets: int = 20, one_basket_in: int = 50_000) -> DataFrame:
     """All sets of two or more items in ``min_baskets`` baskets and one in ``one_basket_in``."""
-    contents, basket_count = _basket_contents(till)
+    lines, basket_count = _basket_lines(till)
     threshold = max(min_baskets, math.ceil(basket_count / one_basket_in))
-    found = []
-    for size, sets in enumerate(islice(frequent_sets(contents, threshold), 1, None), start=2):
-        found.append(
-            sets.select(
-                F.array(*member_columns(size)).alias("item_set"),
-                F.lit(size).alias("set_size"),
-                "baskets",
-                F.try_divide("baskets", F.lit(basket_count)).alias("support"),
-            )
-        )
-        # A set one larger needs all of its ``size + 1`` subsets to be frequent.
-        if sets.count() <= size:
-            break
-    return reduce(DataFrame.union, found)
+    return (
+        frequent_sets(lines, threshold)
+        .selectExpr("items AS item_set", "size(items) AS set_size", "baskets")
+        .where("set_size > 1")
+        .withColumn("support", F.try_divide("baskets", F.lit(basket_count)))
+    )

@@ -3,54 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.competitors.prices import MARKET, OFFER, observations, price_timelines
+from shelfprice.competitors.prices import MARKET, OFFER, observations, price_periods
 from shelfprice.functions.flags import is_sale
 from shelfprice.functions.logic import present
 from shelfprice.functions.weeks import week_start
 from shelfprice.inventory.shelf import SHELF_KEY
 from shelfprice.operators.joins import lookup
-from shelfprice.operators.running import as_of
+from shelfprice.operators.periods import join_periods
 from shelfprice.workspace import materialize
 
 
 def price_index(scored: DataFrame, till: DataFrame, scraped: DataFrame) -> DataFrame:
-    """What shoppers paid us as a percentage of each rival's price then, by week and tier.
-
-    Between two observations of a market no rival's price changes. The sales are first summed
-    over these stretches, and only the sums are repeated for each rival.
-    """
-    quotes = price_timelines(scraped).select(*OFFER, F.col("observed_at").alias("moment"), "price")
-    quotes = materialize(quotes, "rival-prices")
-    shelves = lookup(scored, quotes.select(*MARKET).distinct(), MARKET, "left_semi")
+    """What shoppers paid us as a percentage of each rival's price then, by week and tier."""
+    quotes = materialize(price_periods(scraped), "rival-prices")
     lines = till.where(is_sale()).withColumnsRenamed({"tpnd": "item", "store_id": "location"})
-    sales = (
-        lookup(lines, shelves.select(*SHELF_KEY, "region", "kvi_tier"), SHELF_KEY, "inner")
-        .groupBy(*MARKET, "kvi_tier", F.col("sold_at").alias("moment"))
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum("quantity").alias("units"),
-            F.sum("total_net_spend_amt").alias("paid"),
-        )
-    )
-    changes = quotes.select(*MARKET, "moment", F.col("moment").alias("since")).distinct()
-    week = week_start("moment").alias("week_start")
-    stretches = (
-        as_of(materialize(sales, "market-sales"), changes, MARKET, "moment", "since")
-        .where(present("since"))
-        .groupBy(*MARKET, "kvi_tier", week, F.col("since").alias("moment"))
-        .agg(*[F.sum(name).alias(name) for name in ("lines", "units", "paid")])
-    )
-    per_rival = lookup(
-        materialize(stretches, "market-stretches"), quotes.select(*OFFER).distinct(), MARKET
-    )
+    sales = lookup(lines, scored.select(*SHELF_KEY, "region", "kvi_tier"), SHELF_KEY, "inner")
+    week = week_start("sold_at").alias("week_start")
     return (
-        as_of(per_rival, quotes, OFFER, "moment", "price")
-        .where(present("price"))
-        .groupBy("week_start", "competitor", "kvi_tier")
+        join_periods(sales, quotes, MARKET, "sold_at", till.select(week).distinct())
+        .groupBy(week, "competitor", "kvi_tier")
         .agg(
-            F.sum("lines").alias("matched_lines"),
-            F.sum("paid").alias("paid"),
-            F.sum(F.col("units") * F.col("price")).alias("at_rival_prices"),
+            F.count("*").alias("matched_lines"),
+            F.sum("total_net_spend_amt").alias("paid"),
+            F.sum(F.col("quantity") * F.col("price")).alias("at_rival_prices"),
         )
         .withColumn("price_index", 100 * F.col("paid") / F.col("at_rival_prices"))
     )

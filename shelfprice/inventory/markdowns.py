@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfprice.functions.logic import first_match, present
 from shelfprice.functions.numbers import number
 from shelfprice.inventory.rules import (
+    DECISION,
     apply_rules,
     clean_stock,
     decide_inventory,
@@ -30,6 +31,8 @@ SCENARIO_DEPTHS = {
     "seasonal_ramp_down": (0.05, 0.10, 0.15),
 }
 
+_RUNG = ("row_no", "item", *LADDER, "lasted_price")
+
 
 def rule_overlaps(stock: DataFrame, policy: InventoryPolicy = InventoryPolicy()) -> DataFrame:
     """Count each store's rows by which rules fire on them, ignoring priority.
@@ -94,7 +97,7 @@ def price_ladders(stock: DataFrame) -> DataFrame:
 def markdown_siblings(stock: DataFrame, policy: InventoryPolicy = InventoryPolicy()) -> DataFrame:
     """For every markdown, how many full-price siblings it has and which is closest in price."""
     decided = apply_rules(stock, policy)
-    markdowns = decided.where(F.col("inventory_flag") == MARKDOWN)
+    markdowns = decided.where(F.col("inventory_flag") == MARKDOWN).select(*_RUNG)
     details = with_sibling_details(markdowns, full_price_rows(decided), policy.sibling_tolerance)
     return details.select(
         "row_no",
@@ -112,7 +115,7 @@ def locally_unguarded(stock: DataFrame, policy: InventoryPolicy = InventoryPolic
     uncapped = decide_inventory(stock, policy).where(F.col("markdown_pct") > policy.capped_depth)
     siblings = full_price_rows(apply_rules(stock, policy), per_store=True)
     return (
-        with_sibling_details(uncapped, siblings, policy.sibling_tolerance)
+        with_sibling_details(uncapped.select(*_RUNG, *DECISION), siblings, policy.sibling_tolerance)
         .where(F.col("sibling_count") > 0)
         .select(
             "row_no",

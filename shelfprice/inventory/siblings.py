@@ -105,7 +105,7 @@ def _reach_events(siblings: DataFrame, tolerance: float) -> DataFrame:
     opens = F.when(~or_false(F.lag(end).over(by_cell) >= start), start)
     closes = F.when(~or_false(F.lead(start).over(by_cell) <= end), end)
     return (
-        siblings.groupBy(*LADDER, "item", _price_cell(price, tolerance).alias("cell"))
+        siblings.groupBy(*LADDER, "item", "cell")
         .agg(F.min(price).alias("lowest"), F.max(price).alias("highest"))
         .withColumn("start", band_reach(F.col("lowest"), tolerance, -1))
         .withColumn("end", band_reach(F.col("highest"), tolerance, +1))
@@ -115,6 +115,14 @@ def _reach_events(siblings: DataFrame, tolerance: float) -> DataFrame:
     )
 
 
+def _near_any(siblings: DataFrame, rows: DataFrame, tolerance: float) -> DataFrame:
+    """The siblings in or beside the price cell of some row. No other can be in a row's band."""
+    cell = _price_cell(F.col("lasted_price"), tolerance)
+    wanted = rows.select(*LADDER, F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell"))
+    placed = siblings.select(*LADDER, "item", "row_no", "lasted_price", cell.alias("cell"))
+    return lookup(placed, wanted.distinct(), [*LADDER, "cell"], "left_semi")
+
+
 def with_sibling_details(rows: DataFrame, siblings: DataFrame, tolerance: float) -> DataFrame:
     """Add ``sibling_count`` (distinct items), ``nearest_item`` and ``nearest_price``.
 
@@ -123,6 +131,8 @@ def with_sibling_details(rows: DataFrame, siblings: DataFrame, tolerance: float)
     """
     price, step = F.col("lasted_price"), F.col("step")
     point = [*LADDER, "lasted_price"]
+    rows = materialize(rows, "markdowns")
+    siblings = materialize(_near_any(siblings, rows, tolerance), "siblings")
     points = (
         _reach_events(siblings, tolerance)
         .unionByName(siblings.select(*point, "item", "row_no"), allowMissingColumns=True)
@@ -138,7 +148,7 @@ def with_sibling_details(rows: DataFrame, siblings: DataFrame, tolerance: float)
     )
     rung = F.when(F.col("item").isNotNull(), F.struct(price.alias("price"), "item"))
     swept = with_running(
-        materialize(points, "ladder-points"),
+        points,
         LADDER,
         ["lasted_price"],
         magnitude_block(price),

@@ -1,100 +1,159 @@
 """Exact frequent item sets, grown one item at a time.
 
-A basket only ever extends the sets that proved frequent one size smaller, and only by frequent
-items. The extensions are counted on the map side as they arise. Two devices keep huge baskets,
-such as a till that stamps every line with the same id, from swamping this:
+A basket only ever extends the sets that proved frequent one size smaller, and only by items more
+popular than all in the set, of which there are few. Extensions are counted on the map side as
+they arise and are never stored. Two devices keep huge baskets, such as those of a till that
+stamps every line with one id, from swamping this:
 
 * A frequent set lies in at least ``m`` baskets, so the ``m - 1`` largest need not propose sets.
   Their share of each count is added afterwards from a bit mask per item.
 * Any other large basket is cut into chunks that separate tasks work on.
 """
 
-from collections.abc import Iterator
+from functools import reduce
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.functions.numbers import or_zero
-from shelfprice.operators.joins import lookup
+from shelfprice.operators.joins import broadcast_if_few, lookup
 from shelfprice.workspace import materialize
 
-CHUNK_ITEMS = 256
+CHUNK_LINES = 256
 _MASK_BITS = 63
 
 
-def member_columns(size: int) -> list[str]:
-    """The columns that hold the items of a set, in ascending order."""
-    return [f"item_{position}" for position in range(1, size + 1)]
+def _members(size: int) -> list[str]:
+    return [f"code_{position}" for position in range(1, size + 1)]
 
 
-def _chunk_count() -> Column:
-    return F.coalesce("chunks", F.lit(1))
+def _item_codes(lines: DataFrame, min_baskets: int) -> DataFrame:
+    """A number for each item that has enough lines to be frequent, rising with popularity."""
+    return materialize(
+        lines.groupBy("item")
+        .count()
+        .where(F.col("count") >= min_baskets)
+        .orderBy("count", "item")
+        .select("item", F.monotonically_increasing_id().alias("code")),
+        "item-codes",
+    )
 
 
-def _extend(occurrences: DataFrame, chunks: DataFrame, size: int) -> DataFrame:
-    """Every way to grow each (basket, set) to ``size`` by a higher item of the same basket."""
-    *members, added = member_columns(size)
-    higher = F.filter("items", lambda item: item > F.col(members[-1]))
-    return (
-        occurrences.withColumn("chunk", F.explode(F.sequence(F.lit(0), _chunk_count() - 1)))
-        .join(chunks, ["basket", "chunk"])
-        .select("basket", "chunks", *members, F.explode(higher).alias(added))
-    )
+class _Baskets:
+    """Baskets as arrays of item codes: one array if ordinary, and several if large."""
 
+    def __init__(self, lines: DataFrame, codes: DataFrame, min_baskets: int) -> None:
+        large = materialize(
+            lines.groupBy("basket")
+            .agg(F.ceil(F.count("*") / CHUNK_LINES).alias("chunks"))
+            .where("chunks > 1"),
+            "large-baskets",
+        )
+        chunks = materialize(
+            lookup(lookup(lines, codes, ["item"], "inner"), large, ["basket"])
+            .groupBy("basket", "chunks", F.pmod(F.xxhash64("code"), "chunks").alias("chunk"))
+            .agg(F.collect_set("code").alias("codes"))
+            .withColumn("basket", F.when(F.col("chunks").isNotNull(), F.col("basket"))),
+            "baskets",
+        )
+        spare = min(min_baskets - 1, _MASK_BITS)
+        largest = [row.basket for row in large.orderBy(F.desc("chunks"), "basket").take(spare + 1)]
+        self._min_baskets = min_baskets
+        self._set_aside = largest[:spare]
+        self._chunks = chunks
+
+        # Each basket with each frequent set in it, for ordinary and for chunked baskets.
+        singles = chunks.withColumn("code_1", F.explode("codes"))
+        self._ordinary = singles.where("basket IS NULL")
+        self._chunked = None
+        if len(largest) > spare:
+            self._chunked = singles.where(F.col("basket").isNotNull() & ~self._is_set_aside)
+
+    @property
+    def _is_set_aside(self):
+        return F.col("basket").isin(self._set_aside)
+
+    def frequent_items(self) -> DataFrame:
+        """The frequent sets of size 1."""
+        return (
+            self._chunks.select(F.explode("codes").alias("code_1"))
+            .groupBy("code_1")
+            .agg(F.count("*").alias("baskets"))
+            .where(F.col("baskets") >= self._min_baskets)
+        )
 
-def _add_set_aside(counts: DataFrame, masks: DataFrame, members: list[str]) -> DataFrame:
-    """Add to each count the baskets that were set aside and hold all of the set."""
-    counts = counts.withColumn("in_all", F.lit(-1).cast("bigint"))
-    for member in members:
-        counts = (
-            lookup(counts, masks.withColumnRenamed("item", member), [member])
-            .withColumn("in_all", F.col("in_all").bitwiseAND(or_zero("mask")))
-            .drop("mask")
+    def grow(self, size: int, smaller: DataFrame | None) -> DataFrame:
+        """The frequent sets of the next size, given those one smaller unless these are items."""
+        members = _members(size)
+        *held, added = members
+
+        def extend(occurrences: DataFrame, chunked: bool) -> DataFrame:
+            if smaller is not None:
+                occurrences = occurrences.join(smaller, held, "left_semi")
+            if chunked:
+                occurrences = (
+                    occurrences.drop("codes")
+                    .withColumn("chunk", F.expr("explode(sequence(0, chunks - 1))"))
+                    .repartition("basket", "chunk")
+                    .join(self._chunks.select("basket", "chunk", "codes"), ["basket", "chunk"])
+                )
+            grown = occurrences.withColumn(added, F.explode("codes")).where(f"{added} > {held[-1]}")
+            if smaller is None:
+                return grown
+            other_subset = [*held[:-1], added]
+            return grown.join(smaller.toDF(*other_subset), other_subset, "left_semi")
+
+        self._ordinary = extend(self._ordinary, chunked=False)
+        candidates = self._ordinary.select(*members)
+        if self._chunked is not None:
+            self._chunked = extend(self._chunked, chunked=True)
+            candidates = candidates.union(self._chunked.select(*members))
+        counts = candidates.groupBy(*members).agg(F.count("*").alias("baskets"))
+        if self._set_aside:
+            counts = self._add_set_aside(counts, members)
+        return counts.where(F.col("baskets") >= self._min_baskets)
+
+    def _add_set_aside(self, counts: DataFrame, members: list[str]) -> DataFrame:
+        position = F.array_position(F.lit(self._set_aside), F.col("basket")).cast("int") - 1
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+        masks = (
+            self._chunks.where(self._is_set_aside)
+            .withColumn("code", F.explode("codes"))
+            .groupBy("code")
+            .agg(F.bit_or(bit))
         )
-    return counts.select(*members, (F.col("baskets") + F.bit_count("in_all")).alias("baskets"))
+        counts = counts.where(F.col("baskets") + len(self._set_aside) >= self._min_baskets)
+        for member in members:
+            counts = lookup(counts, masks.toDF(member, f"mask_{member}"), [member])
+        shared = reduce(lambda a, b: a.bitwiseAND(b), (or_zero(f"mask_{m}") for m in members))
+        return counts.select(*members, (F.col("baskets") + F.bit_count(shared)).alias("baskets"))
 
 
-def frequent_sets(contents: DataFrame, min_baskets: int) -> Iterator[DataFrame]:
-    """Yield the sets in at least ``min_baskets`` baskets: those of size 1, of size 2, and so on.
+def frequent_sets(lines: DataFrame, min_baskets: int, max_size: int | None = None) -> DataFrame:
+    """Every set in at least ``min_baskets`` baskets: its sorted ``items`` and its ``baskets``.
 
-    ``contents`` holds distinct (basket, item) rows and should be materialized. Each table has
-    the ``member_columns`` and the count ``baskets``. The series has no end of its own; once a
-    table is empty, so are all later ones.
+    ``lines`` holds (basket, item) rows without nulls. Repeated rows change nothing.
     """
-
-    def counted(occurrences: DataFrame, members: list[str]) -> DataFrame:
-        return occurrences.groupBy(*members).agg(F.count("*").alias("baskets"))
-
-    is_frequent = F.col("baskets") >= min_baskets
-    items = materialize(counted(contents, ["item"]).where(is_frequent), "frequent-items")
-    yield items.withColumnRenamed("item", "item_1")
-
-    large = materialize(
-        contents.groupBy("basket")
-        .agg(F.ceil(F.count("*") / CHUNK_ITEMS).alias("chunks"))
-        .where(F.col("chunks") > 1),
-        "large-baskets",
-    )
-    largest = large.orderBy(F.desc("chunks"), "basket").take(min(min_baskets - 1, _MASK_BITS))
-    set_aside = [row.basket for row in largest]
-    is_set_aside = F.col("basket").isin(set_aside)
-
-    kept = lookup(contents.where(~is_set_aside), items, ["item"], "left_semi")
-    kept = lookup(kept, large, ["basket"])
-    chunks = kept.groupBy("basket", F.pmod(F.xxhash64("item"), _chunk_count()).alias("chunk")).agg(
-        F.collect_list("item").alias("items")
+    codes = _item_codes(lines, min_baskets)
+    baskets = _Baskets(lines, codes, min_baskets)
+    found, smaller = [baskets.frequent_items()], None
+    for size in count(2) if max_size is None else range(2, max_size + 1):
+        if size > 2:
+            # A frequent set needs all of its ``size`` subsets to be frequent.
+            subsets = found[-1].count()
+            if subsets < size:
+                break
+            smaller = broadcast_if_few(found[-1].drop("baskets"), subsets)
+        found.append(materialize(baskets.grow(size, smaller), "frequent-sets"))
+
+    coded = [
+        sets.select(F.array(*_members(size)).alias("codes"), "baskets")
+        for size, sets in enumerate(found, start=1)
+    ]
+    return (
+        lookup(reduce(DataFrame.union, coded).withColumn("code", F.explode("codes")), codes, ["code"])
+        .groupBy("codes", "baskets")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .select("items", "baskets")
     )
-    occurrences, size = kept.withColumnRenamed("item", "item_1"), 2
-    while True:
-        members = member_columns(size)
-        grown = _extend(occurrences, chunks, size)
-        counts = counted(grown, members).where(F.col("baskets") + len(set_aside) >= min_baskets)
-        if set_aside:
-            position = F.array_position(F.lit(set_aside), F.col("basket")).cast("int") - 1
-            bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
-            masks = contents.where(is_set_aside).groupBy("item").agg(F.bit_or(bit).alias("mask"))
-            counts = _add_set_aside(counts, masks, members)
-        frequent = materialize(counts.where(is_frequent), "frequent-sets")
-        yield frequent
-        occurrences = materialize(lookup(grown, frequent, members, "left_semi"), "occurrences")
-        size += 1

@@ -1,76 +1,89 @@
-"""The steady state of a random walk over a weighted graph, by power iteration."""
+"""The steady state of a random walk over a weighted graph (PageRank).
 
-import math
+Up to a common factor, the scores solve ``score = 1 + flow from the other scores``. Repeating that
+step converges, but slowly where the graph has nearly closed parts. So after each series of steps
+the scores jump to the mix of that series with the smallest residual (reduced rank extrapolation).
+"""
 
+from itertools import combinations_with_replacement, count, pairwise
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.functions.numbers import or_zero
-from shelfprice.operators.joins import lookup
 from shelfprice.workspace import materialize
 
-STEPS_PER_TABLE = 6
+STEPS_PER_SERIES = 9
+
+# Extrapolation could stall in theory. Plain steps, which cannot, take over after this many series.
+EXTRAPOLATED_SERIES = 8
 
 
-def _transitions(nodes: DataFrame, edges: DataFrame, damping: float, size: int) -> DataFrame:
-    """All of a step as (source, target, share) rows, so that a step needs no global sum.
+def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The share of a node's score that flows along each edge, between node numbers.
 
-    A null node holds the probability of being about to jump. It pays every node an equal share
-    and collects, along each link, the part of the flow that will jump next. Links of share 0
-    from each node to itself let a step see the node's previous score.
+    A link of share 0 from each node to itself carries its earlier scores through a step. A node
+    has at most one edge to each other node, which bounds every key of the joins here.
     """
-    cast = edges.groupBy("source").agg(F.sum("weight").alias("cast"))
-    nowhere = F.lit(None).cast(nodes.schema["node"].dataType)
-    follow = lookup(edges, cast, ["source"]).select(
-        "source", "target", (damping * F.col("weight") / F.col("cast")).alias("share")
-    )
-    land = nodes.select(nowhere, "node", F.lit(1 / size))
-    jump_chance = F.when(F.col("cast").isNull(), 1.0).otherwise(1 - damping)
-    collect = (
-        lookup(follow.union(land), cast.withColumnRenamed("source", "target"), ["target"])
-        .groupBy("source")
-        .agg(F.sum(F.col("share") * jump_chance).alias("share"))
-        .select("source", nowhere, "share")
+    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    return (
+        edges.join(totals, "source")
+        .join(nodes.toDF("source", "origin"), "source")
+        .join(nodes.toDF("target", "id"), "target")
+        .select("origin", "id", (damping * F.col("weight") / F.col("total")).alias("share"))
+        .union(nodes.select("id", "id", F.lit(0.0)))
     )
-    return follow.union(land).union(collect).union(nodes.select("node", "node", F.lit(0.0)))
 
 
-def _step(transitions: DataFrame, scores: DataFrame) -> DataFrame:
-    sources = scores.select(F.col("node").alias("source"), "score")
-    stays = F.col("source").eqNullSafe(F.col("target"))
-    return (
-        lookup(transitions, sources, ["source"], nulls_match=True)
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            F.sum(F.col("share") * F.col("score")).alias("score"),
-            F.max(F.when(stays, F.col("score"))).alias("previous"),
+def _series(links: DataFrame, scores: DataFrame) -> DataFrame:
+    """The scores before and after each step, as ``step_0``, ``step_1`` and so on."""
+    steps = scores.toDF("id", "step_0")
+    for step in range(STEPS_PER_SERIES):
+        kept = [f"sum(if(origin = id, step_{n}, 0)) AS step_{n}" for n in range(step + 1)]
+        steps = (
+            links.join(steps.withColumnRenamed("id", "origin"), "origin")
+            .groupBy("id")
+            .agg(*map(F.expr, [*kept, f"1 + sum(share * step_{step}) AS step_{step + 1}"]))
         )
-    )
+    return materialize(steps, "walk")
+
+
+def _best_mix(series: DataFrame, steps: list[str]) -> tuple[dict[str, float], float]:
+    """Weights for the scores after the given steps, and the relative residual of their mix."""
+    moves = [f"(({after} - {before}) / {steps[-1]})" for before, after in pairwise(steps)]
+    pairs = list(combinations_with_replacement(range(len(moves)), 2))
+    sums = series.selectExpr(*[f"sum({moves[i]} * {moves[j]})" for i, j in pairs]).first()
+    products = np.zeros((len(moves), len(moves)))
+    for (i, j), value in zip(pairs, sums, strict=True):
+        products[i, j] = products[j, i] = value or 0.0
+    if not products.diagonal().all():
+        return {steps[-1]: 1.0}, 0.0
+    # The moves are close to parallel, and a slightly heavier diagonal keeps this solvable.
+    products += np.diag(products.diagonal()) * 1e-13
+    weights = np.linalg.solve(products, np.ones(len(moves)))
+    weights /= weights.sum()
+    residual = abs(weights @ products @ weights) ** 0.5
+    return dict(zip(steps[1:], weights.tolist(), strict=True)), residual
 
 
 def steady_state(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
-    """A ``score`` for each non-null ``node``, given edges (source, target, weight) among them.
+    """A ``score`` for each ``node``, given distinct edges (source, target, weight) between them.
 
     With probability ``damping`` the walk follows an edge by weight. Otherwise, and from a node
-    without edges, it jumps to any node. Iteration ends when no score changes by more than
-    ``tolerance`` of itself. Both inputs are read several times and should be materialized.
+    without edges, it jumps to any node. No edge may lead from a node to itself.
     """
-    size = nodes.count()
-    if not size:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-    transitions = materialize(_transitions(nodes, edges, damping, size), "transitions")
-    scores = transitions.where(F.col("source").isNull() & F.col("target").isNull()).select(
-        F.col("target").alias("node"), F.lit(1.0).alias("score")
-    )
-    # Each step shrinks the error by the damping at least, which bounds the steps needed.
-    enough_steps = math.log(tolerance * (1 - damping) / size) / math.log(damping)
-    change = or_zero(F.max(F.abs(F.col("previous") / F.col("score") - 1)))
-    for _ in range(math.ceil(enough_steps / STEPS_PER_TABLE) + 1):
-        for _ in range(STEPS_PER_TABLE):
-            scores = _step(transitions, scores)
-        scores = materialize(scores, "walk")
-        if scores.agg(change).first()[0] <= tolerance:
+    nodes = materialize(nodes.select("node", F.monotonically_increasing_id().alias("id")), "nodes")
+    links = materialize(_links(nodes, edges, damping), "links")
+    scores = nodes.select("id", F.lit(1.0).alias("score"))
+    for number in count():
+        series = _series(links, scores)
+        steps = series.columns[1:] if number < EXTRAPOLATED_SERIES else series.columns[-2:]
+        weights, residual = _best_mix(series, steps)
+        mix = sum(weight * F.col(step) for step, weight in weights.items())
+        scores = series.select("id", F.greatest(mix, F.lit(1.0)).alias("score"))
+        if residual <= tolerance:
             break
-    return scores.where(F.col("node").isNotNull()).select("node", "score")
+    total = scores.agg(F.sum("score")).scalar()
+    return nodes.join(scores, "id").select("node", (F.col("score") / total).alias("score"))

@@ -58,23 +58,3 @@ def with_running(
         .where(~F.col("_carried"))
         .drop("_block", "_carried")
     )
-
-
-def as_of(
-    rows: DataFrame, events: DataFrame, keys: Sequence[str], moment: str, value: str
-) -> DataFrame:
-    """Give each row the ``value`` of its key's latest event at or before its ``moment``.
-
-    Events must be unique per key and moment. Rows that no event precedes get null. The work is
-    split by day and grows with rows plus events, not with their product.
-    """
-    asks = F.col("_asks")
-    timeline = rows.withColumn("_asks", F.lit(True)).unionByName(
-        events.select(*keys, moment, value, F.lit(False).alias("_asks")), allowMissingColumns=True
-    )
-    latest = {"_latest": Running(F.max, F.when(~asks, F.struct(moment, value)))}
-    return (
-        with_running(timeline, keys, [moment, "_asks"], F.to_date(moment), latest)
-        .where(asks)
-        .select(*rows.columns, F.col("_latest")[value].alias(value))
-    )

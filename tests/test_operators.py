@@ -5,18 +5,19 @@ import random
 import statistics
 from collections import Counter
 from datetime import datetime, timedelta
-from itertools import combinations, islice, pairwise
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfprice.operators import itemsets, kmeans, similarity
+from shelfprice.functions.weeks import week_start
+from shelfprice.operators import itemsets, kmeans, pagerank, similarity
 from shelfprice.operators.components import component_roots
 from shelfprice.operators.joins import lookup
 from shelfprice.operators.medians import exact_median
-from shelfprice.operators.pagerank import steady_state
+from shelfprice.operators.periods import join_periods
 from shelfprice.operators.ranking import first_per_key, last_per_key, top_k
-from shelfprice.operators.running import Running, as_of, with_running
+from shelfprice.operators.running import Running, with_running
 from shelfprice.operators.scaling import standardize
 from tests.chains import table
 from tests.support import assert_same_rows
@@ -60,20 +61,27 @@ def test_running_aggregates_carry_across_blocks(spark):
     assert_same_rows(with_running(rows, ["key"], ["n"], F.floor(n / 20), columns), expected)
 
 
-def test_as_of_takes_the_latest_event_at_or_before_the_moment(spark):
-    noon = datetime(2026, 1, 1, 12)
-    second, month = timedelta(seconds=1), timedelta(days=30)
-    columns = {"key": "string", "moment": "timestamp_ntz"}
-    events = table(spark, columns | {"n": "int"}, [("a", noon, 1), ("a", noon + month, 2)])
+def test_rows_meet_exactly_the_periods_that_cover_them(spark):
+    draw, wednesday = random.Random(9), datetime(2026, 1, 7)
+    offsets = {"busy": draw.sample(range(40_000), 150), "calm": [0, 7 * 24 * 60, -(10**7), 10**8]}
+    periods = [
+        ("a", line, start, end)
+        for line, minutes in offsets.items()
+        for start, end in pairwise([*(wednesday + timedelta(minutes=m) for m in sorted(minutes)), None])
+    ]
+    nudges = [timedelta(microseconds=n) for n in (-1, 0, 0, 10**9)]
+    asked = [(key, start + nudge) for _, _, start, _ in periods for nudge in nudges for key in "ab"]
     expected = [
-        ("a", noon - second, None),
-        ("a", noon, 1),
-        ("a", noon, 1),
-        ("a", noon + month - second, 1),
-        ("a", noon + 9 * month, 2),
-        ("b", noon, None),
+        (key, moment, line, start, end)
+        for key, moment in asked
+        for owner, line, start, end in periods
+        if key == owner and start <= moment < (end or datetime.max)
     ]
-    assert_same_rows(as_of(table(spark, columns, expected), events, ["key"], "moment", "n"), expected)
+    rows = table(spark, {"key": "string", "at": "timestamp_ntz"}, asked)
+    spans = dict.fromkeys(["valid_from", "valid_to"], "timestamp_ntz")
+    timelines = table(spark, {"key": "string", "line": "string"} | spans, periods)
+    weeks = rows.select(week_start("at").alias("week_start")).distinct()
+    assert_same_rows(join_periods(rows, timelines, ["key"], "at", weeks), expected)
 
 
 def test_exact_median_agrees_with_sorting(spark):
@@ -106,11 +114,13 @@ def test_components_follow_long_chains(spark):
     assert_same_rows(component_roots(edges, "a", "b"), expected)
 
 
-def test_walk_settles_on_a_graph_with_a_closed_cycle(spark):
+@pytest.mark.parametrize("extrapolated", [0, 8])
+def test_walk_settles_on_a_graph_with_a_closed_cycle(spark, monkeypatch, extrapolated):
+    monkeypatch.setattr(pagerank, "EXTRAPOLATED_SERIES", extrapolated)
     nodes = table(spark, {"node": "string"}, [("a",), ("b",), ("c",)])
     links = [("a", "b", 1), ("b", "a", 5), ("c", "a", 2)]
     edges = table(spark, {"source": "string", "target": "string", "weight": "int"}, links)
-    scores = dict(steady_state(nodes, edges, damping=0.5).collect())
+    scores = dict(pagerank.steady_state(nodes, edges, damping=0.5).collect())
     assert scores == pytest.approx({"a": 8 / 18, "b": 7 / 18, "c": 3 / 18}, rel=1e-8)
 
 
@@ -133,20 +143,19 @@ def test_kmeans_separates_points_that_share_a_histogram_cell(spark):
     }
 
 
-@pytest.mark.parametrize("chunk_items", [4, 256])
-def test_frequent_sets_are_exact_whether_or_not_baskets_are_split(spark, monkeypatch, chunk_items):
-    monkeypatch.setattr(itemsets, "CHUNK_ITEMS", chunk_items)
+@pytest.mark.parametrize("chunk_lines", [4, 20, 256])
+def test_frequent_sets_are_exact_whether_or_not_baskets_are_split(spark, monkeypatch, chunk_lines):
+    monkeypatch.setattr(itemsets, "CHUNK_LINES", chunk_lines)
     draw = random.Random(7)
     items = [f"i{n:02}" for n in range(24)]
     sizes = [24, 20, 17, 12, 9, *draw.choices(range(1, 7), k=120)]
     baskets = [sorted(draw.sample(items, size)) for size in sizes]
     rows = [(f"b{number}", item) for number, basket in enumerate(baskets) for item in basket]
-    contents = table(spark, {"basket": "string", "item": "string"}, rows)
-    for size, found in enumerate(islice(itemsets.frequent_sets(contents, 4), 4), start=1):
-        counts = Counter(subset for basket in baskets for subset in combinations(basket, size))
-        expected = [(*subset, count) for subset, count in counts.items() if count >= 4]
-        assert expected
-        assert_same_rows(found, expected)
+    lines = table(spark, {"basket": "string", "item": "string"}, rows + rows[::5])
+    counts = Counter(s for basket in baskets for n in range(1, 5) for s in combinations(basket, n))
+    expected = [(list(subset), count) for subset, count in counts.items() if count >= 4]
+    assert max(len(subset) for subset, _ in expected) == 4
+    assert_same_rows(itemsets.frequent_sets(lines, 4, max_size=4), expected)
 
 
 @pytest.fixture(params=[(64, 10), (3, 10), (3, 4)], ids=["rare", "common", "wide"])
