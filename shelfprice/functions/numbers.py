@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-# Besides decimal text, Spark's cast accepts "7d", "7f", "inf" and hexadecimal. Each of these holds
-# one of the following letters, and looking for them is much faster than a regular expression.
-_NOT_DECIMAL = ", ".join(f"'%{letter}%'" for letter in "dDfFxX")
+# Spark's cast alone would also accept "7d", "Infinity" and hexadecimal.
+_DECIMAL_TEXT = r"^\s*+[+-]?+[\d.]++(?:[eE][+-]?\d++)?+\s*+$"
 
 # From this size on, a hundred times an amount has no fraction left to round in a double.
 _LARGEST_ROUNDED_AMOUNT = 2.0**52 / 100
@@ -32,11 +31,12 @@ def number(rows: DataFrame, name: str, default: float | None = None) -> Column:
     Text is usable if it is a decimal number with optional sign, exponent and padding.
     """
     kind = next((field.dataType for field in rows.schema if field.name.lower() == name), None)
-    value = f"nanvl(try_cast({name} AS DOUBLE), NULL)"
     if kind is None:
         value = "CAST(NULL AS DOUBLE)"
     elif isinstance(kind, StringType):
-        value = f"CASE WHEN NOT ({name} LIKE ANY ({_NOT_DECIMAL})) THEN {value} END"
+        value = f"if({name} RLIKE r'{_DECIMAL_TEXT}', try_cast({name} AS DOUBLE), NULL)"
+    else:
+        value = f"nanvl(CAST({name} AS DOUBLE), NULL)"
     return F.expr(value if default is None else f"coalesce({value}, {float(default)}D)")
 
 
