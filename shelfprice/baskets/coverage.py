@@ -14,27 +14,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.functions.flags import is_in_basket
+from shelfprice.operators.chunks import chunked_sets, large_groups
 from shelfprice.operators.joins import lookup
 from shelfprice.operators.ranking import top_k
 from shelfprice.stores.assignment import CLUSTER, with_cluster
 from shelfprice.workspace import materialize
 
+_BASKET = [CLUSTER, "transaction_uid"]
+
 # For each position in a list, the leading items and the new baskets each would reach there.
 Leaders = dict[int, dict[str, int]]
 
 
-def _leaders(contents: DataFrame, guesses: dict[int, list[str]], picks: int) -> dict[int, Leaders]:
-    """One pass. It returns at most ``picks`` items for each cluster and position."""
+def _with_reached_at(baskets: DataFrame, guesses: dict[int, list[str]], chunked: bool) -> DataFrame:
+    """Add the first position in its cluster's guessed list that reaches each basket, if any."""
     lists = F.from_json(F.lit(json.dumps(guesses)), "map<string, array<string>>")
-    position = F.array_position(lists[F.col(CLUSTER).cast("string")], F.col("tpnd"))
-    reached = (
-        contents.where(position > 0)
-        .groupBy(CLUSTER, "basket")
-        .agg(F.min(position).cast("int").alias("reached_at"))
-    )
+    guess = lists[F.col(CLUSTER).cast("string")]
+    positions = F.transform("items", lambda item: F.array_position(guess, item).cast("int"))
+    rows = baskets.withColumn("reached_at", F.array_min(F.array_remove(positions, 0)))
+    if not chunked:
+        return rows
+    ordinary, large = rows.where("chunks IS NULL"), rows.where("chunks IS NOT NULL")
+    earliest = large.groupBy(*_BASKET).agg(F.min("reached_at").alias("reached_at"))
+    return ordinary.unionByName(lookup(large.drop("reached_at"), earliest, _BASKET))
+
+
+def _leaders(baskets: DataFrame, picks: int) -> dict[int, Leaders]:
+    """One pass. It returns at most ``picks`` items for each cluster and position."""
     still_open = F.sequence(F.lit(1), F.coalesce("reached_at", F.lit(picks)))
     gains = (
-        lookup(contents, reached, [CLUSTER, "basket"])
+        baskets.withColumn("tpnd", F.explode("items"))
         .groupBy(CLUSTER, "tpnd", "reached_at")
         .count()
         .withColumn("pick_no", F.explode(still_open))
@@ -68,15 +77,14 @@ def _next_guess(leaders: Leaders, guess: list[str], picks: int) -> list[str]:
 
 def covering_items(till: DataFrame, clusters: DataFrame, picks: int = 20) -> DataFrame:
     """Each cluster's greedy list, with the baskets each pick adds and the share reached so far."""
-    contents = materialize(
-        with_cluster(till.where(is_in_basket()), clusters)
-        .select(CLUSTER, F.col("transaction_uid").alias("basket"), "tpnd")
-        .distinct(),
-        "basket-contents",
-    )
+    lines = with_cluster(till.where(is_in_basket()), clusters)
+    large = large_groups(lines, _BASKET)
+    baskets = materialize(chunked_sets(lines, _BASKET, large, "tpnd", "items"), "baskets")
+    any_chunked = not large.isEmpty()
+
     guesses: dict[int, list[str]] = {}
     while True:
-        leaders = _leaders(contents, guesses, picks)
+        leaders = _leaders(_with_reached_at(baskets, guesses, any_chunked), picks)
         improved = {c: _next_guess(leaders[c], guesses.get(c, []), picks) for c in leaders}
         if improved == guesses:
             break
@@ -90,10 +98,12 @@ def covering_items(till: DataFrame, clusters: DataFrame, picks: int = 20) -> Dat
     columns = f"{CLUSTER}: bigint, pick_no: int, tpnd: string, new_baskets: bigint"
     lists = F.from_json(F.lit(json.dumps(chosen)), f"array<struct<{columns}>>")
     reached = F.expr(f"sum(new_baskets) OVER (PARTITION BY {CLUSTER} ORDER BY pick_no)")
+    own_list = F.filter(lists, lambda pick: pick[CLUSTER] == F.col("cluster"))
+    basket_count = "count_if(chunks IS NULL) + count(DISTINCT if(chunks > 1, transaction_uid, NULL))"
     return (
-        contents.groupBy(F.col(CLUSTER).alias("cluster"))
-        .agg(F.count_distinct("basket").alias("baskets"))
-        .select(F.inline(F.filter(lists, lambda pick: pick[CLUSTER] == F.col("cluster"))), "baskets")
+        baskets.groupBy(F.col(CLUSTER).alias("cluster"))
+        .agg(F.expr(basket_count).alias("baskets"))
+        .select(F.inline(own_list), "baskets")
         .withColumn("covered_share", reached / F.col("baskets"))
         .drop("baskets")
     )

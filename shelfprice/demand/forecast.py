@@ -27,9 +27,10 @@ def _history(weekly: DataFrame, last_week: date) -> DataFrame:
     weeks = F.sequence("first_week", F.lit(last_week), F.expr("INTERVAL 7 DAYS"))
     log_start = weekly.agg(F.min("week_start")).scalar()
     timeline = Window.partitionBy(*PAIR).orderBy("week_start")
+    so_far = F.col("so_far")
     means = {
         name: F.try_divide(
-            F.sum("units").over(timeline.rowsBetween(-span, -1)), F.least("logged", F.lit(span))
+            so_far - F.lag(so_far, span, 0).over(timeline), F.least("logged", F.lit(span))
         )
         for name, span in zip(MEANS, SPANS, strict=True)
     }
@@ -39,9 +40,10 @@ def _history(weekly: DataFrame, last_week: date) -> DataFrame:
         .withColumn("week_start", F.explode(weeks))
         .withColumn("units", or_zero(F.col("sold")[F.col("week_start")]))
         .withColumn("logged", F.datediff("week_start", log_start) / 7)
+        .withColumn("so_far", F.sum("units").over(timeline) - F.col("units"))
         .withColumns(means)
         .where(F.col("week_start") > F.col("first_week"))
-        .drop("sold", "logged")
+        .drop("sold", "logged", "so_far")
     )
 
 

@@ -18,6 +18,7 @@ from shelfprice.kvi.signals import sales_signals
 from shelfprice.operators.joins import broadcast_if_few, lookup
 from shelfprice.operators.scaling import range_position, value_ranges
 from shelfprice.policy import SUPER_KVI, ScoringPolicy
+from shelfprice.sources import schemas
 from shelfprice.stores.assignment import CLUSTER, with_cluster
 
 STOCK_COLUMNS = (
@@ -171,4 +172,4 @@ def score_items(
     if "lasted_price" in stock.columns:
         figures["lasted_price"] = number(stock, "lasted_price")
     scored = scored_stock(stock.withColumns(figures), till, clusters, policy)
-    return scored.select(*[name for name in SCORE_COLUMNS if name in scored.columns])
+    return schemas.among(scored, SCORE_COLUMNS)

@@ -12,10 +12,11 @@ from shelfprice.kvi import scoring
 from shelfprice.kvi.signals import sales_signals
 from shelfprice.operators.joins import lookup
 from shelfprice.operators.scaling import value_ranges
-from shelfprice.policy import ScoringPolicy
+from shelfprice.policy import TIERS, ScoringPolicy
 from shelfprice.stores.assignment import CLUSTER, with_cluster
 
 UNSCORED = "Unscored"
+_TIERS = (*TIERS, UNSCORED)
 
 
 def tier_kpis(
@@ -27,32 +28,44 @@ def tier_kpis(
         {"tpnd": "item", "store_id": "location"}
     )
     tiered = lookup(sales, scored.select(*SHELF_KEY, "kvi_tier"), SHELF_KEY)
-    # A basket has one row per tier from here on. Marking its first row counts it once overall.
-    in_basket = Window.partitionBy(*week, "transaction_uid").orderBy("kvi_tier")
-    basket_tiers = (
+    measures = {
+        "units": "quantity",
+        "revenue": "total_net_spend_amt",
+        "response": "quantity * elasticity_coeff",
+    }
+    # With the tiers side by side, one row per basket yields its count for each tier and overall.
+    per_tier = {
+        f"{name}_{n}": F.expr(f"sum(if(kvi_tier = '{tier}', {value}, NULL))")
+        for n, tier in enumerate(_TIERS)
+        for name, value in measures.items()
+    }
+    known_basket = present("transaction_uid")
+    tiers = [
+        F.struct(
+            F.lit(tier).alias("kvi_tier"),
+            *[F.sum(f"{name}_{n}").alias(name) for name in measures],
+            F.count_if(known_basket & present(f"units_{n}")).alias("baskets"),
+        )
+        for n, tier in enumerate(_TIERS)
+    ]
+    revenue = F.col("revenue")
+    return (
         with_elasticity(tiered.fillna({"kvi_tier": UNSCORED}), elasticities)
-        .groupBy(week_start("sold_at").alias("week_start"), CLUSTER, "transaction_uid", "kvi_tier")
-        .agg(
-            F.sum("quantity").alias("units"),
-            F.sum("total_net_spend_amt").alias("revenue"),
-            F.sum(F.col("quantity") * F.col("elasticity_coeff")).alias("response"),
+        .groupBy(week_start("sold_at").alias("week_start"), CLUSTER, "transaction_uid")
+        .agg(*[value.alias(name) for name, value in per_tier.items()])
+        .groupBy(*week)
+        .agg(F.count_if(known_basket).alias("all_baskets"), F.array(*tiers).alias("tiers"))
+        .select(*week, "all_baskets", F.inline("tiers"))
+        .where(present("units"))
+        .select(
+            *week,
+            "kvi_tier",
+            "units",
+            revenue,
+            (revenue / F.sum(revenue).over(Window.partitionBy(*week))).alias("revenue_share"),
+            F.try_divide("baskets", "all_baskets").alias("basket_reach"),
+            (F.col("response") / F.col("units")).alias("mean_elasticity"),
         )
-        .withColumn("leads", F.row_number().over(in_basket) == 1)
-    )
-    tiers = basket_tiers.groupBy(*week, "kvi_tier").agg(
-        *[F.sum(name).alias(name) for name in ("units", "revenue", "response")],
-        F.count("transaction_uid").alias("baskets"),
-        F.count_if(F.col("leads") & present("transaction_uid")).alias("led"),
-    )
-    all_tiers = Window.partitionBy(*week)
-    return tiers.select(
-        *week,
-        "kvi_tier",
-        "units",
-        "revenue",
-        (F.col("revenue") / F.sum("revenue").over(all_tiers)).alias("revenue_share"),
-        F.try_divide("baskets", F.sum("led").over(all_tiers)).alias("basket_reach"),
-        (F.col("response") / F.col("units")).alias("mean_elasticity"),
     )
 
 

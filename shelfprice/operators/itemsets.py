@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.functions.numbers import or_zero
+from shelfprice.operators.chunks import chunked_sets, large_groups
 from shelfprice.operators.joins import broadcast_if_few, lookup
 from shelfprice.workspace import materialize
 
-CHUNK_LINES = 256
 _MASK_BITS = 63
 
 
@@ -44,35 +44,22 @@ class _Baskets:
     """Baskets as arrays of item codes: one array if ordinary, and several if large."""
 
     def __init__(self, lines: DataFrame, codes: DataFrame, min_baskets: int) -> None:
-        large = materialize(
-            lines.groupBy("basket")
-            .agg(F.ceil(F.count("*") / CHUNK_LINES).alias("chunks"))
-            .where("chunks > 1"),
-            "large-baskets",
-        )
-        chunks = materialize(
-            lookup(lookup(lines, codes, ["item"], "inner"), large, ["basket"])
-            .groupBy("basket", "chunks", F.pmod(F.xxhash64("code"), "chunks").alias("chunk"))
-            .agg(F.collect_set("code").alias("codes"))
-            .withColumn("basket", F.when(F.col("chunks").isNotNull(), F.col("basket"))),
-            "baskets",
-        )
+        large = large_groups(lines, ["basket"])
+        coded = lookup(lines, codes, ["item"], "inner")
+        chunks = materialize(chunked_sets(coded, ["basket"], large, "code", "codes"), "baskets")
         spare = min(min_baskets - 1, _MASK_BITS)
         largest = [row.basket for row in large.orderBy(F.desc("chunks"), "basket").take(spare + 1)]
         self._min_baskets = min_baskets
-        self._set_aside = largest[:spare]
         self._chunks = chunks
+        self._set_aside = largest[:spare]
+        self._is_set_aside = F.col("basket").isin(self._set_aside)
 
-        # Each basket with each frequent set in it, for ordinary and for chunked baskets.
+        # Each basket with each candidate set in it, for ordinary and for chunked baskets.
         singles = chunks.withColumn("code_1", F.explode("codes"))
-        self._ordinary = singles.where("basket IS NULL")
+        self._ordinary = singles.where("chunks IS NULL")
         self._chunked = None
         if len(largest) > spare:
-            self._chunked = singles.where(F.col("basket").isNotNull() & ~self._is_set_aside)
-
-    @property
-    def _is_set_aside(self):
-        return F.col("basket").isin(self._set_aside)
+            self._chunked = singles.where("chunks IS NOT NULL").where(~self._is_set_aside)
 
     def frequent_items(self) -> DataFrame:
         """The frequent sets of size 1."""
@@ -126,8 +113,8 @@ class _Baskets:
         counts = counts.where(F.col("baskets") + len(self._set_aside) >= self._min_baskets)
         for member in members:
             counts = lookup(counts, masks.toDF(member, f"mask_{member}"), [member])
-        shared = reduce(lambda a, b: a.bitwiseAND(b), (or_zero(f"mask_{m}") for m in members))
-        return counts.select(*members, (F.col("baskets") + F.bit_count(shared)).alias("baskets"))
+        in_all = or_zero(F.bit_count(F.expr(" & ".join(f"mask_{member}" for member in members))))
+        return counts.select(*members, (F.col("baskets") + in_all).alias("baskets"))
 
 
 def frequent_sets(lines: DataFrame, min_baskets: int, max_size: int | None = None) -> DataFrame:
@@ -151,8 +138,9 @@ def frequent_sets(lines: DataFrame, min_baskets: int, max_size: int | None = Non
         sets.select(F.array(*_members(size)).alias("codes"), "baskets")
         for size, sets in enumerate(found, start=1)
     ]
+    members = reduce(DataFrame.union, coded).withColumn("code", F.explode("codes"))
     return (
-        lookup(reduce(DataFrame.union, coded).withColumn("code", F.explode("codes")), codes, ["code"])
+        lookup(members, codes, ["code"])
         .groupBy("codes", "baskets")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .select("items", "baskets")

@@ -6,11 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from shelfprice.inventory.rules import OPTIONAL_FLAGS
 from shelfprice.kvi.signals import sales_signals
 from shelfprice.plans.stages import load_elasticities, parsed_once
 from shelfprice.policy import CLUSTER_COUNT, Policy
-from shelfprice.pricing.recommend import as_recommendations, price_stock
+from shelfprice.pricing.recommend import STOCK_INPUTS, as_recommendations, price_stock
 from shelfprice.sources import files
 from shelfprice.sources.database import DatabaseTable
 from shelfprice.stores.clustering import cluster_stores
@@ -18,8 +17,6 @@ from shelfprice.workspace import materialize
 
 PREVIEW_ROWS = 10
 
-_USED_STOCK_COLUMNS = ("row_no", "item_name", *files.STOCK_REQUIRED, *OPTIONAL_FLAGS)
-
 log = logging.getLogger(__name__)
 
 
@@ -60,7 +57,7 @@ def run_daily_pricing(
     till = files.read_till(spark, till_path, multiline=multiline)
     elasticities = load_elasticities(spark, elasticity_path)
 
-    stock = parsed_once(stock, stock_path, _USED_STOCK_COLUMNS)
+    stock = parsed_once(stock, stock_path, STOCK_INPUTS)
     if clusters_path:
         clusters = files.read_clusters(spark, clusters_path)
     else:

@@ -21,7 +21,7 @@ def parsed_once(rows: DataFrame, path: str, wanted: Iterable[str] | None = None)
     CSV is parsed a single time into a scratch table. Parquet is read where it lies.
     """
     if wanted is not None:
-        rows = rows.select(*[name for name in dict.fromkeys(wanted) if name in rows.columns])
+        rows = schemas.among(rows, wanted)
     return rows if files.is_parquet(path) else materialize(rows, "parsed")
 
 

@@ -23,6 +23,7 @@ LONG_TAIL = "Long-tail"
 BACKGROUND = "Background"
 TRAFFIC_DRIVER = "Traffic Driver"
 SUPER_KVI = "Super KVI"
+TIERS = (LONG_TAIL, BACKGROUND, TRAFFIC_DRIVER, SUPER_KVI)
 KVI_TIERS = (TRAFFIC_DRIVER, SUPER_KVI)
 
 # Inventory flags.

@@ -18,6 +18,7 @@ from shelfprice.pricing import adjust, optimize, paid, review
 from shelfprice.pricing.publish import PriceList, RecommendationHistory
 from shelfprice.pricing.recommend import (
     PRICING_INPUTS,
+    STOCK_INPUTS,
     as_recommendations,
     assess_stock,
     price_scores,
@@ -26,6 +27,7 @@ from shelfprice.pricing.recommend import (
 )
 from shelfprice.sources.database import DatabaseTable, trial_database_url
 from shelfprice.sources.files import read_elasticity_feed, save_table
+from shelfprice.sources.schemas import among
 from shelfprice.sources.tables import Tables
 from shelfprice.workspace import materialize, scratch_path
 
@@ -36,6 +38,11 @@ def _priced(tables: Tables) -> DataFrame:
     return price_stock(tables.stock, signals, tables.clusters, elasticities)
 
 
+def _stored(stock: DataFrame) -> DataFrame:
+    """A derived stock table, ready for the several scans that pricing makes."""
+    return materialize(among(stock, STOCK_INPUTS).drop("item_name"), "stock")
+
+
 def price_recommendations(
     spark: SparkSession, data_dir: str, day: date = PRICING_DATE, output_path: str | None = None
 ) -> DataFrame:
@@ -50,9 +57,7 @@ def reprice_from_saved_scores(
     """Save the morning's scores, then reprice from them alone after the day's stock updates."""
     tables = Tables(spark, data_dir)
     scores = materialize(score_items(tables.stock, tables.till, tables.clusters), "scores")
-    decisions = decide_inventory(
-        materialize(merge_updates(tables.stock, tables.stock_updates), "stock")
-    )
+    decisions = decide_inventory(_stored(merge_updates(tables.stock, tables.stock_updates)))
     priced = price_scores(scores, decisions, latest_coefficients(tables.elasticity_feed))
     return as_recommendations(priced, day)
 
@@ -66,8 +71,7 @@ def incremental_price_changes(
     elasticities = latest_coefficients(tables.elasticity_feed)
 
     def priced(shelves: DataFrame) -> DataFrame:
-        assessed = assess_stock(materialize(shelves, "stock"), signals, tables.clusters)
-        return with_prices(assessed, elasticities)
+        return with_prices(assess_stock(_stored(shelves), signals, tables.clusters), elasticities)
 
     price_list = PriceList(spark, scratch_path(spark, "price-list"))
     price_list.reset(priced(shelf_rows(tables.stock)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfprice.demand.elasticity import with_elasticity
 from shelfprice.functions.logic import first_match, total
 from shelfprice.functions.numbers import clip, number, round_money
-from shelfprice.inventory.rules import decide_inventory
+from shelfprice.inventory.rules import OPTIONAL_FLAGS, decide_inventory
 from shelfprice.inventory.shelf import SHELF_KEY, first_rows, on_shelf
 from shelfprice.kvi.scoring import Scorer
 from shelfprice.operators.joins import lookup
@@ -27,6 +27,7 @@ from shelfprice.policy import (
     Policy,
     PricingPolicy,
 )
+from shelfprice.sources.files import STOCK_REQUIRED
 from shelfprice.stores.assignment import CLUSTER
 
 RECOMMENDATIONS = {
@@ -47,6 +48,9 @@ RECOMMENDATIONS = {
 }
 DECISION_FIGURES = ("markdown_pct", "doh", "expected_doh", "avail_stock_cost_value")
 DECISION_COLUMNS = ("inventory_flag", "trigger_reason", *DECISION_FIGURES)
+
+# All that pricing reads of a stock row, and of that row once it is decided and scored.
+STOCK_INPUTS = ("row_no", "item_name", *STOCK_REQUIRED, *OPTIONAL_FLAGS)
 PRICING_INPUTS = (
     *SHELF_KEY,
     "item_name",

@@ -1,6 +1,8 @@
 """Reading delivered files by column name, and writing results."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -56,28 +58,56 @@ def is_parquet(path: str) -> bool:
     return str(path).rstrip("/").endswith(".parquet")
 
 
-def _scan(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
-    if is_parquet(path):
-        return spark.read.parquet(str(path))
-    # With enforceSchema off, a file whose header differs from the others fails the job instead
-    # of being read by position.
+def _scan_csv(spark: SparkSession, paths: list[str], multiline: bool) -> DataFrame:
+    # With enforceSchema off, Spark checks each file's header instead of trusting its positions.
     return spark.read.options(**CSV_DIALECT).csv(
-        str(path), multiLine=multiline, nullValue=_NULL_MARKER, enforceSchema=False
+        paths, multiLine=multiline, nullValue=_NULL_MARKER, enforceSchema=False
+    )
+
+
+def _scans(spark: SparkSession, path: str, landmark: str, multiline: bool) -> list[DataFrame]:
+    """One scan for each layout of columns among the files at ``path``.
+
+    Spark applies one header to all the CSV files of a scan, so they are first grouped by their
+    header line. That is the earliest line to hold ``landmark``, the name of a required column.
+    """
+    if is_parquet(path):
+        return [spark.read.parquet(path)]
+    lines = spark.read.text(path)
+    layouts = []
+    if len(lines.inputFiles()) > 1:
+        layouts = (
+            lines.where("_metadata.file_block_start = 0")
+            .where(F.lower("value").contains(landmark))
+            .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("serial"))
+            .groupBy("file_path")
+            .agg(F.min_by("value", "serial").alias("header"))
+            .groupBy("header")
+            .agg(F.collect_list("file_path").alias("files"))
+            .collect()
+        )
+    groups = [[unquote(file) for file in layout.files] for layout in sorted(layouts)]
+    if len(groups) < 2 or sum(map(len, groups)) < len(lines.inputFiles()):
+        groups = [[path]]
+    return [_scan_csv(spark, group, multiline) for group in groups]
+
+
+def _with_place(scan: DataFrame) -> DataFrame:
+    return scan.selectExpr(
+        "*",
+        "_metadata.file_path AS _file",
+        "_metadata.file_block_start AS _offset",
+        "monotonically_increasing_id() AS _serial",
     )
 
 
-def _numbered(scan: DataFrame) -> DataFrame:
+def _numbered(placed: DataFrame) -> DataFrame:
     """Add ``row_no``, counting from 1 through the files in order of name.
 
     Rows are counted within each input split, and only one row per split is sorted centrally.
     """
     split = ["_file", "_offset"]
-    places = {
-        "_file": F.col("_metadata.file_path"),
-        "_offset": F.col("_metadata.file_block_start"),
-        "_serial": F.monotonically_increasing_id(),
-    }
-    rows = materialize(scan.withColumns(places), "numbered")
+    rows = materialize(placed, "numbered")
     through = F.sum("_rows").over(Window.orderBy(*split))
     shifts = (
         rows.groupBy(*split)
@@ -87,7 +117,7 @@ def _numbered(scan: DataFrame) -> DataFrame:
     return (
         lookup(rows, materialize(shifts, "splits"), split)
         .select((F.col("_serial") + F.col("_shift")).alias("row_no"), "*")
-        .drop(*places, "_shift")
+        .drop(*split, "_serial", "_shift")
     )
 
 
@@ -95,7 +125,7 @@ def read_file(
     spark: SparkSession,
     path: str,
     columns: schemas.Columns,
-    required: Iterable[str],
+    required: Collection[str],
     *,
     multiline: bool = True,
 ) -> DataFrame:
@@ -105,28 +135,40 @@ def read_file(
     table has a ``row_no`` and the files do not, it is the position in the files. A CSV file is
     read by one task; where no value holds a line break, ``multiline=False`` lets Spark split it.
     """
-    rows = schemas.with_known_names(_scan(spark, path, multiline), columns)
-    schemas.require(rows, required, str(path))
-    if "row_no" in columns and "row_no" not in rows.columns:
-        rows = _numbered(rows)
-    return schemas.conform(rows, columns)
+    scans = _scans(spark, str(path), next(iter(required)), multiline)
+    named = [schemas.with_known_names(scan, columns) for scan in scans]
+    for part in named:
+        schemas.require(part, required, str(path))
+    unnumbered = "row_no" in columns and any("row_no" not in part.columns for part in named)
+    if unnumbered:
+        named = [schemas.with_known_names(_with_place(scan), columns) for scan in scans]
+    rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), named)
+    return schemas.conform(_numbered(rows.drop("row_no")) if unnumbered else rows, columns)
 
 
 def read_stock(
-    spark: SparkSession, path: str, required: Iterable[str] = STOCK_REQUIRED, *, multiline=True
+    spark: SparkSession,
+    path: str,
+    required: Collection[str] = STOCK_REQUIRED,
+    *,
+    multiline: bool = True,
 ) -> DataFrame:
     """The stock file with all its columns, as the pricing stages take it."""
     return read_file(spark, path, schemas.STOCK, required, multiline=multiline)
 
 
-def read_typed_stock(spark: SparkSession, path: str, *, multiline=True) -> DataFrame:
+def read_typed_stock(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
     """Exactly the stock table's columns with every figure as a double, and no defaults."""
     rows = read_file(spark, path, schemas.TYPED_STOCK, STOCK_REQUIRED, multiline=multiline)
     return schemas.exactly(rows, schemas.TYPED_STOCK)
 
 
 def read_till(
-    spark: SparkSession, path: str, required: Iterable[str] = TILL_REQUIRED, *, multiline=True
+    spark: SparkSession,
+    path: str,
+    required: Collection[str] = TILL_REQUIRED,
+    *,
+    multiline: bool = True,
 ) -> DataFrame:
     """The transaction log with the table's types."""
     return read_file(spark, path, schemas.TILL_LINES, required, multiline=multiline)

@@ -169,6 +169,12 @@ def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     )
 
 
+def among(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Those of the named columns that the rows have, each once."""
+    found = set(rows.columns)
+    return rows.select(*[name for name in dict.fromkeys(names) if name in found])
+
+
 def exactly(rows: DataFrame, columns: Columns) -> DataFrame:
     """Just these columns in their order, absent ones filled with null."""
     absent = {n: F.lit(None).cast(kind) for n, kind in columns.items() if n not in rows.columns}

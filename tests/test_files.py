@@ -45,7 +45,7 @@ def test_text_survives_a_trip_through_csv(spark, tmp_path):
     columns = {"row_no": "bigint", "item": "string", "item_name": "string"}
     rows = chains.table(spark, columns, [(n, text, text) for n, text in enumerate(texts)])
     files.write_csv(rows.select("item", "row_no", "item_name").coalesce(1), f"{tmp_path}/csv")
-    assert_same_rows(files.read_file(spark, f"{tmp_path}/csv", columns, []).select(*columns), rows)
+    assert_same_rows(files.read_stock(spark, f"{tmp_path}/csv", columns).select(*columns), rows)
 
 
 def test_times_and_amounts_survive_a_trip_through_csv(spark, tmp_path):
@@ -75,9 +75,23 @@ def test_rows_are_numbered_through_split_files_in_order_of_name(spark, tmp_path)
     assert sorted(rows.collect()) == [(n, str(n)) for n in range(1, 1000)]
 
 
-def test_files_with_different_headers_are_never_read_by_position(spark, tmp_path):
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    folder = tmp_path / "stock files"
+    written(folder / "a 100%.csv", "item,region\nA,North\n")
+    written(folder / "b.csv", "REGION,note,Item\nSouth,an item,B\n")
+    written(folder / "c.csv", "item,region\nC,West\n")
+    assert_same_rows(
+        files.read_stock(spark, folder, ["item", "region"])["row_no", "item", "region", "note"],
+        [(1, "A", "North", None), (2, "B", "South", "an item"), (3, "C", "West", None)],
+    )
+    written(folder / "d.csv", "item\nD\n")
+    with pytest.raises(ValueError, match="columns: region$"):
+        files.read_stock(spark, folder, ["item", "region"])
+
+
+def test_a_file_without_a_header_fails_the_job(spark, tmp_path):
     written(tmp_path / "till" / "a.csv", "tpnd,cc_flag\nA,cc\n")
-    written(tmp_path / "till" / "b.csv", "cc_flag,tpnd\ncc,B\n")
+    written(tmp_path / "till" / "b.csv", "B,cc\nC,cc\n")
     with pytest.raises(Exception, match="header does not conform"):
         files.read_till(spark, f"{tmp_path}/till", ["tpnd"]).collect()
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfprice.functions.weeks import week_start
-from shelfprice.operators import itemsets, kmeans, pagerank, similarity
+from shelfprice.operators import chunks, itemsets, kmeans, pagerank, similarity
 from shelfprice.operators.components import component_roots
 from shelfprice.operators.joins import lookup
 from shelfprice.operators.medians import exact_median
@@ -143,9 +143,9 @@ def test_kmeans_separates_points_that_share_a_histogram_cell(spark):
     }
 
 
-@pytest.mark.parametrize("chunk_lines", [4, 20, 256])
-def test_frequent_sets_are_exact_whether_or_not_baskets_are_split(spark, monkeypatch, chunk_lines):
-    monkeypatch.setattr(itemsets, "CHUNK_LINES", chunk_lines)
+@pytest.mark.parametrize("chunk_rows", [4, 20, 256])
+def test_frequent_sets_are_exact_whether_or_not_baskets_are_split(spark, monkeypatch, chunk_rows):
+    monkeypatch.setattr(chunks, "CHUNK_ROWS", chunk_rows)
     draw = random.Random(7)
     items = [f"i{n:02}" for n in range(24)]
     sizes = [24, 20, 17, 12, 9, *draw.choices(range(1, 7), k=120)]

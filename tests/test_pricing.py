@@ -159,6 +159,26 @@ def test_database_appends_keep_earlier_rows_and_awkward_values(spark):
     assert_same_rows(target.read(spark, "location", 2, 3), run.union(run))
 
 
+def test_database_append_is_whole_despite_a_repeated_or_failed_task(spark, monkeypatch):
+    run = table(spark, RECOMMENDATIONS, [{"location": n} for n in range(4)])
+    target, write = DatabaseTable(trial_database_url(spark)), DatabaseTable._write
+    mishaps = iter(["repeated", None, "failed"])
+
+    def unlucky_write(self, rows, mode):
+        write(self, rows, mode)
+        mishap = None if rows.isEmpty() else next(mishaps)
+        if mishap == "repeated":
+            write(self, rows.limit(2), mode)
+        if mishap == "failed":
+            raise OSError("stopped by the test")
+
+    monkeypatch.setattr(DatabaseTable, "_write", unlucky_write)
+    target.append(run)
+    with pytest.raises(OSError, match="stopped"):
+        target.append(run)
+    assert_same_rows(target.read(spark, "location", 0, 4), run)
+
+
 def test_database_credentials_stay_out_of_logs():
     # The address and password are made up for this test.
     target = DatabaseTable("jdbc:postgresql://example.invalid/shop", properties={"password": "xyz"})
