@@ -28,7 +28,8 @@ def weekly_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the stored weekly sales batch by batch, late lines correcting their own weeks."""
     tables = Tables(spark, data_dir)
     stored = sales.WeeklySalesTable(spark, scratch_path(spark, "weekly-sales"))
-    for batch_id, batch in enumerate(arrival_batches(tables.till, "received_at")):
+    lines = tables.till.select(*sales.SALE_COLUMNS, "received_at")
+    for batch_id, batch in enumerate(arrival_batches(lines, "received_at")):
         stored.merge(batch, tables.clusters, batch_id)
     return stored.read()
 

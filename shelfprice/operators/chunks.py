@@ -25,8 +25,11 @@ def chunked_sets(
     An ordinary group is one row, with null ``chunks`` and ``chunk``. A large one is spread by the
     hash of its values over up to ``chunks`` rows, so no value appears in two of them.
     """
+    # The arrays are small for the work they will cause, so their partitions must not be merged.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         lookup(rows, large, keys)
         .groupBy(*keys, "chunks", F.pmod(F.xxhash64(value), "chunks").alias("chunk"))
         .agg(F.collect_set(value).alias(name))
+        .repartition(partitions, *keys, "chunk")
     )

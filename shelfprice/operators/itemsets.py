@@ -53,13 +53,7 @@ class _Baskets:
         self._chunks = chunks
         self._set_aside = largest[:spare]
         self._is_set_aside = F.col("basket").isin(self._set_aside)
-
-        # Each basket with each candidate set in it, for ordinary and for chunked baskets.
-        singles = chunks.withColumn("code_1", F.explode("codes"))
-        self._ordinary = singles.where("chunks IS NULL")
-        self._chunked = None
-        if len(largest) > spare:
-            self._chunked = singles.where("chunks IS NOT NULL").where(~self._is_set_aside)
+        self._any_chunked = len(largest) > spare
 
     def frequent_items(self) -> DataFrame:
         """The frequent sets of size 1."""
@@ -70,32 +64,35 @@ class _Baskets:
             .where(F.col("baskets") >= self._min_baskets)
         )
 
-    def grow(self, size: int, smaller: DataFrame | None) -> DataFrame:
-        """The frequent sets of the next size, given those one smaller unless these are items."""
+    def _candidates(self, size: int, smaller: DataFrame | None, *, chunked: bool) -> DataFrame:
+        """One row for each ordinary, or each chunked, basket and each set that it proposes."""
         members = _members(size)
-        *held, added = members
-
-        def extend(occurrences: DataFrame, chunked: bool) -> DataFrame:
+        is_chunked = F.col("chunks").isNotNull()
+        sets = self._chunks.where(is_chunked & ~self._is_set_aside if chunked else ~is_chunked)
+        sets = sets.withColumn(members[0], F.explode("codes"))
+        for held in range(1, size):
             if smaller is not None:
-                occurrences = occurrences.join(smaller, held, "left_semi")
+                sets = sets.join(smaller, members[:held], "left_semi")
             if chunked:
-                occurrences = (
-                    occurrences.drop("codes")
+                sets = (
+                    sets.drop("codes")
                     .withColumn("chunk", F.expr("explode(sequence(0, chunks - 1))"))
                     .repartition("basket", "chunk")
                     .join(self._chunks.select("basket", "chunk", "codes"), ["basket", "chunk"])
                 )
-            grown = occurrences.withColumn(added, F.explode("codes")).where(f"{added} > {held[-1]}")
-            if smaller is None:
-                return grown
-            other_subset = [*held[:-1], added]
-            return grown.join(smaller.toDF(*other_subset), other_subset, "left_semi")
-
-        self._ordinary = extend(self._ordinary, chunked=False)
-        candidates = self._ordinary.select(*members)
-        if self._chunked is not None:
-            self._chunked = extend(self._chunked, chunked=True)
-            candidates = candidates.union(self._chunked.select(*members))
+            last, added = members[held - 1 : held + 1]
+            sets = sets.withColumn(added, F.explode("codes")).where(f"{added} > {last}")
+        if smaller is not None:
+            other_subset = [*members[:-2], members[-1]]
+            sets = sets.join(smaller.toDF(*other_subset), other_subset, "left_semi")
+        return sets.select(*members)
+
+    def frequent_of_size(self, size: int, smaller: DataFrame | None) -> DataFrame:
+        """The frequent sets of a size above 1. For sizes above 2, give those one smaller."""
+        members = _members(size)
+        candidates = self._candidates(size, smaller, chunked=False)
+        if self._any_chunked:
+            candidates = candidates.union(self._candidates(size, smaller, chunked=True))
         counts = candidates.groupBy(*members).agg(F.count("*").alias("baskets"))
         if self._set_aside:
             counts = self._add_set_aside(counts, members)
@@ -132,7 +129,7 @@ def frequent_sets(lines: DataFrame, min_baskets: int, max_size: int | None = Non
             if subsets < size:
                 break
             smaller = broadcast_if_few(found[-1].drop("baskets"), subsets)
-        found.append(materialize(baskets.grow(size, smaller), "frequent-sets"))
+        found.append(materialize(baskets.frequent_of_size(size, smaller), "frequent-sets"))
 
     coded = [
         sets.select(F.array(*_members(size)).alias("codes"), "baskets")

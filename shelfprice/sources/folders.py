@@ -32,6 +32,13 @@ class Folder:
         self._storage.mkdirs(self._location)
         self._storage.deleteOnExit(self._location)
 
+    def move_into(self, parent: "Folder") -> None:
+        """Make this folder a child of another, which is created if need be."""
+        self._storage.mkdirs(parent._location)
+        target = self._hadoop_path(parent._location, self._location.getName())
+        if not self._storage.rename(self._location, target):
+            raise OSError(f"Could not move {self.path} into {parent.path}")
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._storage.open(self._hadoop_path(self._location, name))

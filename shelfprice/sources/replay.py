@@ -1,30 +1,42 @@
 """Feeding stored history to an incremental job in order of arrival, as a backfill does."""
 
 from collections.abc import Callable
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfprice.functions.logic import first_match
+from shelfprice.sources.folders import Folder
 from shelfprice.workspace import scratch_path
 
 BACKFILL_BATCHES = 3
 
 
+def _batch_number(rows: DataFrame, arrival: str, count: int) -> Column:
+    shares = [step / count for step in range(1, count + 1)]
+    # The cuts travel as text, which keeps time zones away from local timestamps.
+    cuts = rows.agg(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()[0]
+    kind = rows.schema[arrival].dataType
+    ends = enumerate(F.lit(cut).cast(kind) for cut in cuts or [None])
+    return first_match([(F.col(arrival) <= end, number) for number, end in ends], count - 1)
+
+
+def _cut(rows: DataFrame, arrival: str, count: int) -> list[Folder]:
+    """Write the rows in one pass to a scratch folder per batch."""
+    staged = Folder(rows.sparkSession, scratch_path(rows.sparkSession, "batches"))
+    numbered = rows.withColumn("batch", _batch_number(rows, arrival, count))
+    numbered.write.partitionBy("batch").parquet(staged.path)
+    names, written = [f"batch={number}" for number in range(count)], staged.names()
+    return [staged.child(name) for name in names if name in written]
+
+
 def arrival_batches(
     rows: DataFrame, arrival: str, count: int = BACKFILL_BATCHES
 ) -> list[DataFrame]:
-    """Cut a table into up to ``count`` batches of similar size along a column without nulls."""
-    shares = [step / count for step in range(1, count)]
-    if not shares:
-        return [rows]
-    # The cuts travel as text, which keeps time zones away from local timestamps.
-    quantiles = rows.agg(F.percentile_approx(arrival, shares, 100).cast("array<string>")).first()[0]
-    kind = rows.schema[arrival].dataType
-    passed = [F.col(arrival) > F.lit(cut).cast(kind) for cut in dict.fromkeys(quantiles or [])]
-    edges = [F.lit(True), *passed, F.lit(False)]
-    return [rows.where(past_start & ~past_end) for past_start, past_end in pairwise(edges)]
+    """Cut a table into up to ``count`` batches of similar size, in the order of a column."""
+    reader = rows.sparkSession.read.schema(rows.schema)
+    return [reader.parquet(batch.path) for batch in _cut(rows, arrival, count)]
 
 
 def replay(
@@ -33,13 +45,14 @@ def replay(
     start: Callable[[DataFrame], StreamingQuery],
     count: int = BACKFILL_BATCHES,
 ) -> None:
-    """Deliver a table batch by batch to a file stream, and run the job after each delivery.
+    """Deliver those batches one by one to a file stream, and run the job after each delivery.
 
     ``start`` begins a query that stops when it has caught up. Each run resumes from the
     checkpoint of the one before, just as a job on a schedule does.
     """
     spark = rows.sparkSession
-    inbox = scratch_path(spark, "inbox")
-    for batch in arrival_batches(rows, arrival, count):
-        batch.write.mode("append").parquet(inbox)
-        start(spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+    inbox = Folder(spark, scratch_path(spark, "inbox"))
+    for batch in _cut(rows, arrival, count):
+        batch.move_into(inbox)
+        stream = spark.readStream.schema(rows.schema).parquet(inbox.path, recursiveFileLookup=True)
+        start(stream).awaitTermination()

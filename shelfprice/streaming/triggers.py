@@ -10,14 +10,17 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.demand.sales import WEEKLY_KEY, WeeklySalesTable, weekly_subclass_sales
+from shelfprice.demand.sales import (
+    SALE_COLUMNS,
+    WEEKLY_KEY,
+    WeeklySalesTable,
+    weekly_subclass_sales,
+)
 from shelfprice.functions.weeks import add_weeks
 from shelfprice.operators.joins import lookup
 from shelfprice.stores.assignment import CLUSTER
 from shelfprice.streaming.job import StreamJob
 
-SALE_COLUMNS = ("tpnd", "store_id", "sold_at", "quantity", "discount_amt", "total_net_spend_amt")
-
 # Velocity: a week against the mean of the weeks before it.
 BASELINE_WEEKS = 4
 MIN_BASELINE_UNITS = 10
