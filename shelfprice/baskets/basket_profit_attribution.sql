@@ -10,7 +10,8 @@ WITH margins AS (
 ),
 shares AS (
     SELECT *,
-        coalesce(sum(margin) FILTER (NOT is_kvi) OVER w, 0) / count(*) FILTER (is_kvi) OVER w AS part
+        coalesce(sum(margin) FILTER (NOT is_kvi) OVER w, 0)
+            / count(*) FILTER (is_kvi) OVER w AS part
     FROM margins
     WINDOW w AS (PARTITION BY transaction_uid)
 )

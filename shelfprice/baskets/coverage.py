@@ -99,10 +99,11 @@ def covering_items(till: DataFrame, clusters: DataFrame, picks: int = 20) -> Dat
     lists = F.from_json(F.lit(json.dumps(chosen)), f"array<struct<{columns}>>")
     reached = F.expr(f"sum(new_baskets) OVER (PARTITION BY {CLUSTER} ORDER BY pick_no)")
     own_list = F.filter(lists, lambda pick: pick[CLUSTER] == F.col("cluster"))
-    basket_count = "count_if(chunks IS NULL) + count(DISTINCT if(chunks > 1, transaction_uid, NULL))"
+    whole = F.col("chunks").isNull()
+    basket_count = F.count_if(whole) + F.count_distinct(F.when(~whole, F.col("transaction_uid")))
     return (
         baskets.groupBy(F.col(CLUSTER).alias("cluster"))
-        .agg(F.expr(basket_count).alias("baskets"))
+        .agg(basket_count.alias("baskets"))
         .select(F.inline(own_list), "baskets")
         .withColumn("covered_share", reached / F.col("baskets"))
         .drop("baskets")

@@ -1,7 +1,10 @@
 -- Every ordered pair of different items that share a tag, with its similarity.
 WITH tags AS (
     SELECT *, count(*) OVER (PARTITION BY item) AS tag_count
-    FROM (SELECT DISTINCT item, subclass, lower(trim(unnest(attributes), ' ')) AS tag FROM product_catalog)
+    FROM (
+        SELECT DISTINCT item, subclass, lower(trim(unnest(attributes), ' ')) AS tag
+        FROM product_catalog
+    )
     WHERE tag <> ''
 )
 SELECT a.item, b.item AS other, coalesce(a.subclass = b.subclass, false) AS same_subclass,

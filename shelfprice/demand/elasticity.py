@@ -124,7 +124,8 @@ def sensitivity_shifts(
 
     def slope(period: str) -> Column:
         variation = summed("sxx", period)
-        return snap_to_zero(F.when(variation > min_variation, summed("sxy", period) / variation), _FLAT)
+        fitted = F.when(variation > min_variation, summed("sxy", period) / variation)
+        return snap_to_zero(fitted, _FLAT)
 
     change = F.col("recent_elasticity") - F.col("early_elasticity")
     shift = F.when(change < -min_shift, "more_sensitive").when(change > min_shift, "less_sensitive")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfprice.demand import elasticity, forecast, sales
 from shelfprice.functions.weeks import week_of
 from shelfprice.policy import PRICING_DATE
-from shelfprice.sources.files import save_table
+from shelfprice.sources.files import save_elasticities
 from shelfprice.sources.replay import arrival_batches
 from shelfprice.sources.tables import Tables
 from shelfprice.workspace import scratch_path
@@ -20,10 +20,6 @@ def _weekly(tables: Tables) -> DataFrame:
     return sales.weekly_sales(tables.till, tables.clusters)
 
 
-def _save_elasticities(fitted: DataFrame, path: str | None) -> DataFrame:
-    return save_table(fitted, path or scratch_path(fitted.sparkSession, "elasticities") + ".parquet")
-
-
 def weekly_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the stored weekly sales batch by batch, late lines correcting their own weeks."""
     tables = Tables(spark, data_dir)
@@ -58,7 +54,7 @@ def elasticity_estimates(
 ) -> DataFrame:
     """Fit elasticities from weekly sales, into a ``.parquet`` path that pricing can load."""
     fitted = elasticity.fit_elasticities(_weekly(Tables(spark, data_dir)))
-    return _save_elasticities(fitted, output_path)
+    return save_elasticities(fitted, output_path)
 
 
 def pooled_elasticities(
@@ -67,7 +63,7 @@ def pooled_elasticities(
     """Fit elasticities for the whole range, thin sellers leaning on their section."""
     tables = Tables(spark, data_dir)
     pooled = elasticity.pool_elasticities(_weekly(tables), tables.catalog, tables.clusters)
-    return _save_elasticities(pooled, output_path)
+    return save_elasticities(pooled, output_path)
 
 
 def elasticity_shifts(spark: SparkSession, data_dir: str, as_of: date = PRICING_DATE) -> DataFrame:
@@ -87,4 +83,5 @@ def weekly_demand_forecast(
 def next_week_demand(spark: SparkSession, data_dir: str, as_of: date = PRICING_DATE) -> DataFrame:
     """Forecast the units of the trading week that prices are being set for."""
     week = week_of(as_of)
-    return forecast.forecast_weeks(_weekly(Tables(spark, data_dir)), week, week).drop("actual_units")
+    weekly = _weekly(Tables(spark, data_dir))
+    return forecast.forecast_weeks(weekly, week, week).drop("actual_units")

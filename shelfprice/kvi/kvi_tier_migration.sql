@@ -43,6 +43,8 @@ tiers AS (
     WHERE is_first AND on_shelf
 )
 SELECT month_start, store_cluster_id, from_tier, to_tier, count(*) AS shelf_rows
-FROM (SELECT *, lag(to_tier) OVER (PARTITION BY row_no ORDER BY month_start) AS from_tier FROM tiers)
+FROM (
+    SELECT *, lag(to_tier) OVER (PARTITION BY row_no ORDER BY month_start) AS from_tier FROM tiers
+)
 WHERE from_tier IS NOT NULL
 GROUP BY ALL

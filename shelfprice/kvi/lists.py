@@ -39,7 +39,7 @@ def cluster_scores(scored: DataFrame, policy: ScoringPolicy = ScoringPolicy()) -
 def local_lists(scored: DataFrame, length: int = 1000) -> DataFrame:
     """The leading items of each cluster. Ties go to the item that more stores carry."""
     order = [F.desc("mean_score"), F.desc("stores"), "item"]
-    return top_k(cluster_scores(scored).drop("listed"), [CLUSTER], order, length, "list_rank").select(
+    return top_k(cluster_scores(scored), [CLUSTER], order, length, "list_rank").select(
         CLUSTER, "item", "list_rank", "mean_score", "kvi_tier", "stores", "super_kvi_stores"
     )
 

@@ -134,7 +134,9 @@ def price_recognition(
     """
     pair = ["tpnd", CLUSTER]
     sales = with_cluster(till.where(is_sale()), clusters)
-    rivals = observations(scraped).groupBy("item").agg(F.count_distinct("competitor").alias("rivals"))
+    rivals = (
+        observations(scraped).groupBy("item").agg(F.count_distinct("competitor").alias("rivals"))
+    )
     outside = online_totals(signals).join(rivals, "item", "full").withColumnRenamed("item", "tpnd")
     spread = F.col("price_deviation") / F.col("paid_price") / ERRATIC_PRICE_SPREAD
     confidence = F.col("sales") / (F.col("sales") + DOUBT)

@@ -35,7 +35,9 @@ def kvi_score_components(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def local_kvi_lists(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+def local_kvi_lists(
+    spark: SparkSession, data_dir: str, output_path: str | None = None
+) -> DataFrame:
     """Publish each cluster's thousand leading items, in one folder per cluster."""
     leaders = lists.local_lists(_scored(Tables(spark, data_dir)))
     return save_table(leaders, output_path, "kvi-lists", partition_by=CLUSTER)

@@ -165,6 +165,7 @@ def score_items(
     stock: DataFrame, till: DataFrame, clusters: DataFrame, policy: ScoringPolicy = ScoringPolicy()
 ) -> DataFrame:
     """The score table: one row per item and store."""
+    stock = schemas.as_stock(stock, STOCK_COLUMNS)
     figures = {
         "doh": number(stock, "doh", UNKNOWN_COVER_DAYS),
         "avail_stock": number(stock, "avail_stock_volume", 0),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.functions.flags import is_discounted, is_loyalty
 from shelfprice.functions.logic import present
+from shelfprice.sources.schemas import as_till
 from shelfprice.stores.assignment import CLUSTER, with_cluster
 
 TILL_COLUMNS = ("tpnd", "store_id", "transaction_uid", "discount_amt", "cc_flag")
@@ -43,4 +44,4 @@ def as_rates(counts: DataFrame) -> DataFrame:
 
 def sales_signals(till: DataFrame, clusters: DataFrame, *periods: Column) -> DataFrame:
     """Purchase frequency, discount rate and loyalty share. Every line counts, returns too."""
-    return as_rates(line_counts(till, clusters, *periods))
+    return as_rates(line_counts(as_till(till, TILL_COLUMNS), clusters, *periods))

@@ -22,8 +22,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class PricingRun:
-    """The saved recommendations, their number, the first few in stock file order, and the
-    grouping of stores that they rest on."""
+    """What a run saved, its first rows in stock file order, and the grouping that it used."""
 
     recommendations: DataFrame
     row_count: int
@@ -66,7 +65,8 @@ def run_daily_pricing(
     priced = price_stock(stock, sales_signals(till, clusters), clusters, elasticities, policy)
 
     # Pricing finishes in scratch space first, so a failure leaves the earlier output in place.
-    ordered = materialize(as_recommendations(priced, calendar_date or date.today(), "row_no"), "run")
+    day = calendar_date or date.today()
+    ordered = materialize(as_recommendations(priced, day, "row_no"), "run")
     saved = ordered.drop("row_no")
     if output_path:
         saved = files.save_table(saved, output_path)

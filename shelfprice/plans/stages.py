@@ -37,7 +37,8 @@ def cluster_stores_from_files(
     stock = files.read_stock(spark, stock_path, features.STOCK_COLUMNS)
     stock = parsed_once(stock, stock_path, ["row_no", *features.STOCK_COLUMNS])
     till = files.read_till(spark, till_path, features.TILL_COLUMNS)
-    return files.save_table(cluster_stores(stock, till, cluster_count, seed), output_path, "clusters")
+    clusters = cluster_stores(stock, till, cluster_count, seed)
+    return files.save_table(clusters, output_path, "clusters")
 
 
 def score_items_from_files(

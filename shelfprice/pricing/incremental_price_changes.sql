@@ -16,8 +16,11 @@ new_prices AS (
     SELECT item, location, recommended_price AS new_price FROM ({priced_rows})
 )
 SELECT item, location,
-    CASE WHEN old_price IS NULL THEN 'added' WHEN new_price IS NULL THEN 'removed' ELSE 'changed' END
-        AS change_type,
+    CASE
+        WHEN old_price IS NULL THEN 'added'
+        WHEN new_price IS NULL THEN 'removed'
+        ELSE 'changed'
+    END AS change_type,
     old_price, new_price
 FROM old_prices
 FULL JOIN new_prices USING (item, location)

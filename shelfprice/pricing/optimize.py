@@ -36,6 +36,10 @@ def _cents_above(price: Column) -> Column:
     return F.ceil(price * 100) / 100
 
 
+def _cents_below(price: Column) -> Column:
+    return F.floor(price * 100) / 100
+
+
 def _with_ranges(priced: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the range ``low..high`` of each price, which always holds the recommended price.
 
@@ -56,12 +60,10 @@ def _with_ranges(priced: DataFrame, catalog: DataFrame) -> DataFrame:
     meeting_point = F.when(needed > national, national).otherwise((needed + national) / 2)
     shelves = rows.groupBy(*BRAND_SHELF).agg(meeting_point.alias("brand_floor"))
     brand_floor = F.col("brand_floor") * F.col("pack_amount")
-    floor = F.greatest(
-        "price_lower_bound", _cents_above(F.col("unit_cost")), F.when(~is_own, _cents_above(brand_floor))
-    )
-    ceiling = F.least(
-        "price_upper_bound", F.when(is_own, -_cents_above(-brand_floor * (1 - BRAND_GAP)))
-    )
+    gap_floor = F.when(~is_own, _cents_above(brand_floor))
+    gap_ceiling = F.when(is_own, _cents_below(brand_floor * (1 - BRAND_GAP)))
+    floor = F.greatest("price_lower_bound", _cents_above(F.col("unit_cost")), gap_floor)
+    ceiling = F.least("price_upper_bound", gap_ceiling)
 
     recommended = F.col("recommended_price")
     movable = or_false(

@@ -13,4 +13,6 @@ SELECT own.item, location, own.unit_price, brand.item AS brand_item,
 FROM packed own
 JOIN packed brand USING (location, subclass, pack_unit)
 WHERE own.private_label AND NOT brand.private_label
-QUALIFY row_number() OVER (PARTITION BY own.item, location ORDER BY brand.unit_price, brand.item) = 1
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY own.item, location ORDER BY brand.unit_price, brand.item
+)

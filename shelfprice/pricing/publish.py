@@ -12,10 +12,6 @@ from shelfprice.sources.versioned import KEY_BUCKETS, VersionedTable, key_bucket
 PRICE_LIST = {"item": "string", "location": "bigint", "recommended_price": "double"}
 
 
-def _next_version(table: VersionedTable) -> int:
-    return max(table.versions(), default=-1) + 1
-
-
 class RecommendationHistory:
     """The recommendations of every date. A run takes effect whole or not at all."""
 
@@ -25,7 +21,7 @@ class RecommendationHistory:
     def record(self, priced: DataFrame, day: date) -> None:
         """Store a run in place of any earlier one for that date, leaving other dates alone."""
         run = as_recommendations(priced, day)
-        self._table.replace(_next_version(self._table), run, {str(day)})
+        self._table.replace(self._table.next_version(), run, {str(day)})
 
     def read(self, day: date | None = None) -> DataFrame:
         """All dates, or one date without opening the files of the others."""
@@ -44,7 +40,7 @@ class PriceList:
 
     def reset(self, priced: DataFrame) -> None:
         """Replace the whole list."""
-        self._table.replace(_next_version(self._table), priced)
+        self._table.replace(self._table.next_version(), priced)
 
     def changes_to(self, priced: DataFrame) -> DataFrame:
         """The additions, removals and changes that turn this list into the given one."""
@@ -64,4 +60,4 @@ class PriceList:
         touched = self._table.partitions_of(changes)
         kept = self._table.read(touched).join(changes, SHELF_KEY, "left_anti")
         fresh = changes.where(F.col("new_price").isNotNull()).select(*SHELF_KEY, "new_price")
-        self._table.replace(_next_version(self._table), kept.union(fresh), touched)
+        self._table.replace(self._table.next_version(), kept.union(fresh), touched)

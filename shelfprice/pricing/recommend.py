@@ -27,6 +27,7 @@ from shelfprice.policy import (
     Policy,
     PricingPolicy,
 )
+from shelfprice.sources import schemas
 from shelfprice.sources.files import STOCK_REQUIRED
 from shelfprice.stores.assignment import CLUSTER
 
@@ -66,7 +67,8 @@ def _candidates(policy: PricingPolicy) -> dict[str, Column]:
     price, flag, depth = F.col("current_price"), F.col("inventory_flag"), F.col("markdown_pct")
     # The less shoppers respond to price, the less of the markdown is worth giving.
     cut = F.least(depth, F.abs("elasticity_coeff") * policy.cut_per_elasticity)
-    demand = F.when((flag == MARKDOWN) & (depth > 0), 1 - cut).when(flag == HOLD, policy.hold_factor)
+    marked_down = (flag == MARKDOWN) & (depth > 0)
+    demand = F.when(marked_down, 1 - cut).when(flag == HOLD, policy.hold_factor)
     tolerated_cover = F.col("expected_doh") * policy.overstock_ratio
     overstocked = (tolerated_cover > 0) & (F.col("doh") > tolerated_cover)
     return {
@@ -141,6 +143,7 @@ def price_stock(
 
     Repeated and unpriced rows take part in scaling and in the sibling guard before they drop out.
     """
+    stock = schemas.as_stock(stock, STOCK_REQUIRED)
     rows = first_rows(assess_stock(stock, signals, clusters, policy))
     return with_prices(rows, elasticities, policy.pricing)
 
@@ -162,7 +165,12 @@ def price_scores(
         scores.drop(*DECISION_COLUMNS), decided.select(*SHELF_KEY, *DECISION_COLUMNS), SHELF_KEY
     )
     figures = {name: number(rows, name, 0) for name in ("kvi_score", *DECISION_FIGURES)}
-    labels = {"inventory_flag": OK, "trigger_reason": "", "kvi_tier": BACKGROUND, CLUSTER: NO_CLUSTER}
+    labels = {
+        "inventory_flag": OK,
+        "trigger_reason": "",
+        "kvi_tier": BACKGROUND,
+        CLUSTER: NO_CLUSTER,
+    }
     return with_prices(rows.withColumns(figures).fillna(labels), elasticities, policy)
 
 

@@ -218,3 +218,11 @@ def save_table(
         writer = rows.write
     writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def save_elasticities(fitted: DataFrame, path: str | None) -> DataFrame:
+    """Save coefficients as a file that ``read_elasticity_feed`` accepts."""
+    path = path or scratch_path(fitted.sparkSession, "elasticities") + ".parquet"
+    if not is_parquet(path):
+        raise ValueError(f"{path} must end in .parquet, or it would be read back as CSV")
+    return save_table(fitted, path)

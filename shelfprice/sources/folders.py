@@ -25,6 +25,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._storage.listStatus(self._location)]
 
+    def holds(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._storage.exists(self._hadoop_path(self._location, name))
+
     def create_until_exit(self) -> None:
         """Make this folder, which must be new, and have it removed when Spark exits."""
         if self._storage.exists(self._location):

@@ -179,3 +179,23 @@ def exactly(rows: DataFrame, columns: Columns) -> DataFrame:
     """Just these columns in their order, absent ones filled with null."""
     absent = {n: F.lit(None).cast(kind) for n, kind in columns.items() if n not in rows.columns}
     return rows.withColumns(absent).select(*columns)
+
+
+def _adopt(rows: DataFrame, columns: Columns, required: Iterable[str], source: str) -> DataFrame:
+    rows = with_known_names(rows, columns)
+    require(rows, required, source)
+    mistyped = {n: columns[n] for n, kind in rows.dtypes if columns.get(n, kind) != kind}
+    return conform(rows, mistyped) if mistyped else rows
+
+
+def as_stock(rows: DataFrame, required: Iterable[str]) -> DataFrame:
+    """A caller's stock with our names and types. Without ``row_no``, its own order counts."""
+    rows = _adopt(rows, STOCK, required, "The stock table")
+    if "row_no" in rows.columns:
+        return rows
+    return rows.select(F.monotonically_increasing_id().alias("row_no"), "*")
+
+
+def as_till(rows: DataFrame, required: Iterable[str]) -> DataFrame:
+    """A caller's transaction log with our names and types."""
+    return _adopt(rows, TILL_LINES, required, "The transaction log")

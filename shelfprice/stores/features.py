@@ -9,6 +9,7 @@ from shelfprice.functions.numbers import known, number, or_zero
 from shelfprice.functions.sketches import QUANTILE_ACCURACY, distinct_sketch
 from shelfprice.operators.medians import exact_median
 from shelfprice.operators.scaling import standardize
+from shelfprice.sources.schemas import as_stock, as_till
 from shelfprice.workspace import materialize
 
 STOCK_COLUMNS = ("item", "location", "format_desc", "region", "avg_daily_sales_365", "lasted_price")
@@ -72,6 +73,7 @@ def till_profiles(till: DataFrame) -> DataFrame:
 
 def store_features(stock: DataFrame, till: DataFrame) -> DataFrame:
     """Both profiles for every store in the stock file, also those without sales."""
+    stock, till = as_stock(stock, STOCK_COLUMNS), as_till(till, TILL_COLUMNS)
     profiles = stock_profiles(stock).join(till_profiles(till), "store_id", "left")
     return profiles.withColumn("txn_count", or_zero("txn_count"))
 

@@ -136,7 +136,10 @@ class CompetitorUndercuts(StreamJob):
             lookup(self._ours.read(stale), self._theirs.read(stale), prices.MARKET, "inner")
             .where(F.col("lasted_price") > F.col("price"))
             .groupBy(*prices.OFFER, "observation_id", F.col("price").alias("rival_price"))
-            .agg(F.sum("stores").alias("dearer_stores"), F.max("lasted_price").alias("highest_price"))
+            .agg(
+                F.sum("stores").alias("dearer_stores"),
+                F.max("lasted_price").alias("highest_price"),
+            )
         )
         self._undercuts.replace(version, undercuts, stale)
 

@@ -12,12 +12,14 @@ from shelfprice.streaming.job import StreamJob
 ACCEPTED = "accepted"
 LATE_AFTER = "INTERVAL 24 HOURS"
 
+_HOUR = "24 * unix_date(date(received_at)) + hour(received_at)"
+
 
 class TillIngest(StreamJob):
     """Appends new lines to ``accepted`` or ``quarantine`` and drops redelivered ones.
 
-    A redelivered line repeats its ``received_at``. However much later it comes, only that week
-    of the stored lines has to be searched for it.
+    A redelivered line repeats its ``received_at``. However much later it comes, only the stored
+    lines of that week are read, and only those of that hour are compared with it.
     """
 
     columns = tuple(TILL_LINES)
@@ -37,9 +39,12 @@ class TillIngest(StreamJob):
         }
         status = first_match([(value.isNull(), fault) for fault, value in faults.items()], ACCEPTED)
         lines, usable = batch.withColumn("status", status), F.col("status") == ACCEPTED
-        weeks = self.accepted.partitions_of(lines)
+        arrivals = lines.select(week_start("received_at"), F.expr(_HOUR)).distinct().collect()
+        weeks = {str(week) for week, _ in arrivals}
+        hours = ", ".join(str(hour) for _, hour in arrivals) or "NULL"
         for table, belongs in ((self.accepted, usable), (self.quarantine, ~usable)):
-            table.append(version, lines.where(belongs).subtract(table.read(weeks)))
+            seen = table.read(weeks).where(f"{_HOUR} IN ({hours})")
+            table.append(version, lines.where(belongs).subtract(seen))
 
     def result(self) -> DataFrame:
         """The stored lines counted by day of arrival and status, with how many came late."""

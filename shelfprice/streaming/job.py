@@ -24,7 +24,9 @@ class StreamJob(ABC):
         self._spark = spark
         self._folder = folder
 
-    def _table(self, name: str, columns: Columns, partition: Column | None = None) -> VersionedTable:
+    def _table(
+        self, name: str, columns: Columns, partition: Column | None = None
+    ) -> VersionedTable:
         return VersionedTable(self._spark, f"{self._folder}/{name}", columns, partition)
 
     @abstractmethod

@@ -76,9 +76,13 @@ class KviRefresh(StreamJob):
         self._counts.accumulate(version, line_counts(batch, self._clusters), SIGNAL_KEY)
         scorer = Scorer(self._stock, as_rates(self._counts.read()), self._clusters, self._policy)
         self._scores.replace(version, first_rows(scorer.score(self._stock)))
-        earlier = self._scores.read(before=version).selectExpr("row_no", "kvi_tier AS previous_tier")
-        changes = self._scores.read().join(earlier, "row_no").where("kvi_tier <> previous_tier")
-        self.tier_changes.append(version, changes.withColumn("batch", F.lit(version)))
+        changes = (
+            self._scores.read(before=version)
+            .selectExpr("row_no", "kvi_tier AS previous_tier", f"{version} AS batch")
+            .join(self._scores.read(), "row_no")
+            .where("kvi_tier <> previous_tier")
+        )
+        self.tier_changes.append(version, changes)
 
     def result(self) -> DataFrame:
         return self._scores.read()

@@ -128,7 +128,8 @@ class ShareTriggers(StreamJob):
         self._weekly.accumulate(version, sold, list(ITEM_WEEK))
         stale = _shifted(self._weekly.changed_by(version), (0, 1))
 
-        items = _with_earlier_units(self._weekly.read(_shifted(stale, (-1, 0))), ITEM_WEEK, 1, stale)
+        weekly = self._weekly.read(_shifted(stale, (-1, 0)))
+        items = _with_earlier_units(weekly, ITEM_WEEK, 1, stale)
         market = ["subclass", "week_start"]
         now, before = F.col("subclass_units"), F.col("subclass_earlier")
         subclasses = (

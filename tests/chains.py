@@ -226,6 +226,10 @@ def messy_chain(seed: int = 1) -> dict[str, list[dict]]:
         row["price"] = float(choice(PRICES))
         return spoil(row, observation_id=n, observed_at=mess.moment())
 
+    def weight(rival: str, division: str, region: str) -> dict:
+        row = {"sensitivity": choice([0.0, 0.25, 1.0])}
+        return spoil(row, competitor=rival, division_name=division, region=region)
+
     def override(n: int) -> dict:
         row = {"item": hot(ITEMS), "location": hot([None, *STORES])}
         row |= {"valid_from": choice(days), "valid_to": choice(days)}
@@ -239,7 +243,8 @@ def messy_chain(seed: int = 1) -> dict[str, list[dict]]:
     def profile(store: int) -> dict:
         row = {"median_income": mess.uniform(2e4, 9e4), "family_share": mess.random()}
         row |= {"population_density": choice([0.0, 50.0, 900.0, 12000.0])}
-        return spoil(row | {"pilot_group": ["pilot", "control", "Pilot"][store % 3]}, store_id=store)
+        row["pilot_group"] = ["pilot", "control", "Pilot"][store % 3]
+        return spoil(row, store_id=store)
 
     def report() -> dict:
         row = {"item": hot(ITEMS), "search_rank": mess.randint(1, 400)}
@@ -247,7 +252,9 @@ def messy_chain(seed: int = 1) -> dict[str, list[dict]]:
         return spoil(row | {"review_stars": mess.choices([1, 4, 5, 0, 6, None], k=choice([0, 3]))})
 
     return {
-        "stock_snapshot": [spoil(mess.stock_values(), row_no=n) for n in mess.sample(range(900), 900)],
+        "stock_snapshot": [
+            spoil(mess.stock_values(), row_no=n) for n in mess.sample(range(900), 900)
+        ],
         "stock_updates": mess.repeat_some([update(n) for n in range(300)]),
         "stock_history": [count(n) for n in range(600)],
         "till_lines": mess.repeat_some([line for n in range(1800) for line in mess.basket(n)]),
@@ -259,10 +266,10 @@ def messy_chain(seed: int = 1) -> dict[str, list[dict]]:
         "product_catalog": [product(item) for item in [*ITEMS[:-2], "unstocked"]],
         "competitor_prices": mess.repeat_some([observation(n) for n in range(1200)]),
         "competitor_weights": [
-            spoil({"sensitivity": choice([0.0, 0.25, 1.0])}, competitor=c, division_name=d, region=r)
-            for c in RIVALS
-            for d in DIVISIONS
-            for r in REGIONS
+            weight(rival, division, region)
+            for rival in RIVALS
+            for division in DIVISIONS
+            for region in REGIONS
         ],
         "price_overrides": [override(n) for n in range(200)],
         "store_profiles": [profile(store) for store in [*STORES, 77]],

@@ -36,7 +36,11 @@ def test_coverage_is_the_greedy_list(outcome, database):
 
 def test_coverage_skips_redundant_items_and_stops_when_all_is_reached(spark):
     baskets = ["ab", "ab", "ab", "abc", "cd", "d", "e"]
-    lines = [{"transaction_uid": f"B{n}", "tpnd": i} for n, items in enumerate(baskets) for i in items]
+    lines = [
+        {"transaction_uid": f"B{number}", "tpnd": item}
+        for number, items in enumerate(baskets)
+        for item in items
+    ]
     found = covering_items(chains.till(spark, *lines), chains.table(spark, schemas.CLUSTERS, []))
     assert_same_rows(found, [(-1, 1, "a", 4, 4 / 7), (-1, 2, "d", 2, 6 / 7), (-1, 3, "e", 1, 1.0)])
 

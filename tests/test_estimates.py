@@ -48,8 +48,10 @@ def test_store_sketches_are_close(outcome, database):
 
 @runs("approx_paid_price_bands")
 def test_paid_price_bands_are_close(outcome, database):
-    paid = f"SELECT tpnd, list(spend / quantity) FROM ({definition('sales')}) GROUP BY 1 ORDER BY 1"
-    for row, (item, prices) in zip(sorted(outcome.rows), database.sql(paid).fetchall(), strict=True):
+    paid = database.sql(f"""
+        SELECT tpnd, list(spend / quantity) FROM ({definition("sales")}) GROUP BY tpnd ORDER BY tpnd
+    """).fetchall()
+    for row, (item, prices) in zip(sorted(outcome.rows), paid, strict=True):
         assert (row.tpnd, row.sale_count) == (item, len(prices))
         assert min(prices) == row.min_price <= row.p05 <= row.p50 <= row.p95 <= row.max_price
         assert row.max_price == max(prices)
@@ -136,13 +138,18 @@ def test_forecast_never_sees_its_own_week_or_later(spark, folders):
     weekly = weekly_sales(tables.till, tables.clusters)
     first, last = date(2026, 3, 4), date(2026, 3, 18)
     blind = weekly.where(F.col("week_start") < F.lit(last))
-    assert_same_rows(*[forecast_weeks(w, first, last).drop("actual_units") for w in (weekly, blind)])
+    assert_same_rows(
+        forecast_weeks(weekly, first, last).drop("actual_units"),
+        forecast_weeks(blind, first, last).drop("actual_units"),
+    )
 
 
 @runs("next_week_demand", on=["sample"])
 def test_next_week_is_forecast_for_every_pair_that_has_sold(outcome, database):
-    pairs = f"SELECT DISTINCT tpnd, store_cluster_id, DATE '2026-04-01' FROM ({definition('sales')})"
-    assert_same_rows([row[:3] for row in outcome.rows], database.sql(pairs).fetchall())
+    pairs = database.sql(f"""
+        SELECT DISTINCT tpnd, store_cluster_id, DATE '2026-04-01' FROM ({definition("sales")})
+    """).fetchall()
+    assert_same_rows([row[:3] for row in outcome.rows], pairs)
     last_week, forecast = np.array([row[3:] for row in outcome.rows]).sum(axis=0)
     assert forecast == pytest.approx(last_week, rel=0.2)
 
@@ -157,7 +164,7 @@ def test_typical_items_get_their_roles(spark):
     lines = [bought("milk", f"{buyer}/{day}", buyer, day, 2) for buyer, day in trips]
     lines += [bought("gum", f"{buyer}/1", buyer, 1, 0.5) for buyer in range(8)]
     lines += [bought("tv", f"{buyer}/tv", buyer, 20, 900) for buyer in range(4)]
-    subclasses = {"milk": "dairy", "gum": "sweets", "tv": "screens", "new tv": "screens", "odd": None}
+    subclasses = {"milk": "dairy", "gum": "sweets", "tv": "video", "new tv": "video", "odd": None}
     catalog = [{"item": item, "subclass": subclass} for item, subclass in subclasses.items()]
     searches = [{"item": "tv", "impressions": 9000, "click_throughs": 700}]
     roles = item_roles(
@@ -197,5 +204,6 @@ def test_recognition_is_bounded_and_finds_the_hand_kept_list(folder, outcome, da
     assert_same_rows([row[:2] for row in outcome.rows], pairs.fetchall())
     assert all(0 <= part <= 1 for row in outcome.rows for part in [*row[3:-1], row[-1] / 100])
     if folder == "sample":
-        kept = set(database.sql("SELECT item FROM stock_snapshot WHERE top300_kvi = 'Y'").fetchall())
+        listed = database.sql("SELECT item FROM stock_snapshot WHERE top300_kvi = 'Y'")
+        kept = set(listed.fetchall())
         assert area_under_curve([(row[:1] in kept, row[-1]) for row in outcome.rows]) >= 0.8

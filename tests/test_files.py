@@ -182,6 +182,7 @@ def test_command_line_prices_for_today_on_the_default_elasticity(
     started = date.today()
     main([path("stock_snapshot"), path("till_lines"), *options])
     saved = spark.read.parquet(f"{tmp_path}/prices")
-    ((day, elasticity, rows),) = saved.groupBy(F.to_date("calendar_date"), "elasticity_coeff").count().collect()
+    labels = saved.groupBy(F.to_date("calendar_date"), "elasticity_coeff").count()
+    ((day, elasticity, rows),) = labels.collect()
     assert started <= day <= date.today() and elasticity == -1.2
     assert f"{rows} prices recommended" in capsys.readouterr().out

@@ -211,7 +211,8 @@ def test_no_schedule_earns_more_than_the_chosen_one(outcome, database):
     for item, location, deepest, *stock in inputs:
         row = found[item, location]
         allowed = [step / 20 for step in range(round(deepest * 20) + 1)]
-        revenues = {s: schedule_revenue(s, *stock) for s in combinations_with_replacement(allowed, 8)}
+        schedules = combinations_with_replacement(allowed, 8)
+        revenues = {depths: schedule_revenue(depths, *stock) for depths in schedules}
         assert row.full_price_revenue == pytest.approx(revenues[(0,) * 8], rel=1e-12)
         assert row.best_revenue == pytest.approx(max(revenues.values()), rel=1e-12)
         assert row.best_revenue == pytest.approx(revenues[tuple(row.depths)], rel=1e-12)

@@ -24,7 +24,8 @@ def evaluate(spark, kind: str, values: list, expression) -> list:
 
 def test_text_parses_only_as_a_decimal_number(spark):
     good = {"7": 7, "7.00": 7, " 7\t": 7, "7e+00": 7, "-.5": -0.5, "+3.": 3, "1E2\n": 100}
-    bad = ["", " ", "n/a", "NaN", "-nan", "inf", "Infinity", "1,200", "12 days", "7d", "7F", "0x1p3"]
+    bad = ["", " ", "n/a", "NaN", "-nan", "inf", "Infinity", "1,200", "12 days"]
+    bad += ["7d", "7F", "0x1p3", ".", "1.2.3"]
     parsed = evaluate(spark, "string", [*good, *bad, None], lambda rows: number(rows, "x"))
     assert parsed == [*good.values(), *[None] * (len(bad) + 1)]
 

@@ -64,11 +64,10 @@ def test_running_aggregates_carry_across_blocks(spark):
 def test_rows_meet_exactly_the_periods_that_cover_them(spark):
     draw, wednesday = random.Random(9), datetime(2026, 1, 7)
     offsets = {"busy": draw.sample(range(40_000), 150), "calm": [0, 7 * 24 * 60, -(10**7), 10**8]}
-    periods = [
-        ("a", line, start, end)
-        for line, minutes in offsets.items()
-        for start, end in pairwise([*(wednesday + timedelta(minutes=m) for m in sorted(minutes)), None])
-    ]
+    periods = []
+    for line, minutes in offsets.items():
+        starts = [wednesday + timedelta(minutes=offset) for offset in sorted(minutes)]
+        periods += [("a", line, start, end) for start, end in pairwise([*starts, None])]
     nudges = [timedelta(microseconds=n) for n in (-1, 0, 0, 10**9)]
     asked = [(key, start + nudge) for _, _, start, _ in periods for nudge in nudges for key in "ab"]
     expected = [
@@ -128,7 +127,7 @@ def test_kmeans_finds_small_distant_clusters_on_a_coarse_histogram(spark, monkey
     monkeypatch.setattr(kmeans, "HISTOGRAM_CELLS", 20)
     draw = random.Random(6)
     blobs = {(0, 0): 2000, (9, 9): 300, (-200, 50): 2}
-    rows = [(draw.gauss(x), draw.gauss(y)) for (x, y), size in blobs.items() for _ in range(size)]
+    rows = [(draw.gauss(x, 1), draw.gauss(y, 1)) for (x, y), n in blobs.items() for _ in range(n)]
     points = table(spark, {"x": "double", "y": "double"}, rows)
     assert [c.size for c in kmeans.fit(points, ["x", "y"], [3], seed=1)[3]] == [2, 2000, 300]
 
@@ -191,7 +190,7 @@ def test_most_similar_misses_nothing(tag_sets):
 
 def test_similar_pairs_miss_nothing(tag_sets):
     sets, pairs = tag_sets
-    expected = [(one, other, value) for one, other, _, value in pairs if one < other and value >= 0.6]
+    expected = [(a, b, value) for a, b, _, value in pairs if a < b and value >= 0.6]
     assert_same_rows(similarity.similar_pairs(sets, 0.6), expected)
 
 

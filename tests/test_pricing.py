@@ -63,7 +63,8 @@ def test_prices_and_bounds_to_the_cent(spark):
         ("costly", "markdown", 0.30, 20, 20, 500),
     ]
     prices = recommend(spark, scores, decisions)
-    assert set(prices["item", "price_lower_bound", "recommended_price", "price_upper_bound"].collect()) == {
+    bounded = prices.select("item", "price_lower_bound", "recommended_price", "price_upper_bound")
+    assert set(bounded.collect()) == {
         ("A", 97.00, 100.00, 101.50),
         ("B", 44.00, 46.62, 53.00),
         ("C", 15.80, 20.00, 22.10),
@@ -151,7 +152,10 @@ def test_applying_the_changes_gives_the_new_price_list(spark, tmp_path):
 
 def test_database_appends_keep_earlier_rows_and_awkward_values(spark):
     names = [None, "", "007 ", "чай \U0001f34e", "n" * 40_000]
-    rows = [{"item_name": name, "location": n or None, "kvi_score": n / 3} for n, name in enumerate(names)]
+    rows = [
+        {"item_name": name, "location": number or None, "kvi_score": number / 3}
+        for number, name in enumerate(names)
+    ]
     run = table(spark, RECOMMENDATIONS, rows)
     target = DatabaseTable(trial_database_url(spark), table="trial_prices")
     target.append(run)

@@ -74,6 +74,16 @@ def test_names_and_hierarchy_are_optional(spark):
     assert scored.first().kvi_score == 20
 
 
+def test_a_callers_own_spelling_types_and_row_order_are_accepted(spark):
+    rows = [selling("7", 9, 1), selling("8", 1, 1), selling("7", 1, 1)]
+    stock = chains.stock(spark, *rows).drop("row_no")
+    stock = stock.withColumns({name: F.col(name).cast("int") for name in ("item", "doh")})
+    stock = stock.toDF(*[name.upper() for name in stock.columns])
+    till = chains.till(spark, {"tpnd": "7"}, {"tpnd": "not a number"})
+    scored = score_items(stock, till, one_cluster(spark))
+    assert_same_rows(scored["item", "kvi_score", "doh"], [("7", 75.0, 20.0), ("8", 0.0, 20.0)])
+
+
 def test_short_lists_are_the_start_of_long_ones(spark, folders):
     tables = Tables(spark, folders["messy"])
     scored = scored_stock(tables.stock, tables.till, tables.clusters)

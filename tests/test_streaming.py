@@ -93,11 +93,11 @@ def test_late_lines_raise_and_withdraw_velocity_triggers(spark, tmp_path):
     steady = [("A", week, 20) for week in range(4)]
     assert deliver(1, *steady, ("A", 4, 5)) == [(date(2026, 2, 4), 5, "down")]
     assert deliver(2, ("A", 4, 12)) == []
-    assert deliver(3, ("B", 6, 1)) == [(date(2026, 2, 11), 0, "down"), (date(2026, 2, 18), 0, "down")]
+    assert deliver(3, ("B", 6, 1)) == [(date(2026, 2, day), 0, "down") for day in (11, 18)]
 
 
 def test_a_new_extreme_rescales_and_logs_items_without_new_lines(spark, tmp_path):
-    stock = chains.stock(spark, {"item": "A", "unique_customer": 99.0}, {"item": "B"}, {"item": "C"})
+    stock = chains.stock(spark, {"unique_customer": 99.0}, {"item": "B"}, {"item": "C"})
     job = KviRefresh(spark, str(tmp_path), stock, chains.table(spark, schemas.CLUSTERS, []))
     job.process(chains.till(spark, {"tpnd": "A"}), 1)
     for _ in range(2):
@@ -120,6 +120,13 @@ def test_a_batch_rewrites_only_its_partitions_and_counts_once(spark, tmp_path):
     assert stored.changed_by(10) == {"2", "3"}
     assert stored.read({"1"}).inputFiles() == untouched
 
+    with pytest.raises(ValueError, match="not had version 11"):
+        stored.append(12, stored.read())
+    assert stored.unused_folders() == []
+    VersionedTable(spark, str(tmp_path), COUNTS, F.col("day")).append(11, stored.read({"3"}))
+    (superseded,) = stored.unused_folders()
+    assert "/data/9-" in superseded and superseded.endswith("/part=2")
+
 
 def test_arrival_batches_hold_every_row_once_and_in_order(spark):
     days = [1] * 50 + list(range(2, 52))
