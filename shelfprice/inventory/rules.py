@@ -1,5 +1,6 @@
 """Deciding for every stock row whether to hold, mark down or leave its price."""
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +42,12 @@ def _text(stock: DataFrame, name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")) if name in stock.columns else F.lit("")
 
 
+def is_discontinued(stock: DataFrame, policy: InventoryPolicy) -> Column:
+    """Whether a row's status is, in any case, one of those that end an item's life."""
+    spellings = "|".join(map(re.escape, policy.discontinued_statuses)) or "(?!)"
+    return _text(stock, "provision_status").rlike(rf"(?i)\A({spellings})\z")
+
+
 def velocity_trend(recent: Column, yearly: Column) -> Column:
     """How far recent daily sales lie above the yearly average, as a share of it."""
     return or_zero(F.try_divide(recent - yearly, yearly))
@@ -67,7 +74,7 @@ def rules_for(cleaned: DataFrame, policy: InventoryPolicy = InventoryPolicy()) -
     cover, planned_cover = F.col("doh"), F.col("expected_doh")
     in_stock = F.col("avail_stock_volume") > 0
     fresh_days = F.col("shelflifedur") * policy.shelf_life_share
-    discontinued = F.lower(_text(cleaned, "provision_status")).isin(*policy.discontinued_statuses)
+    discontinued = is_discontinued(cleaned, policy)
 
     left_over = discontinued & (cover > planned_cover * policy.clearance_cover_ratio)
     not_selling = in_stock & (number(cleaned, "incident_zoh", 0) == 1)

@@ -9,7 +9,7 @@ from shelfprice.functions.flags import is_sale
 from shelfprice.functions.logic import present
 from shelfprice.functions.numbers import is_positive, log_size, number, or_false, or_zero
 from shelfprice.functions.weeks import periods_holding, week_of, week_start
-from shelfprice.inventory.rules import clean_stock
+from shelfprice.inventory.rules import clean_stock, is_discontinued
 from shelfprice.inventory.shelf import SHELF_KEY, shelf_rows
 from shelfprice.operators.crossfit import held_out_probability
 from shelfprice.operators.joins import lookup
@@ -118,7 +118,7 @@ def zero_sales_risk(stock: DataFrame, policy: InventoryPolicy = InventoryPolicy(
     features = {name: F.col(name) for name in sizes | gaps} | {
         "trend": F.tanh("velocity_trend"),
         "perishable": F.col("perishable_flag"),
-        "discontinued": F.lower("provision_status").isin(*policy.discontinued_statuses),
+        "discontinued": is_discontinued(stock, policy),
     }
     return held_out_probability(
         clean_stock(described, policy), SHELF_KEY, features, "incident", "location", "risk"

@@ -4,11 +4,12 @@ from collections.abc import Collection
 from functools import reduce
 from urllib.parse import unquote
 
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfprice.operators.joins import lookup
+from shelfprice.operators.joins import broadcast_if_few, lookup
 from shelfprice.sources import schemas
 from shelfprice.workspace import materialize, scratch_path
 
@@ -78,7 +79,7 @@ def _scans(spark: SparkSession, path: str, landmark: str, multiline: bool) -> li
     if len(lines.inputFiles()) > 1:
         layouts = (
             lines.where("_metadata.file_block_start = 0")
-            .where(F.lower("value").contains(landmark))
+            .where(F.col("value").rlike(f"(?i){landmark}"))
             .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("serial"))
             .groupBy("file_path")
             .agg(F.min_by("value", "serial").alias("header"))
@@ -104,18 +105,16 @@ def _with_place(scan: DataFrame) -> DataFrame:
 def _numbered(placed: DataFrame) -> DataFrame:
     """Add ``row_no``, counting from 1 through the files in order of name.
 
-    Rows are counted within each input split, and only one row per split is sorted centrally.
+    Rows are numbered within each input split, and then shifted by the sizes of the splits before.
     """
     split = ["_file", "_offset"]
     rows = materialize(placed, "numbered")
-    through = F.sum("_rows").over(Window.orderBy(*split))
-    shifts = (
-        rows.groupBy(*split)
-        .agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
-        .select(*split, (through - F.col("_last")).alias("_shift"))
-    )
+    sizes = rows.groupBy(*split).agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
+    sizes = sizes.toArrow().sort_by([(name, "ascending") for name in split])
+    shift = pc.subtract(pc.cumulative_sum(sizes["size"]), sizes["last"])
+    shifts = rows.sparkSession.createDataFrame(sizes.select(split).append_column("_shift", shift))
     return (
-        lookup(rows, materialize(shifts, "splits"), split)
+        lookup(rows, broadcast_if_few(shifts, len(sizes)), split)
         .select((F.col("_serial") + F.col("_shift")).alias("row_no"), "*")
         .drop(*split, "_serial", "_shift")
     )

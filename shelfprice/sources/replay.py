@@ -28,7 +28,12 @@ def _cut(rows: DataFrame, arrival: str, count: int) -> list[Folder]:
     numbered = rows.withColumn("batch", _batch_number(rows, arrival, count))
     numbered.write.partitionBy("batch").parquet(staged.path)
     names, written = [f"batch={number}" for number in range(count)], staged.names()
-    return [staged.child(name) for name in names if name in written]
+    batches = [staged.child(name) for name in names if name in written]
+    if not batches:
+        # A job still has to run once on an empty history, to set up its tables.
+        batches = [staged.child(names[0])]
+        rows.write.parquet(batches[0].path)
+    return batches
 
 
 def arrival_batches(

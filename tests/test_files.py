@@ -112,6 +112,11 @@ def test_without_an_elasticity_file_the_table_is_empty(spark, tmp_path, name):
     assert (dict(loaded.dtypes), loaded.count()) == (schemas.ELASTICITIES, 0)
 
 
+def test_an_elasticity_file_with_only_a_header_is_empty(spark, tmp_path):
+    path = written(tmp_path / "feed.csv", ",".join(schemas.ELASTICITIES))
+    assert shelfprice.load_elasticities(spark, path).isEmpty()
+
+
 def test_the_last_elasticity_in_the_file_wins(spark, tmp_path):
     lines = ["A,0,-1.5", "A,0,-0.8", "B,1,-3", "B,1,NaN", "0A,-1,4", ",0,-2", "C,,-2"]
     path = written(tmp_path / "feed.csv", "\n".join([",".join(schemas.ELASTICITIES), *lines]))

@@ -59,6 +59,7 @@ def test_job_resumes_after_a_stop_in_the_middle_of_a_batch(
     tables, (job_class, arguments, last_table) = Tables(spark, folders["messy"]), JOBS[name]
     first, second = disorderly_batches(tables, job_class)
     inbox, publish = f"{tmp_path}/inbox", Folder.publish_text
+    stop = OSError("stopped by the test")
 
     def run():
         job = job_class(spark, f"{tmp_path}/job", *arguments(tables))
@@ -67,7 +68,7 @@ def test_job_resumes_after_a_stop_in_the_middle_of_a_batch(
 
     def stop_before_the_last_table(folder: Folder, *content: str) -> None:
         if folder.path.endswith(f"/job/{last_table}/versions"):
-            raise OSError("stopped by the test")
+            raise stop
         publish(folder, *content)
 
     first.write.parquet(inbox)
@@ -76,6 +77,8 @@ def test_job_resumes_after_a_stop_in_the_middle_of_a_batch(
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by"):
         patch.setattr(Folder, "publish_text", stop_before_the_last_table)
         run()
+    # Spark keeps the error for good, and with its traceback all that this module refers to.
+    stop.__traceback__ = None
     assert_same_rows(run(), open_folder(folders["messy"]).sql(definition(name)).fetchall())
 
 
