@@ -13,6 +13,7 @@ from shelfprice.plans.stages import (
     decide_inventory_from_file,
     load_elasticities,
     load_till_files,
+    reprice_from_files,
     score_items_from_files,
 )
 from shelfprice.policy import InventoryPolicy, Policy, PricingPolicy, ScoringPolicy
@@ -39,6 +40,7 @@ __all__ = [
     "load_till_files",
     "price_scores",
     "price_stock",
+    "reprice_from_files",
     "run_daily_pricing",
     "sales_signals",
     "score_items",

@@ -1,25 +1,53 @@
-"""Run the daily pricing job from the command line or through ``spark-submit``."""
+"""The command line, also usable as the script for ``spark-submit``."""
 
 import argparse
+import inspect
 import os
 from collections.abc import Sequence
 from datetime import date
 
+from shelfprice.jobs import JOBS
 from shelfprice.plans.daily import run_daily_pricing
 from shelfprice.policy import CLUSTER_COUNT
 from shelfprice.session import session_builder
 from shelfprice.sources.database import DatabaseTable
+from shelfprice.sources.files import save_table
+
+
+def price(jdbc_url: str | None, **options) -> None:
+    """Recommend a price for every item in every store, from delivered files."""
+    url = jdbc_url or os.environ.get("DB_URL")
+    spark = session_builder().getOrCreate()
+    done = run_daily_pricing(spark, database=DatabaseTable(url) if url else None, **options)
+    print(f"{done.row_count:,} prices recommended")
+    spark.createDataFrame(done.preview, done.recommendations.schema).show()
+
+
+def run(job: str, data_dir: str, as_of: date, output_path: str | None) -> None:
+    """Run one job or report over a data folder."""
+    dated = {"as_of": as_of} if "as_of" in inspect.signature(JOBS[job]).parameters else {}
+    result = JOBS[job](session_builder(f"shelfprice {job}").getOrCreate(), data_dir, **dated)
+    (save_table(result, output_path) if output_path else result).show()
+
+
+def jobs() -> None:
+    """List the jobs and reports."""
+    for name, function in JOBS.items():
+        print(f"{name:32}{function.__doc__.splitlines()[0]}")
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="shelfprice",
-        description="Recommend a price for every item in every store.",
-        epilog="An input path that ends in .parquet is read as Parquet, and any other as CSV.",
-    )
-    option = parser.add_argument
-    option("stock_path", help="the stock file")
-    option("till_path", help="the transaction log")
+    parser = argparse.ArgumentParser(prog="shelfprice", description="Localized retail pricing.")
+    commands = parser.add_subparsers(required=True)
+
+    def options_of(command):
+        sub = commands.add_parser(command.__name__, help=command.__doc__)
+        sub.set_defaults(command=command)
+        return sub.add_argument
+
+    option = options_of(price)
+    option("stock_path", help="the stock file: Parquet if it ends in .parquet, else CSV")
+    option("till_path", help="the transaction log, likewise")
     option("--date", dest="calendar_date", type=date.fromisoformat, help="default: today")
     option("--elasticities", dest="elasticity_path", help="coefficients by item and cluster")
     option("--cluster-count", type=int, default=CLUSTER_COUNT, help="default: %(default)s")
@@ -32,17 +60,21 @@ def _parser() -> argparse.ArgumentParser:
         action="store_false",
         help="no CSV value holds a line break, so large files may be split among tasks",
     )
+
+    option = options_of(run)
+    option("job", choices=JOBS, metavar="job", help="see the jobs command")
+    option("data_dir", help="the folder of the chain's Parquet tables")
+    option("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")
+    option("--output", dest="output_path", help="a Parquet folder to replace with the result")
+
+    options_of(jobs)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job and print the number of prices with the first few."""
+    """Carry out one command."""
     options = vars(_parser().parse_args(arguments))
-    url = options.pop("jdbc_url") or os.environ.get("DB_URL")
-    spark = session_builder().getOrCreate()
-    run = run_daily_pricing(spark, database=DatabaseTable(url) if url else None, **options)
-    print(f"{run.row_count:,} prices recommended")
-    spark.createDataFrame(run.preview, run.recommendations.schema).show()
+    options.pop("command")(**options)
 
 
 if __name__ == "__main__":

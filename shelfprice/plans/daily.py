@@ -9,14 +9,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from shelfprice.kvi.signals import sales_signals
 from shelfprice.plans.stages import load_elasticities, parsed_once
 from shelfprice.policy import CLUSTER_COUNT, Policy
-from shelfprice.pricing.recommend import STOCK_INPUTS, as_recommendations, price_stock
+from shelfprice.pricing.recommend import STOCK_INPUTS, as_recommendations, preview, price_stock
 from shelfprice.sources import files
 from shelfprice.sources.database import DatabaseTable
 from shelfprice.stores.clustering import cluster_stores
 from shelfprice.workspace import materialize
 
-PREVIEW_ROWS = 10
-
 log = logging.getLogger(__name__)
 
 
@@ -73,7 +71,6 @@ def run_daily_pricing(
     if database:
         database.append(saved)
 
-    preview = ordered.orderBy("row_no").limit(PREVIEW_ROWS).drop("row_no").collect()
-    run = PricingRun(saved, saved.count(), preview, clusters)
+    run = PricingRun(saved, saved.count(), preview(ordered).collect(), clusters)
     log.info("Recommended %d prices, beginning with %s", run.row_count, run.preview)
     return run

@@ -1,6 +1,7 @@
 """Each stage of the daily run as a job of its own, taking CSV or Parquet paths."""
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +9,8 @@ from shelfprice.demand.elasticity import latest_coefficients
 from shelfprice.inventory import rules
 from shelfprice.inventory.quality import till_control_totals
 from shelfprice.kvi import scoring, signals
-from shelfprice.policy import CLUSTER_COUNT, CLUSTER_SEED, InventoryPolicy, ScoringPolicy
+from shelfprice.policy import CLUSTER_COUNT, CLUSTER_SEED, InventoryPolicy, Policy, ScoringPolicy
+from shelfprice.pricing.recommend import as_recommendations, price_scores
 from shelfprice.sources import files, schemas
 from shelfprice.stores import features
 from shelfprice.stores.clustering import cluster_stores
@@ -68,6 +70,21 @@ def load_elasticities(spark: SparkSession, path: str | None = None) -> DataFrame
     return latest_coefficients(files.read_elasticity_feed(spark, path))
 
 
+def reprice_from_files(
+    spark: SparkSession,
+    scores_path: str,
+    stock_path: str,
+    calendar_date: date | str,
+    elasticity_path: str | None = None,
+    policy: Policy = Policy(),
+) -> DataFrame:
+    """Recommend prices from a saved score table and a fresh stock file, reading no till lines."""
+    decisions = decide_inventory_from_file(spark, stock_path, policy.inventory)
+    elasticities = load_elasticities(spark, elasticity_path)
+    priced = price_scores(spark.read.parquet(scores_path), decisions, elasticities, policy.pricing)
+    return as_recommendations(priced, calendar_date)
+
+
 def load_till_files(
     spark: SparkSession, till_path: str, output_path: str | None = None
 ) -> DataFrame:

@@ -21,6 +21,7 @@ from shelfprice.pricing.recommend import (
     STOCK_INPUTS,
     as_recommendations,
     assess_stock,
+    preview,
     price_scores,
     price_stock,
     with_prices,
@@ -44,22 +45,30 @@ def _stored(stock: DataFrame) -> DataFrame:
 
 
 def price_recommendations(
-    spark: SparkSession, data_dir: str, day: date = PRICING_DATE, output_path: str | None = None
+    spark: SparkSession, data_dir: str, as_of: date = PRICING_DATE, output_path: str | None = None
 ) -> DataFrame:
     """Recommend a price for every item and store, and save them in place of the last run's."""
-    recommendations = as_recommendations(_priced(Tables(spark, data_dir)), day)
+    recommendations = as_recommendations(_priced(Tables(spark, data_dir)), as_of)
     return save_table(recommendations, output_path, "recommendations")
 
 
+def recommendation_preview(
+    spark: SparkSession, data_dir: str, as_of: date = PRICING_DATE
+) -> DataFrame:
+    """Show the first ten recommendations in stock file order, without saving anything."""
+    return preview(as_recommendations(_priced(Tables(spark, data_dir)), as_of, "row_no"))
+
+
 def reprice_from_saved_scores(
-    spark: SparkSession, data_dir: str, day: date = PRICING_DATE
+    spark: SparkSession, data_dir: str, as_of: date = PRICING_DATE, scores_path: str | None = None
 ) -> DataFrame:
     """Save the morning's scores, then reprice from them alone after the day's stock updates."""
     tables = Tables(spark, data_dir)
-    scores = materialize(score_items(tables.stock, tables.till, tables.clusters), "scores")
+    scores = score_items(tables.stock, tables.till, tables.clusters)
+    scores = save_table(scores, scores_path, "scores")
     decisions = decide_inventory(_stored(merge_updates(tables.stock, tables.stock_updates)))
     priced = price_scores(scores, decisions, latest_coefficients(tables.elasticity_feed))
-    return as_recommendations(priced, day)
+    return as_recommendations(priced, as_of)
 
 
 def incremental_price_changes(
@@ -82,33 +91,34 @@ def incremental_price_changes(
 
 
 def recommendation_history_rerun(
-    spark: SparkSession, data_dir: str, day: date = PRICING_DATE, history_path: str | None = None
+    spark: SparkSession, data_dir: str, as_of: date = PRICING_DATE, history_path: str | None = None
 ) -> DataFrame:
     """Record two days on the default elasticity, then redo the first once the feed is in."""
     tables = Tables(spark, data_dir)
     inputs = materialize(_priced(tables).select(*PRICING_INPUTS), "pricing-inputs")
     history = RecommendationHistory(spark, history_path or scratch_path(spark, "history"))
     without_feed = with_prices(inputs, latest_coefficients(read_elasticity_feed(spark, None)))
-    history.record(without_feed, day)
-    history.record(without_feed, day + timedelta(days=1))
-    history.record(with_prices(inputs, latest_coefficients(tables.elasticity_feed)), day)
+    history.record(without_feed, as_of)
+    history.record(without_feed, as_of + timedelta(days=1))
+    history.record(with_prices(inputs, latest_coefficients(tables.elasticity_feed)), as_of)
     return history.read()
 
 
 def recommendations_database_append(
     spark: SparkSession,
     data_dir: str,
+    as_of: date = PRICING_DATE,
     target: DatabaseTable | None = None,
-    days: tuple[date, ...] = (PRICING_DATE, PRICING_DATE + timedelta(days=1)),
+    days: int = 2,
 ) -> DataFrame:
-    """Append one run for each of ``days`` to the pricing database, and read its table back.
+    """Append the prices for the coming days to the pricing database, and read its table back.
 
     Without a ``target`` the rows go to a trial database inside this process.
     """
     target = target or DatabaseTable(trial_database_url(spark))
-    saved = price_recommendations(spark, data_dir)
-    for day in days:
-        target.append(as_recommendations(saved, day))
+    saved = price_recommendations(spark, data_dir, as_of)
+    for ahead in range(days):
+        target.append(as_recommendations(saved, as_of + timedelta(days=ahead)))
     low, high = saved.agg(or_zero(F.min("location")), or_zero(F.max("location"))).first()
     return target.read(spark, "location", low, high)
 
@@ -156,11 +166,11 @@ def competitive_recommendations(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def final_prices_with_overrides(
-    spark: SparkSession, data_dir: str, day: date = PRICING_DATE, output_path: str | None = None
+    spark: SparkSession, data_dir: str, as_of: date = PRICING_DATE, output_path: str | None = None
 ) -> DataFrame:
     """Lay the managers' prices over the recommendations, and save the final list."""
     tables = Tables(spark, data_dir)
-    final = adjust.apply_overrides(_priced(tables), tables.overrides, day)
+    final = adjust.apply_overrides(_priced(tables), tables.overrides, as_of)
     return save_table(final, output_path, "final-prices")
 
 

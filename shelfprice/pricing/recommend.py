@@ -180,3 +180,8 @@ def as_recommendations(priced: DataFrame, calendar_date: date | str, *extra: str
         priced = priced.withColumn("item_name", F.lit(""))
     dated = priced.withColumn("calendar_date", F.lit(str(calendar_date)))
     return dated.select(*RECOMMENDATIONS, *extra)
+
+
+def preview(numbered: DataFrame, rows: int = 10) -> DataFrame:
+    """The first recommendations in stock file order, from rows that still have ``row_no``."""
+    return numbered.orderBy("row_no").limit(rows).drop("row_no")

@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pytest
 
+from shelfprice.jobs import JOBS
 from shelfprice.session import session_builder
 from tests import chains
-from tests.support import JOBS, Outcome, open_folder
+from tests.support import Outcome, open_folder
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,5 @@
-"""Finding the library's jobs, holding their results, and comparing tables."""
+"""Holding the results of jobs, and comparing tables."""
 
-import importlib
-import inspect
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
@@ -12,19 +10,6 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, Row
 
-import shelfprice
-
-_MODULES = [
-    importlib.import_module(f"shelfprice.{path.parent.name}.queries")
-    for path in sorted(Path(shelfprice.__file__).parent.glob("*/queries.py"))
-]
-JOBS = {
-    name: function
-    for module in _MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 
 def runs(*jobs: str, on: Sequence[str] = ("sample", "messy")):
     """Run a test for each job and folder. The fixtures ``outcome`` and ``database`` follow suit."""

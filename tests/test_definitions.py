@@ -4,7 +4,8 @@ from pathlib import Path
 
 import shelfprice
 from shelfprice.definitions import definition
-from tests.support import JOBS, assert_same_rows, runs
+from shelfprice.jobs import JOBS
+from tests.support import assert_same_rows, runs
 
 DEFINED = sorted(JOBS.keys() & {p.stem for p in Path(shelfprice.__file__).parent.rglob("*.sql")})
 

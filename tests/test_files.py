@@ -11,6 +11,8 @@ import shelfprice
 from shelfprice.__main__ import main
 from shelfprice.definitions import definition
 from shelfprice.demand.queries import elasticity_estimates
+from shelfprice.inventory.shelf import on_shelf
+from shelfprice.pricing.queries import price_recommendations
 from shelfprice.sources import files, schemas
 from shelfprice.sources.database import DatabaseTable, trial_database_url
 from shelfprice.sources.tables import Tables
@@ -142,13 +144,21 @@ def test_stock_and_till_deliveries_load_as_typed_tables(spark, folders, delivery
     assert spark.read.parquet(f"{tmp_path}/till").dtypes == list(schemas.TILL_LINES.items())
 
 
-def test_stages_run_alone_from_csv(spark, folders, delivery):
+def test_stages_run_alone_from_csv(spark, folders, delivery, tmp_path):
     clusters_path = Tables(spark, folders["messy"]).path("saved_clusters")
     scores = shelfprice.score_items_from_files(spark, **delivery, clusters_path=clusters_path)
     assert_defined_by(scores, folders["messy"], "kvi_scores")
     decisions = shelfprice.decide_inventory_from_file(spark, delivery["stock_path"])
     assert_defined_by(decisions, folders["messy"], "inventory_decisions")
 
+    scores.write.parquet(f"{tmp_path}/scores")
+    feed = Tables(spark, folders["messy"]).path("elasticity_feed")
+    repriced = shelfprice.reprice_from_files(
+        spark, f"{tmp_path}/scores", delivery["stock_path"], "2026-04-01", feed
+    )
+    in_one_go = price_recommendations(spark, folders["messy"])
+    assert_same_rows(repriced.where(on_shelf()), in_one_go.where(on_shelf()))
+
 
 def test_daily_run_clusters_prices_saves_and_reports(spark, folders, delivery, tmp_path):
     output_path, target = f"{tmp_path}/prices", DatabaseTable(trial_database_url(spark))
@@ -166,16 +176,12 @@ def test_daily_run_clusters_prices_saves_and_reports(spark, folders, delivery, t
 
     database = open_folder(folders["messy"])
     database.execute(f"CREATE OR REPLACE VIEW saved_clusters AS FROM '{tmp_path}/k/*.parquet'")
-    expected = database.sql(f"""
-        SELECT p.* FROM ({definition("price_recommendations")}) p
-        JOIN ({definition("kvi_scores")}) s
-            ON p.item IS NOT DISTINCT FROM s.item AND p.location IS NOT DISTINCT FROM s.location
-        ORDER BY row_no
-    """).fetchall()
+    expected = database.sql(definition("price_recommendations")).fetchall()
     assert_same_rows(run.recommendations, expected)
     assert_same_rows(spark.read.parquet(output_path), expected)
     assert_same_rows(target.read(spark, "location", 0, 20), expected)
-    assert (run.row_count, run.preview) == (len(expected), expected[:10])
+    assert run.row_count == len(expected)
+    assert run.preview == database.sql(definition("recommendation_preview")).fetchall()
 
 
 def test_command_line_prices_for_today_on_the_default_elasticity(
@@ -185,9 +191,17 @@ def test_command_line_prices_for_today_on_the_default_elasticity(
     path = Tables(spark, folders["messy"]).path
     options = ["--clusters", path("saved_clusters"), "--output", f"{tmp_path}/prices"]
     started = date.today()
-    main([path("stock_snapshot"), path("till_lines"), *options])
+    main(["price", path("stock_snapshot"), path("till_lines"), *options])
     saved = spark.read.parquet(f"{tmp_path}/prices")
     labels = saved.groupBy(F.to_date("calendar_date"), "elasticity_coeff").count()
     ((day, elasticity, rows),) = labels.collect()
     assert started <= day <= date.today() and elasticity == -1.2
     assert f"{rows} prices recommended" in capsys.readouterr().out
+
+
+def test_command_line_lists_and_runs_reports(spark, folders, tmp_path, capsys):
+    main(["jobs"])
+    assert "Find stock unsold for four weeks" in capsys.readouterr().out
+    options = ["--as-of", "2030-01-02", "--output", f"{tmp_path}/idle"]
+    main(["run", "zero_sales_detection", folders["messy"], *options])
+    assert spark.read.parquet(f"{tmp_path}/idle").agg(F.min("idle_days")).first()[0] > 1000
