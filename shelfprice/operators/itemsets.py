@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.functions.numbers import or_zero
-from shelfprice.operators.chunks import chunked_sets, large_groups
+from shelfprice.operators import chunks
 from shelfprice.operators.joins import broadcast_if_few, lookup
 from shelfprice.workspace import materialize
 
@@ -44,16 +44,19 @@ class _Baskets:
     """Baskets as arrays of item codes: one array if ordinary, and several if large."""
 
     def __init__(self, lines: DataFrame, codes: DataFrame, min_baskets: int) -> None:
-        large = large_groups(lines, ["basket"])
-        coded = lookup(lines, codes, ["item"], "inner")
-        chunks = materialize(chunked_sets(coded, ["basket"], large, "code", "codes"), "baskets")
-        spare = min(min_baskets - 1, _MASK_BITS)
+        large, spare = chunks.large_groups(lines, ["basket"]), min(min_baskets - 1, _MASK_BITS)
         largest = [row.basket for row in large.orderBy(F.desc("chunks"), "basket").take(spare + 1)]
         self._min_baskets = min_baskets
-        self._chunks = chunks
         self._set_aside = largest[:spare]
         self._is_set_aside = F.col("basket").isin(self._set_aside)
         self._any_chunked = len(largest) > spare
+        if self._any_chunked:
+            # However many lines a basket repeats, it needs no more chunks than all items fill.
+            enough = 1 + codes.count() // chunks.CHUNK_ROWS
+            large = large.withColumn("chunks", F.least("chunks", F.lit(enough)))
+        coded = lookup(lines, codes, ["item"], "inner")
+        arrays = chunks.chunked_sets(coded, ["basket"], large, "code", "codes")
+        self._chunks = materialize(arrays, "baskets")
 
     def frequent_items(self) -> DataFrame:
         """The frequent sets of size 1."""
