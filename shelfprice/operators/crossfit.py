@@ -2,15 +2,15 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from multiprocessing.pool import ThreadPool
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.functions.logic import total
+from shelfprice.session import side_by_side
 from shelfprice.workspace import materialize
 
 FOLDS = 4
@@ -62,9 +62,7 @@ def held_out_probability(
         model = LogisticRegression(regParam=penalty, tol=1e-4).fit(training)
         return [*model.coefficients.toArray().tolist(), model.intercept]
 
-    with ThreadPool(FOLDS) as pool:
-        fitted = pool.map(inheritable_thread_target(rows.sparkSession)(weights_for), range(FOLDS))
-
+    fitted = side_by_side(rows.sparkSession, *[partial(weights_for, fold) for fold in range(FOLDS)])
     weights = F.col("weights")
     log_odds = total(weights[i] * F.col("x")[i] for i in range(len(values))) + weights[len(values)]
     return examples.withColumn("weights", F.lit(fitted)[F.col("fold")]).select(

@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from shelfprice.kvi.signals import sales_signals
-from shelfprice.plans.stages import load_elasticities, parsed_once
+from shelfprice.plans.stages import load_elasticities, load_stock, load_till
 from shelfprice.policy import CLUSTER_COUNT, Policy
 from shelfprice.pricing.recommend import STOCK_INPUTS, as_recommendations, preview, price_stock
+from shelfprice.session import side_by_side
 from shelfprice.sources import files
 from shelfprice.sources.database import DatabaseTable
 from shelfprice.stores.clustering import cluster_stores
@@ -50,15 +51,15 @@ def run_daily_pricing(
     Elasticities are keyed by cluster id, and a fresh grouping numbers its clusters anew. To keep
     an elasticity file pointing at the right stores, pass its grouping as ``clusters_path``.
     """
-    stock = files.read_stock(spark, stock_path, multiline=multiline)
-    till = files.read_till(spark, till_path, multiline=multiline)
-    elasticities = load_elasticities(spark, elasticity_path)
-
-    stock = parsed_once(stock, stock_path, STOCK_INPUTS)
+    stock, till, elasticities = side_by_side(
+        spark,
+        lambda: load_stock(spark, stock_path, files.STOCK_REQUIRED, STOCK_INPUTS, multiline),
+        lambda: load_till(spark, till_path, multiline),
+        lambda: load_elasticities(spark, elasticity_path),
+    )
     if clusters_path:
         clusters = files.read_clusters(spark, clusters_path)
     else:
-        till = parsed_once(till, till_path, files.TILL_REQUIRED)
         clusters = materialize(cluster_stores(stock, till, cluster_count), "clusters")
     priced = price_stock(stock, sales_signals(till, clusters), clusters, elasticities, policy)
 

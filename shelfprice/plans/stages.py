@@ -1,6 +1,6 @@
 """Each stage of the daily run as a job of its own, taking CSV or Parquet paths."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,20 +11,36 @@ from shelfprice.inventory.quality import till_control_totals
 from shelfprice.kvi import scoring, signals
 from shelfprice.policy import CLUSTER_COUNT, CLUSTER_SEED, InventoryPolicy, Policy, ScoringPolicy
 from shelfprice.pricing.recommend import as_recommendations, price_scores
+from shelfprice.session import side_by_side
 from shelfprice.sources import files, schemas
 from shelfprice.stores import features
 from shelfprice.stores.clustering import cluster_stores
 from shelfprice.workspace import materialize
 
 
-def parsed_once(rows: DataFrame, path: str, wanted: Iterable[str] | None = None) -> DataFrame:
-    """Keep the wanted columns of rows read from ``path``, ready to be scanned several times.
+def _parsed_once(rows: DataFrame, path: str) -> DataFrame:
+    """CSV is parsed a single time into a scratch table. Parquet is read where it lies."""
+    return rows if files.is_parquet(path) else materialize(rows, "parsed")
+
 
-    CSV is parsed a single time into a scratch table. Parquet is read where it lies.
-    """
+def load_stock(
+    spark: SparkSession,
+    path: str,
+    required: Collection[str],
+    wanted: Collection[str] | None = None,
+    multiline: bool = True,
+) -> DataFrame:
+    """The stock file, or its required and ``wanted`` columns, ready for several scans."""
+    stock = files.read_stock(spark, path, required, multiline=multiline)
     if wanted is not None:
-        rows = schemas.among(rows, wanted)
-    return rows if files.is_parquet(path) else materialize(rows, "parsed")
+        stock = schemas.among(stock, ["row_no", *required, *wanted])
+    return _parsed_once(stock, path)
+
+
+def load_till(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """The columns of the transaction log that pricing uses, ready for several scans."""
+    till = files.read_till(spark, path, multiline=multiline)
+    return _parsed_once(till.select(*files.TILL_REQUIRED), path)
 
 
 def cluster_stores_from_files(
@@ -36,9 +52,11 @@ def cluster_stores_from_files(
     seed: int = CLUSTER_SEED,
 ) -> DataFrame:
     """Group the stores and save the grouping as Parquet for later scoring."""
-    stock = files.read_stock(spark, stock_path, features.STOCK_COLUMNS)
-    stock = parsed_once(stock, stock_path, ["row_no", *features.STOCK_COLUMNS])
-    till = files.read_till(spark, till_path, features.TILL_COLUMNS)
+    stock, till = side_by_side(
+        spark,
+        lambda: load_stock(spark, stock_path, features.STOCK_COLUMNS, wanted=()),
+        lambda: files.read_till(spark, till_path, features.TILL_COLUMNS),
+    )
     clusters = cluster_stores(stock, till, cluster_count, seed)
     return files.save_table(clusters, output_path, "clusters")
 
@@ -51,9 +69,11 @@ def score_items_from_files(
     policy: ScoringPolicy = ScoringPolicy(),
 ) -> DataFrame:
     """Score the items against a saved grouping of stores, without refitting it."""
-    stock = files.read_stock(spark, stock_path, scoring.STOCK_COLUMNS)
-    stock = parsed_once(stock, stock_path, scoring.STOCK_COLUMNS + scoring.SCORE_COLUMNS)
-    till = files.read_till(spark, till_path, signals.TILL_COLUMNS)
+    stock, till = side_by_side(
+        spark,
+        lambda: load_stock(spark, stock_path, scoring.STOCK_COLUMNS, scoring.SCORE_COLUMNS),
+        lambda: files.read_till(spark, till_path, signals.TILL_COLUMNS),
+    )
     return scoring.score_items(stock, till, files.read_clusters(spark, clusters_path), policy)
 
 
@@ -61,8 +81,7 @@ def decide_inventory_from_file(
     spark: SparkSession, stock_path: str, policy: InventoryPolicy = InventoryPolicy()
 ) -> DataFrame:
     """Apply the inventory rules to a stock file, keeping all of its rows and columns."""
-    stock = files.read_stock(spark, stock_path, rules.STOCK_COLUMNS)
-    return rules.decide_inventory(parsed_once(stock, stock_path), policy)
+    return rules.decide_inventory(load_stock(spark, stock_path, rules.STOCK_COLUMNS), policy)
 
 
 def load_elasticities(spark: SparkSession, path: str | None = None) -> DataFrame:

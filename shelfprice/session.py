@@ -1,13 +1,23 @@
-"""Session settings that suit the library. Results never depend on them, only speed does."""
+"""Setting up a session, and keeping it busy."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
+# Settings that suit the library. Results never depend on them, only speed does.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Iterative jobs and the many reports over one pricing plan reuse their generated code.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let iterative jobs, restarted streams and reports over one plan share generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -15,3 +25,10 @@ SETTINGS = {
 def session_builder(app_name: str = "shelfprice") -> SparkSession.Builder:
     """A builder with the suggested settings. The master and resources are left to the caller."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps at once, so that one's Spark jobs use the cores another leaves idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]

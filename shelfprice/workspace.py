@@ -1,7 +1,6 @@
 """Scratch space on shared storage, for results that must outlive any one executor."""
 
 import tempfile
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,8 @@ from shelfprice.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_roots: dict[str, str] = {}
+
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether all tasks see this machine's disk."""
@@ -26,17 +27,17 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 
 
-@cache
-def _scratch_root(parent: str) -> str:
-    """A folder of this process's own inside ``parent``, which goes away when Spark exits."""
-    root = Folder(SparkSession.active(), parent).child(f"shelfprice-{uuid4().hex}")
-    root.create_until_exit()
-    return root.path
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path on shared storage that nothing has used yet."""
-    return f"{_scratch_root(shared_folder(spark))}/{label}-{uuid4().hex[:12]}"
+    """A path on shared storage that nothing has used yet.
+
+    It lies in a folder that this process makes for itself, and which goes away when Spark exits.
+    """
+    parent = shared_folder(spark)
+    if parent not in _scratch_roots:
+        root = Folder(spark, f"{parent}/shelfprice-{uuid4().hex}")
+        root.create_until_exit()
+        _scratch_roots[parent] = root.path
+    return f"{_scratch_roots[parent]}/{label}-{uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

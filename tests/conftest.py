@@ -21,6 +21,7 @@ def spark():
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.ui.explainMode", "simple")
         # Far from UTC and with daylight saving, to show that no result depends on the zone.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .getOrCreate()
