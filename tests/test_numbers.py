@@ -3,10 +3,9 @@
 import math
 import re
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfprice.functions.numbers import magnitude_block, number, round_money, round_score
@@ -30,9 +29,8 @@ def test_text_parses_only_as_a_decimal_number(spark):
     assert parsed == [*good.values(), *[None] * (len(bad) + 1)]
 
 
-@settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.text("0123456789.+-eE \tdfxpN,_", max_size=5), min_size=100, max_size=150))
-def test_parsing_agrees_with_the_grammar_of_decimal_numbers(spark, texts):
+def test_parsing_agrees_with_the_grammar_on_every_short_text(spark):
+    texts = ["".join(signs) for size in range(5) for signs in product("07.+-eE \tdf,", repeat=size)]
     expected = [float(text) if DECIMAL.fullmatch(text) else None for text in texts]
     assert evaluate(spark, "string", texts, lambda rows: number(rows, "x")) == expected
 
