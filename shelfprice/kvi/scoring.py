@@ -158,7 +158,7 @@ def scored_stock(
     stock: DataFrame, till: DataFrame, clusters: DataFrame, policy: ScoringPolicy = ScoringPolicy()
 ) -> DataFrame:
     """The first stock row of each item and store, with all its columns and its score."""
-    return first_rows(Scorer(stock, sales_signals(till, clusters), clusters, policy).score(stock))
+    return Scorer(stock, sales_signals(till, clusters), clusters, policy).score(first_rows(stock))
 
 
 def score_items(

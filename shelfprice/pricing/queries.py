@@ -20,7 +20,6 @@ from shelfprice.pricing.recommend import (
     PRICING_INPUTS,
     STOCK_INPUTS,
     as_recommendations,
-    assess_stock,
     preview,
     price_scores,
     price_stock,
@@ -80,7 +79,8 @@ def incremental_price_changes(
     elasticities = latest_coefficients(tables.elasticity_feed)
 
     def priced(shelves: DataFrame) -> DataFrame:
-        return with_prices(assess_stock(_stored(shelves), signals, tables.clusters), elasticities)
+        stock = _stored(shelves)
+        return price_stock(stock, signals, tables.clusters, elasticities, unique_keys=True)
 
     price_list = PriceList(spark, scratch_path(spark, "price-list"))
     price_list.reset(priced(shelf_rows(tables.stock)))

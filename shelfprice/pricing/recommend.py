@@ -121,31 +121,27 @@ def with_prices(
     )
 
 
-def assess_stock(
-    stock: DataFrame, signals: DataFrame, clusters: DataFrame, policy: Policy = Policy()
-) -> DataFrame:
-    """Every stock row with its inventory decision and its score.
-
-    Both stages add their columns to the same rows, so their results need no join.
-    """
-    scorer = Scorer(stock, signals, clusters, policy.scoring)
-    return scorer.score(decide_inventory(stock, policy.inventory))
-
-
 def price_stock(
     stock: DataFrame,
     signals: DataFrame,
     clusters: DataFrame,
     elasticities: DataFrame,
     policy: Policy = Policy(),
+    *,
+    unique_keys: bool = False,
 ) -> DataFrame:
     """Decide, score and price a stock table, given the sales signals of its clusters.
 
-    Repeated and unpriced rows take part in scaling and in the sibling guard before they drop out.
+    The stages add their columns to the same rows, so their results need no join. Repeated and
+    unpriced rows shape the scaling and the sibling guard, and then drop out. What remains is
+    shuffled once by item and cluster for both its signals and its elasticity. ``unique_keys``
+    promises that no item is listed twice for a store, which saves looking for repeats.
     """
     stock = schemas.as_stock(stock, STOCK_REQUIRED)
-    rows = first_rows(assess_stock(stock, signals, clusters, policy))
-    return with_prices(rows, elasticities, policy.pricing)
+    decided = decide_inventory(stock, policy.inventory)
+    scorer = Scorer(stock, signals, clusters, policy.scoring)
+    scored = scorer.score(decided if unique_keys else first_rows(decided))
+    return with_prices(scored, elasticities, policy.pricing)
 
 
 def price_scores(

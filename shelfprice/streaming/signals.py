@@ -75,7 +75,7 @@ class KviRefresh(StreamJob):
     def process(self, batch: DataFrame, version: int) -> None:
         self._counts.accumulate(version, line_counts(batch, self._clusters), SIGNAL_KEY)
         scorer = Scorer(self._stock, as_rates(self._counts.read()), self._clusters, self._policy)
-        self._scores.replace(version, first_rows(scorer.score(self._stock)))
+        self._scores.replace(version, scorer.score(first_rows(self._stock)))
         changes = (
             self._scores.read(before=version)
             .selectExpr("row_no", "kvi_tier AS previous_tier", f"{version} AS batch")

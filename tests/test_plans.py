@@ -76,6 +76,17 @@ def test_pricing_scans_the_transaction_log_once(cramped, folders):
     assert len(re.findall(r"FileScan parquet \[transaction_uid", plan)) == 1
 
 
+def test_pricing_shuffles_the_whole_priced_rows_twice(cramped, folders):
+    # Only the grouping of stores is small enough to be broadcast, as in a real chain.
+    cramped.conf.set("spark.sql.autoBroadcastJoinThreshold", 1000)
+    priced = price_components(cramped, folders["messy"])
+    plan = cramped._jvm.PythonSQLUtils.explainString(priced._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    wide = [columns for columns in shuffled if "avail_stock_cost_value" in columns]
+    deep_markdowns_only = [columns for columns in wide if "_cell" in columns]
+    assert (len(wide) - len(deep_markdowns_only), len(deep_markdowns_only)) == (2, 1)
+
+
 def test_signals_prune_columns_and_push_their_filter(spark, folders):
     plan = final_plan(item_cluster_signals(spark, folders["messy"]).drop("loyalty_share"))
     scan = re.search(r"FileScan parquet \[(transaction_uid.*?)\].*PushedFilters: \[(.*?)\]", plan)
