@@ -10,7 +10,7 @@ from shelfprice.functions.weeks import week_start
 from shelfprice.inventory.shelf import SHELF_KEY, shelf_rows
 from shelfprice.kvi import scoring
 from shelfprice.kvi.signals import sales_signals
-from shelfprice.operators.joins import lookup
+from shelfprice.operators.joins import broadcast_if_few, lookup
 from shelfprice.operators.scaling import value_ranges
 from shelfprice.policy import TIERS, ScoringPolicy
 from shelfprice.stores.assignment import CLUSTER, with_cluster
@@ -98,14 +98,16 @@ def tier_migration(
     """Rescore the range on each month's lines alone, and count the moves between tiers.
 
     Only the sales half of a score changes by month, and it is the same in all of a cluster's
-    stores. So the months are lined up per item and cluster, and the stock is shuffled once.
+    stores. So the months are lined up per item and cluster, and no stock row is shuffled
+    once per month.
     """
     stocked = scoring.with_stock_signals(stock, clusters, policy)
     ranges = value_ranges(stocked, [CLUSTER], scoring.STOCK_SIGNALS)
-    scaled = lookup(stocked, ranges, [CLUSTER]).withColumns(scoring.stock_components(policy))
+    shelves = lookup(shelf_rows(stocked), broadcast_if_few(ranges, clusters.count() + 1), [CLUSTER])
+    scaled = shelves.withColumns(scoring.stock_components(policy))
     history = _monthly_sales_components(stocked, till, clusters, policy)
     steps = (
-        lookup(shelf_rows(scaled), history, ["item", CLUSTER], "inner")
+        lookup(scaled, history, ["item", CLUSTER], "inner")
         .select("*", F.posexplode("months").alias("position", "month"))
         .where(F.col("position") > 0)
         .withColumn("earlier", F.get("months", F.col("position") - 1))

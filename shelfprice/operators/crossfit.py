@@ -16,7 +16,8 @@ from shelfprice.workspace import materialize
 FOLDS = 4
 
 # Sums reach the optimizer in varying order. Rounding hides the resulting noise between runs.
-DECIMALS = 6
+WEIGHT_DECIMALS = 5
+PROBABILITY_DECIMALS = 10
 
 
 def held_out_probability(
@@ -60,11 +61,11 @@ def held_out_probability(
             F.col(label).cast("double").alias("label"), array_to_vector("x").alias("features")
         )
         model = LogisticRegression(regParam=penalty, tol=1e-4).fit(training)
-        return [*model.coefficients.toArray().tolist(), model.intercept]
+        return [round(float(w), WEIGHT_DECIMALS) for w in (*model.coefficients, model.intercept)]
 
     fitted = side_by_side(rows.sparkSession, *[partial(weights_for, fold) for fold in range(FOLDS)])
     weights = F.col("weights")
     log_odds = total(weights[i] * F.col("x")[i] for i in range(len(values))) + weights[len(values)]
     return examples.withColumn("weights", F.lit(fitted)[F.col("fold")]).select(
-        *keys, label, F.round(1 / (1 + F.exp(-log_odds)), DECIMALS).alias(name)
+        *keys, label, F.round(1 / (1 + F.exp(-log_odds)), PROBABILITY_DECIMALS).alias(name)
     )

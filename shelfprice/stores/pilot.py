@@ -23,13 +23,20 @@ def trial_uplift(
     """
     arms = profiles.where(F.col("pilot_group").isin(*ARMS)).select("store_id", "pilot_group")
     divisions = catalog.where(present("division_name")).selectExpr("item AS tpnd", "division_name")
-    sales = lookup(till.where(is_sale()).join(arms, "store_id"), divisions, ["tpnd"], "inner")
-    started, spend = F.to_date("sold_at") >= F.lit(start), F.col("total_net_spend_amt")
+    in_trial = F.to_date("sold_at") >= F.lit(start)
+    takings = (
+        till.where(is_sale())
+        .join(arms, "store_id")
+        .groupBy("tpnd", "pilot_group", "store_id", in_trial.alias("started"))
+        .agg(F.sum("total_net_spend_amt").alias("spend"))
+    )
+    started, spend = F.col("started"), F.col("spend")
     growth = F.log(F.sum(F.when(started, spend)) / F.sum(F.when(~started, spend)))
     in_arm = {arm: F.when(F.col("pilot_group") == arm, F.col("growth")) for arm in ARMS}
     variance = total(F.try_divide(F.var_samp(x), F.count(x)) for x in in_arm.values())
     return (
-        sales.groupBy("division_name", "pilot_group", "store_id")
+        lookup(takings, divisions, ["tpnd"], "inner")
+        .groupBy("division_name", "pilot_group", "store_id")
         .agg(growth.alias("growth"))
         .groupBy("division_name")
         .agg(

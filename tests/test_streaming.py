@@ -79,6 +79,33 @@ def test_job_resumes_after_a_stop_in_the_middle_of_a_batch(
     assert_same_rows(run(), open_folder(folders["messy"]).sql(definition(name)).fetchall())
 
 
+def test_a_running_ingest_drops_redeliveries_and_quarantines_faults(spark, tmp_path):
+    inbox, job = f"{tmp_path}/inbox", TillIngest(spark, f"{tmp_path}/job")
+    lines = chains.till(spark, {}, {"tpnd": None, "store_id": None})
+    lines.write.parquet(inbox)
+    query = job.start(spark.readStream.schema(lines.schema).parquet(inbox), every="1 second")
+    try:
+        query.processAllAvailable()
+        lines.union(chains.till(spark, {"line_no": 2})).write.mode("append").parquet(inbox)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.accepted.read().select("line_no"), [(1,), (2,)])
+    assert_same_rows(job.quarantine.read().select("status"), [("no_item",)])
+
+
+def test_a_batch_without_sales_leaves_the_triggers_alone(spark, folders, tmp_path):
+    tables, refund = Tables(spark, folders["messy"]), chains.till(spark, {"quantity": -1})
+    for job in (
+        VelocityTriggers(spark, f"{tmp_path}/velocity", tables.clusters),
+        ShareTriggers(spark, f"{tmp_path}/share", tables.catalog),
+    ):
+        job.process(tables.till, 1)
+        before = job.result()
+        job.process(refund, 2)
+        assert sorted(job.result().inputFiles()) == sorted(before.inputFiles()) != []
+
+
 def test_late_lines_raise_and_withdraw_velocity_triggers(spark, tmp_path):
     def deliver(version: int, *sales: tuple[str, int, int]) -> list[tuple]:
         start = datetime(2026, 1, 7)
