@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from shelfprice.functions.logic import first_match
 from shelfprice.functions.numbers import known
 from shelfprice.functions.weeks import week_start
+from shelfprice.session import side_by_side
 from shelfprice.sources.schemas import TILL_LINES
+from shelfprice.sources.versioned import VersionedTable
 from shelfprice.streaming.job import StreamJob
 
 ACCEPTED = "accepted"
@@ -42,9 +44,16 @@ class TillIngest(StreamJob):
         arrivals = lines.select(week_start("received_at"), F.expr(_HOUR)).distinct().collect()
         weeks = {str(week) for week, _ in arrivals}
         hours = ", ".join(str(hour) for _, hour in arrivals) or "NULL"
-        for table, belongs in ((self.accepted, usable), (self.quarantine, ~usable)):
+
+        def land(table: VersionedTable, arrived: DataFrame) -> None:
             seen = table.read(weeks).where(f"{_HOUR} IN ({hours})")
-            table.append(version, lines.where(belongs).subtract(seen))
+            table.append(version, arrived.subtract(seen))
+
+        side_by_side(
+            self._spark,
+            lambda: land(self.accepted, lines.where(usable)),
+            lambda: land(self.quarantine, lines.where(~usable)),
+        )
 
     def result(self) -> DataFrame:
         """The stored lines counted by day of arrival and status, with how many came late."""
