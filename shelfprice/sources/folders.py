@@ -15,6 +15,16 @@ class Folder:
         self._location = self._hadoop_path(self.path)
         self._storage = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._location.getName()
+
+    @property
+    def uri(self) -> str:
+        """The path with its file system named."""
+        return self._storage.makeQualified(self._location).toString()
+
     def child(self, name: str) -> "Folder":
         """A folder inside this one, which need not exist."""
         return Folder(self._spark, f"{self.path}/{name}")
@@ -51,13 +61,13 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Write a small, new file so that readers see all of it or nothing."""
         target = self._hadoop_path(self._location, name)
         draft = self._hadoop_path(self._location, f"_{uuid4().hex}.draft")
         stream = self._storage.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self._storage.exists(target) or not self._storage.rename(draft, target):

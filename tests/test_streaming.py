@@ -58,7 +58,7 @@ def test_job_resumes_after_a_stop_in_the_middle_of_a_batch(
 ):
     tables, (job_class, arguments, last_table) = Tables(spark, folders["messy"]), JOBS[name]
     first, second = disorderly_batches(tables, job_class)
-    inbox, publish = f"{tmp_path}/inbox", Folder.publish_text
+    inbox, publish = f"{tmp_path}/inbox", Folder.publish
 
     def run():
         job = job_class(spark, f"{tmp_path}/job", *arguments(tables))
@@ -74,7 +74,7 @@ def test_job_resumes_after_a_stop_in_the_middle_of_a_batch(
     run()
     second.write.mode("append").parquet(inbox)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by"):
-        patch.setattr(Folder, "publish_text", stop_before_the_last_table)
+        patch.setattr(Folder, "publish", stop_before_the_last_table)
         run()
     assert_same_rows(run(), open_folder(folders["messy"]).sql(definition(name)).fetchall())
 
