@@ -1,10 +1,27 @@
 """The text operators, run with their usual settings over the tables of a data folder."""
 
+import hashlib
+import os
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfprice.llm.bpe import Tokenizer
 from shelfprice.llm.decontamination import flag_contaminated
+from shelfprice.llm.documents import fold
+from shelfprice.llm.language_id import fit_language_identifier
+from shelfprice.llm.lm_scoring import fit_language_model
 from shelfprice.llm.main_text import extract_main_text
+from shelfprice.llm.quality_classifier import describe, fit_quality_classifier
+from shelfprice.llm.quality_rules import fit_quality_rules
+from shelfprice.llm.repeats import remove_repeats
 from shelfprice.llm.simhash import near_duplicates
+from shelfprice.llm.tasks import batch_function
+
+RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+QUALITY_THRESHOLD = 0.3
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -12,6 +29,40 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def multilingual_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokenizer:
+    """The multilingual vocabulary, from a folder that defaults to ``$TOKENIZER_DIR``."""
+    return Tokenizer(spark, Path(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE))
+
+
+def with_token_digests(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Beside ``ids``: their number, their SHA-256 as 32-bit integers, and that of their bytes."""
+
+    def digests(lists: pa.Array) -> pa.Array:
+        rows = (row.values.to_numpy().astype("<u4") for row in lists)
+        return pa.array([hashlib.sha256(ids).hexdigest() for ids in rows], pa.string())
+
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        batch_function(encoded.sparkSession, digests, "string")("ids").alias("ids_sha256"),
+        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        "ids",
+    )
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document passes the length, repetition and perplexity rules, and its measures."""
+    docs = read_table(spark, sf_dir, "documents")
+    return fit_quality_rules(docs).judge(docs)
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's language, learned from three quarters of them."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), fold(4).eqNullSafe(2)
+    found = fit_language_identifier(docs.where(~held_out)).identify(docs)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page, without the furniture around it."""
     return extract_main_text(read_table(spark, sf_dir, "pages"))
@@ -22,6 +73,41 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, sf_dir, "documents"), shingle_words=3, radius=3)
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality, learned from four fifths of those that are labelled as good."""
+    described, held_out = describe(read_table(spark, sf_dir, "documents")), fold(5).eqNullSafe(0)
+    good = read_table(spark, sf_dir, "labels").where(~held_out & (F.col("quality") == 1))
+    classifier = fit_quality_classifier(described.join(good, "doc_id", "left_semi"), described)
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    scored = classifier.score(described)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's token count, with digests of its ids and of what they decode to."""
+    tokenizer = multilingual_tokenizer(spark)
+    encoded = tokenizer.encode(read_table(spark, sf_dir, "documents"))
+    return with_token_digests(encoded, tokenizer).drop("ids")
+
+
+def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability under models learned from nine tenths of them."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), fold(10).eqNullSafe(0)
+    scored = fit_language_model(docs.where(~held_out)).score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of what is left."""
+    return remove_repeats(read_table(spark, sf_dir, "documents"), min_bytes=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, word for word or with other values."""
     docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))

@@ -13,13 +13,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.llm.arrays import offsets_of, run_offsets
+from shelfprice.llm.arrays import offsets_of, run_offsets, sums
 from shelfprice.sources.folders import Folder
-from shelfprice.workspace import scratch_path
+from shelfprice.workspace import materialize, scratch_path
 
 BATCH_BYTES = 1 << 21
 # What a row counts for beside its content, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 16
+_KEYS_HELD = 3_000_000
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _supplied = WeakSet()
 _supplying = Lock()
@@ -41,6 +43,22 @@ def supply_library(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
+def settle(rows: DataFrame, label: str) -> DataFrame:
+    """``materialize``, and have Spark release the shuffle files behind the rows at once.
+
+    Nothing reads them again, yet they would otherwise fill the executors' disks until the next
+    garbage collection.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows, label)
+    finally:
+        if before != "true":
+            settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def _row_sizes(column: pa.Array) -> np.ndarray:
     if pa.types.is_list(column.type):
         return 4 * column.value_lengths().fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
@@ -53,7 +71,7 @@ def _slices(column: pa.Array, batch_bytes: int) -> list[slice]:
     return [slice(start, end) for start, end in zip(edges, edges[1:])]
 
 
-def _resized(batches: Iterable[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.RecordBatch]:
+def resized(batches: Iterable[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows, split or merged into batches of about ``batch_bytes`` of the first column."""
     held, held_bytes = [], 0
     for batch in batches:
@@ -87,13 +105,39 @@ def map_batches(
     """Turn each batch, sized by its first column, into any number of batches given as columns."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _resized(batches, batch_bytes):
+        for batch in resized(batches, batch_bytes):
             yield from map(pa.record_batch, compute(batch))
         pa.default_memory_pool().release_unused()
 
     return map_partitions(rows, run, schema)
 
 
+def count_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], name: str) -> DataFrame:
+    """How often (``n``) each integer occurs that ``keys_of`` finds in the batches.
+
+    Tasks merge the counts of many batches before they hand them to Spark's aggregation.
+    """
+
+    def merged(tallies: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, counts = map(np.concatenate, zip(*tallies))
+        tallies.clear()
+        order = np.argsort(keys, kind="stable")
+        runs = run_offsets(keys[order])
+        return pa.record_batch({name: keys[order[runs[:-1]]], "n": sums(counts[order], runs)})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies = []
+        for batch in resized(batches, BATCH_BYTES):
+            tallies.append(np.unique(keys_of(batch), return_counts=True))
+            if sum(len(keys) for keys, _ in tallies) > _KEYS_HELD:
+                yield merged(tallies)
+        if tallies:
+            yield merged(tallies)
+
+    partial = map_partitions(rows, count, f"{name} long, n long")
+    return partial.groupBy(name).agg(F.sum("n").alias("n"))
+
+
 def batch_function(
     spark: SparkSession,
     compute: Callable[..., pa.Array],

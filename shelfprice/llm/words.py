@@ -58,16 +58,17 @@ class Words:
         return sums(np.asarray(values)[self.ids], self.offsets)
 
 
-def count_words(texts: DataFrame) -> DataFrame:
+def count_words(texts: DataFrame, *, lower_case: bool = False) -> DataFrame:
     """How often (``n``) each ``word`` occurs in each ``lang``, from rows of ``text`` and ``lang``.
 
     Words are counted in large batches before Spark sees them, so even the commonest sends only
-    one row for each task through the shuffle.
+    one row for each task through the shuffle. ``lower_case`` affects A to Z alone.
     """
 
     def count(batch: pa.RecordBatch) -> Iterator[dict]:
         for language in batch["lang"].unique():
             own = batch["text"].filter(pc.equal(batch["lang"], language))
+            own = pc.ascii_lower(own) if lower_case else own
             words, counts = pc.ascii_split_whitespace(own).flatten().value_counts().flatten()
             yield {"lang": pa.repeat(language, len(words)), "word": words, "n": counts}
 
