@@ -99,7 +99,8 @@ class BlockParser(HTMLParser):
         if not read or tag in UNREAD:
             read = False
         elif tag == "br":
-            self._pieces.append(" ")
+            self._run.tags += 1
+            self._end_run()
         elif tag in INLINE or (tag in VOID and tag != "hr"):
             read = not (attributes and self._unwanted(tag, attributes))
             self._run.tags += 1

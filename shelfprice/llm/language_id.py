@@ -32,12 +32,15 @@ def _letter_runs(words: pa.Array) -> Words:
 
 
 def _ngrams(words: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each n-gram of the words, taken between spaces, and the word that it is from."""
+    """The hash of each n-gram of the words, and the word that it is from.
+
+    The spaces around a word belong to its n-grams, but a space alone is none.
+    """
     padded = f" {'  '.join(words.to_numpy(zero_copy_only=False))} "
     points = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
     lengths = pc.utf8_length(words).to_numpy() + 2
-    counts = np.maximum(lengths - size + 1, 0)
-    starts = ranges(offsets_of(lengths)[:-1], counts)
+    counts = np.maximum(lengths - size + 1 - 2 * (size == 1), 0)
+    starts = ranges(offsets_of(lengths)[:-1] + (size == 1), counts)
     hashes = np.zeros(len(starts), np.uint64)
     for step in range(size):
         hashes = hashes * 0x9E3779B97F4A7C15 + points[starts + step]

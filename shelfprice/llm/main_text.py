@@ -143,7 +143,27 @@ def composite_density(node: Node, page_link_share: float) -> float:
     return node.chars / tags * math.log(max(plainness, 1), base)
 
 
-def _heart(nodes: list[Node], sums: dict[Node, float]) -> Node:
+def _unwrapped(node: Node, sums: dict[Node, float], hold_headline: set[Node]) -> Node:
+    """Step into the part of a layout wrapper that is the article.
+
+    Around a short article, the small blocks of a layout can together outweigh its paragraphs.
+    """
+    while True:
+        parts = [child for child in node.children if child.tag not in _ARTICLE_TAGS]
+        if sum(part.chars for part in parts) <= (1 - _RIVAL_SHARE) * node.chars:
+            return node
+        headed = [
+            part
+            for part in parts
+            if part in hold_headline and any(child.tag == "p" for child in part.children)
+        ]
+        best = max(headed or parts, key=sums.get)
+        if not headed and sums[best] < 2 * _RIVAL_SHARE * sums[node]:
+            return node
+        node = best
+
+
+def _heart(nodes: list[Node], sums: dict[Node, float], hold_headline: set[Node]) -> Node:
     """The subtree with the greatest density sum, widened to the article element around it.
 
     An article that the page declares goes before denser text outside it, unless it is a mere
@@ -155,7 +175,6 @@ def _heart(nodes: list[Node], sums: dict[Node, float]) -> Node:
             declared[node] = node
         elif node.parent in declared:
             declared[node] = declared[node.parent]
-    hold_headline = _holders(nodes, lambda node: node.tag == "h1")
     enough = _RIVAL_SHARE * max(sums.values())
     headed = [n for n in declared if sums[n] and declared[n] in hold_headline]
     candidates = (
@@ -164,7 +183,7 @@ def _heart(nodes: list[Node], sums: dict[Node, float]) -> Node:
         or [node for node in declared if sums[node] >= enough]
         or nodes
     )
-    best = max(candidates, key=sums.get)
+    best = _unwrapped(max(candidates, key=sums.get), sums, hold_headline)
     return declared[best] if best in declared and _is_article(declared[best]) else best
 
 
@@ -172,18 +191,21 @@ def _article_parts(nodes: list[Node], page_link_share: float) -> list[Node]:
     """The heart, and those siblings of its path that continue it, in page order."""
     densities = {node: composite_density(node, page_link_share) for node in nodes}
     sums = {node: sum(densities[child] for child in node.children) for node in nodes}
-    heart = _heart(nodes, sums)
+    hold_headline = _holders(nodes, lambda node: node.tag == "h1")
+    heart = _heart(nodes, sums, hold_headline)
     threshold = min(densities[node] for node in _path(heart))
 
     def continues(sibling: Node, step: Node) -> bool:
         at_top = step.parent is nodes[0]
-        if sibling.tag == "h1" or (sibling.tag in _ARTICLE_TAGS and not at_top):
-            return True
+        if sibling.tag in _ARTICLE_TAGS:
+            return not at_top or sibling.tag == "h1" or step.tag in _ARTICLE_TAGS
+        if sibling in hold_headline and step not in hold_headline and not at_top:
+            return densities[sibling] >= threshold or not sibling.links
         style = step.attributes.get("class")
         alike = (sibling.tag, sibling.attributes.get("class")) == (step.tag, style)
-        if alike and (style or step.tag in ("section", "li", "p")):
+        if alike and (style or step.tag in ("section", "li")):
             return True
-        prose = sibling.tag in _ARTICLE_TAGS or any(c.tag == "p" for c in sibling.children)
+        prose = any(child.tag == "p" for child in sibling.children)
         weighty = sums[sibling] >= _RIVAL_SHARE * sums[heart]
         return prose and weighty and not at_top and densities[sibling] >= threshold
 
