@@ -66,7 +66,8 @@ def _features(texts: pa.Array) -> pa.Array:
 
 def describe(docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id`` and ``features``, from its whole text alone, stored for reuse."""
-    features = batch_function(docs.sparkSession, _features, "binary", 1 << 20)(text_or_empty())
+    text = F.make_valid_utf8(text_or_empty())
+    features = batch_function(docs.sparkSession, _features, "binary", 1 << 20)(text)
     return settle(docs.select("doc_id", features.alias("features")), "quality-features")
 
 

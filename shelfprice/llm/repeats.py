@@ -82,8 +82,9 @@ def _candidates(texts: DataFrame, segmenter: Segmenter) -> DataFrame:
     schema = f"anchor long, {_DOCUMENT}, start int, windows int, lead int, covered int"
     route = F.coalesce("anchor", F.xxhash64(*IDENTITY, "start")).alias("route")
     known = (F.isnull("anchor") | (F.col("covered") > F.col("windows"))).alias("known")
+    # Routes depend on the order of the texts, so a task that is run again must see the same one.
     return (
-        map_partitions(texts, cut, schema)
+        map_partitions(texts.sortWithinPartitions(*IDENTITY), cut, schema)
         .select(route, known, *IDENTITY, *_SEGMENT)
         .withColumn("n", F.count("*").over(Window.partitionBy("route")))
         .where("known OR n > 1")
