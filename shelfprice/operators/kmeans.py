@@ -15,12 +15,17 @@ from pyspark.sql import functions as F
 MAX_PASSES = 300
 
 # Squared distances this close are a tie, which goes to the earlier centre.
-TIE = 1e-9
+# An outlier can squeeze all other points together, so only rounding noise counts by default.
+TIE = 1e-20
 
-# Starting centres are chosen on a histogram of the points with at most this many cells.
-HISTOGRAM_CELLS = 1024
-FINEST_CELL = 0.125
+# Starting centres are chosen among points drawn in this many passes, so many in each.
+DRAWING_PASSES = 4
+DRAWN_PER_PASS = 256
+# Of the groupings tried on the drawn points, the best few are refined on all points.
 SEED_ATTEMPTS = 24
+STARTS = 3
+# Further decimals vary with the order of sums, so they must not decide a draw or a numbering.
+STABLE_DECIMALS = 8
 
 Point = Sequence[float]
 
@@ -43,43 +48,58 @@ def _literal(groupings: Groupings) -> Column:
     return F.from_json(F.lit(json.dumps(plain)), f"map<string, {_CLUSTERS}>")
 
 
-def _with_nearest(rows: DataFrame, features: Sequence[str], clusters: str, name: str) -> DataFrame:
-    squares = " + ".join(f"pow(`{x}` - c.centre[{i}], 2)" for i, x in enumerate(features))
-    first_tied = f"array_position(transform(distances, d -> d <= distance + {TIE:e}), true)"
+def _coordinates(features: Sequence[str]) -> Column:
+    return F.array(*features).cast("array<double>").alias("_point")
+
+
+def _distances(centres: str, dimensions: int) -> Column:
+    squares = " + ".join(f"pow(_point[{i}] - centre[{i}], 2)" for i in range(dimensions))
+    return F.expr(f"transform({centres}, centre -> {squares})")
+
+
+def _with_nearest(
+    rows: DataFrame, dimensions: int, clusters: str, name: str, tie: float
+) -> DataFrame:
+    tied = f"d <= distance * (1 + 1e-12) + {tie:e}"
+    first_tied = f"array_position(transform(distances, d -> {tied}), true)"
     return (
-        rows.withColumn("distances", F.expr(f"transform({clusters}, c -> {squares})"))
+        rows.withColumn("distances", _distances(f"{clusters}.centre", dimensions))
         .withColumn("distance", F.array_min("distances"))
         .withColumn(name, F.expr(f"int({first_tied}) - 1"))
     )
 
 
-def assign(points: DataFrame, features: Sequence[str], groupings: Groupings) -> DataFrame:
+def assign(
+    points: DataFrame, features: Sequence[str], groupings: Groupings, tie: float = TIE
+) -> DataFrame:
     """One row per point and ``grouping``, with the position of its nearest centre as ``cluster``.
 
     The rows also hold the grouping's ``clusters``, the squared ``distances`` to all of them, and
     the smallest ``distance``.
     """
-    rows = points.select("*", F.explode(_literal(groupings)).alias("grouping", "clusters"))
+    each = F.explode(_literal(groupings)).alias("grouping", "clusters")
+    rows = points.select("*", _coordinates(features), each)
     rows = rows.withColumn("grouping", F.col("grouping").cast("int"))
-    return _with_nearest(rows, features, "clusters", "cluster")
+    return _with_nearest(rows, len(features), "clusters", "cluster", tie).drop("_point")
 
 
 def _lloyd_pass(
-    points: DataFrame, features: Sequence[str], current: Groupings, previous: Groupings
+    points: DataFrame, features: Sequence[str], current: Groupings, previous: Groupings, tie: float
 ) -> dict[tuple[int, int], Row]:
     """Assign all points and summarize each cluster that got any."""
-    rows = points.select("*", F.explode(_literal(current)).alias("grouping", "clusters"))
+    each = F.explode(_literal(current)).alias("grouping", "clusters")
+    rows, dimensions = points.select(_coordinates(features), each), len(features)
     rows = rows.withColumn("earlier", _literal(previous)[F.col("grouping")])
-    rows = _with_nearest(rows, features, "earlier", "was")
+    rows = _with_nearest(rows, dimensions, "earlier", "was", tie)
     summary = (
-        _with_nearest(rows, features, "clusters", "cluster")
+        _with_nearest(rows, dimensions, "clusters", "cluster", tie)
         .groupBy("grouping", "cluster")
         .agg(
-            F.array(*map(F.avg, features)).alias("mean"),
+            F.array(*[F.expr(f"avg(_point[{i}])") for i in range(dimensions)]).alias("mean"),
             F.count("*").alias("size"),
             F.avg("distance").alias("spread"),
             F.count_if(~F.col("cluster").eqNullSafe(F.col("was"))).alias("arrivals"),
-            F.max(F.struct("distance", F.array(*features).alias("point"))).alias("farthest"),
+            F.max(F.struct("distance", "_point")).alias("farthest"),
         )
     )
     return {(int(row.grouping), row.cluster): row for row in summary.collect()}
@@ -91,18 +111,19 @@ def refine(
     starts: Mapping[int, Sequence[Point]],
     *,
     refill: bool = False,
+    tie: float = TIE,
 ) -> dict[int, list[Cluster]]:
     """Run Lloyd's algorithm from each list of centres until its assignment repeats.
 
     Centres keep their positions in the list. One without points stays where it is, or with
     ``refill`` moves to the point that lies farthest from its own centre.
     """
-    moving = {key: [Cluster(centre) for centre in centres] for key, centres in starts.items()}
+    moving = {key: [Cluster(list(c)) for c in centres] for key, centres in starts.items()}
     latest: dict[int, list[Cluster]] = {}
     for _ in range(MAX_PASSES):
         if not moving:
             break
-        summary = _lloyd_pass(points, features, moving, latest)
+        summary = _lloyd_pass(points, features, moving, latest, tie)
         for key, clusters in list(moving.items()):
             found = {i: summary[key, i] for i in range(len(clusters)) if (key, i) in summary}
             latest[key] = [
@@ -114,39 +135,64 @@ def refine(
             ]
             empty = [i for i in range(len(clusters)) if i not in found]
             gap, outlier = max((row.farthest for row in found.values()), default=(0, None))
-            if refill and empty and gap > 2 * TIE:
+            if refill and empty and gap > 2 * tie:
                 moving[key][empty[0]] = Cluster(outlier)
             elif not any(row.arrivals for row in found.values()):
                 del moving[key]
     return latest
 
 
-def _histogram(points: DataFrame, features: Sequence[str]) -> np.ndarray:
-    """Grid cells with their counts in the last column, on the finest grid with few enough."""
-    width = FINEST_CELL
-    while True:
-        grid = [(F.rint(F.col(name) / width) * width).alias(name) for name in features]
-        cells = points.groupBy(*grid).count().take(HISTOGRAM_CELLS + 1)
-        if len(cells) <= HISTOGRAM_CELLS:
-            return np.array(sorted(cells))
-        width *= 2
+def _representatives(
+    points: DataFrame, features: Sequence[str], seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Points drawn as in k-means|| (Bahmani et al., 2012), and how many each is the nearest for.
+
+    Each pass favours the points that lie far from all drawn so far, so neither an outlier nor the
+    fine structure beside it is missed. The lottery is a hash of the coordinates.
+    """
+    rounded = F.array(*[F.round(name, STABLE_DECIMALS) for name in features]).alias("_point")
+    distinct = points.groupBy(rounded).agg(F.count("*").alias("copies"))
+    drawn, measured = [], distinct.withColumn("distances", F.lit([1.0]))
+    for step in range(DRAWING_PASSES):
+        luck = (F.shiftrightunsigned(F.xxhash64("_point", F.lit([seed, step])), 12) + 0.5) / 2**52
+        odds = F.col("copies") * F.array_min("distances")
+        entrants = measured.select("_point", F.try_divide(-F.log(luck), odds).alias("wait"))
+        winners = entrants.orderBy(F.asc_nulls_last("wait"), "_point").take(DRAWN_PER_PASS)
+        drawn += [point for point, wait in winners if wait is not None]
+        centres = F.from_json(F.lit(json.dumps(drawn)), "array<array<double>>")
+        measured = distinct.withColumn("drawn", centres)
+        measured = measured.withColumn("distances", _distances("drawn", len(features)))
+        if len(drawn) < (step + 1) * DRAWN_PER_PASS:
+            break
+    nearest = F.array_position("distances", F.array_min("distances")) - 1
+    weights = dict(measured.groupBy(nearest).sum("copies").collect())
+    return np.array(drawn), np.array([weights.get(at, 0) for at in range(len(drawn))])
 
 
-def _seed(histogram: np.ndarray, count: int, random: np.random.Generator) -> tuple[float, list]:
-    """One weighted k-means++ draw on the histogram, briefly polished: its cost and centres."""
-    cells, weights = histogram[:, :-1], histogram[:, -1]
-    chosen, gaps = [], np.full(len(cells), np.inf)
+def _seed(
+    drawn: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
+) -> tuple[float, tuple]:
+    """One weighted k-means++ grouping of the drawn points: its cost and sorted centres."""
+    chosen, gaps = [], np.full(len(drawn), np.inf)
     for _ in range(count):
         odds = weights * gaps if chosen and gaps.any() else weights
-        chosen.append(random.choice(len(cells), p=odds / odds.sum()))
-        gaps = np.minimum(gaps, ((cells - cells[chosen[-1]]) ** 2).sum(axis=1))
-    centres = cells[chosen]
-    for _ in range(8):
-        nearest = ((centres**2).sum(axis=1) - 2 * cells @ centres.T).argmin(axis=1)
+        chosen.append(random.choice(len(drawn), p=odds / odds.sum()))
+        gaps = np.minimum(gaps, ((drawn - drawn[chosen[-1]]) ** 2).sum(axis=1))
+    centres, nearest = drawn[chosen], None
+    for _ in range(MAX_PASSES):
+        before, nearest = nearest, ((centres**2).sum(axis=1) - 2 * drawn @ centres.T).argmin(axis=1)
+        if np.array_equal(before, nearest):
+            break
         members = (nearest == np.arange(count)[:, None]) * weights
         mass = members.sum(axis=1, keepdims=True)
-        centres = np.where(mass > 0, members @ cells / np.maximum(mass, 1), centres)
-    return weights @ ((cells - centres[nearest]) ** 2).sum(axis=1), centres.tolist()
+        centres = np.where(mass > 0, members @ drawn / np.maximum(mass, 1), centres)
+    cost = weights @ ((drawn - centres[nearest]) ** 2).sum(axis=1)
+    return cost, tuple(sorted(map(tuple, centres.tolist())))
+
+
+def _inertia(clusters: Sequence[Cluster]) -> float:
+    """The summed squared distances, without the last digits, which depend on the order of sums."""
+    return float(f"{sum(cluster.size * cluster.spread for cluster in clusters):.9g}")
 
 
 def fit(
@@ -154,17 +200,26 @@ def fit(
 ) -> dict[int, list[Cluster]]:
     """A converged grouping of standardized points for each count, its centres in sorted order.
 
-    No cluster is empty, so a grouping is short only if there are too few distinct points.
-    ``points`` is read once per pass and should be materialized.
+    Several starts are refined in the same passes, and the one with the least inertia wins. No
+    cluster is empty, so a grouping is short only if there are too few distinct points. ``points``
+    is read once per pass and should be materialized.
     """
     if min(counts) < 1:
         raise ValueError("A grouping needs at least one cluster")
-    histogram = _histogram(points, features)
-    if not len(histogram):
+    drawn, weights = _representatives(points, features, seed)
+    if not len(drawn):
         return {}
-    starts = {}
+    starts = []
     for count in counts:
         random = np.random.default_rng(seed)
-        _, starts[count] = min(_seed(histogram, count, random) for _ in range(SEED_ATTEMPTS))
-    refined = refine(points, features, starts, refill=True)
-    return {count: sorted(c for c in clusters if c.size) for count, clusters in refined.items()}
+        tried = {_seed(drawn, weights, count, random) for _ in range(SEED_ATTEMPTS)}
+        starts += [centres for _, centres in sorted(tried)[:STARTS]]
+    refined = refine(points, features, dict(enumerate(starts)), refill=True).values()
+    best = {k: min((found for found in refined if len(found) == k), key=_inertia) for k in counts}
+    return {
+        count: sorted(
+            (cluster for cluster in clusters if cluster.size),
+            key=lambda cluster: np.round(cluster.centre, STABLE_DECIMALS).tolist(),
+        )
+        for count, clusters in best.items()
+    }

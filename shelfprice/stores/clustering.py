@@ -13,6 +13,9 @@ from shelfprice.stores.assignment import CLUSTER, with_cluster
 from shelfprice.stores.features import SCALED_FEATURES, scaled_store_features, till_profiles
 from shelfprice.workspace import materialize
 
+# In a refit, squared distances this close are a tie, which goes to the lower cluster id.
+REFIT_TIE = 1e-9
+
 
 def cluster_stores(
     stock: DataFrame, till: DataFrame, cluster_count: int = CLUSTER_COUNT, seed: int = CLUSTER_SEED
@@ -69,11 +72,11 @@ def refit_clusters(stores: DataFrame, saved: DataFrame) -> DataFrame:
 
     stages = {
         "nearest_cluster_id": {0: [kmeans.Cluster(centre) for centre in start.values()]},
-        CLUSTER: kmeans.refine(stores, SCALED_FEATURES, {0: list(start.values())}),
+        CLUSTER: kmeans.refine(stores, SCALED_FEATURES, {0: list(start.values())}, tie=REFIT_TIE),
     }
     saved_id = F.lit(list(start))[F.col("cluster")].cast("bigint")
     for name, grouping in stages.items():
-        assigned = kmeans.assign(placed, SCALED_FEATURES, grouping)
+        assigned = kmeans.assign(placed, SCALED_FEATURES, grouping, REFIT_TIE)
         placed = assigned.select(*placed.columns, saved_id.alias(name))
     return placed
 

@@ -38,12 +38,15 @@ def stock_profiles(stock: DataFrame) -> DataFrame:
         [(F.col("format_desc") == name, code) for name, code in FORMAT_CODES.items()],
         FORMAT_CODES["SUPERMARKET"],
     )
-    # Picking text needs a sort, so the rows are first reduced to each store's few spellings.
+    # One pass reduces the rows to each store's items and to its few spellings of the labels.
+    spellings = ["store_id", "format_desc", "region"]
     labels = (
-        stock.groupBy("store_id", "format_desc", "region")
+        stock.groupingSets([spellings, ["store_id", "item"]], *spellings, "item")
         .agg(F.min("row_no").alias("row_no"))
+        .groupBy(*spellings)
+        .agg(F.min("row_no").alias("row_no"), F.count("item").alias("items"))
         .groupBy("store_id")
-        .agg(_first_known("format_desc"), _first_known("region"))
+        .agg(*map(_first_known, spellings[1:]), F.sum("items").alias("unique_items"))
         .withColumn("format_code", format_code)
     )
     figures = stock.unpivot(
@@ -54,8 +57,9 @@ def stock_profiles(stock: DataFrame) -> DataFrame:
         .groupBy("store_id")
         .agg(*[F.max(F.when(F.col("name") == n, F.col("median"))).alias(n) for n in MEDIANS])
     )
-    ranges = stock.groupBy("store_id").agg(F.count_distinct("item").alias("unique_items"))
-    return labels.join(medians, "store_id", "left").join(ranges, "store_id", "left")
+    return labels.join(medians, "store_id", "left").select(
+        *spellings, "format_code", *MEDIANS, "unique_items"
+    )
 
 
 def till_profiles(till: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 """Store groupings, checked against NumPy."""
 
+import random
+
 import numpy as np
 import pytest
 
+import shelfprice
 from shelfprice.definitions import definition
+from shelfprice.session import side_by_side
 from shelfprice.sources import schemas
 from shelfprice.sources.files import read_clusters
 from shelfprice.sources.tables import Tables
@@ -74,6 +78,42 @@ def test_clustering_is_good_and_independent_of_partitioning(spark, folders):
     assert_same_rows(cluster_stores(tables.stock.repartition(7), tables.till.repartition(5)), rows)
 
 
+def one_outlier_beside_close_groups() -> list[float]:
+    return [10.0, 11.0, 12.0, 13.0] * 50 + [7.0, 16.0, 100_000.0]
+
+
+def thousands_beside_an_outlier() -> list[float]:
+    draw = random.Random(1)
+    return [draw.gauss(10 + n % 4, 0.05) for n in range(4999)] + [100_000.0]
+
+
+@pytest.mark.parametrize("make", [one_outlier_beside_close_groups, thousands_beside_an_outlier])
+def test_an_outlier_spoils_none_of_the_groupings(spark, tmp_path, make):
+    values = make()
+    stores = [{"row_no": n, "location": n, "lasted_price": x} for n, x in enumerate(values)]
+    content = {
+        "stock_snapshot": [chains.QUIET_STOCK | store for store in stores],
+        "store_profiles": [{"store_id": n, "median_income": x} for n, x in enumerate(values)],
+    }
+    tables = Tables(spark, chains.write_folder(tmp_path, content))
+    paths = tables.path("stock_snapshot"), tables.path("till_lines")
+    jobs = [
+        lambda: shelfprice.cluster_stores_from_files(spark, *paths),
+        lambda: cluster_stores(tables.stock.repartition(7), tables.till),
+        lambda: shelfprice.run_daily_pricing(spark, *paths).clusters,
+        lambda: queries.cluster_count_sweep(spark, tables.folder).where("cluster_count = 5"),
+        lambda: queries.demographic_store_clusters(spark, tables.folder),
+    ]
+    groupings = [
+        sorted(rows.drop("cluster_count").collect()) for rows in side_by_side(spark, *jobs)
+    ]
+    assert groupings[0] == groupings[1] == groupings[2]
+    points = np.array(values)[:, None]
+    by_eye = inertia(points, np.where(points > 99, 0, points.round().clip(10, 13))[:, 0])
+    for rows in groupings:
+        assert inertia(points, np.array([row[1] for row in rows])) <= 1.01 * by_eye
+
+
 @runs("cluster_count_sweep")
 def test_sweep_scores_each_grouping(outcome, database):
     stores, groupings = store_points(database), grouped(outcome.rows, "cluster_count")
