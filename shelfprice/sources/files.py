@@ -1,29 +1,18 @@
 """Reading delivered files by column name, and writing results."""
 
 from collections.abc import Collection
+from datetime import datetime, timezone
 from functools import reduce
-from urllib.parse import unquote
+from uuid import uuid4
 
-import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from shelfprice.operators.joins import broadcast_if_few, lookup
 from shelfprice.sources import schemas
-from shelfprice.workspace import materialize, scratch_path
-
-# RFC 4180: a header line, quotes doubled inside quotes, and white space is data.
-CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-# By default Spark reads both a blank field and "" as null. A null marker that no file holds
-# leaves only the blank field to mean null.
-_NULL_MARKER = "\0null\0"
+from shelfprice.sources.delimited import CSV_DIALECT, scan_csv
+from shelfprice.sources.folders import Folder
+from shelfprice.sources.numbering import PLACE, numbered, with_place
+from shelfprice.workspace import scratch_path
 
 # The columns without which a delivery cannot be priced.
 STOCK_REQUIRED = (
@@ -59,67 +48,6 @@ def is_parquet(path: str) -> bool:
     return str(path).rstrip("/").endswith(".parquet")
 
 
-def _scan_csv(spark: SparkSession, paths: list[str], multiline: bool) -> DataFrame:
-    # With enforceSchema off, Spark checks each file's header instead of trusting its positions.
-    return spark.read.options(**CSV_DIALECT).csv(
-        paths, multiLine=multiline, nullValue=_NULL_MARKER, enforceSchema=False
-    )
-
-
-def _scans(spark: SparkSession, path: str, landmark: str, multiline: bool) -> list[DataFrame]:
-    """One scan for each layout of columns among the files at ``path``.
-
-    Spark applies one header to all the CSV files of a scan, so they are first grouped by their
-    header line. That is the earliest line to hold ``landmark``, the name of a required column.
-    """
-    if is_parquet(path):
-        return [spark.read.parquet(path)]
-    lines = spark.read.text(path)
-    layouts = []
-    if len(lines.inputFiles()) > 1:
-        layouts = (
-            lines.where("_metadata.file_block_start = 0")
-            .where(F.col("value").rlike(f"(?i){landmark}"))
-            .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("serial"))
-            .groupBy("file_path")
-            .agg(F.min_by("value", "serial").alias("header"))
-            .groupBy("header")
-            .agg(F.collect_list("file_path").alias("files"))
-            .collect()
-        )
-    groups = [[unquote(file) for file in layout.files] for layout in sorted(layouts)]
-    if len(groups) < 2 or sum(map(len, groups)) < len(lines.inputFiles()):
-        groups = [[path]]
-    return [_scan_csv(spark, group, multiline) for group in groups]
-
-
-def _with_place(scan: DataFrame) -> DataFrame:
-    return scan.selectExpr(
-        "*",
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _offset",
-        "monotonically_increasing_id() AS _serial",
-    )
-
-
-def _numbered(placed: DataFrame) -> DataFrame:
-    """Add ``row_no``, counting from 1 through the files in order of name.
-
-    Rows are numbered within each input split, and then shifted by the sizes of the splits before.
-    """
-    split = ["_file", "_offset"]
-    rows = materialize(placed, "numbered")
-    sizes = rows.groupBy(*split).agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
-    sizes = sizes.toArrow().sort_by([(name, "ascending") for name in split])
-    shift = pc.subtract(pc.cumulative_sum(sizes["size"]), sizes["last"])
-    shifts = rows.sparkSession.createDataFrame(sizes.select(split).append_column("_shift", shift))
-    return (
-        lookup(rows, broadcast_if_few(shifts, len(sizes)), split)
-        .select((F.col("_serial") + F.col("_shift")).alias("row_no"), "*")
-        .drop(*split, "_serial", "_shift")
-    )
-
-
 def read_file(
     spark: SparkSession,
     path: str,
@@ -131,18 +59,22 @@ def read_file(
     """Read a CSV or Parquet file, or a folder of them, matching columns by name in any case.
 
     Known columns get their types, with null for unusable values, and others pass through. If the
-    table has a ``row_no`` and the files do not, it is the position in the files. A CSV file is
-    read by one task; where no value holds a line break, ``multiline=False`` lets Spark split it.
+    table has a ``row_no`` and the files do not, it is the position in the files. Large CSV files
+    are split among tasks. ``multiline=False`` promises that no value holds a line break, which
+    saves the pass that looks for one.
     """
-    scans = _scans(spark, str(path), next(iter(required)), multiline)
+    path = str(path)
+    if is_parquet(path):
+        scans = [with_place(spark.read.parquet(path))]
+    else:
+        scans = scan_csv(spark, path, multiline)
     named = [schemas.with_known_names(scan, columns) for scan in scans]
-    for part in named:
-        schemas.require(part, required, str(path))
+    for part in named or [empty_table(spark, {})]:
+        schemas.require(part, required, path)
     unnumbered = "row_no" in columns and any("row_no" not in part.columns for part in named)
-    if unnumbered:
-        named = [schemas.with_known_names(_with_place(scan), columns) for scan in scans]
     rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), named)
-    return schemas.conform(_numbered(rows.drop("row_no")) if unnumbered else rows, columns)
+    rows = numbered(rows.drop("row_no")) if unnumbered else rows.drop(*PLACE)
+    return schemas.conform(rows, columns)
 
 
 def read_stock(
@@ -201,11 +133,26 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**CSV_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
 
 
+def _write_and_swap(writer: DataFrameWriter, target: Folder) -> None:
+    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    attic = target.sibling(f"_{target.name}.runs")
+    draft, replaced = attic.child(f"draft-{stamp}"), attic.child(f"replaced-{stamp}")
+    writer.parquet(draft.path)
+    target.move_to(replaced)
+    try:
+        draft.move_to(target)
+    except BaseException:
+        replaced.move_to(target)
+        raise
+
+
 def save_table(
     rows: DataFrame, path: str | None, label: str = "table", partition_by: str | None = None
 ) -> DataFrame:
     """Write Parquet, replacing an earlier output, and return the saved rows.
 
+    An earlier output stays in place until the new one is complete, so a failed run leaves it
+    readable. It is then kept beside it, in ``_<name>.runs``, for its owner to restore or delete.
     Without a path the table goes to scratch space under ``label``.
     """
     spark = rows.sparkSession
@@ -215,7 +162,10 @@ def save_table(
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
     else:
         writer = rows.write
-    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    if (target := Folder(spark, path)).exists():
+        _write_and_swap(writer, target)
+    else:
+        writer.parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

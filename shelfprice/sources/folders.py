@@ -1,10 +1,36 @@
 """The few file operations that DataFrames lack, on any storage that Spark can reach."""
 
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class TextFile(NamedTuple):
+    """A file's address, its size in bytes, and its first line that is not blank, if any."""
+
+    uri: str
+    size: int
+    first_line: str | None
+
+
+def peek(spark: SparkSession, uri: str) -> TextFile:
+    """Describe a plain or compressed text file without reading more than its beginning."""
+    java, hadoop = spark._jvm.java, spark._jvm.org.apache.hadoop
+    path, settings = hadoop.fs.Path(java.net.URI(uri)), spark._jsc.hadoopConfiguration()
+    storage = path.getFileSystem(settings)
+    codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(path)
+    stream = storage.open(path)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        reader = java.io.BufferedReader(java.io.InputStreamReader(stream, "UTF-8"))
+        lines = iter(reader.readLine, None)
+        first = next(filter(str.strip, (line.removeprefix("\ufeff") for line in lines)), None)
+    finally:
+        stream.close()
+    return TextFile(uri, storage.getFileStatus(path).getLen(), first)
+
+
 class Folder:
     """A folder on a local disk, HDFS or an object store, through Hadoop's file system API."""
 
@@ -46,12 +72,23 @@ class Folder:
         self._storage.mkdirs(self._location)
         self._storage.deleteOnExit(self._location)
 
+    def exists(self) -> bool:
+        """Whether anything lies at this path."""
+        return self._storage.exists(self._location)
+
+    def sibling(self, name: str) -> "Folder":
+        """A folder beside this one, which need not exist."""
+        return Folder(self._spark, f"{self.uri.rpartition('/')[0]}/{name}")
+
+    def move_to(self, target: "Folder") -> None:
+        """Give this folder a path that is not taken. Its parents are created if need be."""
+        self._storage.mkdirs(target._location.getParent())
+        if target.exists() or not self._storage.rename(self._location, target._location):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
     def move_into(self, parent: "Folder") -> None:
-        """Make this folder a child of another, which is created if need be."""
-        self._storage.mkdirs(parent._location)
-        target = self._hadoop_path(parent._location, self._location.getName())
-        if not self._storage.rename(self._location, target):
-            raise OSError(f"Could not move {self.path} into {parent.path}")
+        """Make this folder a child of another."""
+        self.move_to(parent.child(self.name))
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

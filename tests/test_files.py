@@ -1,5 +1,6 @@
 """Reading deliveries, and the jobs that go from files to saved tables."""
 
+import gzip
 import math
 from datetime import date, datetime
 from pathlib import Path
@@ -15,6 +16,7 @@ from shelfprice.inventory.shelf import on_shelf
 from shelfprice.pricing.queries import price_recommendations
 from shelfprice.sources import files, schemas
 from shelfprice.sources.database import DatabaseTable, trial_database_url
+from shelfprice.sources.delimited import scan_csv
 from shelfprice.sources.tables import Tables
 from tests import chains
 from tests.support import assert_same_rows, open_folder
@@ -41,7 +43,15 @@ def assert_defined_by(actual, folder: str, name: str) -> None:
     assert_same_rows(actual.select(*expected.columns), expected.fetchall())
 
 
-def test_text_survives_a_trip_through_csv(spark, tmp_path):
+def splitting_at(spark, size: int):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", size)
+    return session
+
+
+@pytest.mark.parametrize("split_bytes", [10**8, 10**4])
+def test_text_survives_a_trip_through_csv(spark, tmp_path, split_bytes):
+    spark = splitting_at(spark, split_bytes)
     texts = [None, "", " ", "007", "NA", "null", " a\t", "#1", '"', '""', 'a "b", c', "a\\", '\\"']
     texts += ["a\nb", "a\rb", "a\r\nb", "\n", "a\r", "чай \U0001f34e", "n" * 50_000]
     columns = {"row_no": "bigint", "item": "string", "item_name": "string"}
@@ -77,11 +87,46 @@ def test_rows_are_numbered_through_split_files_in_order_of_name(spark, tmp_path)
     assert sorted(rows.collect()) == [(n, str(n)) for n in range(1, 1000)]
 
 
+@pytest.mark.parametrize("name", ["plain", '12" pizza', 'one\n\n"two",\r\n' + "three\n" * 400])
+def test_one_large_file_is_read_by_several_tasks_and_in_order(spark, tmp_path, name):
+    field = '"' + name.replace('"', '""') + '"' if "\n" in name else name
+    lines = "".join(f"{n},{field if n % 200 == 0 else n}\r\n" for n in range(1, 1000))
+    path = str(tmp_path)
+    written(tmp_path / "stock [1].csv", f"﻿item,item_name\r\n{lines}")
+    rows = files.read_stock(splitting_at(spark, 1000), path, ["item"])
+    expected = [(n, str(n), name if n % 200 == 0 else str(n)) for n in range(1, 1000)]
+    assert sorted(rows.collect()) == expected
+    (scan,) = scan_csv(splitting_at(spark, 1000), path)
+    assert len(set(scan.select(F.spark_partition_id()).collect())) > 4
+
+
+def test_stray_quotes_beside_line_breaks_are_read_as_in_a_small_file(spark, tmp_path):
+    path = written(tmp_path / "stock.csv", "item,item_name\n" + 'A,12" pizza\nB,"a\nb"\n' * 50)
+    rows = files.read_stock(splitting_at(spark, 300), path, ["item"]).drop("row_no")
+    assert_same_rows(rows, [("A", '12" pizza'), ("B", "a\nb")] * 50)
+
+
+def test_a_failed_rerun_leaves_the_earlier_table_and_a_good_one_replaces_it(spark, tmp_path):
+    path = f"{tmp_path}/prices"
+    files.save_table(spark.range(3), path)
+    failing = spark.range(8, numPartitions=4).selectExpr(
+        "if(id = 7, raise_error('stop'), id) AS id"
+    )
+    with pytest.raises(Exception, match="stop"):
+        files.save_table(failing, path)
+    assert_same_rows(spark.read.parquet(path), spark.range(3))
+    files.save_table(spark.read.parquet(path).where("id > 0"), path)
+    assert_same_rows(spark.read.parquet(path), spark.range(1, 3))
+    (kept,) = tmp_path.glob("_prices.runs/replaced-*")
+    assert_same_rows(spark.read.parquet(str(kept)), spark.range(3))
+
+
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     folder = tmp_path / "stock files"
     written(folder / "a 100%.csv", "item,region\nA,North\n")
     written(folder / "b.csv", "REGION,note,Item\nSouth,an item,B\n")
-    written(folder / "c.csv", "item,region\nC,West\n")
+    (folder / "c.csv.gz").write_bytes(gzip.compress(b"item,region\nC,West\n"))
+    written(folder / "empty.csv", "")
     assert_same_rows(
         files.read_stock(spark, folder, ["item", "region"])["row_no", "item", "region", "note"],
         [(1, "A", "North", None), (2, "B", "South", "an item"), (3, "C", "West", None)],
@@ -94,7 +139,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
 def test_a_file_without_a_header_fails_the_job(spark, tmp_path):
     written(tmp_path / "till" / "a.csv", "tpnd,cc_flag\nA,cc\n")
     written(tmp_path / "till" / "b.csv", "B,cc\nC,cc\n")
-    with pytest.raises(Exception, match="header does not conform"):
+    with pytest.raises(ValueError, match="lacks required columns: tpnd$"):
         files.read_till(spark, f"{tmp_path}/till", ["tpnd"]).collect()
 
 
