@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.functions.logic import total
+from shelfprice.functions.numbers import or_zero
+from shelfprice.operators.joins import lookup
+from shelfprice.operators.running import Running, with_running
 from shelfprice.session import side_by_side
 from shelfprice.workspace import materialize
 
@@ -20,6 +23,16 @@ WEIGHT_DECIMALS = 5
 PROBABILITY_DECIMALS = 10
 
 
+def _folds(examples: DataFrame, label: str) -> DataFrame:
+    """Deal the groups into folds like cards, in order of hash, so that no fold gets them all."""
+    groups = examples.groupBy("_group").agg(F.max(label).alias("_best_label"))
+    dealt = {"_dealt": Running(F.sum, F.lit(1))}
+    ordered = with_running(groups, ["_best_label"], ["_group"], F.shiftright("_group", 54), dealt)
+    # Groups with a true label are dealt forwards and the others backwards, which evens out both.
+    turn = F.when(F.col("_best_label"), or_zero("_dealt")).otherwise(-1 - or_zero("_dealt"))
+    return ordered.select("_group", F.pmod(turn, F.lit(FOLDS)).cast("int").alias("fold"))
+
+
 def held_out_probability(
     rows: DataFrame,
     keys: Sequence[str],
@@ -31,7 +44,7 @@ def held_out_probability(
 ) -> DataFrame:
     """The keys, the Boolean ``label`` and its probability as ``name``, by logistic regression.
 
-    Rows fall into folds by a hash of ``group``, and each fold is scored by a model fitted to the
+    Each ``group`` is dealt to one fold, and each fold is scored by a model fitted to the
     labelled rows of the others. Rows without a label are scored too. A feature that is null or
     not finite counts 0. Where the other folds lack one of the outcomes, the smoothed share of
     the label stands in for a model.
@@ -41,11 +54,12 @@ def held_out_probability(
         rows.select(
             *keys,
             label,
-            F.pmod(F.xxhash64(group), F.lit(FOLDS)).cast("int").alias("fold"),
+            F.xxhash64(group).alias("_group"),
             F.array(*[F.when(F.abs(x) < math.inf, x).otherwise(0.0) for x in values]).alias("x"),
         ),
         "examples",
     )
+    examples = materialize(lookup(examples, _folds(examples, label), ["_group"]), "folds")
     labelled = examples.where(F.col(label).isNotNull())
     tallies = labelled.groupBy("fold", label).count().collect()
 
@@ -63,7 +77,9 @@ def held_out_probability(
         model = LogisticRegression(regParam=penalty, tol=1e-4).fit(training)
         return [round(float(w), WEIGHT_DECIMALS) for w in (*model.coefficients, model.intercept)]
 
-    fitted = side_by_side(rows.sparkSession, *[partial(weights_for, fold) for fold in range(FOLDS)])
+    # The first fit runs alone, as threads that load the optimizer's classes at once can deadlock.
+    first, *others = [partial(weights_for, fold) for fold in range(FOLDS)]
+    fitted = [first(), *side_by_side(rows.sparkSession, *others)]
     weights = F.col("weights")
     log_odds = total(weights[i] * F.col("x")[i] for i in range(len(values))) + weights[len(values)]
     return examples.withColumn("weights", F.lit(fitted)[F.col("fold")]).select(

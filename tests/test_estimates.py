@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfprice.definitions import definition
 from shelfprice.demand.forecast import forecast_weeks
 from shelfprice.demand.sales import weekly_sales
+from shelfprice.inventory.queries import zero_sales_risk_model
 from shelfprice.kvi.perception import item_roles
 from shelfprice.operators.crossfit import held_out_probability
 from shelfprice.sources import schemas
@@ -98,6 +99,18 @@ def test_zero_sales_risk_is_learned_and_calibrated(folder, outcome, database):
         assert abs(mean(risk - incident for incident, risk in labelled)) <= 0.02
 
 
+def test_zero_sales_risk_is_learned_in_a_chain_of_two_stores(spark, folders, tmp_path):
+    two_stores = {
+        "item": F.col("row_no").cast("string"),
+        "location": 3 + F.pmod(F.hash("row_no"), F.lit(2)).cast("bigint"),
+    }
+    stock = Tables(spark, folders["sample"]).stock.withColumns(two_stores)
+    stock.write.parquet(f"{tmp_path}/stock_snapshot.parquet")
+    labelled = zero_sales_risk_model(spark, str(tmp_path))["incident", "risk"].dropna().collect()
+    assert area_under_curve(labelled) >= 0.70
+    assert abs(mean(risk - incident for incident, risk in labelled)) <= 0.02
+
+
 def test_a_groups_own_labels_never_reach_its_probabilities(spark):
     def probabilities(label) -> list[float]:
         rows = [(n, n % 12, float(n % 7), label(n)) for n in range(240)]
