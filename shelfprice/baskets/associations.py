@@ -12,8 +12,9 @@ from shelfprice.workspace import materialize
 
 
 def _basket_lines(till: DataFrame) -> tuple[DataFrame, int]:
-    """The (basket, item) rows, and the number of baskets."""
+    """The distinct (basket, item) rows, from one scan of the log, and the number of baskets."""
     lines = till.where(is_in_basket()).selectExpr("transaction_uid AS basket", "tpnd AS item")
+    lines = materialize(lines.distinct(), "basket-lines")
     return lines, lines.select("basket").distinct().count()
 
 

@@ -5,13 +5,14 @@ popular than all in the set, of which there are few. Extensions are counted on t
 they arise and are never stored. Two devices keep huge baskets, such as those of a till that
 stamps every line with one id, from swamping this:
 
-* A frequent set lies in at least ``m`` baskets, so the ``m - 1`` largest need not propose sets.
-  Their share of each count is added afterwards from a bit mask per item.
+* The 63 largest baskets propose no sets. Their share of each count is added afterwards from a bit
+  mask per item. Sets that are frequent in those baskets alone are found by joining distinct masks
+  on a prefix of their bits, so items are combined only where that gives a frequent set.
 * Any other large basket is cut into chunks that separate tasks work on.
 """
 
 from functools import reduce
-from itertools import count
+from itertools import count, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from shelfprice.operators.joins import broadcast_if_few, lookup
 from shelfprice.workspace import materialize
 
 _MASK_BITS = 63
+_MASK_SALTS = 16
 
 
 def _members(size: int) -> list[str]:
@@ -40,16 +42,37 @@ def _item_codes(lines: DataFrame, min_baskets: int) -> DataFrame:
     )
 
 
+def _overlapping_masks(some: DataFrame, others: DataFrame, shared: int) -> DataFrame:
+    """The distinct pairs of a ``mask`` and an ``other`` that have ``shared`` bits in common.
+
+    Their lowest common bit has ``shared - 1`` more above it in both, so only such bits are joined.
+    """
+
+    def by_prefix_bit(rows: DataFrame, name: str) -> DataFrame:
+        bits = rows.select(name).distinct().selectExpr(name, "explode(sequence(0, 62)) AS bit")
+        return bits.where(f"bit_get({name}, bit) = 1 AND bit_count({name} >> bit) >= {shared}")
+
+    salt, salts = F.pmod(F.hash("mask"), F.lit(_MASK_SALTS)), F.lit(list(range(_MASK_SALTS)))
+    return (
+        by_prefix_bit(some, "mask")
+        .withColumn("salt", salt)
+        .join(by_prefix_bit(others, "other").withColumn("salt", F.explode(salts)), ["bit", "salt"])
+        .where(f"bit_count(mask & other) >= {shared}")
+        .where("mask & other & (shiftleft(1L, bit) - 1) = 0")
+        .select("mask", "other")
+    )
+
+
 class _Baskets:
     """Baskets as arrays of item codes: one array if ordinary, and several if large."""
 
     def __init__(self, lines: DataFrame, codes: DataFrame, min_baskets: int) -> None:
-        large, spare = chunks.large_groups(lines, ["basket"]), min(min_baskets - 1, _MASK_BITS)
-        largest = [row.basket for row in large.orderBy(F.desc("chunks"), "basket").take(spare + 1)]
+        large = chunks.large_groups(lines, ["basket"])
+        largest = large.orderBy(F.desc("chunks"), "basket").take(_MASK_BITS + 1)
         self._min_baskets = min_baskets
-        self._set_aside = largest[:spare]
+        self._set_aside = [row.basket for row in largest[:_MASK_BITS]]
         self._is_set_aside = F.col("basket").isin(self._set_aside)
-        self._any_chunked = len(largest) > spare
+        self._any_chunked = len(largest) > _MASK_BITS
         if self._any_chunked:
             # However many lines a basket repeats, it needs no more chunks than all items fill.
             enough = 1 + codes.count() // chunks.CHUNK_ROWS
@@ -90,26 +113,54 @@ class _Baskets:
             sets = sets.join(smaller.toDF(*other_subset), other_subset, "left_semi")
         return sets.select(*members)
 
+    def _masks(self) -> DataFrame:
+        """For each item ``code``, the set-aside baskets that hold it, as the bits of a ``mask``."""
+        position = F.array_position(F.lit(self._set_aside), F.col("basket")).cast("int") - 1
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+        return (
+            self._chunks.where(self._is_set_aside)
+            .withColumn("code", F.explode("codes"))
+            .groupBy("code")
+            .agg(F.bit_or(bit).alias("mask"))
+        )
+
+    def _frequent_in_set_aside(self, size: int) -> DataFrame:
+        members, enough = _members(size), F.bit_count("mask") >= self._min_baskets
+        items = materialize(self._masks().where(enough), "masks")
+        sets = items.toDF(members[0], "mask")
+        for last, added in pairwise(members):
+            additions = items.toDF(added, "other")
+            overlapping = _overlapping_masks(sets, additions, self._min_baskets)
+            sets = materialize(
+                lookup(lookup(sets, overlapping, ["mask"], "inner"), additions, ["other"], "inner")
+                .where(f"{added} > {last}")
+                .withColumn("mask", F.expr("mask & other"))
+                .drop("other"),
+                "masks",
+            )
+        return sets.select(*members)
+
+    def proposals(self, size: int, smaller: DataFrame | None) -> DataFrame:
+        """Every set worth counting, once for each of the ``baskets`` that are not set aside."""
+        sets = self._candidates(size, smaller, chunked=False)
+        if self._any_chunked:
+            sets = sets.union(self._candidates(size, smaller, chunked=True))
+        sets = sets.withColumn("baskets", F.lit(1))
+        if len(self._set_aside) < self._min_baskets:
+            return sets
+        return sets.union(self._frequent_in_set_aside(size).withColumn("baskets", F.lit(0)))
+
     def frequent_of_size(self, size: int, smaller: DataFrame | None) -> DataFrame:
         """The frequent sets of a size above 1. For sizes above 2, give those one smaller."""
         members = _members(size)
-        candidates = self._candidates(size, smaller, chunked=False)
-        if self._any_chunked:
-            candidates = candidates.union(self._candidates(size, smaller, chunked=True))
-        counts = candidates.groupBy(*members).agg(F.count("*").alias("baskets"))
+        counts = self.proposals(size, smaller).groupBy(*members)
+        counts = counts.agg(F.sum("baskets").alias("baskets"))
         if self._set_aside:
             counts = self._add_set_aside(counts, members)
         return counts.where(F.col("baskets") >= self._min_baskets)
 
     def _add_set_aside(self, counts: DataFrame, members: list[str]) -> DataFrame:
-        position = F.array_position(F.lit(self._set_aside), F.col("basket")).cast("int") - 1
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
-        masks = (
-            self._chunks.where(self._is_set_aside)
-            .withColumn("code", F.explode("codes"))
-            .groupBy("code")
-            .agg(F.bit_or(bit))
-        )
+        masks = self._masks()
         counts = counts.where(F.col("baskets") + len(self._set_aside) >= self._min_baskets)
         for member in members:
             counts = lookup(counts, masks.toDF(member, f"mask_{member}"), [member])

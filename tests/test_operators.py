@@ -123,8 +123,8 @@ def test_walk_settles_on_a_graph_with_a_closed_cycle(spark, monkeypatch, extrapo
     assert scores == pytest.approx({"a": 8 / 18, "b": 7 / 18, "c": 3 / 18}, rel=1e-8)
 
 
-def test_kmeans_finds_small_distant_clusters_on_a_coarse_histogram(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "HISTOGRAM_CELLS", 20)
+def test_kmeans_finds_small_distant_clusters_from_few_drawn_points(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "DRAWN_PER_PASS", 5)
     draw = random.Random(6)
     blobs = {(0, 0): 2000, (9, 9): 300, (-200, 50): 2}
     rows = [(draw.gauss(x, 1), draw.gauss(y, 1)) for (x, y), n in blobs.items() for _ in range(n)]
@@ -132,9 +132,10 @@ def test_kmeans_finds_small_distant_clusters_on_a_coarse_histogram(spark, monkey
     assert [c.size for c in kmeans.fit(points, ["x", "y"], [3], seed=1)[3]] == [2, 2000, 300]
 
 
-def test_kmeans_separates_points_that_share_a_histogram_cell(spark):
-    points = table(spark, {"x": "double"}, [(0.0,), (0.0,), (0.001,), (0.002,)])
-    fitted = kmeans.fit(points, ["x"], [1, 3, 4], seed=1)
+@pytest.mark.parametrize("name", ["c", "distance"])
+def test_kmeans_separates_close_points_whatever_their_column_is_called(spark, name):
+    points = table(spark, {name: "double"}, [(0.0,), (0.0,), (0.001,), (0.002,)])
+    fitted = kmeans.fit(points, [name], [1, 3, 4], seed=1)
     assert {k: [c.size for c in found] for k, found in fitted.items()} == {
         1: [4],
         3: [2, 1, 1],
@@ -142,8 +143,11 @@ def test_kmeans_separates_points_that_share_a_histogram_cell(spark):
     }
 
 
-@pytest.mark.parametrize("chunk_rows", [4, 20, 256])
-def test_frequent_sets_are_exact_whether_or_not_baskets_are_split(spark, monkeypatch, chunk_rows):
+@pytest.mark.parametrize(("chunk_rows", "set_aside"), [(4, 3), (4, 63), (20, 63), (256, 63)])
+def test_frequent_sets_are_exact_whether_or_not_baskets_are_split(
+    spark, monkeypatch, chunk_rows, set_aside
+):
+    monkeypatch.setattr(itemsets, "_MASK_BITS", set_aside)
     monkeypatch.setattr(chunks, "CHUNK_ROWS", chunk_rows)
     draw = random.Random(7)
     items = [f"i{n:02}" for n in range(24)]
@@ -157,6 +161,37 @@ def test_frequent_sets_are_exact_whether_or_not_baskets_are_split(spark, monkeyp
     assert_same_rows(itemsets.frequent_sets(lines, 4, max_size=4), expected)
 
 
+def test_ten_giant_baskets_propose_only_the_pairs_that_are_frequent(spark):
+    draw = random.Random(10)
+    giants = [set(draw.sample(range(1200), 400)) for _ in range(10)]
+    rows = [(f"giant {n}", item) for n, basket in enumerate(giants) for item in basket]
+    rows += [(f"single {item} {n}", item) for item in range(1200) for n in range(5)]
+    lines = table(spark, {"basket": "string", "item": "bigint"}, rows)
+    counts = Counter(pair for basket in giants for pair in combinations(sorted(basket), 2))
+    baskets = itemsets._Baskets(lines, itemsets._item_codes(lines, 5), 5)
+    proposed = baskets.proposals(2, None).count()
+    assert proposed == sum(n >= 5 for n in counts.values()) < counts.total() / 100
+
+
+def test_wide_tag_sets_meet_few_partners_each(spark, monkeypatch):
+    draw, sets = random.Random(11), []
+    for family in range(75):
+        shared = draw.sample(range(40), 12)
+        sets += [(8 * family + n, 0, sorted(draw.sample(shared, 11))) for n in range(8)]
+    sets, met = table(spark, {"id": "int", "group": "int", "tags": "array<int>"}, sets), []
+
+    def counted(rows, others, keys, *how):
+        joined = lookup(rows, others, keys, *how)
+        if "other_left" in others.columns:
+            met.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(similarity, "lookup", counted)
+    assert similarity.most_similar(sets, sets, 5).where("id div 8 = other div 8").count() == 3000
+    joining_on_every_tag = 40 * (600 * 11 / 40) ** 2
+    assert 0 < sum(met) < joining_on_every_tag / 4
+
+
 @pytest.fixture(params=[(64, 10), (3, 10), (3, 4)], ids=["rare", "common", "wide"])
 def tag_sets(request, spark, monkeypatch):
     """Random sets and all their similarities, with limits that send them down each route."""
