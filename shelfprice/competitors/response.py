@@ -18,13 +18,21 @@ def price_index(scored: DataFrame, till: DataFrame, scraped: DataFrame) -> DataF
     quotes = materialize(price_periods(scraped), "rival-prices")
     lines = till.where(is_sale()).withColumnsRenamed({"tpnd": "item", "store_id": "location"})
     sales = lookup(lines, scored.select(*SHELF_KEY, "region", "kvi_tier"), SHELF_KEY, "inner")
+    sales = materialize(
+        sales.groupBy(*MARKET, "kvi_tier", "sold_at").agg(
+            F.count("*").alias("lines"),
+            F.sum("quantity").alias("quantity"),
+            F.sum("total_net_spend_amt").alias("paid"),
+        ),
+        "regional-sales",
+    )
     week = week_start("sold_at").alias("week_start")
     return (
-        join_periods(sales, quotes, MARKET, "sold_at", till.select(week).distinct())
+        join_periods(sales, quotes, MARKET, "sold_at", sales.select(week).distinct())
         .groupBy(week, "competitor", "kvi_tier")
         .agg(
-            F.count("*").alias("matched_lines"),
-            F.sum("total_net_spend_amt").alias("paid"),
+            F.sum("lines").alias("matched_lines"),
+            F.sum("paid").alias("paid"),
             F.sum(F.col("quantity") * F.col("price")).alias("at_rival_prices"),
         )
         .withColumn("price_index", 100 * F.col("paid") / F.col("at_rival_prices"))

@@ -11,6 +11,7 @@ from shelfprice.demand.elasticity import with_elasticity
 from shelfprice.inventory.rules import rule_name
 from shelfprice.inventory.shelf import SHELF_KEY, shelf_rows
 from shelfprice.stores.assignment import with_cluster
+from shelfprice.workspace import materialize
 
 CLEARED_RULES = ("clearance", "seasonal_ramp_down")
 
@@ -63,13 +64,27 @@ def clearance_schedules(
     # A cut can only pay if demand is elastic and the stock would not sell out anyway.
     worth_cutting = (elasticity < -1) & (cover > weeks)
     steps = F.when(worth_cutting, F.floor(F.col("markdown_pct") / step + 1e-9)).otherwise(0)
+    rows = materialize(
+        with_elasticity(with_cluster(rows, clusters, "location"), elasticities).select(
+            *SHELF_KEY,
+            (price * weekly_units).alias("weekly_revenue"),
+            cover.alias("cover"),
+            elasticity,
+            steps.alias("steps"),
+        ),
+        "clearance-rows",
+    )
+    full_price = F.least("cover", F.lit(weeks))
+    uncut = F.struct(full_price.alias("earnings"), F.lit([0.0] * weeks).alias("depths"))
+    searched = _best_schedule(weeks, step, F.col("cover"), elasticity, F.col("steps"))
     return (
-        with_elasticity(with_cluster(rows, clusters, "location"), elasticities)
-        .withColumn("best", _best_schedule(weeks, step, cover, elasticity, steps))
+        rows.where("steps = 0")
+        .withColumn("best", uncut)
+        .union(rows.where("steps > 0").withColumn("best", searched))
         .select(
             *SHELF_KEY,
-            (price * weekly_units * F.least(cover, F.lit(weeks))).alias("full_price_revenue"),
-            (price * weekly_units * F.col("best.earnings")).alias("best_revenue"),
+            (F.col("weekly_revenue") * full_price).alias("full_price_revenue"),
+            (F.col("weekly_revenue") * F.col("best.earnings")).alias("best_revenue"),
             "best.depths",
         )
     )

@@ -113,12 +113,16 @@ def apply_rules(stock: DataFrame, policy: InventoryPolicy = InventoryPolicy()) -
 
 
 def decide_inventory(stock: DataFrame, policy: InventoryPolicy = InventoryPolicy()) -> DataFrame:
-    """Every stock row and column, with ``inventory_flag``, ``markdown_pct`` and the reason.
+    """Every stock row and column, with ``inventory_flag``, ``markdown_pct`` and the reason."""
+    return guard_markdowns(apply_rules(stock, policy), policy)
 
-    A deep markdown is capped if it could take sales from a similarly priced item of the same
-    subclass that the store sells at full price. Only deep markdowns are shuffled for that check.
+
+def guard_markdowns(decided: DataFrame, policy: InventoryPolicy = InventoryPolicy()) -> DataFrame:
+    """Cap the deep markdowns of ``apply_rules`` that could take sales from a sibling.
+
+    That is a similarly priced item of the same subclass which the store sells at full price. Only
+    deep markdowns are shuffled for the check, but ``decided`` is read four times.
     """
-    decided = apply_rules(stock, policy)
     is_deep = F.col("markdown_pct") > policy.capped_depth
     checked = with_has_sibling(
         decided.where(is_deep), full_price_rows(decided), policy.sibling_tolerance

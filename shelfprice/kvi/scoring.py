@@ -14,7 +14,7 @@ from shelfprice.functions.flags import is_listed
 from shelfprice.functions.logic import first_match
 from shelfprice.functions.numbers import clip, number, round_score
 from shelfprice.inventory.shelf import first_rows
-from shelfprice.kvi.signals import sales_signals
+from shelfprice.kvi.signals import SIGNAL_KEY, sales_signals
 from shelfprice.operators.joins import broadcast_if_few, lookup
 from shelfprice.operators.scaling import range_position, value_ranges
 from shelfprice.policy import SUPER_KVI, ScoringPolicy
@@ -80,10 +80,21 @@ def with_stock_signals(stock: DataFrame, clusters: DataFrame, policy: ScoringPol
 
 
 def with_sales_signals(
-    rows: DataFrame, signals: DataFrame, policy: ScoringPolicy, periods: Sequence[str] = ()
+    rows: DataFrame,
+    signals: DataFrame,
+    policy: ScoringPolicy,
+    periods: Sequence[str] = (),
+    beside: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the item's frequency and discount rate in the cluster, or the defaults if unsold."""
-    table = signals.select(F.col("tpnd").alias("item"), CLUSTER, *periods, *SALES_SIGNALS)
+    """Add the item's frequency and discount rate in the cluster, or the defaults if unsold.
+
+    ``beside`` has further columns by ``tpnd`` and cluster. Taking them in the same join keeps a hot
+    item splittable, which two joins that share a shuffle would not.
+    """
+    table = signals.select(*SIGNAL_KEY, *periods, *SALES_SIGNALS)
+    if beside is not None:
+        table = table.join(beside, SIGNAL_KEY, "full")
+    table = table.withColumnRenamed("tpnd", "item")
     unsold = {"purchase_freq": 0, "discount_rate": policy.unsold_discount_rate}
     return lookup(rows, table, ["item", CLUSTER, *periods]).fillna(unsold)
 
@@ -121,6 +132,12 @@ def tier_of(score: Column, policy: ScoringPolicy = ScoringPolicy()) -> Column:
     return first_match([(score <= top, tier) for tier, top in policy.tier_ceilings], SUPER_KVI)
 
 
+def with_score(components: DataFrame, policy: ScoringPolicy) -> DataFrame:
+    """Add ``kvi_score`` and ``kvi_tier`` to rows that have all components."""
+    scored = components.withColumn("kvi_score", weighted_score(policy))
+    return scored.withColumn("kvi_tier", tier_of(F.col("kvi_score"), policy))
+
+
 class Scorer:
     """Scores rows of a stock table against the range of each signal in their cluster.
 
@@ -136,22 +153,29 @@ class Scorer:
         policy: ScoringPolicy = ScoringPolicy(),
     ) -> None:
         self._signals, self._clusters, self._policy = signals, clusters, policy
-        ranges = value_ranges(self._with_signals(stock), [CLUSTER], STOCK_SIGNALS + SALES_SIGNALS)
+        # Two rows of extremes for each item and cluster give the same ranges as all stock rows.
+        ends = [
+            F.struct(*[end(name).alias(name) for name in STOCK_SIGNALS]) for end in (F.min, F.max)
+        ]
+        extremes = (
+            with_stock_signals(stock, clusters, policy)
+            .groupBy("item", CLUSTER)
+            .agg(F.array(*ends).alias("ends"))
+        )
+        extremes = with_sales_signals(extremes, signals, policy).select("*", F.inline("ends"))
+        ranges = value_ranges(extremes, [CLUSTER], STOCK_SIGNALS + SALES_SIGNALS)
         self._ranges = broadcast_if_few(ranges, clusters.count() + 1)
 
-    def _with_signals(self, rows: DataFrame) -> DataFrame:
-        stocked = with_stock_signals(rows, self._clusters, self._policy)
-        return with_sales_signals(stocked, self._signals, self._policy)
-
-    def score(self, rows: DataFrame) -> DataFrame:
+    def score(self, rows: DataFrame, beside: DataFrame | None = None) -> DataFrame:
         """Add the cluster, the signals, their scaled components, ``kvi_score`` and ``kvi_tier``."""
-        return (
-            lookup(self._with_signals(rows), self._ranges, [CLUSTER])
+        rows = with_stock_signals(rows, self._clusters, self._policy)
+        rows = with_sales_signals(rows, self._signals, self._policy, beside=beside)
+        components = (
+            lookup(rows, self._ranges, [CLUSTER])
             .withColumns(stock_components(self._policy) | sales_components())
             .drop(*[name for name in self._ranges.columns if name != CLUSTER])
-            .withColumn("kvi_score", weighted_score(self._policy))
-            .withColumn("kvi_tier", tier_of(F.col("kvi_score"), self._policy))
         )
+        return with_score(components, self._policy)
 
 
 def scored_stock(

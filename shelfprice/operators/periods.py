@@ -20,6 +20,17 @@ def _cell(moment: str) -> Column:
     return clip(position, F.lit(0), cells - 1)
 
 
+def _own_weeks() -> Column:
+    """The weeks of a period that lie within ``_calendar``."""
+    first = F.greatest(week_start("valid_from"), "_calendar.first")
+    last = F.least(week_start("valid_to"), "_calendar.last")
+    # A stray date could stretch an open period over millennia, so then the known weeks are used.
+    is_short = F.datediff(last, first).between(0, 7 * F.size("_calendar.weeks"))
+    return F.when(is_short, F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))).otherwise(
+        F.filter("_calendar.weeks", lambda week: week.between(first, last))
+    )
+
+
 def join_periods(
     rows: DataFrame, periods: DataFrame, keys: Sequence[str], moment: str, weeks: DataFrame
 ) -> DataFrame:
@@ -36,11 +47,11 @@ def join_periods(
     grid = periods.groupBy(*keys, week_start("valid_from").alias("_week")).agg(
         F.count("*").alias("_cells")
     )
-    last_week = F.coalesce(week_start("valid_to"), "_week")
-    weekly = (
-        periods.withColumn("_week", weeks.agg(F.collect_list("week_start")).scalar())
-        .withColumn("_week", F.explode("_week"))
-        .where(F.col("_week").between(week_start("valid_from"), last_week))
+    calendar = weeks.selectExpr(
+        "struct(min(week_start) AS first, max(week_start) AS last, array_agg(week_start) AS weeks)"
+    )
+    weekly = periods.withColumn("_calendar", calendar.scalar()).select(
+        *periods.columns, F.explode(_own_weeks()).alias("_week")
     )
     cells = F.explode(F.sequence(_cell("valid_from"), _cell("valid_to")))
     indexed = lookup(weekly, grid, week).withColumn("_cell", cells).drop("_cells")

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from shelfprice.demand.elasticity import with_elasticity
 from shelfprice.functions.logic import first_match, total
 from shelfprice.functions.numbers import clip, number, round_money
-from shelfprice.inventory.rules import OPTIONAL_FLAGS, decide_inventory
+from shelfprice.inventory.rules import OPTIONAL_FLAGS, apply_rules, guard_markdowns
 from shelfprice.inventory.shelf import SHELF_KEY, first_rows, on_shelf
 from shelfprice.kvi.scoring import Scorer
 from shelfprice.operators.joins import lookup
 from shelfprice.operators.ranking import first_per_key
 from shelfprice.policy import (
     BACKGROUND,
+    DEFAULT_ELASTICITY,
     HOLD,
     MARKDOWN,
     NO_CLUSTER,
@@ -30,6 +31,7 @@ from shelfprice.policy import (
 from shelfprice.sources import schemas
 from shelfprice.sources.files import STOCK_REQUIRED
 from shelfprice.stores.assignment import CLUSTER
+from shelfprice.workspace import materialize
 
 RECOMMENDATIONS = {
     "calendar_date": "string",
@@ -107,6 +109,10 @@ def with_prices(
 
     Rows without a positive price drop out. ``unit_cost`` is null unless the cost is positive.
     """
+    return _priced(with_elasticity(rows, elasticities), policy)
+
+
+def _priced(rows: DataFrame, policy: PricingPolicy) -> DataFrame:
     cost = number(rows, "avail_stock_cost_value")
     priced = rows.withColumns(
         {"current_price": number(rows, "lasted_price"), "unit_cost": F.when(cost > 0, cost)}
@@ -114,8 +120,7 @@ def with_prices(
     bounds = _bounds(policy)
     blend = total(F.col(f"{name}_weight") * F.col(f"{name}_price") for name in Blend._fields)
     return (
-        with_elasticity(priced, elasticities)
-        .withColumns(_candidates(policy) | _weights(policy) | bounds)
+        priced.withColumns(_candidates(policy) | _weights(policy) | bounds)
         .withColumns({"blended_price": blend} | {name: round_money(F.col(name)) for name in bounds})
         .withColumn("recommended_price", within_bounds(F.col("blended_price")))
     )
@@ -132,16 +137,20 @@ def price_stock(
 ) -> DataFrame:
     """Decide, score and price a stock table, given the sales signals of its clusters.
 
+    The stock is read, parsed and put through the rules once, and the later steps read that result.
     The stages add their columns to the same rows, so their results need no join. Repeated and
     unpriced rows shape the scaling and the sibling guard, and then drop out. What remains is
     shuffled once by item and cluster for both its signals and its elasticity. ``unique_keys``
     promises that no item is listed twice for a store, which saves looking for repeats.
     """
-    stock = schemas.as_stock(stock, STOCK_REQUIRED)
-    decided = decide_inventory(stock, policy.inventory)
+    stock = apply_rules(schemas.as_stock(stock, STOCK_REQUIRED), policy.inventory)
+    stock = materialize(stock, "ruled-stock")
+    decided = guard_markdowns(stock, policy.inventory)
     scorer = Scorer(stock, signals, clusters, policy.scoring)
-    scored = scorer.score(decided if unique_keys else first_rows(decided))
-    return with_prices(scored, elasticities, policy.pricing)
+    coefficients = elasticities.select(*schemas.ELASTICITIES)
+    rows = (decided if unique_keys else first_rows(decided)).drop("elasticity_coeff")
+    scored = scorer.score(rows, coefficients).fillna({"elasticity_coeff": DEFAULT_ELASTICITY})
+    return _priced(scored, policy.pricing)
 
 
 def price_scores(
