@@ -14,7 +14,9 @@ from shelfprice.plans.stages import (
     load_elasticities,
     load_till_files,
     reprice_from_files,
+    review_saved_run,
     score_items_from_files,
+    transfer_elasticity_file,
 )
 from shelfprice.policy import InventoryPolicy, Policy, PricingPolicy, ScoringPolicy
 from shelfprice.pricing.recommend import as_recommendations, price_scores, price_stock
@@ -41,9 +43,11 @@ __all__ = [
     "price_scores",
     "price_stock",
     "reprice_from_files",
+    "review_saved_run",
     "run_daily_pricing",
     "sales_signals",
     "score_items",
     "score_items_from_files",
     "session_builder",
+    "transfer_elasticity_file",
 ]

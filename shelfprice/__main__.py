@@ -23,10 +23,15 @@ def price(jdbc_url: str | None, **options) -> None:
     spark.createDataFrame(done.preview, done.recommendations.schema).show()
 
 
-def run(job: str, data_dir: str, as_of: date, output_path: str | None) -> None:
+def run(job: str, data_dir: str, as_of: date, output_path: str | None, **paths: str | None) -> None:
     """Run one job or report over a data folder."""
-    dated = {"as_of": as_of} if "as_of" in inspect.signature(JOBS[job]).parameters else {}
-    result = JOBS[job](session_builder(f"shelfprice {job}").getOrCreate(), data_dir, **dated)
+    accepted = inspect.signature(JOBS[job]).parameters
+    options = {name: path for name, path in paths.items() if path}
+    if unknown := options.keys() - accepted.keys():
+        raise SystemExit(f"{job} takes no {', '.join(sorted(unknown))}")
+    if "as_of" in accepted:
+        options["as_of"] = as_of
+    result = JOBS[job](session_builder(f"shelfprice {job}").getOrCreate(), data_dir, **options)
     (save_table(result, output_path) if output_path else result).show()
 
 
@@ -58,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
         "--single-line",
         dest="multiline",
         action="store_false",
-        help="no CSV value holds a line break, so large files may be split among tasks",
+        help="no CSV value holds a line break, which saves searching large files for one",
     )
 
     option = options_of(run)
@@ -66,6 +71,9 @@ def _parser() -> argparse.ArgumentParser:
     option("data_dir", help="the folder of the chain's Parquet tables")
     option("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")
     option("--output", dest="output_path", help="a Parquet folder to replace with the result")
+    option("--state", dest="state_path", help="where an incremental job keeps its lasting state")
+    option("--save-working", dest="working_path", help="where to save a run for later reports")
+    option("--run", dest="run_path", help="a saved run to report on, instead of pricing afresh")
 
     options_of(jobs)
     return parser

@@ -4,12 +4,13 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfprice.demand import elasticity, forecast, sales
+from shelfprice.demand import choice, elasticity, forecast, sales
 from shelfprice.functions.weeks import week_of
 from shelfprice.policy import PRICING_DATE
 from shelfprice.sources.files import save_elasticities
-from shelfprice.sources.replay import arrival_batches
+from shelfprice.sources.replay import arrival_batches, catch_up
 from shelfprice.sources.tables import Tables
+from shelfprice.stores.queries import stable_cluster_refit
 from shelfprice.workspace import scratch_path
 
 RECENT_WEEKS = 13
@@ -20,13 +21,26 @@ def _weekly(tables: Tables) -> DataFrame:
     return sales.weekly_sales(tables.till, tables.clusters)
 
 
-def weekly_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the stored weekly sales batch by batch, late lines correcting their own weeks."""
+def weekly_item_sales(
+    spark: SparkSession, data_dir: str, state_path: str | None = None
+) -> DataFrame:
+    """Build the stored weekly sales batch by batch, late lines correcting their own weeks.
+
+    With a ``state_path`` the table lasts, and each run adds the files that are new since the last.
+    """
     tables = Tables(spark, data_dir)
-    stored = sales.WeeklySalesTable(spark, scratch_path(spark, "weekly-sales"))
-    lines = tables.till.select(*sales.SALE_COLUMNS, "received_at")
-    for batch_id, batch in enumerate(arrival_batches(lines, "received_at")):
+    stored = sales.WeeklySalesTable(spark, state_path or scratch_path(spark, "weekly-sales"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
         stored.merge(batch, tables.clusters, batch_id)
+
+    till = Tables(spark, data_dir, streaming=bool(state_path)).till
+    lines = till.select(*sales.SALE_COLUMNS, "received_at")
+    if state_path:
+        catch_up(lines, f"{state_path}/checkpoint", merge)
+    else:
+        for batch_id, batch in enumerate(arrival_batches(lines, "received_at")):
+            merge(batch, batch_id)
     return stored.read()
 
 
@@ -66,6 +80,23 @@ def pooled_elasticities(
     return save_elasticities(pooled, output_path)
 
 
+def elasticity_backtest(
+    spark: SparkSession, data_dir: str, as_of: date = PRICING_DATE
+) -> DataFrame:
+    """Test on the last four weeks which elasticities predict demand best, before choosing one."""
+    tables, test_from = Tables(spark, data_dir), week_of(as_of) - timedelta(weeks=BACKTEST_WEEKS)
+    supplied = elasticity.latest_coefficients(tables.elasticity_feed)
+    return choice.backtest(_weekly(tables), tables.catalog, tables.clusters, supplied, test_from)
+
+
+def elasticity_cluster_transfer(
+    spark: SparkSession, data_dir: str, output_path: str | None = None
+) -> DataFrame:
+    """Carry the supplied elasticities from the saved clusters over to the refitted ones."""
+    feed, moves = Tables(spark, data_dir).elasticity_feed, stable_cluster_refit(spark, data_dir)
+    return save_elasticities(choice.transfer(feed, moves), output_path)
+
+
 def elasticity_shifts(spark: SparkSession, data_dir: str, as_of: date = PRICING_DATE) -> DataFrame:
     """Find the items whose shoppers grew more or less price sensitive in the last 13 weeks."""
     recent_from = week_of(as_of) - timedelta(weeks=RECENT_WEEKS)

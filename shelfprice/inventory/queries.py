@@ -10,7 +10,7 @@ from shelfprice.inventory.rules import decide_inventory
 from shelfprice.inventory.updates import StockTable
 from shelfprice.policy import PRICING_DATE
 from shelfprice.sources.files import save_table
-from shelfprice.sources.replay import arrival_batches
+from shelfprice.sources.replay import arrival_batches, catch_up
 from shelfprice.sources.tables import Tables
 from shelfprice.workspace import materialize, scratch_path
 
@@ -79,13 +79,22 @@ def stock_sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile(tables.stock, tables.till, tables.clusters)
 
 
-def stock_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the snapshot, merge the day's updates into it in batches, and read it back."""
+def stock_merge_updates(
+    spark: SparkSession, data_dir: str, state_path: str | None = None
+) -> DataFrame:
+    """Store the snapshot, merge the day's updates into it in batches, and read it back.
+
+    With a ``state_path`` the table lasts, and each run merges only the newly arrived files.
+    """
     tables = Tables(spark, data_dir)
-    stored = StockTable(spark, scratch_path(spark, "stock"))
+    stored = StockTable(spark, state_path or scratch_path(spark, "stock"))
     stored.seed(tables.stock)
-    for batch_id, batch in enumerate(arrival_batches(tables.stock_updates, "update_id")):
-        stored.merge(batch, batch_id)
+    if state_path:
+        updates = Tables(spark, data_dir, streaming=True).stock_updates
+        catch_up(updates, f"{state_path}/checkpoint", stored.merge)
+    else:
+        for batch_id, batch in enumerate(arrival_batches(tables.stock_updates, "update_id")):
+            stored.merge(batch, batch_id)
     return stored.read()
 
 

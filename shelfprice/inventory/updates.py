@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfprice.inventory.shelf import SHELF_KEY, on_shelf, shelf_rows
 from shelfprice.operators.ranking import last_per_key
 from shelfprice.sources import schemas
-from shelfprice.sources.versioned import KEY_BUCKETS, VersionedTable, key_bucket
+from shelfprice.sources.keyed import KeyedTable
 
 # The latest change wins. A snapshot row has null in both, so any update beats it.
 RECENCY = ["changed_at", "update_id"]
@@ -29,21 +29,19 @@ class StockTable:
     """A stored stock table that takes updates batch by batch.
 
     A deleted key stays in the table as a marker, so that an older update arriving later cannot
-    bring it back. Buckets go by store: a batch from a few stores rewrites only their buckets.
+    bring it back. A batch writes only its own rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = KEY_BUCKETS) -> None:
-        self._table = VersionedTable(
-            spark, path, schemas.STOCK_UPDATES, key_bucket(["location"], buckets)
-        )
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = KeyedTable(spark, path, schemas.STOCK_UPDATES, SHELF_KEY, RECENCY)
 
     def seed(self, snapshot: DataFrame) -> None:
         """Start from a snapshot, unless the table has started already."""
-        self._table.replace(0, schemas.exactly(shelf_rows(snapshot), schemas.STOCK_UPDATES))
+        self._table.reset(0, schemas.exactly(shelf_rows(snapshot), schemas.STOCK_UPDATES))
 
     def merge(self, updates: DataFrame, batch_id: int) -> None:
         """Merge a batch, numbered from 0. Merging it again changes nothing."""
-        self._table.upsert(batch_id + 1, updates.where(on_shelf()), SHELF_KEY, RECENCY)
+        self._table.upsert(batch_id + 1, updates.where(on_shelf()))
 
     def read(self) -> DataFrame:
         """The current stock, with the ``update_id`` that last changed each row."""

@@ -5,15 +5,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfprice.demand import choice
 from shelfprice.demand.elasticity import latest_coefficients
 from shelfprice.inventory import rules
 from shelfprice.inventory.quality import till_control_totals
 from shelfprice.kvi import scoring, signals
 from shelfprice.policy import CLUSTER_COUNT, CLUSTER_SEED, InventoryPolicy, Policy, ScoringPolicy
 from shelfprice.pricing.recommend import as_recommendations, price_scores
+from shelfprice.pricing.summary import summarize_run
 from shelfprice.session import side_by_side
 from shelfprice.sources import files, schemas
 from shelfprice.stores import features
+from shelfprice.stores.assignment import CLUSTER, with_cluster
 from shelfprice.stores.clustering import cluster_stores
 from shelfprice.workspace import materialize
 
@@ -81,7 +84,8 @@ def decide_inventory_from_file(
     spark: SparkSession, stock_path: str, policy: InventoryPolicy = InventoryPolicy()
 ) -> DataFrame:
     """Apply the inventory rules to a stock file, keeping all of its rows and columns."""
-    return rules.decide_inventory(load_stock(spark, stock_path, rules.STOCK_COLUMNS), policy)
+    decided = rules.apply_rules(files.read_stock(spark, stock_path, rules.STOCK_COLUMNS), policy)
+    return rules.guard_markdowns(materialize(decided, "ruled-stock"), policy)
 
 
 def load_elasticities(spark: SparkSession, path: str | None = None) -> DataFrame:
@@ -104,6 +108,26 @@ def reprice_from_files(
     return as_recommendations(priced, calendar_date)
 
 
+def review_saved_run(spark: SparkSession, run_path: str) -> DataFrame:
+    """Summarize the price moves of a published run from its saved table alone."""
+    return summarize_run(spark.read.parquet(str(run_path)))
+
+
+def transfer_elasticity_file(
+    spark: SparkSession,
+    elasticity_path: str,
+    old_clusters_path: str,
+    new_clusters_path: str,
+    output_path: str | None = None,
+) -> DataFrame:
+    """Restate an elasticity file that was made for an old grouping of stores for a new one."""
+    old, new = (files.read_clusters(spark, path) for path in (old_clusters_path, new_clusters_path))
+    moves = with_cluster(new.selectExpr("store_id", f"{CLUSTER} AS new"), old)
+    moves = moves.selectExpr(f"{CLUSTER} AS {choice.OLD_CLUSTER}", f"new AS {CLUSTER}")
+    feed = files.read_elasticity_feed(spark, elasticity_path)
+    return files.save_elasticities(choice.transfer(feed, moves), output_path)
+
+
 def load_till_files(
     spark: SparkSession, till_path: str, output_path: str | None = None
 ) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfprice.inventory.shelf import SHELF_KEY
 from shelfprice.pricing.recommend import RECOMMENDATIONS, as_recommendations
-from shelfprice.sources.versioned import KEY_BUCKETS, VersionedTable, key_bucket
+from shelfprice.sources.keyed import KeyedTable
+from shelfprice.sources.versioned import VersionedTable
 
 PRICE_LIST = {"item": "string", "location": "bigint", "recommended_price": "double"}
 
@@ -29,18 +30,22 @@ class RecommendationHistory:
 
 
 class PriceList:
-    """The prices that stores hold now, bucketed by store."""
+    """The prices that stores hold now. Applying changes writes only those."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = KEY_BUCKETS) -> None:
-        self._table = VersionedTable(spark, path, PRICE_LIST, key_bucket(["location"], buckets))
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = KeyedTable(spark, path, PRICE_LIST, SHELF_KEY)
+
+    def exists(self) -> bool:
+        """Whether a list has ever been stored here."""
+        return self._table.versions.has(0)
 
     def read(self) -> DataFrame:
         """One price per item and store."""
-        return self._table.read()
+        return self._table.read().where("recommended_price IS NOT NULL")
 
     def reset(self, priced: DataFrame) -> None:
         """Replace the whole list."""
-        self._table.replace(self._table.next_version(), priced)
+        self._table.reset(self._table.versions.next_version(), priced)
 
     def changes_to(self, priced: DataFrame) -> DataFrame:
         """The additions, removals and changes that turn this list into the given one."""
@@ -57,7 +62,5 @@ class PriceList:
 
     def apply(self, changes: DataFrame) -> None:
         """Bring the list up to date. Applying the same changes again does no harm."""
-        touched = self._table.partitions_of(changes)
-        kept = self._table.read(touched).join(changes, SHELF_KEY, "left_anti")
-        fresh = changes.where(F.col("new_price").isNotNull()).select(*SHELF_KEY, "new_price")
-        self._table.replace(self._table.next_version(), kept.union(fresh), touched)
+        prices = changes.selectExpr(*SHELF_KEY, "new_price AS recommended_price")
+        self._table.upsert(self._table.versions.next_version(), prices)

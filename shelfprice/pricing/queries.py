@@ -1,4 +1,8 @@
-"""Pricing jobs and reports over a data folder, using its saved clusters."""
+"""Pricing jobs and reports over a data folder, using its saved clusters.
+
+A report prices the folder's stock afresh unless it is given the ``run_path`` of a run that
+``price_recommendations`` saved with its working.
+"""
 
 from datetime import date, timedelta
 
@@ -8,13 +12,13 @@ from pyspark.sql import functions as F
 from shelfprice.competitors.queries import competitor_reference_prices
 from shelfprice.demand.elasticity import latest_coefficients
 from shelfprice.functions.numbers import or_zero
-from shelfprice.inventory.rules import decide_inventory
+from shelfprice.inventory.rules import apply_rules, guard_markdowns
 from shelfprice.inventory.shelf import shelf_rows
 from shelfprice.inventory.updates import merge_updates
 from shelfprice.kvi.scoring import score_items
 from shelfprice.kvi.signals import sales_signals
 from shelfprice.policy import PRICING_DATE
-from shelfprice.pricing import adjust, optimize, paid, review
+from shelfprice.pricing import adjust, optimize, paid, review, summary
 from shelfprice.pricing.publish import PriceList, RecommendationHistory
 from shelfprice.pricing.recommend import (
     PRICING_INPUTS,
@@ -32,23 +36,39 @@ from shelfprice.sources.tables import Tables
 from shelfprice.workspace import materialize, scratch_path
 
 
-def _priced(tables: Tables) -> DataFrame:
+def _priced(tables: Tables, run_path: str | None = None) -> DataFrame:
+    if run_path:
+        return tables.spark.read.parquet(run_path)
     signals = sales_signals(tables.till, tables.clusters)
     elasticities = latest_coefficients(tables.elasticity_feed)
     return price_stock(tables.stock, signals, tables.clusters, elasticities)
 
 
-def _stored(stock: DataFrame) -> DataFrame:
-    """A derived stock table, ready for the several scans that pricing makes."""
-    return materialize(among(stock, STOCK_INPUTS).drop("item_name"), "stock")
+def _pricing_columns(stock: DataFrame) -> DataFrame:
+    return among(stock, STOCK_INPUTS).drop("item_name")
 
 
 def price_recommendations(
-    spark: SparkSession, data_dir: str, as_of: date = PRICING_DATE, output_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = PRICING_DATE,
+    output_path: str | None = None,
+    working_path: str | None = None,
 ) -> DataFrame:
-    """Recommend a price for every item and store, and save them in place of the last run's."""
-    recommendations = as_recommendations(_priced(Tables(spark, data_dir)), as_of)
-    return save_table(recommendations, output_path, "recommendations")
+    """Recommend a price for every item and store, and save them in place of the last run's.
+
+    ``working_path`` also gets every input and step of each price, for the reports to read.
+    """
+    priced = _priced(Tables(spark, data_dir))
+    if working_path:
+        priced = save_table(priced, working_path)
+    return save_table(as_recommendations(priced, as_of), output_path, "recommendations")
+
+
+def saved_run_review(spark: SparkSession, data_dir: str, run_path: str | None = None) -> DataFrame:
+    """Count and size the price moves of a saved run by reason, from each store up to the chain."""
+    run = spark.read.parquet(run_path) if run_path else price_recommendations(spark, data_dir)
+    return summary.summarize_run(run)
 
 
 def recommendation_preview(
@@ -65,25 +85,33 @@ def reprice_from_saved_scores(
     tables = Tables(spark, data_dir)
     scores = score_items(tables.stock, tables.till, tables.clusters)
     scores = save_table(scores, scores_path, "scores")
-    decisions = decide_inventory(_stored(merge_updates(tables.stock, tables.stock_updates)))
+    stock = _pricing_columns(merge_updates(tables.stock, tables.stock_updates))
+    decisions = guard_markdowns(materialize(apply_rules(stock), "ruled-stock"))
     priced = price_scores(scores, decisions, latest_coefficients(tables.elasticity_feed))
     return as_recommendations(priced, as_of)
 
 
 def incremental_price_changes(
-    spark: SparkSession, data_dir: str, output_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_path: str | None = None,
+    state_path: str | None = None,
 ) -> DataFrame:
-    """Save the prices that the day's stock updates change, and apply them to the stored list."""
+    """Save the prices that the day's stock updates change, and apply them to the stored list.
+
+    With a ``state_path`` the list lasts, and each run reports the changes since the last.
+    """
     tables = Tables(spark, data_dir)
     signals = materialize(sales_signals(tables.till, tables.clusters), "signals")
     elasticities = latest_coefficients(tables.elasticity_feed)
 
     def priced(shelves: DataFrame) -> DataFrame:
-        stock = _stored(shelves)
+        stock = _pricing_columns(shelves)
         return price_stock(stock, signals, tables.clusters, elasticities, unique_keys=True)
 
-    price_list = PriceList(spark, scratch_path(spark, "price-list"))
-    price_list.reset(priced(shelf_rows(tables.stock)))
+    price_list = PriceList(spark, state_path or scratch_path(spark, "price-list"))
+    if not price_list.exists():
+        price_list.reset(priced(shelf_rows(tables.stock)))
     changes = price_list.changes_to(priced(merge_updates(tables.stock, tables.stock_updates)))
     saved = save_table(changes, output_path, "price-changes")
     price_list.apply(saved)
@@ -123,61 +151,79 @@ def recommendations_database_append(
     return target.read(spark, "location", low, high)
 
 
-def price_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_components(spark: SparkSession, data_dir: str, run_path: str | None = None) -> DataFrame:
     """Show why each price moved: candidates, weights, blend and limiting bound."""
-    return review.components(_priced(Tables(spark, data_dir)))
+    return review.components(_priced(Tables(spark, data_dir), run_path))
 
 
-def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_change_impact(
+    spark: SparkSession, data_dir: str, run_path: str | None = None
+) -> DataFrame:
     """Project what the recommended prices do to daily revenue and margin."""
-    return review.projected_impact(_priced(Tables(spark, data_dir)))
+    return review.projected_impact(_priced(Tables(spark, data_dir), run_path))
 
 
-def recommendation_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendation_exceptions(
+    spark: SparkSession, data_dir: str, run_path: str | None = None
+) -> DataFrame:
     """Flag prices below cost or the margin floor, or against their inventory decision."""
-    return review.exceptions(_priced(Tables(spark, data_dir)))
+    return review.exceptions(_priced(Tables(spark, data_dir), run_path))
 
 
-def largest_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def largest_price_moves(
+    spark: SparkSession, data_dir: str, run_path: str | None = None
+) -> DataFrame:
     """Give each store manager the ten largest changes to look over."""
-    return review.largest_moves(_priced(Tables(spark, data_dir)))
+    return review.largest_moves(_priced(Tables(spark, data_dir), run_path))
 
 
-def store_price_image(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_price_image(spark: SparkSession, data_dir: str, run_path: str | None = None) -> DataFrame:
     """Index how dear each store looks, before and after the recommended prices."""
-    return review.price_image(_priced(Tables(spark, data_dir)))
+    return review.price_image(_priced(Tables(spark, data_dir), run_path))
 
 
-def private_label_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def private_label_gaps(
+    spark: SparkSession, data_dir: str, run_path: str | None = None
+) -> DataFrame:
     """Check that own brands stay cheaper per unit than national brands."""
     tables = Tables(spark, data_dir)
-    return review.brand_gaps(_priced(tables), tables.catalog)
+    return review.brand_gaps(_priced(tables, run_path), tables.catalog)
 
 
-def cluster_zone_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_zone_prices(
+    spark: SparkSession, data_dir: str, run_path: str | None = None
+) -> DataFrame:
     """Derive one price per item and cluster that suits all of the cluster's stores."""
-    return adjust.zone_prices(_priced(Tables(spark, data_dir)))
+    return adjust.zone_prices(_priced(Tables(spark, data_dir), run_path))
 
 
-def competitive_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def competitive_recommendations(
+    spark: SparkSession, data_dir: str, run_path: str | None = None
+) -> DataFrame:
     """Recommend prices with the rivals' prices as a fourth factor."""
     rivals = competitor_reference_prices(spark, data_dir)
-    return adjust.competitive_prices(_priced(Tables(spark, data_dir)), rivals)
+    return adjust.competitive_prices(_priced(Tables(spark, data_dir), run_path), rivals)
 
 
 def final_prices_with_overrides(
-    spark: SparkSession, data_dir: str, as_of: date = PRICING_DATE, output_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = PRICING_DATE,
+    output_path: str | None = None,
+    run_path: str | None = None,
 ) -> DataFrame:
     """Lay the managers' prices over the recommendations, and save the final list."""
     tables = Tables(spark, data_dir)
-    final = adjust.apply_overrides(_priced(tables), tables.overrides, as_of)
+    final = adjust.apply_overrides(_priced(tables, run_path), tables.overrides, as_of)
     return save_table(final, output_path, "final-prices")
 
 
-def joint_price_optimization(spark: SparkSession, data_dir: str) -> DataFrame:
+def joint_price_optimization(
+    spark: SparkSession, data_dir: str, run_path: str | None = None
+) -> DataFrame:
     """Cut key value prices and let background items pay for it, store by store."""
     tables = Tables(spark, data_dir)
-    return optimize.optimize_prices(_priced(tables), tables.catalog)
+    return optimize.optimize_prices(_priced(tables, run_path), tables.catalog)
 
 
 def approx_paid_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:

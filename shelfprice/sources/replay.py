@@ -1,6 +1,6 @@
 """Feeding stored history to an incremental job in order of arrival, as a backfill does."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,19 +45,29 @@ def arrival_batches(
 
 
 def replay(
-    rows: DataFrame,
-    arrival: str,
-    start: Callable[[DataFrame], StreamingQuery],
+    histories: Sequence[tuple[DataFrame, str]],
+    start: Callable[..., StreamingQuery],
     count: int = BACKFILL_BATCHES,
 ) -> None:
-    """Deliver those batches one by one to a file stream, and run the job after each delivery.
+    """Deliver each (table, arrival column) in batches to a file stream, running the job each time.
 
-    ``start`` begins a query that stops when it has caught up. Each run resumes from the
-    checkpoint of the one before, just as a job on a schedule does.
+    ``start`` takes the streams and begins a query that stops when it has caught up. Each run
+    resumes from the checkpoint of the one before, just as a job on a schedule does.
     """
-    spark = rows.sparkSession
-    inbox = Folder(spark, scratch_path(spark, "inbox"))
-    for batch in _cut(rows, arrival, count):
-        batch.move_into(inbox)
-        stream = spark.readStream.schema(rows.schema).parquet(inbox.path, recursiveFileLookup=True)
-        start(stream).awaitTermination()
+    spark = histories[0][0].sparkSession
+    inboxes = [Folder(spark, scratch_path(spark, "inbox")) for _ in histories]
+    waiting = [_cut(rows, arrival, count) for rows, arrival in histories]
+    while any(waiting):
+        streams = []
+        for (rows, _), inbox, batches in zip(histories, inboxes, waiting, strict=True):
+            if batches:
+                batches.pop(0).move_into(inbox)
+            reader = spark.readStream.schema(rows.schema)
+            streams.append(reader.parquet(inbox.path, recursiveFileLookup=True))
+        start(*streams).awaitTermination()
+
+
+def catch_up(stream: DataFrame, checkpoint: str, merge: Callable[[DataFrame, int], None]) -> None:
+    """Hand ``merge`` the numbered batches that have arrived since the last call, and return."""
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()

@@ -129,6 +129,16 @@ ONLINE_SIGNALS = {
     "click_throughs": "bigint",
     "review_stars": "array<int>",
 }
+RECALL_SURVEY = {
+    "response_id": "bigint",
+    "item": "string",
+    "store_id": "bigint",
+    "asked_on": "date",
+    "shelf_price": "double",
+    "recalled_price": "double",
+    "compares": "boolean",
+}
+ROLE_LABELS = {"label_id": "bigint", "item": "string", "role": "string"}
 
 
 def ddl(columns: Columns) -> str:

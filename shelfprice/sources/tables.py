@@ -9,16 +9,24 @@ from shelfprice.sources import schemas
 
 @dataclass(frozen=True)
 class Tables:
-    """Lazy access to ``<folder>/<table>.parquet`` with the declared schemas."""
+    """Lazy access to ``<folder>/<table>.parquet`` with the declared schemas.
+
+    With ``streaming``, each table is a stream of the files that arrive in it.
+    """
 
     spark: SparkSession
     folder: str
+    streaming: bool = False
 
     def path(self, table: str) -> str:
         """Where a table lies."""
         return f"{self.folder}/{table}.parquet"
 
     def _read(self, table: str, columns: schemas.Columns) -> DataFrame:
+        if self.streaming:
+            # A stream takes a folder or a pattern, and this pattern also fits a single file.
+            pattern = f"{self.folder}/{{{table}}}.parquet"
+            return self.spark.readStream.schema(schemas.ddl(columns)).parquet(pattern)
         return self.spark.read.schema(schemas.ddl(columns)).parquet(self.path(table))
 
     @property
@@ -80,3 +88,13 @@ class Tables:
     def online_signals(self) -> DataFrame:
         """Search, click and review reports of the web shop."""
         return self._read("online_signals", schemas.ONLINE_SIGNALS)
+
+    @property
+    def recall_survey(self) -> DataFrame:
+        """What shoppers at the exit thought that an item costs."""
+        return self._read("price_recall_survey", schemas.RECALL_SURVEY)
+
+    @property
+    def role_labels(self) -> DataFrame:
+        """Category managers' opinions of each item's role."""
+        return self._read("item_role_labels", schemas.ROLE_LABELS)

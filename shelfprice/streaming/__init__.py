@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep signals, scores and alerts current.
 
 Till lines can arrive weeks late and must still count, so no watermark could ever free a state
-store. The jobs keep their state in partitioned Parquet tables instead, and each batch reads and
-rewrites only the partitions that it touches.
+store. The jobs keep their state in Parquet tables instead. A batch appends its changes to tables
+that go by key, and rewrites only the periods that it touches in tables of sums.
 """

@@ -10,11 +10,10 @@ from shelfprice.functions.numbers import is_positive
 from shelfprice.inventory.rules import apply_rules
 from shelfprice.inventory.shelf import SHELF_KEY, on_shelf, shelf_rows
 from shelfprice.inventory.updates import RECENCY
-from shelfprice.operators.joins import lookup
+from shelfprice.operators.joins import broadcast_if_few, lookup
 from shelfprice.operators.running import Running, with_running
 from shelfprice.policy import OK, InventoryPolicy
 from shelfprice.sources import schemas
-from shelfprice.sources.versioned import KEY_BUCKETS, key_bucket
 from shelfprice.streaming.job import StreamJob
 
 ABSENT = "absent"
@@ -63,11 +62,10 @@ class InventoryAlerts(StreamJob):
         folder: str,
         snapshot: DataFrame,
         policy: InventoryPolicy = InventoryPolicy(),
-        buckets: int = KEY_BUCKETS,
     ) -> None:
         super().__init__(spark, folder)
         self._snapshot, self._policy = snapshot, policy
-        self._states = self._table("states", SHELF_STATES, key_bucket(["location"], buckets))
+        self._states = self._keyed("states", SHELF_STATES, SHELF_KEY, RECENCY)
         self._alerts = self._table("alerts", ALERTS)
 
     def _with_reason(self, rows: DataFrame) -> DataFrame:
@@ -80,11 +78,11 @@ class InventoryAlerts(StreamJob):
         return decided.withColumn("reason", reason).select(*SHELF_STATES)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        if not self._states.has(0):
-            self._states.replace(0, self._with_reason(shelf_rows(self._snapshot)))
+        if not self._states.versions.has(0):
+            self._states.reset(0, self._with_reason(shelf_rows(self._snapshot)))
         updates = self._with_reason(batch.where(on_shelf()))
         state = F.struct(*RECENCY, "reason")
-        stored = self._states.read(self._states.partitions_of(updates), before=version)
+        stored = self._states.read_for(batch, before=version)
         scanned = with_running(
             updates.distinct(),
             SHELF_KEY,
@@ -101,7 +99,7 @@ class InventoryAlerts(StreamJob):
             .where("old_reason <> new_reason")
         )
         self._alerts.append(version, alerts)
-        self._states.upsert(version, updates, SHELF_KEY, RECENCY)
+        self._states.upsert(version, updates)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -110,38 +108,40 @@ class InventoryAlerts(StreamJob):
 class CompetitorUndercuts(StreamJob):
     """The key value items that a rival now sells below our shelf price in the same region.
 
-    Our side is taken from ``scored`` stock rows once, when the job first runs in its folder.
+    Our side is taken from ``scored`` stock rows once, when the job first runs in its folder. A
+    batch stores a new entry for each offer that it mentions, without stores if that is no undercut.
     """
 
     columns = tuple(schemas.COMPETITOR_PRICES)
 
-    def __init__(
-        self, spark: SparkSession, folder: str, scored: DataFrame, buckets: int = KEY_BUCKETS
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, scored: DataFrame) -> None:
         super().__init__(spark, folder)
         self._scored = scored
-        bucket = key_bucket(["item"], buckets)
-        self._ours = self._table("our-prices", SHELF_PRICES, bucket)
-        self._theirs = self._table("rival-prices", schemas.COMPETITOR_PRICES, bucket)
-        self._undercuts = self._table("undercuts", UNDERCUTS, bucket)
+        self._ours = self._table("our-prices", SHELF_PRICES)
+        self._theirs = self._keyed(
+            "rival-prices", schemas.COMPETITOR_PRICES, prices.OFFER, prices.RECENCY
+        )
+        self._undercuts = self._keyed("undercuts", UNDERCUTS, prices.OFFER)
 
     def process(self, batch: DataFrame, version: int) -> None:
         if not self._ours.has(0):
             kvis = self._scored.where(is_kvi() & present("location") & is_positive("lasted_price"))
             levels = kvis.groupBy(*prices.MARKET, "lasted_price").agg(F.count("*").alias("stores"))
             self._ours.replace(0, levels)
-        self._theirs.upsert(version, prices.observations(batch), prices.OFFER, prices.RECENCY)
-        stale = self._theirs.changed_by(version)
+        observed = prices.observations(batch)
+        self._theirs.upsert(version, observed)
+        markets = broadcast_if_few(observed.select(*prices.MARKET).distinct(), observed.count())
+        ours = self._ours.read().join(markets, list(prices.MARKET), "left_semi")
+        dearer = F.col("lasted_price") > F.col("price")
         undercuts = (
-            lookup(self._ours.read(stale), self._theirs.read(stale), prices.MARKET, "inner")
-            .where(F.col("lasted_price") > F.col("price"))
+            lookup(self._theirs.read_for(observed), ours, prices.MARKET, "inner")
             .groupBy(*prices.OFFER, "observation_id", F.col("price").alias("rival_price"))
             .agg(
-                F.sum("stores").alias("dearer_stores"),
+                F.sum(F.when(dearer, F.col("stores"))).alias("dearer_stores"),
                 F.max("lasted_price").alias("highest_price"),
             )
         )
-        self._undercuts.replace(version, undercuts, stale)
+        self._undercuts.upsert(version, undercuts)
 
     def result(self) -> DataFrame:
-        return self._undercuts.read()
+        return self._undercuts.read().where("dearer_stores > 0")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shelfprice.functions.logic import first_match
 from shelfprice.functions.numbers import known
-from shelfprice.functions.weeks import week_start
 from shelfprice.session import side_by_side
 from shelfprice.sources.schemas import TILL_LINES
 from shelfprice.sources.versioned import VersionedTable
@@ -14,23 +13,21 @@ from shelfprice.streaming.job import StreamJob
 ACCEPTED = "accepted"
 LATE_AFTER = "INTERVAL 24 HOURS"
 
-_HOUR = "24 * unix_date(date(received_at)) + hour(received_at)"
-
 
 class TillIngest(StreamJob):
     """Appends new lines to ``accepted`` or ``quarantine`` and drops redelivered ones.
 
     A redelivered line repeats its ``received_at``. However much later it comes, only the stored
-    lines of that week are read, and only those of that hour are compared with it.
+    lines of that day are read, and of those only the ones within the batch's span of time.
     """
 
     columns = tuple(TILL_LINES)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        stored, week = TILL_LINES | {"status": "string"}, week_start("received_at")
-        self.accepted = self._table("accepted", stored, week)
-        self.quarantine = self._table("quarantine", stored, week)
+        stored, day = TILL_LINES | {"status": "string"}, F.to_date("received_at")
+        self.accepted = self._table("accepted", stored, day)
+        self.quarantine = self._table("quarantine", stored, day)
 
     def process(self, batch: DataFrame, version: int) -> None:
         faults = {
@@ -41,12 +38,16 @@ class TillIngest(StreamJob):
         }
         status = first_match([(value.isNull(), fault) for fault, value in faults.items()], ACCEPTED)
         lines, usable = batch.withColumn("status", status), F.col("status") == ACCEPTED
-        arrivals = lines.select(week_start("received_at"), F.expr(_HOUR)).distinct().collect()
-        weeks = {str(week) for week, _ in arrivals}
-        hours = ", ".join(str(hour) for _, hour in arrivals) or "NULL"
+        # The times travel as text, which keeps time zones away from local timestamps.
+        days, *span = batch.selectExpr(
+            "collect_set(string(date(received_at)))",
+            "string(min(received_at))",
+            "string(max(received_at))",
+        ).first()
+        in_span = F.col("received_at").between(*[F.lit(at).cast("timestamp_ntz") for at in span])
 
         def land(table: VersionedTable, arrived: DataFrame) -> None:
-            seen = table.read(weeks).where(f"{_HOUR} IN ({hours})")
+            seen = table.read(set(days)).where(in_span)
             table.append(version, arrived.subtract(seen))
 
         side_by_side(

@@ -1,10 +1,12 @@
 """What all streaming jobs share: a folder for their tables, and exactly-once batches."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfprice.sources.keyed import KeyedTable
 from shelfprice.sources.schemas import Columns
 from shelfprice.sources.versioned import VersionedTable
 
@@ -29,6 +31,11 @@ class StreamJob(ABC):
     ) -> VersionedTable:
         return VersionedTable(self._spark, f"{self._folder}/{name}", columns, partition)
 
+    def _keyed(
+        self, name: str, columns: Columns, keys: Sequence[str], order: Sequence[str] = ()
+    ) -> KeyedTable:
+        return KeyedTable(self._spark, f"{self._folder}/{name}", columns, keys, order)
+
     @abstractmethod
     def process(self, batch: DataFrame, version: int) -> None:
         """Bring the job's tables to ``version``, counted from 1."""

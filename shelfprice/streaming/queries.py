@@ -1,67 +1,128 @@
-"""Backfills: each streaming job run over the stored history in a data folder."""
+"""The streaming jobs over a data folder.
+
+Given a ``state_path``, a job keeps its tables there and each run takes in just the files that have
+arrived in the folder since the last. Without one it is a backfill into scratch space, which replays
+the stored history in order of arrival.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from shelfprice.demand.elasticity import latest_coefficients
 from shelfprice.kvi.scoring import scored_stock
+from shelfprice.kvi.signals import TILL_COLUMNS
 from shelfprice.sources.replay import replay
 from shelfprice.sources.tables import Tables
 from shelfprice.streaming.alerts import CompetitorUndercuts, InventoryAlerts
 from shelfprice.streaming.ingest import TillIngest
 from shelfprice.streaming.job import StreamJob
+from shelfprice.streaming.prices import PriceRefresh, arrivals
 from shelfprice.streaming.signals import KviRefresh, RollingSignals
 from shelfprice.streaming.triggers import ShareTriggers, VelocityTriggers
 from shelfprice.workspace import scratch_path
 
-
-def _backfill(job: StreamJob, history: DataFrame, arrival: str = "received_at") -> DataFrame:
-    replay(history.select(*dict.fromkeys([*job.columns, arrival])), arrival, job.start)
+# The tables that jobs follow, each with the column that gives its order of arrival.
+_TILL = ("till", "received_at")
+_UPDATES = ("stock_updates", "update_id")
+_RIVALS = ("competitor_prices", "observation_id")
+
+
+def _run(
+    job: StreamJob, tables: Tables, state_path: str | None, feed: tuple[str, str]
+) -> DataFrame:
+    table, arrival = feed
+    if state_path:
+        job.start(getattr(replace(tables, streaming=True), table)).awaitTermination()
+    else:
+        history = getattr(tables, table).select(*dict.fromkeys([*job.columns, arrival]))
+        replay([(history, arrival)], job.start)
     return job.result()
 
 
-def stream_till_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_till_ingest(
+    spark: SparkSession, data_dir: str, state_path: str | None = None
+) -> DataFrame:
     """Land each till line once, quarantine the unusable ones, and count both by day."""
-    job = TillIngest(spark, scratch_path(spark, "till-ingest"))
-    return _backfill(job, Tables(spark, data_dir).till)
+    tables, state = Tables(spark, data_dir), state_path or scratch_path(spark, "till-ingest")
+    job = TillIngest(spark, state)
+    return _run(job, tables, state_path, _TILL)
 
 
-def stream_rolling_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rolling_signals(
+    spark: SparkSession, data_dir: str, state_path: str | None = None
+) -> DataFrame:
     """Keep four-week sales signals per item and cluster, corrected by late lines."""
-    tables = Tables(spark, data_dir)
-    job = RollingSignals(spark, scratch_path(spark, "rolling-signals"), tables.clusters)
-    return _backfill(job, tables.till)
+    tables, state = Tables(spark, data_dir), state_path or scratch_path(spark, "rolling-signals")
+    job = RollingSignals(spark, state, tables.clusters)
+    return _run(job, tables, state_path, _TILL)
 
 
-def stream_kvi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_kvi_refresh(
+    spark: SparkSession, data_dir: str, state_path: str | None = None
+) -> DataFrame:
     """Keep every item's score and tier in step with the sales received so far."""
-    tables = Tables(spark, data_dir)
-    job = KviRefresh(spark, scratch_path(spark, "kvi-refresh"), tables.stock, tables.clusters)
-    return _backfill(job, tables.till)
+    tables, state = Tables(spark, data_dir), state_path or scratch_path(spark, "kvi-refresh")
+    job = KviRefresh(spark, state, tables.stock, tables.clusters)
+    return _run(job, tables, state_path, _TILL)
 
 
-def stream_velocity_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_velocity_triggers(
+    spark: SparkSession, data_dir: str, state_path: str | None = None
+) -> DataFrame:
     """Call for a price review when an item's weekly units leave their recent level."""
-    tables = Tables(spark, data_dir)
-    job = VelocityTriggers(spark, scratch_path(spark, "velocity-triggers"), tables.clusters)
-    return _backfill(job, tables.till)
+    tables, state = Tables(spark, data_dir), state_path or scratch_path(spark, "velocity-triggers")
+    job = VelocityTriggers(spark, state, tables.clusters)
+    return _run(job, tables, state_path, _TILL)
 
 
-def stream_share_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_share_triggers(
+    spark: SparkSession, data_dir: str, state_path: str | None = None
+) -> DataFrame:
     """Call for a price review when an item's share of its subclass shifts within a week."""
-    tables = Tables(spark, data_dir)
-    job = ShareTriggers(spark, scratch_path(spark, "share-triggers"), tables.catalog)
-    return _backfill(job, tables.till)
+    tables, state = Tables(spark, data_dir), state_path or scratch_path(spark, "share-triggers")
+    job = ShareTriggers(spark, state, tables.catalog)
+    return _run(job, tables, state_path, _TILL)
 
 
-def stream_inventory_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_inventory_alerts(
+    spark: SparkSession, data_dir: str, state_path: str | None = None
+) -> DataFrame:
     """Raise an alert whenever a stock update starts, changes or ends a hold or markdown."""
-    tables = Tables(spark, data_dir)
-    job = InventoryAlerts(spark, scratch_path(spark, "inventory-alerts"), tables.stock)
-    return _backfill(job, tables.stock_updates, "update_id")
+    tables, state = Tables(spark, data_dir), state_path or scratch_path(spark, "inventory-alerts")
+    job = InventoryAlerts(spark, state, tables.stock)
+    return _run(job, tables, state_path, _UPDATES)
 
 
-def stream_competitor_undercuts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_competitor_undercuts(
+    spark: SparkSession, data_dir: str, state_path: str | None = None
+) -> DataFrame:
     """Keep the list of key value items on which a rival is cheaper right now."""
-    tables = Tables(spark, data_dir)
+    tables, state = Tables(spark, data_dir), state_path or scratch_path(spark, "undercuts")
     scored = scored_stock(tables.stock, tables.till, tables.clusters)
-    job = CompetitorUndercuts(spark, scratch_path(spark, "undercuts"), scored)
-    return _backfill(job, tables.competitor_prices, "observation_id")
+    job = CompetitorUndercuts(spark, state, scored)
+    return _run(job, tables, state_path, _RIVALS)
+
+
+def stream_price_refresh(
+    spark: SparkSession, data_dir: str, state_path: str | None = None, feed_dir: str | None = None
+) -> DataFrame:
+    """Keep the published price list current as till lines and stock updates arrive.
+
+    Those two tables are taken from ``feed_dir`` if it is given.
+    """
+    tables, state = Tables(spark, data_dir), state_path or scratch_path(spark, "price-refresh")
+    elasticities = latest_coefficients(tables.elasticity_feed)
+    job = PriceRefresh(spark, state, tables.stock, tables.clusters, elasticities)
+
+    def start(lines: DataFrame, updates: DataFrame) -> StreamingQuery:
+        return job.start(arrivals(lines, updates))
+
+    feeds = Tables(spark, feed_dir or data_dir, streaming=bool(state_path))
+    if state_path:
+        start(feeds.till, feeds.stock_updates).awaitTermination()
+    else:
+        lines = feeds.till.select(*TILL_COLUMNS, "received_at")
+        replay([(lines, "received_at"), (feeds.stock_updates, "update_id")], start)
+    return job.result()

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from shelfprice.functions.logic import present
 from shelfprice.functions.weeks import periods_holding, week_start
 from shelfprice.inventory.shelf import first_rows
-from shelfprice.kvi.scoring import Scorer
+from shelfprice.kvi import scoring
 from shelfprice.kvi.signals import LINE_COUNTS, SIGNAL_KEY, TILL_COLUMNS, as_rates, line_counts
+from shelfprice.operators.joins import broadcast_if_few, lookup
+from shelfprice.operators.scaling import value_ranges
 from shelfprice.policy import ScoringPolicy
 from shelfprice.stores.assignment import CLUSTER
 from shelfprice.streaming.job import StreamJob
@@ -51,8 +53,9 @@ class RollingSignals(StreamJob):
 class KviRefresh(StreamJob):
     """Rescores a fixed stock table after each batch, and logs the rows that changed tier.
 
-    Earlier lines live on only as counts per item and cluster. Every row is rescored, because
-    one new extreme rescales its whole cluster.
+    The stock is read once, for the scores before any sale. They keep the components that sales do
+    not change, and earlier lines live on only as counts per item and cluster. Every row is
+    rescored, because one new extreme rescales its whole cluster.
     """
 
     columns = TILL_COLUMNS
@@ -68,21 +71,30 @@ class KviRefresh(StreamJob):
         super().__init__(spark, folder)
         self._stock, self._clusters, self._policy = stock, clusters, policy
         self._counts = self._table("counts", LINE_COUNTS)
-        self._scores = self._table("scores", SCORES)
+        fixed = dict.fromkeys(scoring.stock_components(policy), "double")
+        self._scores = self._table("scores", SCORES | fixed | {"previous_tier": "string"})
         change = {"batch": "bigint"} | SCORES | {"previous_tier": "string"}
         self.tier_changes = self._table("tier-changes", change)
 
+    def _rescored(self, scores: DataFrame) -> DataFrame:
+        signals, policy = as_rates(self._counts.read()), self._policy
+        stocked = scoring.with_sales_signals(scores["item", CLUSTER].distinct(), signals, policy)
+        ranges = value_ranges(stocked, [CLUSTER], scoring.SALES_SIGNALS)
+        ranges = broadcast_if_few(ranges, self._clusters.count() + 1)
+        rows = lookup(scoring.with_sales_signals(scores, signals, policy), ranges, [CLUSTER])
+        carried = scoring.sales_components() | {"previous_tier": F.col("kvi_tier")}
+        return scoring.with_score(rows.withColumns(carried), policy)
+
     def process(self, batch: DataFrame, version: int) -> None:
+        if not self._scores.has(0):
+            no_sales = as_rates(self._counts.read(before=0))
+            scorer = scoring.Scorer(self._stock, no_sales, self._clusters, self._policy)
+            unsold = scorer.score(first_rows(self._stock))
+            self._scores.replace(0, unsold.withColumn("previous_tier", F.col("kvi_tier")))
         self._counts.accumulate(version, line_counts(batch, self._clusters), SIGNAL_KEY)
-        scorer = Scorer(self._stock, as_rates(self._counts.read()), self._clusters, self._policy)
-        self._scores.replace(version, scorer.score(first_rows(self._stock)))
-        changes = (
-            self._scores.read(before=version)
-            .selectExpr("row_no", "kvi_tier AS previous_tier", f"{version} AS batch")
-            .join(self._scores.read(), "row_no")
-            .where("kvi_tier <> previous_tier")
-        )
-        self.tier_changes.append(version, changes)
+        self._scores.replace(version, self._rescored(self._scores.read(before=version)))
+        changes = self._scores.read().where("kvi_tier <> previous_tier")
+        self.tier_changes.append(version, changes.withColumn("batch", F.lit(version)))
 
     def result(self) -> DataFrame:
-        return self._scores.read()
+        return self._scores.read().select(*SCORES)

@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from shelfprice.competitors.queries import competitor_price_index
+from shelfprice.demand.queries import sales_velocity_refresh
 from shelfprice.inventory.rules import decide_inventory
 from shelfprice.kvi.queries import item_cluster_signals
 from shelfprice.operators import joins
@@ -12,6 +15,8 @@ from shelfprice.operators.ranking import first_per_key
 from shelfprice.operators.running import Running, with_running
 from shelfprice.pricing.queries import price_components
 from shelfprice.sources.tables import Tables
+from shelfprice.streaming.ingest import TillIngest
+from tests import chains
 from tests.support import Outcome
 
 ROWS = 90_000
@@ -29,6 +34,7 @@ def cramped(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    session.conf.set("spark.sql.maxMetadataStringLength", 2000)
     return session
 
 
@@ -46,6 +52,62 @@ def final_plan(rows) -> str:
     return Outcome.of(rows).plan.split("== Initial Plan ==")[0]
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of the tables that have been written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
+def scans(table: str, *plans: str) -> list[str]:
+    return re.findall(rf"FileScan .*/{table}\b.*", "\n".join(plans))
+
+
+def test_pricing_scans_the_stock_once(cramped, folders, written_plans):
+    plan = final_plan(price_components(cramped, folders["messy"]))
+    assert len(scans("stock_snapshot", plan, *written_plans)) == 1
+
+
+def test_velocity_scans_only_its_year_of_the_log_and_only_once(cramped, folders, written_plans):
+    plan = final_plan(sales_velocity_refresh(cramped, folders["messy"]))
+    (scan,) = scans("till_lines", plan, *written_plans)
+    assert "GreaterThanOrEqual(sold_at,2025-04-01" in scan and "LessThan(sold_at,2026-04-01" in scan
+
+
+def test_rival_prices_are_expanded_to_their_own_weeks_only(cramped, folders):
+    plan = final_plan(competitor_price_index(cramped, folders["messy"]))
+    assert re.search(r"Generate explode\(.*sequence\(greatest\(next_day", plan)
+    assert not scans("till_lines", plan)
+
+
+def test_ingest_rereads_only_the_days_and_times_of_a_batch(
+    cramped, folders, tmp_path, written_plans
+):
+    job, till = TillIngest(cramped, str(tmp_path)), Tables(cramped, folders["messy"]).till
+    job.process(till.where("received_at BETWEEN '2026-01-06' AND '2026-01-12'"), 1)
+    job.process(chains.till(cramped, {}), 2)
+    (scan,) = scans("accepted", *written_plans)
+    assert "(1 paths)" in scan and "part=2026-01-07" in scan
+    assert "GreaterThanOrEqual(received_at,2026-01-07T13" in scan
+
+
+def test_pricing_spreads_a_hot_item_without_the_suggested_settings(cramped, tmp_path):
+    cramped.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    keys = [{"row_no": n, "item": str(n if n % 3 else 0), "location": n} for n in range(ROWS)]
+    content = {"stock_snapshot": [chains.QUIET_STOCK | key for key in keys]}
+    content["till_lines"] = [chains.PLAIN_SALE | {"tpnd": "0"}]
+    content["elasticity_feed"] = [(1, "0", -1, -2.0)]
+    assert largest_task_share(
+        price_components(cramped, chains.write_folder(tmp_path, content))
+    ) < 0.1
+
+
 def test_lookup_spreads_a_hot_key_that_a_plain_join_leaves_in_one_task(cramped):
     rows = skewed(cramped)
     totals = rows.groupBy("key").count()

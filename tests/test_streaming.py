@@ -1,22 +1,28 @@
 """Stored tables and streaming jobs under stops, replays and disorder."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from shelfprice import workspace
+from shelfprice import jobs, workspace
 from shelfprice.definitions import definition
+from shelfprice.inventory.shelf import shelf_rows
+from shelfprice.inventory.updates import StockTable
 from shelfprice.kvi.scoring import scored_stock
-from shelfprice.sources import schemas
+from shelfprice.pricing.publish import PriceList
+from shelfprice.sources import keyed, schemas
 from shelfprice.sources.folders import Folder
 from shelfprice.sources.replay import arrival_batches
 from shelfprice.sources.tables import Tables
 from shelfprice.sources.versioned import VersionedTable
 from shelfprice.streaming.alerts import CompetitorUndercuts, InventoryAlerts
 from shelfprice.streaming.ingest import TillIngest
+from shelfprice.streaming.prices import PUBLISHED
 from shelfprice.streaming.signals import KviRefresh, RollingSignals
 from shelfprice.streaming.triggers import ShareTriggers, VelocityTriggers
 from tests import chains
@@ -125,14 +131,18 @@ def test_late_lines_raise_and_withdraw_velocity_triggers(spark, tmp_path):
 
 def test_a_new_extreme_rescales_and_logs_items_without_new_lines(spark, tmp_path):
     stock = chains.stock(spark, {"unique_customer": 99.0}, {"item": "B"}, {"item": "C"})
-    job = KviRefresh(spark, str(tmp_path), stock, chains.table(spark, schemas.CLUSTERS, []))
+    job = KviRefresh(spark, str(tmp_path), stock, chains.table(spark, schemas.CLUSTERS, [(1, 0)]))
     job.process(chains.till(spark, {"tpnd": "A"}), 1)
     for _ in range(2):
         job.process(chains.till(spark, *[{"tpnd": "B"}] * 10), 2)
     assert_same_rows(job.result()["item", "kvi_score"], [("A", 47.0), ("B", 40.0), ("C", 0.0)])
     assert_same_rows(
         job.tier_changes.read().select("batch", "item", "previous_tier", "kvi_tier"),
-        [(2, "A", "Traffic Driver", "Background"), (2, "B", "Long-tail", "Background")],
+        [
+            (1, "A", "Background", "Traffic Driver"),
+            (2, "A", "Traffic Driver", "Background"),
+            (2, "B", "Long-tail", "Background"),
+        ],
     )
 
 
@@ -155,6 +165,95 @@ def test_a_batch_rewrites_only_its_partitions_and_counts_once(spark, tmp_path):
     assert "/data/9-" in superseded and superseded.endswith("/part=2")
 
 
+def stored_rows(folder: Path) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
+def test_a_batch_of_fifty_writes_about_fifty_rows(spark, folders, tmp_path):
+    tables = Tables(spark, folders["messy"])
+    updates = tables.stock_updates.where("update_id < 50")
+    observations = tables.competitor_prices.where("observation_id < 50")
+    prices = shelf_rows(tables.stock).withColumn("recommended_price", F.lit(1.0))
+    stock, price_list = StockTable(spark, f"{tmp_path}/a"), PriceList(spark, f"{tmp_path}/b")
+    alerts = InventoryAlerts(spark, f"{tmp_path}/c", tables.stock)
+    scored = prices.withColumn("kvi_tier", F.lit("Super KVI"))
+    undercuts = CompetitorUndercuts(spark, f"{tmp_path}/d", scored)
+    stock.seed(tables.stock)
+    price_list.reset(prices)
+    alerts.process(updates.limit(0), 1)
+    undercuts.process(tables.competitor_prices, 1)
+    changes = prices.where("row_no < 50").withColumn("new_price", F.lit(2.0))
+    for n_tables, step in [
+        (1, lambda: stock.merge(updates, 0)),
+        (1, lambda: price_list.apply(changes)),
+        (2, lambda: alerts.process(updates, 2)),
+        (2, lambda: undercuts.process(observations, 2)),
+    ]:
+        before = stored_rows(tmp_path)
+        step()
+        assert 0 < stored_rows(tmp_path) - before <= 50 * n_tables
+
+
+def test_changes_are_merged_and_the_base_is_rewritten_only_when_outgrown(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(keyed, "MAX_CHANGE_SETS", 2)
+    stored, expected = keyed.KeyedTable(
+        spark, str(tmp_path), COUNTS, ["day"]
+    ), dict.fromkeys(range(20), 0)
+    stored.reset(0, chains.table(spark, COUNTS, expected.items()))
+    written = []
+    for version, days in enumerate([[1], [1, 2], range(15, 30), [3], [1]], start=1):
+        before = stored_rows(tmp_path)
+        stored.upsert(version, chains.table(spark, COUNTS, [(day, version) for day in days]))
+        written.append(stored_rows(tmp_path) - before)
+        expected |= dict.fromkeys(days, version)
+        assert_same_rows(stored.read(), expected.items())
+    assert written == [1, 2, 17, 1, 30]
+
+
+@pytest.mark.parametrize(
+    "name", [
+        "stream_price_refresh", "stream_rolling_signals", "stock_merge_updates", "weekly_item_sales"
+    ]
+)
+def test_a_later_run_goes_on_from_lasting_state(spark, folders, tmp_path, monkeypatch, name):
+    data, state, publish = tmp_path / "data", tmp_path / "state", Folder.publish
+
+    def deliver(half: int) -> None:
+        for source in Path(folders["messy"]).iterdir():
+            rows, is_feed = pq.read_table(source), source.stem in ("till_lines", "stock_updates")
+            if is_feed or not half:
+                (data / source.name).mkdir(parents=True, exist_ok=True)
+                pq.write_table(
+                    rows[half::2] if is_feed else rows, data / source.name / f"{half}.parquet"
+                )
+
+    def run() -> list:
+        return jobs.JOBS[name](spark, str(data), state_path=str(state)).collect()
+
+    def stop_before_the_prices(folder: Folder, *content) -> None:
+        if folder.path.endswith("/prices/versions"):
+            raise OSError("stopped by the test")
+        publish(folder, *content)
+
+    deliver(0)
+    first = run()
+    deliver(1)
+    if name == "stream_price_refresh":
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="stopped by"
+        ):
+            patch.setattr(Folder, "publish", stop_before_the_prices)
+            run()
+        assert_same_rows(VersionedTable(spark, f"{state}/prices", PUBLISHED).read(), first)
+    expected = open_folder(folders["messy"]).sql(definition(name)).fetchall()
+    assert_same_rows(run(), expected)
+    written = stored_rows(state)
+    assert_same_rows(run(), expected)
+    assert stored_rows(state) == written
+
+
 def test_arrival_batches_hold_every_row_once_and_in_order(spark):
     days = [1] * 50 + list(range(2, 52))
     batches = arrival_batches(chains.table(spark, COUNTS, [(day,) for day in days]), "day", 5)
