@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfprice.demand.elasticity import latest_coefficients
-from shelfprice.kvi import lists, perception, scoring, shoppers, validation
+from shelfprice.kvi import evidence, lists, perception, scoring, shoppers, validation
 from shelfprice.kvi.signals import sales_signals
 from shelfprice.sources.files import save_table
 from shelfprice.sources.tables import Tables
@@ -115,3 +115,14 @@ def price_recognition_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return perception.price_recognition(
         tables.till, tables.clusters, tables.online_signals, tables.competitor_prices
     )
+
+
+def price_recall_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check against the exit survey that shoppers know the prices of higher tiers better."""
+    tables = Tables(spark, data_dir)
+    return evidence.recall_by_tier(_scored(tables), tables.recall_survey)
+
+
+def item_role_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the derived item roles with those that category managers gave."""
+    return evidence.role_agreement(item_roles(spark, data_dir), Tables(spark, data_dir).role_labels)

@@ -24,6 +24,8 @@ TABLES = {
     "price_overrides": schemas.PRICE_OVERRIDES,
     "store_profiles": schemas.STORE_PROFILES,
     "online_signals": schemas.ONLINE_SIGNALS,
+    "price_recall_survey": schemas.RECALL_SURVEY,
+    "item_role_labels": schemas.ROLE_LABELS,
 }
 ARROW_TYPES = {
     "string": pa.string(),
@@ -251,6 +253,15 @@ def messy_chain(seed: int = 1) -> dict[str, list[dict]]:
         row |= {"impressions": choice([0, 10, 500]), "click_throughs": choice([0, 1, 5])}
         return spoil(row | {"review_stars": mess.choices([1, 4, 5, 0, 6, None], k=choice([0, 3]))})
 
+    def response(number: int) -> dict:
+        row = {"item": hot(ITEMS), "store_id": hot(STORES), "compares": choice([True, False])}
+        row |= {"shelf_price": choice([10.0, 0.0]), "recalled_price": choice([9.0, 10.5, 1000.0])}
+        return spoil(row, response_id=number)
+
+    def label(number: int) -> dict:
+        role = choice(["impulse", " Everyday", "destination", "unsure"])
+        return spoil({"item": hot(ITEMS), "role": role}, label_id=number)
+
     return {
         "stock_snapshot": [
             spoil(mess.stock_values(), row_no=n) for n in mess.sample(range(900), 900)
@@ -274,4 +285,6 @@ def messy_chain(seed: int = 1) -> dict[str, list[dict]]:
         "price_overrides": [override(n) for n in range(200)],
         "store_profiles": [profile(store) for store in [*STORES, 77]],
         "online_signals": mess.repeat_some([report() for _ in range(300)]),
+        "price_recall_survey": mess.repeat_some([response(n) for n in range(300)]),
+        "item_role_labels": [label(n) for n in range(100)],
     }
