@@ -5,11 +5,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfprice.jobs import JOBS
 from shelfprice.session import session_builder
 from tests import chains
-from tests.support import Outcome, open_folder
+from tests.support import Outcome, assert_scalable, open_folder
 
 
 @pytest.fixture(scope="session")
@@ -30,14 +31,34 @@ def spark():
     return session
 
 
+class _Folders(dict):
+    """Looks up the sample only when asked, so tests on generated data need no TEST_DATA_DIR."""
+
+    def __missing__(self, name: str) -> str:
+        return str(Path(os.environ["TEST_DATA_DIR"]) / {"sample": "sf0.01"}[name])
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
     """Data folders by name: a realistic sample, a deliberately messy chain, and empty tables."""
-    return {
-        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
-        "messy": chains.write_folder(tmp_path_factory.mktemp("messy"), chains.messy_chain()),
-        "empty": chains.write_folder(tmp_path_factory.mktemp("empty"), {}),
-    }
+    return _Folders(
+        messy=chains.write_folder(tmp_path_factory.mktemp("messy"), chains.messy_chain()),
+        empty=chains.write_folder(tmp_path_factory.mktemp("empty"), {}),
+    )
+
+
+@pytest.fixture(scope="session", autouse=True)
+def checked_writes():
+    """Hold the plan of every table that any job writes on its way to ``assert_scalable``."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer: DataFrameWriter, *arguments, **options) -> None:
+        assert_scalable(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked)
+        yield
 
 
 @pytest.fixture(scope="session")

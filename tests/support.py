@@ -29,6 +29,12 @@ class Outcome(NamedTuple):
         return cls(result.columns, rows, result._jdf.queryExecution().executedPlan().toString())
 
 
+def assert_scalable(plan: str) -> None:
+    """A physical plan has no cross join and calls no Python row by row."""
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan, f"{operator} in {plan}"
+
+
 def grouped(rows: Iterable[Row], *keys: str) -> dict:
     """Rows by their value of one key, or by the tuple of several."""
     groups = defaultdict(list)

@@ -2,10 +2,13 @@
 
 from pathlib import Path
 
+import pytest
+
 import shelfprice
 from shelfprice.definitions import definition
 from shelfprice.jobs import JOBS
-from tests.support import assert_same_rows, runs
+from shelfprice.workspace import materialize
+from tests.support import assert_same_rows, assert_scalable, runs
 
 DEFINED = sorted(JOBS.keys() & {p.stem for p in Path(shelfprice.__file__).parent.rglob("*.sql")})
 
@@ -26,5 +29,9 @@ def test_job_gives_no_rows_for_empty_tables(outcome):
 
 @runs(*JOBS, on=["messy"])
 def test_job_needs_no_cross_join_or_python_per_row(outcome):
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in outcome.plan
+    assert_scalable(outcome.plan)
+
+
+def test_the_plans_of_intermediate_tables_are_checked_too(spark):
+    with pytest.raises(AssertionError, match="NestedLoopJoin"):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")), "pairs")
