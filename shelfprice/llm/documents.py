@@ -1,16 +1,13 @@
-"""What the operators agree on about a table of documents: its text, words and identity.
+"""What the operators agree on about a table of documents: its text and its identity.
 
 A document is identified by its ``doc_id`` together with a hash of its text. Null or reused ids
 therefore never mix up different texts or pile up under one join key, and rows that are equal in
 both count as one document and get one result.
 """
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
 IDENTITY = ("doc_id", "text_hash")
 
 
@@ -19,11 +16,6 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
 
 
-def lower_ascii(text: Column) -> Column:
-    """Lower-case A to Z and nothing else."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def fold(folds: int) -> Column:
     """A stable split of documents: the CRC-32 of the id as text, modulo ``folds``."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

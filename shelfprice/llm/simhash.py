@@ -13,19 +13,14 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfprice.llm.arrays import list_offsets, sums
-from shelfprice.llm.documents import (
-    IDENTITY,
-    WORD,
-    identity,
-    lower_ascii,
-    text_or_empty,
-    with_findings,
-)
+from shelfprice.llm.arrays import list_array, offsets_of, ranges, sums
+from shelfprice.llm.documents import IDENTITY, identity, text_or_empty, with_findings
 from shelfprice.llm.tasks import batch_function, map_batches, map_partitions
+from shelfprice.llm.words import Words, xxh64
 from shelfprice.operators.components import component_roots
 from shelfprice.operators.joins import lookup
 from shelfprice.workspace import materialize
@@ -34,16 +29,17 @@ _TILES_PER_BUCKET = 8
 _LINKS_PER_TASK = 1_000_000
 
 
-def _shingle_hashes(words: Column, width: int) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-    hashes = F.transform(starts, lambda at: F.xxhash64(F.concat_ws(" ", F.slice(words, at, width))))
-    return F.when(F.size(words) > 0, hashes)
+def _shingles(words: Words, width: int) -> tuple[pa.Array, np.ndarray]:
+    counts = np.maximum(words.counts - width + 1, words.counts > 0)
+    widths = np.repeat(np.minimum(words.counts, width), counts)
+    members = words.vocabulary.take(words.ids[ranges(ranges(words.offsets[:-1], counts), widths)])
+    return pc.binary_join(list_array(members, offsets_of(widths)), " "), offsets_of(counts)
 
 
-def _majority_bits(hashes: pa.Array) -> pa.Array:
-    offsets = list_offsets(hashes)
-    by_byte = hashes.flatten().to_numpy().view(np.uint8).reshape(-1, 8).T.copy()
-    fingerprints = np.zeros(len(hashes), np.uint64)
+def _majority_bits(texts: pa.Array, shingle_words: int) -> pa.Array:
+    shingles, offsets = _shingles(Words.of(pc.ascii_lower(texts)), shingle_words)
+    by_byte = xxh64(shingles).view(np.uint8).reshape(-1, 8).T.copy()
+    fingerprints = np.zeros(len(texts), np.uint64)
     for bit in range(64):
         votes = sums((by_byte[bit // 8] >> bit % 8) & 1, offsets)
         fingerprints |= (2 * votes > np.diff(offsets)).astype(np.uint64) << bit
@@ -51,12 +47,8 @@ def _majority_bits(hashes: pa.Array) -> pa.Array:
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    words = F.regexp_extract_all(lower_ascii(text_or_empty()), F.lit(WORD), 0)
-    vote = batch_function(docs.sparkSession, _majority_bits, "long")
-    # A generator stops the optimizer from splitting the text again for every shingle.
-    split = docs.select(*identity(), F.explode(F.array(words)).alias("words"))
-    hashes = _shingle_hashes(F.col("words"), shingle_words)
-    return split.select(*IDENTITY, vote(hashes).alias("bits"))
+    vote = batch_function(docs.sparkSession, lambda t: _majority_bits(t, shingle_words), "long")
+    return docs.select(*identity(), vote(text_or_empty()).alias("bits"))
 
 
 def _block_masks(radius: int, buckets: int) -> list[int]:

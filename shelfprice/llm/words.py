@@ -20,6 +20,13 @@ _COUNTING_BYTES = 1 << 24
 MAX_LANGUAGES = 1 << 12
 
 
+def xxh64(strings: pa.Array) -> np.ndarray:
+    """The unsigned XXH64 of each string."""
+    spellings = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = map(xxhash.xxh64_intdigest, spellings, repeat(_SPARK_SEED))
+    return np.fromiter(hashes, np.uint64, len(spellings))
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a batch of texts, as numbers into the batch's own vocabulary."""
@@ -49,9 +56,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """The XXH64 of each word of the vocabulary."""
-        spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = map(xxhash.xxh64_intdigest, spellings, repeat(_SPARK_SEED))
-        return np.fromiter(hashes, np.uint64, len(spellings))
+        return xxh64(self.vocabulary)
 
     def total(self, values: np.ndarray | pa.Array) -> np.ndarray:
         """Sum, over the words of each text, a value given for each word of the vocabulary."""
