@@ -29,30 +29,45 @@ FURNITURE_ROLES = set(
 )
 FURNITURE_WORDS = set(
     """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
-    comments consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies reply share sharing sidebar social
-    sponsor sponsored subscribe toolbar""".split()
+    comments consent cookie cookies disqus footer gdpr header masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo related replies reply share sharing sidebar
+    social sponsor sponsored subscribe toolbar""".split()
 )
+# Headings that announce furniture, in English, German, French and Spanish.
+FURNITURE_HEADING = re.compile(
+    r"[\W\d]*((reader )?comments?|responses|leave a (comment|reply)|related (articles|posts|stories)"
+    r"|advertisement|kommentare|anzeige|commentaires|publicité|comentarios|publicidad)[\W\d]*",
+    re.IGNORECASE,
+)
+_ARTICLE_WORDS = {"article", "content", "entry", "post", "story"}
 _PROSE_TAGS = {RUN, "p", "blockquote", "pre"} | HEADINGS
 _ARTICLE_TAGS = _PROSE_TAGS | {"ul", "ol", "dl", "table", "figure", "hgroup"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A name such as "has-sidebar" describes the surroundings and not the element.
+_MODIFIER = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert numbers of thousands of digits, and none is a character anyway.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 # The share of the greatest density sum that another part needs to count as article text.
 _RIVAL_SHARE = 0.3
+# A headline with less text than this beside it may be a site's name and motto.
+_SHORTEST_STORY = 200
+
+
+def _name_words(attributes: dict[str, str]) -> set[str]:
+    names = _MODIFIER.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+    return set(map(str.lower, _NAME_WORD.findall(names)))
 
 
 def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
     if tag in FURNITURE_TAGS or not attributes:
         return tag in FURNITURE_TAGS
-    names = _NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")
     return (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or attributes.get("role", "").lower() in FURNITURE_ROLES
         or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-        or (tag not in HEADINGS and not FURNITURE_WORDS.isdisjoint(map(str.lower, names)))
+        or (tag not in HEADINGS and not FURNITURE_WORDS.isdisjoint(_name_words(attributes)))
     )
 
 
@@ -64,10 +79,29 @@ def _is_article(node: Node) -> bool:
     return node.tag == "article" or node.attributes.get("itemprop") == "articleBody"
 
 
+def _announces_furniture(node: Node) -> bool:
+    heading = node.children[0] if node.children else node
+    return (
+        heading.tag in HEADINGS - {"h1"}
+        and heading.chars < 40
+        and bool(FURNITURE_HEADING.fullmatch("".join(run.text for run in heading.children)))
+    )
+
+
 def _is_link_list(node: Node) -> bool:
     return node.tag not in _PROSE_TAGS and node.links > 1 and node.link_chars > 0.7 * node.chars
 
 
+def _is_story(node: Node) -> bool:
+    prose = sum(child.chars for child in node.children if child.tag in ("p", RUN))
+    return prose >= _SHORTEST_STORY and any(child.tag == "h1" for child in node.children)
+
+
+def _is_plain_prose(node: Node) -> bool:
+    plain = all(child.tag in _ARTICLE_TAGS and not _is_link_list(child) for child in node.children)
+    return plain and any(child.tag == "p" for child in node.children)
+
+
 def _path(node: Node | None) -> Iterator[Node]:
     """A node and its ancestors, up to the body."""
     while node:
@@ -108,26 +142,36 @@ def _without_furniture(nodes: list[Node]) -> list[Node]:
     """Cut the furniture out of the tree.
 
     A wrapper around the article is spared whatever it is called, as is the headline in an
-    article's own header.
+    article's own header. An article within the article is, by the HTML standard, a comment on it.
     """
     body = nodes[0]
     hold_main = _holders(nodes, _is_main)
     hold_headline = _holders(nodes, lambda node: node.tag == "h1")
     hold_paragraph = _holders(nodes, lambda node: node.tag == "p")
-    in_article = set()
+    unmarked = not (hold_main or hold_headline or any(map(_is_article, nodes)))
+    in_article, in_main = set(), set()
 
     def stays(node: Node) -> bool:
-        if not _is_furniture(node.tag, node.attributes) or node in hold_main:
+        if node in hold_main:
             return True
-        if node.tag == "header" and node.parent in in_article:
+        if node.tag == "article" and node.parent in in_article and node not in hold_headline:
+            return False
+        if not _is_furniture(node.tag, node.attributes):
+            return node in hold_headline or not _announces_furniture(node)
+        words = _name_words(node.attributes) | {node.tag}
+        if "header" in words and (node.parent in in_main or words & _ARTICLE_WORDS):
             node.children = [c for c in node.children if c.tag in HEADINGS or c in hold_headline]
             return True
         most_prose = 2 * (node.chars - node.link_chars) > body.chars - body.link_chars
-        return most_prose and node in hold_headline and node in hold_paragraph
+        if node in hold_headline:
+            return node in hold_paragraph and (most_prose or _is_article(node))
+        return unmarked and most_prose and node in hold_paragraph and node.tag == "form"
 
     for node in nodes:
-        if node.parent in in_article or _is_article(node):
+        if node.parent in in_article or (_is_article(node) and node in hold_headline):
             in_article.add(node)
+        if node.parent in in_main or _is_main(node) or _is_article(node):
+            in_main.add(node)
         node.children = [child for child in node.children if stays(child)]
     return list(_subtree(body))
 
@@ -167,7 +211,7 @@ def _heart(nodes: list[Node], sums: dict[Node, float], hold_headline: set[Node])
     """The subtree with the greatest density sum, widened to the article element around it.
 
     An article that the page declares goes before denser text outside it, unless it is a mere
-    teaser: far smaller, and without the headline.
+    teaser: far smaller, and without the headline. So does a headline with a story right below it.
     """
     declared: dict[Node, Node] = {}
     for node in nodes:
@@ -180,6 +224,7 @@ def _heart(nodes: list[Node], sums: dict[Node, float], hold_headline: set[Node])
     candidates = (
         [node for node in headed if _is_article(declared[node])]
         or headed
+        or list(filter(_is_story, nodes))
         or [node for node in declared if sums[node] >= enough]
         or nodes
     )
@@ -203,11 +248,10 @@ def _article_parts(nodes: list[Node], page_link_share: float) -> list[Node]:
             return densities[sibling] >= threshold or not sibling.links
         style = step.attributes.get("class")
         alike = (sibling.tag, sibling.attributes.get("class")) == (step.tag, style)
-        if alike and (style or step.tag in ("section", "li")):
-            return True
-        prose = any(child.tag == "p" for child in sibling.children)
-        weighty = sums[sibling] >= _RIVAL_SHARE * sums[heart]
-        return prose and weighty and not at_top and densities[sibling] >= threshold
+        if alike and (style or step.tag in ("section", "li")) and step not in hold_headline:
+            return densities[sibling] >= threshold or not (at_top or sibling.links)
+        weighty = sums[sibling] >= _RIVAL_SHARE * sums[heart] and densities[sibling] >= threshold
+        return weighty and not at_top and _is_plain_prose(sibling)
 
     parts = [heart]
     for step in _path(heart):

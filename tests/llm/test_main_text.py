@@ -31,6 +31,12 @@ LAYOUTS = {
     "page in a form": f"<form><div class=has-sidebar><nav>{LINKS}</nav><div>{STORY}</div></div></form>",
     "teaser": f"<div><article><p>{OTHER}</article></div><div>{STORY}</div>",
     "nameless comments": f"<article>{STORY}</article><div><div><p>{RANT}</div><div><p>{RANT}</div></div>",
+    "nameless story and comments": f"<div>{STORY}</div><div>" + f"<div><b>Kim</b><p>{RANT}</div>" * 3,
+    "announced comments": f"<div>{STORY}<div><h3>2 Comments</h3><p>{RANT}</div></div>",
+    "nested comments": f"<article class='post has-comments'>{STORY}<article><p>{RANT}</article>",
+    "equal boxes": f"<div><div class=box>{STORY}</div><div class=box><p>{ONE}{LINKS}</div></div>",
+    "named headers": f"""<div id=header><h1>Site</h1><p>{OTHER}</div><div><div class=entry-header>
+        <h1>Title</h1><p>Today</div><div><p>{ONE}<p>Yes.<p>{TWO}</div></div>""",
     "deep": "<div>" * 20_000 + STORY,
 }
 
