@@ -83,13 +83,14 @@ def round_money(amount: Column) -> Column:
     )
 
 
-def magnitude_block(value: Column | str) -> Column:
+def magnitude_block(value: Column | str, finer: int = 1) -> Column:
     """A label that never falls as the value rises and changes about every 3%.
 
     It cuts a sorted run of numbers into blocks for separate tasks. All doubles together have
-    fewer than 50,000 labels, so anything kept per block is bounded.
+    fewer than 50,000 labels, so anything kept per block is bounded. ``finer`` cuts each block into
+    that many.
     """
-    return F.rint(F.signum(value) * F.log1p(F.abs(value) * 100.0) * 32)
+    return F.rint(F.signum(value) * F.log1p(F.abs(value) * 100.0) * (32 * finer))
 
 
 def log_size(value: Column | str) -> Column:

@@ -19,14 +19,14 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
 
     Null and NaN are skipped, and a group without values gives no row. Spark's own ``median``
     holds all of a group's distinct values in one task's memory. Here a histogram first finds the
-    narrow block in which the middle lies, and only that block's distinct values are sorted.
+    block, 0.05% wide, in which the middle lies, and only that block's distinct values are sorted.
     """
     counts = (
         rows.select(*keys, number(rows, value).alias("_value"))
         .where(F.col("_value").isNotNull())
         .groupBy(*keys, "_value")
         .agg(F.count("*").alias("_copies"))
-        .withColumn("_block", magnitude_block("_value"))
+        .withColumn("_block", magnitude_block("_value", finer=64))
     )
     group = Window.partitionBy(*keys)
     size, copies = F.col("_size"), F.col("_copies")
