@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.llm.documents import IDENTITY, identity, text_or_empty, with_findings
-from shelfprice.operators.joins import broadcast_if_few
+from shelfprice.operators import joins
 from shelfprice.workspace import materialize
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+_PLACEHOLDERS = (NUMBER, NAME, UNIT)
+_FILTER_CELLS = 1 << 22
 
 # English words that stand for a number.
 NUMBER_WORDS = """
@@ -59,11 +61,11 @@ class LeakPolicy:
     min_share: float = 0.6
 
 
-def _templates(texts: DataFrame, *keys: str) -> DataFrame:
-    """Two rows for each text, with its lower-cased ``words`` and a ``template`` as long as those.
+def _templates(texts: DataFrame, *keys: str, also_nameless: bool = False) -> DataFrame:
+    """A row for each reading of a text: its lower-cased ``words`` and a ``template`` as long.
 
-    Names are known by their capital, which a copy may have lost or gained. So a text is read once
-    with name placeholders and once without.
+    One reading has all placeholders, and one none. Names are known by their capital, which a copy
+    may have lost, so the benchmark gets a third that has all placeholders but those for names.
     """
     spaced = F.concat(F.lit(" "), F.array_join(F.regexp_extract_all("text", F.lit(_TOKEN), 0), " "))
     numbers = rf" (?:\p{{N}}\S*+|(?i:{_any_of(NUMBER_WORDS)})(?!\S))"
@@ -76,10 +78,11 @@ def _templates(texts: DataFrame, *keys: str) -> DataFrame:
     def tokens(text: Column | str) -> Column:
         return F.split(F.ltrim(F.lower(text)), " ")
 
+    readings = [tokens(named), F.col("words"), *[tokens("typed")] * also_nameless]
     return (
         texts.select(*keys, F.explode(F.array(spaced)).alias("spaced"))
         .select(*keys, tokens("spaced").alias("words"), typed.alias("typed"))
-        .select(*keys, "words", F.explode(F.array(tokens(named), tokens("typed"))).alias("template"))
+        .select(*keys, "words", F.explode(F.array(*readings)).alias("template"))
     )
 
 
@@ -91,7 +94,7 @@ def _any_of(words: list[str]) -> str:
 
 
 def _windows(templates: DataFrame, longest: int) -> DataFrame:
-    """Every window of ``width`` tokens, with its position ``at``, its ``hash`` and its ``values``."""
+    """Every window of ``width`` tokens, with its position ``at``, ``hash`` and ``values``."""
     at, width = F.col("at"), F.col("width")
     members = [F.when(width > step, F.get("template", at + step)) for step in range(longest)]
     return (
@@ -102,10 +105,14 @@ def _windows(templates: DataFrame, longest: int) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, policy: LeakPolicy) -> DataFrame:
-    """The windows of each distinct benchmark text, which is known by its hash, ``item``."""
+    """The windows of each distinct benchmark text, which is known by its hash, ``item``.
+
+    A window of almost nothing but placeholders would match every table of figures, so it is left
+    to the reading without them.
+    """
     items = benchmark.select(text_or_empty()).distinct().withColumn("item", F.xxhash64("text"))
     templates = (
-        _templates(items, "item")
+        _templates(items, "item", also_nameless=True)
         .where(F.size("template") >= policy.min_literals)
         .withColumn("width", F.least(F.size("template"), F.lit(policy.window)))
     )
@@ -119,10 +126,20 @@ def _item_windows(benchmark: DataFrame, policy: LeakPolicy) -> DataFrame:
             F.col("values").alias("item_values"),
             F.slice("template", F.col("at") + 1, F.col("width")).alias("kinds"),
         )
+        .where(F.size(F.filter("kinds", lambda kind: ~kind.isin(*_PLACEHOLDERS))) > 1)
         .distinct()
     )
 
 
+def _screened(windows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The windows that pass a Bloom filter of the wanted ones. Its number of cells is fixed."""
+    cell = F.pmod("hash", F.lit(_FILTER_CELLS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(hash >> {at} & 63))" for at in (30, 36, 42)))
+    cells = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("known"))
+    passes = (cell == F.col("cell")) & (bits.bitwiseAND(F.col("known")) == bits)
+    return windows.join(F.broadcast(cells), passes, "left_semi")
+
+
 def _matches(docs: DataFrame, benchmark: DataFrame, policy: LeakPolicy) -> DataFrame:
     """Every pair of a document's and an item's window with the same template."""
     wanted = materialize(_item_windows(benchmark, policy), "benchmark-windows")
@@ -130,7 +147,9 @@ def _matches(docs: DataFrame, benchmark: DataFrame, policy: LeakPolicy) -> DataF
     templates = _templates(docs.select(*identity(), text_or_empty()), *IDENTITY)
     templates = templates.withColumn("width", F.explode(F.lit(sorted(widths) or [policy.window])))
     windows = _windows(templates, policy.window).select(*IDENTITY, "at", "hash", "values")
-    return windows.join(broadcast_if_few(wanted, sum(widths.values())), "hash")
+    if sum(widths.values()) <= joins.BROADCAST_ROWS:
+        return windows.join(F.broadcast(wanted), "hash")
+    return _screened(windows, wanted).join(wanted, "hash")
 
 
 def _consistent(slots: Column) -> Column:
@@ -149,17 +168,20 @@ def _union(arrays: Column | str) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, policy: LeakPolicy = LeakPolicy()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, policy: LeakPolicy = LeakPolicy()
+) -> DataFrame:
     """One row for each document and benchmark text (``item_id``, ``text``) that it holds.
 
     ``coverage`` is the share of the item's tokens found, and ``reparameterised`` says that some
     were found with other values. Letter case, punctuation and spacing do not matter. Items with the
     same text are reported once, under their lowest ``item_id``. The benchmark's windows are
-    broadcast if they are few, and the corpus is then read once and not shuffled.
+    broadcast if they are few, and the corpus is then read once and not shuffled. Otherwise only
+    the windows that pass a Bloom filter are.
     """
     slots = F.filter(
         F.arrays_zip("kinds", "item_values", "values"),
-        lambda slot: slot["kinds"].isin(NUMBER, NAME, UNIT),
+        lambda slot: slot["kinds"].isin(*_PLACEHOLDERS),
     )
     covered = F.sequence("item_at", F.col("item_at") + F.size("kinds") - 1)
     pair = [*IDENTITY, "item", "item_tokens"]
@@ -220,5 +242,5 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, that ``flag_contaminated`` finds clean."""
     leaked = materialize(find_leaks(docs, benchmark, policy).select(*IDENTITY).distinct(), "leaks")
-    flagged = with_findings(docs, broadcast_if_few(leaked, leaked.count()))
+    flagged = with_findings(docs, joins.broadcast_if_few(leaked, leaked.count()))
     return flagged.where("found IS NULL").select("doc.*")

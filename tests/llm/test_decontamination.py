@@ -10,16 +10,22 @@ from tests.llm.corpora import ODD_TEXTS, Author, documents
 from tests.support import assert_same_rows, open_folder
 
 ITEMS = {"item_id": "bigint", "text": "string", "item": "string"}
-QUESTION = "{} walks {} {} to school and pays {} for lunch. If {} walks {} {} more than {}, how far is it?"
+QUESTION = (
+    "{} walks {} {} to school and pays {} for lunch. "
+    "If {} walks {} {} more than {}, how far is it?"
+)
 ORIGINAL = QUESTION.format("Ada", 3, "km", "$4", "Ben", 3, "km", "Ada")
 FIGURES = "1 1 2 3 5 8 13 21 34 55 89 144 233 377"
 BENCHMARK = [(7, ORIGINAL), (3, ORIGINAL), (4, "what colour is ripe spelt"), (5, FIGURES)]
-BENCHMARK += [(6, None), (8, ""), (9, "is it"), (None, "an item that nobody gave a number to at all")]
+BENCHMARK += [
+    (6, None), (8, ""), (9, "is it"), (None, "an item that nobody gave a number to at all")
+]
 
 # For each text: the item that it holds and whether with other values, or None if it is clean.
 CASES = {
     ORIGINAL: (3, False),
     ORIGINAL.upper().replace(" ", " ,\n"): (3, False),
+    ORIGINAL.lower().replace("3", "8"): (3, True),
     ORIGINAL.title(): (3, False),
     ORIGINAL.replace("lunch", "a hot dinner"): (3, False),
     QUESTION.format("Cleo", "1,200.5", "miles", "€9", "Dan", "1,200.5", "miles", "Cleo"): (3, True),
@@ -37,7 +43,9 @@ CASES = {
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
-def test_leaks_are_found_only_where_slots_are_filled_consistently(spark, monkeypatch, broadcast_rows):
+def test_leaks_are_found_only_where_slots_are_filled_consistently(
+    spark, monkeypatch, broadcast_rows
+):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     session, author = spark.newSession(), Author(11)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -49,7 +57,7 @@ def test_leaks_are_found_only_where_slots_are_filled_consistently(spark, monkeyp
     found = [(r.doc_id, r.contaminated, r.item_id, r.reparameterised) for r in flagged.collect()]
     assert_same_rows(found, [(n, bool(leak), *(leak or (None, False))) for n, (_, leak) in rows])
     plan = flagged._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and ("BroadcastHashJoin" in plan) == bool(broadcast_rows)
+    assert "Python" not in plan and ("BroadcastHashJoin [hash" in plan) == bool(broadcast_rows)
 
 
 def test_dropping_keeps_clean_rows_whole_and_empty_tables_do_no_harm(spark):
