@@ -77,7 +77,7 @@ def struct_array(**fields: np.ndarray | pa.Array) -> pa.Array:
 
 
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:
-    """For each position and the end, the next eight bytes as a little-endian number, zero-padded."""
+    """For each position and the end, the next eight bytes, zero-padded and little-endian."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
 

@@ -110,7 +110,9 @@ class ByteVocabulary:
         found += self._merge_short(pieces, (whole < 0) & short)
         for row in np.flatnonzero((whole < 0) & ~short):
             found.append(([row], np.array([self._merge_long(pieces[row].as_py())], np.int32)))
-        lists = [list_array(ids.ravel(), ids.shape[1] * np.arange(len(ids) + 1)) for _, ids in found]
+        lists = [
+            list_array(ids.ravel(), ids.shape[1] * np.arange(len(ids) + 1)) for _, ids in found
+        ]
         return pa.concat_arrays(lists).take(np.argsort(np.concatenate([rows for rows, _ in found])))
 
     def encode(self, pre_tokens: pa.Array) -> pa.Array:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.llm.arrays import HashArray, mix, offsets_of, ranges, run_offsets, struct_array
 from shelfprice.llm.documents import text_or_empty
-from shelfprice.llm.tasks import batch_function, map_batches, settle
+from shelfprice.llm.tasks import BATCH_BYTES, batch_function, map_batches, settle
 from shelfprice.llm.words import Words, count_words, languages_of, most_frequent
 
 UNDETERMINED = "und"
@@ -116,6 +116,8 @@ class LanguageIdentifier:
             docs.sparkSession,
             lambda texts: shared.value._identify(texts),
             "lang_pred string, score double",
+            # A batch needs memory for each of its words in each language.
+            min(BATCH_BYTES, 16 * BATCH_BYTES // len(self.languages)),
         )
         found = identify(F.make_valid_utf8(text_or_empty())).alias("found")
         return docs.select("doc_id", found).select("doc_id", "found.*")

@@ -35,8 +35,9 @@ FURNITURE_WORDS = set(
 )
 # Headings that announce furniture, in English, German, French and Spanish.
 FURNITURE_HEADING = re.compile(
-    r"[\W\d]*((reader )?comments?|responses|leave a (comment|reply)|related (articles|posts|stories)"
-    r"|advertisement|kommentare|anzeige|commentaires|publicité|comentarios|publicidad)[\W\d]*",
+    r"[\W\d]*((reader )?comments?|responses|leave a (comment|reply)|advertisement"
+    r"|related (articles|posts|stories)|kommentare|anzeige|commentaires|publicité"
+    r"|comentarios|publicidad)[\W\d]*",
     re.IGNORECASE,
 )
 _ARTICLE_WORDS = {"article", "content", "entry", "post", "story"}

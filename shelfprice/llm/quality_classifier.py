@@ -186,8 +186,8 @@ def fit_quality_classifier(
     centre = levels.mean(axis=0).astype(np.float32)
     shared = unlabelled.sparkSession.sparkContext.broadcast(levels)
     shard = F.pmod(F.xxhash64("features"), F.lit(math.ceil(n_unlabelled / _SHARD_ROWS)))
-    shards = unlabelled.groupBy(shard).agg(F.sort_array(F.collect_set("features")).alias("features"))
-    shards = settle(shards.select("features"), "unlabelled")
+    members = F.sort_array(F.collect_set("features")).alias("features")
+    shards = settle(unlabelled.groupBy(shard).agg(members).select("features"), "unlabelled")
 
     def improved(start: np.ndarray, rows: slice, prior: float | None) -> np.ndarray:
         def descend(own: np.ndarray) -> np.ndarray:

@@ -208,7 +208,9 @@ def _spans(segments: pa.Array, firsts: pa.Array, window: int) -> pa.Array:
     return list_array(spans, offsets_of(np.bincount(starts >> 32, minlength=len(segments))))
 
 
-def repeated_spans(docs: DataFrame, *, min_bytes: int = 100, shard_bytes: int = 1 << 20) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, *, min_bytes: int = 100, shard_bytes: int = 1 << 20
+) -> DataFrame:
     """For each document that has any, the ``spans`` (start, end) of bytes that are repeats.
 
     A byte is one if it lies in a string of ``min_bytes`` that also starts earlier: in a document
@@ -264,7 +266,8 @@ def remove_repeats(docs: DataFrame, **options: int) -> DataFrame:
     their hash, and rows equal in id and text are one document and each get its result. Other
     columns are ignored, and no rows give no rows.
     """
-    return with_findings(docs.select("doc_id", text_or_empty()), repeated_spans(docs, **options)).select(
+    texts = docs.select("doc_id", text_or_empty())
+    return with_findings(texts, repeated_spans(docs, **options)).select(
         "doc.doc_id",
         F.octet_length("doc.text").cast("long").alias("n_bytes"),
         F.coalesce("found.spans", F.array()).alias("spans"),

@@ -21,7 +21,7 @@ class Segmenter:
 
     @property
     def anchor_bytes(self) -> int:
-        """A power of two near a third of the window: seldom repeated, yet shared by many windows."""
+        """A power of two near a third of the window: seldom repeated, yet in many windows."""
         return 1 << max((self.window // 3).bit_length() - 1, 3)
 
     @property
@@ -33,7 +33,8 @@ class Segmenter:
         hashes, reach = words * 0x9E3779B97F4A7C15, 8
         while reach < self.anchor_bytes:
             first = hashes[:-reach]
-            hashes, reach = ((first ^ first >> 29) + 3 * hashes[reach:]) * 0xBF58476D1CE4E5B9, 2 * reach
+            hashes = ((first ^ first >> 29) + 3 * hashes[reach:]) * 0xBF58476D1CE4E5B9
+            reach *= 2
         return hashes
 
     def _anchor_positions(self, hashes: np.ndarray) -> np.ndarray:
@@ -53,10 +54,11 @@ class Segmenter:
         return np.bincount(same, minlength=len(starts)) > 0
 
     def cut(self, data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
-        """Each segment's text (``row``), ``anchor`` hash, ``start``, ``windows`` and anchor ``lead``.
+        """Each segment's text (``row``), ``anchor`` hash, ``start`` and number of ``windows``.
 
-        Periodic text would give a segment for each period. Equal neighbours are therefore folded
-        into the first, and ``covered`` counts their windows together with its own.
+        ``lead`` is the anchor's offset from the start. Periodic text would give a segment for each
+        period. Equal neighbours are therefore folded into the first, and ``covered`` counts their
+        windows together with its own.
         """
         words = eight_bytes_at(data)
         hashes = self._anchor_hashes(words)

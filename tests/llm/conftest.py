@@ -23,7 +23,9 @@ def tiktoken_encoder(ranks_path):
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
 
     def encoder(pattern: str = SPLIT_PATTERN):
-        encoding = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        encoding = tiktoken.Encoding(
+            "test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+        )
         return encoding.encode_ordinary
 
     return encoder

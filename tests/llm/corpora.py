@@ -39,7 +39,7 @@ class Author(random.Random):
 
 
 def documents(spark: SparkSession, rows) -> DataFrame:
-    """A table from (doc_id, text) or (doc_id, text, lang), with columns whose names get in the way."""
+    """A table from (doc_id, text) or (doc_id, text, lang), with ``CLASHING_NAMES`` added."""
     named = [{"lang": "en"} | dict(zip(_SCHEMA.names, row)) for row in rows]
     table = spark.createDataFrame(pa.Table.from_pylist(named, _SCHEMA)).coalesce(3)
     return table.select("*", *[F.lit("mine").alias(name) for name in CLASHING_NAMES])

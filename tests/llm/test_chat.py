@@ -17,7 +17,9 @@ def sha256(text: str) -> str:
 
 
 def test_adjacent_turns_of_a_role_merge_and_only_their_texts_are_trained(spark):
-    turns = [(1, 2, "assistant", "b</turn>"), (1, 0, "user", "1 < 2"), (1, 1, "assistant", "\U0001f34e")]
+    turns = [
+        (1, 2, "assistant", "b</turn>"), (1, 0, "user", "1 < 2"), (1, 1, "assistant", "\U0001f34e")
+    ]
     (row,) = chat.format_conversations(table(spark, TURNS, turns)).collect()
     assert row.formatted == (
         "<turn>user<text>1 < 2</turn>\n<turn>assistant<text>\U0001f34e<more>b<\\/turn></turn>\n"
@@ -28,7 +30,9 @@ def test_adjacent_turns_of_a_role_merge_and_only_their_texts_are_trained(spark):
 
 def test_any_turns_are_read_back_exactly_without_python(spark):
     draw = random.Random(1)
-    scraps = [chat.OPEN, chat.TEXT, chat.MORE, chat.CLOSE, "<", "\\", "turn>", "<\\more>", "é", "\n"]
+    scraps = [
+        chat.OPEN, chat.TEXT, chat.MORE, chat.CLOSE, "<", "\\", "turn>", "<\\more>", "é", "\n"
+    ]
     roles = ["user", "assistant", "assistant", "<text>", "", None]
 
     def turn(conv_id: int | None, numbers: int) -> tuple:
@@ -37,10 +41,14 @@ def test_any_turns_are_read_back_exactly_without_python(spark):
         return conv_id, number, draw.choice(roles), draw.choice([text, text, text, None])
 
     rows = [turn(conv_id, 4) for conv_id in [None, *range(40)] for _ in range(draw.randint(1, 7))]
-    rows += [*(turn(99, 300) for _ in range(600)), *rows[:9], (7, 9, "assistant", "long " * 300_000)]
+    rows += [
+        *(turn(99, 300) for _ in range(600)), *rows[:9], (7, 9, "assistant", "long " * 300_000)
+    ]
     expected = []
     for conv_id in {row[0] for row in rows}:
-        own = sorted((n is None, n, role or "", text or "") for c, n, role, text in rows if c == conv_id)
+        own = sorted(
+            (n is None, n, role or "", text or "") for c, n, role, text in rows if c == conv_id
+        )
         lines = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         loss = "".join(text for *_, role, text in own if role == "assistant")
         expected.append((conv_id, len(own), sha256(lines), len(loss), sha256(loss)))

@@ -28,10 +28,11 @@ LAYOUTS = {
     "furniture inside": f"""<article><header><h1>Title</h1><p>By someone</header><p>{ONE}
         <div class="inlineAd">{OTHER}</div><p>Yes.<span hidden>No.</span></p>{LINKS}
         <form><label>Mail</label><button>Go</button></form><p>{TWO}</article>""",
-    "page in a form": f"<form><div class=has-sidebar><nav>{LINKS}</nav><div>{STORY}</div></div></form>",
+    "page in a form": f"""<form><div class=has-sidebar><nav>{LINKS}</nav>
+        <div>{STORY}</div></div></form>""",
     "teaser": f"<div><article><p>{OTHER}</article></div><div>{STORY}</div>",
-    "nameless comments": f"<article>{STORY}</article><div><div><p>{RANT}</div><div><p>{RANT}</div></div>",
-    "nameless story and comments": f"<div>{STORY}</div><div>" + f"<div><b>Kim</b><p>{RANT}</div>" * 3,
+    "nameless comments": f"<article>{STORY}</article><div>" + f"<div><p>{RANT}</div>" * 2,
+    "nameless story": f"<div>{STORY}</div><div>" + f"<div><b>Kim</b><p>{RANT}</div>" * 3,
     "announced comments": f"<div>{STORY}<div><h3>2 Comments</h3><p>{RANT}</div></div>",
     "nested comments": f"<article class='post has-comments'>{STORY}<article><p>{RANT}</article>",
     "equal boxes": f"<div><div class=box>{STORY}</div><div class=box><p>{ONE}{LINKS}</div></div>",
@@ -49,7 +50,9 @@ def test_the_article_is_found_in_each_layout(layout):
 
 def test_a_short_article_is_not_lost_among_nameless_notices():
     notices = f"<div>{LINKS}</div>" + f"<div><p>{OTHER}</p></div>" * 3
-    assert main_text(f"{notices}<div><h1>Title</h1><p>All is well.</p></div>{notices}") == "Title All is well."
+    assert main_text(
+        f"{notices}<div><h1>Title</h1><p>All is well.</p></div>{notices}"
+    ) == "Title All is well."
 
 
 def test_references_are_decoded_once_and_inline_markup_adds_no_space():
@@ -77,8 +80,12 @@ def test_broken_markup_gives_tidy_text(scraps):
 def test_every_page_gives_one_row(spark):
     columns = {"page_id": "bigint", "url": "string", "html": "string", "text": "string"}
     long = " ".join([ONE] * 5000)
-    cases = [(1, "u", "<p>\U0001f34e", "\U0001f34e")] * 2 + [(None, None, None, ""), (2, "u", "", "")]
+    cases = [(1, "u", "<p>\U0001f34e", "\U0001f34e")] * 2 + [
+        (None, None, None, ""), (2, "u", "", "")
+    ]
     cases += [(3, "u", f"<nav>{LINKS}</nav>", ""), (4, "u", f"<p>{ONE}</p>" * 5000, long)]
     pages = table(spark, columns, [(*case[:3], "mine") for case in cases])
-    assert_same_rows(extract_main_text(pages), [(n, url, text, len(text)) for n, url, _, text in cases])
+    assert_same_rows(
+        extract_main_text(pages), [(n, url, text, len(text)) for n, url, _, text in cases]
+    )
     assert extract_main_text(table(spark, columns, [])).collect() == []

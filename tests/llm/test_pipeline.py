@@ -14,7 +14,9 @@ def write_folder(spark, folder, rows: list[tuple], items: list[tuple]) -> list[s
     return docs.columns
 
 
-def test_each_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, monkeypatch, tiktoken_encoder):
+def test_each_stage_takes_effect_and_clean_documents_pass(
+    spark, tmp_path, monkeypatch, tiktoken_encoder
+):
     author = Author(12)
     clean = dict(enumerate([*(author.prose(400) for _ in range(60)), author.prose(15_000)]))
     question, own = author.prose(30), author.prose(200)

@@ -45,7 +45,9 @@ def test_suffixes_are_sorted_and_their_common_prefixes_right(parts):
     text = b"".join(parts)
     data, order = np.frombuffer(text, np.uint8), sorted(range(len(text)), key=lambda at: text[at:])
     assert suffix_array(data).tolist() == order
-    shared = [len(os.path.commonprefix([text[a:], text[b:]])) for a, b in zip([len(text), *order], order)]
+    shared = [
+        len(os.path.commonprefix([text[a:], text[b:]])) for a, b in zip([len(text), *order], order)
+    ]
     assert permuted_common_prefixes(data, suffix_array(data))[order].tolist() == shared
 
 
@@ -65,7 +67,9 @@ def test_crowded_anchors_are_split_without_changing_the_result(spark, monkeypatc
 
     def watched(*arguments):
         segments = spread(*arguments)
-        loads.extend(row[1] for row in segments.groupBy("key").agg(F.sum(F.length("content"))).collect())
+        loads.extend(
+            row[1] for row in segments.groupBy("key").agg(F.sum(F.length("content"))).collect()
+        )
         return segments
 
     def noise() -> str:
@@ -86,7 +90,9 @@ def test_periodic_text_is_cut_into_few_segments():
 def test_trimming_keeps_whole_characters_and_all_columns(spark):
     passage = Author(10).prose(40)
     # The two pairs of letters share their last and their first byte.
-    rows = [(1, f"é{passage}é"), (2, f"1©{passage}è2"), (3, passage), (4, None), (5, ""), (6, "own")]
+    rows = [
+        (1, f"é{passage}é"), (2, f"1©{passage}è2"), (3, passage), (4, None), (5, ""), (6, "own")
+    ]
     docs = documents(spark, rows)
     trimmed = repeats.trim_repeats(docs)
     assert trimmed.columns == docs.columns

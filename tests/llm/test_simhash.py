@@ -35,7 +35,9 @@ def test_fingerprints_and_components_follow_their_definition(spark):
     texts = [base, base.upper(), f"{base} more", "two words", "TWO\twords", "ÉA b", "éA b"]
     rows = with_odd_rows([*texts, "a b c d", author.prose(200_000), author.prose(40)])
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
-    expected = [(n, f"{bits:016x}", name) for (n, bits), name in zip(prints, plain_components(prints))]
+    expected = [
+        (n, f"{bits:016x}", name) for (n, bits), name in zip(prints, plain_components(prints))
+    ]
     assert [name for _, _, name in expected[:7]] == [0, 0, 0, 3, 3, 5, 6]
     assert_same_rows(simhash.near_duplicates(documents(spark, rows)), expected)
 
@@ -47,11 +49,15 @@ def test_small_tiles_in_many_buckets_lose_no_link(spark, monkeypatch, radius):
     for _ in range(60):
         prints.append(draw.getrandbits(64))
         for _ in range(draw.randrange(20)):
-            prints.append(prints[-1] ^ sum(1 << b for b in draw.sample(range(64), draw.randint(0, 4))))
+            prints.append(
+                prints[-1] ^ sum(1 << b for b in draw.sample(range(64), draw.randint(0, 4)))
+            )
     prints += [prints[0] ^ sum(1 << bit for bit in draw.sample(range(64), 3)) for _ in range(400)]
     rows = list(zip(draw.sample(range(5000), len(prints)), prints))
     signed = [(doc_id, bits - (bits >> 63 << 64)) for doc_id, bits in rows]
-    grouped = simhash.group_fingerprints(table(spark, {"doc_id": "bigint", "bits": "bigint"}, signed), radius, 8)
+    grouped = simhash.group_fingerprints(
+        table(spark, {"doc_id": "bigint", "bits": "bigint"}, signed), radius, 8
+    )
     expected = zip([doc_id for doc_id, _ in rows], plain_components(rows, radius))
     assert_same_rows(grouped.select("doc_id", "component_id"), expected)
 
@@ -66,7 +72,9 @@ def test_tiles_of_distant_population_counts_are_not_paired(spark):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     first, second, third = (Author(seed).prose(500) for seed in range(3))
-    rows = [(5, first), (None, first), *[(n, first) for n in range(6, 300)], (1, second), (1, second)]
+    rows = [
+        (5, first), (None, first), *[(n, first) for n in range(6, 300)], (1, second), (1, second)
+    ]
     docs = documents(spark, [*rows, (None, third), (400, None), (401, "")])
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
