@@ -6,10 +6,12 @@ splits exactly as one scan of the whole text would. Chunks are stitched there, a
 pieces between its two seams. A text that fits into one chunk has no seam and is never shuffled.
 """
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import accumulate, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 import regex
@@ -84,6 +86,31 @@ def _own_pieces(text: str, lengths: list[int], start: int, end: int) -> list[str
     return [text[first:last] for first, last in pairwise(boundaries)]
 
 
+def _with_digests(vocabulary: ByteVocabulary, ids: pa.Array) -> dict:
+    packed = (row.values.to_numpy().astype("<u4") for row in ids)
+    decoded = vocabulary.decode(ids).to_pylist()
+    return {
+        "n_tokens": ids.value_lengths().cast(pa.int64()),
+        "ids_sha256": [hashlib.sha256(content).hexdigest() for content in packed],
+        "decoded_sha256": [hashlib.sha256(content).hexdigest() for content in decoded],
+        "ids": ids,
+    }
+
+
+class _Output(NamedTuple):
+    """The columns to make of whole texts' ids while a task holds them, and the result's schema."""
+
+    columns: Callable[[ByteVocabulary, pa.Array], dict]
+    schema: str
+
+
+_IDS = _Output(lambda _, ids: {"ids": ids}, "doc_id long, ids array<int>")
+_DIGESTS = _Output(
+    _with_digests,
+    "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, ids array<int>",
+)
+
+
 class Tokenizer:
     """A rank file and a split pattern, ready for use in a Spark session.
 
@@ -91,22 +118,31 @@ class Tokenizer:
     """
 
     def __init__(
-        self, spark: SparkSession, ranks_path: str | Path, pattern: str = SPLIT_PATTERN
+        self,
+        spark: SparkSession,
+        ranks_path: str | Path,
+        pattern: str = SPLIT_PATTERN,
+        *,
+        chunk_chars: int = 65_536,
+        overlap: int = 512,
     ) -> None:
-        self._spark = spark
+        if not 0 < overlap <= chunk_chars:
+            raise ValueError("overlap must be positive and at most chunk_chars")
+        self._spark, self._chunk_chars, self._overlap = spark, chunk_chars, overlap
         self._vocabulary = spark.sparkContext.broadcast(ByteVocabulary.from_file(ranks_path))
         self._pattern = regex.compile(pattern)
 
-    def _encode_single_chunks(self, texts: DataFrame) -> DataFrame:
+    def _encode_single_chunks(self, texts: DataFrame, output: _Output) -> DataFrame:
         vocabulary, pattern = self._vocabulary, self._pattern
 
         def encode(batch: pa.RecordBatch) -> Iterator[dict]:
             pieces = pa.array(list(map(pattern.findall, batch["text"].to_pylist())), _PIECES)
-            yield {"doc_id": batch["doc_id"], "ids": vocabulary.value.encode(pieces)}
+            ids = vocabulary.value.encode(pieces)
+            yield {"doc_id": batch["doc_id"], **output.columns(vocabulary.value, ids)}
 
-        return map_batches(texts.select("text", "doc_id"), encode, "doc_id long, ids array<int>")
+        return map_batches(texts.select("text", "doc_id"), encode, output.schema)
 
-    def _encode_stitched(self, chunks: DataFrame) -> DataFrame:
+    def _encode_stitched(self, chunks: DataFrame, output: _Output) -> DataFrame:
         vocabulary, keys = self._vocabulary, [*IDENTITY, "n_rows", "chunk"]
 
         def encode(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -115,29 +151,25 @@ class Tokenizer:
             pieces = pa.array(list(map(_own_pieces, texts, lengths, starts, ends)), _PIECES)
             yield {**{key: batch[key] for key in keys}, "ids": vocabulary.value.encode(pieces)}
 
+        def finish(batch: pa.RecordBatch) -> Iterator[dict]:
+            yield {"doc_id": batch["doc_id"], **output.columns(vocabulary.value, batch["ids"])}
+
         schema = "doc_id long, text_hash long, n_rows long, chunk long, ids array<int>"
-        return (
+        whole = (
             map_batches(chunks.select("text", "lengths", "start", "end", *keys), encode, schema)
             .groupBy(*IDENTITY, "n_rows")
             .agg(F.sort_array(F.collect_list(F.struct("chunk", "ids"))).alias("parts"))
             .select("doc_id", F.flatten("parts.ids").alias("ids"), "n_rows")
             .select("doc_id", "ids", F.explode(F.sequence(F.lit(1), "n_rows")))
-            .select("doc_id", "ids")
         )
+        return map_batches(whole.select("ids", "doc_id"), finish, output.schema)
 
-    def encode(self, docs: DataFrame, *, chunk_chars: int = 65_536, overlap: int = 512) -> DataFrame:
-        """Each row's ``doc_id`` and token ``ids``, equal to those of one scan of its whole text.
-
-        There are no special tokens. A null or empty text has no ids, and bytes that are not UTF-8
-        read as U+FFFD. A text with a pre-token that spans a whole overlap is cut again into larger
-        chunks. Null ids pass through, repeated rows are each returned, other columns are ignored,
-        and no rows give no rows.
-        """
-        if not 0 < overlap <= chunk_chars:
-            raise ValueError("overlap must be positive and at most chunk_chars")
+    def _encode(self, docs: DataFrame, output: _Output) -> DataFrame:
+        chunk_chars, overlap = self._chunk_chars, self._overlap
         texts = docs.select(F.make_valid_utf8(text_or_empty()).alias("text"), *identity())
         fits = F.octet_length("text") <= chunk_chars
-        encoded, waiting = [self._encode_single_chunks(texts.where(fits))], texts.where(~fits)
+        encoded = [self._encode_single_chunks(texts.where(fits), output)]
+        waiting = texts.where(~fits)
         while True:
             chunks = settle(_scan_chunks(waiting, self._pattern, chunk_chars, overlap), "chunks")
             seams = settle(_seams(chunks, chunk_chars), "seams")
@@ -145,13 +177,31 @@ class Tokenizer:
             if tally.get(True):
                 shares = broadcast_if_few(seams.where("stitched"), tally[True])
                 shared_out = lookup(chunks, shares, [*IDENTITY, "chunk"], "inner", nulls_match=True)
-                encoded.append(self._encode_stitched(shared_out))
+                encoded.append(self._encode_stitched(shared_out, output))
             if not tally.get(False):
                 return reduce(DataFrame.union, encoded)
             torn = seams.where("NOT stitched AND chunk = 0")
             waiting = lookup(waiting, torn, IDENTITY, "left_semi", nulls_match=True)
             chunk_chars, overlap = _RETRY_FACTOR * chunk_chars, _RETRY_FACTOR * overlap
 
+    def encode(self, docs: DataFrame) -> DataFrame:
+        """Each row's ``doc_id`` and token ``ids``, equal to those of one scan of its whole text.
+
+        There are no special tokens. A null or empty text has no ids, and bytes that are not UTF-8
+        read as U+FFFD. A text with a pre-token that spans a whole overlap is cut again into larger
+        chunks. Null ids pass through, repeated rows are each returned, other columns are ignored,
+        and no rows give no rows.
+        """
+        return self._encode(docs, _IDS)
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Encode and decode again: the rows of ``encode`` with ``n_tokens`` and two digests.
+
+        ``ids_sha256`` is that of the ids as little-endian 32-bit integers, and ``decoded_sha256``
+        that of the bytes which they decode to.
+        """
+        return self._encode(docs, _DIGESTS)
+
     def decode(self, ids: Column | str) -> Column:
         """The raw bytes of an array of ids, which need not end on a character. Null gives none."""
         vocabulary = self._vocabulary

@@ -1,10 +1,8 @@
 """The text operators, run with their usual settings over the tables of a data folder."""
 
-import hashlib
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,6 @@ from shelfprice.llm.quality_classifier import describe, fit_quality_classifier
 from shelfprice.llm.quality_rules import fit_quality_rules
 from shelfprice.llm.repeats import remove_repeats
 from shelfprice.llm.simhash import near_duplicates
-from shelfprice.llm.tasks import batch_function
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 QUALITY_THRESHOLD = 0.3
@@ -34,22 +31,6 @@ def multilingual_tokenizer(spark: SparkSession, folder: str | None = None) -> To
     return Tokenizer(spark, Path(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE))
 
 
-def with_token_digests(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Beside ``ids``: their number, their SHA-256 as 32-bit integers, and that of their bytes."""
-
-    def digests(lists: pa.Array) -> pa.Array:
-        rows = (row.values.to_numpy().astype("<u4") for row in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in rows], pa.string())
-
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        batch_function(encoded.sparkSession, digests, "string")("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
-        "ids",
-    )
-
-
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document passes the length, repetition and perplexity rules, and its measures."""
     docs = read_table(spark, sf_dir, "documents")
@@ -85,9 +66,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of what they decode to."""
-    tokenizer = multilingual_tokenizer(spark)
-    encoded = tokenizer.encode(read_table(spark, sf_dir, "documents"))
-    return with_token_digests(encoded, tokenizer).drop("ids")
+    docs = read_table(spark, sf_dir, "documents")
+    return multilingual_tokenizer(spark).round_trip(docs).drop("ids")
 
 
 def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:

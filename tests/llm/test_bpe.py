@@ -31,8 +31,9 @@ def test_stitched_chunks_give_the_ids_of_the_whole_text(spark, ranks_path, tikto
     draw, encode = random.Random(6), tiktoken_encoder(pattern)
     texts = ["".join(draw.choices(SCRAPS, k=size)) for size in range(120, 0, -1)]
     texts += ["x " + "7" * 300 + " y", "a" * 64, " " * 200 + "b", "<|endoftext|>", Author(1).prose(900)]
-    rows, tokenizer = with_odd_rows(texts), Tokenizer(spark, ranks_path, pattern)
-    encoded = tokenizer.encode(documents(spark, rows), chunk_chars=32, overlap=12)
+    rows = with_odd_rows(texts)
+    tokenizer = Tokenizer(spark, ranks_path, pattern, chunk_chars=32, overlap=12)
+    encoded = tokenizer.encode(documents(spark, rows))
     found = encoded.withColumn("decoded", tokenizer.decode("ids").cast("string"))
     assert_same_rows(found, [(doc_id, encode(text or ""), text or "") for doc_id, text in rows])
 
