@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.llm.decontamination import drop_contaminated
 from shelfprice.llm.quality_rules import fit_quality_rules
-from shelfprice.llm.queries import multilingual_tokenizer, read_table, with_token_digests
+from shelfprice.llm.queries import multilingual_tokenizer, read_table
 from shelfprice.llm.repeats import trim_repeats
 from shelfprice.llm.simhash import drop_near_duplicates
 from shelfprice.llm.tasks import settle
@@ -42,8 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with digests of them and of what they decode to."""
-    tokenizer = multilingual_tokenizer(spark)
-    return with_token_digests(tokenizer.encode(docs), tokenizer)
+    return multilingual_tokenizer(spark).round_trip(docs)
 
 
 STAGES = [
