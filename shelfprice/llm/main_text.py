@@ -233,8 +233,8 @@ def _heart(nodes: list[Node], sums: dict[Node, float], hold_headline: set[Node])
     return declared[best] if best in declared and _is_article(declared[best]) else best
 
 
-def _article_parts(nodes: list[Node], page_link_share: float) -> list[Node]:
-    """The heart, and those siblings of its path that continue it, in page order."""
+def _article_nodes(nodes: list[Node], page_link_share: float) -> list[Node]:
+    """All of the heart and of those siblings of its path that continue it, in page order."""
     densities = {node: composite_density(node, page_link_share) for node in nodes}
     sums = {node: sum(densities[child] for child in node.children) for node in nodes}
     hold_headline = _holders(nodes, lambda node: node.tag == "h1")
@@ -254,6 +254,10 @@ def _article_parts(nodes: list[Node], page_link_share: float) -> list[Node]:
         weighty = sums[sibling] >= _RIVAL_SHARE * sums[heart] and densities[sibling] >= threshold
         return weighty and not at_top and _is_plain_prose(sibling)
 
+    def is_insert(node: Node) -> bool:
+        linking = node.tag in ("div", "section") and node.link_chars > _RIVAL_SHARE * node.chars
+        return _is_link_list(node) or (linking and densities[node] < threshold)
+
     parts = [heart]
     for step in _path(heart):
         if step.parent is None or _is_article(step) or _is_main(step):
@@ -263,7 +267,7 @@ def _article_parts(nodes: list[Node], page_link_share: float) -> list[Node]:
         before = [sibling for sibling in siblings[:at] if continues(sibling, step)]
         after = [sibling for sibling in siblings[at + 1 :] if continues(sibling, step)]
         parts = before + parts + after
-    return parts
+    return [node for part in parts for node in _subtree(part, is_insert)]
 
 
 def main_text(html: str) -> str:
@@ -276,8 +280,7 @@ def main_text(html: str) -> str:
     page_link_share = body.link_chars / max(body.chars, 1)
     nodes = _without_furniture(parser.nodes)
     _add_up(nodes)
-    parts = _article_parts(nodes, page_link_share)
-    return " ".join(n.text for part in parts for n in _subtree(part, _is_link_list) if n.text)
+    return " ".join(node.text for node in _article_nodes(nodes, page_link_share) if node.text)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ LAYOUTS = {
         <div class=promo>{OTHER}</div><section><p>{TWO}</section></div>""",
     "furniture inside": f"""<article><header><h1>Title</h1><p>By someone</header><p>{ONE}
         <div class="inlineAd">{OTHER}</div><p>Yes.<span hidden>No.</span></p>{LINKS}
-        <form><label>Mail</label><button>Go</button></form><p>{TWO}</article>""",
+        <form><label>Mail</label><button>Go</button></form><p>{TWO}
+        <div>Offer: <a href=/buy>Buy now</a></div></article>""",
     "page in a form": f"""<form><div class=has-sidebar><nav>{LINKS}</nav>
         <div>{STORY}</div></div></form>""",
     "teaser": f"<div><article><p>{OTHER}</article></div><div>{STORY}</div>",
