@@ -77,6 +77,14 @@ def new_counters(table_bits: int) -> np.ndarray:
     return np.zeros(((1 << table_bits) + 256, 2), np.float32)
 
 
+def limit_counters(counters: np.ndarray) -> np.ndarray:
+    """The counters in 16 bits. Those of a fuller slot are scaled down and keep their ratio."""
+    limited, most = np.empty(counters.shape, np.uint16), np.iinfo(np.uint16).max
+    for part, target in zip(np.array_split(counters, 64), np.array_split(limited, 64)):
+        target[:] = np.rint(part * (most / np.maximum(np.maximum(*part.T), most))[:, None])
+    return limited
+
+
 @dataclass
 class ContextMixer:
     """The counters, and the gated weights and the probability map as one vector of parameters."""
@@ -95,9 +103,9 @@ class ContextMixer:
         """Logits, gates, bit prefixes and bits. A ``counted`` event does not predict itself."""
         slots, prefixes, bits = _locate(events, len(self.counters).bit_length() - 1)
         counts, bits = self.counters.take(slots, axis=0), bits.astype(np.float32)
-        zeros, ones = counts[..., 0], counts[..., 1]
+        zeros, ones = counts[..., 0].astype(np.float32), counts[..., 1].astype(np.float32)
         if counted:
-            zeros, ones = zeros - (1 - bits), ones - bits
+            zeros, ones = np.maximum(zeros - (1 - bits), 0), np.maximum(ones - bits, 0)
         seen = np.minimum(np.frexp(zeros[-2:] + ones[-2:])[1] + 1 >> 1, _CONFIDENCES - 1)
         gates = (seen[0] * _CONFIDENCES + seen[1]) * 8 + _POSITIONS
         return np.log((ones + 0.25) / (zeros + 0.25)), gates, prefixes, bits

@@ -15,14 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.llm.arrays import HashArray, list_array, offsets_of, struct_array
-from shelfprice.llm.context_mixing import ContextMixer, byte_events, counter_cells, new_counters
+from shelfprice.llm.context_mixing import (
+    ContextMixer,
+    byte_events,
+    counter_cells,
+    limit_counters,
+    new_counters,
+)
 from shelfprice.llm.documents import text_or_empty
 from shelfprice.llm.tasks import batch_function, count_keys, map_partitions, settle
 from shelfprice.llm.words import Words, count_words, most_frequent
 from shelfprice.operators.joins import lookup
 
 SMOOTHING = 0.1
-_SCORING_BYTES = 1 << 22
 _EVENTS_PER_COUNTER_TASK = 1_000_000
 _EVENTS_PER_LEARNER = 250_000
 _CELLS_PER_BLOCK = 1 << 16
@@ -66,7 +71,7 @@ def _fill_counters(events: DataFrame, n_events: int, table_bits: int) -> np.ndar
     schema = "first long, cells binary"
     tables = map_partitions(events.coalesce(1 + n_events // _EVENTS_PER_COUNTER_TASK), fill, schema)
     summed = map_partitions(tables.repartition("first"), lambda b: filled_blocks(added_up(b)), schema)
-    return added_up(summed.toArrow().to_batches()).reshape(-1, 2)
+    return limit_counters(added_up(summed.toArrow().to_batches()).reshape(-1, 2))
 
 
 def _train_mixer(
@@ -130,7 +135,7 @@ class LanguageModel:
             )
 
         schema = "bits double, n_bytes long, n_words long, log_counts double, rest array<string>"
-        measured = batch_function(docs.sparkSession, measure, schema, _SCORING_BYTES)
+        measured = batch_function(docs.sparkSession, measure, schema)
         rows = docs.select("doc_id", measured(text_or_empty()).alias("m")).select("doc_id", "m.*")
         return settle(rows.withColumn("row", F.monotonically_increasing_id()), "code-lengths")
 
@@ -175,7 +180,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Train on every byte of every ``text``. Without any, each bit has probability one half.
 
-    The counter table grows with the corpus up to ``2 ** max_table_bits`` slots of eight bytes, and
+    The counter table grows with the corpus up to ``2 ** max_table_bits`` slots of four bytes, and
     contexts share slots beyond that. Word counts are exact: those of ``max_common_words`` words are
     broadcast, and the others are joined.
     """

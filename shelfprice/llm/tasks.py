@@ -20,7 +20,7 @@ from shelfprice.workspace import materialize, scratch_path
 BATCH_BYTES = 1 << 21
 # What a row counts for beside its content, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 16
-_KEYS_HELD = 3_000_000
+_KEYS_HELD = 1_500_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _supplied = WeakSet()
@@ -59,6 +59,11 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
             settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def release_arrow_memory() -> None:
+    """Arrow holds on to freed memory, where NumPy and a worker's next task could not use it."""
+    pa.default_memory_pool().release_unused()
+
+
 def _row_sizes(column: pa.Array) -> np.ndarray:
     if pa.types.is_list(column.type):
         return 4 * column.value_lengths().fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
@@ -93,7 +98,12 @@ def map_partitions(
 ) -> DataFrame:
     """``mapInArrow`` for code of this library."""
     supply_library(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compute(batches)
+        release_arrow_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_batches(
@@ -107,7 +117,6 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in resized(batches, batch_bytes):
             yield from map(pa.record_batch, compute(batch))
-        pa.default_memory_pool().release_unused()
 
     return map_partitions(rows, run, schema)
 
@@ -149,6 +158,8 @@ def batch_function(
 
     def run(*columns: pa.Array) -> pa.Array:
         parts = _slices(columns[0], batch_bytes)
-        return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in parts])
+        results = [compute(*(column[rows] for column in columns)) for rows in parts]
+        release_arrow_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(run, schema)

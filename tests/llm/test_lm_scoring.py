@@ -9,7 +9,12 @@ import pytest
 
 from shelfprice.definitions import definition
 from shelfprice.llm.arrays import sigmoid
-from shelfprice.llm.context_mixing import ContextMixer, byte_events
+from shelfprice.llm.context_mixing import (
+    ContextMixer,
+    byte_events,
+    limit_counters,
+    new_counters,
+)
 from shelfprice.llm.lm_scoring import fit_language_model
 from shelfprice.llm.words import Words
 from tests.llm.corpora import ODD_TEXTS, Author, documents
@@ -54,6 +59,14 @@ def test_the_mixer_learns_in_training_and_goes_on_learning_within_a_text(model,
     assert bits_per_byte(mixer, " ".join([foreign] * 60))[0] > long + 0.5
 
 
+def test_counters_of_a_huge_corpus_keep_their_ratio_and_can_be_learned_from():
+    assert limit_counters(np.float32([[3e9, 1e9], [7, 2]])).tolist() == [[65535, 21845], [7, 2]]
+    mixer = ContextMixer.untrained(limit_counters(new_counters(16) + np.float32([1e12, 1])))
+    events, _ = byte_events(Words.of(pa.array(["a rare surprise"])))
+    mixer.learn(events, np.ones(len(events)))
+    assert np.isfinite(mixer.parameters).all()
+
+
 def test_scores_cover_odd_rows_and_the_baseline_is_exact_beyond_the_broadcast(spark, model):
     unseen = [Author(600).prose(200_000), "NEVER seen É é", TRAINING[0][1].upper()]
     rows = [*TRAINING, *enumerate(unseen, start=200)]
