@@ -39,7 +39,9 @@ def _scan_chunks(texts: DataFrame, pattern: regex.Pattern, size: int, overlap: i
 
     def cut(batch: pa.RecordBatch) -> Iterator[dict]:
         for row, text in enumerate(batch["text"].to_pylist()):
-            chunks = [text[at : at + size + overlap + _LOOKAHEAD] for at in range(0, len(text), size)]
+            chunks = [
+                text[at : at + size + overlap + _LOOKAHEAD] for at in range(0, len(text), size)
+            ]
             keys = {key: pa.repeat(batch[key][row], len(chunks)) for key in IDENTITY}
             yield {"text": chunks, "chunk": list(range(len(chunks))), **keys}
 
@@ -205,4 +207,5 @@ class Tokenizer:
     def decode(self, ids: Column | str) -> Column:
         """The raw bytes of an array of ids, which need not end on a character. Null gives none."""
         vocabulary = self._vocabulary
-        return batch_function(self._spark, lambda rows: vocabulary.value.decode(rows), "binary")(ids)
+        decode = batch_function(self._spark, lambda rows: vocabulary.value.decode(rows), "binary")
+        return decode(ids)

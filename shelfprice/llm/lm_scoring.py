@@ -70,7 +70,9 @@ def _fill_counters(events: DataFrame, n_events: int, table_bits: int) -> np.ndar
 
     schema = "first long, cells binary"
     tables = map_partitions(events.coalesce(1 + n_events // _EVENTS_PER_COUNTER_TASK), fill, schema)
-    summed = map_partitions(tables.repartition("first"), lambda b: filled_blocks(added_up(b)), schema)
+    summed = map_partitions(
+        tables.repartition("first"), lambda b: filled_blocks(added_up(b)), schema
+    )
     return limit_counters(added_up(summed.toArrow().to_batches()).reshape(-1, 2))
 
 
@@ -86,7 +88,9 @@ def _train_mixer(
 
     def learn(dealt: pa.Table) -> pa.Table:
         dealt, mixer = dealt.sort_by("turn"), ContextMixer.untrained(counters.value)
-        evidence = mixer.learn(dealt["event"].to_numpy().view(np.uint64), dealt["weight"].to_numpy())
+        evidence = mixer.learn(
+            dealt["event"].to_numpy().view(np.uint64), dealt["weight"].to_numpy()
+        )
         return pa.table({"at": np.arange(len(evidence)), "value": mixer.parameters, "n": evidence})
 
     portions = F.ceil(F.col("n") / heaviest)
@@ -151,8 +155,9 @@ class LanguageModel:
         rows = self._measure(docs)
         # Decimals add up to the same sum in any order.
         raised = F.log10(F.col("n") / SMOOTHING + 1).cast("decimal(18, 13)")
+        rare_words = rows.select("row", F.explode("rest").alias("word"))
         rest = (
-            lookup(rows.select("row", F.explode("rest").alias("word")), self.word_counts, ["word"], "inner")
+            lookup(rare_words, self.word_counts, ["word"], "inner")
             .groupBy("row")
             .agg(F.count("*").alias("n_rare"), F.sum(raised).cast("double").alias("raised"))
         )

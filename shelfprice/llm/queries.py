@@ -32,7 +32,7 @@ def multilingual_tokenizer(spark: SparkSession, folder: str | None = None) -> To
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each document passes the length, repetition and perplexity rules, and its measures."""
+    """Each document's measures, and whether it passes the rules of length and perplexity."""
     docs = read_table(spark, sf_dir, "documents")
     return fit_quality_rules(docs).judge(docs)
 

@@ -171,8 +171,8 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, radius: int
     rows = materialize(_fingerprints(docs, shingle_words), "fingerprints")
     documents = rows.groupBy(*IDENTITY, "bits").agg(F.count("*").alias("n_rows"))
     precedence = F.struct(F.isnull("doc_id").alias("nameless"), *IDENTITY, "n_rows")
-    keepers = group_fingerprints(documents, radius).groupBy("root").agg(F.min(precedence).alias("k"))
-    keepers = materialize(keepers.select("k.*"), "keepers")
+    groups = group_fingerprints(documents, radius).groupBy("root")
+    keepers = materialize(groups.agg(F.min(precedence).alias("best")).select("best.*"), "keepers")
     kept = with_findings(docs, keepers)
     single = kept.where("found.n_rows = 1").select("doc.*")
     if keepers.where("n_rows > 1").isEmpty():

@@ -121,7 +121,9 @@ def map_batches(
     return map_partitions(rows, run, schema)
 
 
-def count_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], name: str) -> DataFrame:
+def count_keys(
+    rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], name: str
+) -> DataFrame:
     """How often (``n``) each integer occurs that ``keys_of`` finds in the batches.
 
     Tasks merge the counts of many batches before they hand them to Spark's aggregation.

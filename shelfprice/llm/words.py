@@ -1,4 +1,4 @@
-"""Splitting texts into words, which are runs of anything but ASCII white space, and counting them."""
+"""Finding and counting words, which are runs of anything but ASCII white space."""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass

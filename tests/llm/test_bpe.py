@@ -27,10 +27,14 @@ def test_short_and_long_pieces_merge_as_in_tiktoken(ranks_path, tiktoken_encoder
 
 
 @pytest.mark.parametrize("pattern", [SPLIT_PATTERN, DIGITS_IN_THREES])
-def test_stitched_chunks_give_the_ids_of_the_whole_text(spark, ranks_path, tiktoken_encoder, pattern):
+def test_stitched_chunks_give_the_ids_of_the_whole_text(
+    spark, ranks_path, tiktoken_encoder, pattern
+):
     draw, encode = random.Random(6), tiktoken_encoder(pattern)
     texts = ["".join(draw.choices(SCRAPS, k=size)) for size in range(120, 0, -1)]
-    texts += ["x " + "7" * 300 + " y", "a" * 64, " " * 200 + "b", "<|endoftext|>", Author(1).prose(900)]
+    texts += [
+        "x " + "7" * 300 + " y", "a" * 64, " " * 200 + "b", "<|endoftext|>", Author(1).prose(900)
+    ]
     rows = with_odd_rows(texts)
     tokenizer = Tokenizer(spark, ranks_path, pattern, chunk_chars=32, overlap=12)
     encoded = tokenizer.encode(documents(spark, rows))
@@ -40,13 +44,16 @@ def test_stitched_chunks_give_the_ids_of_the_whole_text(spark, ranks_path, tikto
 
 def test_a_very_long_text_and_an_empty_table(spark, ranks_path, tiktoken_encoder):
     tokenizer, text = Tokenizer(spark, ranks_path), Author(7, "ru").prose(200_000)
-    assert tokenizer.encode(documents(spark, [(1, text)])).collect() == [(1, tiktoken_encoder()(text))]
+    assert tokenizer.encode(
+        documents(spark, [(1, text)])
+    ).collect() == [(1, tiktoken_encoder()(text))]
     assert tokenizer.encode(documents(spark, [])).collect() == []
 
 
 def test_sample_digests_are_those_of_tiktoken(spark, folders, tiktoken_encoder):
     encode, expected = tiktoken_encoder(), []
-    for doc_id, text in open_folder(folders["sample"]).sql("SELECT doc_id, text FROM documents").fetchall():
+    texts = open_folder(folders["sample"]).sql("SELECT doc_id, text FROM documents").fetchall()
+    for doc_id, text in texts:
         ids = encode(text)
         contents = (struct.pack(f"<{len(ids)}I", *ids), text.encode())
         expected.append((doc_id, len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)))

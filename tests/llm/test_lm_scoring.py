@@ -75,7 +75,9 @@ def test_scores_cover_odd_rows_and_the_baseline_is_exact_beyond_the_broadcast(sp
     database.register("documents", pa.table(list(zip(*rows)), ["doc_id", "text"]))
     database.execute("CREATE VIEW training AS FROM documents WHERE doc_id < 200")
     expected = sorted(database.sql(definition("unigram_scores")).fetchall())
-    assert_same_rows([row[:5] for row in scored], [*expected, expected[0], (None, *expected[0][1:])])
+    assert_same_rows(
+        [row[:5] for row in scored], [*expected, expected[0], (None, *expected[0][1:])]
+    )
     assert all(-math.inf < row.score < 0 for row in scored)
     assert len({row.score for row in scored if row.doc_id in (0, 202, None)}) == 1
 
