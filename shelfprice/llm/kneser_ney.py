@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfprice.llm.arrays import HashArray, mix, offsets_of, sums
-from shelfprice.llm.tasks import count_keys, settle
+from shelfprice.llm.tasks import count_keys, release_arrow_memory, settle
 from shelfprice.llm.words import Words, count_floors, count_words, languages_of, most_frequent
 
 START, END, RARE, _FIRST_WORD = range(4)
@@ -53,7 +53,9 @@ class Lexicon:
         known = pa.array(self.languages, pa.string())
         return pc.index_in(languages, known).fill_null(len(known)).to_numpy().astype(np.int64)
 
-    def read(self, words: Words, languages: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    def read(
+        self, words: Words, languages: np.ndarray, order: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """An n-gram for each word and each text's end, and each text's bits for its rare words."""
         spoken = np.repeat(languages, words.counts)
         entries = self.entries[mix(words.hashes()[words.ids] + spoken.view(np.uint64))]
@@ -96,14 +98,15 @@ class KneserNeyModel:
 def _fit_lexicon(texts: DataFrame, common_share: float, max_words: int) -> Lexicon:
     counted = settle(count_words(texts), "word-counts")
     totals = dict(languages_of(counted))
+    number = F.array_position(F.lit(list(totals)).cast("array<string>"), F.col("lang")) - 1
     stored = (
         most_frequent(counted.where("n > 1"), ["lang"], max_words // max(len(totals), 1))
-        .select("lang", F.xxhash64("word").alias("hash"), "n")
+        .select(number.cast("short").alias("language"), F.xxhash64("word").alias("hash"), "n")
         .toArrow()
-        .sort_by("hash")
     )
-    spoken = pc.index_in(stored["lang"], pa.array(list(totals), pa.string())).to_numpy()
-    counts = stored["n"].to_numpy()
+    spoken, hashes, counts = (column.to_numpy() for column in stored.columns)
+    del stored
+    release_arrow_memory()
     tokens = np.full(len(counts) + 1, RARE, np.int16)
     rare_totals, sizes = np.ones(len(totals) + 1), np.full(len(totals) + 1, 2)
     for language, total in enumerate(totals.values()):
@@ -111,7 +114,7 @@ def _fit_lexicon(texts: DataFrame, common_share: float, max_words: int) -> Lexic
         tokens[common] = _FIRST_WORD + np.arange(len(common))
         rare_totals[language] += total - counts[common].sum()
         sizes[language] += len(common)
-    keys = mix(stored["hash"].to_numpy() + spoken)
+    keys = mix(hashes + spoken)
     entries = HashArray(keys, np.arange(len(keys), dtype=np.int32), len(keys))
     counts = np.append(counts, 1).astype(np.float32)
     return Lexicon(list(totals), entries, tokens, counts, rare_totals, sizes)
