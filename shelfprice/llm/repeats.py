@@ -6,8 +6,8 @@
    million copies cost the later steps no more than one.
 3. Segments are dealt into shards by anchor, which brings all equal windows together. An anchor
    with too many segments is lengthened until they fit.
-4. Each shard's suffix array and common prefixes group equal windows and name the first of each
-   group. All other windows of the fetched segments are repeats.
+4. Where segments share an anchor, their shard's suffix array and common prefixes group equal
+   windows and name the first of each group. All windows but the first ones are repeats.
 
 Hashes only choose shards. Equality is always decided on the bytes.
 """
@@ -17,6 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -192,6 +193,20 @@ def _first_windows(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     )
 
 
+def _firsts(
+    batches: Iterator[pa.RecordBatch], window: int, shard_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """The first windows of each shard. A segment that is alone under its key has no rival."""
+    for shard in _shards(batches, shard_bytes):
+        sizes = np.diff(run_offsets(shard["key"].to_numpy()))
+        contested = np.repeat(sizes > 1, sizes)
+        alone = shard.filter(~contested)
+        windows = pc.binary_length(alone["content"]).to_numpy() - (window - 1)
+        yield alone.select([*IDENTITY, "start"]).append_column("covered", windows)
+        if contested.any():
+            yield _first_windows(shard.filter(contested), window)
+
+
 def _spans(segments: pa.Array, firsts: pa.Array, window: int) -> pa.Array:
     """The maximal byte ranges under the windows that are in ``segments`` but not in ``firsts``."""
 
@@ -224,7 +239,7 @@ def repeated_spans(
     segments = _spread(_fetch(texts, candidates, min_bytes), segmenter, shard_bytes)
     firsts = map_partitions(
         segments.drop("lead").repartition("key").sortWithinPartitions("key"),
-        lambda batches: (_first_windows(s, min_bytes) for s in _shards(batches, shard_bytes)),
+        lambda batches: _firsts(batches, min_bytes, shard_bytes),
         f"{_DOCUMENT}, start int, covered int",
     )
     runs = F.collect_list(F.struct("start", "covered")).alias("firsts")
