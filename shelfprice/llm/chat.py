@@ -15,6 +15,7 @@ from shelfprice.llm.documents import text_or_empty
 
 OPEN, TEXT, MORE, CLOSE = "<turn>", "<text>", "<more>", "</turn>\n"
 _REST_OF_MARKER = r"(?=\\*(?:turn|text|more|/turn)>)"
+_PAGE = 512
 
 
 def escape(text: Column) -> Column:
@@ -127,10 +128,18 @@ def read_turns(formatted: Column) -> Column:
 def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing between the spans."""
 
-    def masked(span: Column) -> Column:
-        return unescape(F.substr(formatted, span["start"] + 1, span["length"]))
+    def masked(pages: Column, span: Column) -> Column:
+        first, skipped = F.floor(span["start"] / _PAGE), span["start"] % _PAGE
+        count = F.ceil((skipped + span["length"]) / _PAGE)
+        text = F.array_join(F.slice(pages, (first + 1).cast("int"), count.cast("int")), "")
+        return unescape(F.substr(text, skipped + 1, span["length"]))
 
-    return F.array_join(F.transform(loss_spans, masked), "")
+    def all_masked(pages: Column) -> Column:
+        return F.array_join(F.transform(loss_spans, lambda span: masked(pages, span)), "")
+
+    # Finding a code point means counting from the start, so the text is cut into pages, once.
+    paged = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PAGE}}}"), 0)
+    return F.transform(F.array(paged), all_masked)[0]
 
 
 def audit_conversations(sections: DataFrame) -> DataFrame:

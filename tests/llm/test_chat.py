@@ -61,5 +61,12 @@ def test_any_turns_are_read_back_exactly_without_python(spark):
     assert "Python" not in audit._jdf.queryExecution().executedPlan().toString()
 
 
+def test_thousands_of_rows_with_one_turn_number_are_all_kept(spark):
+    texts = [f"{n:05} \U0001f34e " * 30 for n in range(6000)]
+    turns = table(spark, TURNS, [(1, 0, "assistant", text) for text in texts])
+    (row,) = chat.audit_conversations(chat.format_conversations(turns)).collect()
+    assert (row.n_turns, row.n_blocks, row.loss_sha256) == (6000, 1, sha256("".join(texts)))
+
+
 def test_no_turns_give_no_rows(spark):
     assert chat.audit_conversations(chat.format_conversations(table(spark, TURNS, []))).isEmpty()
