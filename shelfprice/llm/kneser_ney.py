@@ -58,7 +58,7 @@ class Lexicon:
     ) -> tuple[np.ndarray, np.ndarray]:
         """An n-gram for each word and each text's end, and each text's bits for its rare words."""
         spoken = np.repeat(languages, words.counts)
-        entries = self.entries[mix(words.hashes()[words.ids] + spoken.view(np.uint64))]
+        entries = self.entries[mix(words.hashes[words.ids] + spoken.view(np.uint64))]
         tokens = self.tokens[entries]
         rare_bits = np.log2(self.rare_totals[spoken] / self.counts[entries]) * (tokens == RARE)
         tokens = np.insert(tokens, words.offsets[1:], END).astype(np.int64)

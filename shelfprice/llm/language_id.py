@@ -80,7 +80,7 @@ class LanguageIdentifier:
     def _word_gains(self, words: Words) -> np.ndarray:
         unseen = np.arange(len(words.vocabulary))
         shape = (len(self.languages), len(unseen))
-        gains = self.profiles[_WHOLE_WORD].mean_gains(words.hashes(), unseen, shape)
+        gains = self.profiles[_WHOLE_WORD].mean_gains(words.hashes, unseen, shape)
         for size in range(len(self.profiles) - 1, 0, -1):
             unseen = unseen[~gains[:, unseen].any(axis=0)]
             hashes, origins = _ngrams(words.vocabulary.take(unseen), size)
@@ -133,7 +133,7 @@ def _count_features(word_counts: DataFrame, longest: int) -> DataFrame:
             weights = np.bincount(runs.ids, np.repeat(own["n"].to_numpy(), runs.counts))
             for size in range(longest + 1):
                 if size == _WHOLE_WORD:
-                    hashes, origins = runs.hashes(), np.arange(len(weights))
+                    hashes, origins = runs.hashes, np.arange(len(weights))
                 else:
                     hashes, origins = _ngrams(runs.vocabulary, size)
                 distinct = pa.array(hashes.view(np.int64)).dictionary_encode()

@@ -128,7 +128,7 @@ class LanguageModel:
         def measure(texts: pa.Array) -> pa.Array:
             words = _lower_words(texts)
             bits, n_bytes = ContextMixer(counters.value, parameters).code_lengths(words)
-            counts = common.value[words.hashes()]
+            counts = common.value[words.hashes]
             rest = words.vocabulary.take(words.ids[counts[words.ids] == 0])
             return struct_array(
                 bits=bits,

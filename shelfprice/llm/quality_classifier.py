@@ -54,7 +54,7 @@ def _features(texts: pa.Array) -> pa.Array:
         sums(~changes(places), words.offsets),
         sums(~changes(np.sort(places)), words.offsets),
     ]
-    buckets = (words.hashes() % _WORD_BUCKETS).view(np.int64)[words.ids]
+    buckets = (words.hashes % _WORD_BUCKETS).view(np.int64)[words.ids]
     of_words = np.column_stack([_histograms(buckets, words.offsets, _WORD_BUCKETS), *shapes])
     shares = [
         _histograms(data, offsets, 256) / np.maximum(np.diff(offsets), 1)[:, None],

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import repeat
 
 import numpy as np
@@ -54,6 +55,7 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
+    @cached_property
     def hashes(self) -> np.ndarray:
         """The XXH64 of each word of the vocabulary."""
         return xxh64(self.vocabulary)

@@ -112,6 +112,14 @@ def test_bands_reject_on_both_sides_and_odd_rows_are_measured(spark):
     assert_same_rows(kept.select("doc_id"), [row[:1] for row in judged if row.kept])
 
 
+def test_a_text_that_makes_up_most_of_its_language_costs_no_document_its_place(spark):
+    author = Author(2)
+    texts = [author.prose(200) for _ in range(100)]
+    texts += [texts[0]] * 100 + [f"{texts[0]} {n % 5}" for n in range(100)]
+    docs = documents(spark, enumerate(texts))
+    assert fit_quality_rules(docs).keep(docs).count() == len(texts)
+
+
 def test_rules_fitted_on_nothing_give_no_rows_and_no_bands(spark):
     rules = fit_quality_rules(documents(spark, []))
     assert rules.judge(documents(spark, [])).collect() == []
