@@ -131,6 +131,11 @@ def _item_windows(benchmark: DataFrame, policy: LeakPolicy) -> DataFrame:
     )
 
 
+def _covered() -> Column:
+    """The positions of an item's tokens that one of its windows covers."""
+    return F.sequence("item_at", F.col("item_at") + F.size("kinds") - 1)
+
+
 def _screened(windows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The windows that pass a Bloom filter of the wanted ones. Its number of cells is fixed."""
     cell = F.pmod("hash", F.lit(_FILTER_CELLS))
@@ -140,16 +145,54 @@ def _screened(windows: DataFrame, wanted: DataFrame) -> DataFrame:
     return windows.join(F.broadcast(cells), passes, "left_semi")
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, policy: LeakPolicy) -> DataFrame:
-    """Every pair of a document's and an item's window with the same template."""
-    wanted = materialize(_item_windows(benchmark, policy), "benchmark-windows")
+def _with_seeds(wanted: DataFrame, policy: LeakPolicy) -> DataFrame:
+    """Mark each item's rarer windows as ``seed``, so that every leak of it matches at least one.
+
+    The others are those that it shares with the most items, as far as they together cover too few
+    of its tokens to be a leak.
+    """
+    holders = wanted.groupBy("hash").agg(F.count_distinct("item").alias("holders"))
+    counted = joins.lookup(wanted, holders, ["hash"])
+    needed = F.least(F.lit(policy.min_tokens), F.floor(policy.min_share * F.col("item_tokens")))
+    commonest_first = F.sort_array(F.collect_list("holders"), asc=False)
+    limits = (
+        counted.select("item", "item_tokens", "holders", F.explode(_covered()).alias("token"))
+        .groupBy("item", "item_tokens", "token")
+        .agg(F.max("holders").alias("holders"))
+        .groupBy("item", "item_tokens")
+        .agg(F.get(commonest_first, needed.cast("int") - 1).alias("most_holders"))
+        .drop("item_tokens")
+    )
+    seed = F.coalesce(F.col("holders") <= F.col("most_holders"), F.lit(True))
+    return joins.lookup(counted, limits, ["item"]).select(*wanted.columns, seed.alias("seed"))
+
+
+def _hits(docs: DataFrame, wanted: DataFrame, policy: LeakPolicy) -> DataFrame:
+    """The windows of the documents whose template occurs in the benchmark."""
     widths = dict(wanted.groupBy(F.size("kinds")).count().collect())
     templates = _templates(docs.select(*identity(), text_or_empty()), *IDENTITY)
     templates = templates.withColumn("width", F.explode(F.lit(sorted(widths) or [policy.window])))
     windows = _windows(templates, policy.window).select(*IDENTITY, "at", "hash", "values")
+    hashes = wanted.select("hash").distinct()
     if sum(widths.values()) <= joins.BROADCAST_ROWS:
-        return windows.join(F.broadcast(wanted), "hash")
-    return _screened(windows, wanted).join(wanted, "hash")
+        return windows.join(F.broadcast(hashes), "hash", "left_semi")
+    return joins.lookup(_screened(windows, hashes), hashes, ["hash"], "left_semi")
+
+
+def matching_windows(docs: DataFrame, benchmark: DataFrame, policy: LeakPolicy) -> DataFrame:
+    """The pairs of windows with the same template, for each document and item that may be a leak.
+
+    Seeds pair documents with items, and the other windows are looked up for those pairs alone. A
+    stock phrase that many items and many documents hold therefore never multiplies the two.
+    """
+    wanted = materialize(_item_windows(benchmark, policy), "benchmark-windows")
+    hits = materialize(_hits(docs, wanted, policy), "hits")
+    wanted = materialize(_with_seeds(wanted, policy), "benchmark-seeds")
+    seeded = joins.lookup(hits, wanted.where("seed"), ["hash"], "inner")
+    suspects = seeded.select(*IDENTITY, "item").distinct()
+    phrases = joins.lookup(suspects, wanted.where("NOT seed"), ["item"], "inner")
+    confirmed = joins.lookup(phrases, hits, [*IDENTITY, "hash"], "inner", nulls_match=True)
+    return seeded.unionByName(confirmed)
 
 
 def _consistent(slots: Column) -> Column:
@@ -175,18 +218,17 @@ def find_leaks(
 
     ``coverage`` is the share of the item's tokens found, and ``reparameterised`` says that some
     were found with other values. Letter case, punctuation and spacing do not matter. Items with the
-    same text are reported once, under their lowest ``item_id``. The benchmark's windows are
-    broadcast if they are few, and the corpus is then read once and not shuffled. Otherwise only
-    the windows that pass a Bloom filter are.
+    same text are reported once, under their lowest ``item_id``. The benchmark's hashes are
+    broadcast if they are few, and the corpus is then read once and only its hits are shuffled.
+    Otherwise the windows that pass a Bloom filter are.
     """
     slots = F.filter(
         F.arrays_zip("kinds", "item_values", "values"),
         lambda slot: slot["kinds"].isin(*_PLACEHOLDERS),
     )
-    covered = F.sequence("item_at", F.col("item_at") + F.size("kinds") - 1)
-    pair = [*IDENTITY, "item", "item_tokens"]
+    covered, pair = _covered(), [*IDENTITY, "item", "item_tokens"]
     alignments = (
-        _matches(docs, benchmark, policy)
+        matching_windows(docs, benchmark, policy)
         .groupBy(*pair, (F.col("at") - F.col("item_at")).alias("offset"))
         .agg(
             _union(slots).alias("slots"),
@@ -206,7 +248,8 @@ def find_leaks(
         .where((F.col("n") >= policy.min_tokens) | (F.col("coverage") >= policy.min_share))
     )
     names = benchmark.groupBy(F.xxhash64(text_or_empty()).alias("item"))
-    return leaks.join(names.agg(F.min("item_id").alias("item_id")), "item").select(
+    names = names.agg(F.min("item_id").alias("item_id"))
+    return joins.lookup(leaks, names, ["item"]).select(
         *IDENTITY, "item_id", "coverage", F.expr("n > n_verbatim AS reparameterised")
     )
 

@@ -2,7 +2,14 @@
 
 import pytest
 
-from shelfprice.llm.decontamination import drop_contaminated, flag_contaminated
+from shelfprice.llm import decontamination
+from shelfprice.llm.decontamination import (
+    LeakPolicy,
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+    matching_windows,
+)
 from shelfprice.llm.queries import benchmark_leaks
 from shelfprice.operators import joins
 from tests.chains import table
@@ -46,6 +53,13 @@ CASES = {
 def test_leaks_are_found_only_where_slots_are_filled_consistently(
     spark, monkeypatch, broadcast_rows
 ):
+    steps = []
+
+    def recorded(rows, label, materialize=decontamination.materialize):
+        steps.append(rows)
+        return materialize(rows, label)
+
+    monkeypatch.setattr(decontamination, "materialize", recorded)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     session, author = spark.newSession(), Author(11)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -56,10 +70,37 @@ def test_leaks_are_found_only_where_slots_are_filled_consistently(
     flagged = flag_contaminated(docs, table(session, ITEMS, BENCHMARK))
     found = [(r.doc_id, r.contaminated, r.item_id, r.reparameterised) for r in flagged.collect()]
     assert_same_rows(found, [(n, bool(leak), *(leak or (None, False))) for n, (_, leak) in rows])
-    plan = flagged._jdf.queryExecution().executedPlan().toString()
+    plans = (step._jdf.queryExecution().executedPlan() for step in [*steps, flagged])
+    plan = "".join(part.toString() for part in plans)
     assert "Python" not in plan and ("BroadcastHashJoin [hash" in plan) == bool(broadcast_rows)
 
 
+def plain_leaks(texts: list[list[str]], items: list[list[str]]) -> list[tuple]:
+    leaks = []
+    for doc_id, text in enumerate(texts):
+        windows = {tuple(text[at : at + 8]) for at in range(len(text) - 7)}
+        for item_id, item in enumerate(items):
+            starts = [at for at in range(len(item) - 7) if tuple(item[at : at + 8]) in windows]
+            found = len({at + step for at in starts for step in range(8)})
+            if found >= 13 or found / len(item) >= 0.6:
+                leaks.append((doc_id, item_id, found / len(item)))
+    return leaks
+
+
+def test_a_stock_phrase_counts_towards_a_leak_but_pairs_no_document_with_every_item(spark):
+    author = Author(13, "ru")
+    phrase = author.words(11)
+    items = [phrase + author.words(10 + n % 15) for n in range(100)]
+    items += [phrase + author.words(3), items[0][:15] + author.words(9)]
+    texts = [author.words(20) + phrase + author.words(20) for _ in range(300)]
+    texts += [author.words(5) + item[: 11 + n % 12] for n, item in enumerate(items[:36])]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    benchmark = table(spark, ITEMS, list(enumerate(map(" ".join, items))))
+    leaks = find_leaks(docs, benchmark).select("doc_id", "item_id", "coverage")
+    assert_same_rows(leaks, plain_leaks(texts, items))
+    assert matching_windows(docs, benchmark, LeakPolicy()).count() < len(texts) * len(items) / 4
+
+
 def test_dropping_keeps_clean_rows_whole_and_empty_tables_do_no_harm(spark):
     docs = documents(spark, [(1, ORIGINAL), (1, "clean"), (2, None), (2, None)])
     kept = drop_contaminated(docs, table(spark, ITEMS, BENCHMARK))
