@@ -21,7 +21,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfprice.llm.arrays import bytes_of, eight_bytes_at, list_array, mix, sigmoid
+from shelfprice.llm.arrays import (
+    bytes_of,
+    eight_bytes_at,
+    list_array,
+    mix,
+    offsets_of,
+    sigmoid,
+    sums,
+)
 from shelfprice.llm.words import Words
 
 ORDERS = (1, 2, 4, 6)
@@ -35,9 +43,9 @@ _GATES = 8 * _CONFIDENCES**2
 _WEIGHTS = _GATES * len(ORDERS)
 _KNOTS = 25
 _EVENTS_PER_UPDATE = 512
-_EVENTS_AT_ONCE = 1024
+_EVENTS_AT_ONCE = 2048
 _BYTES_PER_UPDATE = 128
-_TEXTS_AT_ONCE = 32
+_TEXTS_AT_ONCE = 64
 _MIXER_RATE, _MAP_RATE, _TEXT_RATE, _LARGEST_TEXT_STEP = 0.05, 0.02, 2e-4, 0.02
 
 
@@ -85,6 +93,20 @@ def limit_counters(counters: np.ndarray) -> np.ndarray:
     return limited
 
 
+def _code_and_adapt(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The bits for one stretch of each text. The texts' ``weights`` then learn from it in place."""
+    odds_against = inputs[0] * -weights[0]
+    odds_against -= inputs[1] * weights[1]
+    np.exp(np.minimum(odds_against, 60, out=odds_against), out=odds_against)
+    surprises = 1 + odds_against
+    errors = np.divide(odds_against, surprises, out=odds_against)
+    steps = _TEXT_RATE * np.vecdot(inputs, errors)
+    weights[..., 0] += steps.clip(-_LARGEST_TEXT_STEP, _LARGEST_TEXT_STEP)
+    # The product of eight fits into a double, which saves seven logarithms.
+    products = surprises.reshape(len(surprises), 8, -1).astype(np.float64).prod(axis=1)
+    return np.log2(products).sum(axis=1)
+
+
 @dataclass
 class ContextMixer:
     """The counters, and the gated weights and the probability map as one vector of parameters."""
@@ -157,22 +179,19 @@ class ContextMixer:
         """Each text's bits and bytes. It starts from the trained state, so others do not matter."""
         events, offsets = byte_events(words)
         events = pa.array(events).dictionary_encode()
-        numbers, opinions = events.indices.to_numpy(), self._opinions(events.dictionary.to_numpy())
-        sizes = np.diff(offsets)
-        longest_first, bits = np.argsort(-sizes), np.zeros(len(sizes))
-        for first in range(0, len(sizes), _TEXTS_AT_ONCE):
-            texts = longest_first[first : first + _TEXTS_AT_ONCE]
-            weights = np.zeros((2, len(texts), 1), np.float32)
-            weights[0] = 1
-            for at in range(0, sizes[texts[0]], _BYTES_PER_UPDATE):
-                texts, steps = texts[sizes[texts] > at], at + np.arange(_BYTES_PER_UPDATE)
-                rows = numbers.take(offsets[texts, None] + steps, mode="clip")
-                rows[steps >= sizes[texts, None]] = -1
-                inputs = opinions.take(rows, axis=1).reshape(2, len(texts), -1)
-                weights = weights[:, : len(texts)]
-                odds_against = np.exp(np.minimum((inputs * -weights).sum(axis=0), 60))
-                bits[texts] += np.log2(1 + odds_against).sum(axis=1)
-                pull = (inputs * (odds_against / (1 + odds_against))).sum(axis=2, keepdims=True)
-                weights += np.clip(_TEXT_RATE * pull, -_LARGEST_TEXT_STEP, _LARGEST_TEXT_STEP)
+        opinions, sizes = self._opinions(events.dictionary.to_numpy()), np.diff(offsets)
+        blanks = -sizes % _BYTES_PER_UPDATE
+        stretches = np.insert(events.indices.to_numpy(), np.repeat(offsets[1:], blanks), -1)
+        stretches = stretches.reshape(-1, _BYTES_PER_UPDATE)
+        lengths, longest_first = (sizes + blanks) // _BYTES_PER_UPDATE, np.argsort(-sizes)
+        firsts = offsets_of(lengths)[longest_first]
+        weights, bits = np.zeros((2, len(sizes), 1), np.float32), np.zeros(len(stretches))
+        weights[0] = 1
+        for step, unfinished in enumerate(len(sizes) - np.bincount(lengths).cumsum()):
+            for at in range(0, unfinished, _TEXTS_AT_ONCE):
+                texts = slice(at, min(at + _TEXTS_AT_ONCE, unfinished))
+                rows = firsts[texts] + step
+                inputs = opinions.take(stretches[rows], axis=1).reshape(2, len(rows), -1)
+                bits[rows] = _code_and_adapt(inputs, weights[:, texts])
         # The blanks that fill up a text's last stretch have cost exactly one bit each.
-        return bits - 8 * (-sizes % _BYTES_PER_UPDATE), sizes
+        return sums(bits, offsets_of(lengths)) - 8 * blanks, sizes
