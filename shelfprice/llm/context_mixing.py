@@ -15,13 +15,15 @@ Steps 1 to 3 depend only on an "event": a byte with its history, packed into 64
 events, and each is worked out once however often it occurs.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from shelfprice.llm.arrays import (
+    HashArray,
     bytes_of,
     eight_bytes_at,
     list_array,
@@ -109,10 +111,15 @@ def _code_and_adapt(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ContextMixer:
-    """The counters, and the gated weights and the probability map as one vector of parameters."""
+    """The counters, and the gated weights and the probability map as one vector of parameters.
+
+    A trained mixer may be given ``common_events``. It works them out once for all the texts that
+    it scores, which changes no score.
+    """
 
     counters: np.ndarray
     parameters: np.ndarray
+    common_events: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
 
     @classmethod
     def untrained(cls, counters: np.ndarray) -> "ContextMixer":
@@ -175,11 +182,24 @@ class ContextMixer:
             opinions[:, at : at + len(part)] = both.transpose(0, 2, 1)
         return opinions
 
+    @cached_property
+    def _common_opinions(self) -> tuple[HashArray, np.ndarray]:
+        numbers = np.arange(len(self.common_events), dtype=np.int32)
+        return HashArray(mix(self.common_events), numbers, -1), self._opinions(self.common_events)
+
+    def _recalled_opinions(self, events: np.ndarray) -> np.ndarray:
+        """The same as ``_opinions``, but those of common events are looked up."""
+        numbers, known = self._common_opinions
+        found = numbers[mix(events)]
+        opinions, rare = known.take(np.append(found, -1), axis=1), np.flatnonzero(found < 0)
+        opinions[:, rare] = self._opinions(events[rare])[:, :-1]
+        return opinions
+
     def code_lengths(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each text's bits and bytes. It starts from the trained state, so others do not matter."""
         events, offsets = byte_events(words)
         events = pa.array(events).dictionary_encode()
-        opinions, sizes = self._opinions(events.dictionary.to_numpy()), np.diff(offsets)
+        opinions, sizes = self._recalled_opinions(events.dictionary.to_numpy()), np.diff(offsets)
         blanks = -sizes % _BYTES_PER_UPDATE
         stretches = np.insert(events.indices.to_numpy(), np.repeat(offsets[1:], blanks), -1)
         stretches = stretches.reshape(-1, _BYTES_PER_UPDATE)

@@ -31,6 +31,7 @@ SMOOTHING = 0.1
 _EVENTS_PER_COUNTER_TASK = 1_000_000
 _EVENTS_PER_LEARNER = 250_000
 _CELLS_PER_BLOCK = 1 << 16
+_COMMON_EVENTS, _EVENT_SHARDS = 1 << 19, 1 << 10
 
 
 def _lower_words(texts: pa.Array) -> Words:
@@ -109,12 +110,18 @@ def _train_mixer(
     return averaged.toArrow().sort_by("at")["value"].to_numpy()
 
 
+def _common_events(events: DataFrame) -> np.ndarray:
+    """The most frequent events of each shard, at most ``_COMMON_EVENTS`` in all."""
+    sharded = events.withColumn("shard", F.pmod(F.xxhash64("event"), F.lit(_EVENT_SHARDS)))
+    common = most_frequent(sharded, ["shard"], _COMMON_EVENTS // _EVENT_SHARDS)
+    return common.select("event").toArrow()["event"].to_numpy().view(np.uint64)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained context mixer, and the word counts of the same training texts."""
 
-    counters: Broadcast[np.ndarray]
-    parameters: np.ndarray
+    mixer: Broadcast[ContextMixer]
     word_counts: DataFrame
     common_counts: Broadcast[HashArray]
     n_texts: int
@@ -123,11 +130,11 @@ class LanguageModel:
 
     def _measure(self, docs: DataFrame) -> DataFrame:
         """Everything that needs no join. ``rest`` lists the words that are not among the common."""
-        counters, parameters, common = self.counters, self.parameters, self.common_counts
+        mixer, common = self.mixer, self.common_counts
 
         def measure(texts: pa.Array) -> pa.Array:
             words = _lower_words(texts)
-            bits, n_bytes = ContextMixer(counters.value, parameters).code_lengths(words)
+            bits, n_bytes = mixer.value.code_lengths(words)
             counts = common.value[words.hashes]
             rest = words.vocabulary.take(words.ids[counts[words.ids] == 0])
             return struct_array(
@@ -204,10 +211,10 @@ def fit_language_model(
     counters, parameters = context.broadcast(table), ContextMixer.untrained(table).parameters
     if n_events:
         parameters = _train_mixer(events, n_events, n_bytes, counters)
+    counters.destroy()
     n_texts = texts.count()
     return LanguageModel(
-        counters,
-        parameters,
+        context.broadcast(ContextMixer(table, parameters, _common_events(events))),
         counted.select("word", "n"),
         context.broadcast(common),
         n_texts,

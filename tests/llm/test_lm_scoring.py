@@ -41,7 +41,7 @@ def test_events_hold_the_word_so_far_and_nothing_of_another_text():
 
 
 def test_the_next_byte_has_a_proper_distribution(model):
-    mixer = ContextMixer(model.counters.value, model.parameters)
+    mixer = model.mixer.value
     for history in (b"", b"n th", b"\x07\x07\x07\x07"):
         events = np.uint64(int.from_bytes(history, "big") << 8) | np.arange(256, dtype=np.uint64)
         refined = mixer._opinions(events)[0, :-1]
@@ -49,7 +49,7 @@ def test_the_next_byte_has_a_proper_distribution(model):
 
 
 def test_the_mixer_learns_in_training_and_goes_on_learning_within_a_text(model, monkeypatch):
-    mixer, prose = ContextMixer(model.counters.value, model.parameters), Author(500).prose(400)
+    mixer, prose = model.mixer.value, Author(500).prose(400)
     foreign = Author(500, "de").prose(20)
     own, short, long = bits_per_byte(mixer, prose, foreign, " ".join([foreign] * 60))
     assert own < bits_per_byte(ContextMixer.untrained(mixer.counters), prose)[0] < 3
@@ -59,6 +59,27 @@ def test_the_mixer_learns_in_training_and_goes_on_learning_within_a_text(model,
     assert bits_per_byte(mixer, " ".join([foreign] * 60))[0] > long + 0.5
 
 
+def plain_code_length(mixer: ContextMixer, text: str) -> float:
+    opinions = mixer._opinions(byte_events(Words.of(pa.array([text])))[0])[:, :-1]
+    weights, bits = np.array([1.0, 0.0]), 0.0
+    for at in range(0, opinions.shape[1], 128):
+        inputs = opinions[:, at : at + 128].reshape(2, -1)
+        probabilities = sigmoid(weights @ inputs)
+        bits -= np.log2(probabilities).sum()
+        weights += np.clip(2e-4 * inputs @ (1 - probabilities), -0.02, 0.02)
+    return bits
+
+
+def test_batches_and_common_events_give_the_bits_of_one_text_at_a_time(model):
+    mixer = model.mixer.value
+    texts = [Author(n, "de" if n % 3 else "en").prose(n * 7 % 300) for n in range(80)]
+    texts += ["x" * size for size in (126, 127, 128)]
+    events, _ = byte_events(words := Words.of(pa.array(texts)))
+    assert 0 < np.isin(events, mixer.common_events).mean() < 1
+    expected = [plain_code_length(mixer, text) for text in texts]
+    assert mixer.code_lengths(words)[0] == pytest.approx(expected, rel=1e-5)
+
+
 def test_counters_of_a_huge_corpus_keep_their_ratio_and_can_be_learned_from():
     assert limit_counters(np.float32([[3e9, 1e9], [7, 2]])).tolist() == [[65535, 21845], [7, 2]]
     mixer = ContextMixer.untrained(limit_counters(new_counters(16) + np.float32([1e12, 1])))
