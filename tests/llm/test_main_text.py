@@ -51,9 +51,8 @@ def test_the_article_is_found_in_each_layout(layout):
 
 def test_a_short_article_is_not_lost_among_nameless_notices():
     notices = f"<div>{LINKS}</div>" + f"<div><p>{OTHER}</p></div>" * 3
-    assert main_text(
-        f"{notices}<div><h1>Title</h1><p>All is well.</p></div>{notices}"
-    ) == "Title All is well."
+    html = f"{notices}<div><h1>Title</h1><p>All is well.</p></div>{notices}"
+    assert main_text(html) == "Title All is well."
 
 
 def test_references_are_decoded_once_and_inline_markup_adds_no_space():

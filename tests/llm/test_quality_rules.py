@@ -127,9 +127,8 @@ def test_rules_fitted_on_nothing_give_no_rows_and_no_bands(spark):
 
 
 def test_sample_keeps_good_documents_and_rejects_most_junk(spark, folders):
-    found, database = by_id(
-        quality_verdicts(spark, folders["sample"])
-    ), open_folder(folders["sample"])
+    found = by_id(quality_verdicts(spark, folders["sample"]))
+    database = open_folder(folders["sample"])
     expected = database.sql(definition("text_measures")).fetchall()
     assert_same_rows([row[:7] for row in found.values()], expected)
     labels = database.sql("SELECT doc_id, quality FROM labels").fetchall()
