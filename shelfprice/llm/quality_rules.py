@@ -4,9 +4,9 @@ Gibberish and text strewn with symbols surprise a language model more than prose
 and boilerplate surprise it less. Each language gets a band around its median perplexity. The band
 is wider for short texts, whose perplexity varies more by chance.
 
-The model comes to expect a text that the corpus holds very often. Such a group of copies counts
-once when the bands are set, and its low perplexity is not held against it: copies are for
-deduplication to remove, which keeps one.
+A model would come to expect a text that the corpus holds often. Exact and verified near copies
+therefore count once, in the model and in the bands. Every document is held to both ends of its
+band, however many copies it has.
 """
 
 from dataclasses import dataclass
@@ -18,11 +18,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.llm.arrays import mix, owners, struct_array, sums
+from shelfprice.llm.arrays import owners, struct_array, sums
+from shelfprice.llm.copies import distinct_texts, mark_originals
 from shelfprice.llm.documents import text_or_empty
 from shelfprice.llm.kneser_ney import KneserNeyModel, fit_kneser_ney
-from shelfprice.llm.tasks import batch_function
-from shelfprice.llm.words import Words, most_frequent
+from shelfprice.llm.tasks import batch_function, settle
+from shelfprice.llm.words import Words
 from shelfprice.workspace import materialize
 
 SYMBOLS = "[#*$%&|<>]"
@@ -31,8 +32,6 @@ _VERDICT = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n
     highest_perplexity double"""
 # The standard deviation of a normal distribution, in median absolute deviations.
 _NORMAL_SPREAD = 1.4826
-_MANY_COPIES = 10
-_MAX_COPIED_TEXTS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -61,18 +60,6 @@ def _numbered(keys: np.ndarray) -> np.ndarray:
     return pa.array(keys).dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
-def _signatures(words: Words) -> np.ndarray:
-    """Two MinHashes of each text's word pairs in one number, which most near copies share."""
-    hashes, filled = words.hashes[words.ids], words.counts > 0
-    before, starts = np.roll(hashes, 1), words.offsets[:-1][filled]
-    before[starts] = 0
-    pairs, signatures = 3 * before + hashes, np.zeros(len(filled), np.uint64)
-    for _ in range(2):
-        pairs = mix(pairs)
-        signatures[filled] += np.minimum.reduceat(pairs, starts)
-    return signatures.view(np.int64)
-
-
 def _duplicate_lines(texts: pa.Array) -> np.ndarray:
     split = pc.split_pattern(texts, "\n")
     lines = Words.among(split, pc.not_equal(pc.ascii_trim_whitespace(split.flatten()), ""))
@@ -96,16 +83,12 @@ def _repeated_words(words: Words) -> np.ndarray:
 
 @dataclass(frozen=True)
 class QualityRules:
-    """A language model with each language's median entropy and its spread for a single word.
-
-    ``copied`` holds the signatures of the texts that the model was counted from most often.
-    """
+    """A language model with each language's median entropy and its spread for a single word."""
 
     policy: QualityPolicy
     model: Broadcast[KneserNeyModel]
     centres: np.ndarray
     spreads: np.ndarray
-    copied: np.ndarray
 
     def _judge(self, texts: pa.Array, lang: pa.Array) -> pa.Array:
         policy, model, words = self.policy, self.model.value, Words.of(texts)
@@ -117,7 +100,6 @@ class QualityRules:
         reach = policy.deviations * self.spreads[languages] / policy.certainty(n_words)
         lowest = self.centres[languages] - np.maximum(reach, np.log2(policy.min_ratio_below))
         highest = self.centres[languages] + np.maximum(reach, np.log2(policy.min_ratio_above))
-        too_plain = (entropy < lowest) & ~np.isin(_signatures(words), self.copied)
         unbanded = np.isnan(lowest)
         return struct_array(
             n_words=n_words,
@@ -126,7 +108,7 @@ class QualityRules:
             n_dup_lines=_duplicate_lines(texts),
             n_repeat_words=n_repeat_words,
             base_failed=base_failed,
-            kept=~(base_failed | too_plain | (entropy > highest)),
+            kept=~(base_failed | (entropy < lowest) | (entropy > highest)),
             perplexity=pa.array(2**entropy, mask=unbanded),
             lowest_perplexity=pa.array(2**lowest, mask=unbanded),
             highest_perplexity=pa.array(2**highest, mask=unbanded),
@@ -158,8 +140,9 @@ class QualityRules:
 
 
 def fit_quality_rules(docs: DataFrame, policy: QualityPolicy = QualityPolicy()) -> QualityRules:
-    """Count the language models over all of ``docs``, and set the bands from all of its texts."""
-    texts = docs.select(text_or_empty(), text_or_empty("lang"))
+    """Count the language models and set the bands from all of ``docs``, with copies taken once."""
+    texts = mark_originals(settle(distinct_texts(docs), "texts"))
+    texts = texts.where("original").select("text", "lang")
     fitted = fit_kneser_ney(texts)
     model = docs.sparkSession.sparkContext.broadcast(fitted)
 
@@ -167,20 +150,13 @@ def fit_quality_rules(docs: DataFrame, policy: QualityPolicy = QualityPolicy())
         words, languages = Words.of(text), model.value.lexicon.number(lang)
         return struct_array(
             language=languages,
-            signature=_signatures(words),
             entropy=pa.array(model.value.entropy(words, languages), mask=words.counts == 0),
             certainty=policy.certainty(words.counts),
         )
 
-    schema = "language long, signature long, entropy double, certainty double"
+    schema = "language long, entropy double, certainty double"
     measured = texts.select(batch_function(docs.sparkSession, measure, schema)(*texts).alias("m"))
-    groups = measured.select("m.*").groupBy("language", "signature")
-    means = [F.avg(name).alias(name) for name in ("entropy", "certainty")]
-    measured = materialize(groups.agg(F.count("*").alias("n"), *means), "entropies")
-    measured = measured.where("entropy IS NOT NULL")
-    room = _MAX_COPIED_TEXTS // max(len(fitted.lexicon.languages), 1)
-    copied = most_frequent(measured.where(F.col("n") >= _MANY_COPIES), ["language"], room)
-    copied = copied.select("signature").toArrow()["signature"].to_numpy()
+    measured = materialize(measured.select("m.*"), "entropies").where("entropy IS NOT NULL")
     # A median keeps a count for each distinct value, so rounding bounds its state.
     medians = measured.groupBy("language").agg(F.median(F.round("entropy", 2)).alias("centre"))
     deviation = F.round(F.abs(F.col("entropy") - F.col("centre")) * F.col("certainty"), 2)
@@ -188,4 +164,4 @@ def fit_quality_rules(docs: DataFrame, policy: QualityPolicy = QualityPolicy())
     centres, spreads = np.full((2, len(fitted.lexicon.languages) + 1), np.nan)
     for language, centre, spread in bands.agg(F.median(deviation)).collect():
         centres[language], spreads[language] = centre, _NORMAL_SPREAD * spread
-    return QualityRules(policy, model, centres, spreads, copied)
+    return QualityRules(policy, model, centres, spreads)

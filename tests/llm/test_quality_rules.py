@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from shelfprice.definitions import definition
-from shelfprice.llm import kneser_ney
+from shelfprice.llm import copies, kneser_ney
 from shelfprice.llm.quality_rules import fit_quality_rules
 from shelfprice.llm.queries import quality_verdicts
 from shelfprice.llm.words import Words
@@ -120,6 +120,29 @@ def test_a_text_that_makes_up_most_of_its_language_costs_no_document_its_place(s
     assert fit_quality_rules(docs).keep(docs).count() == len(texts)
 
 
+def test_boilerplate_is_rejected_however_many_copies_it_has(spark):
+    author = Author(3)
+    texts = [author.prose(200) for _ in range(150)]
+    texts += [" ".join(f"| | {word}" for word in author.words(100)) for _ in range(20)]
+    boilerplate = " ".join(f"| | {word}" for word in dict.fromkeys(author.words(60)))
+
+    def verdicts(times: int) -> dict:
+        docs = documents(spark, enumerate([*texts, *[boilerplate] * times]))
+        return by_id(fit_quality_rules(docs).judge(docs))
+
+    once, often = verdicts(1), verdicts(10)
+    assert [(often[n].base_failed, often[n].kept) for n in range(170, 180)] == [(False, False)] * 10
+    assert_same_rows([often[n] for n in once], list(once.values()))
+
+
+def test_texts_that_share_a_band_are_copies_only_if_they_are_alike(spark, monkeypatch):
+    monkeypatch.setattr(copies, "_bands", lambda texts: pa.array([[0]] * len(texts)))
+    one, other = Author(4).prose(100), Author(5).prose(100)
+    rows = [(0, one, "en"), (1, other, "en"), (2, one, "de"), (3, one, "de"), (4, f"{one} x", "de")]
+    marked = copies.mark_originals(copies.distinct_texts(documents(spark, rows)))
+    assert sorted(row.lang for row in marked.collect() if row.original) == ["de", "en", "en"]
+
+
 def test_rules_fitted_on_nothing_give_no_rows_and_no_bands(spark):
     rules = fit_quality_rules(documents(spark, []))
     assert rules.judge(documents(spark, [])).collect() == []
