@@ -42,6 +42,11 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(changes(values)), len(values))
 
 
+def numbered(keys: np.ndarray) -> np.ndarray:
+    """Number the distinct keys in order of first appearance."""
+    return pa.array(keys).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * logits)

@@ -1,208 +1,227 @@
 """An interpolated, modified Kneser-Ney word model for each language, counted by Spark.
 
 See Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1998).
-A language's common words are tokens of their own. The others share one token and pay in addition
-for their share of it. That keeps the n-gram counts far smaller than the corpus, and keeps the model
-from learning single documents by heart, which matters because it judges the texts it was counted
-from. The finished model is a few sorted hash arrays of bounded size.
+Every n-gram of every word is counted under a hash, in as many shards as the corpus needs. Such a
+model knows its own texts by heart, gibberish included, so it can judge a text with that text's
+counts left out.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.llm.arrays import HashArray, mix, offsets_of, sums
-from shelfprice.llm.tasks import count_keys, release_arrow_memory, settle
-from shelfprice.llm.words import Words, count_floors, count_words, languages_of, most_frequent
+from shelfprice.llm.arrays import HashArray, mix, numbered, offsets_of, owners, run_offsets, sums
+from shelfprice.llm.shards import PIECES, consult, count_parts, pack, shard_of, unpack
+from shelfprice.llm.tasks import BATCH_BYTES, map_batches, settle
+from shelfprice.llm.words import Words, xxh64
 
-START, END, RARE, _FIRST_WORD = range(4)
-# An n-gram is one integer: its language, then up to four tokens, the predicted one lowest.
-TOKEN_BITS = 12
-_TOKENS = 1 << TOKEN_BITS
-_LANGUAGE_SHIFT = 4 * TOKEN_BITS
+START, END = 0, 1
+# The low three bits of a stored key select one of five counts. For a sequence of words they are its
+# own count, how many words follow it once, twice and more often, and the sum of those last counts.
+# For a language and size, they are how many n-grams have the counts 1 to 4 and more.
+_FIELDS, _FIELD_BITS = 5, np.uint64(7)
 
 
-def _last_tokens(size: int) -> int:
-    """The mask that shortens an n-gram to ``size`` tokens."""
-    return (-1 << _LANGUAGE_SHIFT) | (_TOKENS**size - 1)
+def _grams(batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """A column for each word and each text's end: language, token, and the tokens before it."""
+    words = Words.of(batch["text"])
+    offsets = offsets_of(words.counts + 1)
+    grams = np.empty((order + 1, offsets[-1]), np.uint64)
+    grams[0] = np.repeat(mix(xxh64(batch["lang"])), words.counts + 1)
+    grams[1] = np.insert(words.hashes[words.ids], words.offsets[1:], END)
+    for row in range(2, order + 1):
+        grams[row] = np.roll(grams[row - 1], 1)
+        grams[row, offsets[:-1]] = START
+    return grams, offsets
 
 
-@dataclass(frozen=True)
-class Lexicon:
-    """Turns words into n-grams of tokens.
+def _keys(languages: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return reduce(lambda keys, token: mix(keys + token), tokens, languages) & ~_FIELD_BITS
+
+
+def _tally_keys(languages: np.ndarray, size: int) -> np.ndarray:
+    return _keys(languages, np.uint64([END + size]))
+
+
+def _added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A position of each distinct key, in the order of the keys, and the sum of its counts."""
+    order = np.argsort(keys)
+    runs = run_offsets(keys[order])
+    return order[runs[:-1]], sums(counts[order].view(np.int64), runs).view(np.uint64)
+
+
+def _deal_grams(grams: np.ndarray, counts: np.ndarray, shards: int) -> dict:
+    keys = _keys(grams[0], grams[1:])
+    at, counts = _added(keys, counts)
+    return pack(np.column_stack([counts, *grams.take(at, 1)]), shard_of(keys[at], shards))
+
+
+def _deal_entries(grams: np.ndarray, counts: np.ndarray, shards: int) -> dict:
+    """What fully counted n-grams add to their own keys, their histories' and their languages'."""
+    histories, often, ones = _keys(grams[0], grams[2:]), counts > 2, np.ones_like(counts)
+    entries = [
+        (_keys(grams[0], grams[1:]), counts),
+        (histories + np.minimum(counts, 3), ones),
+        (histories[often] + 4, counts[often]),
+        (_tally_keys(grams[0], len(grams) - 1) + np.minimum(counts, _FIELDS) - 1, ones),
+    ]
+    keys, values = map(np.concatenate, zip(*entries))
+    at, values = _added(keys, values)
+    return pack(np.column_stack([keys[at], values]), shard_of(keys[at], shards))
+
+
+def _count_level(dealt: DataFrame, size: int, shards: int) -> DataFrame:
+    """The ``stored`` pieces for the n-grams of one size, and the dealt n-grams of the next lower.
 
-    ``entries`` numbers the stored words. ``tokens`` and ``counts`` are by that number, with a last
-    entry for all other words. The remaining arrays are by language, with a last entry for unknown
-    ones.
+    Below the full order, a count is the number of different tokens seen before the n-gram, except
+    at the start of a text, where there is none.
     """
 
-    languages: list[str]
-    entries: HashArray
-    tokens: np.ndarray
-    counts: np.ndarray
-    rare_totals: np.ndarray
-    sizes: np.ndarray
-
-    def number(self, languages: pa.Array) -> np.ndarray:
-        """The position of each language in ``languages``."""
-        known = pa.array(self.languages, pa.string())
-        return pc.index_in(languages, known).fill_null(len(known)).to_numpy().astype(np.int64)
-
-    def read(
-        self, words: Words, languages: np.ndarray, order: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """An n-gram for each word and each text's end, and each text's bits for its rare words."""
-        spoken = np.repeat(languages, words.counts)
-        entries = self.entries[mix(words.hashes[words.ids] + spoken.view(np.uint64))]
-        tokens = self.tokens[entries]
-        rare_bits = np.log2(self.rare_totals[spoken] / self.counts[entries]) * (tokens == RARE)
-        tokens = np.insert(tokens, words.offsets[1:], END).astype(np.int64)
-        grams = np.repeat(languages << _LANGUAGE_SHIFT, words.counts + 1) | tokens
-        for back in range(1, order):
-            tokens = np.roll(tokens, 1)
-            tokens[offsets_of(words.counts + 1)[:-1]] = START
-            grams |= tokens << back * TOKEN_BITS
-        return grams, sums(rare_bits, words.offsets)
+    def count(pieces: pa.Table) -> pa.Table:
+        records = unpack(pieces, np.uint64).reshape(-1, size + 2)
+        at, counts = _added(_keys(records[:, 1], records.T[2:]), records[:, 0])
+        grams = records.take(at, 0).T[1:]
+        parts = {True: _deal_entries(grams, counts, shards)}
+        if size > 1:
+            parts[False] = _deal_grams(grams[:-1], np.where(grams[-2] == START, counts, 1), shards)
+        return pa.concat_tables(
+            pa.table({**part, "stored": np.full(len(part["shard"]), stored)})
+            for stored, part in parts.items()
+        )
+
+    return settle(dealt.groupBy("shard").applyInArrow(count, f"{PIECES}, stored boolean"), "grams")
+
+
+def _needed_keys(grams: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """For each size: the keys of the n-grams, of their histories, and of each text's tallies."""
+    return [
+        keys
+        for size in range(1, len(grams))
+        for keys in (
+            _keys(grams[0], grams[1 : size + 1]),
+            _keys(grams[0], grams[2 : size + 1]),
+            _tally_keys(grams[0, offsets[:-1]], size),
+        )
+    ]
+
+
+def _look_up(pieces: pa.Table, wanted: np.ndarray) -> np.ndarray:
+    keys, values = unpack(pieces, np.uint64).reshape(-1, 2).T
+    distinct, rows = np.unique(keys & ~_FIELD_BITS, return_inverse=True)
+    cells = rows * _FIELDS + (keys & _FIELD_BITS).view(np.int64)
+    fields = np.bincount(cells, values, (len(distinct) + 1) * _FIELDS).astype(np.float32)
+    found = HashArray(distinct, np.arange(len(distinct)), -1)[wanted]
+    return fields.reshape(-1, _FIELDS).take(found, 0)
+
+
+def _discounts(tallies: np.ndarray) -> np.ndarray:
+    """Chen and Goodman's discounts for the counts 0 to 3, or half the count where out of range."""
+    seen, counts = tallies.astype(np.float64), np.arange(1, 4)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        sparsity = seen[:, :1] / (seen[:, :1] + 2 * seen[:, 1:2])
+        discounts = counts - (counts + 1) * sparsity * seen[:, 1:4] / seen[:, :3]
+    discounts = np.where((discounts > 0) & (discounts < counts), discounts, counts / 2)
+    return np.pad(discounts, ((0, 0), (1, 0)))
+
+
+def _entropies(batch: pa.RecordBatch, order: int, fields: np.ndarray) -> np.ndarray:
+    """Bits per token, given the stored ``fields`` of the batch's sorted distinct keys."""
+    grams, offsets = _grams(batch, order)
+    needed, texts = _needed_keys(grams, offsets), owners(offsets)
+    keys = pa.array(np.concatenate(needed)).dictionary_encode()
+    ranks = np.empty(len(fields), np.int64)
+    ranks[np.argsort(keys.dictionary.to_numpy())] = np.arange(len(fields))
+    fields = fields.take(ranks, 0)
+    rows = np.split(keys.indices.to_numpy(), np.cumsum(list(map(len, needed))))
+    counted = batch["counted"].to_numpy(zero_copy_only=False)
+
+    # Each size works on the distinct n-grams of each text. ``at`` holds one position of each, and
+    # ``own`` what the text has added to its count.
+    at = members = np.arange(len(texts))
+    own, probability, weight = counted[texts], 0.0, 1.0
+    for size in range(order, 0, -1):
+        gram, history, tally = rows[3 * size - 3 : 3 * size]
+        groups = numbered(texts[at] * len(fields) + gram[at])
+        own, members = np.bincount(groups, own), groups[members]
+        at = at[run_offsets(np.maximum.accumulate(groups))[:-1]]
+        count = fields[gram[at], 0].astype(np.int64)
+        left = np.maximum(count - own.astype(np.int64), 0)
+
+        discounts, first = _discounts(fields[tally]).ravel(), 4 * texts[at]
+        before, after = (discounts[first + np.minimum(n, 3)] for n in (count, left))
+        followers = fields.take(history[at], 0).T.astype(np.float64)
+        peers = numbered(texts[at] * len(fields) + history[at])
+        total = followers[1] + 2 * followers[2] + followers[4]
+        total -= np.bincount(peers, count - left)[peers]
+        taken = sum(discounts[first + n] * followers[n] for n in (1, 2, 3))
+        taken -= np.bincount(peers, before - after)[peers]
+
+        probability += weight * ((left - after) / np.maximum(total, 1))[members]
+        weight *= np.where(total > 0, taken / np.maximum(total, 1), 1)[members]
+        own = np.where(grams[size - 1, at] == START, count - left, (left == 0) & (count > 0))
+    # All unknown words together are one more word of the language.
+    probability += weight / (followers[1:4].sum(axis=0)[members] + 1)
+    return sums(-np.log2(probability), offsets) / np.diff(offsets)
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """For each n-gram size: the discounted probabilities, and the weights of shorter histories."""
-
-    lexicon: Lexicon
-    probabilities: list[HashArray]
-    backoffs: list[HashArray]
-
-    def probability(self, grams: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's last token after the others."""
-        estimate = 1 / self.lexicon.sizes[grams >> _LANGUAGE_SHIFT]
-        for size, (own, backoff) in enumerate(zip(self.probabilities, self.backoffs), start=1):
-            shortened = grams & _last_tokens(size)
-            estimate = own[mix(shortened)] + backoff[mix(shortened >> TOKEN_BITS)] * estimate
-        return estimate
-
-    def entropy(self, words: Words, languages: np.ndarray) -> np.ndarray:
-        """Each text's bits per token, which is the binary logarithm of its perplexity."""
-        grams, rare_bits = self.lexicon.read(words, languages, len(self.probabilities))
-        distinct = pa.array(grams).dictionary_encode()
-        bits = -np.log2(self.probability(distinct.dictionary.to_numpy()))
-        tokens = words.counts + 1
-        return (sums(bits[distinct.indices.to_numpy()], offsets_of(tokens)) + rare_bits) / tokens
-
-
-def _fit_lexicon(texts: DataFrame, common_share: float, max_words: int) -> Lexicon:
-    counted = settle(count_words(texts), "word-counts")
-    totals = dict(languages_of(counted))
-    number = F.array_position(F.lit(list(totals)).cast("array<string>"), F.col("lang")) - 1
-    stored = (
-        most_frequent(counted.where("n > 1"), ["lang"], max_words // max(len(totals), 1))
-        .select(number.cast("short").alias("language"), F.xxhash64("word").alias("hash"), "n")
-        .toArrow()
-    )
-    spoken, hashes, counts = (column.to_numpy() for column in stored.columns)
-    del stored
-    release_arrow_memory()
-    tokens = np.full(len(counts) + 1, RARE, np.int16)
-    rare_totals, sizes = np.ones(len(totals) + 1), np.full(len(totals) + 1, 2)
-    for language, total in enumerate(totals.values()):
-        common = np.flatnonzero((spoken == language) & (counts >= common_share * total))
-        tokens[common] = _FIRST_WORD + np.arange(len(common))
-        rare_totals[language] += total - counts[common].sum()
-        sizes[language] += len(common)
-    keys = mix(hashes + spoken)
-    entries = HashArray(keys, np.arange(len(keys), dtype=np.int32), len(keys))
-    counts = np.append(counts, 1).astype(np.float32)
-    return Lexicon(list(totals), entries, tokens, counts, rare_totals, sizes)
-
-
-def _adjusted_counts(texts: DataFrame, lexicon: Lexicon, order: int) -> DataFrame:
-    """Every ``gram`` of every ``size`` with its Kneser-Ney count ``n``.
-
-    Below the full order that is the number of different tokens seen before it, except at the start
-    of a text, where there is none.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast(lexicon)
-
-    def grams(batch: pa.RecordBatch) -> np.ndarray:
-        languages = shared.value.number(batch["lang"])
-        return shared.value.read(Words.of(batch["text"]), languages, order)[0]
-
-    level = settle(count_keys(texts, grams, "gram"), "gram-counts")
-    levels = [level.withColumn("size", F.lit(order))]
-    for size in range(order - 1, 0, -1):
-        first = F.shiftright("gram", (size - 1) * TOKEN_BITS) % _TOKENS
-        level = level.select(
-            F.col("gram").bitwiseAND(_last_tokens(size)).alias("gram"),
-            F.when(first == START, F.col("n")).otherwise(1).alias("n"),
-        )
-        level = level.groupBy("gram").agg(F.sum("n").alias("n"))
-        levels.append(level.withColumn("size", F.lit(size)))
-    language = F.shiftright("gram", _LANGUAGE_SHIFT)
-    return settle(reduce(DataFrame.union, levels).withColumn("language", language), "all-grams")
+    """The counts of all n-grams up to ``order``, as the pieces of so many ``shards``."""
 
+    order: int
+    shards: int
+    counts: DataFrame
 
-def _discount(count: int) -> Column:
-    """An aggregate: Chen and Goodman's discount, or half the count where it is out of range."""
-    seen = {n: F.count_if(F.col("n") == n) for n in (1, 2, count, count + 1)}
-    sparsity = F.try_divide(seen[1], seen[1] + 2 * seen[2])
-    discount = count - (count + 1) * sparsity * F.try_divide(seen[count + 1], seen[count])
-    return F.when((discount > 0) & (discount < count), discount).otherwise(count / 2)
+    def entropies(self, texts: DataFrame) -> DataFrame:
+        """Each text's ``key``, ``lang``, ``n_words`` and ``entropy``, the log2 of its perplexity.
 
+        A text marked as ``counted`` has its own n-grams taken off the counts, as far as these hold
+        them. The discounts and the size of the vocabulary remain those of the whole corpus.
+        """
+        order, shards = self.order, self.shards
 
-def _estimates(counts: DataFrame, most_per_group: int) -> DataFrame:
-    """The ``own`` probability and ``backoff`` weight of the n-grams that the model has room for.
+        def ask(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            keys = np.sort(np.concatenate(_needed_keys(*_grams(batch, order))))
+            keys = keys[run_offsets(keys)[:-1]]
+            return keys, shard_of(keys, shards)
 
-    The probability of the others goes to the backoff weight, so each history still sums to one.
-    """
-    group = ["language", "size"]
-    discounts = counts.groupBy(*group).agg(F.array(*map(_discount, (1, 2, 3))).alias("discounts"))
-    settings = F.broadcast(discounts.join(count_floors(counts, group, most_per_group), group))
-    discounted = F.col("n") - F.element_at("discounts", F.least("n", F.lit(3)).cast("int"))
-    history = Window.partitionBy("size", F.shiftright("gram", TOKEN_BITS))
-    total = F.sum("n").over(history)
-    return (
-        counts.join(settings, group)
-        .select("size", "gram", "n", F.when(F.expr("n >= floor"), discounted).alias("kept"))
-        .select(
-            "size",
-            "gram",
-            (F.col("kept") / total).cast("float").alias("own"),
-            (1 - F.sum("kept").over(history) / total).cast("float").alias("backoff"),
-        )
-        .where("own IS NOT NULL")
-    )
+        def finish(batch: pa.RecordBatch, found: np.ndarray) -> dict:
+            return {
+                "key": batch["key"],
+                "lang": batch["lang"],
+                "n_words": Words.of(batch["text"]).counts,
+                "entropy": _entropies(batch, order, found.reshape(-1, _FIELDS)),
+            }
+
+        texts = texts.select("key", "text", "lang", "counted")
+        schema = "key string, lang string, n_words long, entropy double"
+        return settle(consult(texts, self.counts, ask, _look_up, finish, schema), "entropies")
 
 
 def fit_kneser_ney(
-    texts: DataFrame,
-    *,
-    order: int = 3,
-    common_share: float = 1 / 2000,
-    max_words: int = 1 << 21,
-    max_ngrams: int = 1 << 21,
+    texts: DataFrame, *, order: int = 3, shard_bytes: int = BATCH_BYTES
 ) -> KneserNeyModel:
     """Count a model over all rows of ``text`` and ``lang``, neither of which may be null.
 
-    Words that make up ``common_share`` of their language are tokens. The most frequent
-    ``max_words`` words and ``max_ngrams`` n-grams are stored, in equal parts for each language.
-    Any other word is priced as seen once, and any other n-gram backs off to a shorter one.
+    Nothing is pruned. There is a shard for every ``shard_bytes`` of text, which changes no result.
     """
-    if not 1 <= order <= 4 or common_share * (_TOKENS - _FIRST_WORD) < 1:
-        raise ValueError("order must be 1 to 4, and common_share at least 1/4093")
+    if order < 1:
+        raise ValueError("order must be at least 1")
     texts = texts.select("text", "lang")
-    lexicon = _fit_lexicon(texts, common_share, max_words)
-    room = max_ngrams // (order * max(len(lexicon.languages), 1))
-    estimates = _estimates(_adjusted_counts(texts, lexicon, order), room).toArrow()
-    probabilities, backoffs = [], []
-    for size in range(1, order + 1):
-        level = estimates.filter(pc.field("size") == size)
-        grams = level["gram"].to_numpy()
-        histories, first = np.unique(grams >> TOKEN_BITS, return_index=True)
-        probabilities.append(HashArray(mix(grams), level["own"].to_numpy(), 0))
-        backoffs.append(HashArray(mix(histories), level["backoff"].to_numpy()[first], 1))
-    return KneserNeyModel(lexicon, probabilities, backoffs)
+    shards = count_parts(texts, shard_bytes)
+
+    def deal(batch: pa.RecordBatch) -> Iterator[dict]:
+        grams, offsets = _grams(batch, order)
+        yield _deal_grams(grams, np.ones(offsets[-1], np.uint64), shards)
+
+    dealt, levels = map_batches(texts, deal, PIECES), []
+    for size in range(order, 0, -1):
+        level = _count_level(dealt, size, shards)
+        levels.append(level.where("stored").drop("stored"))
+        dealt = level.where("NOT stored").drop("stored")
+    return KneserNeyModel(order, shards, reduce(DataFrame.union, levels))

@@ -2,11 +2,12 @@
 
 Gibberish and text strewn with symbols surprise a language model more than prose does, and lists
 and boilerplate surprise it less. Each language gets a band around its median perplexity. The band
-is wider for short texts, whose perplexity varies more by chance.
+is wider for short texts, whose perplexity varies more by chance. There is one such band under a
+model over all words, and a second under a model of word patterns, which knows lists better.
 
 A model would come to expect a text that the corpus holds often. Exact and verified near copies
 therefore count once, in the model and in the bands. Every document is held to both ends of its
-band, however many copies it has.
+bands, however many copies it has, by its perplexity under the counts of all other texts.
 """
 
 from dataclasses import dataclass
@@ -14,22 +15,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.llm.arrays import owners, struct_array, sums
-from shelfprice.llm.copies import distinct_texts, mark_originals
+from shelfprice.llm.arrays import numbered, owners, struct_array, sums
+from shelfprice.llm.copies import distinct_texts, mark_originals, text_key
 from shelfprice.llm.documents import text_or_empty
 from shelfprice.llm.kneser_ney import KneserNeyModel, fit_kneser_ney
 from shelfprice.llm.tasks import batch_function, settle
+from shelfprice.llm.word_patterns import PatternModel, fit_pattern_model
 from shelfprice.llm.words import Words
-from shelfprice.workspace import materialize
+from shelfprice.operators.joins import lookup
 
 SYMBOLS = "[#*$%&|<>]"
-_VERDICT = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
-    base_failed boolean, kept boolean, perplexity double, lowest_perplexity double,
-    highest_perplexity double"""
+_MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 # The standard deviation of a normal distribution, in median absolute deviations.
 _NORMAL_SPREAD = 1.4826
 
@@ -50,20 +49,15 @@ class QualityPolicy:
     min_ratio_above: float = 2.0
     settled_words: int = 400
 
-    def certainty(self, n_words: np.ndarray) -> np.ndarray:
+    def certainty(self, n_words: Column) -> Column:
         """By how much the chance variation of an average over so many words is reduced."""
-        return np.sqrt(np.clip(n_words, 1, self.settled_words))
-
-
-def _numbered(keys: np.ndarray) -> np.ndarray:
-    """Number the distinct keys in order of first appearance."""
-    return pa.array(keys).dictionary_encode().indices.to_numpy().astype(np.int64)
+        return F.sqrt(F.least(F.greatest(n_words, F.lit(1)), F.lit(self.settled_words)))
 
 
 def _duplicate_lines(texts: pa.Array) -> np.ndarray:
     split = pc.split_pattern(texts, "\n")
     lines = Words.among(split, pc.not_equal(pc.ascii_trim_whitespace(split.flatten()), ""))
-    numbers = _numbered(owners(lines.offsets) * len(lines.vocabulary) + lines.ids)
+    numbers = numbered(owners(lines.offsets) * len(lines.vocabulary) + lines.ids)
     return sums(np.diff(np.maximum.accumulate(numbers), prepend=-1) == 0, lines.offsets)
 
 
@@ -73,7 +67,7 @@ def _repeated_words(words: Words) -> np.ndarray:
     windows = texts[starts]
     for step in range(3):
         # Only the beginnings that recur can grow into windows that do.
-        windows = _numbered(windows * len(words.vocabulary) + words.ids[starts + step])
+        windows = numbered(windows * len(words.vocabulary) + words.ids[starts + step])
         recurring = np.bincount(windows)[windows] > 1
         starts, windows = starts[recurring], windows[recurring]
     covered = np.zeros(len(texts), bool)
@@ -81,50 +75,97 @@ def _repeated_words(words: Words) -> np.ndarray:
     return sums(covered, words.offsets)
 
 
+def _measures(texts: pa.Array) -> pa.Array:
+    words = Words.of(texts)
+    return struct_array(
+        n_words=words.counts,
+        word_chars=words.total(pc.utf8_length(words.vocabulary)),
+        n_symbols=words.total(pc.count_substring_regex(words.vocabulary, SYMBOLS)),
+        n_dup_lines=_duplicate_lines(texts),
+        n_repeat_words=_repeated_words(words),
+    )
+
+
+@dataclass(frozen=True)
+class _BandedModel:
+    """A language model, and the ``entropies`` of the texts that it was fitted on.
+
+    ``bands`` holds each language's median entropy and its spread for a single word.
+    """
+
+    policy: QualityPolicy
+    model: KneserNeyModel | PatternModel
+    entropies: DataFrame
+    bands: DataFrame
+
+    def placings(self, unseen: DataFrame, name: str) -> DataFrame:
+        """For the ``key`` of each fitted and unseen text, its entropy and band, or null."""
+        policy, entropies, centre = self.policy, self.entropies, F.col("centre")
+        if not unseen.isEmpty():
+            entropies = entropies.unionByName(self.model.entropies(unseen))
+        reach = policy.deviations * F.col("spread") / policy.certainty(F.col("n_words"))
+        lowest = centre - F.greatest(reach, F.log2(F.lit(policy.min_ratio_below)))
+        highest = centre + F.greatest(reach, F.log2(F.lit(policy.min_ratio_above)))
+        outside = (~F.col("entropy").between(lowest, highest)).alias("outside")
+        placing = F.struct("entropy", lowest.alias("lowest"), highest.alias("highest"), outside)
+        banded = lookup(entropies, self.bands, ["lang"])
+        return banded.select("key", F.when(centre.isNotNull(), placing).alias(name))
+
+
+def _set_bands(
+    model: KneserNeyModel | PatternModel, texts: DataFrame, policy: QualityPolicy
+) -> _BandedModel:
+    entropies = model.entropies(texts.withColumn("counted", F.lit(True)))
+    measured = entropies.where("n_words > 0").join(texts.where("original"), "key", "left_semi")
+    # A median keeps a count for each distinct value, so rounding bounds its state.
+    medians = measured.groupBy("lang").agg(F.median(F.round("entropy", 2)).alias("centre"))
+    deviation = F.abs(F.col("entropy") - F.col("centre")) * policy.certainty(F.col("n_words"))
+    spread = (_NORMAL_SPREAD * F.median(F.round(deviation, 2))).alias("spread")
+    bands = lookup(measured, medians, ["lang"]).groupBy("lang", "centre").agg(spread)
+    return _BandedModel(policy, model, entropies, settle(bands, "perplexity-bands"))
+
+
 @dataclass(frozen=True)
 class QualityRules:
-    """A language model with each language's median entropy and its spread for a single word."""
+    """The limits, and the models of words and of word patterns with their bands."""
 
     policy: QualityPolicy
-    model: Broadcast[KneserNeyModel]
-    centres: np.ndarray
-    spreads: np.ndarray
-
-    def _judge(self, texts: pa.Array, lang: pa.Array) -> pa.Array:
-        policy, model, words = self.policy, self.model.value, Words.of(texts)
-        n_words, n_repeat_words = words.counts, _repeated_words(words)
-        repetitive = 100 * n_repeat_words > policy.max_repeat_percent * n_words
+    words: _BandedModel
+    patterns: _BandedModel
+
+    def _verdicts(self, docs: DataFrame, carried: Column) -> DataFrame:
+        texts = docs.select(text_or_empty(), text_or_empty("lang"), text_key())
+        unseen = lookup(texts, self.words.entropies.select("key"), ["key"], "left_anti")
+        unseen = settle(distinct_texts(unseen), "unseen-texts").withColumn("counted", F.lit(False))
+        placings = self.words.placings(unseen, "words")
+        placings = placings.join(self.patterns.placings(unseen, "patterns"), "key")
+
+        policy, measures = self.policy, batch_function(docs.sparkSession, _measures, _MEASURES)
+        rows = docs.select(carried.alias("doc"), text_key(), measures(text_or_empty()).alias("m"))
+        n_words = F.col("m.n_words")
+        repetitive = 100 * F.col("m.n_repeat_words") > policy.max_repeat_percent * n_words
         base_failed = (n_words < policy.min_words) | repetitive
-        languages = model.lexicon.number(lang)
-        entropy = model.entropy(words, languages)
-        reach = policy.deviations * self.spreads[languages] / policy.certainty(n_words)
-        lowest = self.centres[languages] - np.maximum(reach, np.log2(policy.min_ratio_below))
-        highest = self.centres[languages] + np.maximum(reach, np.log2(policy.min_ratio_above))
-        unbanded = np.isnan(lowest)
-        return struct_array(
-            n_words=n_words,
-            word_chars=words.total(pc.utf8_length(words.vocabulary)),
-            n_symbols=words.total(pc.count_substring_regex(words.vocabulary, SYMBOLS)),
-            n_dup_lines=_duplicate_lines(texts),
-            n_repeat_words=n_repeat_words,
-            base_failed=base_failed,
-            kept=~(base_failed | (entropy < lowest) | (entropy > highest)),
-            perplexity=pa.array(2**entropy, mask=unbanded),
-            lowest_perplexity=pa.array(2**lowest, mask=unbanded),
-            highest_perplexity=pa.array(2**highest, mask=unbanded),
+        odd_words = F.col("words.outside").eqNullSafe(True)
+        odd_pattern = F.col("patterns.outside").eqNullSafe(True)
+        return lookup(rows, placings, ["key"]).select(
+            "doc",
+            "m.*",
+            base_failed.alias("base_failed"),
+            (~(base_failed | odd_words | odd_pattern)).alias("kept"),
+            (2 ** F.col("words.entropy")).alias("perplexity"),
+            (2 ** F.col("words.lowest")).alias("lowest_perplexity"),
+            (2 ** F.col("words.highest")).alias("highest_perplexity"),
+            odd_pattern.alias("odd_pattern"),
         )
 
-    def _verdict(self, docs: DataFrame) -> Column:
-        judge = batch_function(docs.sparkSession, self._judge, _VERDICT)
-        return judge(text_or_empty(), text_or_empty("lang"))
-
     def judge(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, measures, verdict (``kept``), perplexity and band.
 
         ``word_chars`` counts code points in words and ``n_symbols`` those among ``SYMBOLS``.
         ``n_dup_lines`` counts lines with a word that equal an earlier line, and ``n_repeat_words``
         words in three-word windows that occur twice or more. ``base_failed`` says that the text is
-        too short or too repetitive, whatever its perplexity.
+        too short or too repetitive, whatever its perplexity. The perplexity and band are those over
+        all words, and ``odd_pattern`` says that the text is outside the band of word patterns.
 
         A null text is empty, and so too short. Documents without a language are judged among
         themselves. One of a language that the rules never saw has no band and is held to the other
@@ -132,36 +173,15 @@ class QualityRules:
         ids pass through, repeated rows are each returned, other columns are ignored, and no rows
         give no rows.
         """
-        return docs.select("doc_id", self._verdict(docs).alias("v")).select("doc_id", "v.*")
+        return self._verdicts(docs, F.col("doc_id")).withColumnRenamed("doc", "doc_id")
 
     def keep(self, docs: DataFrame) -> DataFrame:
-        """The rows, with all their columns, that ``judge`` keeps. No text is shuffled."""
-        return docs.where(self._verdict(docs)["kept"])
+        """The rows, with all their columns, that ``judge`` keeps."""
+        return self._verdicts(docs, F.struct("*")).where("kept").select("doc.*")
 
 
 def fit_quality_rules(docs: DataFrame, policy: QualityPolicy = QualityPolicy()) -> QualityRules:
     """Count the language models and set the bands from all of ``docs``, with copies taken once."""
     texts = mark_originals(settle(distinct_texts(docs), "texts"))
-    texts = texts.where("original").select("text", "lang")
-    fitted = fit_kneser_ney(texts)
-    model = docs.sparkSession.sparkContext.broadcast(fitted)
-
-    def measure(text: pa.Array, lang: pa.Array) -> pa.Array:
-        words, languages = Words.of(text), model.value.lexicon.number(lang)
-        return struct_array(
-            language=languages,
-            entropy=pa.array(model.value.entropy(words, languages), mask=words.counts == 0),
-            certainty=policy.certainty(words.counts),
-        )
-
-    schema = "language long, entropy double, certainty double"
-    measured = texts.select(batch_function(docs.sparkSession, measure, schema)(*texts).alias("m"))
-    measured = materialize(measured.select("m.*"), "entropies").where("entropy IS NOT NULL")
-    # A median keeps a count for each distinct value, so rounding bounds its state.
-    medians = measured.groupBy("language").agg(F.median(F.round("entropy", 2)).alias("centre"))
-    deviation = F.round(F.abs(F.col("entropy") - F.col("centre")) * F.col("certainty"), 2)
-    bands = measured.join(F.broadcast(medians), "language").groupBy("language", "centre")
-    centres, spreads = np.full((2, len(fitted.lexicon.languages) + 1), np.nan)
-    for language, centre, spread in bands.agg(F.median(deviation)).collect():
-        centres[language], spreads[language] = centre, _NORMAL_SPREAD * spread
-    return QualityRules(policy, model, centres, spreads)
+    models = (fit(texts.where("original")) for fit in (fit_kneser_ney, fit_pattern_model))
+    return QualityRules(policy, *(_set_bands(model, texts, policy) for model in models))

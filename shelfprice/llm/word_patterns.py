@@ -1,0 +1,72 @@
+"""A class model of how a text alternates between function words and all other words.
+
+To a model over all words, "pear | plum | fig" says nothing about "oak | elm | ash". Here both are
+the frame "_ | _ | _", which gives a list away whatever it lists. A text costs the bits of its frame
+and those of the words that fill it. Both are counted in full.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfprice.llm.arrays import HashArray, list_array, mix, offsets_of, struct_array, sums
+from shelfprice.llm.kneser_ney import KneserNeyModel, fit_kneser_ney
+from shelfprice.llm.tasks import batch_function, settle
+from shelfprice.llm.words import Words, count_words, xxh64
+from shelfprice.operators.joins import lookup
+
+FUNCTION_WORD_SHARE = 1 / 2000
+
+
+def _split(texts: DataFrame, function_words: Broadcast[HashArray]) -> list[DataFrame]:
+    """The rows with their frames as ``text``, and the rows with their fillers.
+
+    In a frame, a function word is spelled as its number and any other word as 0.
+    """
+
+    def split(text: pa.Array, lang: pa.Array) -> pa.Array:
+        words = Words.of(text)
+        keys = words.hashes[words.ids] + np.repeat(mix(xxh64(lang)), words.counts)
+        numbers = function_words.value[keys]
+        frames = list_array(pa.array(numbers).cast(pa.string()), words.offsets)
+        fillers = words.vocabulary.take(words.ids[numbers == 0])
+        fillers = list_array(fillers, offsets_of(sums(numbers == 0, words.offsets)))
+        return struct_array(frame=pc.binary_join(frames, " "), fillers=pc.binary_join(fillers, " "))
+
+    halves = batch_function(texts.sparkSession, split, "frame string, fillers string")
+    both = settle(texts.withColumn("text", halves("text", "lang")), "frames")
+    return [both.withColumn("text", F.col("text")[half]) for half in ("frame", "fillers")]
+
+
+@dataclass(frozen=True)
+class PatternModel:
+    """The numbered function words of all languages, and the models of frames and of fillers."""
+
+    function_words: Broadcast[HashArray]
+    frames: KneserNeyModel
+    fillers: KneserNeyModel
+
+    def entropies(self, texts: DataFrame) -> DataFrame:
+        """As ``KneserNeyModel.entropies``."""
+        frames, fillers = _split(texts, self.function_words)
+        bits = self.fillers.entropies(fillers).selectExpr("key", "entropy * (n_words + 1) AS bits")
+        both = self.frames.entropies(frames).join(bits, "key")
+        return both.withColumn("entropy", F.expr("entropy + bits / (n_words + 1)")).drop("bits")
+
+
+def fit_pattern_model(texts: DataFrame) -> PatternModel:
+    """Count over ``text`` and ``lang``. A function word has ``FUNCTION_WORD_SHARE`` or more."""
+    texts = texts.select("text", "lang")
+    counts = settle(count_words(texts), "word-counts")
+    floors = counts.groupBy("lang").agg((FUNCTION_WORD_SHARE * F.sum("n")).alias("floor"))
+    common = lookup(counts.where("n > 1"), floors, ["lang"]).where("n >= floor").toArrow()
+    keys = np.unique(xxh64(common["word"]) + mix(xxh64(common["lang"])))
+    numbers = HashArray(keys, np.arange(1, len(keys) + 1), 0)
+    function_words = texts.sparkSession.sparkContext.broadcast(numbers)
+    frames, fillers = _split(texts, function_words)
+    return PatternModel(function_words, fit_kneser_ney(frames), fit_kneser_ney(fillers, order=1))

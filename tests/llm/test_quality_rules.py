@@ -12,49 +12,49 @@ from shelfprice.definitions import definition
 from shelfprice.llm import copies, kneser_ney
 from shelfprice.llm.quality_rules import fit_quality_rules
 from shelfprice.llm.queries import quality_verdicts
-from shelfprice.llm.words import Words
 from tests.llm.corpora import Author, by_id, documents, with_odd_rows
 from tests.support import assert_same_rows, open_folder
 
 
-def textbook_entropies(texts: list[str], common_share: float) -> list[float]:
-    words = Counter(word for text in texts for word in text.split())
-    common = {word for word, n in words.items() if n >= max(2, common_share * words.total())}
-    rare_total = 1 + sum(n for word, n in words.items() if word not in common)
+def trigrams(text: str) -> list[tuple]:
+    tokens = ["<s>", "<s>", *text.split(), "</s>"]
+    return list(zip(tokens, tokens[1:], tokens[2:]))
 
-    def trigrams(text: str) -> list[tuple]:
-        tokens = ["<s>", "<s>", *(w if w in common else "<rare>" for w in text.split()), "</s>"]
-        return list(zip(tokens, tokens[1:], tokens[2:]))
 
+def textbook_counts(texts: list[str]) -> dict[int, Counter]:
     counts = {3: Counter(gram for text in texts for gram in trigrams(text))}
     for size in (2, 1):
         counts[size] = Counter()
         for gram, n in counts[size + 1].items():
             counts[size][gram[1:]] += n if gram[1] == "<s>" else 1
-    discounts, followers = {}, defaultdict(dict)
+    return counts
+
+
+def textbook_entropy(text: str, corpus: list[str], counted: bool) -> float:
+    counts, discounts, followers = textbook_counts(corpus), {}, defaultdict(dict)
     for size, level in counts.items():
         times = Counter(level.values())
         for k in (1, 2, 3):
             scale = (times[1] + 2 * times[2]) * times[k]
             estimate = k - (k + 1) * times[1] * times[k + 1] / scale if scale else 0
             discounts[size, k] = estimate if 0 < estimate < k else k / 2
+    for level in textbook_counts([t for t in corpus if not counted or t != text]).values():
         for gram, n in level.items():
             followers[gram[:-1]][gram[-1]] = n
 
     def probability(gram: tuple) -> float:
         if not gram:
-            return 1 / (len(common) + 2)
-        seen = followers[gram[:-1]]
+            return 1 / (len(counts[1]) + 1)
+        if not (seen := followers[gram[:-1]]):
+            return probability(gram[1:])
         taken = {token: discounts[len(gram), min(n, 3)] for token, n in seen.items()}
-        own = seen[gram[-1]] - taken[gram[-1]]
+        own = seen.get(gram[-1], 0) - taken.get(gram[-1], 0)
         return (own + sum(taken.values()) * probability(gram[1:])) / sum(seen.values())
 
-    def entropy(text: str) -> float:
-        bits = sum(-math.log2(probability(gram)) for gram in trigrams(text))
-        bits += sum(math.log2(rare_total / words[w]) for w in text.split() if w not in common)
-        return bits / (len(text.split()) + 1)
-
-    return list(map(entropy, texts))
+    if text in corpus[:3]:
+        history, vocabulary = trigrams(text)[-1][:2], [*counts[1], ("<unknown>",)]
+        assert sum(probability(history + word) for word in vocabulary) == pytest.approx(1)
+    return np.mean([-math.log2(probability(gram)) for gram in trigrams(text)])
 
 
 def plain_measures(text: str | None) -> tuple:
@@ -68,20 +68,29 @@ def plain_measures(text: str | None) -> tuple:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
-def test_each_language_gets_the_textbook_model_and_pruning_loses_no_probability(spark):
+def test_each_language_gets_the_textbook_model_over_all_words_in_many_shards(spark):
     texts = {name: [Author(n, name).prose(n) for n in range(60)] for name in ("en", "de")}
+    texts["en"] += [f"{texts['en'][20]} {texts['en'][9]} " * 3]
     docs = documents(spark, [(0, text, name) for name, own in texts.items() for text in own])
-    model = kneser_ney.fit_kneser_ney(docs, common_share=0.004)
-    for name, own in texts.items():
-        found = model.entropy(Words.of(pa.array(own)), model.lexicon.number(pa.array([name] * 60)))
-        assert found == pytest.approx(textbook_entropies(own, 0.004), rel=1e-5)
-
-    small = kneser_ney.fit_kneser_ney(docs, common_share=0.004, max_words=100, max_ngrams=120)
-    assert len(small.lexicon.entries) <= 100 and 0 < sum(map(len, small.probabilities)) <= 120
-    tokens = np.arange(kneser_ney.END, small.lexicon.sizes[0] + 1)
-    for first, second in [(0, 0), (2, 2), (3, 2), (5, 7)]:
-        history = (first << kneser_ney.TOKEN_BITS | second) << kneser_ney.TOKEN_BITS
-        assert small.probability(history | tokens).sum() == pytest.approx(1, abs=1e-5)
+    model = kneser_ney.fit_kneser_ney(docs, shard_bytes=2000)
+    assert model.shards > 10
+    cases = [(text, name, out) for name in texts for text in texts[name] for out in (False, True)]
+    cases += [(f"{Author(99).prose(50)} never seen", "en", False)]
+    rows = [(str(n), *case) for n, case in enumerate(cases)]
+    found = model.entropies(spark.createDataFrame(rows, ["key", "text", "lang", "counted"]))
+    expected = {key: textbook_entropy(text, texts[name], out) for key, text, name, out in rows}
+    assert dict(found["key", "entropy"].collect()) == pytest.approx(expected, rel=1e-5)
+
+
+def test_the_order_of_uncommon_words_counts(spark):
+    author = Author(6)
+    phrases = [f"a{n} b{n} c{n} d{n}" for n in range(1500)]
+    texts = [" ".join(author.sample(phrases, 30)) for _ in range(400)]
+    # Made up: the words of the first text, shuffled into nonsense.
+    texts += [" ".join(author.sample(texts[0].split(), 120))]
+    docs = documents(spark, enumerate(texts))
+    found = by_id(fit_quality_rules(docs).judge(docs))
+    assert found[0].kept and found[400].perplexity > found[400].highest_perplexity
 
 
 def test_bands_reject_on_both_sides_and_odd_rows_are_measured(spark):
