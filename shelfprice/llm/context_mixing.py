@@ -1,10 +1,10 @@
-"""A bitwise language model that mixes hashed contexts in the logistic domain and learns online.
+"""A bitwise language model that mixes byte contexts in the logistic domain and learns online.
 
 See Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression" (2005). Each bit of
 a byte is predicted in four steps:
 
-1. For each order, counters under a hash of that many earlier bytes and of the byte's bits so far
-   give a logit.
+1. For each order, the exact counts of what followed that many earlier bytes and the byte's bits so
+   far give a logit.
 2. The logits are mixed by one of many weight vectors. A gate picks it by the bit's position and by
    how often the two longest contexts were seen.
 3. An adaptive probability map corrects the mixed logit, given the bits so far.
@@ -15,7 +15,8 @@ Steps 1 to 3 depend only on an "event": a byte with its history, packed into 64
 events, and each is worked out once however often it occurs.
 """
 
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -23,23 +24,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from shelfprice.llm.arrays import (
-    HashArray,
     bytes_of,
     eight_bytes_at,
     list_array,
     mix,
     offsets_of,
+    run_offsets,
     sigmoid,
     sums,
 )
 from shelfprice.llm.words import Words
 
-ORDERS = (1, 2, 4, 6)
-# Histories reach back to the space before the current word, and at least this many bytes.
-_ACROSS_WORDS = 4
+SHORT_ORDERS, LONG_ORDERS = (1, 2), (4, 6)
+ORDERS = SHORT_ORDERS + LONG_ORDERS
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _POSITIONS = np.arange(8)[:, None]
-_ORDERS = np.array(ORDERS, np.uint64)[:, None]
 _CONFIDENCES = 8
 _GATES = 8 * _CONFIDENCES**2
 _WEIGHTS = _GATES * len(ORDERS)
@@ -55,10 +54,7 @@ def byte_events(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The events of texts spelled as their words between single spaces and a final line break."""
     spelled = pc.binary_join(list_array(words.vocabulary.take(words.ids), words.offsets), " ")
     data, offsets = bytes_of(pc.binary_join_element_wise(spelled, "", "\n"))
-    spaces = (data == ord(" ")) | (data == ord("\n"))
-    since_space = np.arange(len(data), dtype=np.int32)
-    since_space[1:] -= np.maximum.accumulate(spaces * since_space)[:-1]
-    history = np.clip(since_space, _ACROSS_WORDS, max(ORDERS)).astype(np.uint8)
+    history = np.full(len(data), max(ORDERS), np.uint8)
     for position in range(max(ORDERS)):
         early = offsets[:-1][np.diff(offsets) > position] + position
         history[early] = np.minimum(history[early], position)
@@ -67,32 +63,52 @@ def byte_events(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return events, offsets
 
 
-def _locate(events: np.ndarray, table_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The slots by order, bit and event, and the bit prefixes and the bits by bit and event."""
+def homes(events: np.ndarray) -> np.ndarray:
+    """A hash that all events with a context of ``LONG_ORDERS`` in common share."""
+    return mix(events >> 8 & _LOW_BYTES[min(LONG_ORDERS)])
+
+
+def _spelled(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bit prefixes and the bits, by bit and event."""
     marked = (events & 255 | 256).view(np.int64)
-    prefixes, bits = marked >> (8 - _POSITIONS), marked >> (7 - _POSITIONS) & 1
-    contexts = (events >> 8 & _LOW_BYTES[_ORDERS]) << 8 | _ORDERS
-    homes = (mix(contexts) >> (64 - table_bits)).view(np.int64)
-    return homes[:, None] + prefixes, prefixes, bits
+    return marked >> (8 - _POSITIONS), (marked >> (7 - _POSITIONS) & 1).astype(np.float32)
+
+
+def _logits(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return np.log((ones + 0.25) / (zeros + 0.25))
 
 
-def counter_cells(events: np.ndarray, table_bits: int) -> np.ndarray:
-    """For each order, bit and event, the flat position of the counter that it raises."""
-    slots, _, bits = _locate(events, table_bits)
-    return 2 * slots + bits
+class Counters:
+    """How often each byte followed each context of ``order`` bytes.
+
+    Sorted, the bytes with one context and bit prefix are a range, so running totals count each bit.
+    """
+
+    def __init__(self, order: int, events: np.ndarray, counts: np.ndarray) -> None:
+        self._mask = _LOW_BYTES[order + 1]
+        ranked = np.argsort(events := events & self._mask)
+        runs = run_offsets(events[ranked])
+        self._events, self._totals = events[ranked[runs[:-1]]], offsets_of(counts[ranked])[runs]
 
+    def _below(self, events: np.ndarray) -> np.ndarray:
+        return self._totals[self._events.searchsorted(events)]
 
-def new_counters(table_bits: int) -> np.ndarray:
-    """Counts of zeros and ones for each slot, with room for the last context's 255 bit prefixes."""
-    return np.zeros(((1 << table_bits) + 256, 2), np.float32)
+    def __getitem__(self, events: np.ndarray) -> np.ndarray:
+        """The counts of zeros and of ones, by bit and event."""
+        events, places = np.unique(events & self._mask, return_inverse=True)
+        shifts = (8 - _POSITIONS).astype(np.uint64)
+        middles = self._below(((events >> shifts << 1 | 1) << shifts - 1).T).T
+        low, high = self._below(events >> 8 << 8), self._below((events | 255) + 1)
+        counts = np.empty((2, 8, len(events)), np.float32)
+        for position, (middle, bit) in enumerate(zip(middles, _spelled(events)[1] > 0)):
+            counts[:, position] = middle - low, high - middle
+            low, high = np.where(bit, middle, low), np.where(bit, high, middle)
+        return counts.take(places, axis=2)
 
 
-def limit_counters(counters: np.ndarray) -> np.ndarray:
-    """The counters in 16 bits. Those of a fuller slot are scaled down and keep their ratio."""
-    limited, most = np.empty(counters.shape, np.uint16), np.iinfo(np.uint16).max
-    for part, target in zip(np.array_split(counters, 64), np.array_split(limited, 64)):
-        target[:] = np.rint(part * (most / np.maximum(np.maximum(*part.T), most))[:, None])
-    return limited
+def count_contexts(events: np.ndarray, counts: np.ndarray, orders=ORDERS) -> list[Counters]:
+    """The counters of each order, from events and how often each occurred."""
+    return [Counters(order, events, counts) for order in orders]
 
 
 def _code_and_adapt(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -111,18 +127,13 @@ def _code_and_adapt(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ContextMixer:
-    """The counters, and the gated weights and the probability map as one vector of parameters.
+    """The counters, and the gated weights and the probability map as one vector of parameters."""
 
-    A trained mixer may be given ``common_events``. It works them out once for all the texts that
-    it scores, which changes no score.
-    """
-
-    counters: np.ndarray
+    counters: list[Counters]
     parameters: np.ndarray
-    common_events: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
 
     @classmethod
-    def untrained(cls, counters: np.ndarray) -> "ContextMixer":
+    def untrained(cls, counters: list[Counters]) -> "ContextMixer":
         """A mixer that averages its predictors and corrects nothing."""
         parameters = np.zeros(_WEIGHTS + 256 * _KNOTS, np.float32)
         parameters[:_WEIGHTS] = 1 / len(ORDERS)
@@ -130,14 +141,13 @@ class ContextMixer:
 
     def _predictors(self, events: np.ndarray, *, counted: bool) -> tuple[np.ndarray, ...]:
         """Logits, gates, bit prefixes and bits. A ``counted`` event does not predict itself."""
-        slots, prefixes, bits = _locate(events, len(self.counters).bit_length() - 1)
-        counts, bits = self.counters.take(slots, axis=0), bits.astype(np.float32)
-        zeros, ones = counts[..., 0].astype(np.float32), counts[..., 1].astype(np.float32)
+        prefixes, bits = _spelled(events)
+        zeros, ones = np.stack([counters[events] for counters in self.counters], axis=1)
         if counted:
             zeros, ones = np.maximum(zeros - (1 - bits), 0), np.maximum(ones - bits, 0)
         seen = np.minimum(np.frexp(zeros[-2:] + ones[-2:])[1] + 1 >> 1, _CONFIDENCES - 1)
         gates = (seen[0] * _CONFIDENCES + seen[1]) * 8 + _POSITIONS
-        return np.log((ones + 0.25) / (zeros + 0.25)), gates, prefixes, bits
+        return _logits(zeros, ones), gates, prefixes, bits
 
     def _mix(self, logits: np.ndarray, gates: np.ndarray, prefixes: np.ndarray) -> tuple:
         """The mixed and refined logits, the lower knot of the map and the share of the upper."""
@@ -182,24 +192,28 @@ class ContextMixer:
             opinions[:, at : at + len(part)] = both.transpose(0, 2, 1)
         return opinions
 
+    def refined(self, events: np.ndarray) -> np.ndarray:
+        """The refined logits of each event's true bits."""
+        return self._opinions(events)[0, :-1]
+
     @cached_property
-    def _common_opinions(self) -> tuple[HashArray, np.ndarray]:
-        numbers = np.arange(len(self.common_events), dtype=np.int32)
-        return HashArray(mix(self.common_events), numbers, -1), self._opinions(self.common_events)
-
-    def _recalled_opinions(self, events: np.ndarray) -> np.ndarray:
-        """The same as ``_opinions``, but those of common events are looked up."""
-        numbers, known = self._common_opinions
-        found = numbers[mix(events)]
-        opinions, rare = known.take(np.append(found, -1), axis=1), np.flatnonzero(found < 0)
-        opinions[:, rare] = self._opinions(events[rare])[:, :-1]
-        return opinions
+    def _cautious(self) -> np.ndarray:
+        pairs = np.arange(1 << 16, dtype=np.uint64)
+        return (_logits(*self.counters[0][pairs]) * (2 * _spelled(pairs)[1] - 1)).T.copy()
+
+    def code_lengths(
+        self, words: Words, refined: Callable[[np.ndarray], np.ndarray] | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's bits and bytes. It starts from the trained state, so others do not matter.
 
-    def code_lengths(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's bits and bytes. It starts from the trained state, so others do not matter."""
+        A mixer that lacks the long contexts needs ``refined``, in place of its own method.
+        """
         events, offsets = byte_events(words)
         events = pa.array(events).dictionary_encode()
-        opinions, sizes = self._recalled_opinions(events.dictionary.to_numpy()), np.diff(offsets)
+        distinct, sizes = events.dictionary.to_numpy(), np.diff(offsets)
+        opinions = np.zeros((2, len(distinct) + 1, 8), np.float32)
+        opinions[0, :-1] = (refined or self.refined)(distinct)
+        opinions[1, :-1] = self._cautious.take(distinct.astype(np.uint16), axis=0)
         blanks = -sizes % _BYTES_PER_UPDATE
         stretches = np.insert(events.indices.to_numpy(), np.repeat(offsets[1:], blanks), -1)
         stretches = stretches.reshape(-1, _BYTES_PER_UPDATE)

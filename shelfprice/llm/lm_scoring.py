@@ -1,11 +1,15 @@
 """Training the context mixer on a corpus, and scoring texts with it beside a unigram baseline.
 
 Both models see a text as its words, with A to Z lower-cased, followed by an end.
+
+The mixer's short contexts are broadcast, as there can be only so many. Its long ones grow with the
+corpus, and lie in shards that work out the events which a batch of texts asks them about.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,24 +18,23 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.llm.arrays import HashArray, list_array, offsets_of, struct_array
+from shelfprice.llm.arrays import HashArray, list_array, mix, offsets_of, ranges
 from shelfprice.llm.context_mixing import (
+    LONG_ORDERS,
+    SHORT_ORDERS,
     ContextMixer,
     byte_events,
-    counter_cells,
-    limit_counters,
-    new_counters,
+    count_contexts,
+    homes,
 )
 from shelfprice.llm.documents import text_or_empty
-from shelfprice.llm.tasks import batch_function, count_keys, map_partitions, settle
+from shelfprice.llm.shards import PIECES, consult, keyed, pack, shard_of, unpack
+from shelfprice.llm.tasks import count_keys, map_partitions, settle
 from shelfprice.llm.words import Words, count_words, most_frequent
 from shelfprice.operators.joins import lookup
 
 SMOOTHING = 0.1
-_EVENTS_PER_COUNTER_TASK = 1_000_000
-_EVENTS_PER_LEARNER = 250_000
-_CELLS_PER_BLOCK = 1 << 16
-_COMMON_EVENTS, _EVENT_SHARDS = 1 << 19, 1 << 10
+_BYTES_PER_SHARD = 1 << 22
 
 
 def _lower_words(texts: pa.Array) -> Words:
@@ -45,64 +48,48 @@ def _count_events(texts: DataFrame) -> DataFrame:
     return count_keys(texts, events, "event")
 
 
-def _fill_counters(events: DataFrame, n_events: int, table_bits: int) -> np.ndarray:
-    """Each task fills a table of its own, and the tables are summed block by block."""
+def _deal_events(events: DataFrame, shards: int) -> DataFrame:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            records = np.column_stack([batch["event"], batch["n"]]).view(np.uint64)
+            yield pa.record_batch(pack(records, shard_of(homes(records[:, 0]), shards)))
 
-    def filled_blocks(table: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for first in range(0, len(table), _CELLS_PER_BLOCK):
-            block = table[first : first + _CELLS_PER_BLOCK]
-            if block.any():
-                yield pa.record_batch({"first": [first], "cells": [block.tobytes()]})
+    return map_partitions(events, deal, PIECES)
 
-    def added_up(blocks: Iterator[pa.RecordBatch]) -> np.ndarray:
-        table = new_counters(table_bits).ravel()
-        for batch in blocks:
-            for first, cells in zip(batch["first"].to_pylist(), batch["cells"]):
-                table[first : first + _CELLS_PER_BLOCK] += np.frombuffer(cells.as_buffer(), "f4")
-        return table
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = new_counters(table_bits).ravel()
-        for batch in batches:
-            cells = counter_cells(batch["event"].to_numpy().view(np.uint64), table_bits)
-            counts = batch["n"].to_numpy().astype(np.float32)
-            np.add.at(table, cells.ravel(), np.resize(counts, cells.size))
-        return filled_blocks(table)
-
-    schema = "first long, cells binary"
-    tables = map_partitions(events.coalesce(1 + n_events // _EVENTS_PER_COUNTER_TASK), fill, schema)
-    summed = map_partitions(
-        tables.repartition("first"), lambda b: filled_blocks(added_up(b)), schema
-    )
-    return limit_counters(added_up(summed.toArrow().to_batches()).reshape(-1, 2))
+def _open_shard(short: ContextMixer, pieces: pa.Table) -> tuple:
+    """A mixer that is complete for the contexts of one shard, and the shard's events and counts."""
+    events, counts = unpack(pieces, np.int64).reshape(-1, 2).T
+    events = events.astype(np.uint64)
+    counters = short.counters + count_contexts(events, counts, LONG_ORDERS)
+    return ContextMixer(counters, short.parameters.copy()), events, counts
+
+
+def _short_mixer(events: DataFrame) -> ContextMixer:
+    shortened = F.col("event").bitwiseAND(256 ** (max(SHORT_ORDERS) + 1) - 1)
+    found, counts = (c.to_numpy() for c in events.groupBy(shortened).sum("n").toArrow().columns)
+    return ContextMixer.untrained(count_contexts(found.view(np.uint64), counts, SHORT_ORDERS))
 
 
-def _train_mixer(
-    events: DataFrame, n_events: int, n_bytes: int, counters: Broadcast[np.ndarray]
-) -> np.ndarray:
-    """Deal all events to learners that each work online, and average what they learn.
+def _train_mixer(pieces: DataFrame, untrained: Broadcast[ContextMixer]) -> np.ndarray:
+    """Let each shard learn online from its events, and average what they learn.
 
-    A common event is dealt in many light portions, so that every learner meets a fair picture of
-    the corpus. Hashes decide the deal and the order, and the partitioning does not.
+    A common event is met in many light portions. Hashes decide their order, and the partitioning
+    does not.
     """
-    learners, heaviest = math.ceil(n_events / _EVENTS_PER_LEARNER), 4 * n_bytes / n_events
 
-    def learn(dealt: pa.Table) -> pa.Table:
-        dealt, mixer = dealt.sort_by("turn"), ContextMixer.untrained(counters.value)
-        evidence = mixer.learn(
-            dealt["event"].to_numpy().view(np.uint64), dealt["weight"].to_numpy()
-        )
+    def learn(shard: pa.Table) -> pa.Table:
+        mixer, events, counts = _open_shard(untrained.value, shard)
+        heaviest = 4 * counts.mean()
+        portions = np.ceil(counts / heaviest).astype(np.int64)
+        weights = np.repeat(counts / portions / heaviest, portions).astype(np.float32)
+        events, numbers = np.repeat(events, portions), ranges(np.zeros_like(portions), portions)
+        turns = np.argsort(mix(mix(events) + numbers.view(np.uint64)))
+        evidence = heaviest * mixer.learn(events[turns], weights[turns])
         return pa.table({"at": np.arange(len(evidence)), "value": mixer.parameters, "n": evidence})
 
-    portions = F.ceil(F.col("n") / heaviest)
     averaged = (
-        events.withColumn("portion", F.explode(F.sequence(F.lit(1), portions)))
-        .select(
-            "event",
-            (F.col("n") / portions / heaviest).cast("float").alias("weight"),
-            F.xxhash64("event", "portion").alias("turn"),
-        )
-        .groupBy(F.pmod("turn", F.lit(learners)))
+        pieces.groupBy("shard")
         .applyInArrow(learn, "at long, value float, n double")
         .groupBy("at")
         .agg(F.expr("float(sum(value * n) / sum(n)) AS value"))
@@ -110,18 +97,60 @@ def _train_mixer(
     return averaged.toArrow().sort_by("at")["value"].to_numpy()
 
 
-def _common_events(events: DataFrame) -> np.ndarray:
-    """The most frequent events of each shard, at most ``_COMMON_EVENTS`` in all."""
-    sharded = events.withColumn("shard", F.pmod(F.xxhash64("event"), F.lit(_EVENT_SHARDS)))
-    common = most_frequent(sharded, ["shard"], _COMMON_EVENTS // _EVENT_SHARDS)
-    return common.select("event").toArrow()["event"].to_numpy().view(np.uint64)
+@dataclass(frozen=True)
+class _CommonEvents:
+    """The refined logits of frequent events, which spare the shards questions and change no score.
+
+    ``numbers`` leads to a row of ``logits``, and to -1 for any other event.
+    """
+
+    numbers: HashArray
+    logits: np.ndarray
+    shards: int
+
+    def others(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the other events are, ordered by shard and value, and the shard of each."""
+        rare = np.flatnonzero(self.numbers[mix(events)] < 0)
+        rare = rare[np.argsort(events[rare])]
+        shards = shard_of(homes(events[rare]), self.shards)
+        order = np.argsort(shards.astype(np.min_scalar_type(self.shards)), kind="stable")
+        return rare[order], shards[order]
+
+    def refined(self, events: np.ndarray, answers: np.ndarray) -> np.ndarray:
+        """The logits of all events, given the shards' answers for the ``others``."""
+        logits = self.logits.take(self.numbers[mix(events)], axis=0)
+        logits[self.others(events)[0]] = answers.reshape(-1, 8)
+        return logits
+
+
+def _common_events(
+    pieces: DataFrame, shards: int, trained: Broadcast[ContextMixer], most: int
+) -> _CommonEvents:
+    """The most frequent events of each shard, at ``most`` so many in all."""
+
+    def work_out(shard: pa.Table) -> pa.Table:
+        mixer, events, counts = _open_shard(trained.value, shard)
+        events = events[np.argsort(-counts)[: most // shards]]
+        logits = list_array(mixer.refined(events).ravel(), 8 * np.arange(len(events) + 1))
+        return pa.table({"event": events.view(np.int64), "logits": logits})
+
+    found = pieces.groupBy("shard").applyInArrow(work_out, "event long, logits array<float>")
+    events, logits = found.toArrow().columns
+    numbers = HashArray(mix(events.to_numpy()), np.arange(len(events), dtype=np.int32), -1)
+    logits = np.append(pc.list_flatten(logits).to_numpy(), np.zeros(8, np.float32))
+    return _CommonEvents(numbers, logits.reshape(-1, 8), shards)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained context mixer, and the word counts of the same training texts."""
+    """A trained context mixer, and the word counts of the same training texts.
+
+    ``mixer`` has the short contexts, and ``events`` holds the shards that complete it.
+    """
 
     mixer: Broadcast[ContextMixer]
+    events: DataFrame
+    common_events: Broadcast[_CommonEvents]
     word_counts: DataFrame
     common_counts: Broadcast[HashArray]
     n_texts: int
@@ -130,25 +159,37 @@ class LanguageModel:
 
     def _measure(self, docs: DataFrame) -> DataFrame:
         """Everything that needs no join. ``rest`` lists the words that are not among the common."""
-        mixer, common = self.mixer, self.common_counts
+        mixer, known, common = self.mixer, self.common_events, self.common_counts
+
+        def ask(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            events = pc.unique(byte_events(_lower_words(batch["text"]))[0]).to_numpy()
+            places, shards = known.value.others(events)
+            return events[places], shards
 
-        def measure(texts: pa.Array) -> pa.Array:
-            words = _lower_words(texts)
-            bits, n_bytes = mixer.value.code_lengths(words)
+        def answer(shard: pa.Table, events: np.ndarray) -> np.ndarray:
+            distinct, places = np.unique(events, return_inverse=True)
+            return _open_shard(mixer.value, shard)[0].refined(distinct).take(places, axis=0)
+
+        def measure(batch: pa.RecordBatch, answers: np.ndarray) -> dict:
+            words = _lower_words(batch["text"])
+            refined = partial(known.value.refined, answers=answers)
+            bits, n_bytes = mixer.value.code_lengths(words, refined)
             counts = common.value[words.hashes]
             rest = words.vocabulary.take(words.ids[counts[words.ids] == 0])
-            return struct_array(
-                bits=bits,
-                n_bytes=n_bytes,
-                n_words=words.counts,
-                log_counts=words.total(np.log10(counts + SMOOTHING)),
-                rest=list_array(rest, offsets_of(words.total(counts == 0))),
-            )
-
-        schema = "bits double, n_bytes long, n_words long, log_counts double, rest array<string>"
-        measured = batch_function(docs.sparkSession, measure, schema)
-        rows = docs.select("doc_id", measured(text_or_empty()).alias("m")).select("doc_id", "m.*")
-        return settle(rows.withColumn("row", F.monotonically_increasing_id()), "code-lengths")
+            return {
+                "row": batch["key"],
+                "doc_id": batch["doc_id"],
+                "bits": bits,
+                "n_bytes": n_bytes,
+                "n_words": words.counts,
+                "log_counts": words.total(np.log10(counts + SMOOTHING)),
+                "rest": list_array(rest, offsets_of(words.total(counts == 0))),
+            }
+
+        texts = keyed(docs.select(F.col("doc_id").alias("doc_id"), text_or_empty()))
+        schema = f"""row long, doc_id {texts.dtypes[0][1]}, bits double, n_bytes long, n_words long,
+            log_counts double, rest array<string>"""
+        return settle(consult(texts, self.events, ask, answer, measure, schema), "code-lengths")
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id`` with its log10 probability under both models.
@@ -188,13 +229,16 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, *, max_table_bits: int = 23, max_common_words: int = 1 << 19
+    docs: DataFrame,
+    *,
+    events_per_shard: int = 250_000,
+    max_common_events: int = 1 << 19,
+    max_common_words: int = 1 << 19,
 ) -> LanguageModel:
     """Train on every byte of every ``text``. Without any, each bit has probability one half.
 
-    The counter table grows with the corpus up to ``2 ** max_table_bits`` slots of four bytes, and
-    contexts share slots beyond that. Word counts are exact: those of ``max_common_words`` words are
-    broadcast, and the others are joined.
+    All counts are exact, and no two contexts share a counter. ``max_common_events`` events and
+    ``max_common_words`` words are broadcast, and the others are looked up in shards or joined.
     """
     context, texts = docs.sparkSession.sparkContext, docs.select(text_or_empty())
     counted = count_words(texts.withColumn("lang", F.lit("")), lower_case=True)
@@ -206,15 +250,18 @@ def fit_language_model(
 
     events = settle(_count_events(texts), "events")
     n_bytes, n_events = events.agg(F.sum("n"), F.count("*")).first()
-    table_bits = min(max((64 * n_events).bit_length(), 16), max_table_bits)
-    table = _fill_counters(events, n_events, table_bits)
-    counters, parameters = context.broadcast(table), ContextMixer.untrained(table).parameters
+    # The questions that a shard is asked grow with the text, even where the events no longer do.
+    shards = 1 + max(n_events // events_per_shard, (n_bytes or 0) // _BYTES_PER_SHARD)
+    pieces, mixer = _deal_events(events, shards), _short_mixer(events)
     if n_events:
-        parameters = _train_mixer(events, n_events, n_bytes, counters)
-    counters.destroy()
-    n_texts = texts.count()
+        untrained = context.broadcast(mixer)
+        mixer = ContextMixer(mixer.counters, _train_mixer(pieces, untrained))
+        untrained.destroy()
+    trained, n_texts = context.broadcast(mixer), texts.count()
     return LanguageModel(
-        context.broadcast(ContextMixer(table, parameters, _common_events(events))),
+        trained,
+        pieces,
+        context.broadcast(_common_events(pieces, shards, trained, max_common_events)),
         counted.select("word", "n"),
         context.broadcast(common),
         n_texts,

@@ -8,14 +8,10 @@ import pyarrow as pa
 import pytest
 
 from shelfprice.definitions import definition
-from shelfprice.llm.arrays import sigmoid
-from shelfprice.llm.context_mixing import (
-    ContextMixer,
-    byte_events,
-    limit_counters,
-    new_counters,
-)
+from shelfprice.llm.arrays import mix, sigmoid
+from shelfprice.llm.context_mixing import ContextMixer, Counters, byte_events, count_contexts
 from shelfprice.llm.lm_scoring import fit_language_model
+from shelfprice.llm.shards import unpack
 from shelfprice.llm.words import Words
 from tests.llm.corpora import ODD_TEXTS, Author, documents
 from tests.support import assert_same_rows
@@ -28,20 +24,26 @@ def model(spark):
     return fit_language_model(documents(spark, TRAINING), max_common_words=40)
 
 
+def whole_mixer(model) -> ContextMixer:
+    events, counts = unpack(model.events.toArrow(), np.int64).reshape(-1, 2).T
+    counters = count_contexts(events.astype(np.uint64), counts)
+    return ContextMixer(counters, model.mixer.value.parameters)
+
+
 def bits_per_byte(mixer: ContextMixer, *texts: str) -> np.ndarray:
     return np.divide(*mixer.code_lengths(Words.of(pa.array(texts))))
 
 
-def test_events_hold_the_word_so_far_and_nothing_of_another_text():
+def test_events_hold_six_bytes_of_history_and_nothing_of_another_text():
     events, offsets = byte_events(Words.of(pa.array(["ab  cdefghi", "", "j"])))
     spelled = [int(event).to_bytes(8, "big").lstrip(b"\0").decode() for event in events]
     assert offsets.tolist() == [0, 11, 12, 14]
-    assert spelled[:8] == ["a", "ab", "ab ", "ab c", "ab cd", "b cde", " cdef", " cdefg"]
+    assert spelled[:8] == ["a", "ab", "ab ", "ab c", "ab cd", "ab cde", "ab cdef", "b cdefg"]
     assert spelled[8:] == [" cdefgh", "cdefghi", "defghi\n", "\n", "j", "j\n"]
 
 
 def test_the_next_byte_has_a_proper_distribution(model):
-    mixer = model.mixer.value
+    mixer = whole_mixer(model)
     for history in (b"", b"n th", b"\x07\x07\x07\x07"):
         events = np.uint64(int.from_bytes(history, "big") << 8) | np.arange(256, dtype=np.uint64)
         refined = mixer._opinions(events)[0, :-1]
@@ -49,7 +51,7 @@ def test_the_next_byte_has_a_proper_distribution(model):
 
 
 def test_the_mixer_learns_in_training_and_goes_on_learning_within_a_text(model, monkeypatch):
-    mixer, prose = model.mixer.value, Author(500).prose(400)
+    mixer, prose = whole_mixer(model), Author(500).prose(400)
     foreign = Author(500, "de").prose(20)
     own, short, long = bits_per_byte(mixer, prose, foreign, " ".join([foreign] * 60))
     assert own < bits_per_byte(ContextMixer.untrained(mixer.counters), prose)[0] < 3
@@ -70,20 +72,35 @@ def plain_code_length(mixer: ContextMixer, text: str) -> float:
     return bits
 
 
-def test_batches_and_common_events_give_the_bits_of_one_text_at_a_time(model):
-    mixer = model.mixer.value
+def test_batches_shards_and_common_events_give_the_bits_of_one_text_at_a_time(spark):
+    training = documents(spark, TRAINING)
+    model = fit_language_model(training, events_per_shard=5000, max_common_events=2000)
+    assert model.common_events.value.shards > 3
+    mixer = whole_mixer(model)
     texts = [Author(n, "de" if n % 3 else "en").prose(n * 7 % 300) for n in range(80)]
     texts += ["x" * size for size in (126, 127, 128)]
     events, _ = byte_events(words := Words.of(pa.array(texts)))
-    assert 0 < np.isin(events, mixer.common_events).mean() < 1
+    assert 0 < (model.common_events.value.numbers[mix(events)] >= 0).mean() < 1
     expected = [plain_code_length(mixer, text) for text in texts]
     assert mixer.code_lengths(words)[0] == pytest.approx(expected, rel=1e-5)
+    scored = sorted(model.score(documents(spark, enumerate(texts))).collect())
+    assert [-row.score / math.log10(2) for row in scored] == pytest.approx(expected, rel=1e-5)
+
+
+def test_no_context_reads_the_counts_of_another_among_a_million():
+    events = np.random.default_rng(0).integers(1 << 56, size=1_001_000, dtype=np.uint64)
+    counters = Counters(6, events[1000:], np.full(1_000_000, 3))
+    assert not counters[events[:1000]].any()
+    assert (counters[events[1000:2000]].sum(axis=0) == 3).all()
 
 
 def test_counters_of_a_huge_corpus_keep_their_ratio_and_can_be_learned_from():
-    assert limit_counters(np.float32([[3e9, 1e9], [7, 2]])).tolist() == [[65535, 21845], [7, 2]]
-    mixer = ContextMixer.untrained(limit_counters(new_counters(16) + np.float32([1e12, 1])))
+    counts = np.array([3 * 10**9, 10**9, 7, 2])
+    counters = Counters(1, np.uint64([0x100, 0x180, 0x200, 0x280]), counts)
+    assert counters[np.uint64([0x100, 0x200])][:, 0].T.tolist() == [[3e9, 1e9], [7, 2]]
     events, _ = byte_events(Words.of(pa.array(["a rare surprise"])))
+    counts = np.repeat([1, 10**12], len(events))
+    mixer = ContextMixer.untrained(count_contexts(np.append(events, events >> 8 << 8), counts))
     mixer.learn(events, np.ones(len(events)))
     assert np.isfinite(mixer.parameters).all()
 
