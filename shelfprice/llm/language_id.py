@@ -6,23 +6,25 @@ a Word-Based Backoff Method for Language Identification" (VarDial 2016).
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfprice.llm.arrays import HashArray, mix, offsets_of, ranges, run_offsets, struct_array
 from shelfprice.llm.documents import text_or_empty
+from shelfprice.llm.shards import PIECES, consult, count_parts, keyed, pack, shard_of, unpack
 from shelfprice.llm.tasks import BATCH_BYTES, batch_function, map_batches, settle
-from shelfprice.llm.words import Words, count_words, languages_of, most_frequent
+from shelfprice.llm.words import Words, count_words, languages_of
 
 UNDETERMINED = "und"
 _WHOLE_WORD = 0
-# How much rarer than the rarest stored feature one is taken to be that a language lacks, in log10.
+# How much rarer than the rarest counted feature one is taken to be that a language lacks, in log10.
 _ABSENCE_PENALTY = 0.5
+_ENTRY = np.dtype([("hash", "u8"), ("language", "i4"), ("gain", "f4")])
 
 
 def _letter_runs(words: pa.Array) -> Words:
@@ -50,15 +52,14 @@ def _ngrams(words: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 class _Profile:
     """For one kind of feature, its log frequency above the penalty in each language that has it."""
 
-    def __init__(self, hashes: np.ndarray, languages: np.ndarray, frequencies: np.ndarray) -> None:
+    def __init__(self, hashes: np.ndarray, languages: np.ndarray, gains: np.ndarray) -> None:
         order = np.argsort(hashes)
         offsets = run_offsets(hashes[order])
         count = len(offsets) - 1
         self._numbers = HashArray(hashes[order[offsets[:-1]]], np.arange(count, dtype="i4"), count)
         self._offsets = np.append(offsets, len(hashes)).astype(np.int32)
         self._languages = languages[order].astype(np.int16)
-        logs = np.log10(frequencies[order])
-        self._gains = (logs - logs.min(initial=0) + _ABSENCE_PENALTY).astype(np.float32)
+        self._gains = gains[order]
 
     def mean_gains(self, hashes: np.ndarray, words: np.ndarray, shape: tuple) -> np.ndarray:
         """A matrix of languages by words: the mean over the word's known features, or zero."""
@@ -70,12 +71,29 @@ class _Profile:
         return gains / np.maximum(np.bincount(words[holders > 0], minlength=shape[1]), 1)
 
 
+def _features(runs: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each feature of one kind, and the word that it is from."""
+    if size == _WHOLE_WORD:
+        return runs.hashes, np.arange(len(runs.vocabulary))
+    return _ngrams(runs.vocabulary, size)
+
+
+def _batch_bytes(languages: list[str]) -> int:
+    """A batch needs memory for each of its words in each language."""
+    return min(BATCH_BYTES, 16 * BATCH_BYTES // len(languages))
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The learned ``languages``, largest first, and profiles of words and of each n-gram size."""
+    """The learned ``languages``, largest first, and profiles of words and of each n-gram size.
+
+    A profile that is too large to broadcast is None, and lies in the ``shards`` of ``rest``.
+    """
 
     languages: list[str]
-    profiles: list[_Profile]
+    profiles: list[_Profile | None]
+    rest: DataFrame | None = None
+    shards: int = 0
 
     def _word_gains(self, words: Words) -> np.ndarray:
         unseen = np.arange(len(words.vocabulary))
@@ -101,6 +119,32 @@ class LanguageIdentifier:
             score=(n_runs > 0) / odds.sum(axis=0),
         )
 
+    def _identify_with_shards(self, texts: DataFrame) -> DataFrame:
+        shared = texts.sparkSession.sparkContext.broadcast(replace(self, rest=None))
+        sizes = [size for size, profile in enumerate(self.profiles) if profile is None]
+        shards, n_languages = self.shards, len(self.languages)
+
+        def ask(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            runs = _letter_runs(Words.of(batch["text"]).vocabulary)
+            hashes = np.unique(np.concatenate([_features(runs, size)[0] for size in sizes]))
+            return hashes, shard_of(hashes, shards)
+
+        def answer(pieces: pa.Table, hashes: np.ndarray) -> np.ndarray:
+            entries = unpack(pieces, _ENTRY)
+            profile = _Profile(*(entries[name] for name in _ENTRY.names))
+            return profile.mean_gains(hashes, np.arange(len(hashes)), (n_languages, len(hashes))).T
+
+        def finish(batch: pa.RecordBatch, gains: np.ndarray) -> dict:
+            features, languages = np.nonzero(gains.reshape(-1, n_languages))
+            fetched = _Profile(ask(batch)[0][features], languages, gains[gains != 0])
+            whole = replace(shared.value, profiles=[p or fetched for p in shared.value.profiles])
+            lang_pred, score = whole._identify(batch["text"]).flatten()
+            return {"doc_id": batch["doc_id"], "lang_pred": lang_pred, "score": score}
+
+        schema = f"doc_id {texts.dtypes[0][1]}, lang_pred string, score double"
+        batch_bytes = _batch_bytes(self.languages)
+        return consult(keyed(texts), self.rest, ask, answer, finish, schema, batch_bytes)
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``lang_pred`` and a ``score`` from 0 to 1, from its text alone.
 
@@ -111,15 +155,17 @@ class LanguageIdentifier:
         """
         if not self.languages:
             return docs.selectExpr("doc_id", f"'{UNDETERMINED}' AS lang_pred", "0D AS score")
+        text = F.make_valid_utf8(text_or_empty())
+        if self.rest is not None:
+            return self._identify_with_shards(docs.select("doc_id", text).toDF("doc_id", "text"))
         shared = docs.sparkSession.sparkContext.broadcast(self)
         identify = batch_function(
             docs.sparkSession,
             lambda texts: shared.value._identify(texts),
             "lang_pred string, score double",
-            # A batch needs memory for each of its words in each language.
-            min(BATCH_BYTES, 16 * BATCH_BYTES // len(self.languages)),
+            _batch_bytes(self.languages),
         )
-        found = identify(F.make_valid_utf8(text_or_empty())).alias("found")
+        found = identify(text).alias("found")
         return docs.select("doc_id", found).select("doc_id", "found.*")
 
 
@@ -132,10 +178,7 @@ def _count_features(word_counts: DataFrame, longest: int) -> DataFrame:
             runs = _letter_runs(own["word"])
             weights = np.bincount(runs.ids, np.repeat(own["n"].to_numpy(), runs.counts))
             for size in range(longest + 1):
-                if size == _WHOLE_WORD:
-                    hashes, origins = runs.hashes, np.arange(len(weights))
-                else:
-                    hashes, origins = _ngrams(runs.vocabulary, size)
+                hashes, origins = _features(runs, size)
                 distinct = pa.array(hashes.view(np.int64)).dictionary_encode()
                 counts = np.bincount(distinct.indices.to_numpy(), weights[origins])
                 yield {
@@ -150,26 +193,49 @@ def _count_features(word_counts: DataFrame, longest: int) -> DataFrame:
     return partial.groupBy("lang", "size", "hash").agg(F.sum("n").alias("n"))
 
 
+def _with_gains(counts: DataFrame) -> DataFrame:
+    """Each feature's log frequency above the penalty of its kind."""
+    totals = counts.groupBy("lang", "size").agg(F.sum("n").alias("total"), F.min("n").alias("few"))
+    rarest = F.min(F.col("few") / F.col("total")).over(Window.partitionBy("size"))
+    totals = F.broadcast(settle(totals.withColumn("rarest", rarest), "feature-totals"))
+    gain = (F.log10(F.expr("n / total / rarest")) + _ABSENCE_PENALTY).cast("float").alias("gain")
+    return counts.join(totals, ["lang", "size"]).select("lang", "size", "hash", gain)
+
+
+def _entries(features: pa.Table | pa.RecordBatch, languages: list[str]) -> tuple[np.ndarray, ...]:
+    numbers = pc.index_in(features["lang"], pa.array(languages, pa.string())).to_numpy()
+    return features["hash"].to_numpy().view(np.uint64), numbers, features["gain"].to_numpy()
+
+
 def fit_language_identifier(
     docs: DataFrame, *, longest_ngram: int = 5, max_features: int = 1 << 22
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` of every row that has a ``lang``.
 
-    Everything is counted. The model keeps the ``max_features`` most frequent features, in equal
-    parts for each language and kind, and rarer words are scored like unseen ones.
+    Everything is counted and kept. The kinds of feature that together have at most
+    ``max_features`` are broadcast, and the others are looked up in shards, which changes no result.
     """
     texts = docs.where("lang IS NOT NULL").select(
         F.make_valid_utf8(text_or_empty()).alias("text"), text_or_empty("lang")
     )
     counts = settle(_count_features(count_words(texts), longest_ngram), "language-features")
     languages = [name for name, _ in languages_of(counts.where(F.col("size") == _WHOLE_WORD))]
-    room = max_features // ((longest_ngram + 1) * max(len(languages), 1))
-    kept = most_frequent(counts, ["lang", "size"], room)
-    kept = kept.selectExpr("lang", "size", "hash", "float(n / total) AS frequency").toArrow()
-    profiles = []
-    for size in range(longest_ngram + 1):
-        own = kept.filter(pc.field("size") == size)
-        numbers = pc.index_in(own["lang"], pa.array(languages, pa.string())).to_numpy()
-        hashes = own["hash"].to_numpy().view(np.uint64)
-        profiles.append(_Profile(hashes, numbers, own["frequency"].to_numpy()))
-    return LanguageIdentifier(languages, profiles)
+    features, n_features = _with_gains(counts), dict(counts.groupBy("size").count().collect())
+    profiles, sharded, room = [None] * (longest_ngram + 1), [], max_features
+    for size in sorted(range(longest_ngram + 1), key=lambda size: n_features.get(size, 0)):
+        room -= n_features.get(size, 0)
+        if room < 0:
+            sharded.append(size)
+        else:
+            own = features.where(F.col("size") == size).toArrow()
+            profiles[size] = _Profile(*_entries(own, languages))
+    if not sharded:
+        return LanguageIdentifier(languages, profiles)
+    shards = count_parts(texts, _batch_bytes(languages))
+
+    def deal(batch: pa.RecordBatch) -> Iterator[dict]:
+        entries = np.asarray(np.rec.fromarrays(_entries(batch, languages), dtype=_ENTRY))
+        yield pack(entries, shard_of(entries["hash"], shards))
+
+    rest = map_batches(features.where(F.col("size").isin(sharded)), deal, PIECES)
+    return LanguageIdentifier(languages, profiles, rest, shards)

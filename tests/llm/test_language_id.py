@@ -4,7 +4,7 @@ import numpy as np
 
 from shelfprice.llm.language_id import fit_language_identifier
 from shelfprice.llm.queries import document_languages
-from tests.llm.corpora import SYLLABLES, Author, by_id, documents
+from tests.llm.corpora import SYLLABLES, Author, by_id, documents, with_odd_rows
 from tests.support import assert_same_rows, open_folder
 
 
@@ -30,6 +30,19 @@ def test_known_words_go_first_and_unseen_ones_back_off_to_ngrams(spark):
     assert all((r.score == 0) if r.lang_pred == "und" else (0 < r.score <= 1) for r in found)
 
 
+def test_features_beyond_the_broadcast_give_the_same_results(spark):
+    training = [(n, Author(n, name).prose(100), name) for name in SYLLABLES for n in range(20)]
+    training = documents(spark, [*training, (0, "schkeitung", "en")])
+    texts = ["schkeitung", "schkeitungverlichtz", *(Author(50, n).prose(3) for n in SYLLABLES)]
+    docs = documents(spark, with_odd_rows(texts))
+    expected = fit_language_identifier(training).identify(docs)
+    assert by_id(expected)[0].lang_pred == "en"
+    for max_features in (0, 2000):
+        identifier = fit_language_identifier(training, max_features=max_features)
+        assert_same_rows(identifier.identify(docs), expected.collect())
+    assert identifier.identify(documents(spark, [(1, None)])).collect() == [(1, "und", 0.0)]
+
+
 def test_without_training_text_every_language_is_undetermined(spark):
     identifier = fit_language_identifier(documents(spark, []))
     assert identifier.identify(documents(spark, [(1, "word")])).collect() == [(1, "und", 0.0)]
