@@ -103,6 +103,12 @@ def _is_plain_prose(node: Node) -> bool:
     return plain and any(child.tag == "p" for child in node.children)
 
 
+def _is_running_text(node: Node) -> bool:
+    """Whether paragraphs follow one another, where comments would each have a wrapper."""
+    prose = sum(child.chars for child in node.children if child.tag in _PROSE_TAGS | {"section"})
+    return prose >= _SHORTEST_STORY and 2 * prose > node.chars
+
+
 def _path(node: Node | None) -> Iterator[Node]:
     """A node and its ancestors, up to the body."""
     while node:
@@ -208,8 +214,8 @@ def _unwrapped(node: Node, sums: dict[Node, float], hold_headline: set[Node]) ->
         node = best
 
 
-def _heart(nodes: list[Node], sums: dict[Node, float], hold_headline: set[Node]) -> Node:
-    """The subtree with the greatest density sum, widened to the article element around it.
+def _anchor(nodes: list[Node], sums: dict[Node, float], hold_headline: set[Node]) -> Node:
+    """The densest subtree where the markup points, widened to the article element around it.
 
     An article that the page declares goes before denser text outside it, unless it is a mere
     teaser: far smaller, and without the headline. So does a headline with a story right below it.
@@ -233,12 +239,32 @@ def _heart(nodes: list[Node], sums: dict[Node, float], hold_headline: set[Node])
     return declared[best] if best in declared and _is_article(declared[best]) else best
 
 
+def _heart(anchor: Node, sums: dict[Node, float], hold_headline: set[Node]) -> Node:
+    """The subtree with the greatest density sum, also where it lies outside the declared article.
+
+    The anchor stands against what is outside the page's main element. If it is more than a lead,
+    it also stands against a row of wrapped blocks, which is what nameless comments look like.
+    """
+    densest = max(sums, key=sums.get)
+    if not _is_article(anchor) or anchor in _path(densest):
+        return anchor
+    densest = _unwrapped(densest, sums, hold_headline)
+    around = set(_path(densest))
+    if anchor in around or any(_is_main(node) and node not in around for node in _path(anchor)):
+        return anchor
+    blocks = _subtree(anchor, lambda node: node.tag in HEADINGS)
+    mere_lead = sum(node.tag == RUN for node in blocks) <= 1
+    apart = densest.chars >= _SHORTEST_STORY and densest not in _path(anchor)
+    return densest if _is_running_text(densest) or (mere_lead and apart) else anchor
+
+
 def _article_nodes(nodes: list[Node], page_link_share: float) -> list[Node]:
     """All of the heart and of those siblings of its path that continue it, in page order."""
     densities = {node: composite_density(node, page_link_share) for node in nodes}
     sums = {node: sum(densities[child] for child in node.children) for node in nodes}
     hold_headline = _holders(nodes, lambda node: node.tag == "h1")
-    heart = _heart(nodes, sums, hold_headline)
+    anchor = _anchor(nodes, sums, hold_headline)
+    heart, hold_anchor = _heart(anchor, sums, hold_headline), set(_path(anchor))
     threshold = min(densities[node] for node in _path(heart))
 
     def continues(sibling: Node, step: Node) -> bool:
@@ -258,14 +284,26 @@ def _article_nodes(nodes: list[Node], page_link_share: float) -> list[Node]:
         linking = node.tag in ("div", "section") and node.link_chars > _RIVAL_SHARE * node.chars
         return _is_link_list(node) or (linking and densities[node] < threshold)
 
-    parts = [heart]
+    def is_body(sibling: Node) -> bool:
+        inner = _unwrapped(sibling, sums, hold_headline)
+        weighty = sums[inner] >= _RIVAL_SHARE * sums[heart] and densities[sibling] >= threshold
+        return weighty and _is_running_text(inner) and inner.tag != "article"
+
+    def joined(siblings: list[Node], step: Node) -> list[Node]:
+        found = [node for node in siblings if node in hold_anchor or continues(node, step)]
+        return [anchor if node in hold_anchor else node for node in found]
+
+    parts, left_article = [heart], False
     for step in _path(heart):
-        if step.parent is None or _is_article(step) or _is_main(step):
+        if step.parent is None or (_is_main(step) and step in hold_anchor):
             break
+        left_article |= _is_article(step) and step in hold_anchor
         siblings = step.parent.children
         at = siblings.index(step)
-        before = [sibling for sibling in siblings[:at] if continues(sibling, step)]
-        after = [sibling for sibling in siblings[at + 1 :] if continues(sibling, step)]
+        if left_article:
+            before, after = [], list(filter(is_body, siblings[at + 1 :]))
+        else:
+            before, after = joined(siblings[:at], step), joined(siblings[at + 1 :], step)
         parts = before + parts + after
     return [node for part in parts for node in _subtree(part, is_insert)]
 

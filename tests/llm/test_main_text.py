@@ -49,6 +49,26 @@ def test_the_article_is_found_in_each_layout(layout):
     assert main_text(f"{head}<body><!-- c -->{LAYOUTS[layout]}") == f"Title {ONE} Yes. {TWO}"
 
 
+@pytest.mark.parametrize("wrapper", ["{}", "<main>{}</main>", "<div>{}</div>"])
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<div><p>{}<p>{}</div>",
+        "<div><div><p>{}<p>{}</div></div>",
+        "<div><div><p>{}</div><div><p>{}</div></div>",
+        "<p>{}<p>{}</p>",
+    ],
+)
+def test_a_body_beside_the_declared_headline_and_lead_is_kept(wrapper, body):
+    story = f"<article><h1>Title</h1><p>{TWO}</article>{body.format(RANT, RANT)}"
+    assert main_text(f"<div>{LINKS}</div>{wrapper.format(story)}") == f"Title {TWO} {RANT} {RANT}"
+
+
+def test_a_declared_article_goes_on_in_a_lighter_block_that_reaches_the_threshold():
+    html = f"<div>{LINKS}</div><article>{STORY}</article><div><p>{ONE}</div><div><p>{OTHER}</div>"
+    assert main_text(html) == f"Title {ONE} Yes. {TWO} {ONE}"
+
+
 def test_a_short_article_is_not_lost_among_nameless_notices():
     notices = f"<div>{LINKS}</div>" + f"<div><p>{OTHER}</p></div>" * 3
     html = f"{notices}<div><h1>Title</h1><p>All is well.</p></div>{notices}"
