@@ -61,11 +61,12 @@ class LeakPolicy:
     min_share: float = 0.6
 
 
-def _templates(texts: DataFrame, *keys: str, also_nameless: bool = False) -> DataFrame:
+def _templates(texts: DataFrame, *keys: str) -> DataFrame:
     """A row for each reading of a text: its lower-cased ``words`` and a ``template`` as long.
 
     One reading has all placeholders, and one none. Names are known by their capital, which a copy
-    may have lost, so the benchmark gets a third that has all placeholders but those for names.
+    may have lost or gained, so a third has all placeholders but those for names. Readings that
+    come out the same are given once.
     """
     spaced = F.concat(F.lit(" "), F.array_join(F.regexp_extract_all("text", F.lit(_TOKEN), 0), " "))
     numbers = rf" (?:\p{{N}}\S*+|(?i:{_any_of(NUMBER_WORDS)})(?!\S))"
@@ -78,11 +79,11 @@ def _templates(texts: DataFrame, *keys: str, also_nameless: bool = False) -> Dat
     def tokens(text: Column | str) -> Column:
         return F.split(F.ltrim(F.lower(text)), " ")
 
-    readings = [tokens(named), F.col("words"), *[tokens("typed")] * also_nameless]
+    readings = F.array_distinct(F.array(tokens(named), F.col("words"), tokens("typed")))
     return (
         texts.select(*keys, F.explode(F.array(spaced)).alias("spaced"))
         .select(*keys, tokens("spaced").alias("words"), typed.alias("typed"))
-        .select(*keys, "words", F.explode(F.array(*readings)).alias("template"))
+        .select(*keys, "words", F.explode(readings).alias("template"))
     )
 
 
@@ -112,7 +113,7 @@ def _item_windows(benchmark: DataFrame, policy: LeakPolicy) -> DataFrame:
     """
     items = benchmark.select(text_or_empty()).distinct().withColumn("item", F.xxhash64("text"))
     templates = (
-        _templates(items, "item", also_nameless=True)
+        _templates(items, "item")
         .where(F.size("template") >= policy.min_literals)
         .withColumn("width", F.least(F.size("template"), F.lit(policy.window)))
     )

@@ -75,6 +75,15 @@ def test_leaks_are_found_only_where_slots_are_filled_consistently(
     assert "Python" not in plan and ("BroadcastHashJoin [hash" in plan) == bool(broadcast_rows)
 
 
+def test_a_copy_that_gains_capitals_and_changes_its_numbers_is_found(spark):
+    lowered = "ada buys 3 pears from ben and 5 plums from cleo for 9 coins in rome"
+    capitalised = "Ada buys 4 pears from Ben and 6 plums from Cleo for 7 coins in Rome"
+    docs = documents(spark, [(1, ORIGINAL.title().replace("3", "8")), (2, capitalised)])
+    leaks = find_leaks(docs, table(spark, ITEMS, [(1, ORIGINAL), (2, lowered)]))
+    found = leaks.select("doc_id", "item_id", "coverage", "reparameterised")
+    assert_same_rows(found, [(1, 1, 1.0, True), (2, 2, 1.0, True)])
+
+
 def plain_leaks(texts: list[list[str]], items: list[list[str]]) -> list[tuple]:
     leaks = []
     for doc_id, text in enumerate(texts):
