@@ -8,7 +8,7 @@ followed by a line break. A marker inside a role or a text gets a backslash afte
 message can forge a turn, and the original turns can be read back exactly.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfprice.llm.documents import text_or_empty
@@ -44,15 +44,16 @@ def _merge(turns: Column) -> Column:
     return F.aggregate(turns, none, add)
 
 
-def _messages(block: Column, trained_role: str) -> Column:
+def _messages(block: Column, opens: Column, closes: Column, trained_role: str) -> Column:
     """A block's texts, each with the markup before and after it."""
-    heading = F.concat(F.lit(OPEN), block["role"], F.lit(TEXT))
+    heading = F.when(opens, F.concat(F.lit(OPEN), block["role"], F.lit(TEXT))).otherwise(MORE)
+    last = F.size(block["texts"]) - 1
     return F.transform(
         block["texts"],
         lambda text, at: F.struct(
             F.when(at == 0, heading).otherwise(MORE).alias("before"),
             text.alias("text"),
-            F.when(at == F.size(block["texts"]) - 1, CLOSE).otherwise("").alias("after"),
+            F.when(closes & (at == last), CLOSE).otherwise("").alias("after"),
             (block["role"] == trained_role).alias("trained"),
         ),
     )
@@ -76,6 +77,24 @@ def _loss_spans(messages: Column) -> Column:
     return F.aggregate(messages, F.struct(F.lit(0).alias("end"), none.alias("spans")), add)["spans"]
 
 
+def _seams(placed: DataFrame) -> DataFrame:
+    """The sections whose first block is ``resumed``, or whose last is ``unfinished``.
+
+    Only the first and last role of each section meet here, and no text.
+    """
+    speaker = F.struct("turn", "role")
+    ends = placed.groupBy("conv_id", "section").agg(
+        F.min(speaker)["role"].alias("first"), F.max(speaker)["role"].alias("last")
+    )
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("section"))
+    return ends.select(
+        "conv_id",
+        "section",
+        (F.lag("last").over(in_order) == F.col("first")).alias("resumed"),
+        (F.lead("first").over(in_order) == F.col("last")).alias("unfinished"),
+    ).where("resumed OR unfinished")
+
+
 def format_conversations(
     turns: DataFrame, *, trained_role: str = "assistant", turns_per_section: int = 1024
 ) -> DataFrame:
@@ -84,23 +103,34 @@ def format_conversations(
     Returns ``conv_id``, ``section``, ``n_blocks``, ``formatted`` and ``loss_spans``: the start
     (from 0) and length, in code points, of each text by ``trained_role``. Each range of
     ``turns_per_section`` turn numbers is a row of its own, so an endless conversation is spread
-    over tasks. An ordinary one is a single row, section 0.
+    over tasks. An ordinary one is a single row, section 0. A run of one role goes on across
+    sections and counts in the one where it opens, so the sections in order make up the whole text.
 
     A null role or text is empty. Turns without a number come last, in a null section, and those
     without a ``conv_id`` form one conversation. Ties are ordered by role and text, and a repeated
     row is a repeated message. Texts are never cut, other columns are ignored, and no rows give
     no rows.
     """
-    turn = F.struct("turn", text_or_empty("role"), text_or_empty())
+    section = F.floor(F.col("turn") / turns_per_section).alias("section")
+    placed = turns.select("conv_id", section, "turn", text_or_empty("role"), text_or_empty())
     escaped = F.transform(
-        F.sort_array(F.collect_list(turn)),
+        F.sort_array(F.collect_list("message")),
         lambda row: F.struct(escape(row["role"]).alias("role"), escape(row["text"]).alias("text")),
     )
-    messages = F.flatten(F.transform("blocks", lambda block: _messages(block, trained_role)))
+    flags = [F.max(name).eqNullSafe(True).alias(name) for name in ("resumed", "unfinished")]
+
+    def messages_of(block: Column, at: Column) -> Column:
+        opens = (at > 0) | ~F.col("resumed")
+        closes = (at < F.size("blocks") - 1) | ~F.col("unfinished")
+        return _messages(block, opens, closes, trained_role)
+
     return (
-        turns.groupBy("conv_id", F.floor(F.col("turn") / turns_per_section).alias("section"))
-        .agg(_merge(escaped).alias("blocks"))
-        .withColumns({"n_blocks": F.size("blocks"), "messages": messages})
+        placed.select("conv_id", "section", F.struct("turn", "role", "text").alias("message"))
+        .unionByName(_seams(placed), allowMissingColumns=True)
+        .groupBy("conv_id", "section")
+        .agg(_merge(escaped).alias("blocks"), *flags)
+        .withColumn("n_blocks", F.size("blocks") - F.col("resumed").cast("int"))
+        .withColumn("messages", F.flatten(F.transform("blocks", messages_of)))
         .select(
             "conv_id",
             "section",
@@ -112,7 +142,7 @@ def format_conversations(
 
 
 def read_turns(formatted: Column) -> Column:
-    """The (role, text) of every original turn, parsed from formatted text alone."""
+    """The (role, text) of every original turn, parsed from a conversation's whole text alone."""
 
     def turns_of(halves: Column) -> Column:
         role = unescape(F.substr(halves[0], F.lit(len(OPEN) + 1)))
@@ -153,23 +183,22 @@ def audit_conversations(sections: DataFrame) -> DataFrame:
     part = F.struct(
         F.isnull("section").alias("unnumbered"),
         "section",
-        F.array_join(lines, "").alias("lines"),
+        "formatted",
         read_loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss"),
     )
     loss = F.array_join("parts.loss", "")
     return (
-        sections.withColumn("turns", read_turns(F.col("formatted")))
-        .groupBy("conv_id")
+        sections.groupBy("conv_id")
         .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
             F.sum(F.length("formatted")).alias("formatted_chars"),
             F.sum("n_blocks").alias("n_blocks"),
             F.sort_array(F.collect_list(part)).alias("parts"),
         )
+        .withColumn("turns", read_turns(F.array_join("parts.formatted", "")))
         .select(
             "conv_id",
-            "n_turns",
-            F.sha2(F.array_join("parts.lines", ""), 256).alias("turns_sha256"),
+            F.size("turns").cast("long").alias("n_turns"),
+            F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
             F.length(loss).cast("long").alias("loss_chars"),
             F.sha2(loss, 256).alias("loss_sha256"),
             "formatted_chars",

@@ -28,6 +28,20 @@ def test_adjacent_turns_of_a_role_merge_and_only_their_texts_are_trained(spark):
     assert (row.n_blocks, masked) == (2, ["\U0001f34e", "b<\\/turn>"])
 
 
+def test_a_run_of_one_role_is_one_block_across_sections(spark):
+    turns = [(1, 0, "user", "a"), (1, 1023, "assistant", "b"), (1, 1024, "assistant", "c")]
+    turns += [(1, 9000, "assistant", "d"), (1, 20_000, "user", "e"), (1, None, "user", "f")]
+    sections = chat.format_conversations(table(spark, TURNS, turns))
+    whole = "".join(row.formatted for row in sections.sort(F.asc_nulls_last("section")).collect())
+    assert whole == (
+        "<turn>user<text>a</turn>\n<turn>assistant<text>b<more>c<more>d</turn>\n"
+        "<turn>user<text>e<more>f</turn>\n"
+    )
+    (row,) = chat.audit_conversations(sections).collect()
+    assert (row.n_turns, row.n_blocks, row.formatted_chars) == (6, 3, len(whole))
+    assert row.loss_sha256 == sha256("bcd")
+
+
 def test_any_turns_are_read_back_exactly_without_python(spark):
     draw = random.Random(1)
     scraps = [
