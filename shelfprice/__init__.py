@@ -8,6 +8,7 @@ from shelfprice.inventory.rules import decide_inventory
 from shelfprice.kvi.scoring import score_items
 from shelfprice.kvi.signals import sales_signals
 from shelfprice.plans.daily import PricingRun, run_daily_pricing
+from shelfprice.plans.release import ReleaseInputs, release_prices, released_prices
 from shelfprice.plans.stages import (
     cluster_stores_from_files,
     decide_inventory_from_file,
@@ -19,9 +20,12 @@ from shelfprice.plans.stages import (
     transfer_elasticity_file,
 )
 from shelfprice.policy import InventoryPolicy, Policy, PricingPolicy, ScoringPolicy
+from shelfprice.pricing.drift import price_drift
+from shelfprice.pricing.online import online_prices
 from shelfprice.pricing.recommend import as_recommendations, price_scores, price_stock
 from shelfprice.session import session_builder
 from shelfprice.sources.database import DatabaseTable
+from shelfprice.sources.files import read_saved
 from shelfprice.sources.tables import Tables
 from shelfprice.stores.clustering import cluster_stores
 
@@ -31,6 +35,7 @@ __all__ = [
     "Policy",
     "PricingPolicy",
     "PricingRun",
+    "ReleaseInputs",
     "ScoringPolicy",
     "Tables",
     "as_recommendations",
@@ -40,8 +45,13 @@ __all__ = [
     "decide_inventory_from_file",
     "load_elasticities",
     "load_till_files",
+    "online_prices",
+    "price_drift",
     "price_scores",
     "price_stock",
+    "read_saved",
+    "release_prices",
+    "released_prices",
     "reprice_from_files",
     "review_saved_run",
     "run_daily_pricing",

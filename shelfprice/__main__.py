@@ -4,14 +4,17 @@ import argparse
 import inspect
 import os
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from shelfprice.jobs import JOBS
 from shelfprice.plans.daily import run_daily_pricing
+from shelfprice.plans.release import ReleaseInputs, release_prices
 from shelfprice.policy import CLUSTER_COUNT
 from shelfprice.session import session_builder
 from shelfprice.sources.database import DatabaseTable
 from shelfprice.sources.files import save_table
+from shelfprice.sources.tables import Tables
 
 
 def price(jdbc_url: str | None, **options) -> None:
@@ -23,6 +26,14 @@ def price(jdbc_url: str | None, **options) -> None:
     spark.createDataFrame(done.preview, done.recommendations.schema).show()
 
 
+def release(stock: str, till: str, data_dir: str, output_path: str, run_date: date) -> None:
+    """Release a guarded price list from delivered files, in place of the earlier one."""
+    spark = session_builder().getOrCreate()
+    inputs = replace(ReleaseInputs.among(Tables(spark, data_dir)), stock=stock, till=till)
+    released = release_prices(spark, inputs, run_date, output_path)
+    released.groupBy("price_source", "gap_broken").count().orderBy("count", ascending=False).show()
+
+
 def run(job: str, data_dir: str, as_of: date, output_path: str | None, **paths: str | None) -> None:
     """Run one job or report over a data folder."""
     accepted = inspect.signature(JOBS[job]).parameters
@@ -59,12 +70,13 @@ def _parser() -> argparse.ArgumentParser:
     option("--clusters", dest="clusters_path", help="a saved grouping to use instead of a new one")
     option("--output", dest="output_path", help="a Parquet folder to replace with the prices")
     option("--jdbc-url", help="a database to append the prices to; default: $DB_URL")
-    option(
-        "--single-line",
-        dest="multiline",
-        action="store_false",
-        help="no CSV value holds a line break, which saves searching large files for one",
-    )
+
+    option = options_of(release)
+    option("stock", help="the stock file: Parquet if it ends in .parquet, else CSV")
+    option("till", help="the transaction log, likewise")
+    option("data_dir", help="the folder with the clusters, catalog, rival prices and overrides")
+    option("output_path", help="the folder of the released lists")
+    option("--date", dest="run_date", type=date.fromisoformat, default=date.today())
 
     option = options_of(run)
     option("job", choices=JOBS, metavar="job", help="see the jobs command")

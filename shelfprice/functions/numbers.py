@@ -83,6 +83,21 @@ def round_money(amount: Column) -> Column:
     )
 
 
+def _floor(value: Column) -> Column:
+    """``floor`` as a double, which unlike a long cannot overflow."""
+    return F.when(F.abs(value) < 2.0**52, F.floor(value).cast("double")).otherwise(value)
+
+
+def whole_cents(cents: Column) -> Column:
+    """Cents rounded down, forgiving the millionth of a cent that arithmetic may have lost."""
+    return _floor(cents + 0.000001)
+
+
+def nearest_cents(amount: Column) -> Column:
+    """An amount in whole cents. Halves go up, even if arithmetic has left them just short."""
+    return _floor(100 * amount + 0.500001)
+
+
 def magnitude_block(value: Column | str, finer: int = 1) -> Column:
     """A label that never falls as the value rises and changes about every 3%.
 

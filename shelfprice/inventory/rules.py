@@ -124,9 +124,13 @@ def guard_markdowns(decided: DataFrame, policy: InventoryPolicy = InventoryPolic
     deep markdowns are shuffled for the check, but ``decided`` is read four times.
     """
     is_deep = F.col("markdown_pct") > policy.capped_depth
-    checked = with_has_sibling(
-        decided.where(is_deep), full_price_rows(decided), policy.sibling_tolerance
-    )
+    guarded = cap_beside_siblings(decided.where(is_deep), full_price_rows(decided), policy)
+    return decided.where(~is_deep).unionByName(guarded)
+
+
+def cap_beside_siblings(deep: DataFrame, siblings: DataFrame, policy: InventoryPolicy) -> DataFrame:
+    """Cap those of some deep markdowns that have one of ``siblings`` within their band."""
+    checked = with_has_sibling(deep, siblings, policy.sibling_tolerance)
     capped = F.col("has_sibling")
     guarded = checked.withColumns(
         {
@@ -134,7 +138,7 @@ def guard_markdowns(decided: DataFrame, policy: InventoryPolicy = InventoryPolic
             "trigger_reason": F.concat_ws("", "trigger_reason", F.when(capped, CAPPED_SUFFIX)),
         }
     )
-    return decided.where(~is_deep).unionByName(guarded.drop("has_sibling"))
+    return guarded.drop("has_sibling")
 
 
 def rule_name() -> Column:

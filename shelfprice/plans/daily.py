@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from shelfprice.kvi.signals import sales_signals
-from shelfprice.plans.stages import load_elasticities, load_stock, load_till
+from shelfprice.plans.stages import load_elasticities
 from shelfprice.policy import CLUSTER_COUNT, Policy
 from shelfprice.pricing.recommend import STOCK_INPUTS, as_recommendations, preview, price_stock
 from shelfprice.session import side_by_side
@@ -41,7 +41,6 @@ def run_daily_pricing(
     output_path: str | None = None,
     database: DatabaseTable | None = None,
     policy: Policy = Policy(),
-    multiline: bool = True,
 ) -> PricingRun:
     """Cluster the stores, score the items, apply the inventory rules and recommend prices.
 
@@ -53,15 +52,16 @@ def run_daily_pricing(
     """
     stock, till, elasticities = side_by_side(
         spark,
-        lambda: load_stock(spark, stock_path, files.STOCK_REQUIRED, STOCK_INPUTS, multiline),
-        lambda: load_till(spark, till_path, multiline),
+        lambda: files.read_stock_figures(spark, stock_path, files.STOCK_REQUIRED, STOCK_INPUTS),
+        lambda: files.read_till(spark, till_path, wanted=()),
         lambda: load_elasticities(spark, elasticity_path),
     )
     if clusters_path:
         clusters = files.read_clusters(spark, clusters_path)
     else:
         clusters = materialize(cluster_stores(stock, till, cluster_count), "clusters")
-    priced = price_stock(stock, sales_signals(till, clusters), clusters, elasticities, policy)
+    signals = sales_signals(till, clusters)
+    priced = price_stock(stock, signals, clusters, elasticities, policy, stored=True)
 
     # Pricing finishes in scratch space first, so a failure leaves the earlier output in place.
     day = calendar_date or date.today()

@@ -1,7 +1,7 @@
 """Each stage of the daily run as a job of its own, taking CSV or Parquet paths."""
 
-from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,32 +18,6 @@ from shelfprice.sources import files, schemas
 from shelfprice.stores import features
 from shelfprice.stores.assignment import CLUSTER, with_cluster
 from shelfprice.stores.clustering import cluster_stores
-from shelfprice.workspace import materialize
-
-
-def _parsed_once(rows: DataFrame, path: str) -> DataFrame:
-    """CSV is parsed a single time into a scratch table. Parquet is read where it lies."""
-    return rows if files.is_parquet(path) else materialize(rows, "parsed")
-
-
-def load_stock(
-    spark: SparkSession,
-    path: str,
-    required: Collection[str],
-    wanted: Collection[str] | None = None,
-    multiline: bool = True,
-) -> DataFrame:
-    """The stock file, or its required and ``wanted`` columns, ready for several scans."""
-    stock = files.read_stock(spark, path, required, multiline=multiline)
-    if wanted is not None:
-        stock = schemas.among(stock, ["row_no", *required, *wanted])
-    return _parsed_once(stock, path)
-
-
-def load_till(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """The columns of the transaction log that pricing uses, ready for several scans."""
-    till = files.read_till(spark, path, multiline=multiline)
-    return _parsed_once(till.select(*files.TILL_REQUIRED), path)
 
 
 def cluster_stores_from_files(
@@ -57,8 +31,8 @@ def cluster_stores_from_files(
     """Group the stores and save the grouping as Parquet for later scoring."""
     stock, till = side_by_side(
         spark,
-        lambda: load_stock(spark, stock_path, features.STOCK_COLUMNS, wanted=()),
-        lambda: files.read_till(spark, till_path, features.TILL_COLUMNS),
+        lambda: files.read_stock_figures(spark, stock_path, features.STOCK_COLUMNS),
+        lambda: files.read_till(spark, till_path, features.TILL_COLUMNS, wanted=()),
     )
     clusters = cluster_stores(stock, till, cluster_count, seed)
     return files.save_table(clusters, output_path, "clusters")
@@ -72,10 +46,11 @@ def score_items_from_files(
     policy: ScoringPolicy = ScoringPolicy(),
 ) -> DataFrame:
     """Score the items against a saved grouping of stores, without refitting it."""
+    columns = scoring.STOCK_COLUMNS, scoring.SCORE_COLUMNS
     stock, till = side_by_side(
         spark,
-        lambda: load_stock(spark, stock_path, scoring.STOCK_COLUMNS, scoring.SCORE_COLUMNS),
-        lambda: files.read_till(spark, till_path, signals.TILL_COLUMNS),
+        lambda: files.read_stock_figures(spark, stock_path, *columns),
+        lambda: files.read_till(spark, till_path, signals.TILL_COLUMNS, wanted=()),
     )
     return scoring.score_items(stock, till, files.read_clusters(spark, clusters_path), policy)
 
@@ -84,8 +59,9 @@ def decide_inventory_from_file(
     spark: SparkSession, stock_path: str, policy: InventoryPolicy = InventoryPolicy()
 ) -> DataFrame:
     """Apply the inventory rules to a stock file, keeping all of its rows and columns."""
-    decided = rules.apply_rules(files.read_stock(spark, stock_path, rules.STOCK_COLUMNS), policy)
-    return rules.guard_markdowns(materialize(decided, "ruled-stock"), policy)
+    ruling = partial(rules.apply_rules, policy=policy)
+    decided = files.read_file(spark, stock_path, schemas.STOCK, rules.STOCK_COLUMNS, per_row=ruling)
+    return rules.guard_markdowns(decided, policy)
 
 
 def load_elasticities(spark: SparkSession, path: str | None = None) -> DataFrame:
@@ -103,14 +79,15 @@ def reprice_from_files(
 ) -> DataFrame:
     """Recommend prices from a saved score table and a fresh stock file, reading no till lines."""
     decisions = decide_inventory_from_file(spark, stock_path, policy.inventory)
+    scores = files.read_saved(spark, scores_path)
     elasticities = load_elasticities(spark, elasticity_path)
-    priced = price_scores(spark.read.parquet(scores_path), decisions, elasticities, policy.pricing)
+    priced = price_scores(scores, decisions, elasticities, policy.pricing)
     return as_recommendations(priced, calendar_date)
 
 
 def review_saved_run(spark: SparkSession, run_path: str) -> DataFrame:
     """Summarize the price moves of a published run from its saved table alone."""
-    return summarize_run(spark.read.parquet(str(run_path)))
+    return summarize_run(files.read_saved(spark, run_path))
 
 
 def transfer_elasticity_file(
@@ -132,5 +109,5 @@ def load_till_files(
     spark: SparkSession, till_path: str, output_path: str | None = None
 ) -> DataFrame:
     """Store the delivered transaction log as a typed table, and return its control totals."""
-    lines = files.read_till(spark, till_path, schemas.TILL_LINES).select(*schemas.TILL_LINES)
+    lines = files.read_till(spark, till_path, schemas.TILL_LINES, ()).select(*schemas.TILL_LINES)
     return till_control_totals(files.save_table(lines, output_path, "till-lines"))

@@ -11,7 +11,8 @@ from shelfprice.functions.weeks import week_start
 IN_STORE = "store"
 
 # The range of price ratios within which a channel counts as in line with the stores.
-ALIGNED_RATIOS = (0.95, 1.05)
+CHANNEL_TOLERANCE = 0.05
+ALIGNED_RATIOS = (1 - CHANNEL_TOLERANCE, 1 + CHANNEL_TOLERANCE)
 
 
 def paid_price_bands(till: DataFrame) -> DataFrame:

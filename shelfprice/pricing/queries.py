@@ -17,8 +17,9 @@ from shelfprice.inventory.shelf import shelf_rows
 from shelfprice.inventory.updates import merge_updates
 from shelfprice.kvi.scoring import score_items
 from shelfprice.kvi.signals import sales_signals
+from shelfprice.plans.release import ReleaseInputs, release_prices
 from shelfprice.policy import PRICING_DATE
-from shelfprice.pricing import adjust, optimize, paid, review, summary
+from shelfprice.pricing import adjust, drift, online, optimize, paid, review, summary
 from shelfprice.pricing.publish import PriceList, RecommendationHistory
 from shelfprice.pricing.recommend import (
     PRICING_INPUTS,
@@ -30,7 +31,7 @@ from shelfprice.pricing.recommend import (
     with_prices,
 )
 from shelfprice.sources.database import DatabaseTable, trial_database_url
-from shelfprice.sources.files import read_elasticity_feed, save_table
+from shelfprice.sources.files import read_elasticity_feed, read_saved, save_table
 from shelfprice.sources.schemas import among
 from shelfprice.sources.tables import Tables
 from shelfprice.workspace import materialize, scratch_path
@@ -38,7 +39,7 @@ from shelfprice.workspace import materialize, scratch_path
 
 def _priced(tables: Tables, run_path: str | None = None) -> DataFrame:
     if run_path:
-        return tables.spark.read.parquet(run_path)
+        return read_saved(tables.spark, run_path)
     signals = sales_signals(tables.till, tables.clusters)
     elasticities = latest_coefficients(tables.elasticity_feed)
     return price_stock(tables.stock, signals, tables.clusters, elasticities)
@@ -67,7 +68,7 @@ def price_recommendations(
 
 def saved_run_review(spark: SparkSession, data_dir: str, run_path: str | None = None) -> DataFrame:
     """Count and size the price moves of a saved run by reason, from each store up to the chain."""
-    run = spark.read.parquet(run_path) if run_path else price_recommendations(spark, data_dir)
+    run = read_saved(spark, run_path) if run_path else price_recommendations(spark, data_dir)
     return summary.summarize_run(run)
 
 
@@ -218,6 +219,38 @@ def final_prices_with_overrides(
     return save_table(final, output_path, "final-prices")
 
 
+def guardrailed_price_release(
+    spark: SparkSession, data_dir: str, as_of: date = PRICING_DATE, state_path: str | None = None
+) -> DataFrame:
+    """Release prices that heed fitted elasticities, rivals, comparables, brand gaps and overrides.
+
+    With a ``state_path`` the list lasts, and each run replaces the one before.
+    """
+    inputs = ReleaseInputs.among(Tables(spark, data_dir))
+    return release_prices(spark, inputs, as_of, state_path or scratch_path(spark, "release"))
+
+
+def online_price_list(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = PRICING_DATE,
+    output_path: str | None = None,
+    run_path: str | None = None,
+) -> DataFrame:
+    """Set and save the online price of each item that agrees with most stores' final prices."""
+    tables = Tables(spark, data_dir)
+    final = adjust.apply_overrides(_priced(tables, run_path), tables.overrides, as_of)
+    return save_table(online.online_prices(final), output_path, "online-prices")
+
+
+def repricing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where prices end up after a week of accepted recommendations."""
+    tables = Tables(spark, data_dir)
+    signals = sales_signals(tables.till, tables.clusters)
+    elasticities = latest_coefficients(tables.elasticity_feed)
+    return drift.price_drift(_pricing_columns(tables.stock), signals, tables.clusters, elasticities)
+
+
 def joint_price_optimization(
     spark: SparkSession, data_dir: str, run_path: str | None = None
 ) -> DataFrame:

@@ -117,6 +117,11 @@ def _priced(rows: DataFrame, policy: PricingPolicy) -> DataFrame:
     priced = rows.withColumns(
         {"current_price": number(rows, "lasted_price"), "unit_cost": F.when(cost > 0, cost)}
     ).where(F.col("current_price") > 0)
+    return with_working(priced, policy)
+
+
+def with_working(priced: DataFrame, policy: PricingPolicy) -> DataFrame:
+    """Work out candidates, blend, bounds and recommendation for each row's ``current_price``."""
     bounds = _bounds(policy)
     blend = total(F.col(f"{name}_weight") * F.col(f"{name}_price") for name in Blend._fields)
     return (
@@ -126,6 +131,26 @@ def _priced(rows: DataFrame, policy: PricingPolicy) -> DataFrame:
     )
 
 
+def ruled_stock(stock: DataFrame, policy: Policy) -> DataFrame:
+    """A caller's stock table with each row's own decision, before siblings are considered."""
+    return apply_rules(schemas.as_stock(stock, STOCK_REQUIRED), policy.inventory)
+
+
+def price_rows(
+    decided: DataFrame,
+    stock: DataFrame,
+    signals: DataFrame,
+    clusters: DataFrame,
+    elasticities: DataFrame,
+    policy: Policy,
+) -> DataFrame:
+    """Score some decided rows against all of the ``stock``, and price them."""
+    scorer = Scorer(stock, signals, clusters, policy.scoring)
+    coefficients = elasticities.select(*schemas.ELASTICITIES)
+    scored = scorer.score(decided.drop("elasticity_coeff"), coefficients)
+    return _priced(scored.fillna({"elasticity_coeff": DEFAULT_ELASTICITY}), policy.pricing)
+
+
 def price_stock(
     stock: DataFrame,
     signals: DataFrame,
@@ -134,23 +159,23 @@ def price_stock(
     policy: Policy = Policy(),
     *,
     unique_keys: bool = False,
+    stored: bool = False,
 ) -> DataFrame:
     """Decide, score and price a stock table, given the sales signals of its clusters.
 
     The stock is read, parsed and put through the rules once, and the later steps read that result.
     The stages add their columns to the same rows, so their results need no join. Repeated and
     unpriced rows shape the scaling and the sibling guard, and then drop out. What remains is
-    shuffled once by item and cluster for both its signals and its elasticity. ``unique_keys``
-    promises that no item is listed twice for a store, which saves looking for repeats.
+    shuffled once by item and cluster for both its signals and its elasticity.
+
+    ``unique_keys`` promises that no item is listed twice for a store, which saves looking for
+    repeats. ``stored`` promises that the stock is cheap to scan again, which saves copying it.
     """
-    stock = apply_rules(schemas.as_stock(stock, STOCK_REQUIRED), policy.inventory)
-    stock = materialize(stock, "ruled-stock")
+    stock = ruled_stock(stock, policy)
+    stock = stock if stored else materialize(stock, "ruled-stock")
     decided = guard_markdowns(stock, policy.inventory)
-    scorer = Scorer(stock, signals, clusters, policy.scoring)
-    coefficients = elasticities.select(*schemas.ELASTICITIES)
-    rows = (decided if unique_keys else first_rows(decided)).drop("elasticity_coeff")
-    scored = scorer.score(rows, coefficients).fillna({"elasticity_coeff": DEFAULT_ELASTICITY})
-    return _priced(scored, policy.pricing)
+    rows = decided if unique_keys else first_rows(decided)
+    return price_rows(rows, stock, signals, clusters, elasticities, policy)
 
 
 def price_scores(

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,5 +31,6 @@ def session_builder(app_name: str = "shelfprice") -> SparkSession.Builder:
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at once, so that one's Spark jobs use the cores another leaves idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = inheritable_thread_target(spark)
+        started = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
         return [step.result() for step in started]

@@ -1,19 +1,26 @@
 """Reading delivered files by column name, and writing results."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import datetime, timezone
-from functools import reduce
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from shelfprice.sources import schemas
-from shelfprice.sources.delimited import CSV_DIALECT, scan_csv
+from shelfprice.sources.delimited import csv_layouts, read_csv
 from shelfprice.sources.folders import Folder
 from shelfprice.sources.numbering import PLACE, numbered, with_place
 from shelfprice.workspace import scratch_path
 
+# RFC 4180: a header line, quotes doubled inside quotes, and white space is data.
+_CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 # The columns without which a delivery cannot be priced.
 STOCK_REQUIRED = (
     "item",
@@ -53,44 +60,55 @@ def read_file(
     path: str,
     columns: schemas.Columns,
     required: Collection[str],
-    *,
-    multiline: bool = True,
+    wanted: Collection[str] | None = None,
+    per_row: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Read a CSV or Parquet file, or a folder of them, matching columns by name in any case.
 
-    Known columns get their types, with null for unusable values, and others pass through. If the
-    table has a ``row_no`` and the files do not, it is the position in the files. Large CSV files
-    are split among tasks. ``multiline=False`` promises that no value holds a line break, which
-    saves the pass that looks for one.
+    Known columns get their types, with null for unusable values, and others pass through. Given
+    ``wanted``, only those and the required ones stay. If the table has a ``row_no`` and the files
+    do not, it is the position in the files.
+
+    The result is cheap to scan again: Parquet is read where it lies, and CSV is parsed once into a
+    scratch table. ``per_row`` may add or change columns before they are stored there.
     """
     path = str(path)
-    if is_parquet(path):
-        scans = [with_place(spark.read.parquet(path))]
-    else:
-        scans = scan_csv(spark, path, multiline)
-    named = [schemas.with_known_names(scan, columns) for scan in scans]
-    for part in named or [empty_table(spark, {})]:
-        schemas.require(part, required, path)
-    unnumbered = "row_no" in columns and any("row_no" not in part.columns for part in named)
-    rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), named)
-    rows = numbered(rows.drop("row_no")) if unnumbered else rows.drop(*PLACE)
-    return schemas.conform(rows, columns)
+
+    def typed(scan: DataFrame) -> DataFrame:
+        rows = schemas.with_known_names(scan, columns)
+        if wanted is not None:
+            kept = {"row_no", *required, *wanted}
+            rows = rows.drop(*[n for n in rows.columns if n not in kept and not n.startswith("_")])
+        return per_row(schemas.conform(rows, columns))
+
+    scan = read_saved(spark, path) if is_parquet(path) else None
+    layouts = {} if scan else csv_layouts(spark, path)
+    headers = [scan.columns] if scan else [layout.names for layout in layouts] or [()]
+    for header in headers:
+        schemas.require_names(header, required, path)
+    rows = typed(with_place(scan)) if scan else read_csv(spark, layouts, typed)
+    if "row_no" in columns and any(schemas.absent(header, ["row_no"]) for header in headers):
+        return numbered(rows.drop("row_no"))
+    return rows.drop(*PLACE)
 
 
 def read_stock(
-    spark: SparkSession,
-    path: str,
-    required: Collection[str] = STOCK_REQUIRED,
-    *,
-    multiline: bool = True,
+    spark: SparkSession, path: str, required: Collection[str] = STOCK_REQUIRED
 ) -> DataFrame:
     """The stock file with all its columns, as the pricing stages take it."""
-    return read_file(spark, path, schemas.STOCK, required, multiline=multiline)
+    return read_file(spark, path, schemas.STOCK, required)
+
+
+def read_stock_figures(
+    spark: SparkSession, path: str, required: Collection[str], wanted: Collection[str] = ()
+) -> DataFrame:
+    """The required and ``wanted`` columns of the stock file, with every figure as a double."""
+    return read_file(spark, path, schemas.TYPED_STOCK, required, wanted)
 
 
-def read_typed_stock(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
+def read_typed_stock(spark: SparkSession, path: str) -> DataFrame:
     """Exactly the stock table's columns with every figure as a double, and no defaults."""
-    rows = read_file(spark, path, schemas.TYPED_STOCK, STOCK_REQUIRED, multiline=multiline)
+    rows = read_stock_figures(spark, path, STOCK_REQUIRED, schemas.TYPED_STOCK)
     return schemas.exactly(rows, schemas.TYPED_STOCK)
 
 
@@ -98,16 +116,15 @@ def read_till(
     spark: SparkSession,
     path: str,
     required: Collection[str] = TILL_REQUIRED,
-    *,
-    multiline: bool = True,
+    wanted: Collection[str] | None = None,
 ) -> DataFrame:
     """The transaction log with the table's types."""
-    return read_file(spark, path, schemas.TILL_LINES, required, multiline=multiline)
+    return read_file(spark, path, schemas.TILL_LINES, required, wanted)
 
 
 def read_clusters(spark: SparkSession, path: str) -> DataFrame:
     """A saved grouping of stores, which is always Parquet."""
-    rows = schemas.with_known_names(spark.read.parquet(str(path)), schemas.CLUSTERS)
+    rows = schemas.with_known_names(read_saved(spark, path), schemas.CLUSTERS)
     schemas.require(rows, ["store_id", "store_cluster_id"], str(path))
     return schemas.conform(rows, schemas.CLUSTERS)
 
@@ -130,22 +147,40 @@ def empty_table(spark: SparkSession, columns: schemas.Columns) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files with headers that ``read_file`` reads back unchanged."""
-    rows.write.options(**CSV_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+    rows.write.options(**_CSV_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+
+
+def _attic(target: Folder) -> Folder:
+    return target.sibling(f"_{target.name}.runs")
 
 
 def _write_and_swap(writer: DataFrameWriter, target: Folder) -> None:
-    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
-    attic = target.sibling(f"_{target.name}.runs")
-    draft, replaced = attic.child(f"draft-{stamp}"), attic.child(f"replaced-{stamp}")
+    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
+    draft, replaced = (_attic(target).child(f"{kind}-{stamp}") for kind in ("draft", "replaced"))
     writer.parquet(draft.path)
-    target.move_to(replaced)
+    if target.exists():
+        target.move_to(replaced)
     try:
         draft.move_to(target)
-    except BaseException:
-        replaced.move_to(target)
+    except Exception:
+        if replaced.exists():
+            replaced.move_to(target)
         raise
 
 
+def read_saved(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet table at ``path``, also while ``save_table`` is replacing it.
+
+    Two folders cannot change places in one step. In the moment between, or if the writer was
+    killed just then, this gives the table that was being replaced.
+    """
+    target = Folder(spark, path)
+    if not target.exists():
+        replaced = [name for name in _attic(target).names() if name.startswith("replaced-")]
+        target = _attic(target).child(max(replaced)) if replaced else target
+    return spark.read.parquet(target.path)
+
+
 def save_table(
     rows: DataFrame, path: str | None, label: str = "table", partition_by: str | None = None
 ) -> DataFrame:
@@ -153,7 +188,8 @@ def save_table(
 
     An earlier output stays in place until the new one is complete, so a failed run leaves it
     readable. It is then kept beside it, in ``_<name>.runs``, for its owner to restore or delete.
-    Without a path the table goes to scratch space under ``label``.
+    ``read_saved`` finds a whole table wherever a rerun stops. Without a path the table goes to
+    scratch space under ``label``.
     """
     spark = rows.sparkSession
     path = str(path or scratch_path(spark, label))
@@ -162,7 +198,7 @@ def save_table(
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
     else:
         writer = rows.write
-    if (target := Folder(spark, path)).exists():
+    if (target := Folder(spark, path)).exists() or _attic(target).exists():
         _write_and_swap(writer, target)
     else:
         writer.parquet(path)

@@ -1,34 +1,21 @@
 """The few file operations that DataFrames lack, on any storage that Spark can reach."""
 
-from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
-class TextFile(NamedTuple):
-    """A file's address, its size in bytes, and its first line that is not blank, if any."""
-
-    uri: str
-    size: int
-    first_line: str | None
-
-
-def peek(spark: SparkSession, uri: str) -> TextFile:
-    """Describe a plain or compressed text file without reading more than its beginning."""
-    java, hadoop = spark._jvm.java, spark._jvm.org.apache.hadoop
-    path, settings = hadoop.fs.Path(java.net.URI(uri)), spark._jsc.hadoopConfiguration()
-    storage = path.getFileSystem(settings)
+def read_head(spark: SparkSession, uri: str, size: int) -> bytes:
+    """Up to ``size`` bytes from the beginning of a plain or compressed file."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    path = hadoop.fs.Path(spark._jvm.java.net.URI(uri))
     codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(path)
-    stream = storage.open(path)
+    stream = path.getFileSystem(settings).open(path)
     try:
         stream = codec.createInputStream(stream) if codec else stream
-        reader = java.io.BufferedReader(java.io.InputStreamReader(stream, "UTF-8"))
-        lines = iter(reader.readLine, None)
-        first = next(filter(str.strip, (line.removeprefix("\ufeff") for line in lines)), None)
+        return bytes(stream.readNBytes(size))
     finally:
         stream.close()
-    return TextFile(uri, storage.getFileStatus(path).getLen(), first)
 
 
 class Folder:
@@ -65,13 +52,6 @@ class Folder:
         """Whether there is an entry of this name."""
         return self._storage.exists(self._hadoop_path(self._location, name))
 
-    def create_until_exit(self) -> None:
-        """Make this folder, which must be new, and have it removed when Spark exits."""
-        if self._storage.exists(self._location):
-            raise FileExistsError(self.path)
-        self._storage.mkdirs(self._location)
-        self._storage.deleteOnExit(self._location)
-
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         return self._storage.exists(self._location)
@@ -109,3 +89,26 @@ class Folder:
             stream.close()
         if self._storage.exists(target) or not self._storage.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
+
+
+class OwnFolder(Folder):
+    """A new folder that this process makes for itself. It is the only kind that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
+        if self.exists():
+            raise FileExistsError(self.path)
+        self._storage.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was put into it."""
+        self._storage.delete(self._location, True)
+
+    def remove_entry(self, name: str) -> None:
+        """Remove one of the entries that were put into the folder, if there is such a one."""
+        if name in self.names():
+            self._storage.delete(self._hadoop_path(self._location, name), True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when Spark exits."""
+        self._storage.deleteOnExit(self._location)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfprice.functions.logic import first_match
 from shelfprice.sources.folders import Folder
-from shelfprice.workspace import scratch_path
+from shelfprice.workspace import scratch_path, scratch_scope
 
 BACKFILL_BATCHES = 3
 
@@ -69,5 +69,11 @@ def replay(
 
 def catch_up(stream: DataFrame, checkpoint: str, merge: Callable[[DataFrame, int], None]) -> None:
     """Hand ``merge`` the numbered batches that have arrived since the last call, and return."""
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    spark = stream.sparkSession
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(spark):
+            merge(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint)
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -146,12 +146,21 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
+def absent(header: Iterable[str], names: Iterable[str]) -> list[str]:
+    """Those of the names that a header lacks. Its case and padding do not matter."""
+    found = {name.strip().lower() for name in header}
+    return [name for name in dict.fromkeys(names) if name not in found]
+
+
+def require_names(header: Iterable[str], names: Iterable[str], source: str) -> None:
+    """Fail, naming them, if any of the columns is absent from a header."""
+    if lacking := absent(header, names):
+        raise ValueError(f"{source} lacks required columns: {', '.join(lacking)}")
+
+
 def require(rows: DataFrame, names: Iterable[str], source: str) -> None:
     """Fail, naming them, if any of the columns is absent. Case does not matter."""
-    found = {name.lower() for name in rows.columns}
-    absent = [name for name in dict.fromkeys(names) if name not in found]
-    if absent:
-        raise ValueError(f"{source} lacks required columns: {', '.join(absent)}")
+    require_names(rows.columns, names, source)
 
 
 def with_known_names(rows: DataFrame, columns: Columns) -> DataFrame:
@@ -187,8 +196,8 @@ def among(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 
 def exactly(rows: DataFrame, columns: Columns) -> DataFrame:
     """Just these columns in their order, absent ones filled with null."""
-    absent = {n: F.lit(None).cast(kind) for n, kind in columns.items() if n not in rows.columns}
-    return rows.withColumns(absent).select(*columns)
+    nulls = {n: F.lit(None).cast(kind) for n, kind in columns.items() if n not in rows.columns}
+    return rows.withColumns(nulls).select(*columns)
 
 
 def _adopt(rows: DataFrame, columns: Columns, required: Iterable[str], source: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfprice.sources.keyed import KeyedTable
 from shelfprice.sources.schemas import Columns
 from shelfprice.sources.versioned import VersionedTable
+from shelfprice.workspace import scratch_scope
 
 
 class StreamJob(ABC):
@@ -16,7 +17,8 @@ class StreamJob(ABC):
 
     Spark numbers the batches and repeats the last one if the job stopped in the middle of it.
     Every table takes that number as its version and skips a version it has, so a job can stop
-    between any two writes and resume without losing or doubling rows.
+    between any two writes and resume without losing or doubling rows. The scratch tables of a batch
+    go when it ends.
     """
 
     # The columns that the job reads. Spark cannot prune a batch's columns later on.
@@ -44,12 +46,16 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result of the batches so far."""
 
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self._spark):
+            self.process(batch, batch_id + 1)
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Catch up with the stream and stop, or keep running at an interval like "5 minutes"."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             stream.select(*self.columns)
-            .writeStream.foreachBatch(lambda batch, batch_id: self.process(batch, batch_id + 1))
+            .writeStream.foreachBatch(self._take)
             .option("checkpointLocation", f"{self._folder}/checkpoint")
             .trigger(**trigger)
             .start()

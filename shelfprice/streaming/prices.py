@@ -62,10 +62,8 @@ class PriceRefresh(StreamJob):
         )
         stock = schemas.among(self._stock.read(), STOCK_INPUTS).drop("item_name")
         signals = as_rates(self._counts.read())
-        priced = price_stock(
-            stock, signals, self._clusters, self._elasticities, self._policy, unique_keys=True
-        )
-        self._prices.replace(version, priced)
+        inputs = stock, signals, self._clusters, self._elasticities, self._policy
+        self._prices.replace(version, price_stock(*inputs, unique_keys=True, stored=True))
 
     def result(self) -> DataFrame:
         return self._prices.read()

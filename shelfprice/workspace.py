@@ -1,15 +1,19 @@
 """Scratch space on shared storage, for results that must outlive any one executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfprice.sources.folders import Folder
+from shelfprice.sources.folders import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_roots: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -27,17 +31,34 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path on shared storage that nothing has used yet.
-
-    It lies in a folder that this process makes for itself, and which goes away when Spark exits.
-    """
+def scratch_root(spark: SparkSession) -> str:
+    """A folder on shared storage that this process makes for itself. It goes when Spark exits."""
     parent = shared_folder(spark)
     if parent not in _scratch_roots:
-        root = Folder(spark, f"{parent}/shelfprice-{uuid4().hex}")
-        root.create_until_exit()
+        root = OwnFolder(spark, parent, "shelfprice")
+        root.remove_at_exit()
         _scratch_roots[parent] = root.path
-    return f"{_scratch_roots[parent]}/{label}-{uuid4().hex[:12]}"
+    return _scratch_roots[parent]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path that nothing has used yet, in the current ``scratch_scope`` or else the root."""
+    return f"{_scope.get() or scratch_root(spark)}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch tables made within the block last only as long as the block.
+
+    A job that runs again and again in one session then needs no more space than a single run.
+    """
+    folder = OwnFolder(spark, scratch_root(spark), "scope")
+    outer = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrameWriter
 
 from shelfprice.jobs import JOBS
 from shelfprice.session import session_builder
+from shelfprice.sources import delimited
+from shelfprice.workspace import materialize
 from tests import chains
 from tests.support import Outcome, assert_scalable, open_folder
 
@@ -61,6 +63,31 @@ def checked_writes():
         yield
 
 
+@pytest.fixture
+def splitting_text_only(monkeypatch):
+    """End a session's split size once it has read its CSV. Parquet in splits of a few bytes is slow."""
+
+    def stored(rows, label):
+        table = materialize(rows, label)
+        rows.sparkSession.conf.unset("spark.sql.files.maxPartitionBytes")
+        return table
+
+    monkeypatch.setattr(delimited, "materialize", stored)
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of the tables that have been written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def started_jobs(request, spark, folders):
     """Every (job, folder) that a selected test asks for, started several at a time.

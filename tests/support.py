@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 
 def runs(*jobs: str, on: Sequence[str] = ("sample", "messy")):
@@ -52,6 +52,20 @@ def open_folder(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def written(path: Path, text: str) -> str:
+    """Write a text file with its line ends as they are."""
+    path.parent.mkdir(exist_ok=True)
+    path.write_text(text, encoding="utf-8", newline="")
+    return str(path)
+
+
+def splitting_at(spark: SparkSession, size: int) -> SparkSession:
+    """A session in which a task reads at most ``size`` bytes of a file."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", size)
+    return session
+
+
 def _equal(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, int | float):
         both_nan = math.isnan(left) and math.isnan(right)

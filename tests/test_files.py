@@ -2,6 +2,7 @@
 
 import gzip
 import math
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
@@ -16,16 +17,9 @@ from shelfprice.inventory.shelf import on_shelf
 from shelfprice.pricing.queries import price_recommendations
 from shelfprice.sources import files, schemas
 from shelfprice.sources.database import DatabaseTable, trial_database_url
-from shelfprice.sources.delimited import scan_csv
 from shelfprice.sources.tables import Tables
 from tests import chains
-from tests.support import assert_same_rows, open_folder
-
-
-def written(path: Path, text: str) -> str:
-    path.parent.mkdir(exist_ok=True)
-    path.write_text(text, encoding="utf-8", newline="")
-    return str(path)
+from tests.support import assert_same_rows, open_folder, splitting_at, written
 
 
 @pytest.fixture(scope="module")
@@ -43,12 +37,6 @@ def assert_defined_by(actual, folder: str, name: str) -> None:
     assert_same_rows(actual.select(*expected.columns), expected.fetchall())
 
 
-def splitting_at(spark, size: int):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", size)
-    return session
-
-
 @pytest.mark.parametrize("split_bytes", [10**8, 10**4])
 def test_text_survives_a_trip_through_csv(spark, tmp_path, split_bytes):
     spark = splitting_at(spark, split_bytes)
@@ -69,25 +57,29 @@ def test_times_and_amounts_survive_a_trip_through_csv(spark, tmp_path):
     assert set(files.read_till(spark, f"{tmp_path}/csv").collect()) == set(expected)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_columns_match_by_name_and_bad_values_become_null(spark, tmp_path, multiline):
+@pytest.mark.parametrize("split_bytes", [10**8, 16])
+@pytest.mark.usefixtures("splitting_text_only")
+def test_columns_match_by_name_and_bad_values_become_null(spark, tmp_path, split_bytes):
+    spark = splitting_at(spark, split_bytes)
     text = '﻿Elasticity_Coeff, TPND ,Sent.By,store_cluster_id\r\n-1.5,007,x,2.0\r\nn/a,"",,2.5\r\n'
     path = written(tmp_path / "feed.txt", text)
-    rows = files.read_file(spark, path, schemas.ELASTICITY_FEED, ["tpnd"], multiline=multiline)
+    rows = files.read_file(spark, path, schemas.ELASTICITY_FEED, ["tpnd"])
     assert rows.columns == ["row_no", "elasticity_coeff", "tpnd", "Sent.By", "store_cluster_id"]
     assert sorted(rows.collect()) == [(1, -1.5, "007", "x", 2), (2, None, "", None, None)]
 
 
+@pytest.mark.usefixtures("splitting_text_only")
 def test_rows_are_numbered_through_split_files_in_order_of_name(spark, tmp_path):
     for name, numbers in {"a": range(1, 40), "b": range(40, 900), "c": range(900, 1000)}.items():
         written(tmp_path / "stock" / f"{name}.csv", "item\n" + "".join(f"{n}\n" for n in numbers))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 300)
-    rows = files.read_stock(session, f"{tmp_path}/stock", ["item"], multiline=False)
+    rows = files.read_stock(session, f"{tmp_path}/stock", ["item"])
     assert sorted(rows.collect()) == [(n, str(n)) for n in range(1, 1000)]
 
 
 @pytest.mark.parametrize("name", ["plain", '12" pizza', 'one\n\n"two",\r\n' + "three\n" * 400])
+@pytest.mark.usefixtures("splitting_text_only")
 def test_one_large_file_is_read_by_several_tasks_and_in_order(spark, tmp_path, name):
     field = '"' + name.replace('"', '""') + '"' if "\n" in name else name
     lines = "".join(f"{n},{field if n % 200 == 0 else n}\r\n" for n in range(1, 1000))
@@ -96,10 +88,11 @@ def test_one_large_file_is_read_by_several_tasks_and_in_order(spark, tmp_path, n
     rows = files.read_stock(splitting_at(spark, 1000), path, ["item"])
     expected = [(n, str(n), name if n % 200 == 0 else str(n)) for n in range(1, 1000)]
     assert sorted(rows.collect()) == expected
-    (scan,) = scan_csv(splitting_at(spark, 1000), path)
-    assert len(set(scan.select(F.spark_partition_id()).collect())) > 4
+    # Each task that parses a part of the file stores its rows in a file of its own.
+    assert max(Counter(Path(stored).parent for stored in rows.inputFiles()).values()) > 4
 
 
+@pytest.mark.usefixtures("splitting_text_only")
 def test_stray_quotes_beside_line_breaks_are_read_as_in_a_small_file(spark, tmp_path):
     path = written(tmp_path / "stock.csv", "item,item_name\n" + 'A,12" pizza\nB,"a\nb"\n' * 50)
     rows = files.read_stock(splitting_at(spark, 300), path, ["item"]).drop("row_no")

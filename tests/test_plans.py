@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfprice.competitors.queries import competitor_price_index
@@ -52,19 +51,6 @@ def final_plan(rows) -> str:
     return Outcome.of(rows).plan.split("== Initial Plan ==")[0]
 
 
-@pytest.fixture
-def written_plans(monkeypatch) -> list[str]:
-    """The plans of the tables that have been written during the test."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def recorded(writer: DataFrameWriter, *arguments, **options) -> None:
-        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
-    return plans
-
-
 def scans(table: str, *plans: str) -> list[str]:
     return re.findall(rf"FileScan .*/{table}\b.*", "\n".join(plans))
 

@@ -22,7 +22,7 @@ from shelfprice.sources.tables import Tables
 from shelfprice.sources.versioned import VersionedTable
 from shelfprice.streaming.alerts import CompetitorUndercuts, InventoryAlerts
 from shelfprice.streaming.ingest import TillIngest
-from shelfprice.streaming.prices import PUBLISHED
+from shelfprice.streaming.prices import PUBLISHED, PriceRefresh, arrivals
 from shelfprice.streaming.signals import KviRefresh, RollingSignals
 from shelfprice.streaming.triggers import ShareTriggers, VelocityTriggers
 from tests import chains
@@ -254,6 +254,28 @@ def test_a_later_run_goes_on_from_lasting_state(spark, folders, tmp_path, monkey
     assert stored_rows(state) == written
 
 
+def test_scratch_space_does_not_grow_over_ten_batches_of_prices(spark, tmp_path):
+    sales = [chains.PLAIN_SALE | {"line_no": number} for number in range(10)]
+    chains.till(spark, *sales).write.partitionBy("line_no").parquet(f"{tmp_path}/till")
+    tables = Tables(spark, chains.write_folder(tmp_path, {}))
+    lines = spark.readStream.schema(tables.till.schema).option("maxFilesPerTrigger", 1)
+    updates = Tables(spark, tables.folder, streaming=True).stock_updates
+    scratch_tables = []
+
+    class Watched(PriceRefresh):
+        def process(self, batch, version):
+            super().process(batch, version)
+            scratch_tables.append(Path(workspace.scratch_path(spark, "probe")))
+            assert not list(scratch_tables[-1].parent.glob("ruled-stock-*"))
+            scratch_tables[-1].mkdir()
+
+    inputs = chains.stock(spark, {}), tables.clusters, tables.elasticity_feed
+    job = Watched(spark, f"{tmp_path}/state", *inputs)
+    job.start(arrivals(lines.parquet(f"{tmp_path}/till"), updates)).awaitTermination()
+    assert len(scratch_tables) == 10 and job.result().count() == 1
+    assert not any(table.parent.exists() for table in scratch_tables)
+
+
 def test_arrival_batches_hold_every_row_once_and_in_order(spark):
     days = [1] * 50 + list(range(2, 52))
     batches = arrival_batches(chains.table(spark, COUNTS, [(day,) for day in days]), "day", 5)
