@@ -1,13 +1,18 @@
 """NumPy helpers for many short sequences laid end to end, which ``offsets`` delimit."""
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 
+# The mask of so many low bytes.
+LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each sequence starts, followed by where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, out=offsets[1:])
+    np.cumsum(lengths, dtype=np.int64, out=offsets[1:])
     return offsets
 
 
@@ -98,6 +103,46 @@ def mix(values: np.ndarray) -> np.ndarray:
     return hashes
 
 
+class Runs:
+    """Well-mixed 64-bit hashes, or those of them at the positions ``among``, grouped by sorting.
+
+    ``order`` lists the positions by hash and then by position, ``offsets`` delimits the runs of equal
+    hashes in it, and ``hashes`` and ``firsts`` hold each run's hash and first position.
+    """
+
+    def __init__(self, hashes: np.ndarray, among: np.ndarray | None = None) -> None:
+        # Sorting values is several times faster than sorting positions by them. So each position
+        # takes the place of its hash's lowest bits, and the rare ties of the others are mended.
+        low = np.uint64((1 << len(hashes).bit_length()) - 1)
+        order = (hashes if among is None else hashes.take(among)) & ~low
+        order |= (np.arange(len(hashes)) if among is None else among).view(np.uint64)
+        order.sort()
+        order = np.bitwise_and(order, low, out=order).view(np.int64)
+        ordered = hashes.take(order)
+        if (ordered[1:] < ordered[:-1]).any():
+            mended = np.argsort(ordered, kind="stable")
+            order, ordered = order.take(mended), ordered.take(mended)
+        self.order, self.offsets = order, run_offsets(ordered)
+        self.hashes, self.firsts = ordered.take(self.offsets[:-1]), order.take(self.offsets[:-1])
+
+    @cached_property
+    def inverse(self) -> np.ndarray:
+        """The number of each position's run."""
+        numbers = np.zeros(len(self.order), np.int32)
+        numbers[self.offsets[1:-1]] = 1
+        numbers[self.order] = np.cumsum(numbers, dtype=np.int32)
+        return numbers.astype(np.int64)
+
+    def leaders(self, groups: np.ndarray) -> np.ndarray:
+        """For each position, the first with its hash in its group. Groups never fall."""
+        opens = changes(groups.take(self.order))
+        opens[self.offsets[:-1]] = True
+        leaders, following = np.arange(len(opens)), np.flatnonzero(~opens)
+        heads = np.maximum.accumulate((following - 1) * opens[following - 1])
+        leaders[self.order[following]] = self.order[heads]
+        return leaders
+
+
 class HashArray:
     """A read-only map from distinct 64-bit hashes to values, kept as sorted arrays.
 

@@ -12,63 +12,81 @@ a byte is predicted in four steps:
    how far the cautious shortest context.
 
 Steps 1 to 3 depend only on an "event": a byte with its history, packed into 64 bits. Spark counts
-events, and each is worked out once however often it occurs.
+events, and each is worked out once however often it occurs. The result is its "code": the logits of
+its eight true bits, in steps of an eighth and one byte each.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from shelfprice.llm.arrays import (
+    LOW_BYTES,
+    binary_array,
     bytes_of,
-    eight_bytes_at,
-    list_array,
-    mix,
     offsets_of,
+    ranges,
     run_offsets,
     sigmoid,
     sums,
 )
-from shelfprice.llm.words import Words
+from shelfprice.llm.words import is_space, spaced_bytes
 
 SHORT_ORDERS, LONG_ORDERS = (1, 2), (4, 6)
 ORDERS = SHORT_ORDERS + LONG_ORDERS
-_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+LOGIT_STEP = 1 / 8
 _POSITIONS = np.arange(8)[:, None]
 _CONFIDENCES = 8
 _GATES = 8 * _CONFIDENCES**2
 _WEIGHTS = _GATES * len(ORDERS)
 _KNOTS = 25
 _EVENTS_PER_UPDATE = 512
-_EVENTS_AT_ONCE = 2048
+_EVENTS_AT_ONCE = 4096
 _BYTES_PER_UPDATE = 128
 _TEXTS_AT_ONCE = 64
 _MIXER_RATE, _MAP_RATE, _TEXT_RATE, _LARGEST_TEXT_STEP = 0.05, 0.02, 2e-4, 0.02
 
 
-def byte_events(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The events of texts spelled as their words between single spaces and a final line break."""
-    spelled = pc.binary_join(list_array(words.vocabulary.take(words.ids), words.offsets), " ")
-    data, offsets = bytes_of(pc.binary_join_element_wise(spelled, "", "\n"))
-    history = np.full(len(data), max(ORDERS), np.uint8)
-    for position in range(max(ORDERS)):
-        early = offsets[:-1][np.diff(offsets) > position] + position
-        history[early] = np.minimum(history[early], position)
-    events = eight_bytes_at(np.append(np.zeros(7, np.uint8), data))[: len(data)].byteswap()
-    events &= _LOW_BYTES.take(history + 1)
+def spelled(texts: pa.Array) -> pa.Array:
+    """The texts as their words between single spaces, with a final line break."""
+    data, bounds = spaced_bytes(texts)
+    gaps = is_space(data)
+    kept = ~(gaps & np.roll(gaps, 1))
+    sizes = np.diff(bounds - np.flatnonzero(~kept).searchsorted(bounds))
+    kept[bounds[:-1][sizes == 0]] = True
+    data, offsets = (data * ~gaps | gaps.view(np.uint8) << 5)[kept], offsets_of(np.maximum(sizes, 1))
+    data[offsets[1:] - 1] = ord("\n")
+    return binary_array(data, offsets).view(pa.string())
+
+
+def byte_events(texts: pa.Array, history: int = max(ORDERS)) -> tuple[np.ndarray, np.ndarray]:
+    """The events of ``spelled`` texts, in the narrowest integers that hold them, and their offsets."""
+    data, offsets = bytes_of(texts)
+    width = 1 << history.bit_length()
+    padded = np.append(np.zeros(width - 1, np.uint8), data)
+    events = np.ndarray(len(data), f">u{width}", padded, strides=(1,)).astype(f"u{width}")
+    masks, early = LOW_BYTES.astype(events.dtype), np.minimum(np.diff(offsets), history)
+    events &= masks[history + 1]
+    events[ranges(offsets[:-1], early)] &= masks[ranges(np.ones_like(early), early)]
     return events, offsets
 
 
-def homes(events: np.ndarray) -> np.ndarray:
-    """A hash that all events with a context of ``LONG_ORDERS`` in common share."""
-    return mix(events >> 8 & _LOW_BYTES[min(LONG_ORDERS)])
+def event_hashes(events: np.ndarray) -> np.ndarray:
+    """A hash that no two events share. Its first 24 bits are those of the shortest long context."""
+    context = (events >> 8) * 0x9E3779B1 << 32
+    rest = (context | events >> 40 << 16 | (events & 255) << 8) * 0xC2B2AE3D & LOW_BYTES[5]
+    return context & ~LOW_BYTES[5] | rest
 
 
-def _spelled(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _codes(logits: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    steps = np.rint(logits * (2 * bits - 1) / LOGIT_STEP).clip(-127, 127)
+    return np.ascontiguousarray(steps.T, np.int8).view(np.uint64).ravel()
+
+
+def _bits_of(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bit prefixes and the bits, by bit and event."""
     marked = (events & 255 | 256).view(np.int64)
     return marked >> (8 - _POSITIONS), (marked >> (7 - _POSITIONS) & 1).astype(np.float32)
@@ -85,7 +103,7 @@ class Counters:
     """
 
     def __init__(self, order: int, events: np.ndarray, counts: np.ndarray) -> None:
-        self._mask = _LOW_BYTES[order + 1]
+        self._mask = LOW_BYTES[order + 1]
         ranked = np.argsort(events := events & self._mask)
         runs = run_offsets(events[ranked])
         self._events, self._totals = events[ranked[runs[:-1]]], offsets_of(counts[ranked])[runs]
@@ -100,7 +118,7 @@ class Counters:
         middles = self._below(((events >> shifts << 1 | 1) << shifts - 1).T).T
         low, high = self._below(events >> 8 << 8), self._below((events | 255) + 1)
         counts = np.empty((2, 8, len(events)), np.float32)
-        for position, (middle, bit) in enumerate(zip(middles, _spelled(events)[1] > 0)):
+        for position, (middle, bit) in enumerate(zip(middles, _bits_of(events)[1] > 0)):
             counts[:, position] = middle - low, high - middle
             low, high = np.where(bit, middle, low), np.where(bit, high, middle)
         return counts.take(places, axis=2)
@@ -111,18 +129,25 @@ def count_contexts(events: np.ndarray, counts: np.ndarray, orders=ORDERS) -> lis
     return [Counters(order, events, counts) for order in orders]
 
 
-def _code_and_adapt(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _code_and_adapt(codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The bits for one stretch of each text. The texts' ``weights`` then learn from it in place."""
-    odds_against = inputs[0] * -weights[0]
-    odds_against -= inputs[1] * weights[1]
+    inputs = codes.view(np.int8).astype(np.float32)
+    odds_against = inputs[0] * (-LOGIT_STEP * weights[0])
+    odds_against -= inputs[1] * (LOGIT_STEP * weights[1])
     np.exp(np.minimum(odds_against, 60, out=odds_against), out=odds_against)
     surprises = 1 + odds_against
     errors = np.divide(odds_against, surprises, out=odds_against)
-    steps = _TEXT_RATE * np.vecdot(inputs, errors)
+    steps = _TEXT_RATE * LOGIT_STEP * np.vecdot(inputs, errors)
     weights[..., 0] += steps.clip(-_LARGEST_TEXT_STEP, _LARGEST_TEXT_STEP)
-    # The product of eight fits into a double, which saves seven logarithms.
-    products = surprises.reshape(len(surprises), 8, -1).astype(np.float64).prod(axis=1)
-    return np.log2(products).sum(axis=1)
+    return np.log(surprises, out=surprises).sum(axis=1, dtype=np.float64) / np.float32(np.log(2))
+
+
+def _stretches(values: np.ndarray, offsets: np.ndarray, starts: np.ndarray, blank: int) -> np.ndarray:
+    """Each text's values in rows of equal length from its start on, filled up with ``blank``."""
+    cells = np.full(starts[-1] * _BYTES_PER_UPDATE, blank, values.dtype)
+    for at, first, end in zip((starts * _BYTES_PER_UPDATE).tolist(), offsets, offsets[1:]):
+        cells[at : at + end - first] = values[first:end]
+    return cells.reshape(-1, _BYTES_PER_UPDATE)
 
 
 @dataclass
@@ -141,7 +166,7 @@ class ContextMixer:
 
     def _predictors(self, events: np.ndarray, *, counted: bool) -> tuple[np.ndarray, ...]:
         """Logits, gates, bit prefixes and bits. A ``counted`` event does not predict itself."""
-        prefixes, bits = _spelled(events)
+        prefixes, bits = _bits_of(events)
         zeros, ones = np.stack([counters[events] for counters in self.counters], axis=1)
         if counted:
             zeros, ones = np.maximum(zeros - (1 - bits), 0), np.maximum(ones - bits, 0)
@@ -159,6 +184,14 @@ class ContextMixer:
         below, above = self.parameters.take(knots), self.parameters[1:].take(knots)
         return mixed, mixed + below + share * (above - below), knots, share
 
+    def _lessons(self, events: np.ndarray, weights: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """The predictors and weights of each few counted events. Counts are looked up for many."""
+        for start in range(0, len(events), _EVENTS_AT_ONCE):
+            part = slice(start, start + _EVENTS_AT_ONCE)
+            columns = *self._predictors(events[part], counted=True), weights[part]
+            for at in range(0, len(events[part]), _EVENTS_PER_UPDATE):
+                yield [column[..., at : at + _EVENTS_PER_UPDATE] for column in columns]
+
     def learn(self, events: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Predict counted events in the given order, with an AdaGrad step after every few.
 
@@ -166,11 +199,9 @@ class ContextMixer:
         """
         size = len(self.parameters)
         rates, energy = np.where(np.arange(size) < _WEIGHTS, _MIXER_RATE, _MAP_RATE), np.ones(size)
-        for at in range(0, len(events), _EVENTS_PER_UPDATE):
-            part = slice(at, at + _EVENTS_PER_UPDATE)
-            logits, gates, prefixes, bits = self._predictors(events[part], counted=True)
+        for logits, gates, prefixes, bits, weight in self._lessons(events, weights):
             *predictions, knots, share = self._mix(logits, gates, prefixes)
-            mixer_error, map_error = weights[part] * (bits - sigmoid(np.array(predictions)))
+            mixer_error, map_error = weight * (bits - sigmoid(np.array(predictions)))
             cells = np.add.outer(np.arange(0, _WEIGHTS, _GATES), gates)
             pulls = (mixer_error * logits, map_error * (1 - share), map_error * share)
             gradient = np.bincount(
@@ -182,50 +213,37 @@ class ContextMixer:
             self.parameters += rates * gradient / np.sqrt(energy)
         return np.sqrt(energy)
 
-    def _opinions(self, events: np.ndarray) -> np.ndarray:
-        """The refined and the cautious logit for each event's true bits. A last event is blank."""
-        opinions = np.zeros((2, len(events) + 1, 8), np.float32)
+    def codes(self, events: np.ndarray) -> np.ndarray:
+        """The code of each event."""
+        codes = np.empty(len(events), np.uint64)
         for at in range(0, len(events), _EVENTS_AT_ONCE):
-            part = events[at : at + _EVENTS_AT_ONCE]
-            logits, gates, prefixes, bits = self._predictors(part, counted=False)
-            both = np.array([self._mix(logits, gates, prefixes)[1], logits[0]]) * (2 * bits - 1)
-            opinions[:, at : at + len(part)] = both.transpose(0, 2, 1)
-        return opinions
-
-    def refined(self, events: np.ndarray) -> np.ndarray:
-        """The refined logits of each event's true bits."""
-        return self._opinions(events)[0, :-1]
+            part = slice(at, at + _EVENTS_AT_ONCE)
+            logits, gates, prefixes, bits = self._predictors(events[part], counted=False)
+            codes[part] = _codes(self._mix(logits, gates, prefixes)[1], bits)
+        return codes
 
     @cached_property
-    def _cautious(self) -> np.ndarray:
+    def _cautious_codes(self) -> np.ndarray:
+        """The code of every pair of bytes by the shortest context alone, and then a blank one."""
         pairs = np.arange(1 << 16, dtype=np.uint64)
-        return (_logits(*self.counters[0][pairs]) * (2 * _spelled(pairs)[1] - 1)).T.copy()
-
-    def code_lengths(
-        self, words: Words, refined: Callable[[np.ndarray], np.ndarray] | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's bits and bytes. It starts from the trained state, so others do not matter.
-
-        A mixer that lacks the long contexts needs ``refined``, in place of its own method.
-        """
-        events, offsets = byte_events(words)
-        events = pa.array(events).dictionary_encode()
-        distinct, sizes = events.dictionary.to_numpy(), np.diff(offsets)
-        opinions = np.zeros((2, len(distinct) + 1, 8), np.float32)
-        opinions[0, :-1] = (refined or self.refined)(distinct)
-        opinions[1, :-1] = self._cautious.take(distinct.astype(np.uint16), axis=0)
-        blanks = -sizes % _BYTES_PER_UPDATE
-        stretches = np.insert(events.indices.to_numpy(), np.repeat(offsets[1:], blanks), -1)
-        stretches = stretches.reshape(-1, _BYTES_PER_UPDATE)
-        lengths, longest_first = (sizes + blanks) // _BYTES_PER_UPDATE, np.argsort(-sizes)
-        firsts = offsets_of(lengths)[longest_first]
-        weights, bits = np.zeros((2, len(sizes), 1), np.float32), np.zeros(len(stretches))
+        return np.append(_codes(_logits(*self.counters[0][pairs]), _bits_of(pairs)[1]), np.uint64(0))
+
+    def code_lengths(self, texts: pa.Array, codes: np.ndarray) -> np.ndarray:
+        """The bits of ``spelled`` texts, given their events' codes. Each starts from the trained state."""
+        pairs, offsets = byte_events(texts, history=1)
+        blanks = -np.diff(offsets) % _BYTES_PER_UPDATE
+        lengths = (np.diff(offsets) + blanks) // _BYTES_PER_UPDATE
+        starts = offsets_of(lengths)
+        codes = _stretches(codes, offsets, starts, 0)
+        pairs = _stretches(pairs.astype(np.int32), offsets, starts, -1)
+        firsts, bits = starts[np.argsort(-lengths)], np.zeros(len(codes))
+        weights = np.zeros((2, len(texts), 1), np.float32)
         weights[0] = 1
-        for step, unfinished in enumerate(len(sizes) - np.bincount(lengths).cumsum()):
+        for step, unfinished in enumerate(len(texts) - np.bincount(lengths).cumsum()):
             for at in range(0, unfinished, _TEXTS_AT_ONCE):
-                texts = slice(at, min(at + _TEXTS_AT_ONCE, unfinished))
-                rows = firsts[texts] + step
-                inputs = opinions.take(stretches[rows], axis=1).reshape(2, len(rows), -1)
-                bits[rows] = _code_and_adapt(inputs, weights[:, texts])
+                some = slice(at, min(at + _TEXTS_AT_ONCE, unfinished))
+                rows = firsts[some] + step
+                both = np.stack([codes[rows], self._cautious_codes.take(pairs[rows])])
+                bits[rows] = _code_and_adapt(both, weights[:, some])
         # The blanks that fill up a text's last stretch have cost exactly one bit each.
-        return sums(bits, offsets_of(lengths)) - 8 * blanks, sizes
+        return sums(bits, starts) - 8 * blanks

@@ -1,6 +1,7 @@
 """Telling original texts from their copies, so that a model can count each text once.
 
 MinHash bands of word pairs suggest which texts may be near copies, and the pairs themselves decide.
+Only keys and bands are shuffled to find them. The texts that have no copy stay where they lie.
 """
 
 import numpy as np
@@ -8,74 +9,112 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.llm.arrays import list_array, mix
+from shelfprice.llm.arrays import changes, list_array, mix
 from shelfprice.llm.documents import text_or_empty
 from shelfprice.llm.tasks import batch_function, settle
-from shelfprice.llm.words import Words
+from shelfprice.llm.words import Spans
 from shelfprice.operators.joins import lookup
 
 MIN_SIMILARITY = 0.5
 _BANDS, _HASHES_PER_BAND = 24, 3
+_FILTER_CELLS = 1 << 20
 
 
-def text_key() -> Column:
-    """A digest of ``lang`` and ``text``, which exact copies share."""
-    return F.md5(F.concat(F.md5(text_or_empty("lang")), text_or_empty())).alias("key")
+def text_key(*columns: str) -> Column:
+    """A 128-bit ``key`` of ``text`` and some more columns, which exact copies share."""
+    values = [text_or_empty(name) for name in (*columns, "text")]
+    return F.concat_ws("-", *[F.hex(F.xxhash64(F.lit(n), *values)) for n in (0, 1)]).alias("key")
 
 
-def distinct_texts(docs: DataFrame) -> DataFrame:
-    """Each different ``text`` and ``lang`` once, with its ``key``."""
-    return docs.select(text_or_empty(), text_or_empty("lang")).distinct().select("*", text_key())
+def split_by(rows: DataFrame, listed: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose value of a column may be ``listed``, and those whose value is not.
 
+    A Bloom filter of fixed size decides, so nothing is shuffled and the broadcast is bounded. The
+    longer the list, the more of the unlisted rows come along with the listed ones.
+    """
+    cell = F.pmod(F.xxhash64(name), F.lit(_FILTER_CELLS))
+    bits = " | ".join(f"shiftleft(1L, int(xxhash64({name}) >> {at} & 63))" for at in (30, 36))
+    cells = listed.groupBy(cell.alias("_cell")).agg(F.expr(f"bit_or({bits}) AS _known"))
+    tested = rows.join(F.broadcast(cells), cell == F.col("_cell"), "left")
+    passes = F.expr(f"(coalesce(_known, 0) & ({bits})) = ({bits})")
+    return tuple(tested.where(side).drop("_cell", "_known") for side in (passes, ~passes))
+
+
+def repeated_keys(keys: DataFrame) -> DataFrame:
+    """Each ``key`` that several rows have."""
+    return keys.groupBy("key").count().where("count > 1").select("key")
+
+
+def distinct_texts(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row for each ``key`` of the texts, given a narrow table with the same keys as often."""
+    copied, single = split_by(texts, repeated_keys(keys), "key")
+    return single.unionByName(copied.dropDuplicates(["key"]))
 
-def _word_pairs(words: Words) -> np.ndarray:
-    hashes = words.hashes[words.ids]
-    before = np.roll(hashes, 1)
+
+def _word_pairs(words: Spans) -> np.ndarray:
+    before = np.roll(words.hashes, 1)
     before[words.offsets[:-1][words.counts > 0]] = 0
-    return mix(3 * before + hashes)
+    return mix(3 * before + words.hashes)
 
 
 def _bands(texts: pa.Array) -> pa.Array:
-    words = Words.of(texts)
+    words = Spans.of(texts)
     pairs, filled = _word_pairs(words), np.flatnonzero(words.counts)
-    bands = np.zeros((len(texts), _BANDS), np.uint64)
-    for number in range(_BANDS * _HASHES_PER_BAND):
+    lowest = np.empty((_HASHES_PER_BAND * _BANDS, len(filled)), np.uint64)
+    starts = words.offsets[filled]
+    for row in lowest:
         pairs *= 0xD1342543DE82EF95
-        bands[filled, number % _BANDS] += np.minimum.reduceat(pairs, words.offsets[filled])
+        np.minimum.reduceat(pairs, starts, out=row)
+    bands = np.zeros((len(texts), _BANDS), np.uint64)
+    bands[filled] = lowest.reshape(_HASHES_PER_BAND, _BANDS, -1).sum(axis=0).T
     return list_array(bands.ravel().view(np.int64), _BANDS * np.arange(len(texts) + 1))
 
 
 def _similarities(texts: pa.Array, others: pa.Array) -> pa.Array:
     """The Jaccard similarity of each two texts' word pairs. Texts without words are alike."""
 
-    def pair_sets(words: Words) -> list[np.ndarray]:
-        return list(map(np.unique, np.split(_word_pairs(words), words.offsets[1:-1])))
+    def pair_sets(words: Spans) -> list[np.ndarray]:
+        ordered = map(np.sort, np.split(_word_pairs(words), words.offsets[1:-1]))
+        return [pairs[changes(pairs)] for pairs in ordered]
 
     def similarity(own: np.ndarray, other: np.ndarray) -> float:
         both = len(np.intersect1d(own, other, assume_unique=True))
         either = len(own) + len(other) - both
         return both / either if either else 1.0
 
-    found = map(similarity, pair_sets(Words.of(texts)), pair_sets(Words.of(others)))
+    found = map(similarity, pair_sets(Spans.of(texts)), pair_sets(Spans.of(others)))
     return pa.array(found, pa.float64())
 
 
+def _suspects(banded: DataFrame) -> DataFrame:
+    """Each text's ``id`` with the lowest one (``first``) in each of its bands, if that is another."""
+    bands = banded.select("id", "lang", F.explode("bands").alias("band"))
+    bands = bands.select("id", F.xxhash64("band", "lang").alias("band"))
+    ends = bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    shared = settle(ends.where("first < last").drop("last"), "shared-bands")
+    suspects = lookup(split_by(bands, shared, "band")[0], shared, ["band"], "inner")
+    return settle(suspects.where("id != first").select("id", "first").distinct(), "suspects")
+
+
 def mark_originals(texts: DataFrame) -> DataFrame:
-    """The rows of ``distinct_texts``, and whether each is an ``original`` rather than a near copy.
+    """Each distinct ``key``, ``text`` and ``lang`` once, and whether it is an ``original``.
 
-    A text is compared with the one of the lowest key in each of its bands, so the work is linear
-    in a group of copies. It is a copy if one of them reaches ``MIN_SIMILARITY``.
+    A text is compared with one other in each of its bands, so the work is linear in a group of
+    copies. It is a near copy, and no original, if one of them reaches ``MIN_SIMILARITY``.
     """
-    bands = batch_function(texts.sparkSession, _bands, "array<long>")
+    bands = batch_function(texts.sparkSession, _bands, "array<long>", 1 << 19)
     similarity = batch_function(texts.sparkSession, _similarities, "double")
-    banded = settle(texts.select("key", "lang", bands("text").alias("bands")), "bands")
-    banded = banded.select("key", "lang", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band", "lang")
-    firsts = buckets.agg(F.min("key").alias("first"), F.count("*").alias("n"))
-    suspects = lookup(banded, firsts.where("n > 1"), ["band", "lang"], "inner")
-    suspects = suspects.where("key != first").select("key", "first").distinct()
-    others = texts.selectExpr("key AS first", "text AS other")
-    pairs = lookup(suspects.join(texts, "key"), others, ["first"], "inner")
+    texts = texts.select("key", "text", "lang", F.xxhash64("key").alias("id"))
+    banded = settle(texts.withColumn("bands", bands("text")).drop("text"), "bands")
+    suspects = _suspects(banded)
+    involved = suspects.selectExpr("explode(array(id, first)) AS id")
+    involved = involved.union(repeated_keys(banded).select(F.xxhash64("key")))
+    copied, single = split_by(texts, settle(involved.distinct(), "involved"), "id")
+    copied = settle(copied.dropDuplicates(["key"]), "copied-texts")
+
+    others = copied.selectExpr("id AS first", "text AS other")
+    pairs = lookup(suspects.join(copied, "id"), others, ["first"], "inner")
     copies = pairs.where(similarity("text", "other") >= MIN_SIMILARITY).select("key").distinct()
     copies = settle(copies, "copies").withColumn("original", F.lit(False))
-    return texts.join(copies, "key", "left").fillna(True, ["original"])
+    marked = single.unionByName(copied.join(copies, "key", "left"), allowMissingColumns=True)
+    return marked.fillna(True, ["original"]).drop("id")

@@ -1,127 +1,132 @@
 """An interpolated, modified Kneser-Ney word model for each language, counted by Spark.
 
 See Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1998).
-Every n-gram of every word is counted under a hash, in as many shards as the corpus needs. Such a
-model knows its own texts by heart, gibberish included, so it can judge a text with that text's
+Every n-gram of every word is counted, and nothing is pruned. Such a model is several times the size
+of its corpus, so it is never stored in one piece. Each shard builds its sorted hash array, and hands
+every batch of texts the entries that it needs, again in the order of their hashes. Words travel as
+numbers, which are small for common words.
+
+The model knows its own texts by heart, gibberish included, so it can judge a text with that text's
 counts left out.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.llm.arrays import HashArray, mix, numbered, offsets_of, owners, run_offsets, sums
-from shelfprice.llm.shards import PIECES, consult, count_parts, pack, shard_of, unpack
-from shelfprice.llm.tasks import BATCH_BYTES, map_batches, settle
-from shelfprice.llm.words import Words, xxh64
-
-START, END = 0, 1
-# The low three bits of a stored key select one of five counts. For a sequence of words they are its
-# own count, how many words follow it once, twice and more often, and the sum of those last counts.
-# For a language and size, they are how many n-grams have the counts 1 to 4 and more.
-_FIELDS, _FIELD_BITS = 5, np.uint64(7)
-
-
-def _grams(batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """A column for each word and each text's end: language, token, and the tokens before it."""
-    words = Words.of(batch["text"])
-    offsets = offsets_of(words.counts + 1)
-    grams = np.empty((order + 1, offsets[-1]), np.uint64)
-    grams[0] = np.repeat(mix(xxh64(batch["lang"])), words.counts + 1)
-    grams[1] = np.insert(words.hashes[words.ids], words.offsets[1:], END)
-    for row in range(2, order + 1):
-        grams[row] = np.roll(grams[row - 1], 1)
-        grams[row, offsets[:-1]] = START
+from shelfprice.llm.arrays import Runs, binary_array, bytes_of, mix, offsets_of, owners, sums
+from shelfprice.llm.batches import MOST_SLICES, Batches, Table
+from shelfprice.llm.packing import byte_planes
+from shelfprice.llm.shards import Columns, Layout, Tally, key_hashes
+from shelfprice.llm.words import BYTES_PER_NEW_WORD, BYTES_PER_WORD, Spans, xxh64
+
+# From the probabilities and tokens of texts, each from its start to its end, and their offsets to a
+# number for each text. A start has the probability 1.
+Measure = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+_START, _END = 0, 1
+# What the n-grams of one size pass down to the next. An n-gram that occurs once passes nothing, as
+# the next size learns of it from its own raw counts:
+#   surplus       for its ending: its occurrences beyond the first
+#   lost          for its history: its raw count less its adjusted one
+#   twice, often  for its history: whether its adjusted count is 2, or higher
+#   often_sum     for its history: that higher count
+_PASSED_DOWN = 5
+# For a language, a size and an adjusted count up to this: how many n-grams have it, and their sum.
+_CLASSES = 5
+_TALLIES = Layout(keys=2, sums=2)
+
+
+def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """A hash, which differs by language, for each text's start, words and end."""
+    words = Spans.of(batch["text"])
+    offsets = offsets_of(words.counts + 2)
+    tokens, is_word = np.full(offsets[-1], _END, np.uint64), np.ones(offsets[-1], bool)
+    is_word[offsets[:-1]] = is_word[offsets[1:] - 1] = False
+    tokens[offsets[:-1]], tokens[is_word] = _START, words.hashes
+    return mix(tokens + np.repeat(xxh64(batch["lang"]), words.counts + 2)), offsets
+
+
+def _numbered(batches: Batches) -> Batches:
+    """The batches with their texts spelled in numbers, a column for each byte of those."""
+
+    def count(batch: pa.RecordBatch) -> Columns:
+        return np.unique(_tokens(batch)[0], return_counts=True)
+
+    def number(words: Tally, _: Tally, free: range) -> list[Columns]:
+        ranks = np.empty(len(words.hashes), np.int64)
+        ranks[np.argsort(-words.sums[0], kind="stable")] = np.arange(len(ranks))
+        return [[free.start + free.step * ranks]]
+
+    def respell(batch: pa.RecordBatch, numbers: np.ndarray) -> pa.RecordBatch:
+        tokens, offsets = _tokens(batch)
+        for at, plane in enumerate(byte_planes(numbers[0].take(Runs(tokens).inverse))):
+            batch = batch.append_column(f"byte_{at}", binary_array(plane, offsets))
+        return batch.drop_columns("text")
+
+    return batches.rewrite([batches.ask(count, Layout(), BYTES_PER_NEW_WORD, number)], respell)
+
+
+def _grams(batch: pa.RecordBatch, size: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each position: its language, which is the number of its start, its token and those before."""
+    offsets = bytes_of(batch["byte_0"])[1]
+    tokens = np.zeros(offsets[-1], np.uint64)
+    for at in range(8):
+        if f"byte_{at}" in batch.column_names:
+            tokens.view(np.uint8)[at::8] = bytes_of(batch[f"byte_{at}"])[0]
+    starts = tokens[offsets[:-1]]
+    grams = [np.repeat(starts, np.diff(offsets)), tokens]
+    for _ in range(size - 1):
+        grams.append(np.roll(grams[-1], 1))
+        grams[-1][offsets[:-1]] = starts
     return grams, offsets
 
 
-def _keys(languages: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return reduce(lambda keys, token: mix(keys + token), tokens, languages) & ~_FIELD_BITS
-
-
-def _tally_keys(languages: np.ndarray, size: int) -> np.ndarray:
-    return _keys(languages, np.uint64([END + size]))
-
-
-def _added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A position of each distinct key, in the order of the keys, and the sum of its counts."""
-    order = np.argsort(keys)
-    runs = run_offsets(keys[order])
-    return order[runs[:-1]], sums(counts[order].view(np.int64), runs).view(np.uint64)
-
+def _counted_grams(size: int, batch: pa.RecordBatch) -> Columns:
+    grams, offsets = _grams(batch, size)
+    return [*grams, np.repeat(batch["original"].to_numpy(zero_copy_only=False), np.diff(offsets))]
 
-def _deal_grams(grams: np.ndarray, counts: np.ndarray, shards: int) -> dict:
-    keys = _keys(grams[0], grams[1:])
-    at, counts = _added(keys, counts)
-    return pack(np.column_stack([counts, *grams.take(at, 1)]), shard_of(keys[at], shards))
 
+def _count_shard(order: int, grams: Tally, passed: Tally, _: range) -> list[Columns]:
+    """A shard's entries, its tallies, and what it passes down.
 
-def _deal_entries(grams: np.ndarray, counts: np.ndarray, shards: int) -> dict:
-    """What fully counted n-grams add to their own keys, their histories' and their languages'."""
-    histories, often, ones = _keys(grams[0], grams[2:]), counts > 2, np.ones_like(counts)
-    entries = [
-        (_keys(grams[0], grams[1:]), counts),
-        (histories + np.minimum(counts, 3), ones),
-        (histories[often] + 4, counts[often]),
-        (_tally_keys(grams[0], len(grams) - 1) + np.minimum(counts, _FIELDS) - 1, ones),
-    ]
-    keys, values = map(np.concatenate, zip(*entries))
-    at, values = _added(keys, values)
-    return pack(np.column_stack([keys[at], values]), shard_of(keys[at], shards))
-
-
-def _count_level(dealt: DataFrame, size: int, shards: int) -> DataFrame:
-    """The ``stored`` pieces for the n-grams of one size, and the dealt n-grams of the next lower.
-
-    Below the full order, a count is the number of different tokens seen before the n-gram, except
-    at the start of a text, where there is none.
+    An entry is an n-gram's raw count and what was passed down to it. Below the full order, the
+    adjusted count is the number of different tokens seen before the n-gram, except at the start of
+    a text, where there is none.
     """
-
-    def count(pieces: pa.Table) -> pa.Table:
-        records = unpack(pieces, np.uint64).reshape(-1, size + 2)
-        at, counts = _added(_keys(records[:, 1], records.T[2:]), records[:, 0])
-        grams = records.take(at, 0).T[1:]
-        parts = {True: _deal_entries(grams, counts, shards)}
-        if size > 1:
-            parts[False] = _deal_grams(grams[:-1], np.where(grams[-2] == START, counts, 1), shards)
-        return pa.concat_tables(
-            pa.table({**part, "stored": np.full(len(part["shard"]), stored)})
-            for stored, part in parts.items()
-        )
-
-    return settle(dealt.groupBy("shard").applyInArrow(count, f"{PIECES}, stored boolean"), "grams")
-
-
-def _needed_keys(grams: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    """For each size: the keys of the n-grams, of their histories, and of each text's tallies."""
-    return [
-        keys
-        for size in range(1, len(grams))
-        for keys in (
-            _keys(grams[0], grams[1 : size + 1]),
-            _keys(grams[0], grams[2 : size + 1]),
-            _tally_keys(grams[0, offsets[:-1]], size),
-        )
-    ]
-
-
-def _look_up(pieces: pa.Table, wanted: np.ndarray) -> np.ndarray:
-    keys, values = unpack(pieces, np.uint64).reshape(-1, 2).T
-    distinct, rows = np.unique(keys & ~_FIELD_BITS, return_inverse=True)
-    cells = rows * _FIELDS + (keys & _FIELD_BITS).view(np.int64)
-    fields = np.bincount(cells, values, (len(distinct) + 1) * _FIELDS).astype(np.float32)
-    found = HashArray(distinct, np.arange(len(distinct)), -1)[wanted]
-    return fields.reshape(-1, _FIELDS).take(found, 0)
+    (language, *tokens), (count,) = grams.keys, grams.sums
+    size = len(tokens)
+    received = passed.find(grams.hashes) if size < order else []
+    adjusted = (count - received[0] if received else count) * (tokens[0] != language)
+    classes = (size * (_CLASSES + 1) + np.minimum(adjusted, _CLASSES)).view(np.uint64)
+    tallies = Tally.of([language, classes, np.ones(len(count), bool), adjusted], _TALLIES)
+    results = [[count, *received], tallies.keys + tallies.sums]
+    if size == 1:
+        return results
+
+    repeated = np.flatnonzero((count > 1) & (adjusted > 0))
+    language, count, adjusted, *tokens = (c[repeated] for c in (language, count, adjusted, *tokens))
+    none, often = np.zeros_like(count), adjusted > 2
+    endings = [language, *tokens[:-1], (count - 1) * (tokens[-2] != language), *[none] * 4]
+    histories = [language, *tokens[1:], none, count - adjusted, adjusted == 2, often, often * adjusted]
+    both = Tally.of(list(map(np.concatenate, zip(endings, histories))), Layout(size, _PASSED_DOWN))
+    return [*results, both.keys + both.sums]
+
+
+def _tally_keys(order: int, batch: pa.RecordBatch) -> Columns:
+    """For each text, the keys of its language's tallies by size and class."""
+    (language, _), offsets = _grams(batch, 1)
+    classes = np.arange(_CLASSES + 1, (order + 1) * (_CLASSES + 1), dtype=np.uint64)
+    return np.repeat(language[offsets[:-1]], len(classes)), np.tile(classes, len(batch))
 
 
 def _discounts(tallies: np.ndarray) -> np.ndarray:
     """Chen and Goodman's discounts for the counts 0 to 3, or half the count where out of range."""
-    seen, counts = tallies.astype(np.float64), np.arange(1, 4)
+    seen, counts = tallies[:, 1:], np.arange(1, 4)
     with np.errstate(divide="ignore", invalid="ignore"):
         sparsity = seen[:, :1] / (seen[:, :1] + 2 * seen[:, 1:2])
         discounts = counts - (counts + 1) * sparsity * seen[:, 1:4] / seen[:, :3]
@@ -129,99 +134,97 @@ def _discounts(tallies: np.ndarray) -> np.ndarray:
     return np.pad(discounts, ((0, 0), (1, 0)))
 
 
-def _entropies(batch: pa.RecordBatch, order: int, fields: np.ndarray) -> np.ndarray:
-    """Bits per token, given the stored ``fields`` of the batch's sorted distinct keys."""
+def _followers(entries: np.ndarray, discounts: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """For each entry as a history: the counts that follow it, and what is discounted from them."""
+    count, _, lost, twice, often, often_sum = entries
+    once = count - lost - 2 * twice - often_sum
+    taken = sum(discounts[:, n].take(texts) * many for n, many in enumerate((once, twice, often), 1))
+    return np.column_stack([count - lost, taken])
+
+
+def _probabilities(batch: pa.RecordBatch, tallies: np.ndarray, *levels: np.ndarray) -> tuple:
+    """The arguments of a ``Measure``, given the batch's entries of each size from 1."""
+    order = len(levels)
     grams, offsets = _grams(batch, order)
-    needed, texts = _needed_keys(grams, offsets), owners(offsets)
-    keys = pa.array(np.concatenate(needed)).dictionary_encode()
-    ranks = np.empty(len(fields), np.int64)
-    ranks[np.argsort(keys.dictionary.to_numpy())] = np.arange(len(fields))
-    fields = fields.take(ranks, 0)
-    rows = np.split(keys.indices.to_numpy(), np.cumsum(list(map(len, needed))))
-    counted = batch["counted"].to_numpy(zero_copy_only=False)
-
-    # Each size works on the distinct n-grams of each text. ``at`` holds one position of each, and
-    # ``own`` what the text has added to its count.
-    at = members = np.arange(len(texts))
-    own, probability, weight = counted[texts], 0.0, 1.0
+    texts, levels = owners(offsets).astype(np.int32), [level.view(np.int64) for level in levels]
+    tallies = tallies.take(Runs(key_hashes(_tally_keys(order, batch))).inverse, axis=1)
+    types, masses = tallies.reshape(2, len(batch), order, -1).astype(np.float64)
+
+    # A text's share of each count is gathered at the first position of that n-gram in the text.
+    own = batch["counted"].to_numpy(zero_copy_only=False)[texts] & (grams[1] != grams[0])
+    runs = Runs(key_hashes(grams))
+    leaders, probability, weight = runs.leaders(texts), 0.0, 1.0
     for size in range(order, 0, -1):
-        gram, history, tally = rows[3 * size - 3 : 3 * size]
-        groups = numbered(texts[at] * len(fields) + gram[at])
-        own, members = np.bincount(groups, own), groups[members]
-        at = at[run_offsets(np.maximum.accumulate(groups))[:-1]]
-        count = fields[gram[at], 0].astype(np.int64)
-        left = np.maximum(count - own.astype(np.int64), 0)
-
-        discounts, first = _discounts(fields[tally]).ravel(), 4 * texts[at]
-        before, after = (discounts[first + np.minimum(n, 3)] for n in (count, left))
-        followers = fields.take(history[at], 0).T.astype(np.float64)
-        peers = numbered(texts[at] * len(fields) + history[at])
-        total = followers[1] + 2 * followers[2] + followers[4]
-        total -= np.bincount(peers, count - left)[peers]
-        taken = sum(discounts[first + n] * followers[n] for n in (1, 2, 3))
-        taken -= np.bincount(peers, before - after)[peers]
-
-        probability += weight * ((left - after) / np.maximum(total, 1))[members]
-        weight *= np.where(total > 0, taken / np.maximum(total, 1), 1)[members]
-        own = np.where(grams[size - 1, at] == START, count - left, (left == 0) & (count > 0))
+        entries, discounts = levels[size - 1], _discounts(types[:, size - 1])
+        count = (entries[0] - entries[1] if size < order else entries[0]).take(runs.inverse)
+        removed = np.minimum(np.bincount(leaders, own, len(texts)).astype(np.int64), count)
+        left = count - removed.take(leaders)
+        discount = discounts.take(4 * texts + np.minimum(left, 3))
+        eased = (discounts.take(4 * texts + np.minimum(count, 3)) - discount) * (removed > 0)
+        own = removed * (grams[size - 1] == grams[0])
+        own = np.maximum(own, (left == 0) & (removed > 0))
+        if size > 1:
+            runs = Runs(key_hashes(grams[:size]))
+            leaders = runs.leaders(texts)
+            followers = _followers(levels[size - 2], discounts, texts.take(runs.firsts))
+            histories, peers = np.roll(runs.inverse, 1), np.roll(leaders, 1)
+        else:
+            taken = (types[:, 0] * discounts[:, np.minimum(range(_CLASSES + 1), 3)]).sum(axis=1)
+            followers = np.column_stack([masses[:, 0].sum(axis=1), taken])
+            histories = peers = texts
+        total, taken = followers.take(histories, axis=0).T
+        total -= np.bincount(peers, removed).take(peers)
+        taken -= np.bincount(peers, eased).take(peers)
+        taken[total == 0] = total[total == 0] = 1
+        probability += weight * (left - discount) / total
+        weight *= taken / total
     # All unknown words together are one more word of the language.
-    probability += weight / (followers[1:4].sum(axis=0)[members] + 1)
-    return sums(-np.log2(probability), offsets) / np.diff(offsets)
-
-
-@dataclass(frozen=True)
-class KneserNeyModel:
-    """The counts of all n-grams up to ``order``, as the pieces of so many ``shards``."""
+    probability += weight / (types[:, 0, 1:].sum(axis=1) + 1)[texts]
+    probability[offsets[:-1]] = 1
+    return probability, grams[1], offsets
 
-    order: int
-    shards: int
-    counts: DataFrame
 
-    def entropies(self, texts: DataFrame) -> DataFrame:
-        """Each text's ``key``, ``lang``, ``n_words`` and ``entropy``, the log2 of its perplexity.
+def mean_bits(probabilities: np.ndarray, _: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The bits for each word and end of a text."""
+    return sums(-np.log2(probabilities), offsets) / (np.diff(offsets) - 1)
 
-        A text marked as ``counted`` has its own n-grams taken off the counts, as far as these hold
-        them. The discounts and the size of the vocabulary remain those of the whole corpus.
-        """
-        order, shards = self.order, self.shards
 
-        def ask(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-            keys = np.sort(np.concatenate(_needed_keys(*_grams(batch, order))))
-            keys = keys[run_offsets(keys)[:-1]]
-            return keys, shard_of(keys, shards)
+def _entropies(measure: Measure, batch: pa.RecordBatch, *answers: np.ndarray) -> pa.Table:
+    probabilities, tokens, offsets = _probabilities(batch, *answers)
+    found = {"n_words": np.diff(offsets) - 2, "entropy": measure(probabilities, tokens, offsets)}
+    return pa.table({name: batch[name] for name in ("key", "lang", "original")} | found)
 
-        def finish(batch: pa.RecordBatch, found: np.ndarray) -> dict:
-            return {
-                "key": batch["key"],
-                "lang": batch["lang"],
-                "n_words": Words.of(batch["text"]).counts,
-                "entropy": _entropies(batch, order, found.reshape(-1, _FIELDS)),
-            }
 
-        texts = texts.select("key", "text", "lang", "counted")
-        schema = "key string, lang string, n_words long, entropy double"
-        return settle(consult(texts, self.counts, ask, _look_up, finish, schema), "entropies")
+def text_batches(texts: DataFrame) -> Batches:
+    """Store rows of ``text``, ``lang``, ``key``, ``original`` and ``counted``, all without nulls."""
+    return Batches.of(texts.select("text", "lang", "key", "original", "counted"))
 
 
-def fit_kneser_ney(
-    texts: DataFrame, *, order: int = 3, shard_bytes: int = BATCH_BYTES
-) -> KneserNeyModel:
-    """Count a model over all rows of ``text`` and ``lang``, neither of which may be null.
+def entropies(
+    batches: Batches, measure: Measure = mean_bits, order: int = 3, slices: int = MOST_SLICES
+) -> DataFrame:
+    """Each text's ``entropy``, the log2 of its perplexity, under the model of the ``original`` ones.
 
-    Nothing is pruned. There is a shard for every ``shard_bytes`` of text, which changes no result.
+    Its ``key``, ``lang``, ``original`` and ``n_words`` come with it. A text marked as ``counted``
+    has its own n-grams taken off the counts, as far as these hold them. The discounts and the size
+    of the vocabulary remain those of the whole corpus. Each size of n-gram is counted in up to
+    ``slices`` steps. The batches are used up.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
-    texts = texts.select("text", "lang")
-    shards = count_parts(texts, shard_bytes)
-
-    def deal(batch: pa.RecordBatch) -> Iterator[dict]:
-        grams, offsets = _grams(batch, order)
-        yield _deal_grams(grams, np.ones(offsets[-1], np.uint64), shards)
-
-    dealt, levels = map_batches(texts, deal, PIECES), []
+    batches, levels, passed = _numbered(batches), [], None
     for size in range(order, 0, -1):
-        level = _count_level(dealt, size, shards)
-        levels.append(level.where("stored").drop("stored"))
-        dealt = level.where("NOT stored").drop("stored")
-    return KneserNeyModel(order, shards, reduce(DataFrame.union, levels))
+        spacing, steps = (BYTES_PER_WORD, slices) if size > 1 else (BYTES_PER_NEW_WORD, slices // 2)
+        records, respond = partial(_counted_grams, size), partial(_count_shard, order)
+        levels.insert(0, batches.ask(records, Layout(size + 1), spacing, respond, passed, steps))
+        passed = Table(levels[0].read().where(F.col("part") == 1), Layout(size, _PASSED_DOWN))
+    tallied = reduce(DataFrame.union, (level.read().where(F.col("part") == 0) for level in levels))
+    tallies = batches.ask(
+        partial(_tally_keys, order),
+        _TALLIES._replace(sums=0),
+        BYTES_PER_NEW_WORD**2,
+        lambda asked, table, _: [table.find(asked.hashes)],
+        Table(tallied, _TALLIES),
+    )
+    schema = "key string, lang string, original boolean, n_words long, entropy double"
+    return batches.finish([tallies, *levels], partial(_entropies, measure), schema)

@@ -15,16 +15,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfprice.llm.arrays import HashArray, mix, offsets_of, ranges, run_offsets, struct_array
+from shelfprice.llm.batches import Batches, Table
 from shelfprice.llm.documents import text_or_empty
-from shelfprice.llm.shards import PIECES, consult, count_parts, keyed, pack, shard_of, unpack
+from shelfprice.llm.shards import Columns, Layout, Tally
 from shelfprice.llm.tasks import BATCH_BYTES, batch_function, map_batches, settle
-from shelfprice.llm.words import Words, count_words, languages_of
+from shelfprice.llm.words import (
+    BYTES_PER_NEW_WORD,
+    MAX_LANGUAGES,
+    Words,
+    count_floor,
+    count_words,
+    languages_of,
+)
 
 UNDETERMINED = "und"
 _WHOLE_WORD = 0
 # How much rarer than the rarest counted feature one is taken to be that a language lacks, in log10.
 _ABSENCE_PENALTY = 0.5
-_ENTRY = np.dtype([("hash", "u8"), ("language", "i4"), ("gain", "f4")])
+# In the table of rare features, the lowest bits of a hash give way to the number of a language.
+_LANGUAGE_BITS = np.uint64(MAX_LANGUAGES - 1)
 
 
 def _letter_runs(words: pa.Array) -> Words:
@@ -61,14 +70,18 @@ class _Profile:
         self._languages = languages[order].astype(np.int16)
         self._gains = gains[order]
 
-    def mean_gains(self, hashes: np.ndarray, words: np.ndarray, shape: tuple) -> np.ndarray:
-        """A matrix of languages by words: the mean over the word's known features, or zero."""
+    def lacks(self, hashes: np.ndarray) -> np.ndarray:
+        """Which features no language has here."""
+        return self._numbers[hashes] == len(self._numbers)
+
+    def totals(self, hashes: np.ndarray, words: np.ndarray, shape: tuple) -> np.ndarray:
+        """A matrix of languages by words with the gains of their features, then a row of how many."""
         numbers = self._numbers[hashes]
         holders = self._offsets[numbers + 1] - self._offsets[numbers]
         entries = ranges(self._offsets[numbers], holders)
         cells = self._languages[entries].astype(np.int64) * shape[1] + np.repeat(words, holders)
         gains = np.bincount(cells, self._gains[entries], shape[0] * shape[1]).reshape(shape)
-        return gains / np.maximum(np.bincount(words[holders > 0], minlength=shape[1]), 1)
+        return np.vstack([gains, np.bincount(words[holders > 0], minlength=shape[1])])
 
 
 def _features(runs: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,25 +100,42 @@ def _batch_bytes(languages: list[str]) -> int:
 class LanguageIdentifier:
     """The learned ``languages``, largest first, and profiles of words and of each n-gram size.
 
-    A profile that is too large to broadcast is None, and lies in the ``shards`` of ``rest``.
+    The profiles hold the commonest features, as many as can be broadcast, and ``rare`` any others.
     """
 
     languages: list[str]
-    profiles: list[_Profile | None]
-    rest: DataFrame | None = None
-    shards: int = 0
+    profiles: list[_Profile]
+    rare: Table | None = None
+    fetched: _Profile | None = None
+
+    def _mean_gains(self, size: int, hashes: np.ndarray, words: np.ndarray, count: int) -> np.ndarray:
+        """A matrix of languages by words: the mean over the word's known features, or zero."""
+        shape = (len(self.languages), count)
+        totals = self.profiles[size].totals(hashes, words, shape)
+        if self.fetched:
+            totals = totals + self.fetched.totals(hashes & ~_LANGUAGE_BITS, words, shape)
+        return totals[:-1] / np.maximum(totals[-1], 1)
 
     def _word_gains(self, words: Words) -> np.ndarray:
         unseen = np.arange(len(words.vocabulary))
-        shape = (len(self.languages), len(unseen))
-        gains = self.profiles[_WHOLE_WORD].mean_gains(words.hashes, unseen, shape)
+        gains = self._mean_gains(_WHOLE_WORD, words.hashes, unseen, len(unseen))
         for size in range(len(self.profiles) - 1, 0, -1):
             unseen = unseen[~gains[:, unseen].any(axis=0)]
-            hashes, origins = _ngrams(words.vocabulary.take(unseen), size)
-            shape = (len(self.languages), len(unseen))
-            gains[:, unseen] = self.profiles[size].mean_gains(hashes, origins, shape)
+            features = _ngrams(words.vocabulary.take(unseen), size)
+            gains[:, unseen] = self._mean_gains(size, *features, len(unseen))
         return gains
 
+    def _lacking(self, texts: pa.Array) -> np.ndarray:
+        """The sorted keys of the words that the profiles lack, and of such n-grams of those words."""
+        runs = _letter_runs(Words.of(texts).vocabulary)
+        lacking = self.profiles[_WHOLE_WORD].lacks(runs.hashes)
+        words, found = runs.vocabulary.filter(lacking), [runs.hashes[lacking]]
+        for size in range(1, len(self.profiles)):
+            hashes = _ngrams(words, size)[0]
+            found.append(hashes[self.profiles[size].lacks(hashes)])
+        keys = np.sort(np.concatenate(found) & ~_LANGUAGE_BITS)
+        return keys[run_offsets(keys)[:-1]]
+
     def _identify(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
         runs = _letter_runs(words.vocabulary)
@@ -120,30 +150,31 @@ class LanguageIdentifier:
         )
 
     def _identify_with_shards(self, texts: DataFrame) -> DataFrame:
-        shared = texts.sparkSession.sparkContext.broadcast(replace(self, rest=None))
-        sizes = [size for size, profile in enumerate(self.profiles) if profile is None]
-        shards, n_languages = self.shards, len(self.languages)
-
-        def ask(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-            runs = _letter_runs(Words.of(batch["text"]).vocabulary)
-            hashes = np.unique(np.concatenate([_features(runs, size)[0] for size in sizes]))
-            return hashes, shard_of(hashes, shards)
-
-        def answer(pieces: pa.Table, hashes: np.ndarray) -> np.ndarray:
-            entries = unpack(pieces, _ENTRY)
-            profile = _Profile(*(entries[name] for name in _ENTRY.names))
-            return profile.mean_gains(hashes, np.arange(len(hashes)), (n_languages, len(hashes))).T
-
-        def finish(batch: pa.RecordBatch, gains: np.ndarray) -> dict:
-            features, languages = np.nonzero(gains.reshape(-1, n_languages))
-            fetched = _Profile(ask(batch)[0][features], languages, gains[gains != 0])
-            whole = replace(shared.value, profiles=[p or fetched for p in shared.value.profiles])
+        shared = texts.sparkSession.sparkContext.broadcast(replace(self, rare=None))
+
+        def answer(asked: Tally, stored: Tally, _: range) -> list[Columns]:
+            """Each feature's languages and gains, in as many pairs of columns as any one needs."""
+            first = stored.hashes.searchsorted(asked.hashes)
+            holders = stored.hashes.searchsorted(asked.hashes | _LANGUAGE_BITS, "right") - first
+            entries = [np.pad(own, (0, 1)) for own in (stored.hashes & _LANGUAGE_BITS, *stored.sums)]
+            places = (np.where(holders > n, first + n, -1) for n in range(holders.max(initial=1)))
+            return [[column[at] for at in places for column in entries]]
+
+        def finish(batch: pa.RecordBatch, answers: np.ndarray) -> pa.Table:
+            nth, features = np.nonzero(answers[1::2])
+            gains = answers[2 * nth + 1, features].astype(np.uint32).view(np.float32)
+            keys = shared.value._lacking(batch["text"])[features]
+            whole = replace(shared.value, fetched=_Profile(keys, answers[2 * nth, features], gains))
             lang_pred, score = whole._identify(batch["text"]).flatten()
-            return {"doc_id": batch["doc_id"], "lang_pred": lang_pred, "score": score}
+            return pa.table({"doc_id": batch["doc_id"], "lang_pred": lang_pred, "score": score})
+
+        def ask(batch: pa.RecordBatch) -> Columns:
+            return [shared.value._lacking(batch["text"])]
 
-        schema = f"doc_id {texts.dtypes[0][1]}, lang_pred string, score double"
-        batch_bytes = _batch_bytes(self.languages)
-        return consult(keyed(texts), self.rest, ask, answer, finish, schema, batch_bytes)
+        batches = Batches.of(texts, scale=_batch_bytes(self.languages) / BATCH_BYTES)
+        answers = batches.ask(ask, Layout(sums=0), BYTES_PER_NEW_WORD, answer, self.rare)
+        schema = f"doc_id {texts.dtypes[1][1]}, lang_pred string, score double"
+        return batches.finish([answers], finish, schema)
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``lang_pred`` and a ``score`` from 0 to 1, from its text alone.
@@ -156,8 +187,8 @@ class LanguageIdentifier:
         if not self.languages:
             return docs.selectExpr("doc_id", f"'{UNDETERMINED}' AS lang_pred", "0D AS score")
         text = F.make_valid_utf8(text_or_empty())
-        if self.rest is not None:
-            return self._identify_with_shards(docs.select("doc_id", text).toDF("doc_id", "text"))
+        if self.rare:
+            return self._identify_with_shards(docs.select(text, "doc_id").toDF("text", "doc_id"))
         shared = docs.sparkSession.sparkContext.broadcast(self)
         identify = batch_function(
             docs.sparkSession,
@@ -199,7 +230,7 @@ def _with_gains(counts: DataFrame) -> DataFrame:
     rarest = F.min(F.col("few") / F.col("total")).over(Window.partitionBy("size"))
     totals = F.broadcast(settle(totals.withColumn("rarest", rarest), "feature-totals"))
     gain = (F.log10(F.expr("n / total / rarest")) + _ABSENCE_PENALTY).cast("float").alias("gain")
-    return counts.join(totals, ["lang", "size"]).select("lang", "size", "hash", gain)
+    return counts.join(totals, ["lang", "size"]).select("hash", "lang", "size", "n", gain)
 
 
 def _entries(features: pa.Table | pa.RecordBatch, languages: list[str]) -> tuple[np.ndarray, ...]:
@@ -212,30 +243,26 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` of every row that has a ``lang``.
 
-    Everything is counted and kept. The kinds of feature that together have at most
-    ``max_features`` are broadcast, and the others are looked up in shards, which changes no result.
+    Everything is counted and kept. Up to ``max_features`` of the commonest features are broadcast, each
+    for all languages together. Texts fetch any others from shards, which changes no result.
     """
     texts = docs.where("lang IS NOT NULL").select(
         F.make_valid_utf8(text_or_empty()).alias("text"), text_or_empty("lang")
     )
     counts = settle(_count_features(count_words(texts), longest_ngram), "language-features")
     languages = [name for name, _ in languages_of(counts.where(F.col("size") == _WHOLE_WORD))]
-    features, n_features = _with_gains(counts), dict(counts.groupBy("size").count().collect())
-    profiles, sharded, room = [None] * (longest_ngram + 1), [], max_features
-    for size in sorted(range(longest_ngram + 1), key=lambda size: n_features.get(size, 0)):
-        room -= n_features.get(size, 0)
-        if room < 0:
-            sharded.append(size)
-        else:
-            own = features.where(F.col("size") == size).toArrow()
-            profiles[size] = _Profile(*_entries(own, languages))
-    if not sharded:
-        return LanguageIdentifier(languages, profiles)
-    shards = count_parts(texts, _batch_bytes(languages))
-
-    def deal(batch: pa.RecordBatch) -> Iterator[dict]:
-        entries = np.asarray(np.rec.fromarrays(_entries(batch, languages), dtype=_ENTRY))
-        yield pack(entries, shard_of(entries["hash"], shards))
-
-    rest = map_batches(features.where(F.col("size").isin(sharded)), deal, PIECES)
-    return LanguageIdentifier(languages, profiles, rest, shards)
+    features, rare = _with_gains(counts), None
+
+    def records(batch: pa.RecordBatch) -> Columns:
+        hashes, numbers, gains = _entries(batch, languages)
+        return hashes & ~_LANGUAGE_BITS | numbers.astype(np.uint64), gains.view(np.uint32)
+
+    if counts.count() > max_features:
+        overall = F.sum("n").over(Window.partitionBy("hash"))
+        features = settle(features.withColumn("n", overall), "language-gains")
+        is_common = F.col("n") >= count_floor(features, max_features)
+        rare = Table.of(features.where(~is_common), records, Layout())
+        features = features.where(is_common)
+    kinds = (features.where(F.col("size") == size) for size in range(longest_ngram + 1))
+    profiles = [_Profile(*_entries(own.drop("size", "n").toArrow(), languages)) for own in kinds]
+    return LanguageIdentifier(languages, profiles, rare)

@@ -3,13 +3,11 @@
 Both models see a text as its words, with A to Z lower-cased, followed by an end.
 
 The mixer's short contexts are broadcast, as there can be only so many. Its long ones grow with the
-corpus, and lie in shards that work out the events which a batch of texts asks them about.
+corpus. They lie in shards by their hash, which work out the events that batches of texts ask about.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,69 +16,66 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.llm.arrays import HashArray, list_array, mix, offsets_of, ranges
+from shelfprice.llm.arrays import LOW_BYTES, Runs, mix, ranges, run_offsets, sums
+from shelfprice.llm.batches import Batches, Table, map_pieces
 from shelfprice.llm.context_mixing import (
     LONG_ORDERS,
     SHORT_ORDERS,
     ContextMixer,
     byte_events,
     count_contexts,
-    homes,
+    event_hashes,
+    spelled,
 )
 from shelfprice.llm.documents import text_or_empty
-from shelfprice.llm.shards import PIECES, consult, keyed, pack, shard_of, unpack
-from shelfprice.llm.tasks import count_keys, map_partitions, settle
-from shelfprice.llm.words import Words, count_words, most_frequent
-from shelfprice.operators.joins import lookup
+from shelfprice.llm.packing import unpack
+from shelfprice.llm.shards import Columns, Layout, Tally
+from shelfprice.llm.words import BYTES_PER_NEW_WORD, Spans
 
 SMOOTHING = 0.1
-_BYTES_PER_SHARD = 1 << 22
+_EVENT_COUNTS = Layout(hashing=lambda keys: event_hashes(keys[0]))
+# About so many bytes of a batch go with each distinct event, and with each that is not common.
+_BYTES_PER_NEW_EVENT, _BYTES_PER_RARE_EVENT = 7, 14
+_EVENTS_AT_ONCE = 1 << 15
 
 
-def _lower_words(texts: pa.Array) -> Words:
-    return Words.of(pc.ascii_lower(texts))
+def _spelled_batches(texts: DataFrame) -> Batches:
+    return Batches.of(texts, lambda b: b.set_column(0, "text", spelled(pc.ascii_lower(b["text"]))))
 
 
-def _count_events(texts: DataFrame) -> DataFrame:
-    def events(batch: pa.RecordBatch) -> np.ndarray:
-        return byte_events(_lower_words(batch["text"]))[0].view(np.int64)
+def _counted(values: np.ndarray) -> Columns:
+    values.sort()
+    runs = run_offsets(values)
+    return values[runs[:-1]], np.diff(runs)
 
-    return count_keys(texts, events, "event")
 
-
-def _deal_events(events: DataFrame, shards: int) -> DataFrame:
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            records = np.column_stack([batch["event"], batch["n"]]).view(np.uint64)
-            yield pa.record_batch(pack(records, shard_of(homes(records[:, 0]), shards)))
-
-    return map_partitions(events, deal, PIECES)
-
-
-def _open_shard(short: ContextMixer, pieces: pa.Table) -> tuple:
-    """A mixer that is complete for the contexts of one shard, and the shard's events and counts."""
-    events, counts = unpack(pieces, np.int64).reshape(-1, 2).T
-    events = events.astype(np.uint64)
+def _completed(short: ContextMixer, events: np.ndarray, counts: np.ndarray) -> ContextMixer:
+    """A mixer that is complete for the contexts of one shard."""
     counters = short.counters + count_contexts(events, counts, LONG_ORDERS)
-    return ContextMixer(counters, short.parameters.copy()), events, counts
+    return ContextMixer(counters, short.parameters.copy())
+
 
+def _short_mixer(events: Table) -> ContextMixer:
+    def shorten(_: int, shard: bytes) -> pa.Table:
+        found, counts = unpack([shard])[0]
+        short = Tally.of([found & LOW_BYTES[max(SHORT_ORDERS) + 1], counts], _EVENT_COUNTS)
+        return pa.table({"event": short.keys[0].view(np.int64), "n": short.sums[0]})
 
-def _short_mixer(events: DataFrame) -> ContextMixer:
-    shortened = F.col("event").bitwiseAND(256 ** (max(SHORT_ORDERS) + 1) - 1)
-    found, counts = (c.to_numpy() for c in events.groupBy(shortened).sum("n").toArrow().columns)
+    totals = map_pieces(events.pieces, shorten, "event long, n long").groupBy("event").sum("n")
+    found, counts = (column.to_numpy() for column in totals.toArrow().columns)
     return ContextMixer.untrained(count_contexts(found.view(np.uint64), counts, SHORT_ORDERS))
 
 
-def _train_mixer(pieces: DataFrame, untrained: Broadcast[ContextMixer]) -> np.ndarray:
+def _train_mixer(shards: DataFrame, untrained: Broadcast[ContextMixer]) -> np.ndarray:
     """Let each shard learn online from its events, and average what they learn.
 
     A common event is met in many light portions. Hashes decide their order, and the partitioning
     does not.
     """
 
-    def learn(shard: pa.Table) -> pa.Table:
-        mixer, events, counts = _open_shard(untrained.value, shard)
-        heaviest = 4 * counts.mean()
+    def learn(_: int, shard: bytes) -> pa.Table:
+        events, counts = unpack([shard])[0]
+        mixer, heaviest = _completed(untrained.value, events, counts), 4 * counts.mean()
         portions = np.ceil(counts / heaviest).astype(np.int64)
         weights = np.repeat(counts / portions / heaviest, portions).astype(np.float32)
         events, numbers = np.repeat(events, portions), ranges(np.zeros_like(portions), portions)
@@ -88,108 +83,105 @@ def _train_mixer(pieces: DataFrame, untrained: Broadcast[ContextMixer]) -> np.nd
         evidence = heaviest * mixer.learn(events[turns], weights[turns])
         return pa.table({"at": np.arange(len(evidence)), "value": mixer.parameters, "n": evidence})
 
-    averaged = (
-        pieces.groupBy("shard")
-        .applyInArrow(learn, "at long, value float, n double")
-        .groupBy("at")
-        .agg(F.expr("float(sum(value * n) / sum(n)) AS value"))
-    )
+    learned = map_pieces(shards, learn, "at long, value float, n double")
+    averaged = learned.groupBy("at").agg(F.expr("float(sum(value * n) / sum(n)) AS value"))
     return averaged.toArrow().sort_by("at")["value"].to_numpy()
 
 
-@dataclass(frozen=True)
 class _CommonEvents:
-    """The refined logits of frequent events, which spare the shards questions and change no score.
+    """The codes of frequent events, which spare the shards questions and change no score.
 
-    ``numbers`` leads to a row of ``logits``, and to -1 for any other event.
+    Each event has one slot, by its hash. One that loses it to a more frequent event is not common.
     """
 
-    numbers: HashArray
-    logits: np.ndarray
-    shards: int
+    def __init__(self, slots: int, events: np.ndarray, codes: np.ndarray) -> None:
+        self._table = np.full((slots, 2), LOW_BYTES[8])
+        self._table[self._slots(events)] = np.column_stack([events, codes])
 
-    def others(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the other events are, ordered by shard and value, and the shard of each."""
-        rare = np.flatnonzero(self.numbers[mix(events)] < 0)
-        rare = rare[np.argsort(events[rare])]
-        shards = shard_of(homes(events[rare]), self.shards)
-        order = np.argsort(shards.astype(np.min_scalar_type(self.shards)), kind="stable")
-        return rare[order], shards[order]
+    def _slots(self, events: np.ndarray) -> np.ndarray:
+        return ((events * 0x9E3779B97F4A7C15 >> 32) * len(self._table) >> 32).view(np.int64)
 
-    def refined(self, events: np.ndarray, answers: np.ndarray) -> np.ndarray:
-        """The logits of all events, given the shards' answers for the ``others``."""
-        logits = self.logits.take(self.numbers[mix(events)], axis=0)
-        logits[self.others(events)[0]] = answers.reshape(-1, 8)
-        return logits
+    def encode(self, events: np.ndarray) -> np.ndarray:
+        """Replace the common events by their codes, and return the positions of the others."""
+        rare = np.empty(len(events), bool)
+        for at in range(0, len(events), _EVENTS_AT_ONCE):
+            part = slice(at, at + _EVENTS_AT_ONCE)
+            held, codes = self._table.take(self._slots(events[part]), axis=0).T
+            rare[part] = held != events[part]
+            events[part] = np.where(rare[part], events[part], codes)
+        return np.flatnonzero(rare)
 
 
 def _common_events(
-    pieces: DataFrame, shards: int, trained: Broadcast[ContextMixer], most: int
+    shards: DataFrame, n_shards: int, trained: Broadcast[ContextMixer], slots: int
 ) -> _CommonEvents:
-    """The most frequent events of each shard, at ``most`` so many in all."""
-
-    def work_out(shard: pa.Table) -> pa.Table:
-        mixer, events, counts = _open_shard(trained.value, shard)
-        events = events[np.argsort(-counts)[: most // shards]]
-        logits = list_array(mixer.refined(events).ravel(), 8 * np.arange(len(events) + 1))
-        return pa.table({"event": events.view(np.int64), "logits": logits})
+    def work_out(_: int, shard: bytes) -> pa.Table:
+        events, counts = unpack([shard])[0]
+        best = np.argsort(~counts)[: slots // n_shards]
+        codes = _completed(trained.value, events, counts).codes(events[best])
+        columns = (column.view(np.int64) for column in (events[best], codes, counts[best]))
+        return pa.table(list(columns), ["event", "code", "n"])
 
-    found = pieces.groupBy("shard").applyInArrow(work_out, "event long, logits array<float>")
-    events, logits = found.toArrow().columns
-    numbers = HashArray(mix(events.to_numpy()), np.arange(len(events), dtype=np.int32), -1)
-    logits = np.append(pc.list_flatten(logits).to_numpy(), np.zeros(8, np.float32))
-    return _CommonEvents(numbers, logits.reshape(-1, 8), shards)
+    found = map_pieces(shards, work_out, "event long, code long, n long").toArrow().sort_by("n")
+    return _CommonEvents(slots, *(found[name].to_numpy().view(np.uint64) for name in ("event", "code")))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained context mixer, and the word counts of the same training texts.
+    """A trained context mixer, and the counts of the same training texts' words by their hash.
 
     ``mixer`` has the short contexts, and ``events`` holds the shards that complete it.
     """
 
     mixer: Broadcast[ContextMixer]
-    events: DataFrame
+    events: Table
     common_events: Broadcast[_CommonEvents]
-    word_counts: DataFrame
-    common_counts: Broadcast[HashArray]
+    words: Table
     n_texts: int
     n_tokens: int
     n_distinct: int
 
     def _measure(self, docs: DataFrame) -> DataFrame:
-        """Everything that needs no join. ``rest`` lists the words that are not among the common."""
-        mixer, known, common = self.mixer, self.common_events, self.common_counts
-
-        def ask(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-            events = pc.unique(byte_events(_lower_words(batch["text"]))[0]).to_numpy()
-            places, shards = known.value.others(events)
-            return events[places], shards
-
-        def answer(shard: pa.Table, events: np.ndarray) -> np.ndarray:
-            distinct, places = np.unique(events, return_inverse=True)
-            return _open_shard(mixer.value, shard)[0].refined(distinct).take(places, axis=0)
-
-        def measure(batch: pa.RecordBatch, answers: np.ndarray) -> dict:
-            words = _lower_words(batch["text"])
-            refined = partial(known.value.refined, answers=answers)
-            bits, n_bytes = mixer.value.code_lengths(words, refined)
-            counts = common.value[words.hashes]
-            rest = words.vocabulary.take(words.ids[counts[words.ids] == 0])
-            return {
-                "row": batch["key"],
+        mixer, common = self.mixer, self.common_events
+
+        def words_of(batch: pa.RecordBatch) -> Columns:
+            return _counted(Spans.of(batch["text"]).hashes)[:1]
+
+        def rare_events(batch: pa.RecordBatch) -> Columns:
+            events = byte_events(batch["text"])[0]
+            return [events[common.value.encode(events)]]
+
+        def counts_of(asked: Tally, stored: Tally, _: range) -> list[Columns]:
+            return [stored.find(asked.hashes)]
+
+        def codes_of(asked: Tally, stored: Tally, _: range) -> list[Columns]:
+            return [[_completed(mixer.value, *stored.keys, *stored.sums).codes(*asked.keys)]]
+
+        def measure(batch: pa.RecordBatch, counts: np.ndarray, codes: np.ndarray) -> pa.Table:
+            events, offsets = byte_events(batch["text"])
+            rare = common.value.encode(events)
+            events[rare] = codes[0].take(Runs(event_hashes(events[rare])).inverse)
+            words = Spans.of(batch["text"])
+            counts = counts[0].take(Runs(words.hashes).inverse)
+            columns = {
                 "doc_id": batch["doc_id"],
-                "bits": bits,
-                "n_bytes": n_bytes,
-                "n_words": words.counts,
-                "log_counts": words.total(np.log10(counts + SMOOTHING)),
-                "rest": list_array(rest, offsets_of(words.total(counts == 0))),
+                "bits": mixer.value.code_lengths(batch["text"], events),
+                "n_bytes": np.diff(offsets),
+                "n_tokens": words.counts + 1,
+                "n_known": sums(counts > 0, words.offsets),
+                "log_counts": sums(np.log10(counts + SMOOTHING), words.offsets),
             }
-
-        texts = keyed(docs.select(F.col("doc_id").alias("doc_id"), text_or_empty()))
-        schema = f"""row long, doc_id {texts.dtypes[0][1]}, bits double, n_bytes long, n_words long,
-            log_counts double, rest array<string>"""
-        return settle(consult(texts, self.events, ask, answer, measure, schema), "code-lengths")
+            return pa.table(columns)
+
+        texts = docs.select(text_or_empty(), F.col("doc_id").alias("doc_id"))
+        batches, asking = _spelled_batches(texts), _EVENT_COUNTS._replace(sums=0)
+        answers = [
+            batches.ask(words_of, Layout(sums=0), BYTES_PER_NEW_WORD, counts_of, self.words),
+            batches.ask(rare_events, asking, _BYTES_PER_RARE_EVENT, codes_of, self.events),
+        ]
+        schema = f"""doc_id {texts.dtypes[1][1]}, bits double, n_bytes long, n_tokens long,
+            n_known long, log_counts double"""
+        return batches.finish(answers, measure, schema)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id`` with its log10 probability under both models.
@@ -200,70 +192,59 @@ class LanguageModel:
         texts score equally. Null ids pass through, repeated rows are each returned, other columns
         are ignored, and no rows give no rows.
         """
-        rows = self._measure(docs)
-        # Decimals add up to the same sum in any order.
-        raised = F.log10(F.col("n") / SMOOTHING + 1).cast("decimal(18, 13)")
-        rare_words = rows.select("row", F.explode("rest").alias("word"))
-        rest = (
-            lookup(rare_words, self.word_counts, ["word"], "inner")
-            .groupBy("row")
-            .agg(F.count("*").alias("n_rare"), F.sum(raised).cast("double").alias("raised"))
-        )
-        n_tokens = F.col("n_words") + 1
-        n_known = F.col("n_words") - F.size("rest") + F.col("n_rare") + min(self.n_texts, 1)
-        log_counts = F.col("log_counts") + F.col("raised") + math.log10(self.n_texts + SMOOTHING)
+        log_counts = F.col("log_counts") + math.log10(self.n_texts + SMOOTHING)
         log_total = math.log10(self.n_tokens + SMOOTHING * (self.n_distinct + 1))
-        return (
-            rows.join(rest, "row", "left")
-            .fillna(0, ["n_rare", "raised"])
-            .select(
-                "doc_id",
-                n_tokens.alias("n_tokens"),
-                n_known.alias("n_known"),
-                F.lit(self.n_tokens).cast("long").alias("train_tokens"),
-                (log_counts - n_tokens * log_total).alias("base_score"),
-                (-F.col("bits") * math.log10(2)).alias("score"),
-                (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
-            )
+        return self._measure(docs).select(
+            "doc_id",
+            "n_tokens",
+            (F.col("n_known") + min(self.n_texts, 1)).alias("n_known"),
+            F.lit(self.n_tokens).cast("long").alias("train_tokens"),
+            (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
+            (-F.col("bits") * math.log10(2)).alias("score"),
+            (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
         )
 
 
-def fit_language_model(
-    docs: DataFrame,
-    *,
-    events_per_shard: int = 250_000,
-    max_common_events: int = 1 << 19,
-    max_common_words: int = 1 << 19,
-) -> LanguageModel:
+def _word_totals(words: Table) -> tuple[int, int]:
+    """The number of words, and of distinct ones."""
+
+    def total(_: int, shard: bytes) -> pa.Table:
+        counts = unpack([shard])[0][1]
+        return pa.table({"words": [int(counts.sum())], "distinct": [len(counts)]})
+
+    totals = map_pieces(words.pieces, total, "words long, distinct long").groupBy().sum()
+    return tuple(totals.fillna(0).first())
+
+
+def fit_language_model(docs: DataFrame, *, max_common_events: int = 1 << 21) -> LanguageModel:
     """Train on every byte of every ``text``. Without any, each bit has probability one half.
 
-    All counts are exact, and no two contexts share a counter. ``max_common_events`` events and
-    ``max_common_words`` words are broadcast, and the others are looked up in shards or joined.
+    All counts are exact, and no two contexts share a counter. Up to ``max_common_events`` events are
+    broadcast, and the others are looked up in their shards.
     """
     context, texts = docs.sparkSession.sparkContext, docs.select(text_or_empty())
-    counted = count_words(texts.withColumn("lang", F.lit("")), lower_case=True)
-    counted = settle(counted, "word-counts")
-    n_words, n_distinct = counted.agg(F.sum("n"), F.count("*")).fillna(0).first()
-    common = most_frequent(counted, ["lang"], max_common_words)
-    common = common.select(F.xxhash64("word").alias("hash"), "n").toArrow()
-    common = HashArray(common["hash"].to_numpy().view(np.uint64), common["n"].to_numpy(), 0)
-
-    events = settle(_count_events(texts), "events")
-    n_bytes, n_events = events.agg(F.sum("n"), F.count("*")).first()
-    # The questions that a shard is asked grow with the text, even where the events no longer do.
-    shards = 1 + max(n_events // events_per_shard, (n_bytes or 0) // _BYTES_PER_SHARD)
-    pieces, mixer = _deal_events(events, shards), _short_mixer(events)
-    if n_events:
+    batches, n_texts = _spelled_batches(texts), texts.count()
+    words = batches.gather(
+        lambda batch: _counted(Spans.of(batch["text"]).hashes), Layout(), BYTES_PER_NEW_WORD
+    )
+    events = batches.gather(
+        lambda batch: _counted(byte_events(batch["text"])[0]), _EVENT_COUNTS, _BYTES_PER_NEW_EVENT
+    )
+    batches.remove()
+
+    # A stored shard is small for the work that it causes, so each gets a task of its own.
+    n_shards, mixer = events.pieces.count(), _short_mixer(events)
+    shards = events.pieces.repartition(max(n_shards, 1))
+    if n_shards:
         untrained = context.broadcast(mixer)
-        mixer = ContextMixer(mixer.counters, _train_mixer(pieces, untrained))
+        mixer = ContextMixer(mixer.counters, _train_mixer(shards, untrained))
         untrained.destroy()
-    trained, n_texts = context.broadcast(mixer), texts.count()
+    trained, (n_words, n_distinct) = context.broadcast(mixer), _word_totals(words)
     return LanguageModel(
         trained,
-        pieces,
-        context.broadcast(_common_events(pieces, shards, trained, max_common_events)),
-        counted.select("word", "n"),
-        context.broadcast(common),
+        events,
+        context.broadcast(_common_events(shards, n_shards, trained, max(max_common_events, 1))),
+        words,
         n_texts,
         n_tokens=n_words + n_texts,
         n_distinct=n_distinct + min(n_texts, 1),

@@ -2,12 +2,12 @@
 
 Gibberish and text strewn with symbols surprise a language model more than prose does, and lists
 and boilerplate surprise it less. Each language gets a band around its median perplexity. The band
-is wider for short texts, whose perplexity varies more by chance. There is one such band under a
-model over all words, and a second under a model of word patterns, which knows lists better.
+is wider for short texts, whose perplexity varies more by chance.
 
 A model would come to expect a text that the corpus holds often. Exact and verified near copies
 therefore count once, in the model and in the bands. Every document is held to both ends of its
-bands, however many copies it has, by its perplexity under the counts of all other texts.
+bands, however many copies it has, by its perplexity under the counts of all other texts. See
+``own_entropy`` for how that is taken from the model's probabilities.
 """
 
 from dataclasses import dataclass
@@ -18,19 +18,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.llm.arrays import numbered, owners, struct_array, sums
-from shelfprice.llm.copies import distinct_texts, mark_originals, text_key
+from shelfprice.llm import kneser_ney
+from shelfprice.llm.arrays import Runs, numbered, offsets_of, owners, ranges, struct_array, sums
+from shelfprice.llm.copies import distinct_texts, mark_originals, split_by, text_key
 from shelfprice.llm.documents import text_or_empty
-from shelfprice.llm.kneser_ney import KneserNeyModel, fit_kneser_ney
+from shelfprice.llm.shards import key_hashes
 from shelfprice.llm.tasks import batch_function, settle
-from shelfprice.llm.word_patterns import PatternModel, fit_pattern_model
-from shelfprice.llm.words import Words
+from shelfprice.llm.words import Spans, Words, is_among
 from shelfprice.operators.joins import lookup
+from shelfprice.workspace import scratch_scope
 
-SYMBOLS = "[#*$%&|<>]"
+SYMBOLS = "#*$%&|<>"
 _MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 # The standard deviation of a normal distribution, in median absolute deviations.
 _NORMAL_SPREAD = 1.4826
+# So many tokens in a row that average fewer than so many bits are a passage from other texts.
+_QUOTED_TOKENS, _QUOTED_BITS = 8, 4
+# A text with fewer tokens than this outside such passages is judged with them.
+_FEWEST_OWN_TOKENS = 25
 
 
 @dataclass(frozen=True)
@@ -61,101 +66,118 @@ def _duplicate_lines(texts: pa.Array) -> np.ndarray:
     return sums(np.diff(np.maximum.accumulate(numbers), prepend=-1) == 0, lines.offsets)
 
 
-def _repeated_words(words: Words) -> np.ndarray:
-    texts = owners(words.offsets)
-    starts = np.flatnonzero(texts[:-2] == texts[2:])
-    windows = texts[starts]
-    for step in range(3):
-        # Only the beginnings that recur can grow into windows that do.
-        windows = numbered(windows * len(words.vocabulary) + words.ids[starts + step])
-        recurring = np.bincount(windows)[windows] > 1
-        starts, windows = starts[recurring], windows[recurring]
-    covered = np.zeros(len(texts), bool)
-    covered[starts[:, None] + np.arange(3)] = True
+def _repeated_words(words: Spans) -> np.ndarray:
+    texts, hashes = owners(words.offsets).view(np.uint64), words.hashes
+    windows = key_hashes([texts[2:], hashes[2:], hashes[1:-1], hashes[:-2]])
+    runs = Runs(windows, np.flatnonzero(texts[:-2] == texts[2:]))
+    times, covered = np.diff(runs.offsets), np.zeros(len(texts), bool)
+    covered[runs.order[np.repeat(times > 1, times)][:, None] + np.arange(3)] = True
     return sums(covered, words.offsets)
 
 
 def _measures(texts: pa.Array) -> pa.Array:
-    words = Words.of(texts)
+    words = Spans.of(texts)
+    spaces = pc.binary_length(texts).to_numpy() - sums(words.lengths, words.offsets)
     return struct_array(
         n_words=words.counts,
-        word_chars=words.total(pc.utf8_length(words.vocabulary)),
-        n_symbols=words.total(pc.count_substring_regex(words.vocabulary, SYMBOLS)),
+        word_chars=pc.utf8_length(texts).to_numpy() - spaces,
+        n_symbols=np.diff(np.flatnonzero(is_among(words.data, SYMBOLS)).searchsorted(words.bounds)),
         n_dup_lines=_duplicate_lines(texts),
         n_repeat_words=_repeated_words(words),
     )
 
 
-@dataclass(frozen=True)
-class _BandedModel:
-    """A language model, and the ``entropies`` of the texts that it was fitted on.
-
-    ``bands`` holds each language's median entropy and its spread for a single word.
+def _adapted(probabilities: np.ndarray, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Interpolate one more level of counts: the text's own pairs so far of tokens two places apart."""
+    texts = owners(offsets).view(np.uint64)
+    contexts = Runs(key_hashes([texts[2:], tokens[:-2]]), np.flatnonzero(texts[2:] == texts[:-2]))
+    times = np.diff(contexts.offsets)
+    places, times = contexts.order[np.repeat(times > 2, times)] + 2, times[times > 2]
+    starts, seen = offsets_of(times), ranges(np.zeros_like(times), times)
+    pairs, before = Runs(key_hashes([owners(starts).view(np.uint64), tokens[places]])), seen.copy()
+    before[pairs.order] = ranges(np.zeros_like(pairs.firsts), np.diff(pairs.offsets))
+    novel = offsets_of(before == 0)
+    distinct = novel[:-1] - np.repeat(novel[starts[:-1]], times)
+    kept = np.maximum(before - 1, 0) + np.maximum(distinct, 1) * probabilities[places]
+    probabilities[places] = kept / np.maximum(seen, 1)
+    return probabilities
+
+
+def own_entropy(probabilities: np.ndarray, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each text's bits per token, adapted to the text and without the passages that it quotes.
+
+    Every item of a list is new, so trigrams never learn its pattern. The text's own earlier pairs of
+    tokens two places apart do, interpolated with a discount of one, which leaves prose almost as it
+    is. A licence or quotation that other texts hold too says nothing about the rest, so it is left out
+    of the mean, unless hardly anything else is there.
     """
+    bits, texts = -np.log2(_adapted(probabilities, tokens, offsets)), owners(offsets)
+    own, reach = np.ones(len(bits), bool), _QUOTED_TOKENS - 1
+    own[offsets[:-1]] = False
+    windows = sum(bits[at : max(len(bits) - reach, 0) + at] for at in range(_QUOTED_TOKENS))
+    quoted = np.flatnonzero(windows < _QUOTED_TOKENS * _QUOTED_BITS)
+    quoted = quoted[own[quoted] & (texts[quoted] == texts[quoted + reach])]
+    own[quoted[:, None] + np.arange(_QUOTED_TOKENS)] = False
+    n_own, whole = sums(own, offsets), sums(bits, offsets) / (np.diff(offsets) - 1)
+    return np.where(n_own < _FEWEST_OWN_TOKENS, whole, sums(bits * own, offsets) / np.maximum(n_own, 1))
 
-    policy: QualityPolicy
-    model: KneserNeyModel | PatternModel
-    entropies: DataFrame
-    bands: DataFrame
 
-    def placings(self, unseen: DataFrame, name: str) -> DataFrame:
-        """For the ``key`` of each fitted and unseen text, its entropy and band, or null."""
-        policy, entropies, centre = self.policy, self.entropies, F.col("centre")
-        if not unseen.isEmpty():
-            entropies = entropies.unionByName(self.model.entropies(unseen))
-        reach = policy.deviations * F.col("spread") / policy.certainty(F.col("n_words"))
-        lowest = centre - F.greatest(reach, F.log2(F.lit(policy.min_ratio_below)))
-        highest = centre + F.greatest(reach, F.log2(F.lit(policy.min_ratio_above)))
-        outside = (~F.col("entropy").between(lowest, highest)).alias("outside")
-        placing = F.struct("entropy", lowest.alias("lowest"), highest.alias("highest"), outside)
-        banded = lookup(entropies, self.bands, ["lang"])
-        return banded.select("key", F.when(centre.isNotNull(), placing).alias(name))
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(text_key("lang"), text_or_empty(), text_or_empty("lang"))
 
 
-def _set_bands(
-    model: KneserNeyModel | PatternModel, texts: DataFrame, policy: QualityPolicy
-) -> _BandedModel:
-    entropies = model.entropies(texts.withColumn("counted", F.lit(True)))
-    measured = entropies.where("n_words > 0").join(texts.where("original"), "key", "left_semi")
+def _bands(entropies: DataFrame, policy: QualityPolicy) -> DataFrame:
+    """Each language's median entropy (``centre``), and its ``spread`` for a single word."""
+    measured = entropies.where("original AND n_words > 0")
     # A median keeps a count for each distinct value, so rounding bounds its state.
     medians = measured.groupBy("lang").agg(F.median(F.round("entropy", 2)).alias("centre"))
     deviation = F.abs(F.col("entropy") - F.col("centre")) * policy.certainty(F.col("n_words"))
     spread = (_NORMAL_SPREAD * F.median(F.round(deviation, 2))).alias("spread")
     bands = lookup(measured, medians, ["lang"]).groupBy("lang", "centre").agg(spread)
-    return _BandedModel(policy, model, entropies, settle(bands, "perplexity-bands"))
+    return settle(bands, "perplexity-bands")
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits, and the models of words and of word patterns with their bands."""
+    """The limits, the ``texts`` that they were fitted on with their ``entropies``, and the bands."""
 
     policy: QualityPolicy
-    words: _BandedModel
-    patterns: _BandedModel
-
-    def _verdicts(self, docs: DataFrame, carried: Column) -> DataFrame:
-        texts = docs.select(text_or_empty(), text_or_empty("lang"), text_key())
-        unseen = lookup(texts, self.words.entropies.select("key"), ["key"], "left_anti")
-        unseen = settle(distinct_texts(unseen), "unseen-texts").withColumn("counted", F.lit(False))
-        placings = self.words.placings(unseen, "words")
-        placings = placings.join(self.patterns.placings(unseen, "patterns"), "key")
-
-        policy, measures = self.policy, batch_function(docs.sparkSession, _measures, _MEASURES)
-        rows = docs.select(carried.alias("doc"), text_key(), measures(text_or_empty()).alias("m"))
-        n_words = F.col("m.n_words")
-        repetitive = 100 * F.col("m.n_repeat_words") > policy.max_repeat_percent * n_words
+    texts: DataFrame
+    entropies: DataFrame
+    bands: DataFrame
+
+    def _entropies_of(self, docs: DataFrame, keys: DataFrame) -> DataFrame:
+        """Those of the fitted texts, and of any others, for which the model is counted again."""
+        unseen = lookup(keys.select("key"), self.entropies.select("key"), ["key"], "left_anti")
+        if unseen.isEmpty():
+            return self.entropies
+        texts = self.texts.union(_keyed_texts(docs))
+        roles = self.entropies.where("original").select("key", "original")
+        roles = roles.union(unseen.distinct().withColumn("original", F.lit(False)))
+        texts = distinct_texts(texts, texts).join(roles, "key").withColumn("counted", F.lit(False))
+        found = kneser_ney.entropies(kneser_ney.text_batches(texts), own_entropy)
+        return self.entropies.union(found.where("NOT original"))
+
+    def _verdicts(self, docs: DataFrame) -> DataFrame:
+        measures = batch_function(docs.sparkSession, _measures, _MEASURES, 1 << 19)
+        rows = docs.select("doc_id", text_key("lang"), measures(text_or_empty()).alias("measures"))
+        rows = settle(rows.select("doc_id", "measures.*", "key"), "measures")
+
+        policy, centre, n_words = self.policy, F.col("centre"), F.col("n_words")
+        reach = policy.deviations * F.col("spread") / policy.certainty(n_words)
+        lowest = centre - F.greatest(reach, F.log2(F.lit(policy.min_ratio_below)))
+        highest = centre + F.greatest(reach, F.log2(F.lit(policy.min_ratio_above)))
+        repetitive = 100 * F.col("n_repeat_words") > policy.max_repeat_percent * n_words
         base_failed = (n_words < policy.min_words) | repetitive
-        odd_words = F.col("words.outside").eqNullSafe(True)
-        odd_pattern = F.col("patterns.outside").eqNullSafe(True)
-        return lookup(rows, placings, ["key"]).select(
-            "doc",
-            "m.*",
+        outside = F.col("entropy").between(lowest, highest).eqNullSafe(False)
+        banded = lookup(self._entropies_of(docs, rows), self.bands, ["lang"], "inner")
+        return lookup(rows, banded.select("key", "entropy", "centre", "spread"), ["key"]).select(
+            *rows.columns,
             base_failed.alias("base_failed"),
-            (~(base_failed | odd_words | odd_pattern)).alias("kept"),
-            (2 ** F.col("words.entropy")).alias("perplexity"),
-            (2 ** F.col("words.lowest")).alias("lowest_perplexity"),
-            (2 ** F.col("words.highest")).alias("highest_perplexity"),
-            odd_pattern.alias("odd_pattern"),
+            (~(base_failed | outside)).alias("kept"),
+            (2 ** F.col("entropy")).alias("perplexity"),
+            (2**lowest).alias("lowest_perplexity"),
+            (2**highest).alias("highest_perplexity"),
         )
 
     def judge(self, docs: DataFrame) -> DataFrame:
@@ -164,8 +186,7 @@ class QualityRules:
         ``word_chars`` counts code points in words and ``n_symbols`` those among ``SYMBOLS``.
         ``n_dup_lines`` counts lines with a word that equal an earlier line, and ``n_repeat_words``
         words in three-word windows that occur twice or more. ``base_failed`` says that the text is
-        too short or too repetitive, whatever its perplexity. The perplexity and band are those over
-        all words, and ``odd_pattern`` says that the text is outside the band of word patterns.
+        too short or too repetitive, whatever its perplexity.
 
         A null text is empty, and so too short. Documents without a language are judged among
         themselves. One of a language that the rules never saw has no band and is held to the other
@@ -173,15 +194,20 @@ class QualityRules:
         ids pass through, repeated rows are each returned, other columns are ignored, and no rows
         give no rows.
         """
-        return self._verdicts(docs, F.col("doc_id")).withColumnRenamed("doc", "doc_id")
+        return self._verdicts(docs).drop("key")
 
     def keep(self, docs: DataFrame) -> DataFrame:
-        """The rows, with all their columns, that ``judge`` keeps."""
-        return self._verdicts(docs, F.struct("*")).where("kept").select("doc.*")
+        """The rows, with all their columns, that ``judge`` keeps. Most are never shuffled."""
+        rejected = settle(self._verdicts(docs).where("NOT kept").select("key").distinct(), "rejected")
+        rows = docs.select(F.struct("*").alias("doc"), text_key("lang"))
+        doubtful, cleared = split_by(rows, rejected, "key")
+        return cleared.union(lookup(doubtful, rejected, ["key"], "left_anti")).select("doc.*")
 
 
 def fit_quality_rules(docs: DataFrame, policy: QualityPolicy = QualityPolicy()) -> QualityRules:
-    """Count the language models and set the bands from all of ``docs``, with copies taken once."""
-    texts = mark_originals(settle(distinct_texts(docs), "texts"))
-    models = (fit(texts.where("original")) for fit in (fit_kneser_ney, fit_pattern_model))
-    return QualityRules(policy, *(_set_bands(model, texts, policy) for model in models))
+    """Count the language model and set the bands from all of ``docs``, with copies taken once."""
+    texts = _keyed_texts(docs)
+    with scratch_scope(docs.sparkSession):
+        batches = kneser_ney.text_batches(mark_originals(texts).withColumn("counted", F.lit(True)))
+    entropies = kneser_ney.entropies(batches, own_entropy)
+    return QualityRules(policy, texts, entropies, _bands(entropies, policy))

@@ -1,99 +1,213 @@
-"""Models of any size, kept as arrays in hash shards and consulted by batches of texts.
+"""Grouping keyed counts by hash shard, in packed pieces and without a hot shard.
 
-Arrays travel through Spark as binary pieces, so a shuffle handles one row for hundreds of keys. A
-batch asks for each key once, however often its texts hold it.
+A sender sorts its records by hash, adds up equal keys and sends each shard one piece. So even the
+commonest key travels once for each sender. Where senders are too many for one group, crews of them
+first merge their pieces in relays, as in a tree aggregation, and answers go back the same way. No
+group then has much over ``FAN_IN`` pieces from senders, and no sender cuts many more than that.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.llm.arrays import binary_array, bytes_of, run_offsets
-from shelfprice.llm.tasks import BATCH_BYTES, release_arrow_memory, settle, supply_library
+from shelfprice.llm.arrays import Runs, mix, offsets_of, run_offsets
+from shelfprice.llm.packing import pack, unpack
+from shelfprice.llm.tasks import release_arrow_memory
+from shelfprice.workspace import materialize
 
-PIECES = "shard int, data binary"
-_PIECE_BYTES = 1 << 12
-_ROW_BYTES = 64
+FAN_IN = 1 << 9
+PIECES = "part long, target long, source long, n long, data binary"
+# The parts that a piece can belong to. Results that a shard keeps for later count up from 0.
+ASKED, STORED, ANSWERED = -1, -2, -3
+
+Columns = Sequence[np.ndarray]
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each hash. Sorted hashes have sorted shards."""
-    return ((hashes >> 32) * shards >> 32).astype(np.int32)
+    return ((hashes >> 32) * shards >> 32).view(np.int64)
 
 
-def count_parts(texts: DataFrame, part_bytes: int) -> int:
-    """How many parts of about ``part_bytes`` the ``text`` column fills."""
-    size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0]
-    return 1 + (size or 0) // part_bytes
+def key_hashes(keys: Columns) -> np.ndarray:
+    """The hash of each key. A key of one column is taken to be a hash already."""
+    hashes = keys[0]
+    for column in keys[1:]:
+        hashes = hashes * 0xD1342543DE82EF95 + column
+    return mix(hashes) if len(keys) > 1 else hashes
 
 
-def _cut(records: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    data = np.ascontiguousarray(records).ravel().view(np.uint8)
-    return binary_array(data, offsets * records[:1].nbytes)
+class Layout(NamedTuple):
+    """Records of unsigned 64-bit columns: so many of a key, then so many that add up."""
 
+    keys: int = 1
+    sums: int = 1
+    hashing: Callable[[Columns], np.ndarray] = key_hashes
 
-def pack(records: np.ndarray, shards: np.ndarray) -> dict:
-    """The columns of ``PIECES`` for an array's rows, which keep their order within a shard."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    step = _PIECE_BYTES // max(records[:1].nbytes, 1)
-    offsets = np.union1d(run_offsets(shards[order]), np.arange(0, len(order), step))
-    return {"shard": shards[order[offsets[:-1]]], "data": _cut(records.take(order, 0), offsets)}
 
+class Tally(NamedTuple):
+    """A sorted hash array: distinct keys in the order of their hashes, with their sums."""
 
-def unpack(pieces: pa.Table, dtype: type) -> np.ndarray:
-    """The ``data`` of all pieces as one flat array."""
-    parts = [bytes_of(chunk)[0] for chunk in pieces["data"].chunks if len(chunk)]
-    return np.concatenate([np.zeros(0, np.uint8), *parts]).view(dtype)
+    hashes: np.ndarray
+    keys: list[np.ndarray]
+    sums: list[np.ndarray]
 
+    @classmethod
+    def of(cls, records: Columns, layout: Layout, runs: Runs | None = None) -> "Tally":
+        """Add up the records with equal keys, or only those that ``runs`` covers."""
+        runs = runs or Runs(layout.hashing(records[: layout.keys]))
+        totals = (offsets_of(column.take(runs.order)) for column in records[layout.keys :])
+        sums = [np.diff(total[runs.offsets]) for total in totals]
+        return cls(runs.hashes, [key.take(runs.firsts) for key in records[: layout.keys]], sums)
 
-def keyed(rows: DataFrame) -> DataFrame:
-    """The rows with a ``key`` that is distinct, and the same each time they are read."""
-    return settle(rows.withColumn("key", F.monotonically_increasing_id()), "keyed")
+    def find(self, hashes: np.ndarray) -> list[np.ndarray]:
+        """The sums under some distinct, sorted hashes, and 0 where there are none."""
+        places = hashes.searchsorted(self.hashes)
+        places = places[places < len(hashes)]
+        held = np.flatnonzero(hashes[places] == self.hashes[: len(places)])
+        found = np.zeros((len(self.sums), len(hashes)), np.int64)
+        for row, sums in zip(found, self.sums):
+            row[places[held]] = sums[held]
+        return list(found)
 
 
-def consult(
-    texts: DataFrame,
-    table: DataFrame,
-    ask: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
-    answer: Callable[[pa.Table, np.ndarray], np.ndarray],
-    finish: Callable[[pa.RecordBatch, np.ndarray], dict],
-    schema: str,
-    batch_bytes: int = BATCH_BYTES,
-) -> DataFrame:
-    """Compute columns for ``texts``, which have a distinct ``key`` each, from a sharded table.
+def pieces(part: int, targets: np.ndarray, source: int, sizes: np.ndarray, data: list) -> pa.Table:
+    """Rows of ``PIECES`` from one source."""
+    numbers = {"part": part, "target": targets, "source": source, "n": sizes}
+    columns = {name: np.full(len(data), value, np.int64) for name, value in numbers.items()}
+    return pa.table(columns | {"data": pa.array(data, pa.binary())})
 
-    ``ask`` gives a batch's 64-bit keys and their shards, sorted by shard and in an order that does
-    not depend on that of the texts. ``answer`` gives a row of floats for each key from the pieces
-    of its shard. ``finish`` gets the batch and all those floats, in the order of its keys.
-    """
-    supply_library(texts.sparkSession)
-    batches = count_parts(texts, batch_bytes)
 
-    def batched():
-        return texts.withColumn("batch", F.pmod(F.xxhash64("key"), F.lit(batches))).groupBy("batch")
+def kept(part: int, shard: int, records: Columns) -> pa.Table:
+    """Records that a shard keeps for later, as one piece, or none if there are none."""
+    offsets = np.unique([0, len(records[0])])
+    return pieces(part, shard, shard, np.diff(offsets), pack(records, offsets))
 
-    def asking(rows: pa.Table) -> pa.Table:
-        pieces = pack(*ask(pa.concat_batches(rows.to_batches())))
-        places = np.arange(len(pieces["shard"]))
-        return pa.table({"batch": pa.repeat(rows["batch"][0], len(places)), "at": places, **pieces})
 
-    def answering(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        if not len(asked):
-            return asked.select(["batch", "at", "data"])
-        keys, offsets = bytes_of(asked["data"].combine_chunks())
-        found = answer(stored, keys.view(np.uint64)).astype(np.float32, copy=False)
-        release_arrow_memory()
-        return asked.select(["batch", "at"]).append_column("data", _cut(found, offsets // 8))
+def part_of(group: pa.Table, part: int) -> tuple[list[bytes], np.ndarray]:
+    """The data and the sources of a group's pieces of one part, in the order of their sources."""
+    own = np.flatnonzero(pc.equal(group["part"], part).to_numpy())
+    own = own[np.argsort(group["source"].to_numpy()[own])]
+    return [memoryview(group["data"][at].as_buffer()) for at in own], group["source"].to_numpy()[own]
 
-    def finishing(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        found = unpack(answers.sort_by("at"), np.float32)
-        release_arrow_memory()
-        return pa.table(finish(pa.concat_batches(rows.to_batches()), found))
 
-    questions = batched().applyInArrow(asking, f"batch long, at long, {PIECES}")
-    shards = questions.groupBy("shard").cogroup(table.groupBy("shard"))
-    answers = shards.applyInArrow(answering, "batch long, at long, data binary")
-    return batched().cogroup(answers.groupBy("batch")).applyInArrow(finishing, schema)
+def merged(data: Sequence[bytes], layout: Layout) -> Tally:
+    """The tally of some packed pieces."""
+    return Tally.of(unpack(data, layout.keys + layout.sums)[0], layout)
+
+
+def _answered(group: pa.Table, layout: Layout, answer: Callable[[Tally], Columns]) -> pa.Table:
+    """A piece of answers for each piece of questions. Every key is worked out once."""
+    data, askers = part_of(group, ASKED)
+    records, offsets = unpack(data, layout.keys + layout.sums)
+    runs = Runs(layout.hashing(records[: layout.keys]))
+    answers = [column.take(runs.inverse) for column in answer(Tally.of(records, layout, runs))]
+    source = group["target"][0].as_py()
+    return pieces(ANSWERED, askers, source, np.diff(offsets), pack(answers, offsets))
+
+
+def _in_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    def run(group: pa.Table) -> pa.Table:
+        release_arrow_memory()
+        return work(group)
+
+    return rows.groupBy(*keys).applyInArrow(run, PIECES)
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way to so many ``shards``. A piece's ``target`` stands for ``stride`` of them."""
+
+    shards: int
+    stride: int
+
+    @classmethod
+    def of(cls, shards: int, senders: int) -> "Route":
+        """The route on which a group hears from about ``FAN_IN`` of the senders at most."""
+        return cls(shards, max((1 << max(senders - 1, 0).bit_length()) // FAN_IN, 1))
+
+    def deal(self, part: int, source: int, tally: Tally) -> pa.Table:
+        """A sender's records, cut into a piece for each target."""
+        targets = shard_of(tally.hashes, self.shards) // self.stride
+        offsets = run_offsets(targets)
+        data = pack([*tally.keys, *tally.sums], offsets)
+        return pieces(part, targets[offsets[:-1]], source, np.diff(offsets), data)
+
+    def _crewed(self, dealt: DataFrame) -> DataFrame:
+        return dealt.withColumn("crew", F.pmod(F.xxhash64("source"), F.lit(self.stride)))
+
+    def _relayed(self, dealt: DataFrame, part: int, layout: Layout) -> tuple["Route", DataFrame]:
+        """The rest of the route, and the pieces as the relays deal them onto it."""
+        onward = Route.of(self.shards, self.stride)
+
+        def merge(group: pa.Table) -> pa.Table:
+            tally = merged(part_of(group, part)[0], layout)
+            return onward.deal(part, group["crew"][0].as_py(), tally)
+
+        return onward, _in_groups(self._crewed(dealt), ["target", "crew"], merge)
+
+    def _arrived(self, dealt: DataFrame, layout: Layout) -> DataFrame:
+        route = self
+        while route.stride > 1:
+            route, dealt = route._relayed(dealt, STORED, layout)
+        return dealt
+
+    def reduce(
+        self, dealt: DataFrame, layout: Layout, keep: Callable[[list[bytes]], Columns]
+    ) -> DataFrame:
+        """What ``keep`` makes of each shard's ``STORED`` pieces, as part 0."""
+
+        def work(group: pa.Table) -> pa.Table:
+            return kept(0, group["target"][0].as_py(), keep(part_of(group, STORED)[0]))
+
+        return _in_groups(self._arrived(dealt, layout), ["target"], work)
+
+    def answer(
+        self,
+        asked: DataFrame,
+        layout: Layout,
+        stored: DataFrame,
+        stored_layout: Layout,
+        respond: Callable[[Tally, Tally, range], Sequence[Columns]],
+    ) -> DataFrame:
+        """The ``ANSWERED`` pieces for the senders of some questions, and what the shards keep.
+
+        ``respond`` gets a shard's questions, its stored records and a range of numbers that no
+        other shard gets. It gives the columns of the answers, followed by any records to keep.
+        """
+
+        def work(group: pa.Table) -> pa.Table:
+            shard, results = group["target"][0].as_py(), []
+            table = merged(part_of(group, STORED)[0], stored_layout)
+
+            def answer(questions: Tally) -> Columns:
+                answers, *others = respond(questions, table, range(shard, 2**62, self.shards))
+                results.extend(kept(part, shard, records) for part, records in enumerate(others))
+                return answers
+
+            return pa.concat_tables([_answered(group, layout, answer), *results])
+
+        stored = self._arrived(stored, stored_layout)
+        return self._round_trip(asked, layout, lambda a: _in_groups(a.union(stored), ["target"], work))
+
+    def _round_trip(
+        self, asked: DataFrame, layout: Layout, at_shards: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        if self.stride == 1:
+            return at_shards(asked)
+        onward, forwarded = self._relayed(asked, ASKED, layout)
+        results = materialize(onward._round_trip(forwarded, layout, at_shards), "relayed")
+        relay = F.expr(f"source DIV {self.stride // onward.stride}")
+        is_answer = F.col("part") == ANSWERED
+        answers = results.where(is_answer).withColumns({"crew": F.col("target"), "target": relay})
+
+        def hand_back(group: pa.Table) -> pa.Table:
+            return _answered(group, layout, lambda _: unpack(part_of(group, ANSWERED)[0])[0])
+
+        both = self._crewed(asked).unionByName(answers)
+        return _in_groups(both, ["target", "crew"], hand_back).union(results.where(~is_answer))

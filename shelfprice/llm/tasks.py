@@ -2,7 +2,9 @@
 
 import io
 import zipfile
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
@@ -13,18 +15,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfprice.llm.arrays import offsets_of, run_offsets, sums
-from shelfprice.sources.folders import Folder
-from shelfprice.workspace import materialize, scratch_path
+from shelfprice.llm.arrays import offsets_of, run_offsets
+from shelfprice.sources.folders import OwnFolder
+from shelfprice.workspace import materialize, scratch_root
 
 BATCH_BYTES = 1 << 21
 # What a row counts for beside its content, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 16
-_KEYS_HELD = 1_500_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _supplied = WeakSet()
 _supplying = Lock()
+_releasers: Counter[SparkSession] = Counter()
+_releasing = Lock()
 
 
 def supply_library(spark: SparkSession) -> None:
@@ -36,27 +39,41 @@ def supply_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w") as files:
             for source in package.rglob("*.py"):
                 files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        folder = Folder(spark, scratch_path(spark, "code"))
+        folder = OwnFolder(spark, scratch_root(spark), "code")
         name = f"{folder.name}.zip"
         folder.publish(name, archive.getvalue())
         spark.sparkContext.addPyFile(f"{folder.uri}/{name}")
         _supplied.add(spark.sparkContext)
 
 
-def settle(rows: DataFrame, label: str) -> DataFrame:
-    """``materialize``, and have Spark release the shuffle files behind the rows at once.
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release the shuffle files behind each write of the block as soon as it ends.
 
     Nothing reads them again, yet they would otherwise fill the executors' disks until the next
-    garbage collection.
+    garbage collection. Spark offers this only as a setting of the session. If that is off, it is on
+    until the last such block ends, and a query beside it would redo its shuffle if run twice.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    with _releasing:
+        borrowed = spark in _releasers or spark.conf.get(_SHUFFLE_CLEANUP) != "true"
+        if borrowed:
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+            _releasers[spark] += 1
     try:
-        return materialize(rows, label)
+        yield
     finally:
-        if before != "true":
-            settings.set(_SHUFFLE_CLEANUP, before)
+        with _releasing:
+            if borrowed and _releasers[spark] == 1:
+                del _releasers[spark]
+                spark.conf.set(_SHUFFLE_CLEANUP, "false")
+            elif borrowed:
+                _releasers[spark] -= 1
+
+
+def settle(rows: DataFrame, label: str) -> DataFrame:
+    """``materialize``, and release the shuffle files behind the rows."""
+    with releasing_shuffles(rows.sparkSession):
+        return materialize(rows, label)
 
 
 def release_arrow_memory() -> None:
@@ -65,6 +82,8 @@ def release_arrow_memory() -> None:
 
 
 def _row_sizes(column: pa.Array) -> np.ndarray:
+    if pa.types.is_primitive(column.type):
+        return np.full(len(column), _ROW_BYTES)
     if pa.types.is_list(column.type):
         return 4 * column.value_lengths().fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
     return pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
@@ -121,34 +140,6 @@ def map_batches(
     return map_partitions(rows, run, schema)
 
 
-def count_keys(
-    rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], name: str
-) -> DataFrame:
-    """How often (``n``) each integer occurs that ``keys_of`` finds in the batches.
-
-    Tasks merge the counts of many batches before they hand them to Spark's aggregation.
-    """
-
-    def merged(tallies: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        keys, counts = map(np.concatenate, zip(*tallies))
-        tallies.clear()
-        order = np.argsort(keys, kind="stable")
-        runs = run_offsets(keys[order])
-        return pa.record_batch({name: keys[order[runs[:-1]]], "n": sums(counts[order], runs)})
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = []
-        for batch in resized(batches, BATCH_BYTES):
-            tallies.append(np.unique(keys_of(batch), return_counts=True))
-            if sum(len(keys) for keys, _ in tallies) > _KEYS_HELD:
-                yield merged(tallies)
-        if tallies:
-            yield merged(tallies)
-
-    partial = map_partitions(rows, count, f"{name} long, n long")
-    return partial.groupBy(name).agg(F.sum("n").alias("n"))
-
-
 def batch_function(
     spark: SparkSession,
     compute: Callable[..., pa.Array],

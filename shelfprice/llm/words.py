@@ -1,6 +1,6 @@
 """Finding and counting words, which are runs of anything but ASCII white space."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import repeat
@@ -9,16 +9,28 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.llm.arrays import list_offsets, offsets_of, sums
+from shelfprice.llm.arrays import (
+    LOW_BYTES,
+    bytes_of,
+    eight_bytes_at,
+    list_offsets,
+    mix,
+    offsets_of,
+    ranges,
+    sums,
+)
 from shelfprice.llm.tasks import map_batches
 
 # The seed of Spark's ``xxhash64``, so that hashes made in tasks equal those made in plans.
 _SPARK_SEED = 42
 _COUNTING_BYTES = 1 << 24
 MAX_LANGUAGES = 1 << 12
+# Prose has about so many bytes for each word, and for each word that is new to its batch.
+BYTES_PER_WORD, BYTES_PER_NEW_WORD = 7, 28
+_GOLDEN = 0x9E3779B97F4A7C15
 
 
 def xxh64(strings: pa.Array) -> np.ndarray:
@@ -65,17 +77,80 @@ class Words:
         return sums(np.asarray(values)[self.ids], self.offsets)
 
 
-def count_words(texts: DataFrame, *, lower_case: bool = False) -> DataFrame:
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space."""
+    return (data == 32) | (data - 9 < 5)
+
+
+def is_among(data: np.ndarray, characters: str) -> np.ndarray:
+    """Which bytes are one of some ASCII characters."""
+    table = bytes(chr(byte) in characters for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(table), bool)
+
+
+def spaced_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some texts, each followed by a line break, and their offsets."""
+    return bytes_of(pc.binary_join_element_wise(texts, "", "\n"))
+
+
+@dataclass(frozen=True)
+class Spans:
+    """Where the words of a batch of texts lie in its bytes, for work that needs only their hashes.
+
+    ``bounds`` delimits the texts in ``data``, and ``offsets`` among the words.
+    """
+
+    data: np.ndarray
+    bounds: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "Spans":
+        """Split texts at white space."""
+        data, bounds = spaced_bytes(texts)
+        return cls.between(is_space(data), data, bounds)
+
+    @classmethod
+    def between(cls, gaps: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> "Spans":
+        """Split the result of ``spaced_bytes`` at the bytes marked as ``gaps``."""
+        edges = np.flatnonzero(np.diff(gaps, prepend=True))
+        starts = edges[::2].copy()
+        return cls(data, bounds, starts, edges[1::2] - starts, starts.searchsorted(bounds))
+
+    @property
+    def counts(self) -> np.ndarray:
+        """The number of words in each text."""
+        return np.diff(self.offsets)
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word: of its length, its first and last eight bytes, and the rest."""
+        eights, starts, lengths = eight_bytes_at(self.data), self.starts, self.lengths
+        hashes = eights[starts] & LOW_BYTES.take(lengths, mode="clip")
+        hashes = mix(hashes + lengths.view(np.uint64) * _GOLDEN)
+        long = np.flatnonzero(lengths > 8)
+        hashes[long] = mix(hashes[long] + eights[starts[long] + lengths[long] - 8])
+        longer = long[lengths[long] > 16]
+        blocks = (lengths[longer] - 9) // 8
+        steps = 8 * ranges(np.ones_like(blocks), blocks)
+        middle = eights[np.repeat(starts[longer], blocks) + steps] + steps.view(np.uint64) * _GOLDEN
+        middle = sums(mix(middle).view(np.int64), offsets_of(blocks))
+        hashes[longer] = mix(hashes[longer] + middle.view(np.uint64))
+        return hashes
+
+
+def count_words(texts: DataFrame) -> DataFrame:
     """How often (``n``) each ``word`` occurs in each ``lang``, from rows of ``text`` and ``lang``.
 
     Words are counted in large batches before Spark sees them, so even the commonest sends only
-    one row for each task through the shuffle. ``lower_case`` affects A to Z alone.
+    one row for each task through the shuffle.
     """
 
     def count(batch: pa.RecordBatch) -> Iterator[dict]:
         for language in batch["lang"].unique():
             own = batch["text"].filter(pc.equal(batch["lang"], language))
-            own = pc.ascii_lower(own) if lower_case else own
             words, counts = pc.ascii_split_whitespace(own).flatten().value_counts().flatten()
             yield {"lang": pa.repeat(language, len(words)), "word": words, "n": counts}
 
@@ -93,22 +168,15 @@ def languages_of(counts: DataFrame) -> list[tuple[str, int]]:
     return [tuple(row) for row in found]
 
 
-def count_floors(counts: DataFrame, groups: Sequence[str], most: int) -> DataFrame:
-    """For each group, the lowest ``floor`` that at most ``most`` rows reach with their ``n``.
+def count_floor(counts: DataFrame, most: int) -> int:
+    """The lowest count that at most ``most`` rows reach with their ``n``.
 
-    It is read off a histogram of the counts, so no group is sorted and ties fare alike. ``total``
-    is the sum of all the group's counts.
+    It is read off a histogram of the counts, so the rows are not sorted and ties fare alike.
     """
-    histogram = counts.groupBy(*groups, "n").agg(F.count("*").alias("rows"))
-    reaching = F.sum("rows").over(Window.partitionBy(*groups).orderBy(F.desc("n")))
-    return (
-        histogram.withColumn("too_low", F.when(reaching > most, F.col("n")).otherwise(0))
-        .groupBy(*groups)
-        .agg((F.max("too_low") + 1).alias("floor"), F.expr("sum(n * rows) AS total"))
-    )
-
-
-def most_frequent(counts: DataFrame, groups: Sequence[str], most: int) -> DataFrame:
-    """The rows that reach the floor of their group; see ``count_floors``. Groups must be few."""
-    floors = F.broadcast(count_floors(counts, groups, most))
-    return counts.join(floors, list(groups)).where("n >= floor")
+    # Counts above a million share one bar for each power of two, which bounds the histogram.
+    step = F.expr("if(n < 1048576, n, bigint(pow(2, ceil(log2(n)))))").alias("step")
+    reaching = 0
+    for count, rows in sorted(counts.groupBy(step).count().collect(), reverse=True):
+        if (reaching := reaching + rows) > most:
+            return count + 1
+    return 0
