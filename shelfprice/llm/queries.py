@@ -3,12 +3,14 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.llm.bpe import Tokenizer
+from shelfprice.llm.collocations import mine_collocations
 from shelfprice.llm.decontamination import flag_contaminated
 from shelfprice.llm.documents import fold
+from shelfprice.llm.jaccard_join import jaccard_components
 from shelfprice.llm.language_id import fit_language_identifier
 from shelfprice.llm.lm_scoring import fit_language_model
 from shelfprice.llm.main_text import extract_main_text
@@ -16,9 +18,13 @@ from shelfprice.llm.quality_classifier import describe, fit_quality_classifier
 from shelfprice.llm.quality_rules import fit_quality_rules
 from shelfprice.llm.repeats import remove_repeats
 from shelfprice.llm.simhash import near_duplicates
+from shelfprice.llm.tasks import settle
+from shelfprice.llm.whitening import exact_deviation, fit_whitening, usable_vectors
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 QUALITY_THRESHOLD = 0.3
+# Embeddings are whitened as whole numbers: so many steps to a unit, counted from this origin.
+GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -92,3 +98,40 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, word for word or with other values."""
     docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
     return flag_contaminated(docs, benchmark)
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each usable embedding on the grid, whitened along 16 components of the distinct ones.
+
+    One row for each embedding and component. Null ids pass through, repeated rows are each returned,
+    and an entry too large for the grid lies on its edge.
+    """
+
+    def on_grid(entry: Column) -> Column:
+        return F.least(F.floor(GRID_STEPS * entry), F.lit(2**63 - 1 - GRID_ORIGIN)) + GRID_ORIGIN
+
+    rows = usable_vectors(read_table(spark, sf_dir, "embeddings"), "embedding")
+    rows = rows.select("vec_id", F.transform("embedding", on_grid).alias("vector"))
+    distinct = settle(rows.select("vector").distinct(), "distinct-vectors")
+    model = fit_whitening(distinct, "vector", components=16)
+    shares = F.lit((model.variances / model.total_variance).tolist()).cast("array<double>")
+    rows = rows.withColumn("deviation", exact_deviation(distinct, "vector"))
+    return rows.select("vec_id", "deviation", F.posexplode(model.whitened(rows, "vector"))).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(shares, "pos").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def overlapping_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of those that share nine tenths of their three-word shingles."""
+    return jaccard_components(read_table(spark, sf_dir, "documents"), shingle_words=3, percent=90)
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases among those that occur a hundred times."""
+    return mine_collocations(read_table(spark, sf_dir, "documents"))
