@@ -29,9 +29,9 @@ from shelfprice.workspace import scratch_path, scratch_root, scratch_scope
 
 BATCH_BYTES = 6 << 20
 SHARD_RECORDS = 1 << 20
-MOST_SLICES = 4
+MOST_SLICES = 6
 # A slice should give every core at least this many batches.
-_BATCHES_PER_CORE = 4
+_BATCHES_PER_CORE = 5
 # The values are large and compressed already.
 _PLAIN_PARQUET = {
     "compression": "none",
@@ -54,6 +54,14 @@ class Spool:
             writer.parquet(self.folder.path)
         return self
 
+    def part(self, number: int) -> DataFrame:
+        """The records that shards kept under a number."""
+        return self.read().where(F.col("part") == number)
+
+    def remove_part(self, number: int) -> None:
+        """Free the space of such records."""
+        self.folder.remove_entry(f"part={number}")
+
     def read(self) -> DataFrame:
         """The pieces that are there now."""
         return self.spark.read.schema(self._columns).parquet(self.folder.path)
@@ -200,7 +208,7 @@ class Batches:
             asked = self._dealt(route, ASKED, lambda b: _sliced(records(b), layout, number, slices))
             stored = map_pieces(table.pieces, deal_stored, PIECES) if table else asked.limit(0)
             with scratch_scope(spark):
-                results.add(route.answer(asked, layout, stored, held, respond))
+                results.add(route.answer(asked, layout, stored, held, respond), "part")
         return results
 
     def _met(
@@ -222,7 +230,7 @@ class Batches:
             rows = self._spool.read().where(F.col("lot").isin(*lots)).drop("lot")
             wanted = (F.col("part") == ANSWERED) & (F.col("target") % MOST_SLICES).isin(*lots)
             for part, spool in enumerate(answers):
-                rows = rows.union(spool.read().where(wanted).withColumn("part", F.lit(part)))
+                rows = rows.unionByName(spool.read().where(wanted).withColumn("part", F.lit(part)))
             yield rows.groupBy("target").applyInArrow(meet, schema)
             for lot in lots:
                 self._spool.folder.remove_entry(f"lot={lot}")

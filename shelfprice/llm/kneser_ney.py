@@ -16,7 +16,6 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfprice.llm.arrays import Runs, binary_array, bytes_of, mix, offsets_of, owners, sums
 from shelfprice.llm.batches import MOST_SLICES, Batches, Table
@@ -39,6 +38,7 @@ _PASSED_DOWN = 5
 # For a language, a size and an adjusted count up to this: how many n-grams have it, and their sum.
 _CLASSES = 5
 _TALLIES = Layout(keys=2, sums=2)
+_TALLY_PART, _PASSED_PART = 0, 1
 
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -217,8 +217,10 @@ def entropies(
         spacing, steps = (BYTES_PER_WORD, slices) if size > 1 else (BYTES_PER_NEW_WORD, slices // 2)
         records, respond = partial(_counted_grams, size), partial(_count_shard, order)
         levels.insert(0, batches.ask(records, Layout(size + 1), spacing, respond, passed, steps))
-        passed = Table(levels[0].read().where(F.col("part") == 1), Layout(size, _PASSED_DOWN))
-    tallied = reduce(DataFrame.union, (level.read().where(F.col("part") == 0) for level in levels))
+        passed = Table(levels[0].part(_PASSED_PART), Layout(size, _PASSED_DOWN))
+        if size < order:
+            levels[1].remove_part(_PASSED_PART)
+    tallied = reduce(DataFrame.union, (level.part(_TALLY_PART) for level in levels))
     tallies = batches.ask(
         partial(_tally_keys, order),
         _TALLIES._replace(sums=0),
