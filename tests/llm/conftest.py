@@ -1,4 +1,4 @@
-"""The tokenizer files."""
+"""The tokenizer files, and sizes at which a small corpus is handled like a large one."""
 
 import base64
 import os
@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 import tiktoken
 
+from shelfprice.llm import batches
 from shelfprice.llm.bpe import SPLIT_PATTERN
 from shelfprice.llm.queries import RANKS_FILE
 
@@ -29,3 +30,11 @@ def tiktoken_encoder(ranks_path):
         return encoding.encode_ordinary
 
     return encoder
+
+
+@pytest.fixture
+def small_batches(monkeypatch):
+    """Many batches, many shards and several slices."""
+    monkeypatch.setattr(batches, "BATCH_BYTES", 2000)
+    monkeypatch.setattr(batches, "SHARD_RECORDS", 500)
+    monkeypatch.setattr(batches.Batches, "_slices", lambda _, most: min(most, 2))

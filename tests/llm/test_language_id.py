@@ -1,6 +1,11 @@
 """Language identification on held-out text."""
 
+import math
+import re
+from collections import Counter, defaultdict
+
 import numpy as np
+import pytest
 
 from shelfprice.llm.language_id import fit_language_identifier
 from shelfprice.llm.queries import document_languages
@@ -30,6 +35,44 @@ def test_known_words_go_first_and_unseen_ones_back_off_to_ngrams(spark):
     assert all((r.score == 0) if r.lang_pred == "und" else (0 < r.score <= 1) for r in found)
 
 
+def plain_features(word: str, size: int) -> list[str]:
+    grams = [f" {word} "[at : at + size] for at in range(len(word) + 3 - size)]
+    return [gram for gram in grams if gram != " "] if size else [word]
+
+
+def plain_identify(training: list[tuple], text: str) -> tuple:
+    counts, words = defaultdict(Counter), re.findall(r"[^\W\d_]+", text.lower())
+    for _, prose, lang in training:
+        for size in range(6):
+            counts[size, lang].update(f for word in prose.split() for f in plain_features(word, size))
+
+    def gain(size: int, lang: str, feature: str) -> float:
+        rarest = min(min(counts[size, n].values()) / counts[size, n].total() for n in SYLLABLES)
+        share = counts[size, lang][feature] / counts[size, lang].total()
+        return math.log10(share / rarest) + 0.5 if share else 0
+
+    gains = Counter(dict.fromkeys(SYLLABLES, 0))
+    for word in words:
+        for size in (0, 5, 4, 3, 2, 1):
+            features = plain_features(word, size)
+            if known := [f for f in features if any(f in counts[size, n] for n in SYLLABLES)]:
+                gains.update({n: np.mean([gain(size, n, f) for f in known]) for n in SYLLABLES})
+                break
+    ((best, most),) = gains.most_common(1)
+    return best, 1 / sum(10 ** ((own - most) / len(words) ** 0.5) for own in gains.values())
+
+
+def test_languages_and_scores_are_those_of_a_plain_scorer(spark, small_batches):
+    training = [(n, Author(n, name).prose(60), name) for name in SYLLABLES for n in range(5)]
+    author, syllables = Author(9), [own for name in SYLLABLES for own in SYLLABLES[name]]
+    texts = ["".join(author.choices([*syllables, *" ,7" * 5], k=6)).title() + "a" for _ in range(60)]
+    identifier = fit_language_identifier(documents(spark, training), max_features=500)
+    found = sorted(identifier.identify(documents(spark, enumerate(texts))).collect())
+    for row, text in zip(found, texts, strict=True):
+        language, score = plain_identify(training, text)
+        assert row[1:] == (language, pytest.approx(score, rel=1e-5))
+
+
 def test_features_beyond_the_broadcast_give_the_same_results(spark):
     training = [(n, Author(n, name).prose(100), name) for name in SYLLABLES for n in range(20)]
     training = documents(spark, [*training, (0, "schkeitung", "en")])

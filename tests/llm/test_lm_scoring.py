@@ -1,6 +1,8 @@
 """The context mixer as a probability model, and the unigram baseline against SQL."""
 
 import math
+import zlib
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -8,45 +10,60 @@ import pyarrow as pa
 import pytest
 
 from shelfprice.definitions import definition
-from shelfprice.llm.arrays import mix, sigmoid
-from shelfprice.llm.context_mixing import ContextMixer, Counters, byte_events, count_contexts
+from shelfprice.llm.arrays import sigmoid
+from shelfprice.llm.context_mixing import (
+    LOGIT_STEP,
+    ContextMixer,
+    Counters,
+    byte_events,
+    count_contexts,
+    event_hashes,
+    spelled,
+)
 from shelfprice.llm.lm_scoring import fit_language_model
-from shelfprice.llm.shards import unpack
-from shelfprice.llm.words import Words
+from shelfprice.llm.packing import unpack
+from shelfprice.llm.queries import text_probabilities
 from tests.llm.corpora import ODD_TEXTS, Author, documents
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, open_folder
 
 TRAINING = list(enumerate([*(Author(seed).prose(300) for seed in range(100)), *ODD_TEXTS]))
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_language_model(documents(spark, TRAINING), max_common_words=40)
+    return fit_language_model(documents(spark, TRAINING))
 
 
 def whole_mixer(model) -> ContextMixer:
-    events, counts = unpack(model.events.toArrow(), np.int64).reshape(-1, 2).T
-    counters = count_contexts(events.astype(np.uint64), counts)
-    return ContextMixer(counters, model.mixer.value.parameters)
+    events, counts = unpack(model.events.pieces.toArrow()["data"].to_pylist())[0]
+    return ContextMixer(count_contexts(events, counts), model.mixer.value.parameters)
 
 
 def bits_per_byte(mixer: ContextMixer, *texts: str) -> np.ndarray:
-    return np.divide(*mixer.code_lengths(Words.of(pa.array(texts))))
+    events, offsets = byte_events(texts := spelled(pa.array(texts)))
+    return mixer.code_lengths(texts, mixer.codes(events)) / np.diff(offsets)
 
 
 def test_events_hold_six_bytes_of_history_and_nothing_of_another_text():
-    events, offsets = byte_events(Words.of(pa.array(["ab  cdefghi", "", "j"])))
-    spelled = [int(event).to_bytes(8, "big").lstrip(b"\0").decode() for event in events]
+    events, offsets = byte_events(spelled(pa.array(["ab\t cdefghi", " ", " j "])))
+    texts = [int(event).to_bytes(8, "big").lstrip(b"\0").decode() for event in events]
     assert offsets.tolist() == [0, 11, 12, 14]
-    assert spelled[:8] == ["a", "ab", "ab ", "ab c", "ab cd", "ab cde", "ab cdef", "b cdefg"]
-    assert spelled[8:] == [" cdefgh", "cdefghi", "defghi\n", "\n", "j", "j\n"]
+    assert texts[:8] == ["a", "ab", "ab ", "ab c", "ab cd", "ab cde", "ab cdef", "b cdefg"]
+    assert texts[8:] == [" cdefgh", "cdefghi", "defghi\n", "\n", "j", "j\n"]
+
+
+def test_events_share_no_hash_but_share_its_beginning_with_their_context():
+    events = np.unique(np.random.default_rng(0).integers(1 << 56, size=10**5, dtype=np.uint64))
+    related = np.unique(events & ~np.uint64(0xFFFFFFFF00) | np.uint64(0x7468652000))
+    assert len(set(event_hashes(related))) == len(related)
+    assert len(set(event_hashes(related) >> 40)) == 1 < len(set(event_hashes(events) >> 40))
 
 
 def test_the_next_byte_has_a_proper_distribution(model):
     mixer = whole_mixer(model)
     for history in (b"", b"n th", b"\x07\x07\x07\x07"):
         events = np.uint64(int.from_bytes(history, "big") << 8) | np.arange(256, dtype=np.uint64)
-        refined = mixer._opinions(events)[0, :-1]
+        refined = LOGIT_STEP * mixer.codes(events).view(np.int8).reshape(-1, 8)
         assert sigmoid(refined).prod(axis=1).sum() == pytest.approx(1, abs=1e-4)
 
 
@@ -61,30 +78,52 @@ def test_the_mixer_learns_in_training_and_goes_on_learning_within_a_text(model,
     assert bits_per_byte(mixer, " ".join([foreign] * 60))[0] > long + 0.5
 
 
-def plain_code_length(mixer: ContextMixer, text: str) -> float:
-    opinions = mixer._opinions(byte_events(Words.of(pa.array([text])))[0])[:, :-1]
-    weights, bits = np.array([1.0, 0.0]), 0.0
-    for at in range(0, opinions.shape[1], 128):
-        inputs = opinions[:, at : at + 128].reshape(2, -1)
-        probabilities = sigmoid(weights @ inputs)
-        bits -= np.log2(probabilities).sum()
-        weights += np.clip(2e-4 * inputs @ (1 - probabilities), -0.02, 0.02)
-    return bits
-
-
-def test_batches_shards_and_common_events_give_the_bits_of_one_text_at_a_time(spark):
-    training = documents(spark, TRAINING)
-    model = fit_language_model(training, events_per_shard=5000, max_common_events=2000)
-    assert model.common_events.value.shards > 3
-    mixer = whole_mixer(model)
-    texts = [Author(n, "de" if n % 3 else "en").prose(n * 7 % 300) for n in range(80)]
+def plain_bits(text: str | None):
+    """Each bit of a text with its position in the byte, the bits before it, and its four contexts."""
+    data = bytes(6) + b" ".join((text or "").encode().lower().split()) + b"\n"
+    for at in range(6, len(data)):
+        for position in range(8):
+            prefix = (256 + data[at]) >> 8 - position
+            contexts = [(data[at - order : at], prefix) for order in (1, 2, 4, 6)]
+            yield data[at] >> 7 - position & 1, position, prefix, contexts
+
+
+def plain_code_length(counts: Counter, parameters: list[float], text: str) -> float:
+    """Code a text bit by bit, from nothing of the library's but the trained parameters."""
+    weights, steps, total = np.array([1.0, 0.0]), np.zeros(2), 0.0
+    for done, (bit, position, prefix, contexts) in enumerate(plain_bits(text), start=1):
+        seen = [(counts[context, 0], counts[context, 1]) for context in contexts]
+        logits = [math.log((ones + 0.25) / (zeros + 0.25)) for zeros, ones in seen]
+        four, six = (min((sum(both).bit_length() + 1) // 2, 7) for both in seen[2:])
+        gate = (four * 8 + six) * 8 + position
+        mixed = sum(parameters[512 * n + gate] * logit for n, logit in enumerate(logits))
+        knots = parameters[2048 + 25 * prefix : 2048 + 25 * prefix + 25]
+        refined = mixed + np.interp(mixed, range(-12, 13), knots)
+        inputs = np.clip(np.rint([8 * refined, 8 * logits[0]]), -127, 127) / 8
+        chance_of_one = 1 / (1 + math.exp(-weights @ inputs))
+        total -= math.log2(chance_of_one if bit else 1 - chance_of_one)
+        steps += 2e-4 * (bit - chance_of_one) * inputs
+        if done % (8 * 128) == 0:
+            weights, steps = weights + steps.clip(-0.02, 0.02), np.zeros(2)
+    return total
+
+
+def test_batches_shards_and_common_events_give_the_bits_of_a_plain_coder(spark, small_batches):
+    model = fit_language_model(documents(spark, TRAINING[85:]), max_common_events=2000)
+    assert model.events.pieces.count() > 3
+    texts = [Author(n, "de" if n % 3 else "en").prose(n * 7 % 45) for n in range(80)]
     texts += ["x" * size for size in (126, 127, 128)]
-    events, _ = byte_events(words := Words.of(pa.array(texts)))
-    assert 0 < (model.common_events.value.numbers[mix(events)] >= 0).mean() < 1
-    expected = [plain_code_length(mixer, text) for text in texts]
-    assert mixer.code_lengths(words)[0] == pytest.approx(expected, rel=1e-5)
+    events, _ = byte_events(spelled(pa.array(texts)))
+    assert 0 < len(model.common_events.value.encode(events)) < len(events)
+    bits = (each for _, text in TRAINING[85:] for each in plain_bits(text))
+    counts = Counter((context, bit) for bit, _, _, contexts in bits for context in contexts)
+    parameters = model.mixer.value.parameters.tolist()
+    expected = [plain_code_length(counts, parameters, text) for text in texts]
     scored = sorted(model.score(documents(spark, enumerate(texts))).collect())
-    assert [-row.score / math.log10(2) for row in scored] == pytest.approx(expected, rel=1e-5)
+    in_one_batch = bits_per_byte(whole_mixer(model), *texts)
+    assert [row.bits_per_byte for row in scored] == pytest.approx(in_one_batch, rel=1e-5)
+    # In single precision, a logit that lies halfway between two steps may go to the other one.
+    assert [-row.score / math.log10(2) for row in scored] == pytest.approx(expected, abs=0.2)
 
 
 def test_no_context_reads_the_counts_of_another_among_a_million():
@@ -98,14 +137,14 @@ def test_counters_of_a_huge_corpus_keep_their_ratio_and_can_be_learned_from():
     counts = np.array([3 * 10**9, 10**9, 7, 2])
     counters = Counters(1, np.uint64([0x100, 0x180, 0x200, 0x280]), counts)
     assert counters[np.uint64([0x100, 0x200])][:, 0].T.tolist() == [[3e9, 1e9], [7, 2]]
-    events, _ = byte_events(Words.of(pa.array(["a rare surprise"])))
+    events, _ = byte_events(spelled(pa.array(["a rare surprise"])))
     counts = np.repeat([1, 10**12], len(events))
     mixer = ContextMixer.untrained(count_contexts(np.append(events, events >> 8 << 8), counts))
     mixer.learn(events, np.ones(len(events)))
     assert np.isfinite(mixer.parameters).all()
 
 
-def test_scores_cover_odd_rows_and_the_baseline_is_exact_beyond_the_broadcast(spark, model):
+def test_scores_cover_odd_rows_and_the_baseline_is_exact(spark, model):
     unseen = [Author(600).prose(200_000), "NEVER seen É é", TRAINING[0][1].upper()]
     rows = [*TRAINING, *enumerate(unseen, start=200)]
     scored = model.score(documents(spark, [*rows, rows[0], (None, rows[0][1])])).collect()
@@ -125,3 +164,14 @@ def test_without_training_text_every_bit_is_a_coin_toss(spark):
     (row,) = model.score(documents(spark, [(1, "a b")])).collect()
     assert tuple(row) == pytest.approx((1, 3, 0, 0, 0, -32 * math.log10(2), 8))
     assert model.score(documents(spark, [])).collect() == []
+
+
+def test_sample_is_learned_without_its_held_out_tenth(spark, folders):
+    found = text_probabilities(spark, folders["sample"]).collect()
+    database = open_folder(folders["sample"])
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 10 == 0) for row in found)
+    database.register("training", pa.table({"doc_id": [r.doc_id for r in found if not r.held_out]}))
+    expected = database.sql(definition("unigram_scores")).fetchall()
+    assert_same_rows([(row.doc_id, *row[2:6]) for row in found], expected)
+    seen, unseen = (np.mean([r.bits_per_byte for r in found if r.held_out == out]) for out in (0, 1))
+    assert seen < unseen < 3

@@ -10,7 +10,7 @@ import pytest
 
 from shelfprice.definitions import definition
 from shelfprice.llm import copies, kneser_ney
-from shelfprice.llm.quality_rules import fit_quality_rules
+from shelfprice.llm.quality_rules import fit_quality_rules, own_entropy
 from shelfprice.llm.queries import quality_verdicts
 from tests.llm.corpora import Author, by_id, documents, with_odd_rows
 from tests.support import assert_same_rows, open_folder
@@ -30,7 +30,7 @@ def textbook_counts(texts: list[str]) -> dict[int, Counter]:
     return counts
 
 
-def textbook_entropy(text: str, corpus: list[str], counted: bool) -> float:
+def textbook_probabilities(text: str, corpus: list[str], counted: bool) -> list[float]:
     counts, discounts, followers = textbook_counts(corpus), {}, defaultdict(dict)
     for size, level in counts.items():
         times = Counter(level.values())
@@ -54,7 +54,24 @@ def textbook_entropy(text: str, corpus: list[str], counted: bool) -> float:
     if text in corpus[:3]:
         history, vocabulary = trigrams(text)[-1][:2], [*counts[1], ("<unknown>",)]
         assert sum(probability(history + word) for word in vocabulary) == pytest.approx(1)
-    return np.mean([-math.log2(probability(gram)) for gram in trigrams(text)])
+    return list(map(probability, trigrams(text)))
+
+
+def textbook_entropy(text: str, corpus: list[str], counted: bool) -> float:
+    return -np.log2(textbook_probabilities(text, corpus, counted)).mean()
+
+
+def plain_own_entropy(tokens: list, probabilities: list[float]) -> float:
+    """``tokens`` begins with the start, which has no probability."""
+    bits, followers = [-math.log2(probabilities[0])], defaultdict(Counter)
+    for context, token, probability in zip(tokens, tokens[2:], probabilities[1:]):
+        if seen := followers[context]:
+            probability = (max(seen[token] - 1, 0) + len(seen) * probability) / seen.total()
+        seen[token] += 1
+        bits.append(-math.log2(probability))
+    quoted = {at + n for at in range(len(bits) - 7) if sum(bits[at : at + 8]) < 32 for n in range(8)}
+    own = [value for at, value in enumerate(bits) if at not in quoted]
+    return np.mean(own if len(own) >= 25 else bits)
 
 
 def plain_measures(text: str | None) -> tuple:
@@ -68,20 +85,55 @@ def plain_measures(text: str | None) -> tuple:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
-def test_each_language_gets_the_textbook_model_over_all_words_in_many_shards(spark):
+def test_each_language_gets_the_textbook_model_over_all_words_in_many_shards(spark, small_batches):
     texts = {name: [Author(n, name).prose(n) for n in range(60)] for name in ("en", "de")}
     texts["en"] += [f"{texts['en'][20]} {texts['en'][9]} " * 3]
-    docs = documents(spark, [(0, text, name) for name, own in texts.items() for text in own])
-    model = kneser_ney.fit_kneser_ney(docs, shard_bytes=2000)
-    assert model.shards > 10
     cases = [(text, name, out) for name in texts for text in texts[name] for out in (False, True)]
     cases += [(f"{Author(99).prose(50)} never seen", "en", False)]
     rows = [(str(n), *case) for n, case in enumerate(cases)]
-    found = model.entropies(spark.createDataFrame(rows, ["key", "text", "lang", "counted"]))
+    marked = spark.createDataFrame(rows, ["key", "text", "lang", "counted"]).coalesce(3)
+    batches = kneser_ney.text_batches(marked.withColumn("original", marked["counted"]))
+    assert batches.count > 10
+    found = kneser_ney.entropies(batches)
     expected = {key: textbook_entropy(text, texts[name], out) for key, text, name, out in rows}
     assert dict(found["key", "entropy"].collect()) == pytest.approx(expected, rel=1e-5)
 
 
+def test_a_text_is_measured_alike_whatever_lies_beside_it():
+    draw, offsets = np.random.default_rng(0), np.cumsum([0, 2, 300, 3, 40, 9, 120])
+    tokens = draw.integers(6, size=offsets[-1], dtype=np.uint64)
+    probabilities = 2.0 ** -draw.integers(1, 30, offsets[-1])
+    probabilities[offsets[:-1]] = 1
+    texts = zip(np.split(tokens, offsets[1:-1]), np.split(probabilities, offsets[1:-1]))
+    expected = [plain_own_entropy(own, chances[1:]) for own, chances in texts]
+    assert own_entropy(probabilities, tokens, offsets) == pytest.approx(expected)
+
+
+def test_perplexities_bands_and_verdicts_are_those_of_a_plain_version(spark):
+    author, licence = Author(7), Author(8).prose(40)
+    corpus = [author.prose(40 + 9 * n) for n in range(45)]
+    corpus += [f"{author.prose(100)} {licence}" for _ in range(4)]
+    # Made up: a list, and gibberish.
+    corpus += [" | ".join(author.words(150)), " ".join(map(hex, range(99, 300)))]
+    texts, entropies = [*corpus, author.prose(90)], []
+    for text in texts:
+        probabilities = textbook_probabilities(text, corpus, text in corpus)
+        entropies.append(plain_own_entropy(["<s>", *text.split(), "</s>"], probabilities))
+    sizes = np.array([len(text.split()) for text in texts])
+    centre, certainty = np.median(np.round(entropies[:-1], 2)), np.minimum(sizes, 400) ** 0.5
+    spread = 1.4826 * np.median(np.round(abs(entropies - centre) * certainty, 2)[:-1])
+    reach = 3.75 * spread / certainty
+    lowest, highest = centre - np.maximum(reach, 2), centre + np.maximum(reach, 1)
+
+    rules = fit_quality_rules(documents(spark, enumerate(corpus)))
+    found = sorted(rules.judge(documents(spark, enumerate(texts))).collect())
+    expected = np.column_stack([entropies, lowest, highest])
+    assert np.log2([row[-3:] for row in found]) == pytest.approx(expected)
+    kept = (sizes >= 50) & (lowest <= entropies) & (entropies <= highest)
+    assert [row.kept for row in found] == kept.tolist()
+    assert kept[45:].tolist() == [True] * 4 + [False, False, True]
+
+
 def test_the_order_of_uncommon_words_counts(spark):
     author = Author(6)
     phrases = [f"a{n} b{n} c{n} d{n}" for n in range(1500)]
@@ -148,7 +200,7 @@ def test_texts_that_share_a_band_are_copies_only_if_they_are_alike(spark, monkey
     monkeypatch.setattr(copies, "_bands", lambda texts: pa.array([[0]] * len(texts)))
     one, other = Author(4).prose(100), Author(5).prose(100)
     rows = [(0, one, "en"), (1, other, "en"), (2, one, "de"), (3, one, "de"), (4, f"{one} x", "de")]
-    marked = copies.mark_originals(copies.distinct_texts(documents(spark, rows)))
+    marked = copies.mark_originals(documents(spark, rows).withColumn("key", copies.text_key("lang")))
     assert sorted(row.lang for row in marked.collect() if row.original) == ["de", "en", "en"]
 
 
