@@ -1,6 +1,8 @@
 """Reading HTML, however broken, into a tree of block elements with runs of text as leaves."""
 
+import re
 from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -27,6 +29,9 @@ _ENDS = {
     **dict.fromkeys(_CELLS, (_CELLS, {"tr", "table"})),
     "tr": ({"tr"}, {"table"}),
 }
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert numbers of thousands of digits, and none is a character anyway.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(eq=False, slots=True)
@@ -44,16 +49,42 @@ class Node:
     links: int = 0
 
 
-class BlockParser(HTMLParser):
-    """Builds ``nodes`` in page order, the body first. Only runs have their counts filled in.
+def path_of(node: Node | None) -> Iterator[Node]:
+    """A node and its ancestors, up to the body."""
+    while node:
+        yield node
+        node = node.parent
 
-    ``unwanted`` says of an inline element's name and attributes whether to skip what it holds.
-    """
 
-    def __init__(self, unwanted) -> None:
+def subtree(top: Node, skip: Callable[[Node], bool]) -> Iterator[Node]:
+    """A node and all below it in page order, without the branches that ``skip`` names."""
+    waiting = [top]
+    while waiting:
+        if not skip(node := waiting.pop()):
+            yield node
+            waiting += reversed(node.children)
+
+
+def holders_of(members: Iterable[Node]) -> set[Node]:
+    """Some nodes and their ancestors."""
+    holders = set()
+    for node in members:
+        while node and node not in holders:
+            holders.add(node)
+            node = node.parent
+    return holders
+
+
+def is_hidden(attributes: dict[str, str]) -> bool:
+    """Whether an element's attributes keep it from being shown or read out."""
+    unseen = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+    return bool(unseen) or attributes.get("aria-hidden") == "true"
+
+
+class _BlockParser(HTMLParser):
+    def __init__(self) -> None:
         super().__init__()
         self.nodes = [Node("body")]
-        self._unwanted = unwanted
         # Each open element: its name, the block that its text belongs to, and whether it is read.
         self._open: list[tuple[str, Node, bool]] = [("body", self.nodes[0], True)]
         self._depths: Counter[str] = Counter()
@@ -102,7 +133,7 @@ class BlockParser(HTMLParser):
             self._run.tags += 1
             self._end_run()
         elif tag in INLINE or (tag in VOID and tag != "hr"):
-            read = not (attributes and self._unwanted(tag, attributes))
+            read = not (attributes and is_hidden(attributes))
             self._run.tags += 1
             if tag == "a" and "href" not in attributes and read:
                 return
@@ -134,3 +165,11 @@ class BlockParser(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_run()
+
+
+def parse_blocks(html: str) -> list[Node]:
+    """A page's nodes in page order, the body first. Only runs have their counts filled in."""
+    parser = _BlockParser()
+    parser.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
+    parser.close()
+    return parser.nodes

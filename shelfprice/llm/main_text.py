@@ -5,182 +5,34 @@ node whose children's densities have the greatest sum is the heart of the articl
 density on its path to the body is the threshold that further parts must reach. See Sun et al.,
 "DOM Based Content Extraction via Text Density" (SIGIR 2011).
 
-Density cannot tell a long comment or notice from an article, so what the markup itself declares
-as such is set aside first.
+Density alone cannot tell a long comment from an article, so the markup has a say in two ways. It
+weighs the density sums when the heart is chosen. After that, text that is marked as furniture counts
+as link text, and the threshold removes it. No name ever removes the heart or its ancestors.
 """
 
 import math
-import re
-from collections.abc import Iterator
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfprice.llm import markup
 from shelfprice.llm.documents import text_or_empty
-from shelfprice.llm.html_blocks import HEADINGS, RUN, BlockParser, Node
+from shelfprice.llm.html_blocks import HEADINGS, RUN, Node, holders_of, parse_blocks, path_of, subtree
 from shelfprice.llm.tasks import batch_function
 
-# Element names, ARIA roles and words of a class or id that mark the furniture around an article.
-FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
-FURNITURE_ROLES = set(
-    """alert alertdialog banner complementary contentinfo dialog form menu menubar navigation
-    search""".split()
-)
-FURNITURE_WORDS = set(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
-    comments consent cookie cookies disqus footer gdpr header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sharing sidebar
-    social sponsor sponsored subscribe toolbar""".split()
-)
-# Headings that announce furniture, in English, German, French and Spanish.
-FURNITURE_HEADING = re.compile(
-    r"[\W\d]*((reader )?comments?|responses|leave a (comment|reply)|advertisement"
-    r"|related (articles|posts|stories)|kommentare|anzeige|commentaires|publicité"
-    r"|comentarios|publicidad)[\W\d]*",
-    re.IGNORECASE,
-)
-_ARTICLE_WORDS = {"article", "content", "entry", "post", "story"}
 _PROSE_TAGS = {RUN, "p", "blockquote", "pre"} | HEADINGS
 _ARTICLE_TAGS = _PROSE_TAGS | {"ul", "ol", "dl", "table", "figure", "hgroup"}
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# A name such as "has-sidebar" describes the surroundings and not the element.
-_MODIFIER = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Python refuses to convert numbers of thousands of digits, and none is a character anyway.
-_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-# The share of the greatest density sum that another part needs to count as article text.
-_RIVAL_SHARE = 0.3
-# A headline with less text than this beside it may be a site's name and motto.
+# Less text than this may be a notice or a motto.
 _SHORTEST_STORY = 200
-
-
-def _name_words(attributes: dict[str, str]) -> set[str]:
-    names = _MODIFIER.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    return set(map(str.lower, _NAME_WORD.findall(names)))
-
-
-def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
-    if tag in FURNITURE_TAGS or not attributes:
-        return tag in FURNITURE_TAGS
-    return (
-        "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or attributes.get("role", "").lower() in FURNITURE_ROLES
-        or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-        or (tag not in HEADINGS and not FURNITURE_WORDS.isdisjoint(_name_words(attributes)))
-    )
-
-
-def _is_main(node: Node) -> bool:
-    return "main" in (node.tag, node.attributes.get("role"))
-
-
-def _is_article(node: Node) -> bool:
-    return node.tag == "article" or node.attributes.get("itemprop") == "articleBody"
-
-
-def _announces_furniture(node: Node) -> bool:
-    heading = node.children[0] if node.children else node
-    return (
-        heading.tag in HEADINGS - {"h1"}
-        and heading.chars < 40
-        and bool(FURNITURE_HEADING.fullmatch("".join(run.text for run in heading.children)))
-    )
-
-
-def _is_link_list(node: Node) -> bool:
-    return node.tag not in _PROSE_TAGS and node.links > 1 and node.link_chars > 0.7 * node.chars
-
-
-def _is_story(node: Node) -> bool:
-    prose = sum(child.chars for child in node.children if child.tag in ("p", RUN))
-    return prose >= _SHORTEST_STORY and any(child.tag == "h1" for child in node.children)
-
-
-def _is_plain_prose(node: Node) -> bool:
-    plain = all(child.tag in _ARTICLE_TAGS and not _is_link_list(child) for child in node.children)
-    return plain and any(child.tag == "p" for child in node.children)
-
-
-def _is_running_text(node: Node) -> bool:
-    """Whether paragraphs follow one another, where comments would each have a wrapper."""
-    prose = sum(child.chars for child in node.children if child.tag in _PROSE_TAGS | {"section"})
-    return prose >= _SHORTEST_STORY and 2 * prose > node.chars
-
-
-def _path(node: Node | None) -> Iterator[Node]:
-    """A node and its ancestors, up to the body."""
-    while node:
-        yield node
-        node = node.parent
-
-
-def _subtree(top: Node, skip=lambda node: False) -> Iterator[Node]:
-    """A node and all below it in page order, without the branches that ``skip`` names."""
-    waiting = [top]
-    while waiting:
-        if not skip(node := waiting.pop()):
-            yield node
-            waiting += reversed(node.children)
-
-
-def _add_up(nodes: list[Node]) -> None:
-    for node in reversed(nodes):
-        if node.tag != RUN:
-            node.chars = node.link_chars = node.tags = node.links = 0
-            for child in node.children:
-                node.chars += child.chars
-                node.link_chars += child.link_chars
-                node.links += child.links
-                node.tags += child.tags + (child.tag != RUN)
-
-
-def _holders(nodes: list[Node], test) -> set[Node]:
-    """The nodes that pass the test or have a descendant that does."""
-    holders = set()
-    for node in reversed(nodes):
-        if node in holders or test(node):
-            holders.update((node, node.parent))
-    return holders
-
-
-def _without_furniture(nodes: list[Node]) -> list[Node]:
-    """Cut the furniture out of the tree.
-
-    A wrapper around the article is spared whatever it is called, as is the headline in an
-    article's own header. An article within the article is, by the HTML standard, a comment on it.
-    """
-    body = nodes[0]
-    hold_main = _holders(nodes, _is_main)
-    hold_headline = _holders(nodes, lambda node: node.tag == "h1")
-    hold_paragraph = _holders(nodes, lambda node: node.tag == "p")
-    unmarked = not (hold_main or hold_headline or any(map(_is_article, nodes)))
-    in_article, in_main = set(), set()
-
-    def stays(node: Node) -> bool:
-        if node in hold_main:
-            return True
-        if node.tag == "article" and node.parent in in_article and node not in hold_headline:
-            return False
-        if not _is_furniture(node.tag, node.attributes):
-            return node in hold_headline or not _announces_furniture(node)
-        words = _name_words(node.attributes) | {node.tag}
-        if "header" in words and (node.parent in in_main or words & _ARTICLE_WORDS):
-            node.children = [c for c in node.children if c.tag in HEADINGS or c in hold_headline]
-            return True
-        most_prose = 2 * (node.chars - node.link_chars) > body.chars - body.link_chars
-        if node in hold_headline:
-            return node in hold_paragraph and (most_prose or _is_article(node))
-        return unmarked and most_prose and node in hold_paragraph and node.tag == "form"
-
-    for node in nodes:
-        if node.parent in in_article or (_is_article(node) and node in hold_headline):
-            in_article.add(node)
-        if node.parent in in_main or _is_main(node) or _is_article(node):
-            in_main.add(node)
-        node.children = [child for child in node.children if stays(child)]
-    return list(_subtree(body))
+# The share of the heart's density sum that another part needs to count as article text.
+_RIVAL_SHARE = 0.3
+# Weights of a density sum: for a headline with several blocks or with one, and for a short text or a
+# layout wrapper.
+STORY, LEAD, SCRAP = 20, 2, 0.02
+# Further weights, for each element on the way to it whose name may, or does, speak of furniture.
+DOUBTED, SUSPECTED = 0.5, 0.02
 
 
 def composite_density(node: Node, page_link_share: float) -> float:
@@ -194,131 +46,149 @@ def composite_density(node: Node, page_link_share: float) -> float:
     return node.chars / tags * math.log(max(plainness, 1), base)
 
 
-def _unwrapped(node: Node, sums: dict[Node, float], hold_headline: set[Node]) -> Node:
-    """Step into the part of a layout wrapper that is the article.
-
-    Around a short article, the small blocks of a layout can together outweigh its paragraphs.
-    """
-    while True:
-        parts = [child for child in node.children if child.tag not in _ARTICLE_TAGS]
-        if sum(part.chars for part in parts) <= (1 - _RIVAL_SHARE) * node.chars:
-            return node
-        headed = [
-            part
-            for part in parts
-            if part in hold_headline and any(child.tag == "p" for child in part.children)
-        ]
-        best = max(headed or parts, key=sums.get)
-        if not headed and sums[best] < 2 * _RIVAL_SHARE * sums[node]:
-            return node
-        node = best
-
-
-def _anchor(nodes: list[Node], sums: dict[Node, float], hold_headline: set[Node]) -> Node:
-    """The densest subtree where the markup points, widened to the article element around it.
-
-    An article that the page declares goes before denser text outside it, unless it is a mere
-    teaser: far smaller, and without the headline. So does a headline with a story right below it.
-    """
-    declared: dict[Node, Node] = {}
-    for node in nodes:
-        if _is_article(node) or _is_main(node):
-            declared[node] = node
-        elif node.parent in declared:
-            declared[node] = declared[node.parent]
-    enough = _RIVAL_SHARE * max(sums.values())
-    headed = [n for n in declared if sums[n] and declared[n] in hold_headline]
-    candidates = (
-        [node for node in headed if _is_article(declared[node])]
-        or headed
-        or list(filter(_is_story, nodes))
-        or [node for node in declared if sums[node] >= enough]
-        or nodes
-    )
-    best = _unwrapped(max(candidates, key=sums.get), sums, hold_headline)
-    return declared[best] if best in declared and _is_article(declared[best]) else best
-
+def _is_link_list(node: Node) -> bool:
+    return node.tag not in _PROSE_TAGS and node.links > 1 and node.link_chars > 0.7 * node.chars
 
-def _heart(anchor: Node, sums: dict[Node, float], hold_headline: set[Node]) -> Node:
-    """The subtree with the greatest density sum, also where it lies outside the declared article.
 
-    The anchor stands against what is outside the page's main element. If it is more than a lead,
-    it also stands against a row of wrapped blocks, which is what nameless comments look like.
-    """
-    densest = max(sums, key=sums.get)
-    if not _is_article(anchor) or anchor in _path(densest):
-        return anchor
-    densest = _unwrapped(densest, sums, hold_headline)
-    around = set(_path(densest))
-    if anchor in around or any(_is_main(node) and node not in around for node in _path(anchor)):
-        return anchor
-    blocks = _subtree(anchor, lambda node: node.tag in HEADINGS)
-    mere_lead = sum(node.tag == RUN for node in blocks) <= 1
-    apart = densest.chars >= _SHORTEST_STORY and densest not in _path(anchor)
-    return densest if _is_running_text(densest) or (mere_lead and apart) else anchor
-
-
-def _article_nodes(nodes: list[Node], page_link_share: float) -> list[Node]:
-    """All of the heart and of those siblings of its path that continue it, in page order."""
-    densities = {node: composite_density(node, page_link_share) for node in nodes}
-    sums = {node: sum(densities[child] for child in node.children) for node in nodes}
-    hold_headline = _holders(nodes, lambda node: node.tag == "h1")
-    anchor = _anchor(nodes, sums, hold_headline)
-    heart, hold_anchor = _heart(anchor, sums, hold_headline), set(_path(anchor))
-    threshold = min(densities[node] for node in _path(heart))
-
-    def continues(sibling: Node, step: Node) -> bool:
-        at_top = step.parent is nodes[0]
+def _is_linking(node: Node) -> bool:
+    is_box = node.tag in ("div", "section")
+    return (is_box and node.link_chars > _RIVAL_SHARE * node.chars) or _is_link_list(node)
+
+
+def _unwrapped(node: Node) -> Node:
+    while len(node.children) == 1 and node.children[0].tag not in _ARTICLE_TAGS:
+        node = node.children[0]
+    return node
+
+
+class Page:
+    """A page's nodes with their ``densities``, their density ``sums`` and the ``heart`` among them."""
+
+    def __init__(self, html: str) -> None:
+        self.nodes = parse_blocks(html)
+        self._body = self.nodes[0]
+        self._measure(as_links=set())
+        self._hold_article = holders_of(filter(markup.is_article, self.nodes))
+        self._declared, self._titles = markup.declared_furniture(self.nodes)
+        headings = [n for n in subtree(self._body, self._declared.__contains__) if n.tag in HEADINGS]
+        top_rank = min((heading.tag for heading in headings if heading.chars), default=None)
+        self._hold_headline = holders_of(heading for heading in headings if heading.tag == top_rank)
+        doubts = {node: self._doubt(node) for node in self.nodes}
+        self._furniture = {node for node, doubt in doubts.items() if doubt < 1}
+        for node in self.nodes[1:]:
+            doubts[node] *= doubts[node.parent]
+        self.heart = max(self.nodes, key=lambda node: self._score(node, doubts[node]))
+
+    def _measure(self, as_links: set[Node]) -> None:
+        for node in reversed(self.nodes):
+            if node.tag != RUN:
+                node.chars = node.link_chars = node.tags = node.links = 0
+                for child in node.children:
+                    node.chars += child.chars
+                    node.link_chars += child.link_chars
+                    node.links += child.links
+                    node.tags += child.tags + (child.tag != RUN)
+            if node in as_links:
+                node.link_chars, node.links = node.chars, node.tags
+        link_share = self._body.link_chars / max(self._body.chars, 1)
+        self.densities = {node: composite_density(node, link_share) for node in self.nodes}
+        self.sums = {node: sum(map(self.densities.get, node.children)) for node in self.nodes}
+
+    def _doubt(self, node: Node) -> float:
+        if node in self._declared:
+            return 0
+        if node in self._titles or not markup.is_named_as_furniture(node):
+            return 1
+        plain, all_plain = (each.chars - each.link_chars for each in (node, self._body))
+        headed = node in self._hold_headline and 2 * plain > all_plain
+        return DOUBTED if headed or markup.is_named_as_article(node) else SUSPECTED
+
+    def _blocks(self, node: Node) -> int:
+        """The text blocks of an article, or those right below any other node, without headings."""
+        if not markup.is_article(node):
+            return sum(c.tag not in HEADINGS for c in self._prose(node))
+        below = subtree(node, lambda n: n.tag in HEADINGS or (n in self._furniture and n is not node))
+        return sum(bool(each.text) for each in below)
+
+    def _prose(self, node: Node) -> list[Node]:
+        prose = (c for c in node.children if c.tag in _PROSE_TAGS or c.tag == "section")
+        return [child for child in prose if child.chars and child not in self._furniture]
+
+    def _is_running_text(self, node: Node) -> bool:
+        """Whether paragraphs follow one another, where comments would each have a wrapper."""
+        prose = sum(child.chars for child in self._prose(node))
+        rest = sum(child.chars for child in node.children if child not in self._furniture) - prose
+        return prose >= max(_SHORTEST_STORY, rest)
+
+    def _score(self, node: Node, trust: float) -> float:
+        if not (trust and self.sums[node]):
+            return 0.0
+        kept = [child for child in node.children if child not in self._furniture]
+        heads = [child for child in kept if child in self._hold_headline]
+        headed = any(child.tag in _ARTICLE_TAGS or child in self._titles for child in heads)
+        if (headed or markup.is_article(node)) and (blocks := self._blocks(node)):
+            weight = STORY if blocks > 1 else LEAD
+        elif self._is_running_text(node):
+            weight = 1
+        else:
+            is_layout = heads or len(kept) < len(node.children) or any(map(_is_link_list, kept))
+            weight = SCRAP if is_layout or node.chars - node.link_chars < _SHORTEST_STORY else 1
+        if trust <= SUSPECTED and weight == SCRAP:
+            return 0.0
+        return trust * weight * sum(map(self.densities.get, kept))
+
+    def _continues(self, sibling: Node, step: Node, later: bool, threshold: float) -> bool:
+        """Whether a sibling of a step on the heart's path, outside any article element, belongs to it."""
+        at_top, dense = step.parent is self._body, self.densities[sibling] >= threshold
+        weighty = dense and self.sums[_unwrapped(sibling)] >= _RIVAL_SHARE * self.sums[self.heart]
+        if article := self._article:
+            if not (later and weighty) or sibling in self._hold_article:
+                return False
+            fits = self._is_running_text(_unwrapped(sibling)) and markup.may_continue(sibling, step)
+            return fits or (self._blocks(article) <= 1 and sibling.chars >= _SHORTEST_STORY)
         if sibling.tag in _ARTICLE_TAGS:
             return not at_top or sibling.tag == "h1" or step.tag in _ARTICLE_TAGS
-        if sibling in hold_headline and step not in hold_headline and not at_top:
-            return densities[sibling] >= threshold or not sibling.links
-        style = step.attributes.get("class")
-        alike = (sibling.tag, sibling.attributes.get("class")) == (step.tag, style)
-        if alike and (style or step.tag in ("section", "li")) and step not in hold_headline:
-            return densities[sibling] >= threshold or not (at_top or sibling.links)
-        weighty = sums[sibling] >= _RIVAL_SHARE * sums[heart] and densities[sibling] >= threshold
-        return weighty and not at_top and _is_plain_prose(sibling)
-
-    def is_insert(node: Node) -> bool:
-        linking = node.tag in ("div", "section") and node.link_chars > _RIVAL_SHARE * node.chars
-        return _is_link_list(node) or (linking and densities[node] < threshold)
-
-    def is_body(sibling: Node) -> bool:
-        inner = _unwrapped(sibling, sums, hold_headline)
-        weighty = sums[inner] >= _RIVAL_SHARE * sums[heart] and densities[sibling] >= threshold
-        return weighty and _is_running_text(inner) and inner.tag != "article"
-
-    def joined(siblings: list[Node], step: Node) -> list[Node]:
-        found = [node for node in siblings if node in hold_anchor or continues(node, step)]
-        return [anchor if node in hold_anchor else node for node in found]
-
-    parts, left_article = [heart], False
-    for step in _path(heart):
-        if step.parent is None or (_is_main(step) and step in hold_anchor):
-            break
-        left_article |= _is_article(step) and step in hold_anchor
-        siblings = step.parent.children
-        at = siblings.index(step)
-        if left_article:
-            before, after = [], list(filter(is_body, siblings[at + 1 :]))
-        else:
-            before, after = joined(siblings[:at], step), joined(siblings[at + 1 :], step)
-        parts = before + parts + after
-    return [node for part in parts for node in _subtree(part, is_insert)]
+        if sibling in self._hold_headline and step not in self._hold_headline and not later:
+            declared = sibling in self._hold_article or sibling in self._titles
+            return declared or (not at_top and (dense or not sibling.links))
+        if markup.are_alike(sibling, step) and step not in self._hold_headline:
+            return dense or not (at_top or sibling.links)
+        plain = all(c.tag in _ARTICLE_TAGS and not _is_link_list(c) for c in sibling.children)
+        paragraphs = plain and any(child.tag == "p" for child in sibling.children)
+        return weighty and paragraphs and not at_top and markup.may_continue(sibling, step)
+
+    @cached_property
+    def _article(self) -> Node | None:
+        """The article element that the heart lies in."""
+        return next(filter(markup.is_article, path_of(self.heart)), None)
+
+    def text(self) -> str:
+        """The heart and the siblings of its path that continue it, less what misses the threshold."""
+        self._furniture -= set(path_of(self.heart))
+        inserts = self._furniture.union(filter(_is_linking, self.nodes))
+        self._measure(as_links=self._furniture)
+        threshold = min(self.densities[node] for node in path_of(self.heart))
+
+        def is_insert(node: Node) -> bool:
+            return node in inserts and (self.densities[node] < threshold or not self.densities[node])
+
+        parts = [self._article or self.heart]
+        for step in path_of(parts[0]):
+            if step.parent is None or markup.is_main(step):
+                break
+            siblings, inside = step.parent.children, markup.is_article(step.parent)
+            at = siblings.index(step)
+            before, after = (
+                [node for node in side if inside or self._continues(node, step, later, threshold)]
+                for later, side in enumerate((siblings[:at], siblings[at + 1 :]))
+            )
+            parts = before + parts + after
+        return " ".join(node.text for part in parts for node in subtree(part, is_insert) if node.text)
 
 
 def main_text(html: str) -> str:
     """The article of one page, as its blocks joined by single spaces."""
-    parser = BlockParser(_is_furniture)
-    parser.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
-    parser.close()
-    body = parser.nodes[0]
-    _add_up(parser.nodes)
-    page_link_share = body.link_chars / max(body.chars, 1)
-    nodes = _without_furniture(parser.nodes)
-    _add_up(nodes)
-    return " ".join(node.text for node in _article_nodes(nodes, page_link_share) if node.text)
+    return Page(html).text()
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

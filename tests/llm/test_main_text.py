@@ -1,16 +1,20 @@
 """Article extraction from pages that are made up for the tests."""
 
+import html as markup
 import math
+import random
+import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfprice.llm.html_blocks import Node
-from shelfprice.llm.main_text import composite_density, extract_main_text, main_text
+from shelfprice.llm.html_blocks import RUN, Node
+from shelfprice.llm.main_text import Page, composite_density, extract_main_text, main_text
+from shelfprice.llm.queries import page_articles
 from tests.chains import table
 from tests.llm.corpora import Author
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, open_folder
 
 ONE, TWO, OTHER, RANT = (Author(seed).prose(size) for seed, size in enumerate([60, 45, 12, 300]))
 LINKS = "<ul>" + "<li><a href='/x'>Elsewhere on the site</a></li>" * 6 + "</ul>"
@@ -75,6 +79,100 @@ def test_a_short_article_is_not_lost_among_nameless_notices():
     assert main_text(html) == "Title All is well."
 
 
+@pytest.mark.parametrize("rank", "12")
+@pytest.mark.parametrize(
+    "wrapping",
+    [
+        '<article class="post tag-cookies">{}{}</article>',
+        '<article class="post category-social">{}{}</article>',
+        '<article class="social">{}{}</article>',
+        '<div class="content-sidebar-wrap"><div>{}{}</div></div>',
+        '<div class="sidebar-layout"><article>{}{}</article></div>',
+        "<form><article>{}{}</article></form>",
+        "<form><div>{}{}</div></form>",
+        '<article>{}<div class="article-body js-share-selection">{}</div></article>',
+        '<article>{}<div class="share-selection">{}</div></article>',
+    ],
+)
+def test_no_name_removes_the_densest_part_or_its_ancestors(wrapping, rank):
+    story = wrapping.format(f"<h{rank}>Title</h{rank}>", f"<p>{ONE}</p><p>{TWO}</p>")
+    assert main_text(f"<div>{LINKS}</div>{story}<div>{OTHER}</div>") == f"Title {ONE} {TWO}"
+
+
+def test_inline_elements_are_read_whatever_their_names():
+    inline = '<a class="related-link" href=/>see</a> <span class="hljs-comment">this</span>'
+    assert main_text(f"<article><p>{ONE} {inline}</article>") == f"{ONE} see this"
+
+
+@pytest.mark.parametrize("name", ["legal", "discussion", "smallprint"])
+@pytest.mark.parametrize("page", ["<article>{}</article>{}", "<div><div>{}</div>{}</div>"])
+def test_a_long_block_with_a_name_of_its_own_does_not_continue_a_whole_article(page, name):
+    html = page.format(STORY, f"<div class={name}><p>{RANT}<p>{RANT}</div>")
+    assert main_text(html) == f"Title {ONE} Yes. {TWO}"
+
+
+def test_furniture_beside_an_empty_article_gives_no_text():
+    assert main_text(f"<div class=ad>{OTHER}</div><article></article><footer>{RANT}</footer>") == ""
+
+
+def test_without_telling_tags_only_density_finds_the_article(monkeypatch):
+    teasers = f"<p>{OTHER} <a href=/>More</a></p>" * 5
+    html = f"<div>{teasers}</div><div><p>{ONE}<p>{RANT}</div><div>{teasers}</div>"
+    assert main_text(html) == f"{ONE} {RANT}"
+    monkeypatch.setattr("shelfprice.llm.main_text.composite_density", lambda *_: 1.0)
+    assert main_text(html) != f"{ONE} {RANT}"
+
+
+def test_of_equally_dense_subtrees_the_first_wins():
+    boxes = (f"<div><div><div><p>{text}</div></div></div>" for text in (ONE, ONE.upper()))
+    assert main_text("".join(boxes)) == ONE
+
+
+def random_tree(draw: random.Random, depth: int) -> list | tuple:
+    """A division as the list of its parts, or a paragraph as its plain and linked characters."""
+    if not depth or draw.random() < 0.4:
+        return draw.randint(200, 900), [draw.randint(1, 40) for _ in range(draw.randrange(4))]
+    return [random_tree(draw, depth - 1) for _ in range(draw.randint(1, 4))]
+
+
+def spelled(tree: list | tuple) -> str:
+    if isinstance(tree, list):
+        return f"<div>{''.join(map(spelled, tree))}</div>"
+    return f"<p>{'x' * tree[0]}" + "".join(f"<a href=/>{'y' * n}</a>" for n in tree[1]) + "</p>"
+
+
+def plain_counts(tree: list | tuple) -> tuple:
+    """Characters, linked characters, tags and links."""
+    if isinstance(tree, tuple):
+        return tree[0] + sum(tree[1]), sum(tree[1]), len(tree[1]), len(tree[1])
+    chars, linked, tags, links = map(sum, zip(*map(plain_counts, tree)))
+    return chars, linked, tags + len(tree), links
+
+
+def plain_sums(tree: list | tuple, share: float) -> list[float]:
+    """The density sum of each element, in page order."""
+
+    def density(part: list | tuple) -> float:
+        chars, linked, tags, links = plain_counts(part)
+        base = math.log(max(chars * linked / (chars - linked) + share * chars, 1) + math.e)
+        tags = tags or 1
+        return chars / tags * math.log(chars / (linked or 1) * tags / (links or 1), base)
+
+    if isinstance(tree, tuple):
+        return [density(tree)]
+    return [sum(map(density, tree)), *(value for part in tree for value in plain_sums(part, share))]
+
+
+def test_the_greatest_density_sum_of_a_plain_recursion_is_the_heart():
+    for draw in map(random.Random, range(200)):
+        body = [random_tree(draw, 3) for _ in range(3)]
+        chars, linked, _, _ = plain_counts(body)
+        page, expected = Page("".join(map(spelled, body))), plain_sums(body, linked / chars)
+        elements = [node for node in page.nodes if node.tag != RUN]
+        assert [page.sums[node] for node in elements] == pytest.approx(expected)
+        assert expected[elements.index(page.heart)] == pytest.approx(max(expected))
+
+
 def test_references_are_decoded_once_and_inline_markup_adds_no_space():
     html = "<article><p>a<b>b</b> &amp;lt; &#233;&#x1F34E;\n\t <a href=/>c</a></p>d<hr>e</article>"
     assert main_text(html) == "ab &lt; é\U0001f34e c d e"
@@ -109,3 +207,11 @@ def test_every_page_gives_one_row(spark):
         extract_main_text(pages), [(n, url, text, len(text)) for n, url, _, text in cases]
     )
     assert extract_main_text(table(spark, columns, [])).collect() == []
+
+
+def test_sample_gives_the_text_of_each_article_element(spark, folders):
+    pages = open_folder(folders["sample"]).sql("SELECT page_id, html FROM pages").fetchall()
+    articles = {page_id: re.search("(?s)<article>.*</article>", html)[0] for page_id, html in pages}
+    texts = {n: markup.unescape(re.sub("<[^>]*>", " ", html)) for n, html in articles.items()}
+    found = page_articles(spark, folders["sample"]).select("page_id", "text")
+    assert_same_rows(found, [(page_id, " ".join(text.split())) for page_id, text in texts.items()])
