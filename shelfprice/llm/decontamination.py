@@ -3,9 +3,11 @@
 Texts become templates in which those three are typed placeholders. Windows of a document's
 template are hash-joined with windows of the benchmark's. Matches at the same offset form an
 alignment, which counts if it fills the placeholders consistently: where the question says "Ada"
-twice, the document must not say "Ben" and then "Cleo". It is all Spark expressions.
+twice, the document must not say "Ben" and then "Cleo". Numbers are free, as two may be equal by
+chance. A name or number of several words fills one slot. It is all Spark expressions.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,13 +38,24 @@ UNIT_WORDS = """
     cent dollar euro yen usd eur gbp percent degree kb mb gb tb watt volt joule calorie
 """.split()
 
+# English words that open a sentence, and are no part of a name that follows them.
+OPENING_WORDS = """
+    After And Are As At Because Before But By Can Did Do Does For From Has Help If In Is Let Now On
+    Since So Suppose The Then To Today Was When While Will With Yesterday
+""".split()
+
 _CURRENCIES = "$€£¥"
 # Kana and ideographs are written without spaces, so each is a token.
 _UNSPACED = r"\u3040-\u9fff"
+_LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
+_CAPITAL = r"\p{Lu}\p{Ll}"
+# A word of a name takes along the space or hyphen before the next, so two spaces mark the joint.
 _TOKEN = (
-    rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|\p{{N}}++(?:[.,]\p{{N}}++){{0,8}}|[{_UNSPACED}]"
+    rf"(?={_CAPITAL})(?!(?:{'|'.join(OPENING_WORDS)}) ){_LETTER}++[ -](?={_CAPITAL})"
+    rf"|{_LETTER}++|\p{{N}}++(?:[.,]\p{{N}}++){{0,8}}|[{_UNSPACED}]"
     rf"|[{_CURRENCIES}](?=\p{{N}})|[%°{_CURRENCIES}](?<=\p{{N}}.)"
 )
+_JOINT, _BOND = "  ", "_"
 
 
 @dataclass(frozen=True)
@@ -66,24 +79,37 @@ def _templates(texts: DataFrame, *keys: str) -> DataFrame:
 
     One reading has all placeholders, and one none. Names are known by their capital, which a copy
     may have lost or gained, so a third has all placeholders but those for names. Readings that
-    come out the same are given once.
+    come out the same are given once. The words that fill one slot are bound into one token.
     """
-    spaced = F.concat(F.lit(" "), F.array_join(F.regexp_extract_all("text", F.lit(_TOKEN), 0), " "))
-    numbers = rf" (?:\p{{N}}\S*+|(?i:{_any_of(NUMBER_WORDS)})(?!\S))"
-    units = rf"{NUMBER} (?:(?i:{_any_of(UNIT_WORDS)}s?)|[%°{_CURRENCIES}])(?!\S)"
-    typed = F.regexp_replace("spaced", numbers, f" {NUMBER}")
-    typed = F.regexp_replace(typed, units, f"{NUMBER} {UNIT}")
-    typed = F.regexp_replace(typed, f"[{_CURRENCIES}]", UNIT)
-    named = F.regexp_replace("typed", r" \p{Lu}\p{Ll}\S*+", f" {NAME}")
 
-    def tokens(text: Column | str) -> Column:
-        return F.split(F.ltrim(F.lower(text)), " ")
+    def rejoined(text: str, by: str) -> Column:
+        return F.replace(text, F.lit(_JOINT), F.lit(by))
 
-    readings = F.array_distinct(F.array(tokens(named), F.col("words"), tokens("typed")))
+    def reading(words: Column, template: Column) -> Column:
+        return F.struct(words.alias("words"), template.alias("template"))
+
+    spaced = F.concat(F.lit(" "), F.array_join(F.regexp_extract_all("text", F.lit(_TOKEN), 0), " "))
+    spaced = F.replace(spaced, F.lit("- "), F.lit(_JOINT))
+    number_word = rf"(?i:{_any_of(NUMBER_WORDS)})(?![^ {_BOND}])"
+    compounds = rf"(?<= )(\p{{N}}\S*+|{number_word}) ++(?={number_word})"
+    units = rf"({NUMBER} ++)(?:(?i:{_any_of(UNIT_WORDS)}s?)|[%°{_CURRENCIES}])(?!\S)"
+    bound = F.regexp_replace("spaced", compounds, f"$1{_BOND}")
+    bound = F.when(F.col("spaced").rlike(f" {number_word}"), bound).otherwise(F.col("spaced"))
+    typed = F.regexp_replace("bound", rf" (?:\p{{N}}|{number_word})\S*+", f" {NUMBER}")
+    typed = F.regexp_replace(F.regexp_replace(typed, units, f"$1{UNIT}"), f"[{_CURRENCIES}]", UNIT)
+    named = F.regexp_replace(rejoined("typed", _BOND), rf" {_CAPITAL}\S*+", f" {NAME}")
+    readings = F.array(
+        reading(rejoined("bound", _BOND), named),
+        reading(rejoined("spaced", " "), rejoined("spaced", " ")),
+        reading(rejoined("bound", " "), rejoined("typed", " ")),
+    )
+    tokens = [F.split(F.ltrim(F.lower(name)), " ").alias(name) for name in ("words", "template")]
     return (
         texts.select(*keys, F.explode(F.array(spaced)).alias("spaced"))
-        .select(*keys, tokens("spaced").alias("words"), typed.alias("typed"))
-        .select(*keys, "words", F.explode(readings).alias("template"))
+        .withColumn("bound", bound)
+        .withColumn("typed", typed)
+        .select(*keys, F.inline(F.array_distinct(readings)))
+        .select(*keys, F.inline(F.array(F.struct(*tokens))))
     )
 
 
@@ -162,10 +188,10 @@ def _with_seeds(wanted: DataFrame, policy: LeakPolicy) -> DataFrame:
         .agg(F.max("holders").alias("holders"))
         .groupBy("item", "item_tokens")
         .agg(F.get(commonest_first, needed.cast("int") - 1).alias("most_holders"))
-        .drop("item_tokens")
     )
     seed = F.coalesce(F.col("holders") <= F.col("most_holders"), F.lit(True))
-    return joins.lookup(counted, limits, ["item"]).select(*wanted.columns, seed.alias("seed"))
+    limited = joins.lookup(counted, limits, ["item", "item_tokens"])
+    return limited.select(*wanted.columns, seed.alias("seed"))
 
 
 def _hits(docs: DataFrame, wanted: DataFrame, policy: LeakPolicy) -> DataFrame:
@@ -197,14 +223,27 @@ def matching_windows(docs: DataFrame, benchmark: DataFrame, policy: LeakPolicy)
 
 
 def _consistent(slots: Column) -> Column:
-    """Whether each value of the item got one replacement, and different names stayed different."""
+    """Whether each name and unit of the item got one replacement, and names stayed different.
 
-    def all_differ(among: Column, side: str) -> Column:
-        values = F.transform(among, lambda slot: F.concat(slot["kinds"], slot[side]))
-        return F.size(F.array_distinct(values)) == F.size(among)
+    A name of several words may also go by its first or its last, and a unit by its plural.
+    """
+
+    def replacements(kind: str, known_by: Callable[[Column], Column]) -> Column:
+        def pair(slot: Column) -> Column:
+            return F.array(known_by(slot["item_values"]), known_by(slot["values"]))
+
+        return F.array_distinct(F.transform(F.filter(slots, lambda s: s["kinds"] == kind), pair))
 
-    names = F.filter(slots, lambda slot: slot["kinds"] == NAME)
-    return all_differ(slots, "item_values") & all_differ(names, "values")
+    def all_differ(pairs: Column, side: int) -> Column:
+        return F.size(F.array_distinct(F.transform(pairs, lambda pair: pair[side]))) == F.size(pairs)
+
+    names = F.array(
+        replacements(NAME, lambda name: name),
+        replacements(NAME, lambda name: F.substring_index(name, _BOND, 1)),
+        replacements(NAME, lambda name: F.substring_index(name, _BOND, -1)),
+    )
+    units = replacements(UNIT, lambda unit: F.rtrim(unit, F.lit("s")))
+    return all_differ(units, 0) & F.exists(names, lambda way: all_differ(way, 0) & all_differ(way, 1))
 
 
 def _union(arrays: Column | str) -> Column:
@@ -247,11 +286,14 @@ def find_leaks(
         )
         .withColumn("coverage", F.col("n") / F.col("item_tokens"))
         .where((F.col("n") >= policy.min_tokens) | (F.col("coverage") >= policy.min_share))
+        # Readings that bind different words differ in length. The best covered one speaks for all.
+        .groupBy(*IDENTITY, "item")
+        .agg(F.expr("max(struct(coverage, n = n_verbatim AS unchanged)) AS best"))
     )
     names = benchmark.groupBy(F.xxhash64(text_or_empty()).alias("item"))
     names = names.agg(F.min("item_id").alias("item_id"))
     return joins.lookup(leaks, names, ["item"]).select(
-        *IDENTITY, "item_id", "coverage", F.expr("n > n_verbatim AS reparameterised")
+        *IDENTITY, "item_id", "best.coverage", F.expr("NOT best.unchanged AS reparameterised")
     )
 
 

@@ -1,5 +1,7 @@
 """Finding benchmark items in documents. The questions are made up for the tests."""
 
+import re
+
 import pytest
 
 from shelfprice.llm import decontamination
@@ -84,6 +86,72 @@ def test_a_copy_that_gains_capitals_and_changes_its_numbers_is_found(spark):
     assert_same_rows(found, [(1, 1, 1.0, True), (2, 2, 1.0, True)])
 
 
+def test_long_names_compound_numbers_and_numbers_equal_by_chance_are_found(spark):
+    trip = "{} drives for {} {} and rests for {} hours before {} hands {} parcels to {} at the depot"
+    items = [trip.format("Ada", 2, "hours", 2, "Ada", 7, "Ben"), f"so {FIGURES}", f"{FIGURES} then"]
+    cases = {
+        trip.format("Mary Jane", "twenty-five", "hours", 25, "Mary Jane", "two hundred", "Jo-Ann"): 0,
+        trip.format("Cleo", 3, "hours", 5, "Cleo", 9, "Dan"): 0,
+        trip.format("Mary Jane", 1, "hour", 5, "Mary", "3 million", "Dan"): 0,
+        trip.format("Mary Jane", 3, "hours", 5, "Cleo Lee", 9, "Dan"): None,
+        f"so {FIGURES} then": 1,
+    }
+    benchmark = table(spark, ITEMS, list(enumerate(items)))
+    found = sorted(flag_contaminated(documents(spark, enumerate(cases)), benchmark).collect())
+    assert [row.item_id for row in found] == list(cases.values())
+    # The last text holds two items in full, and the tie goes to the lower one.
+    assert [(row.n_items, row.coverage) for row in found] == [(1, 1)] * 3 + [(0, 0), (2, 1)]
+
+
+def plain_coverage(text: list[tuple], item: list[tuple]) -> int:
+    """How many of an item's (kind, value) tokens a text holds, in slots or word for word."""
+    found = set()
+    for offset in range(-len(item), len(text)):
+        starts = [at for at in range(max(-offset, 0), len(item) - 7) if at + offset + 8 <= len(text)]
+        pairs = {at: list(zip(item[at : at + 8], text[at + offset :])) for at in starts}
+        alike = [at for at in starts if all(own[0] == other[0] for own, other in pairs[at])]
+        names = {(own, other) for at in alike for own, other in pairs[at] if own[0] == "name"}
+        sound = len(names) == len(dict(names)) == len({other for _, other in names})
+        equal = [at for at in alike if all(own == other for own, other in pairs[at])]
+        found |= {at + step for at in (alike if sound else equal) for step in range(8)}
+    return len(found)
+
+
+def plain_is_leak(text: list[tuple], item: list[tuple]) -> bool:
+    """Whether 13 tokens are found in slots, with the names spelled out, or with all spelled out."""
+
+    def reading(tokens: list[tuple], *kinds: str) -> list[tuple]:
+        words = [[(w, w) for w in re.split("[ -]", v)] if k in kinds else [(k, v)] for k, v in tokens]
+        return [token for own in words for token in own]
+
+    # Readings of one length are judged as one alignment.
+    ways = {len(reading(item, *kinds)): kinds for kinds in [("name", "number"), ("name",), ()]}
+    return any(plain_coverage(reading(text, *w), reading(item, *w)) >= 13 for w in ways.values())
+
+
+def test_random_fillings_are_judged_as_by_a_plain_search_with_slots(spark):
+    author = Author(14, "ru")
+    values = {
+        "name": ["Ada", "Ben", "Mary Jane", "Jo-Ann", "Cleo", "Dan Lee"],
+        "number": ["2", "3.5", "ten", "twenty-five", "two hundred"],
+    }
+
+    def filled(tokens: list[tuple]) -> list[tuple]:
+        return [(kind, author.choice(values.get(kind, [value]))) for kind, value in tokens]
+
+    def question() -> list[tuple]:
+        words = zip(author.words(24), [None, "name", None, None, "number", None] * 4)
+        return filled([(slot or word, word) for word, slot in words])
+
+    items = [question() for _ in range(10)]
+    texts = [filled(author.choice(items))[: author.randint(11, 24)] for _ in range(120)]
+    expected = [(n, m) for n in range(120) for m in range(10) if plain_is_leak(texts[n], items[m])]
+    texts, items = ([" ".join(value for _, value in own) for own in side] for side in (texts, items))
+    leaks = find_leaks(documents(spark, enumerate(texts)), table(spark, ITEMS, list(enumerate(items))))
+    assert 10 < len(expected) < 90
+    assert_same_rows(leaks.select("doc_id", "item_id"), expected)
+
+
 def plain_leaks(texts: list[list[str]], items: list[list[str]]) -> list[tuple]:
     leaks = []
     for doc_id, text in enumerate(texts):
