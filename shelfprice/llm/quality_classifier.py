@@ -16,58 +16,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.llm.arrays import binary_array, bytes_of, changes, owners, sigmoid, sums
+from shelfprice.llm.arrays import bytes_of, sigmoid
 from shelfprice.llm.documents import text_or_empty
 from shelfprice.llm.tasks import batch_function, map_batches, settle
-from shelfprice.llm.words import Words
+from shelfprice.llm.text_features import N_FEATURES, Norms, feature_levels
 
-_WORD_BUCKETS = 128
-_SHAPES = 8
-N_FEATURES = 256 + _WORD_BUCKETS + _SHAPES
 _SHARD_ROWS = 4096
 _BATCH_ROWS = 512
 _STEPS, _RATE, _MOMENTUM, _DECAY = 200, 2.0, 0.9, 1e-4
-
-
-def _histograms(values: np.ndarray, offsets: np.ndarray, bins: int) -> np.ndarray:
-    cells = np.bincount(owners(offsets) * bins + values, minlength=(len(offsets) - 1) * bins)
-    return cells.reshape(-1, bins)
-
-
-def _features(texts: pa.Array) -> pa.Array:
-    """The roots of the shares of each byte, hashed word and word shape, in one byte each."""
-    data, offsets = bytes_of(texts)
-    words = Words.of(texts)
-    spellings, places = words.vocabulary, owners(words.offsets) << 32 | words.ids
-    bare = pc.utf8_trim(spellings, ".,;:\"'()")
-    shapes = [
-        words.total(pc.utf8_is_upper(spellings)),
-        words.total(pc.utf8_is_title(spellings)),
-        words.total(pc.utf8_is_numeric(bare)),
-        words.total(pc.invert(pc.utf8_is_alnum(bare))),
-        words.total(pc.less(pc.utf8_length(bare), 2)),
-        words.total(pc.greater(pc.utf8_length(bare), 15)),
-        sums(~changes(places), words.offsets),
-        sums(~changes(np.sort(places)), words.offsets),
-    ]
-    buckets = (words.hashes % _WORD_BUCKETS).view(np.int64)[words.ids]
-    of_words = np.column_stack([_histograms(buckets, words.offsets, _WORD_BUCKETS), *shapes])
-    shares = [
-        _histograms(data, offsets, 256) / np.maximum(np.diff(offsets), 1)[:, None],
-        of_words / np.maximum(words.counts, 1)[:, None],
-    ]
-    levels = np.rint(255 * np.sqrt(np.hstack(shares))).astype(np.uint8)
-    return binary_array(levels.ravel(), N_FEATURES * np.arange(len(texts) + 1))
+# Unlabelled text may hold no noise to learn from, so strangeness counts against a text from the start.
+_STRANGENESS_WEIGHT = -40
 
 
 def describe(docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id`` and ``features``, from its whole text alone, stored for reuse."""
     text = F.make_valid_utf8(text_or_empty())
-    features = batch_function(docs.sparkSession, _features, "binary", 1 << 20)(text)
+    features = batch_function(docs.sparkSession, feature_levels, "binary", 1 << 20)(text)
     return settle(docs.select("doc_id", features.alias("features")), "quality-features")
 
 
@@ -75,10 +42,6 @@ def _levels(features: pa.Array) -> np.ndarray:
     return bytes_of(features)[0].reshape(-1, N_FEATURES)
 
 
-def _inputs(levels: np.ndarray, centre: np.ndarray) -> np.ndarray:
-    return np.column_stack([(levels - centre) / 255, np.ones(len(levels), np.float32)])
-
-
 def risk_gradient(
     weights: np.ndarray, trusted: np.ndarray, unlabelled: np.ndarray, prior: float | None
 ) -> np.ndarray:
@@ -135,9 +98,9 @@ def _best_bin_prior(trusted_above: np.ndarray, others_above: np.ndarray, *sizes:
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A linear model over centred features, and the share of good text that it assumed."""
+    """A linear model over the inputs given by its norms, and the share of good text that it assumed."""
 
-    centre: np.ndarray
+    norms: Norms
     weights: np.ndarray
     prior: float | None
 
@@ -149,7 +112,7 @@ class QualityClassifier:
         """
 
         def score(features: pa.Array) -> pa.Array:
-            terms = _inputs(_levels(features), self.centre) * self.weights
+            terms = self.norms.inputs(_levels(features)) * self.weights
             return pa.array(sigmoid(terms.sum(axis=1, dtype=np.float64)))
 
         scored = batch_function(described.sparkSession, score, "double")("features")
@@ -180,10 +143,10 @@ def fit_quality_classifier(
     nothing can be learned and every score is 0.5.
     """
     levels, n_unlabelled = _sample(trusted, max_trusted), unlabelled.count()
-    weights = np.zeros(N_FEATURES + 1, np.float32)
+    norms, weights = Norms.of(levels), np.zeros(N_FEATURES + 2, np.float32)
     if len(levels) < 2 or not n_unlabelled:
-        return QualityClassifier(weights[:-1], weights, prior)
-    centre = levels.mean(axis=0).astype(np.float32)
+        return QualityClassifier(norms, weights, prior)
+    inputs, weights[N_FEATURES] = norms.inputs, _STRANGENESS_WEIGHT
     shared = unlabelled.sparkSession.sparkContext.broadcast(levels)
     shard = F.pmod(F.xxhash64("features"), F.lit(math.ceil(n_unlabelled / _SHARD_ROWS)))
     members = F.sort_array(F.collect_set("features")).alias("features")
@@ -191,21 +154,21 @@ def fit_quality_classifier(
 
     def improved(start: np.ndarray, rows: slice, prior: float | None) -> np.ndarray:
         def descend(own: np.ndarray) -> np.ndarray:
-            return _descend(start, _inputs(shared.value[rows], centre), _inputs(own, centre), prior)
+            return _descend(start, inputs(shared.value[rows]), inputs(own), prior)
 
         return _average(shards, descend)
 
     # Half of the trusted rows stay out of the ranking, so that the prior is read off fresh scores.
     ranking = weights = improved(weights, slice(0, None, 2), None)
     if prior is None:
-        fresh = _inputs(levels[1::2], centre) @ ranking
+        fresh = inputs(levels[1::2]) @ ranking
         thresholds = np.quantile(fresh, np.arange(200) / 200, method="lower")
 
         def above(scores: np.ndarray) -> np.ndarray:
             return (scores[:, None] >= thresholds).mean(axis=0)
 
-        others = _average(shards, lambda own: above(_inputs(own, centre) @ ranking))
+        others = _average(shards, lambda own: above(inputs(own) @ ranking))
         prior = _best_bin_prior(above(fresh), others, len(fresh), n_unlabelled)
     for _ in range(passes):
         weights = improved(weights, slice(None), prior)
-    return QualityClassifier(centre, weights, prior)
+    return QualityClassifier(norms, weights, prior)

@@ -40,7 +40,33 @@ def test_prior_and_classes_are_learned_without_a_bad_example(spark):
     assert len(scored) == len(rows) and all(0 <= row.score <= 1 for row in scored)
     scores = dict(scored)
     assert np.mean([(scores[n] >= 0.5) == (n < 600) for n in range(200, 1000)]) >= 0.98
-    assert scores[None] == scores[1000] and scores[1001] == scores[1002]
+    assert scores[None] == scores[1000] and scores[1001] == scores[1002] < 0.1
+
+
+def test_noise_ranks_below_prose_and_a_plain_trainer_agrees(spark):
+    author = Author(5)
+    texts = [author.prose(150) for _ in range(300)]
+    texts += [f"{author.prose(100)} {author.prose(1 + n % 3).join(' ' * 60)}" for n in range(100)]
+    # Made up, and of kinds that the unlabelled text lacks: shuffled characters and random letters.
+    noise = ["".join(author.sample(text, len(text))) for text in texts[:20]]
+    noise += ["".join(author.choices("abcdefghijklmnopqrstuvwxyz    ", k=900)) for _ in range(20)]
+    described = describe(documents(spark, enumerate([*texts, *noise, ""])))
+    trusted, unlabelled = described.where("doc_id < 150"), described.where("doc_id < 400")
+    classifier = fit_quality_classifier(trusted, unlabelled, prior=0.75)
+    scores = np.array([score for _, score in sorted(classifier.score(described).collect())])
+    assert scores[400:].max() < 0.1 and scores[:300].min() > 0.5
+
+    levels = [np.frombuffer(features, np.uint8) for _, features in sorted(described.collect())]
+    inputs = classifier.norms.inputs(np.array(levels[:400]))
+    weights, is_trusted = np.zeros(inputs.shape[1]), np.arange(400) < 150
+    for step in range(1500):
+        # Like the library, it begins with the balanced error, which ranks alike for any prior.
+        chances, prior = sigmoid(inputs @ weights), 0.5 if step < 500 else 0.75
+        overfitted = step >= 500 and chances.mean() < prior * chances[:150].mean()
+        negative = 1 / 400 - prior * is_trusted / 150
+        pulls = -negative if overfitted else negative - prior * is_trusted / 150
+        weights -= 5 * (pulls * chances * (1 - chances)) @ inputs
+    assert np.mean((inputs @ weights > 0) == (scores[:400] > 0.5)) >= 0.99
 
 
 def test_without_trusted_documents_every_score_is_one_half(spark):
