@@ -7,6 +7,7 @@ pieces between its two seams. A text that fits into one chunk has no seam and is
 """
 
 import hashlib
+import re
 from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import accumulate, pairwise
@@ -29,8 +30,36 @@ _LOOKAHEAD = 8
 _RETRY_FACTOR = 16
 _PIECES = pa.list_(pa.string())
 
+# The ranges of letters, then of digits, that came after Unicode 16, by whose tables tiktoken splits.
+_AFTER_UNICODE_16 = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD-A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16ED3 16FF2-16FF3 187F8-187FF 18CD6-18CDA
+    18D09-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DFFF 1E6C0-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+    11DE0-11DE9 1246F-1247F 12550-12686 16FF4-16FF6
+"""
+_NEWER = re.compile(
+    re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), f"[{_AFTER_UNICODE_16}]")
+)
+_MAYBE_NEWER = re.compile(r"[^\0-\u0557]")
+_UNASSIGNED = "\uffff"
+
 
-def _scan_chunks(texts: DataFrame, pattern: regex.Pattern, size: int, overlap: int) -> DataFrame:
+class _Splitter:
+    """A split pattern to which the characters that came after Unicode 16 are unassigned."""
+
+    def __init__(self, pattern: str) -> None:
+        self._pattern = regex.compile(pattern)
+
+    def findall(self, text: str) -> list[str]:
+        """The pre-tokens of a text."""
+        if text.isascii() or not (_MAYBE_NEWER.search(text) and _NEWER.search(text)):
+            return self._pattern.findall(text)
+        matches = self._pattern.finditer(_NEWER.sub(_UNASSIGNED, text))
+        return [text[match.start() : match.end()] for match in matches]
+
+
+def _scan_chunks(texts: DataFrame, pattern: _Splitter, size: int, overlap: int) -> DataFrame:
     """Cut texts into chunks and pre-tokenise each by itself.
 
     ``lengths`` are those of the pre-tokens. ``head`` lists the boundaries in the overlap with the
@@ -132,7 +161,7 @@ class Tokenizer:
             raise ValueError("overlap must be positive and at most chunk_chars")
         self._spark, self._chunk_chars, self._overlap = spark, chunk_chars, overlap
         self._vocabulary = spark.sparkContext.broadcast(ByteVocabulary.from_file(ranks_path))
-        self._pattern = regex.compile(pattern)
+        self._pattern = _Splitter(pattern)
 
     def _encode_single_chunks(self, texts: DataFrame, output: _Output) -> DataFrame:
         vocabulary, pattern = self._vocabulary, self._pattern

@@ -6,14 +6,16 @@ import struct
 
 import pyarrow as pa
 import pytest
+import tiktoken
 
-from shelfprice.llm.bpe import SPLIT_PATTERN, Tokenizer
+from shelfprice.llm.bpe import SPLIT_PATTERN, Tokenizer, _Splitter
 from shelfprice.llm.bpe_vocabulary import ByteVocabulary
 from shelfprice.llm.queries import token_digests
 from tests.llm.corpora import Author, documents, with_odd_rows
 from tests.support import assert_same_rows, open_folder
 
 SCRAPS = ["'s", "'re", "'", " ", "   ", "\n", "\xa0", "the", "é", "漢字", "\U0001f34e", "2024", "?!"]
+NEWER_CHARACTERS = "\u088f\ua7ce\U00010940\U000323b0\U00011de0"
 # With digits in threes, a scan that starts inside a number stays out of step to the number's end.
 DIGITS_IN_THREES = r" ?\p{L}+|\p{N}{1,3}| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -35,6 +37,7 @@ def test_stitched_chunks_give_the_ids_of_the_whole_text(
     texts += [
         "x " + "7" * 300 + " y", "a" * 64, " " * 200 + "b", "<|endoftext|>", Author(1).prose(900)
     ]
+    texts += [f"x{newer}'s y 1{newer}" * n for newer in NEWER_CHARACTERS for n in (1, 9)]
     rows = with_odd_rows(texts)
     tokenizer = Tokenizer(spark, ranks_path, pattern, chunk_chars=32, overlap=12)
     encoded = tokenizer.encode(documents(spark, rows))
@@ -42,6 +45,15 @@ def test_stitched_chunks_give_the_ids_of_the_whole_text(
     assert_same_rows(found, [(doc_id, encode(text or ""), text or "") for doc_id, text in rows])
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_of_the_class_that_tiktoken_gives_it(pattern):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    encoding = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    matched = bytes(encoding.encode_ordinary(everything)).decode()
+    assert not set(matched) ^ set(_Splitter(pattern).findall(everything))
+
+
 def test_a_very_long_text_and_an_empty_table(spark, ranks_path, tiktoken_encoder):
     tokenizer, text = Tokenizer(spark, ranks_path), Author(7, "ru").prose(200_000)
     assert tokenizer.encode(
