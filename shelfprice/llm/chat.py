@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfprice.llm.documents import text_or_empty
+from shelfprice.operators.joins import lookup
+from shelfprice.workspace import materialize
 
 OPEN, TEXT, MORE, CLOSE = "<turn>", "<text>", "<more>", "</turn>\n"
 _REST_OF_MARKER = r"(?=\\*(?:turn|text|more|/turn)>)"
 _PAGE = 512
+_SECTION = ["conv_id", "section", "part"]
 
 
 def escape(text: Column) -> Column:
@@ -77,19 +80,37 @@ def _loss_spans(messages: Column) -> Column:
     return F.aggregate(messages, F.struct(F.lit(0).alias("end"), none.alias("spans")), add)["spans"]
 
 
+def _in_parts(placed: DataFrame, most: int) -> DataFrame:
+    """Add a ``part`` that rises along each section and has ``most`` rows at most.
+
+    Only a section whose turn numbers repeat can be longer. Such rows are sorted across tasks.
+    """
+    section, whole = _SECTION[:2], placed.withColumn("part", F.lit(0).cast("long"))
+    crowded = placed.groupBy(*section).count().where(F.col("count") > most).drop("count")
+    if (crowded := materialize(crowded, "crowded-sections")).isEmpty():
+        return whole
+    split = (
+        lookup(placed, crowded, section, "left_semi", nulls_match=True)
+        .withColumn("part", F.monotonically_increasing_id())
+        .orderBy(*section, "turn", "role", "text", "part")
+        .withColumn("part", F.expr(f"monotonically_increasing_id() DIV {most}"))
+    )
+    others = lookup(whole, crowded, section, "left_anti", nulls_match=True)
+    return others.unionByName(materialize(split, "crowded-turns"))
+
+
 def _seams(placed: DataFrame) -> DataFrame:
     """The sections whose first block is ``resumed``, or whose last is ``unfinished``.
 
     Only the first and last role of each section meet here, and no text.
     """
     speaker = F.struct("turn", "role")
-    ends = placed.groupBy("conv_id", "section").agg(
+    ends = placed.groupBy(*_SECTION).agg(
         F.min(speaker)["role"].alias("first"), F.max(speaker)["role"].alias("last")
     )
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("section"))
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("section"), "part")
     return ends.select(
-        "conv_id",
-        "section",
+        *_SECTION,
         (F.lag("last").over(in_order) == F.col("first")).alias("resumed"),
         (F.lead("first").over(in_order) == F.col("last")).alias("unfinished"),
     ).where("resumed OR unfinished")
@@ -100,11 +121,12 @@ def format_conversations(
 ) -> DataFrame:
     """Write rows of (conv_id, turn, role, text) as training text with a loss mask.
 
-    Returns ``conv_id``, ``section``, ``n_blocks``, ``formatted`` and ``loss_spans``: the start
-    (from 0) and length, in code points, of each text by ``trained_role``. Each range of
-    ``turns_per_section`` turn numbers is a row of its own, so an endless conversation is spread
-    over tasks. An ordinary one is a single row, section 0. A run of one role goes on across
-    sections and counts in the one where it opens, so the sections in order make up the whole text.
+    Returns ``conv_id``, ``section``, ``part``, ``n_blocks``, ``formatted`` and ``loss_spans``: the
+    start (from 0) and length, in code points, of each text by ``trained_role``. Each range of
+    ``turns_per_section`` turn numbers is a section, and one with more rows than that has several
+    parts. So an endless conversation is spread over tasks, and the time is linear in its length. An
+    ordinary one is a single row, section 0. A run of one role goes on across rows and counts in the
+    one where it opens, so the rows in order make up the whole text.
 
     A null role or text is empty. Turns without a number come last, in a null section, and those
     without a ``conv_id`` form one conversation. Ties are ordered by role and text, and a repeated
@@ -113,6 +135,7 @@ def format_conversations(
     """
     section = F.floor(F.col("turn") / turns_per_section).alias("section")
     placed = turns.select("conv_id", section, "turn", text_or_empty("role"), text_or_empty())
+    placed = _in_parts(placed, turns_per_section)
     escaped = F.transform(
         F.sort_array(F.collect_list("message")),
         lambda row: F.struct(escape(row["role"]).alias("role"), escape(row["text"]).alias("text")),
@@ -125,15 +148,14 @@ def format_conversations(
         return _messages(block, opens, closes, trained_role)
 
     return (
-        placed.select("conv_id", "section", F.struct("turn", "role", "text").alias("message"))
+        placed.select(*_SECTION, F.struct("turn", "role", "text").alias("message"))
         .unionByName(_seams(placed), allowMissingColumns=True)
-        .groupBy("conv_id", "section")
+        .groupBy(*_SECTION)
         .agg(_merge(escaped).alias("blocks"), *flags)
         .withColumn("n_blocks", F.size("blocks") - F.col("resumed").cast("int"))
         .withColumn("messages", F.flatten(F.transform("blocks", messages_of)))
         .select(
-            "conv_id",
-            "section",
+            *_SECTION,
             "n_blocks",
             F.array_join(F.transform("messages", _written), "").alias("formatted"),
             _loss_spans(F.col("messages")).alias("loss_spans"),
@@ -183,6 +205,7 @@ def audit_conversations(sections: DataFrame) -> DataFrame:
     part = F.struct(
         F.isnull("section").alias("unnumbered"),
         "section",
+        "part",
         "formatted",
         read_loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss"),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfprice.llm.bpe import Tokenizer
+from shelfprice.llm.chat import audit_conversations, format_conversations
 from shelfprice.llm.collocations import mine_collocations
 from shelfprice.llm.decontamination import flag_contaminated
 from shelfprice.llm.documents import fold
@@ -50,6 +51,15 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def conversation_digests(
+    spark: SparkSession, sf_dir: str, more_turns: DataFrame | None = None
+) -> DataFrame:
+    """Digests of every conversation, read back from its formatted text and loss mask."""
+    turns = read_table(spark, sf_dir, "conversations").select("conv_id", "turn", "role", "text")
+    turns = turns if more_turns is None else turns.unionByName(more_turns)
+    return audit_conversations(format_conversations(turns))
+
+
 def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page, without the furniture around it."""
     return extract_main_text(read_table(spark, sf_dir, "pages"))
