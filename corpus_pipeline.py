@@ -2,8 +2,10 @@
 
 Each stage takes (spark, docs, sf_dir). Its result is written as Parquet to shared storage and read
 back as the next stage's documents, so a lost executor costs at most part of one stage. All stages
-but the last return the columns that they were given. They treat nulls, repeated rows and empty
-input as their operators describe.
+but the last return the columns that they were given.
+
+All stages read long texts whole and a null text as empty, and give no rows for no rows. Further
+columns pass through under any name, also one that a stage uses itself, until the last stage drops them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +20,26 @@ from shelfprice.llm.tasks import settle
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive or outside their perplexity band."""
+    """Drop documents that are too short, too repetitive or outside their perplexity band.
+
+    A null text is too short, the edge of a band is inside it, and repeated rows stay or go together.
+    """
     return fit_quality_rules(docs).keep(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the lowest id."""
+    """Of each group of near duplicates, keep the document with the lowest id.
+
+    Repeated rows leave one, and so do the texts without words.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 100 bytes or more that occur earlier, and count ``n_chars`` again."""
+    """Cut passages of 100 bytes or more that occur earlier, and count ``n_chars`` again.
+
+    Of two documents with one passage, that with the lower id keeps it.
+    """
     trimmed = trim_repeats(docs, min_bytes=100)
     if "n_chars" not in docs.columns:
         return trimmed
@@ -36,12 +47,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the folder's benchmark."""
+    """Drop documents that hold an item of the folder's benchmark.
+
+    A null text holds none, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with digests of them and of what they decode to."""
+    """Each document's token ids, with digests of them and of what they decode to.
+
+    A null text has no ids, and repeated rows are each returned.
+    """
     return multilingual_tokenizer(spark).round_trip(docs)
 
 
