@@ -32,6 +32,8 @@ SHARD_RECORDS = 1 << 20
 MOST_SLICES = 6
 # A slice should give every core at least this many batches.
 _BATCHES_PER_CORE = 5
+# So many batches hold about as much text as an input split of the usual size.
+_BATCHES_PER_SCAN = 48
 # The values are large and compressed already.
 _PLAIN_PARQUET = {
     "compression": "none",
@@ -154,9 +156,19 @@ class Batches:
         cores = self._spool.spark.sparkContext.defaultParallelism
         return min(max(most, 1), 1 + int(self.count / (_BATCHES_PER_CORE * cores)))
 
-    def map(self, compute: Callable[[pa.RecordBatch], pa.Table], schema: str) -> DataFrame:
-        """The rows that ``compute`` makes of each batch."""
-        return map_pieces(self._spool.read(), lambda _, data: compute(unpack_batch(data)), schema)
+    def scan(
+        self, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Table]], schema: str
+    ) -> DataFrame:
+        """The rows that ``compute`` makes of long runs of batches, over which it can aggregate."""
+
+        def run(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            batches = (unpack_batch(data.as_buffer()) for some in pieces for data in some["data"])
+            for table in compute(batches):
+                yield from table.to_batches()
+
+        cores = self._spool.spark.sparkContext.defaultParallelism
+        tasks = cores * (1 + self.count // (cores * _BATCHES_PER_SCAN))
+        return map_partitions(self._spool.read().select("data").coalesce(tasks), run, schema)
 
     def _dealt(self, route: Route, part: int, tally: Callable[[pa.RecordBatch], Tally]) -> DataFrame:
         def deal(number: int, data: bytes) -> pa.Table:

@@ -103,6 +103,24 @@ def _exact_counts(longest: int, survivors: HashArray, batch: pa.RecordBatch) ->
     return pa.concat_tables(pa.table(list(own), ["lang", "phrase", "count"]) for own in found)
 
 
+def _added_up(counts: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    """The same counts in far fewer rows, as most batches hold the same frequent phrases."""
+
+    def total(tables: list[pa.Table]) -> pa.Table:
+        phrases = pa.concat_tables(tables).group_by(["lang", "phrase"], use_threads=False)
+        return phrases.aggregate([("count", "sum")]).rename_columns(tables[0].column_names)
+
+    held = []
+    for table in counts:
+        held.append(table)
+        if sum(map(len, held)) > _MERGED_AT_ONCE:
+            held = [total(held)]
+            if 2 * len(held[0]) > _MERGED_AT_ONCE:
+                yield held.pop()
+    if held:
+        yield total(held)
+
+
 def _set_of(hashes: np.ndarray) -> HashArray:
     return HashArray(hashes, np.ones(len(hashes), bool), False)
 
@@ -111,7 +129,11 @@ def _second_pass(batches: Batches, survivors: Table, longest: int, max_broadcast
     if (survivors.pieces.agg(F.sum("n")).first()[0] or 0) <= max_broadcast:
         hashes = unpack(survivors.pieces.select("data").toArrow()["data"].to_pylist())[0][0]
         shared = survivors.pieces.sparkSession.sparkContext.broadcast(_set_of(hashes))
-        return batches.map(lambda batch: _exact_counts(longest, shared.value, batch), _COUNTS)
+
+        def count_all(some: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+            return _added_up(_exact_counts(longest, shared.value, batch) for batch in some)
+
+        return batches.scan(count_all, _COUNTS)
 
     def count(batch: pa.RecordBatch, survived: np.ndarray) -> pa.Table:
         own = _hashed_grams(longest, batch)[0][survived[0] > 0]
