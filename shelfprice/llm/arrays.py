@@ -106,8 +106,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 class Runs:
     """Well-mixed 64-bit hashes, or those of them at the positions ``among``, grouped by sorting.
 
-    ``order`` lists the positions by hash and then by position, ``offsets`` delimits the runs of equal
-    hashes in it, and ``hashes`` and ``firsts`` hold each run's hash and first position.
+    ``order`` lists the positions by hash and then by position, ``offsets`` delimits the runs of
+    equal hashes in it, and ``hashes`` and ``firsts`` hold each run's hash and first position.
     """
 
     def __init__(self, hashes: np.ndarray, among: np.ndarray | None = None) -> None:

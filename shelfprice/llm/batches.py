@@ -9,6 +9,7 @@ Both steps can run in slices, one after the other, whose shuffle files are relea
 slices need less disk and read the batches more often. They change no result.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -29,6 +30,7 @@ from shelfprice.workspace import scratch_path, scratch_root, scratch_scope
 
 BATCH_BYTES = 6 << 20
 SHARD_RECORDS = 1 << 20
+# Batches are stored in this many lots, and a slice takes an equal share of those.
 MOST_SLICES = 6
 # A slice should give every core at least this many batches.
 _BATCHES_PER_CORE = 5
@@ -74,7 +76,9 @@ def _sizes(pieces: DataFrame) -> tuple[int, int]:
     return tuple(pieces.agg(F.count("*"), F.expr("coalesce(sum(n), 0)")).first())
 
 
-def map_pieces(pieces: DataFrame, compute: Callable[[int, bytes], pa.Table], schema: str) -> DataFrame:
+def map_pieces(
+    pieces: DataFrame, compute: Callable[[int, bytes], pa.Table], schema: str
+) -> DataFrame:
     """The rows that ``compute`` makes of each stored piece's source and data."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +144,7 @@ class Batches:
         prepare: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch,
         scale: float = 1,
     ) -> "Batches":
-        """Read the rows once, in batches of ``scale`` times ``BATCH_BYTES`` of their first column."""
+        """Store the rows in batches of ``scale`` times ``BATCH_BYTES`` of their first column."""
         batch_bytes = math.ceil(scale * BATCH_BYTES)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +158,8 @@ class Batches:
 
     def _slices(self, most: int) -> int:
         cores = self._spool.spark.sparkContext.defaultParallelism
-        return min(max(most, 1), 1 + int(self.count / (_BATCHES_PER_CORE * cores)))
+        wanted = min(max(most, 1), 1 + self.count // (_BATCHES_PER_CORE * cores), MOST_SLICES)
+        return next(slices for slices in itertools.count(wanted) if MOST_SLICES % slices == 0)
 
     def scan(
         self, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Table]], schema: str
@@ -170,7 +175,9 @@ class Batches:
         tasks = cores * (1 + self.count // (cores * _BATCHES_PER_SCAN))
         return map_partitions(self._spool.read().select("data").coalesce(tasks), run, schema)
 
-    def _dealt(self, route: Route, part: int, tally: Callable[[pa.RecordBatch], Tally]) -> DataFrame:
+    def _dealt(
+        self, route: Route, part: int, tally: Callable[[pa.RecordBatch], Tally]
+    ) -> DataFrame:
         def deal(number: int, data: bytes) -> pa.Table:
             return route.deal(part, number, tally(unpack_batch(data)))
 
@@ -183,7 +190,7 @@ class Batches:
         bytes_per_key: float,
         keep: Callable[[list[bytes]], Columns] | None = None,
     ) -> Table:
-        """A piece for each shard: the sums of all batches' records, or what ``keep`` keeps of them."""
+        """A piece for each shard: the sums of all batches' records, or what ``keep`` keeps."""
 
         def add_up(data: list[bytes]) -> Columns:
             tally = shards.merged(data, layout)
@@ -264,7 +271,9 @@ class Batches:
                 rows.write.mode("append").parquet(path)
         return spark.read.schema(schema).parquet(path)
 
-    def rewrite(self, answers: Sequence[Spool], compute: Callable[..., pa.RecordBatch]) -> "Batches":
+    def rewrite(
+        self, answers: Sequence[Spool], compute: Callable[..., pa.RecordBatch]
+    ) -> "Batches":
         """As ``finish``, but each batch becomes another."""
 
         def repack(number: int, *given) -> pa.Table:

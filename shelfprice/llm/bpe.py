@@ -30,7 +30,7 @@ _LOOKAHEAD = 8
 _RETRY_FACTOR = 16
 _PIECES = pa.list_(pa.string())
 
-# The ranges of letters, then of digits, that came after Unicode 16, by whose tables tiktoken splits.
+# The ranges of letters, then of digits, that came after Unicode 16, by which tiktoken splits.
 _AFTER_UNICODE_16 = """
     0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD-A7F1 AB6C-AB6D 107BB-107BF
     10940-10959 10EC5-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16ED3 16FF2-16FF3 187F8-187FF 18CD6-18CDA

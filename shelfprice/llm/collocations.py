@@ -2,8 +2,8 @@
 
 The first pass deals the hashes of all n-grams into hash partitions. Each partition merges them into
 a Misra-Gries summary whose capacity exceeds its mass divided by the threshold, so every frequent
-n-gram survives. N-grams that share a hash only help each other to survive. The second pass counts the
-survivors exactly, by their words.
+n-gram survives. N-grams that share a hash only help each other to survive. The second pass counts
+the survivors exactly, by their words.
 """
 
 from collections.abc import Iterator
@@ -15,7 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfprice.llm.arrays import HashArray, Runs, binary_array, list_array, mix, owners, run_offsets
+from shelfprice.llm.arrays import (
+    HashArray,
+    Runs,
+    binary_array,
+    list_array,
+    mix,
+    owners,
+    run_offsets,
+)
 from shelfprice.llm.batches import Batches, Table
 from shelfprice.llm.documents import text_or_empty
 from shelfprice.llm.language_id import UNDETERMINED
@@ -48,7 +56,7 @@ class _Grams:
         self._opens_piece[words.starts.searchsorted(np.flatnonzero(breaks))] = True
 
     def by_size(self, longest: int, among: HashArray | None = None) -> Iterator[tuple]:
-        """For each size from 1, the n-grams' first words and hashes, or only those ``among`` some."""
+        """For each size from 1, the n-grams' first words and hashes, or those ``among`` some."""
         starts, hashes = np.arange(len(self._hashes)), self._hashes
         for size in range(1, longest + 1):
             if among is not None:
@@ -154,8 +162,8 @@ def frequent_phrases(
 ) -> DataFrame:
     """Each ``phrase`` of up to ``longest`` words with a ``count`` of ``min_count`` in its ``lang``.
 
-    The empty phrase has the number of all the language's words. Up to ``max_broadcast`` survivors of
-    the first pass are broadcast. If there are more, the batches ask the partitions about theirs.
+    The empty phrase has the number of all the language's words. Up to ``max_broadcast`` survivors
+    of the first pass are broadcast. If there are more, the batches ask the partitions about theirs.
     """
     if min_count < 1 or longest < 1:
         raise ValueError("min_count and longest must be at least 1")
@@ -173,7 +181,8 @@ def frequent_phrases(
 def _unabsorbed(candidates: DataFrame, percent: int) -> DataFrame:
     """The candidates that no longer one holds ``percent`` of the time.
 
-    A phrase is at least as frequent as any that holds it, so one more word is all that need be tried.
+    A phrase is at least as frequent as any that holds it, so one more word is all that need be
+    tried.
     """
     halves = [F.array_join(F.slice("words", start, F.size("words") - 1), " ") for start in (1, 2)]
     held = candidates.where("size(words) > 2")
@@ -194,16 +203,19 @@ def mine_collocations(
 ) -> DataFrame:
     """Each ``lang``'s ``top`` phrases of two to ``longest`` words, by ``rank`` from 1.
 
-    A to Z are lower-cased, and phrases lie within the pieces between ``BREAKS``. A phrase occurs ``a``
-    times, at least ``min_count``, among ``n`` words. Cutting it gives parts that occur ``l`` and ``r``
-    times and the ``score`` floor(1000 * a * n / (l * r)), computed exactly. Its lowest cut counts, on
-    a tie the first. A phrase is dropped if a longer one that holds it has ``absorbed_percent`` of its
-    count. Ties in rank go to the more frequent phrase, and then by the order of UTF-8 bytes.
+    A to Z are lower-cased, and phrases lie within the pieces between ``BREAKS``. A phrase occurs
+    ``a`` times, at least ``min_count``, among ``n`` words. Cutting it gives parts that occur ``l``
+    and ``r`` times and the ``score`` floor(1000 * a * n / (l * r)), computed exactly. Its lowest
+    cut counts, on a tie the first. A phrase is dropped if a longer one that holds it has
+    ``absorbed_percent`` of its count. Ties in rank go to the more frequent phrase, and then by the
+    order of UTF-8 bytes.
 
     A null text is empty, and a null language is ``und``. Long texts count whole, and repeated rows
     each time. Other columns are ignored, and no rows give no rows.
     """
-    counts = frequent_phrases(docs, min_count=min_count, longest=longest, max_broadcast=max_broadcast)
+    counts = frequent_phrases(
+        docs, min_count=min_count, longest=longest, max_broadcast=max_broadcast
+    )
     candidates = counts.selectExpr("lang", "phrase", "count AS a", "split(phrase, ' ') AS words")
     cuts = (
         _unabsorbed(candidates.where("size(words) > 1"), absorbed_percent)

@@ -57,13 +57,14 @@ def spelled(texts: pa.Array) -> pa.Array:
     kept = ~(gaps & np.roll(gaps, 1))
     sizes = np.diff(bounds - np.flatnonzero(~kept).searchsorted(bounds))
     kept[bounds[:-1][sizes == 0]] = True
-    data, offsets = (data * ~gaps | gaps.view(np.uint8) << 5)[kept], offsets_of(np.maximum(sizes, 1))
+    data = (data * ~gaps + gaps.view(np.uint8) * ord(" "))[kept]
+    offsets = offsets_of(np.maximum(sizes, 1))
     data[offsets[1:] - 1] = ord("\n")
     return binary_array(data, offsets).view(pa.string())
 
 
 def byte_events(texts: pa.Array, history: int = max(ORDERS)) -> tuple[np.ndarray, np.ndarray]:
-    """The events of ``spelled`` texts, in the narrowest integers that hold them, and their offsets."""
+    """The events of ``spelled`` texts, in the narrowest integers that hold them, and offsets."""
     data, offsets = bytes_of(texts)
     width = 1 << history.bit_length()
     padded = np.append(np.zeros(width - 1, np.uint8), data)
@@ -142,7 +143,9 @@ def _code_and_adapt(codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.log(surprises, out=surprises).sum(axis=1, dtype=np.float64) / np.float32(np.log(2))
 
 
-def _stretches(values: np.ndarray, offsets: np.ndarray, starts: np.ndarray, blank: int) -> np.ndarray:
+def _stretches(
+    values: np.ndarray, offsets: np.ndarray, starts: np.ndarray, blank: int
+) -> np.ndarray:
     """Each text's values in rows of equal length from its start on, filled up with ``blank``."""
     cells = np.full(starts[-1] * _BYTES_PER_UPDATE, blank, values.dtype)
     for at, first, end in zip((starts * _BYTES_PER_UPDATE).tolist(), offsets, offsets[1:]):
@@ -226,10 +229,10 @@ class ContextMixer:
     def _cautious_codes(self) -> np.ndarray:
         """The code of every pair of bytes by the shortest context alone, and then a blank one."""
         pairs = np.arange(1 << 16, dtype=np.uint64)
-        return np.append(_codes(_logits(*self.counters[0][pairs]), _bits_of(pairs)[1]), np.uint64(0))
+        return np.pad(_codes(_logits(*self.counters[0][pairs]), _bits_of(pairs)[1]), (0, 1))
 
     def code_lengths(self, texts: pa.Array, codes: np.ndarray) -> np.ndarray:
-        """The bits of ``spelled`` texts, given their events' codes. Each starts from the trained state."""
+        """The bits of ``spelled`` texts, given their events' codes. No text affects another."""
         pairs, offsets = byte_events(texts, history=1)
         blanks = -np.diff(offsets) % _BYTES_PER_UPDATE
         lengths = (np.diff(offsets) + blanks) // _BYTES_PER_UPDATE

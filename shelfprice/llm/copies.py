@@ -87,7 +87,7 @@ def _similarities(texts: pa.Array, others: pa.Array) -> pa.Array:
 
 
 def _suspects(banded: DataFrame) -> DataFrame:
-    """Each text's ``id`` with the lowest one (``first``) in each of its bands, if that is another."""
+    """Each text's ``id`` with the lowest other one (``first``) in each of its bands."""
     bands = banded.select("id", "lang", F.explode("bands").alias("band"))
     bands = bands.select("id", F.xxhash64("band", "lang").alias("band"))
     ends = bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"))

@@ -235,7 +235,8 @@ def _consistent(slots: Column) -> Column:
         return F.array_distinct(F.transform(F.filter(slots, lambda s: s["kinds"] == kind), pair))
 
     def all_differ(pairs: Column, side: int) -> Column:
-        return F.size(F.array_distinct(F.transform(pairs, lambda pair: pair[side]))) == F.size(pairs)
+        values = F.transform(pairs, lambda pair: pair[side])
+        return F.size(F.array_distinct(values)) == F.size(pairs)
 
     names = F.array(
         replacements(NAME, lambda name: name),
@@ -243,7 +244,8 @@ def _consistent(slots: Column) -> Column:
         replacements(NAME, lambda name: F.substring_index(name, _BOND, -1)),
     )
     units = replacements(UNIT, lambda unit: F.rtrim(unit, F.lit("s")))
-    return all_differ(units, 0) & F.exists(names, lambda way: all_differ(way, 0) & all_differ(way, 1))
+    one_for_one = F.exists(names, lambda way: all_differ(way, 0) & all_differ(way, 1))
+    return one_for_one & all_differ(units, 0)
 
 
 def _union(arrays: Column | str) -> Column:

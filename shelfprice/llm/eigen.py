@@ -1,8 +1,8 @@
 """The largest eigenpairs of a symmetric matrix that is known only by its products.
 
 This is the Jacobi-Davidson method of Sleijpen and van der Vorst (SIAM Review, 2000) on a block of
-vectors, so that one pass over distributed data serves them all. It holds a few times as many vectors
-as are wanted, and never the matrix.
+vectors, so that one pass over distributed data serves them all. It holds a few times as many
+vectors as are wanted, and never the matrix.
 """
 
 from collections.abc import Callable
@@ -42,7 +42,8 @@ def minres(multiply: Product, targets: np.ndarray, steps: int, reduction: float)
         far, near = old_sine * coupling, cosine * old_cosine * coupling + sine * diagonal
         pivot = cosine * diagonal - sine * old_cosine * coupling
         radius = np.hypot(pivot, length)
-        old_cosine, old_sine, cosine, sine = cosine, sine, _ratio(pivot, radius), _ratio(length, radius)
+        old_cosine, old_sine = cosine, sine
+        cosine, sine = _ratio(pivot, radius), _ratio(length, radius)
         older, direction = direction, _ratio(current - near * direction - far * older, radius)
         solution += cosine * residual * direction
         residual = -sine * residual
@@ -81,8 +82,8 @@ def jacobi_davidson(
     """The ``count`` largest eigenvalues, falling, and their unit eigenvectors as columns.
 
     ``multiply`` gives the matrix times a block of columns. Each round takes the Ritz pairs of the
-    search space, locks the leading ones whose residual is down to rounding noise, and widens the space
-    by corrections for the others, from ``inner_steps`` of MINRES.
+    search space, locks the leading ones whose residual is down to rounding noise, and widens the
+    space by corrections for the others, from ``inner_steps`` of MINRES.
     """
     count, tolerance = min(count, size), 4 * _EPSILON * np.sqrt(size)
     locked, space, images = (np.zeros((size, 0)) for _ in range(3))
@@ -109,6 +110,6 @@ def jacobi_davidson(
         known, residuals = np.hstack([locked, space[:, active]]), residuals[:, active]
         steps = _corrections(multiply, known, ritz[active], residuals, inner_steps)
         space, images = space[:, kept], images[:, kept]
-        # With the residuals beside them, the space grows even where a correction brings nothing new.
+        # With the residuals, the space grows even where a correction brings nothing new.
         added = _new_directions(np.hstack([locked, space]), np.hstack([steps, residuals]))
     raise ArithmeticError(f"{count - len(values)} eigenpairs have not converged")

@@ -46,7 +46,8 @@ def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = ranges(words.offsets[:-1], counts), np.repeat(words.offsets[1:], counts)
     hashes = np.zeros(len(starts), np.uint64)
     for step in range(size):
-        hashes = mix(hashes + words.hashes.take(starts + step, mode="clip") * (starts + step < ends))
+        following = words.hashes.take(starts + step, mode="clip")
+        hashes = mix(hashes + following * (starts + step < ends))
     return hashes, offsets_of(counts)
 
 
@@ -73,16 +74,21 @@ def _shingle_sets(texts: DataFrame, size: int, percent: int) -> DataFrame:
 
     batches = Batches.of(texts.select("text", "key", F.monotonically_increasing_id().alias("id")))
     totals = batches.ask(count, Layout(), BYTES_PER_WORD, lambda asked, *_: [asked.sums])
-    return batches.finish([totals], keep_shared, "key string, id long, size long, tokens array<long>")
+    schema = "key string, id long, size long, tokens array<long>"
+    return batches.finish([totals], keep_shared, schema)
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """Each set's first tokens, with the ``most`` that it can share if that token is a witness."""
     needed, left = f"({percent} * size + 99) DIV 100", f"n_shared - at + {_WITNESSES - 1}"
     prefix = f"slice(tokens, 1, int(size(tokens) - {needed} + {_WITNESSES}))"
-    placed = sets.selectExpr("id", "size", "size(tokens) n_shared", f"posexplode({prefix}) (at, token)")
+    placed = sets.selectExpr("*", "size(tokens) AS n_shared", f"posexplode({prefix}) (at, token)")
     return placed.selectExpr(
-        "id", "size", "token", f"least({left}, n_shared) most", f"least({needed}, {_WITNESSES}) needed"
+        "id",
+        "size",
+        "token",
+        f"least({left}, n_shared) AS most",
+        f"least({needed}, {_WITNESSES}) AS needed",
     )
 
 
@@ -92,7 +98,9 @@ def _in_trees(members: DataFrame, group: str) -> DataFrame:
     return lookup(members, trees, [group]).withColumn("part", F.pmod(F.xxhash64("id"), "trees"))
 
 
-def _traversed(visits: DataFrame, sets: DataFrame, meeting: Sequence[str], percent: int) -> DataFrame:
+def _traversed(
+    visits: DataFrame, sets: DataFrame, meeting: Sequence[str], percent: int
+) -> DataFrame:
     """The links (``one``, ``other``) among the labels of each meeting's one or two sides."""
 
     def traverse(group: pa.Table) -> pa.Table:
@@ -149,7 +157,9 @@ def _visits(placed: DataFrame, percent: int) -> DataFrame:
 
     placed = placed.withColumn("slack", suffices(F.col("most"), F.col("size"), F.col("size")))
     hosts = placed.groupBy("token", F.col("clan").alias("host"), F.col("tree").alias("other")).agg(
-        F.min("size").alias("smallest"), F.max("most").alias("largest"), F.max("slack").alias("spare")
+        F.min("size").alias("smallest"),
+        F.max("most").alias("largest"),
+        F.max("slack").alias("spare"),
     )
     hosts = settle(hosts, "hosts")
     # Going by clan first spares the sets of a large component a row for each of its own trees.
@@ -162,7 +172,11 @@ def _visits(placed: DataFrame, percent: int) -> DataFrame:
         .count()
         .where("count >= needed")
         .selectExpr(
-            "id", "label", "least(tree, other) low", "greatest(tree, other) high", "tree > other side"
+            "id",
+            "label",
+            "least(tree, other) AS low",
+            "greatest(tree, other) AS high",
+            "tree > other AS side",
         )
     )
 
@@ -180,16 +194,16 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def jaccard_components(docs: DataFrame, *, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Each row's ``doc_id``, ``n_shingles``, and the lowest id that links lead to (``component_id``).
+    """Each row's ``doc_id``, ``n_shingles``, and the lowest id linked to it (``component_id``).
 
-    A document's set holds its distinct runs of ``shingle_words`` words, with A to Z lower-cased, or all
-    its words as one shingle if it has fewer. Two link if their sets have ``percent`` or more of their
-    union in common, a tie included. ``component_size`` counts the rows of the component.
+    A document's set holds its distinct runs of ``shingle_words`` words, with A to Z lower-cased, or
+    all its words as one shingle if it has fewer. Two link if their sets have ``percent`` or more of
+    their union in common, a tie included. ``component_size`` counts the rows of the component.
 
     A null or blank text has no shingles and links with nothing. Long texts count whole. Rows that
     share an id are each judged by their own text, and a null id is never a component's id unless
-    there is no other. Repeated rows are each returned, other columns are ignored, and no rows give no
-    rows.
+    there is no other. Repeated rows are each returned, other columns are ignored, and no rows give
+    no rows.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be at least 1, and percent from 1 to 100")

@@ -2,9 +2,9 @@
 
 See Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1998).
 Every n-gram of every word is counted, and nothing is pruned. Such a model is several times the size
-of its corpus, so it is never stored in one piece. Each shard builds its sorted hash array, and hands
-every batch of texts the entries that it needs, again in the order of their hashes. Words travel as
-numbers, which are small for common words.
+of its corpus, so it is never stored in one piece. Each shard builds its sorted hash array, and
+hands every batch of texts the entries that it needs, again in the order of their hashes. Words
+travel as numbers, which are small for common words.
 
 The model knows its own texts by heart, gibberish included, so it can judge a text with that text's
 counts left out.
@@ -72,7 +72,7 @@ def _numbered(batches: Batches) -> Batches:
 
 
 def _grams(batch: pa.RecordBatch, size: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each position: its language, which is the number of its start, its token and those before."""
+    """For each position: the number of its language's start, its token and those before."""
     offsets = bytes_of(batch["byte_0"])[1]
     tokens = np.zeros(offsets[-1], np.uint64)
     for at in range(8):
@@ -112,7 +112,8 @@ def _count_shard(order: int, grams: Tally, passed: Tally, _: range) -> list[Colu
     language, count, adjusted, *tokens = (c[repeated] for c in (language, count, adjusted, *tokens))
     none, often = np.zeros_like(count), adjusted > 2
     endings = [language, *tokens[:-1], (count - 1) * (tokens[-2] != language), *[none] * 4]
-    histories = [language, *tokens[1:], none, count - adjusted, adjusted == 2, often, often * adjusted]
+    histories = [language, *tokens[1:], none, count - adjusted]
+    histories += [adjusted == 2, often, often * adjusted]
     both = Tally.of(list(map(np.concatenate, zip(endings, histories))), Layout(size, _PASSED_DOWN))
     return [*results, both.keys + both.sums]
 
@@ -138,7 +139,8 @@ def _followers(entries: np.ndarray, discounts: np.ndarray, texts: np.ndarray) ->
     """For each entry as a history: the counts that follow it, and what is discounted from them."""
     count, _, lost, twice, often, often_sum = entries
     once = count - lost - 2 * twice - often_sum
-    taken = sum(discounts[:, n].take(texts) * many for n, many in enumerate((once, twice, often), 1))
+    classes = enumerate((once, twice, often), start=1)
+    taken = sum(discounts[:, n].take(texts) * many for n, many in classes)
     return np.column_stack([count - lost, taken])
 
 
@@ -196,14 +198,14 @@ def _entropies(measure: Measure, batch: pa.RecordBatch, *answers: np.ndarray) ->
 
 
 def text_batches(texts: DataFrame) -> Batches:
-    """Store rows of ``text``, ``lang``, ``key``, ``original`` and ``counted``, all without nulls."""
+    """Store rows of ``text``, ``lang``, ``key``, ``original`` and ``counted``, without nulls."""
     return Batches.of(texts.select("text", "lang", "key", "original", "counted"))
 
 
 def entropies(
     batches: Batches, measure: Measure = mean_bits, order: int = 3, slices: int = MOST_SLICES
 ) -> DataFrame:
-    """Each text's ``entropy``, the log2 of its perplexity, under the model of the ``original`` ones.
+    """Each text's ``entropy``, the log2 of its perplexity, by the model of the ``original`` ones.
 
     Its ``key``, ``lang``, ``original`` and ``n_words`` come with it. A text marked as ``counted``
     has its own n-grams taken off the counts, as far as these hold them. The discounts and the size

@@ -75,7 +75,7 @@ class _Profile:
         return self._numbers[hashes] == len(self._numbers)
 
     def totals(self, hashes: np.ndarray, words: np.ndarray, shape: tuple) -> np.ndarray:
-        """A matrix of languages by words with the gains of their features, then a row of how many."""
+        """A matrix of languages by words with their features' gains, then a row of how many."""
         numbers = self._numbers[hashes]
         holders = self._offsets[numbers + 1] - self._offsets[numbers]
         entries = ranges(self._offsets[numbers], holders)
@@ -108,7 +108,9 @@ class LanguageIdentifier:
     rare: Table | None = None
     fetched: _Profile | None = None
 
-    def _mean_gains(self, size: int, hashes: np.ndarray, words: np.ndarray, count: int) -> np.ndarray:
+    def _mean_gains(
+        self, size: int, hashes: np.ndarray, words: np.ndarray, count: int
+    ) -> np.ndarray:
         """A matrix of languages by words: the mean over the word's known features, or zero."""
         shape = (len(self.languages), count)
         totals = self.profiles[size].totals(hashes, words, shape)
@@ -126,7 +128,7 @@ class LanguageIdentifier:
         return gains
 
     def _lacking(self, texts: pa.Array) -> np.ndarray:
-        """The sorted keys of the words that the profiles lack, and of such n-grams of those words."""
+        """The sorted keys of the words that the profiles lack, and of their lacking n-grams."""
         runs = _letter_runs(Words.of(texts).vocabulary)
         lacking = self.profiles[_WHOLE_WORD].lacks(runs.hashes)
         words, found = runs.vocabulary.filter(lacking), [runs.hashes[lacking]]
@@ -156,7 +158,8 @@ class LanguageIdentifier:
             """Each feature's languages and gains, in as many pairs of columns as any one needs."""
             first = stored.hashes.searchsorted(asked.hashes)
             holders = stored.hashes.searchsorted(asked.hashes | _LANGUAGE_BITS, "right") - first
-            entries = [np.pad(own, (0, 1)) for own in (stored.hashes & _LANGUAGE_BITS, *stored.sums)]
+            entries = (stored.hashes & _LANGUAGE_BITS, *stored.sums)
+            entries = [np.pad(column, (0, 1)) for column in entries]
             places = (np.where(holders > n, first + n, -1) for n in range(holders.max(initial=1)))
             return [[column[at] for at in places for column in entries]]
 
@@ -243,8 +246,8 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` of every row that has a ``lang``.
 
-    Everything is counted and kept. Up to ``max_features`` of the commonest features are broadcast, each
-    for all languages together. Texts fetch any others from shards, which changes no result.
+    Everything is counted and kept. Up to ``max_features`` of the commonest features are broadcast,
+    each for all languages together. Texts fetch any others from shards, which changes no result.
     """
     texts = docs.where("lang IS NOT NULL").select(
         F.make_valid_utf8(text_or_empty()).alias("text"), text_or_empty("lang")

@@ -123,7 +123,8 @@ def _common_events(
         return pa.table(list(columns), ["event", "code", "n"])
 
     found = map_pieces(shards, work_out, "event long, code long, n long").toArrow().sort_by("n")
-    return _CommonEvents(slots, *(found[name].to_numpy().view(np.uint64) for name in ("event", "code")))
+    events, codes = (found[name].to_numpy().view(np.uint64) for name in ("event", "code"))
+    return _CommonEvents(slots, events, codes)
 
 
 @dataclass(frozen=True)
@@ -219,8 +220,8 @@ def _word_totals(words: Table) -> tuple[int, int]:
 def fit_language_model(docs: DataFrame, *, max_common_events: int = 1 << 21) -> LanguageModel:
     """Train on every byte of every ``text``. Without any, each bit has probability one half.
 
-    All counts are exact, and no two contexts share a counter. Up to ``max_common_events`` events are
-    broadcast, and the others are looked up in their shards.
+    All counts are exact, and no two contexts share a counter. Up to ``max_common_events`` events
+    are broadcast, and the others are looked up in their shards.
     """
     context, texts = docs.sparkSession.sparkContext, docs.select(text_or_empty())
     batches, n_texts = _spelled_batches(texts), texts.count()

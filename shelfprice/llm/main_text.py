@@ -6,8 +6,8 @@ density on its path to the body is the threshold that further parts must reach.
 "DOM Based Content Extraction via Text Density" (SIGIR 2011).
 
 Density alone cannot tell a long comment from an article, so the markup has a say in two ways. It
-weighs the density sums when the heart is chosen. After that, text that is marked as furniture counts
-as link text, and the threshold removes it. No name ever removes the heart or its ancestors.
+weighs the density sums when the heart is chosen. After that, text that is marked as furniture
+counts as link text, and the threshold removes it. No name ever removes the heart or its ancestors.
 """
 
 import math
@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 
 from shelfprice.llm import markup
 from shelfprice.llm.documents import text_or_empty
-from shelfprice.llm.html_blocks import HEADINGS, RUN, Node, holders_of, parse_blocks, path_of, subtree
+from shelfprice.llm.html_blocks import (
+    HEADINGS,
+    RUN,
+    Node,
+    holders_of,
+    parse_blocks,
+    path_of,
+    subtree,
+)
 from shelfprice.llm.tasks import batch_function
 
 _PROSE_TAGS = {RUN, "p", "blockquote", "pre"} | HEADINGS
@@ -28,7 +36,7 @@ _ARTICLE_TAGS = _PROSE_TAGS | {"ul", "ol", "dl", "table", "figure", "hgroup"}
 _SHORTEST_STORY = 200
 # The share of the heart's density sum that another part needs to count as article text.
 _RIVAL_SHARE = 0.3
-# Weights of a density sum: for a headline with several blocks or with one, and for a short text or a
+# Weights of a density sum: for a headline with several blocks or with one, and for a short text or
 # layout wrapper.
 STORY, LEAD, SCRAP = 20, 2, 0.02
 # Further weights, for each element on the way to it whose name may, or does, speak of furniture.
@@ -62,7 +70,7 @@ def _unwrapped(node: Node) -> Node:
 
 
 class Page:
-    """A page's nodes with their ``densities``, their density ``sums`` and the ``heart`` among them."""
+    """A page's nodes with their ``densities``, their density ``sums``, and its ``heart``."""
 
     def __init__(self, html: str) -> None:
         self.nodes = parse_blocks(html)
@@ -70,7 +78,8 @@ class Page:
         self._measure(as_links=set())
         self._hold_article = holders_of(filter(markup.is_article, self.nodes))
         self._declared, self._titles = markup.declared_furniture(self.nodes)
-        headings = [n for n in subtree(self._body, self._declared.__contains__) if n.tag in HEADINGS]
+        shown = subtree(self._body, lambda node: node in self._declared)
+        headings = [node for node in shown if node.tag in HEADINGS]
         top_rank = min((heading.tag for heading in headings if heading.chars), default=None)
         self._hold_headline = holders_of(heading for heading in headings if heading.tag == top_rank)
         doubts = {node: self._doubt(node) for node in self.nodes}
@@ -107,7 +116,7 @@ class Page:
         """The text blocks of an article, or those right below any other node, without headings."""
         if not markup.is_article(node):
             return sum(c.tag not in HEADINGS for c in self._prose(node))
-        below = subtree(node, lambda n: n.tag in HEADINGS or (n in self._furniture and n is not node))
+        below = subtree(node, lambda n: n.tag in HEADINGS or (n in self._furniture and n != node))
         return sum(bool(each.text) for each in below)
 
     def _prose(self, node: Node) -> list[Node]:
@@ -138,7 +147,7 @@ class Page:
         return trust * weight * sum(map(self.densities.get, kept))
 
     def _continues(self, sibling: Node, step: Node, later: bool, threshold: float) -> bool:
-        """Whether a sibling of a step on the heart's path, outside any article element, belongs to it."""
+        """Whether a sibling of a step on the heart's path belongs to the article."""
         at_top, dense = step.parent is self._body, self.densities[sibling] >= threshold
         weighty = dense and self.sums[_unwrapped(sibling)] >= _RIVAL_SHARE * self.sums[self.heart]
         if article := self._article:
@@ -163,14 +172,15 @@ class Page:
         return next(filter(markup.is_article, path_of(self.heart)), None)
 
     def text(self) -> str:
-        """The heart and the siblings of its path that continue it, less what misses the threshold."""
+        """The heart and the siblings of its path that continue it, less sparse inserts."""
         self._furniture -= set(path_of(self.heart))
         inserts = self._furniture.union(filter(_is_linking, self.nodes))
         self._measure(as_links=self._furniture)
         threshold = min(self.densities[node] for node in path_of(self.heart))
 
         def is_insert(node: Node) -> bool:
-            return node in inserts and (self.densities[node] < threshold or not self.densities[node])
+            density = self.densities[node]
+            return node in inserts and (density < threshold or not density)
 
         parts = [self._article or self.heart]
         for step in path_of(parts[0]):
@@ -183,7 +193,8 @@ class Page:
                 for later, side in enumerate((siblings[:at], siblings[at + 1 :]))
             )
             parts = before + parts + after
-        return " ".join(node.text for part in parts for node in subtree(part, is_insert) if node.text)
+        kept = (node for part in parts for node in subtree(part, is_insert))
+        return " ".join(node.text for node in kept if node.text)
 
 
 def main_text(html: str) -> str:

@@ -44,9 +44,13 @@ def _names(node: Node) -> list[set[str]]:
     return _split_names(f"{node.attributes.get('class', '')} {node.attributes.get('id', '')}")
 
 
+def _role(node: Node) -> str:
+    return node.attributes.get("role", "").lower()
+
+
 def is_main(node: Node) -> bool:
     """Whether an element is declared to hold the page's main content."""
-    return "main" in (node.tag, node.attributes.get("role"))
+    return "main" in (node.tag, _role(node))
 
 
 def is_article(node: Node) -> bool:
@@ -95,8 +99,9 @@ def _announces_furniture(node: Node) -> bool:
 def declared_furniture(nodes: list[Node]) -> tuple[set[Node], set[Node]]:
     """The elements that are furniture by the HTML standard, and the headers of articles.
 
-    Of such a header only the headings are article text. An article within an article is a comment on
-    it. An element left open around the main content is no furniture, whatever it was meant to be.
+    Of such a header only the headings are article text. An article within an article is a comment
+    on it. An element left open around the main content is no furniture, whatever it was meant to
+    be.
     """
     hold_h1 = holders_of(node for node in nodes if node.tag == "h1")
     hold_content = holders_of(n for n in nodes if is_main(n) or (is_article(n) and n in hold_h1))
@@ -112,7 +117,7 @@ def declared_furniture(nodes: list[Node]) -> tuple[set[Node], set[Node]]:
         if is_header and (node.parent in in_content or is_named_as_article(node)):
             titles.add(node)
             furniture.update(c for c in node.children if c.tag not in HEADINGS and c not in hold_h1)
-        elif node.tag in FURNITURE_TAGS or node.attributes.get("role", "").lower() in FURNITURE_ROLES:
+        elif node.tag in FURNITURE_TAGS or _role(node) in FURNITURE_ROLES:
             furniture.add(node)
         elif node.attributes and is_hidden(node.attributes):
             furniture.add(node)

@@ -11,8 +11,9 @@ from shelfprice.llm.shards import Layout, Tally
 class Summary:
     """At most ``capacity`` hashed ``keys`` whose ``counts`` are too low by ``deficit`` at most.
 
-    A key that is not held has occurred ``deficit`` times at most. Every unit of deficit is paid for by
-    more than ``capacity`` occurrences, so it never passes their mass divided by ``capacity + 1``.
+    A key that is not held has occurred ``deficit`` times at most. Every unit of deficit is paid for
+    by more than ``capacity`` occurrences, so it never passes their mass divided by ``capacity +
+    1``.
     """
 
     capacity: int
@@ -21,7 +22,7 @@ class Summary:
     deficit: int = 0
 
     def merge(self, other: "Summary") -> "Summary":
-        """The summary of both streams. Exact counts, of any number of keys, may stand for ``other``."""
+        """The summary of both streams. Exact counts of any size may stand for ``other``."""
         both = [np.append(self.keys, other.keys), np.append(self.counts, other.counts)]
         keys, _, (counts,) = Tally.of(both, Layout())
         excess = len(keys) - self.capacity

@@ -1,8 +1,8 @@
 """Arrays and record batches as compact binary values, so that Spark moves one row for thousands.
 
-Columns of integers are stored byte plane by byte plane, without the planes that are zero throughout.
-Counts and word numbers are mostly small, so this takes a fraction of their eight bytes. A first
-column that never falls, as sorted hashes do, is stored as its differences.
+Columns of integers are stored byte plane by byte plane, without the planes that are zero
+throughout. Counts and word numbers are mostly small, so this takes a fraction of their eight bytes.
+A first column that never falls, as sorted hashes do, is stored as its differences.
 """
 
 import struct

@@ -27,7 +27,7 @@ from shelfprice.llm.text_features import N_FEATURES, Norms, feature_levels
 _SHARD_ROWS = 4096
 _BATCH_ROWS = 512
 _STEPS, _RATE, _MOMENTUM, _DECAY = 200, 2.0, 0.9, 1e-4
-# Unlabelled text may hold no noise to learn from, so strangeness counts against a text from the start.
+# Unlabelled text may hold no noise to learn from, so strangeness starts with a weight against it.
 _STRANGENESS_WEIGHT = -40
 
 
@@ -98,7 +98,7 @@ def _best_bin_prior(trusted_above: np.ndarray, others_above: np.ndarray, *sizes:
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A linear model over the inputs given by its norms, and the share of good text that it assumed."""
+    """A linear model over the inputs of its norms, and the share of good text that it assumed."""
 
     norms: Norms
     weights: np.ndarray

@@ -88,7 +88,7 @@ def _measures(texts: pa.Array) -> pa.Array:
 
 
 def _adapted(probabilities: np.ndarray, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Interpolate one more level of counts: the text's own pairs so far of tokens two places apart."""
+    """Interpolate one more level of counts: the text's earlier pairs of tokens two places apart."""
     texts = owners(offsets).view(np.uint64)
     contexts = Runs(key_hashes([texts[2:], tokens[:-2]]), np.flatnonzero(texts[2:] == texts[:-2]))
     times = np.diff(contexts.offsets)
@@ -106,10 +106,10 @@ def _adapted(probabilities: np.ndarray, tokens: np.ndarray, offsets: np.ndarray)
 def own_entropy(probabilities: np.ndarray, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Each text's bits per token, adapted to the text and without the passages that it quotes.
 
-    Every item of a list is new, so trigrams never learn its pattern. The text's own earlier pairs of
-    tokens two places apart do, interpolated with a discount of one, which leaves prose almost as it
-    is. A licence or quotation that other texts hold too says nothing about the rest, so it is left out
-    of the mean, unless hardly anything else is there.
+    Every item of a list is new, so trigrams never learn its pattern. The text's own earlier pairs
+    of tokens two places apart do, interpolated with a discount of one, which leaves prose almost as
+    it is. A licence or quotation that other texts hold too says nothing about the rest, so it is
+    left out of the mean, unless hardly anything else is there.
     """
     bits, texts = -np.log2(_adapted(probabilities, tokens, offsets)), owners(offsets)
     own, reach = np.ones(len(bits), bool), _QUOTED_TOKENS - 1
@@ -119,7 +119,8 @@ def own_entropy(probabilities: np.ndarray, tokens: np.ndarray, offsets: np.ndarr
     quoted = quoted[own[quoted] & (texts[quoted] == texts[quoted + reach])]
     own[quoted[:, None] + np.arange(_QUOTED_TOKENS)] = False
     n_own, whole = sums(own, offsets), sums(bits, offsets) / (np.diff(offsets) - 1)
-    return np.where(n_own < _FEWEST_OWN_TOKENS, whole, sums(bits * own, offsets) / np.maximum(n_own, 1))
+    unquoted = sums(bits * own, offsets) / np.maximum(n_own, 1)
+    return np.where(n_own < _FEWEST_OWN_TOKENS, whole, unquoted)
 
 
 def _keyed_texts(docs: DataFrame) -> DataFrame:
@@ -139,7 +140,7 @@ def _bands(entropies: DataFrame, policy: QualityPolicy) -> DataFrame:
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits, the ``texts`` that they were fitted on with their ``entropies``, and the bands."""
+    """The limits, the fitted ``texts`` with their ``entropies``, and the bands."""
 
     policy: QualityPolicy
     texts: DataFrame
@@ -198,7 +199,8 @@ class QualityRules:
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows, with all their columns, that ``judge`` keeps. Most are never shuffled."""
-        rejected = settle(self._verdicts(docs).where("NOT kept").select("key").distinct(), "rejected")
+        rejected = self._verdicts(docs).where("NOT kept").select("key").distinct()
+        rejected = settle(rejected, "rejected")
         rows = docs.select(F.struct("*").alias("doc"), text_key("lang"))
         doubtful, cleared = split_by(rows, rejected, "key")
         return cleared.union(lookup(doubtful, rejected, ["key"], "left_anti")).select("doc.*")

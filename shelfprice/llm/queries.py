@@ -113,8 +113,8 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each usable embedding on the grid, whitened along 16 components of the distinct ones.
 
-    One row for each embedding and component. Null ids pass through, repeated rows are each returned,
-    and an entry too large for the grid lies on its edge.
+    One row for each embedding and component. Null ids pass through, repeated rows are each
+    returned, and an entry too large for the grid lies on its edge.
     """
 
     def on_grid(entry: Column) -> Column:

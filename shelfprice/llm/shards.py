@@ -7,7 +7,7 @@ group then has much over ``FAN_IN`` pieces from senders, and no sender cuts many
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -93,7 +93,8 @@ def part_of(group: pa.Table, part: int) -> tuple[list[bytes], np.ndarray]:
     """The data and the sources of a group's pieces of one part, in the order of their sources."""
     own = np.flatnonzero(pc.equal(group["part"], part).to_numpy())
     own = own[np.argsort(group["source"].to_numpy()[own])]
-    return [memoryview(group["data"][at].as_buffer()) for at in own], group["source"].to_numpy()[own]
+    data = [memoryview(group["data"][at].as_buffer()) for at in own]
+    return data, group["source"].to_numpy()[own]
 
 
 def merged(data: Sequence[bytes], layout: Layout) -> Tally:
@@ -193,7 +194,9 @@ class Route:
             return pa.concat_tables([_answered(group, layout, answer), *results])
 
         stored = self._arrived(stored, stored_layout)
-        return self._round_trip(asked, layout, lambda a: _in_groups(a.union(stored), ["target"], work))
+        return self._round_trip(
+            asked, layout, lambda arrived: _in_groups(arrived.union(stored), ["target"], work)
+        )
 
     def _round_trip(
         self, asked: DataFrame, layout: Layout, at_shards: Callable[[DataFrame], DataFrame]

@@ -15,7 +15,8 @@ import numpy as np
 class Node:
     """Some sets: their ``bitmap``, their ``smallest`` size, and the ``largest`` that one can share.
 
-    ``label`` is that of the first set. A node is ``united`` once all its sets are known to be linked.
+    ``label`` is that of the first set. A node is ``united`` once all its sets are known to be
+    linked.
     """
 
     bitmap: int
@@ -26,7 +27,9 @@ class Node:
     children: tuple["Node", ...] = ()
 
 
-def leaves(tokens: np.ndarray, offsets: np.ndarray, sizes: list[int], labels: list[int]) -> list[Node]:
+def leaves(
+    tokens: np.ndarray, offsets: np.ndarray, sizes: list[int], labels: list[int]
+) -> list[Node]:
     """A node for each set. ``tokens`` may leave out those that no other set holds."""
     _, numbers, holders = np.unique(tokens, return_inverse=True, return_counts=True)
     places, nodes = np.where(holders > 1, np.cumsum(holders > 1), 0)[numbers], []
@@ -58,8 +61,8 @@ def may_link(one: Node, other: Node, percent: int) -> bool:
 class Traversal:
     """Finds enough links to connect all labels that similar sets connect.
 
-    Besides the pairs of nodes that cannot link, it skips those that are connected already. A group of
-    near copies therefore costs about as many tests as it has members.
+    Besides the pairs of nodes that cannot link, it skips those that are connected already. A group
+    of near copies therefore costs about as many tests as it has members.
     """
 
     def __init__(self, percent: int) -> None:

@@ -12,7 +12,7 @@ from shelfprice.llm.words import Words
 _TRIGRAM_BITS, _WORD_BUCKETS, _PAIR_BUCKETS, _SHAPES = 9, 128, 64, 8
 _TRIGRAM_BUCKETS = 1 << _TRIGRAM_BITS
 N_FEATURES = _TRIGRAM_BUCKETS + 256 + _WORD_BUCKETS + _PAIR_BUCKETS + _SHAPES
-# Trusted text is summed up in so many distributions of trigrams, so that each language can have one.
+# Trusted text is summed up in so many distributions of trigrams, which can be its languages.
 _STYLES, _STYLE_ROUNDS = 16, 5
 
 
@@ -49,10 +49,10 @@ def _of_words(texts: pa.Array) -> list[np.ndarray]:
         sums(~changes(places), words.offsets),
         sums(~changes(np.sort(places)), words.offsets),
     ]
-    whole = own[1:] == own[:-1]
+    whole, buckets = own[1:] == own[:-1], (hashes % _WORD_BUCKETS).view(np.int64)
     pairs = (mix(3 * hashes[:-1] + hashes[1:]) % _PAIR_BUCKETS).view(np.int64)
     return [
-        _shares(_histograms((hashes % _WORD_BUCKETS).view(np.int64), own, len(texts), _WORD_BUCKETS)),
+        _shares(_histograms(buckets, own, len(texts), _WORD_BUCKETS)),
         _shares(_histograms(pairs[whole], own[1:][whole], len(texts), _PAIR_BUCKETS)),
         np.column_stack(shapes) / np.maximum(words.counts, 1)[:, None],
     ]
@@ -73,14 +73,14 @@ def _trigram_shares(levels: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Norms:
-    """The mean levels of trusted text, and its ``styles``: log ratios of trigram shares to even ones."""
+    """The mean levels of trusted text, and its ``styles``: log trigram shares over even ones."""
 
     centre: np.ndarray
     styles: np.ndarray
 
     @classmethod
     def of(cls, trusted: np.ndarray) -> "Norms":
-        """Cluster trusted levels, in an arbitrary order, by the style under which each is likeliest."""
+        """Cluster trusted levels, in arbitrary order, by the style under which each is likely."""
         shares = _trigram_shares(trusted)
         members = np.eye(_STYLES, len(trusted), dtype=np.float32)
         for _ in range(_STYLE_ROUNDS):

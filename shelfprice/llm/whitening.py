@@ -21,7 +21,7 @@ _NEGLIGIBLE = 1e-11
 
 
 def usable_vectors(rows: DataFrame, column: str) -> DataFrame:
-    """The rows whose vector is there and all finite, as doubles. Short ones are padded with zeros."""
+    """The rows whose vector is there and finite, as doubles. Short ones are padded with zeros."""
     finite = F.forall(column, lambda entry: F.abs(entry.cast("double")) < float("inf"))
     usable = rows.where(finite)
     size = usable.agg(F.max(F.size(column))).first()[0] or 0
@@ -41,7 +41,8 @@ def _blocks(vectors: DataFrame) -> DataFrame:
         matrix = _matrix(batch.column(0))
         yield {"cells": [matrix.tobytes()], "n": [len(matrix)], "size": [matrix.shape[1]]}
 
-    return settle(map_batches(vectors, block, "cells binary, n long, size long", 1 << 19), "vectors")
+    blocks = map_batches(vectors, block, "cells binary, n long, size long", 1 << 19)
+    return settle(blocks, "vectors")
 
 
 def _summed(blocks: DataFrame, size: int, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
@@ -89,9 +90,9 @@ def fit_whitening(rows: DataFrame, column: str, components: int = 16) -> Whiteni
     """Find the leading principal components of a column of ``usable_vectors``, to double precision.
 
     Every row counts, repeated ones each time, and the divisor is their number. Directions without
-    variance cannot be whitened and are left out, so there may be fewer components than asked for, and
-    there are none without two different vectors. Of equal variances, any orthonormal directions are
-    taken. Each component's largest entry is positive. Other columns are ignored.
+    variance cannot be whitened and are left out, so there may be fewer components than asked for,
+    and there are none without two different vectors. Of equal variances, any orthonormal directions
+    are taken. Each component's largest entry is positive. Other columns are ignored.
     """
     blocks = _blocks(rows.select(column))
     count, size = blocks.agg(F.sum("n"), F.max("size")).fillna(0).first()
@@ -132,7 +133,8 @@ def exact_deviation(fitted: DataFrame, column: str) -> Column:
     entries = fitted.select(F.posexplode(column).alias("at", "entry")).groupBy("at")
     totals = sorted(entries.agg(F.sum(F.col("entry").cast("decimal(20)")), F.count("*")).collect())
     n = totals[0][2] if totals else 1
-    means = F.lit([list(divmod(int(total), n)) for _, total, _ in totals]).cast("array<array<long>>")
+    means = [list(divmod(int(total), n)) for _, total, _ in totals]
+    means = F.lit(means).cast("array<array<long>>")
 
     def gap(entry: Column, mean: Column) -> Column:
         return F.try_subtract(F.try_multiply(F.try_subtract(entry, mean[0]), F.lit(n)), mean[1])

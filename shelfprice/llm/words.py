@@ -126,7 +126,7 @@ class Spans:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word: of its length, its first and last eight bytes, and the rest."""
+        """A 64-bit hash of each word: of its length, its first and last 8 bytes, and the rest."""
         eights, starts, lengths = eight_bytes_at(self.data), self.starts, self.lengths
         hashes = eights[starts] & LOW_BYTES.take(lengths, mode="clip")
         hashes = mix(hashes + lengths.view(np.uint64) * _GOLDEN)

@@ -22,7 +22,7 @@ from tests.support import assert_same_rows, open_folder
 def test_merged_summaries_hold_every_frequent_key_within_their_capacity(threshold):
     stream = mix(np.random.default_rng(threshold).zipf(1.1, 30_000))
     empty = Summary(len(stream) // threshold + 1)
-    exact = [Summary(len(part), *np.unique(part, return_counts=True)) for part in np.split(stream, 30)]
+    exact = [Summary(1000, *np.unique(part, return_counts=True)) for part in np.split(stream, 30)]
     summary = reduce(Summary.merge, (reduce(Summary.merge, exact[n::3], empty) for n in range(3)))
     counts, held = Counter(stream), dict(zip(summary.keys, summary.counts))
     assert len(held) <= empty.capacity and (summary.deficit > 0) == (threshold > 1)
@@ -54,7 +54,8 @@ def plain_collocations(rows: list[tuple], least: int, percent: int, top: int) ->
 @pytest.mark.parametrize(("max_broadcast", "percent"), [(10**6, 100), (0, 70)])
 def test_phrases_are_those_of_plain_counting(spark, small_batches, max_broadcast, percent):
     author = Author(8)
-    scraps = ["New York City", "new\tyork", "ha ha ha", "Éa\xa0b \U0001f34e", "￮ z", ".", "a,b", "\r"]
+    scraps = ["New York City", "new\tyork", "ha ha ha", "Éa\xa0b \U0001f34e", "￮ z"]
+    scraps += [".", "a,b", "\r"]
     scraps += ["one two three four five six", *author.words(25)]
     texts = [" ".join(author.choices(scraps, k=60)) for _ in range(60)] + ["x y. " * 100_000]
     rows = [(*row, ["en", "de", None, "und"][n % 4]) for n, row in enumerate(with_odd_rows(texts))]

@@ -87,10 +87,10 @@ def test_a_copy_that_gains_capitals_and_changes_its_numbers_is_found(spark):
 
 
 def test_long_names_compound_numbers_and_numbers_equal_by_chance_are_found(spark):
-    trip = "{} drives for {} {} and rests for {} hours before {} hands {} parcels to {} at the depot"
+    trip = "{} drives for {} {} and rests for {} hours before {} hands {} parcels to {} at home"
     items = [trip.format("Ada", 2, "hours", 2, "Ada", 7, "Ben"), f"so {FIGURES}", f"{FIGURES} then"]
     cases = {
-        trip.format("Mary Jane", "twenty-five", "hours", 25, "Mary Jane", "two hundred", "Jo-Ann"): 0,
+        trip.format("Mary Jane", "twenty-five", "hours", 2, "Mary Jane", "one dozen", "Jo-Ann"): 0,
         trip.format("Cleo", 3, "hours", 5, "Cleo", 9, "Dan"): 0,
         trip.format("Mary Jane", 1, "hour", 5, "Mary", "3 million", "Dan"): 0,
         trip.format("Mary Jane", 3, "hours", 5, "Cleo Lee", 9, "Dan"): None,
@@ -107,7 +107,7 @@ def plain_coverage(text: list[tuple], item: list[tuple]) -> int:
     """How many of an item's (kind, value) tokens a text holds, in slots or word for word."""
     found = set()
     for offset in range(-len(item), len(text)):
-        starts = [at for at in range(max(-offset, 0), len(item) - 7) if at + offset + 8 <= len(text)]
+        starts = range(max(-offset, 0), min(len(item), len(text) - offset) - 7)
         pairs = {at: list(zip(item[at : at + 8], text[at + offset :])) for at in starts}
         alike = [at for at in starts if all(own[0] == other[0] for own, other in pairs[at])]
         names = {(own, other) for at in alike for own, other in pairs[at] if own[0] == "name"}
@@ -121,7 +121,10 @@ def plain_is_leak(text: list[tuple], item: list[tuple]) -> bool:
     """Whether 13 tokens are found in slots, with the names spelled out, or with all spelled out."""
 
     def reading(tokens: list[tuple], *kinds: str) -> list[tuple]:
-        words = [[(w, w) for w in re.split("[ -]", v)] if k in kinds else [(k, v)] for k, v in tokens]
+        def spelled(kind: str, value: str) -> list[tuple]:
+            return [(w, w) for w in re.split("[ -]", value)] if kind in kinds else [(kind, value)]
+
+        words = (spelled(*token) for token in tokens)
         return [token for own in words for token in own]
 
     # Readings of one length are judged as one alignment.
@@ -146,8 +149,9 @@ def test_random_fillings_are_judged_as_by_a_plain_search_with_slots(spark):
     items = [question() for _ in range(10)]
     texts = [filled(author.choice(items))[: author.randint(11, 24)] for _ in range(120)]
     expected = [(n, m) for n in range(120) for m in range(10) if plain_is_leak(texts[n], items[m])]
-    texts, items = ([" ".join(value for _, value in own) for own in side] for side in (texts, items))
-    leaks = find_leaks(documents(spark, enumerate(texts)), table(spark, ITEMS, list(enumerate(items))))
+    texts, items = ([" ".join(v for _, v in own) for own in side] for side in (texts, items))
+    benchmark = table(spark, ITEMS, list(enumerate(items)))
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark)
     assert 10 < len(expected) < 90
     assert_same_rows(leaks.select("doc_id", "item_id"), expected)
 

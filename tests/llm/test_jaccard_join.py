@@ -67,7 +67,8 @@ def test_a_large_group_of_near_copies_meets_in_small_trees_and_a_few_times_each(
     text = Author(5).prose(100)
     texts = [f"{text} own{n}" for n in range(2000)]
     # These share nine tenths of their shingles with the corpus, but too little with one another.
-    texts += [" ".join([text.replace(" ", "x "), *(f"{n}.{m}" for m in range(8))]) for n in range(1000)]
+    stem = text.replace(" ", "x ")
+    texts += [" ".join([stem, *(f"{n}.{m}" for m in range(8))]) for n in range(1000)]
     found = jaccard_components(documents(spark, enumerate(texts)), shingle_words=3, percent=90)
     assert sorted(found["doc_id", "component_id"].collect()) == [
         (n, n * (n >= 2000)) for n in range(3000)
@@ -80,7 +81,7 @@ def test_a_large_group_of_near_copies_meets_in_small_trees_and_a_few_times_each(
 def test_a_traversal_tests_few_of_the_pairs(monkeypatch, shared, links):
     sets = [[*range(-shared, 0), *range(n // 2 * 10, n // 2 * 10 + 10)] for n in range(512)]
     sizes, tests, may_link = list(map(len, sets)), [], signature_tree.may_link
-    monkeypatch.setattr(signature_tree, "may_link", lambda *pair: tests.append(1) or may_link(*pair))
+    monkeypatch.setattr(signature_tree, "may_link", lambda *a: tests.append(a) or may_link(*a))
     nodes = signature_tree.leaves(np.concatenate(sets), offsets_of(sizes), sizes, range(512))
     assert len(list(signature_tree.Traversal(90).within(signature_tree.grow(nodes)))) == links
     assert len(tests) < 4 * len(sets)

@@ -44,7 +44,8 @@ def plain_identify(training: list[tuple], text: str) -> tuple:
     counts, words = defaultdict(Counter), re.findall(r"[^\W\d_]+", text.lower())
     for _, prose, lang in training:
         for size in range(6):
-            counts[size, lang].update(f for word in prose.split() for f in plain_features(word, size))
+            for word in prose.split():
+                counts[size, lang].update(plain_features(word, size))
 
     def gain(size: int, lang: str, feature: str) -> float:
         rarest = min(min(counts[size, n].values()) / counts[size, n].total() for n in SYLLABLES)
@@ -65,7 +66,8 @@ def plain_identify(training: list[tuple], text: str) -> tuple:
 def test_languages_and_scores_are_those_of_a_plain_scorer(spark, small_batches):
     training = [(n, Author(n, name).prose(60), name) for name in SYLLABLES for n in range(5)]
     author, syllables = Author(9), [own for name in SYLLABLES for own in SYLLABLES[name]]
-    texts = ["".join(author.choices([*syllables, *" ,7" * 5], k=6)).title() + "a" for _ in range(60)]
+    syllables += " ,7" * 5
+    texts = ["".join(author.choices(syllables, k=6)).title() + "a" for _ in range(60)]
     identifier = fit_language_identifier(documents(spark, training), max_features=500)
     found = sorted(identifier.identify(documents(spark, enumerate(texts))).collect())
     for row, text in zip(found, texts, strict=True):

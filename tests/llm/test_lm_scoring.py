@@ -79,7 +79,7 @@ def test_the_mixer_learns_in_training_and_goes_on_learning_within_a_text(model,
 
 
 def plain_bits(text: str | None):
-    """Each bit of a text with its position in the byte, the bits before it, and its four contexts."""
+    """Each bit of a text with its place in the byte, the bits before it, and its four contexts."""
     data = bytes(6) + b" ".join((text or "").encode().lower().split()) + b"\n"
     for at in range(6, len(data)):
         for position in range(8):
@@ -173,5 +173,5 @@ def test_sample_is_learned_without_its_held_out_tenth(spark, folders):
     database.register("training", pa.table({"doc_id": [r.doc_id for r in found if not r.held_out]}))
     expected = database.sql(definition("unigram_scores")).fetchall()
     assert_same_rows([(row.doc_id, *row[2:6]) for row in found], expected)
-    seen, unseen = (np.mean([r.bits_per_byte for r in found if r.held_out == out]) for out in (0, 1))
+    seen, unseen = (np.mean([r.bits_per_byte for r in found if r.held_out == h]) for h in (0, 1))
     assert seen < unseen < 3

@@ -69,7 +69,8 @@ def plain_own_entropy(tokens: list, probabilities: list[float]) -> float:
             probability = (max(seen[token] - 1, 0) + len(seen) * probability) / seen.total()
         seen[token] += 1
         bits.append(-math.log2(probability))
-    quoted = {at + n for at in range(len(bits) - 7) if sum(bits[at : at + 8]) < 32 for n in range(8)}
+    starts = [at for at in range(len(bits) - 7) if sum(bits[at : at + 8]) < 32]
+    quoted = {at + step for at in starts for step in range(8)}
     own = [value for at, value in enumerate(bits) if at not in quoted]
     return np.mean(own if len(own) >= 25 else bits)
 
@@ -200,7 +201,8 @@ def test_texts_that_share_a_band_are_copies_only_if_they_are_alike(spark, monkey
     monkeypatch.setattr(copies, "_bands", lambda texts: pa.array([[0]] * len(texts)))
     one, other = Author(4).prose(100), Author(5).prose(100)
     rows = [(0, one, "en"), (1, other, "en"), (2, one, "de"), (3, one, "de"), (4, f"{one} x", "de")]
-    marked = copies.mark_originals(documents(spark, rows).withColumn("key", copies.text_key("lang")))
+    texts = documents(spark, rows).withColumn("key", copies.text_key("lang"))
+    marked = copies.mark_originals(texts)
     assert sorted(row.lang for row in marked.collect() if row.original) == ["de", "en", "en"]
 
 

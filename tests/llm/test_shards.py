@@ -35,7 +35,7 @@ def test_runs_are_stable_even_where_hashes_differ_in_their_lowest_bits_only():
 
 
 def test_words_that_differ_in_any_byte_or_in_length_have_different_hashes():
-    words = {"a" * at + odd + "a" * rest for at in range(30) for rest in range(30) for odd in "ab\0"}
+    words = {"a" * n + odd + "a" * m for n in range(30) for m in range(30) for odd in "ab\0"}
     hashes = Spans.of(pa.array([" ".join(words), "", "\t".join(words)])).hashes.reshape(2, -1)
     assert len(set(hashes[0])) == len(words) and np.array_equal(*hashes)
 
