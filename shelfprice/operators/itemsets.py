@@ -5,7 +5,7 @@ popular than all in the set, of which there are few. Extensions are counted on t
 they arise and are never stored. Two devices keep huge baskets, such as those of a till that
 stamps every line with one id, from swamping this:
 
-* The 63 largest baskets propose no sets. Their share of each count is added afterwards from a bit
+* The 504 largest baskets propose no sets. Their share of each count is added afterwards from a bit
   mask per item. Sets that are frequent in those baskets alone are found by joining distinct masks
   on a prefix of their bits, so items are combined only where that gives a frequent set.
 * Any other large basket is cut into chunks that separate tasks work on.
@@ -22,7 +22,9 @@ from shelfprice.operators import chunks
 from shelfprice.operators.joins import broadcast_if_few, lookup
 from shelfprice.workspace import materialize
 
-_MASK_BITS = 63
+# A mask is an array of as many words as the set-aside baskets need.
+_WORD_BITS = 63
+_MASK_BITS = 8 * _WORD_BITS
 _MASK_SALTS = 16
 
 
@@ -42,23 +44,33 @@ def _item_codes(lines: DataFrame, min_baskets: int) -> DataFrame:
     )
 
 
-def _overlapping_masks(some: DataFrame, others: DataFrame, shared: int) -> DataFrame:
+def _shared_bits(words: int, *masks: str) -> Column:
+    """The number of bits that all of some masks have."""
+    common = (" & ".join(f"{mask}[{word}]" for mask in masks) for word in range(words))
+    return F.expr(" + ".join(f"bit_count({bits})" for bits in common))
+
+
+def _overlapping_masks(some: DataFrame, others: DataFrame, words: int, shared: int) -> DataFrame:
     """The distinct pairs of a ``mask`` and an ``other`` that have ``shared`` bits in common.
 
     Their lowest common bit has ``shared - 1`` more above it in both, so only such bits are joined.
     """
 
     def by_prefix_bit(rows: DataFrame, name: str) -> DataFrame:
-        bits = rows.select(name).distinct().selectExpr(name, "explode(sequence(0, 62)) AS bit")
-        return bits.where(f"bit_get({name}, bit) = 1 AND bit_count({name} >> bit) >= {shared}")
+        is_set = f"bit_get({name}[int(bit / {_WORD_BITS})], bit % {_WORD_BITS}) = 1"
+        bits = F.expr(f"filter(sequence(0, {words * _WORD_BITS - 1}), bit -> {is_set})")
+        prefix = F.slice(bits, 1, _shared_bits(words, name) - shared + 1)
+        return rows.select(name).distinct().withColumn("bit", F.explode(prefix))
 
+    below = (f"least(greatest(bit - {n * _WORD_BITS}, 0), {_WORD_BITS})" for n in range(words))
+    lower = (f"mask[{n}] & other[{n}] & ~shiftleft(-1L, {bits})" for n, bits in enumerate(below))
     salt, salts = F.pmod(F.hash("mask"), F.lit(_MASK_SALTS)), F.lit(list(range(_MASK_SALTS)))
     return (
         by_prefix_bit(some, "mask")
         .withColumn("salt", salt)
         .join(by_prefix_bit(others, "other").withColumn("salt", F.explode(salts)), ["bit", "salt"])
-        .where(f"bit_count(mask & other) >= {shared}")
-        .where("mask & other & (shiftleft(1L, bit) - 1) = 0")
+        .where(" AND ".join(f"({bits}) = 0" for bits in lower))
+        .where(_shared_bits(words, "mask", "other") >= shared)
         .select("mask", "other")
     )
 
@@ -71,6 +83,7 @@ class _Baskets:
         largest = large.orderBy(F.desc("chunks"), "basket").take(_MASK_BITS + 1)
         self._min_baskets = min_baskets
         self._set_aside = [row.basket for row in largest[:_MASK_BITS]]
+        self._words = -(-len(self._set_aside) // _WORD_BITS)
         self._is_set_aside = F.col("basket").isin(self._set_aside)
         self._any_chunked = len(largest) > _MASK_BITS
         if self._any_chunked:
@@ -116,25 +129,27 @@ class _Baskets:
     def _masks(self) -> DataFrame:
         """For each item ``code``, the set-aside baskets that hold it, as the bits of a ``mask``."""
         position = F.array_position(F.lit(self._set_aside), F.col("basket")).cast("int") - 1
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+        bit, word = f"shiftleft(1L, position % {_WORD_BITS})", f"position DIV {_WORD_BITS}"
+        words = [F.expr(f"bit_or(if({word} = {n}, {bit}, 0))") for n in range(self._words)]
         return (
             self._chunks.where(self._is_set_aside)
+            .withColumn("position", position)
             .withColumn("code", F.explode("codes"))
             .groupBy("code")
-            .agg(F.bit_or(bit).alias("mask"))
+            .agg(F.array(*words).alias("mask"))
         )
 
     def _frequent_in_set_aside(self, size: int) -> DataFrame:
-        members, enough = _members(size), F.bit_count("mask") >= self._min_baskets
+        members, enough = _members(size), _shared_bits(self._words, "mask") >= self._min_baskets
         items = materialize(self._masks().where(enough), "masks")
         sets = items.toDF(members[0], "mask")
         for last, added in pairwise(members):
             additions = items.toDF(added, "other")
-            overlapping = _overlapping_masks(sets, additions, self._min_baskets)
+            overlapping = _overlapping_masks(sets, additions, self._words, self._min_baskets)
             sets = materialize(
                 lookup(lookup(sets, overlapping, ["mask"], "inner"), additions, ["other"], "inner")
                 .where(f"{added} > {last}")
-                .withColumn("mask", F.expr("mask & other"))
+                .withColumn("mask", F.expr("zip_with(mask, other, (own, more) -> own & more)"))
                 .drop("other"),
                 "masks",
             )
@@ -164,7 +179,7 @@ class _Baskets:
         counts = counts.where(F.col("baskets") + len(self._set_aside) >= self._min_baskets)
         for member in members:
             counts = lookup(counts, masks.toDF(member, f"mask_{member}"), [member])
-        in_all = or_zero(F.bit_count(F.expr(" & ".join(f"mask_{member}" for member in members))))
+        in_all = or_zero(_shared_bits(self._words, *(f"mask_{member}" for member in members)))
         return counts.select(*members, (F.col("baskets") + in_all).alias("baskets"))
 
 

@@ -173,6 +173,19 @@ def test_ten_giant_baskets_propose_only_the_pairs_that_are_frequent(spark):
     assert proposed == sum(n >= 5 for n in counts.values()) < counts.total() / 100
 
 
+def test_a_hundred_giant_baskets_propose_only_the_pairs_that_are_frequent(spark):
+    draw = random.Random(12)
+    giants = [draw.sample(range(600), 300) for _ in range(100)]
+    rows = [(f"giant {n}", item) for n, basket in enumerate(giants) for item in basket]
+    lines = table(spark, {"basket": "string", "item": "bigint"}, rows)
+    counts = Counter(pair for basket in giants for pair in combinations(sorted(basket), 2))
+    expected = [(list(pair), count) for pair, count in counts.items() if count >= 36]
+    baskets = itemsets._Baskets(lines, itemsets._item_codes(lines, 36), 36)
+    assert baskets.proposals(2, None).count() == len(expected) < counts.total() / 1000
+    found = itemsets.frequent_sets(lines, 36, max_size=2)
+    assert_same_rows(found.where("size(items) = 2"), expected)
+
+
 def test_wide_tag_sets_meet_few_partners_each(spark, monkeypatch):
     draw, sets = random.Random(11), []
     for family in range(75):
