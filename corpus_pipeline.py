@@ -5,7 +5,8 @@ back as the next stage's documents, so a lost executor costs at most part of one
 but the last return the columns that they were given.
 
 All stages read long texts whole and a null text as empty, and give no rows for no rows. Further
-columns pass through under any name, also one that a stage uses itself, until the last stage drops them.
+columns pass through under any name, also one that a stage uses itself, until the last stage drops
+them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,8 @@ from shelfprice.llm.tasks import settle
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, too repetitive or outside their perplexity band.
 
-    A null text is too short, the edge of a band is inside it, and repeated rows stay or go together.
+    A null text is too short, the edge of a band is inside it, and repeated rows stay or go
+    together.
     """
     return fit_quality_rules(docs).keep(docs)
 

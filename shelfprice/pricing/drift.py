@@ -44,7 +44,8 @@ def _guarded_paths(deep: DataFrame, siblings: DataFrame, runs: int, policy: Poli
     """Run the deep markdowns, whose cap is judged anew each day against that day's siblings."""
     deep = deep.withColumn("rule_depth", F.col("markdown_pct"))
     for run in range(runs):
-        standing = siblings.withColumn("lasted_price", F.col("path")[run]).where("lasted_price != 0")
+        standing = siblings.withColumn("lasted_price", F.col("path")[run])
+        standing = standing.where("lasted_price != 0")
         asking = {"lasted_price": F.col("current_price"), "markdown_pct": F.col("rule_depth")}
         deep = cap_beside_siblings(deep.withColumns(asking), standing, policy.inventory)
         if run == 0:
@@ -79,7 +80,7 @@ def price_drift(
     for _ in range(runs):
         free = _accepted(free, policy)
     free = materialize(free, "price-paths")
-    # Repeated and negatively priced rows get no recommendation, yet are siblings at their old price.
+    # Repeated and negatively priced rows are not repriced, yet are siblings at their old price.
     path = F.coalesce("path", F.array_repeat("lasted_price", runs)).alias("path")
     siblings = full_price_rows(ruled).join(free.select("row_no", "path"), "row_no", "left")
     siblings = materialize(siblings.select(*LADDER, path), "sibling-paths")

@@ -65,7 +65,7 @@ def checked_writes():
 
 @pytest.fixture
 def splitting_text_only(monkeypatch):
-    """End a session's split size once it has read its CSV. Parquet in splits of a few bytes is slow."""
+    """End a session's split size once it has read its CSV. Parquet in tiny splits is slow."""
 
     def stored(rows, label):
         table = materialize(rows, label)

@@ -1,4 +1,4 @@
-"""The CSV reader against Python's ``csv`` module. The malformed files here are made up on purpose."""
+"""The CSV reader against Python's ``csv`` module. The files are made up, and some malformed."""
 
 import csv
 import io
@@ -51,7 +51,8 @@ def closed(text: str) -> str:
     return text if last == ["end"] else f'{text}"'
 
 
-SOUP = st.lists(st.sampled_from(['"', '""', ',"', ",", " ", "a", "é", "\\", *LINE_ENDS]), min_size=30)
+SCRAPS = ['"', '""', ',"', ",", " ", "a", "é", "\\", *LINE_ENDS]
+SOUP = st.lists(st.sampled_from(SCRAPS), min_size=30)
 
 
 @pytest.mark.usefixtures("splitting_text_only")
@@ -139,7 +140,9 @@ def test_every_job_gives_its_defined_rows_split_or_not(spark, folders, exports,
         lambda: shelfprice.decide_inventory_from_file(spark, stock),
         lambda: shelfprice.score_items_from_files(spark, stock, till, saved),
         lambda: shelfprice.cluster_stores_from_files(spark, stock, till),
-        lambda: shelfprice.run_daily_pricing(spark, stock, till, "2026-04-01", elasticity_path=feed),
+        lambda: shelfprice.run_daily_pricing(
+            spark, stock, till, "2026-04-01", elasticity_path=feed
+        ),
     )
 
     def assert_defined(result, name: str) -> None:

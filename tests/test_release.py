@@ -41,7 +41,8 @@ def test_each_guardrail_overrules_the_one_before(spark):
         "*", "1L AS location", "10D AS current_price", "11.5D AS price_upper_bound"
     )
     comparables = [("new", 99.0), ("new, scarce", 8.0), ("brand", 8.0)]
-    comparables = chains.table(spark, {"item": "string", "introductory_price": "double"}, comparables)
+    columns = {"item": "string", "introductory_price": "double"}
+    comparables = chains.table(spark, columns, comparables)
     tea = {"subclass": "tea", "pack": {"amount": 100.0, "unit": "g"}}
     names = ("brand", "capped", "floored", "overridden")
     catalog = [tea | {"item": item, "private_label": item != "brand"} for item in names]
