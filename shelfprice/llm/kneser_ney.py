@@ -23,9 +23,9 @@ from shelfprice.llm.packing import byte_planes
 from shelfprice.llm.shards import Columns, Layout, Tally, key_hashes
 from shelfprice.llm.words import BYTES_PER_NEW_WORD, BYTES_PER_WORD, Spans, xxh64
 
-# From the probabilities and tokens of texts, each from its start to its end, and their offsets to a
-# number for each text. A start has the probability 1.
-Measure = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+# From the probabilities and tokens of texts, each from its start to its end, and their offsets to
+# each text's bits and the number of tokens that they are for. A start has the probability 1.
+Measure = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 _START, _END = 0, 1
 # What the n-grams of one size pass down to the next. An n-gram that occurs once passes nothing, as
@@ -186,14 +186,14 @@ def _probabilities(batch: pa.RecordBatch, tallies: np.ndarray, *levels: np.ndarr
     return probability, grams[1], offsets
 
 
-def mean_bits(probabilities: np.ndarray, _: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The bits for each word and end of a text."""
-    return sums(-np.log2(probabilities), offsets) / (np.diff(offsets) - 1)
+def all_bits(probabilities: np.ndarray, _: np.ndarray, offsets: np.ndarray) -> tuple:
+    """The ``Measure`` of all words and the end of each text."""
+    return sums(-np.log2(probabilities), offsets), np.diff(offsets) - 1
 
 
 def _entropies(measure: Measure, batch: pa.RecordBatch, *answers: np.ndarray) -> pa.Table:
-    probabilities, tokens, offsets = _probabilities(batch, *answers)
-    found = {"n_words": np.diff(offsets) - 2, "entropy": measure(probabilities, tokens, offsets)}
+    bits, tokens = measure(*_probabilities(batch, *answers))
+    found = {"judged_words": tokens - 1, "entropy": bits / tokens}
     return pa.table({name: batch[name] for name in ("key", "lang", "original")} | found)
 
 
@@ -203,14 +203,14 @@ def text_batches(texts: DataFrame) -> Batches:
 
 
 def entropies(
-    batches: Batches, measure: Measure = mean_bits, order: int = 3, slices: int = MOST_SLICES
+    batches: Batches, measure: Measure = all_bits, order: int = 3, slices: int = MOST_SLICES
 ) -> DataFrame:
     """Each text's ``entropy``, the log2 of its perplexity, by the model of the ``original`` ones.
 
-    Its ``key``, ``lang``, ``original`` and ``n_words`` come with it. A text marked as ``counted``
-    has its own n-grams taken off the counts, as far as these hold them. The discounts and the size
-    of the vocabulary remain those of the whole corpus. Each size of n-gram is counted in up to
-    ``slices`` steps. The batches are used up.
+    Its ``key``, ``lang``, ``original`` and ``judged_words`` come with it. A text marked as
+    ``counted`` has its own n-grams taken off the counts, as far as these hold them. The discounts
+    and the size of the vocabulary remain those of the whole corpus. Each size of n-gram is counted
+    in up to ``slices`` steps. The batches are used up.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
@@ -230,5 +230,5 @@ def entropies(
         lambda asked, table, _: [table.find(asked.hashes)],
         Table(tallied, _TALLIES),
     )
-    schema = "key string, lang string, original boolean, n_words long, entropy double"
+    schema = "key string, lang string, original boolean, judged_words long, entropy double"
     return batches.finish([tallies, *levels], partial(_entropies, measure), schema)

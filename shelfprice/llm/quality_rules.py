@@ -7,7 +7,7 @@ is wider for short texts, whose perplexity varies more by chance.
 A model would come to expect a text that the corpus holds often. Exact and verified near copies
 therefore count once, in the model and in the bands. Every document is held to both ends of its
 bands, however many copies it has, by its perplexity under the counts of all other texts. See
-``own_entropy`` for how that is taken from the model's probabilities.
+``own_bits`` for how that is taken from the model's probabilities.
 """
 
 from dataclasses import dataclass
@@ -103,8 +103,8 @@ def _adapted(probabilities: np.ndarray, tokens: np.ndarray, offsets: np.ndarray)
     return probabilities
 
 
-def own_entropy(probabilities: np.ndarray, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each text's bits per token, adapted to the text and without the passages that it quotes.
+def own_bits(probabilities: np.ndarray, tokens: np.ndarray, offsets: np.ndarray) -> tuple:
+    """Each text's bits and tokens, adapted to the text and without the passages that it quotes.
 
     Every item of a list is new, so trigrams never learn its pattern. The text's own earlier pairs
     of tokens two places apart do, interpolated with a discount of one, which leaves prose almost as
@@ -118,9 +118,9 @@ def own_entropy(probabilities: np.ndarray, tokens: np.ndarray, offsets: np.ndarr
     quoted = np.flatnonzero(windows < _QUOTED_TOKENS * _QUOTED_BITS)
     quoted = quoted[own[quoted] & (texts[quoted] == texts[quoted + reach])]
     own[quoted[:, None] + np.arange(_QUOTED_TOKENS)] = False
-    n_own, whole = sums(own, offsets), sums(bits, offsets) / (np.diff(offsets) - 1)
-    unquoted = sums(bits * own, offsets) / np.maximum(n_own, 1)
-    return np.where(n_own < _FEWEST_OWN_TOKENS, whole, unquoted)
+    own |= (sums(own, offsets) < _FEWEST_OWN_TOKENS)[texts]
+    own[offsets[:-1]] = False
+    return sums(bits * own, offsets), sums(own, offsets)
 
 
 def _keyed_texts(docs: DataFrame) -> DataFrame:
@@ -129,10 +129,10 @@ def _keyed_texts(docs: DataFrame) -> DataFrame:
 
 def _bands(entropies: DataFrame, policy: QualityPolicy) -> DataFrame:
     """Each language's median entropy (``centre``), and its ``spread`` for a single word."""
-    measured = entropies.where("original AND n_words > 0")
+    measured = entropies.where("original AND judged_words > 0")
     # A median keeps a count for each distinct value, so rounding bounds its state.
     medians = measured.groupBy("lang").agg(F.median(F.round("entropy", 2)).alias("centre"))
-    deviation = F.abs(F.col("entropy") - F.col("centre")) * policy.certainty(F.col("n_words"))
+    deviation = F.abs(F.col("entropy") - F.col("centre")) * policy.certainty(F.col("judged_words"))
     spread = (_NORMAL_SPREAD * F.median(F.round(deviation, 2))).alias("spread")
     bands = lookup(measured, medians, ["lang"]).groupBy("lang", "centre").agg(spread)
     return settle(bands, "perplexity-bands")
@@ -156,7 +156,7 @@ class QualityRules:
         roles = self.entropies.where("original").select("key", "original")
         roles = roles.union(unseen.distinct().withColumn("original", F.lit(False)))
         texts = distinct_texts(texts, texts).join(roles, "key").withColumn("counted", F.lit(False))
-        found = kneser_ney.entropies(kneser_ney.text_batches(texts), own_entropy)
+        found = kneser_ney.entropies(kneser_ney.text_batches(texts), own_bits)
         return self.entropies.union(found.where("NOT original"))
 
     def _verdicts(self, docs: DataFrame) -> DataFrame:
@@ -165,14 +165,14 @@ class QualityRules:
         rows = settle(rows.select("doc_id", "measures.*", "key"), "measures")
 
         policy, centre, n_words = self.policy, F.col("centre"), F.col("n_words")
-        reach = policy.deviations * F.col("spread") / policy.certainty(n_words)
+        reach = policy.deviations * F.col("spread") / policy.certainty(F.col("judged_words"))
         lowest = centre - F.greatest(reach, F.log2(F.lit(policy.min_ratio_below)))
         highest = centre + F.greatest(reach, F.log2(F.lit(policy.min_ratio_above)))
         repetitive = 100 * F.col("n_repeat_words") > policy.max_repeat_percent * n_words
         base_failed = (n_words < policy.min_words) | repetitive
         outside = F.col("entropy").between(lowest, highest).eqNullSafe(False)
         banded = lookup(self._entropies_of(docs, rows), self.bands, ["lang"], "inner")
-        return lookup(rows, banded.select("key", "entropy", "centre", "spread"), ["key"]).select(
+        return lookup(rows, banded.drop("lang", "original"), ["key"]).select(
             *rows.columns,
             base_failed.alias("base_failed"),
             (~(base_failed | outside)).alias("kept"),
@@ -211,5 +211,5 @@ def fit_quality_rules(docs: DataFrame, policy: QualityPolicy = QualityPolicy())
     texts = _keyed_texts(docs)
     with scratch_scope(docs.sparkSession):
         batches = kneser_ney.text_batches(mark_originals(texts).withColumn("counted", F.lit(True)))
-    entropies = kneser_ney.entropies(batches, own_entropy)
+    entropies = kneser_ney.entropies(batches, own_bits)
     return QualityRules(policy, texts, entropies, _bands(entropies, policy))

@@ -10,7 +10,7 @@ import pytest
 
 from shelfprice.definitions import definition
 from shelfprice.llm import copies, kneser_ney
-from shelfprice.llm.quality_rules import fit_quality_rules, own_entropy
+from shelfprice.llm.quality_rules import fit_quality_rules, own_bits
 from shelfprice.llm.queries import quality_verdicts
 from tests.llm.corpora import Author, by_id, documents, with_odd_rows
 from tests.support import assert_same_rows, open_folder
@@ -61,7 +61,7 @@ def textbook_entropy(text: str, corpus: list[str], counted: bool) -> float:
     return -np.log2(textbook_probabilities(text, corpus, counted)).mean()
 
 
-def plain_own_entropy(tokens: list, probabilities: list[float]) -> float:
+def plain_own_bits(tokens: list, probabilities: list[float]) -> list[float]:
     """``tokens`` begins with the start, which has no probability."""
     bits, followers = [-math.log2(probabilities[0])], defaultdict(Counter)
     for context, token, probability in zip(tokens, tokens[2:], probabilities[1:]):
@@ -72,7 +72,7 @@ def plain_own_entropy(tokens: list, probabilities: list[float]) -> float:
     starts = [at for at in range(len(bits) - 7) if sum(bits[at : at + 8]) < 32]
     quoted = {at + step for at in starts for step in range(8)}
     own = [value for at, value in enumerate(bits) if at not in quoted]
-    return np.mean(own if len(own) >= 25 else bits)
+    return own if len(own) >= 25 else bits
 
 
 def plain_measures(text: str | None) -> tuple:
@@ -106,8 +106,10 @@ def test_a_text_is_measured_alike_whatever_lies_beside_it():
     probabilities = 2.0 ** -draw.integers(1, 30, offsets[-1])
     probabilities[offsets[:-1]] = 1
     texts = zip(np.split(tokens, offsets[1:-1]), np.split(probabilities, offsets[1:-1]))
-    expected = [plain_own_entropy(own, chances[1:]) for own, chances in texts]
-    assert own_entropy(probabilities, tokens, offsets) == pytest.approx(expected)
+    expected = [plain_own_bits(own, chances[1:]) for own, chances in texts]
+    bits, counts = own_bits(probabilities, tokens, offsets)
+    assert bits == pytest.approx(list(map(sum, expected)))
+    assert counts.tolist() == list(map(len, expected))
 
 
 def test_perplexities_bands_and_verdicts_are_those_of_a_plain_version(spark):
@@ -116,12 +118,13 @@ def test_perplexities_bands_and_verdicts_are_those_of_a_plain_version(spark):
     corpus += [f"{author.prose(100)} {licence}" for _ in range(4)]
     # Made up: a list, and gibberish.
     corpus += [" | ".join(author.words(150)), " ".join(map(hex, range(99, 300)))]
-    texts, entropies = [*corpus, author.prose(90)], []
+    texts, bits = [*corpus, author.prose(90)], []
     for text in texts:
         probabilities = textbook_probabilities(text, corpus, text in corpus)
-        entropies.append(plain_own_entropy(["<s>", *text.split(), "</s>"], probabilities))
+        bits.append(plain_own_bits(["<s>", *text.split(), "</s>"], probabilities))
     sizes = np.array([len(text.split()) for text in texts])
-    centre, certainty = np.median(np.round(entropies[:-1], 2)), np.minimum(sizes, 400) ** 0.5
+    entropies, judged = np.array([(np.mean(own), len(own) - 1) for own in bits]).T
+    centre, certainty = np.median(np.round(entropies[:-1], 2)), np.minimum(judged, 400) ** 0.5
     spread = 1.4826 * np.median(np.round(abs(entropies - centre) * certainty, 2)[:-1])
     reach = 3.75 * spread / certainty
     lowest, highest = centre - np.maximum(reach, 2), centre + np.maximum(reach, 1)
