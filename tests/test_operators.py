@@ -186,12 +186,10 @@ def test_a_hundred_giant_baskets_propose_only_the_pairs_that_are_frequent(spark)
     assert_same_rows(found.where("size(items) = 2"), expected)
 
 
-def test_wide_tag_sets_meet_few_partners_each(spark, monkeypatch):
-    draw, sets = random.Random(11), []
-    for family in range(75):
-        shared = draw.sample(range(40), 12)
-        sets += [(8 * family + n, 0, sorted(draw.sample(shared, 11))) for n in range(8)]
-    sets, met = table(spark, {"id": "int", "group": "int", "tags": "array<int>"}, sets), []
+@pytest.fixture
+def meetings(monkeypatch) -> list[int]:
+    """How many rows each join of tag sets on their first shared tags gave, before any filter."""
+    met = []
 
     def counted(rows, others, keys, *how):
         joined = lookup(rows, others, keys, *how)
@@ -200,9 +198,56 @@ def test_wide_tag_sets_meet_few_partners_each(spark, monkeypatch):
         return joined
 
     monkeypatch.setattr(similarity, "lookup", counted)
+    return met
+
+
+def one_group(spark, sets: list[set[int]]):
+    rows = [(number, 0, sorted(tags)) for number, tags in enumerate(sets)]
+    return table(spark, {"id": "int", "group": "int", "tags": "array<int>"}, rows)
+
+
+def plain_pairs(sets: list[set[int]], threshold: float) -> list[tuple]:
+    pairs = combinations(enumerate(sets), 2)
+    measured = ((one, other, len(a & b) / len(a | b)) for (one, a), (other, b) in pairs)
+    return [pair for pair in measured if pair[2] >= threshold]
+
+
+def test_wide_tag_sets_meet_few_partners_each(spark, meetings):
+    draw, sets = random.Random(11), []
+    for _ in range(75):
+        shared = draw.sample(range(40), 12)
+        sets += [set(draw.sample(shared, 11)) for _ in range(8)]
+    sets = one_group(spark, sets)
     assert similarity.most_similar(sets, sets, 5).where("id div 8 = other div 8").count() == 3000
     joining_on_every_tag = 40 * (600 * 11 / 40) ** 2
-    assert 0 < sum(met) < joining_on_every_tag / 4
+    assert 0 < sum(meetings) < joining_on_every_tag / 20
+
+
+def test_wide_sets_drawn_evenly_from_few_tags_seldom_meet(spark, meetings):
+    draw = random.Random(13)
+    sets = [set(draw.sample(range(40), 11)) for _ in range(1500)]
+    expected = plain_pairs(sets, 0.6)
+    assert expected
+    assert_same_rows(similarity.similar_pairs(one_group(spark, sets), 0.6), expected)
+    assert 0 < sum(meetings) < len(sets) ** 2 / 25
+
+
+def test_sets_of_every_width_find_their_partners_of_other_widths(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "RARE_TAG_SETS", 3)
+    draw, sets = random.Random(14), []
+    for size in (8, 11, 13, 16, 20, 26, 40, 60, 90):
+        base = draw.sample(range(120), size)
+        for _ in range(12):
+            kept = draw.sample(base, draw.randint(size * 3 // 5, size))
+            sets.append({*kept, *draw.sample(range(200), draw.randrange(3))})
+    rows, pairs = one_group(spark, sets), plain_pairs(sets, 1e-9)
+    assert_same_rows(similarity.similar_pairs(rows, 0.6), plain_pairs(sets, 0.6))
+    best = [
+        (number, other)
+        for number in range(len(sets))
+        for _, other in sorted((-v, a + b - number) for a, b, v in pairs if number in (a, b))[:4]
+    ]
+    assert_same_rows(similarity.most_similar(rows, rows, 4).select("id", "other"), best)
 
 
 @pytest.fixture(params=[(64, 10), (3, 10), (3, 4)], ids=["rare", "common", "wide"])
