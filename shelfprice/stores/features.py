@@ -38,16 +38,16 @@ def stock_profiles(stock: DataFrame) -> DataFrame:
         [(F.col("format_desc") == name, code) for name, code in FORMAT_CODES.items()],
         FORMAT_CODES["SUPERMARKET"],
     )
-    # One pass reduces the rows to each store's items and to its few spellings of the labels.
+    # Picking a text needs a sort, so the rows are first reduced to each store's few spellings.
     spellings = ["store_id", "format_desc", "region"]
+    ranges = stock.groupBy("store_id").agg(F.count_distinct("item").alias("unique_items"))
     labels = (
-        stock.groupingSets([spellings, ["store_id", "item"]], *spellings, "item")
+        stock.groupBy(*spellings)
         .agg(F.min("row_no").alias("row_no"))
-        .groupBy(*spellings)
-        .agg(F.min("row_no").alias("row_no"), F.count("item").alias("items"))
         .groupBy("store_id")
-        .agg(*map(_first_known, spellings[1:]), F.sum("items").alias("unique_items"))
+        .agg(*map(_first_known, spellings[1:]))
         .withColumn("format_code", format_code)
+        .join(ranges, "store_id")
     )
     figures = stock.unpivot(
         "store_id", [number(stock, of).alias(name) for name, of in MEDIANS.items()], "name", "value"
