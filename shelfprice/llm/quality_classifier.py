@@ -16,14 +16,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfprice.llm.arrays import bytes_of, sigmoid
 from shelfprice.llm.documents import text_or_empty
 from shelfprice.llm.tasks import batch_function, map_batches, settle
 from shelfprice.llm.text_features import N_FEATURES, Norms, feature_levels
+from shelfprice.operators.joins import lookup
 
+MAX_TRUSTED = 16_384
 _SHARD_ROWS = 4096
 _BATCH_ROWS = 512
 _STEPS, _RATE, _MOMENTUM, _DECAY = 200, 2.0, 0.9, 1e-4
@@ -119,21 +121,39 @@ class QualityClassifier:
         return described.select("doc_id", scored.alias("score"))
 
 
-def _sample(described: DataFrame, most: int) -> np.ndarray:
-    """The feature levels of at most ``most`` distinct rows, chosen and ordered by hash."""
-    distinct = settle(described.select("features").distinct(), "trusted")
+def _drawn(rows: DataFrame, hashed: Column, most: int) -> DataFrame:
+    """At most ``most`` distinct rows, chosen and ordered by their hash."""
+    distinct = settle(rows.distinct(), "trusted")
     share = most / max(distinct.count(), 1)
-    drawn = distinct.where(F.abs(F.xxhash64("features") / 2.0**63) <= share)
-    drawn = drawn.orderBy(F.xxhash64("features")).limit(most).toArrow()
+    return distinct.where(F.abs(hashed / 2.0**63) <= share).orderBy(hashed).limit(most)
+
+
+def _sample(described: DataFrame, most: int) -> np.ndarray:
+    """The feature levels of the drawn rows."""
+    drawn = _drawn(described.select("features"), F.xxhash64("features"), most).toArrow()
     return _levels(drawn["features"].combine_chunks())
 
 
+def trusted_rows(described: DataFrame, ids: DataFrame, max_trusted: int = MAX_TRUSTED) -> DataFrame:
+    """The ``features`` that a fit would draw from the documents whose ``doc_id`` is in ``ids``.
+
+    Only ids and hashes are shuffled, and at most ``max_trusted`` hashes are broadcast. Null and
+    unknown ids match nothing, repeated ones count once, and other columns are ignored.
+    """
+    hashed = F.xxhash64("features")
+    keyed = described.select("doc_id", hashed.alias("hash"))
+    # Spark would move a semi join below the hashing, and so shuffle the features after all.
+    named = lookup(keyed, ids.select("doc_id").distinct(), ["doc_id"], "inner")
+    drawn = F.broadcast(_drawn(named.select("hash"), F.col("hash"), max_trusted))
+    return described.select("features").join(drawn, hashed == F.col("hash"), "left_semi").distinct()
+
+
 def fit_quality_classifier(
     trusted: DataFrame,
     unlabelled: DataFrame,
     *,
     prior: float | None = None,
-    max_trusted: int = 16_384,
+    max_trusted: int = MAX_TRUSTED,
     passes: int = 2,
 ) -> QualityClassifier:
     """Learn from two results of ``describe``: good documents, and a mix of good and bad ones.

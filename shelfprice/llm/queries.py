@@ -15,7 +15,7 @@ from shelfprice.llm.jaccard_join import jaccard_components
 from shelfprice.llm.language_id import fit_language_identifier
 from shelfprice.llm.lm_scoring import fit_language_model
 from shelfprice.llm.main_text import extract_main_text
-from shelfprice.llm.quality_classifier import describe, fit_quality_classifier
+from shelfprice.llm.quality_classifier import describe, fit_quality_classifier, trusted_rows
 from shelfprice.llm.quality_rules import fit_quality_rules
 from shelfprice.llm.repeats import remove_repeats
 from shelfprice.llm.simhash import near_duplicates
@@ -74,7 +74,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's quality, learned from four fifths of those that are labelled as good."""
     described, held_out = describe(read_table(spark, sf_dir, "documents")), fold(5).eqNullSafe(0)
     good = read_table(spark, sf_dir, "labels").where(~held_out & (F.col("quality") == 1))
-    classifier = fit_quality_classifier(described.join(good, "doc_id", "left_semi"), described)
+    classifier = fit_quality_classifier(trusted_rows(described, good), described)
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
     scored = classifier.score(described)
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
