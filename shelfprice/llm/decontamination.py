@@ -20,6 +20,7 @@ from shelfprice.workspace import materialize
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 _PLACEHOLDERS = (NUMBER, NAME, UNIT)
 _FILTER_CELLS = 1 << 22
+_PROBE_TOKENS = 3
 
 # English words that stand for a number.
 NUMBER_WORDS = """
@@ -88,6 +89,9 @@ def _templates(texts: DataFrame, *keys: str) -> DataFrame:
     def reading(words: Column, template: Column) -> Column:
         return F.struct(words.alias("words"), template.alias("template"))
 
+    def tokens(text: Column) -> Column:
+        return F.split(F.ltrim(F.lower(text)), " ")
+
     spaced = F.concat(F.lit(" "), F.array_join(F.regexp_extract_all("text", F.lit(_TOKEN), 0), " "))
     spaced = F.replace(spaced, F.lit("- "), F.lit(_JOINT))
     number_word = rf"(?i:{_any_of(NUMBER_WORDS)})(?![^ {_BOND}])"
@@ -96,20 +100,24 @@ def _templates(texts: DataFrame, *keys: str) -> DataFrame:
     bound = F.regexp_replace("spaced", compounds, f"$1{_BOND}")
     bound = F.when(F.col("spaced").rlike(f" {number_word}"), bound).otherwise(F.col("spaced"))
     typed = F.regexp_replace("bound", rf" (?:\p{{N}}|{number_word})\S*+", f" {NUMBER}")
-    typed = F.regexp_replace(F.regexp_replace(typed, units, f"$1{UNIT}"), f"[{_CURRENCIES}]", UNIT)
+    measured = F.regexp_replace("typed", f"{units}|[{_CURRENCIES}]", f"$1{UNIT}")
+    measured = F.when(F.col("typed").contains(NUMBER), measured).otherwise(F.col("typed"))
     named = F.regexp_replace(rejoined("typed", _BOND), rf" {_CAPITAL}\S*+", f" {NAME}")
     readings = F.array(
         reading(rejoined("bound", _BOND), named),
         reading(rejoined("spaced", " "), rejoined("spaced", " ")),
         reading(rejoined("bound", " "), rejoined("typed", " ")),
     )
-    tokens = [F.split(F.ltrim(F.lower(name)), " ").alias(name) for name in ("words", "template")]
+    # Words that are their own template are lower-cased and split only once.
+    split = reading(tokens(F.nullif("words", "template")), tokens(F.col("template")))
     return (
         texts.select(*keys, F.explode(F.array(spaced)).alias("spaced"))
         .withColumn("bound", bound)
         .withColumn("typed", typed)
+        .withColumn("typed", measured)
         .select(*keys, F.inline(F.array_distinct(readings)))
-        .select(*keys, F.inline(F.array(F.struct(*tokens))))
+        .select(*keys, F.inline(F.array(split)))
+        .withColumn("words", F.coalesce("words", "template"))
     )
 
 
@@ -120,14 +128,18 @@ def _any_of(words: list[str]) -> str:
     return f"(?:{'|'.join(groups)})"
 
 
-def _windows(templates: DataFrame, longest: int) -> DataFrame:
-    """Every window of ``width`` tokens, with its position ``at``, ``hash`` and ``values``."""
+def _starts(templates: DataFrame, width: Column) -> DataFrame:
+    """A row for each position, ``at``, from which a template has ``width`` tokens left."""
+    last = F.size("template") - width
+    return templates.where(last >= 0).withColumn("at", F.explode(F.sequence(F.lit(0), last)))
+
+
+def _windows(starts: DataFrame, longest: int) -> DataFrame:
+    """The ``hash`` and ``values`` of the ``width`` tokens from ``at``, where there are as many."""
     at, width = F.col("at"), F.col("width")
     members = [F.when(width > step, F.get("template", at + step)) for step in range(longest)]
-    return (
-        templates.where(F.size("template") >= width)
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("template") - width)))
-        .withColumns({"hash": F.xxhash64(*members), "values": F.slice("words", at + 1, width)})
+    return starts.where(at + width <= F.size("template")).withColumns(
+        {"hash": F.xxhash64(*members), "values": F.slice("words", at + 1, width)}
     )
 
 
@@ -144,7 +156,7 @@ def _item_windows(benchmark: DataFrame, policy: LeakPolicy) -> DataFrame:
         .withColumn("width", F.least(F.size("template"), F.lit(policy.window)))
     )
     return (
-        _windows(templates, policy.window)
+        _windows(_starts(templates, F.col("width")), policy.window)
         .select(
             "item",
             "hash",
@@ -194,14 +206,30 @@ def _with_seeds(wanted: DataFrame, policy: LeakPolicy) -> DataFrame:
     return limited.select(*wanted.columns, seed.alias("seed"))
 
 
+def _promising_starts(templates: DataFrame, wanted: DataFrame, shortest: int) -> DataFrame:
+    """The positions whose next few tokens may open a wanted window. None that do are missed.
+
+    A position thus costs one short hash, however many widths of windows are wanted.
+    """
+
+    def opening(tokens: str, at: Column) -> Column:
+        steps = range(min(shortest, _PROBE_TOKENS))
+        return F.xxhash64(*[F.get(tokens, at + step) for step in steps]).alias("hash")
+
+    starts = _starts(templates, F.lit(shortest)).select("*", opening("template", F.col("at")))
+    return _screened(starts, wanted.select(opening("kinds", F.lit(0)))).drop("hash")
+
+
 def _hits(docs: DataFrame, wanted: DataFrame, policy: LeakPolicy) -> DataFrame:
     """The windows of the documents whose template occurs in the benchmark."""
-    widths = dict(wanted.groupBy(F.size("kinds")).count().collect())
+    counts = dict(wanted.groupBy(F.size("kinds")).count().collect())
+    widths = sorted(counts) or [policy.window]
     templates = _templates(docs.select(*identity(), text_or_empty()), *IDENTITY)
-    templates = templates.withColumn("width", F.explode(F.lit(sorted(widths) or [policy.window])))
-    windows = _windows(templates, policy.window).select(*IDENTITY, "at", "hash", "values")
+    starts = _promising_starts(templates, wanted, widths[0])
+    starts = starts.withColumn("width", F.explode(F.lit(widths)))
+    windows = _windows(starts, policy.window).select(*IDENTITY, "at", "hash", "values")
     hashes = wanted.select("hash").distinct()
-    if sum(widths.values()) <= joins.BROADCAST_ROWS:
+    if sum(counts.values()) <= joins.BROADCAST_ROWS:
         return windows.join(F.broadcast(hashes), "hash", "left_semi")
     return joins.lookup(_screened(windows, hashes), hashes, ["hash"], "left_semi")
 

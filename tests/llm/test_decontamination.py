@@ -182,6 +182,20 @@ def test_a_stock_phrase_counts_towards_a_leak_but_pairs_no_document_with_every_i
     assert matching_windows(docs, benchmark, LeakPolicy()).count() < len(texts) * len(items) / 4
 
 
+def test_items_of_every_length_are_found_at_both_ends_of_a_text_but_not_by_their_opening(spark):
+    author = Author(15, "ru")
+    items = [author.words(length) for length in range(4, 9)]
+    texts = [
+        text
+        for item in items
+        for text in (item, item + author.words(9), author.words(9) + item, ["и", *item[:-1]])
+    ]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    benchmark = table(spark, ITEMS, list(enumerate(map(" ".join, items))))
+    leaks = find_leaks(docs, benchmark).select("doc_id", "item_id", "coverage")
+    assert_same_rows(leaks, [(n, n // 4, 1.0) for n in range(len(texts)) if n % 4 != 3])
+
+
 def test_dropping_keeps_clean_rows_whole_and_empty_tables_do_no_harm(spark):
     docs = documents(spark, [(1, ORIGINAL), (1, "clean"), (2, None), (2, None)])
     kept = drop_contaminated(docs, table(spark, ITEMS, BENCHMARK))
