@@ -43,6 +43,10 @@ class StockTable:
         """Merge a batch, numbered from 0. Merging it again changes nothing."""
         self._table.upsert(batch_id + 1, updates.where(on_shelf()))
 
+    def pending_changes(self) -> int:
+        """The number of updates that every scan of ``read`` has to lay over the stock."""
+        return self._table.pending_changes()
+
     def read(self) -> DataFrame:
         """The current stock, with the ``update_id`` that last changed each row."""
         return _live(self._table.read())

@@ -46,7 +46,7 @@ class KeyedTable:
 
     def reset(self, version: int, rows: DataFrame) -> None:
         """Replace the whole table by rows whose keys are unique."""
-        self.versions.replace(version, self._stamped(rows, version, _BASE))
+        self.versions.replace(version, self._stamped(rows, version, _BASE), gathered=True)
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Add a batch. Adding it again under the same version changes nothing."""
@@ -58,6 +58,10 @@ class KeyedTable:
             changes = stored.read(merged).union(changes).withColumn("layer", F.lit(min(merged)))
         stored.replace(version, self._resolved(changes), merged)
 
+    def pending_changes(self) -> int:
+        """The number of changed rows that every scan of ``read`` has to resolve."""
+        return self.versions.read({_CHANGES}).count()
+
     def read(self) -> DataFrame:
         """The current rows. If few keys have changed, the others are not shuffled."""
         base, changes = self.versions.read({_BASE}), self.versions.read({_CHANGES})

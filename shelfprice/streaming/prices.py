@@ -17,6 +17,13 @@ PUBLISHED = {
     )
 }
 
+# Pricing scans the stock five times. With more updates than this to lay over it in each scan, they
+# are applied once, into a table that lasts as long as the batch.
+FEW_CHANGES = 10_000
+
+# The snapshot's columns that the price list does not depend on.
+_UNPRICED = ("item_name", *[name for name in schemas.STOCK if name not in STOCK_INPUTS])
+
 
 def arrivals(lines: DataFrame, updates: DataFrame) -> DataFrame:
     """The two streams as the one that ``PriceRefresh`` takes, so that they share a checkpoint."""
@@ -52,7 +59,7 @@ class PriceRefresh(StreamJob):
 
     def process(self, batch: DataFrame, version: int) -> None:
         lines, updates = (batch.where(F.isnotnull(n)).select(f"{n}.*") for n in self.columns)
-        self._stock.seed(self._snapshot)
+        self._stock.seed(self._snapshot.drop(*_UNPRICED))
         side_by_side(
             self._spark,
             lambda: self._stock.merge(updates, version - 1),
@@ -63,7 +70,9 @@ class PriceRefresh(StreamJob):
         stock = schemas.among(self._stock.read(), STOCK_INPUTS).drop("item_name")
         signals = as_rates(self._counts.read())
         inputs = stock, signals, self._clusters, self._elasticities, self._policy
-        self._prices.replace(version, price_stock(*inputs, unique_keys=True, stored=True))
+        in_place = self._stock.pending_changes() <= FEW_CHANGES
+        priced = price_stock(*inputs, unique_keys=True, stored=in_place, wanted=())
+        self._prices.replace(version, priced)
 
     def result(self) -> DataFrame:
         return self._prices.read()
