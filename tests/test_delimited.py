@@ -14,7 +14,7 @@ import shelfprice
 from shelfprice.definitions import definition
 from shelfprice.operators import joins
 from shelfprice.session import side_by_side
-from shelfprice.sources import files
+from shelfprice.sources import delimited, files
 from tests.support import assert_same_rows, open_folder, splitting_at, written
 
 LINE_ENDS = ("\n", "\r\n", "\r")
@@ -169,3 +169,31 @@ def test_the_daily_run_reads_and_stores_each_delivery_once(spark, folders, expor
     assert sum("FileScan text" in plan for plan in written_plans) == 2
     # The only other table with stock figures is that of the prices.
     assert sum("inventory_flag" in plan for plan in written_plans) == 1
+
+
+def test_finding_the_headers_sorts_no_lines(spark, tmp_path, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    collect = frame.collect
+
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return collect(rows)
+
+    monkeypatch.setattr(frame, "collect", recorded)
+    files.read_till(spark, written(tmp_path / "a.csv", "tpnd\nA\nB\n"), ["tpnd"])
+    assert plans and not any("Sort" in plan for plan in plans)
+
+
+@pytest.mark.usefixtures("splitting_text_only")
+def test_long_records_are_joined_without_sorting_the_plain_lines(spark, tmp_path, monkeypatch):
+    composed, sorted_rows = delimited._composed, []
+
+    def counted(steps, *order):
+        sorted_rows.append(steps.count())
+        return composed(steps, *order)
+
+    monkeypatch.setattr(delimited, "_composed", counted)
+    plain = "1,a,b\n" * 9000
+    text = f'{",".join(NAMES)}\n{plain}2,"{plain}",c\n3,"\n\n",d\n{plain}'
+    assert_read_alike(spark, tmp_path, [text], 20_000, HUGE)
+    assert 0 < max(sorted_rows) < 30
