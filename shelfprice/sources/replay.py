@@ -1,12 +1,15 @@
 """Feeding stored history to an incremental job in order of arrival, as a backfill does."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfprice.functions.logic import first_match
+from shelfprice.session import side_by_side
 from shelfprice.sources.folders import Folder
 from shelfprice.workspace import scratch_path, scratch_scope
 
@@ -23,17 +26,22 @@ def _batch_number(rows: DataFrame, arrival: str, count: int) -> Column:
 
 
 def _cut(rows: DataFrame, arrival: str, count: int) -> list[Folder]:
-    """Write the rows in one pass to a scratch folder per batch."""
-    staged = Folder(rows.sparkSession, scratch_path(rows.sparkSession, "batches"))
-    numbered = rows.withColumn("batch", _batch_number(rows, arrival, count))
-    numbered.write.partitionBy("batch").parquet(staged.path)
-    names, written = [f"batch={number}" for number in range(count)], staged.names()
-    batches = [staged.child(name) for name in names if name in written]
-    if not batches:
-        # A job still has to run once on an empty history, to set up its tables.
-        batches = [staged.child(names[0])]
-        rows.write.parquet(batches[0].path)
-    return batches
+    """Write the rows to a scratch folder per batch.
+
+    Each batch streams through a filter of its own. One partitioned write would make every task sort
+    all that it reads.
+    """
+    spark, batch_number = rows.sparkSession, _batch_number(rows, arrival, count)
+    staged = Folder(spark, scratch_path(spark, "batches"))
+    batches = [staged.child(f"batch={number}") for number in range(count)]
+
+    def fill(number: int) -> bool:
+        rows.where(batch_number == number).write.parquet(batches[number].path)
+        return not spark.read.schema(rows.schema).parquet(batches[number].path).isEmpty()
+
+    filled = side_by_side(spark, *[partial(fill, number) for number in range(count)])
+    # A job still has to run once on an empty history, to set up its tables.
+    return list(compress(batches, filled)) or batches[:1]
 
 
 def arrival_batches(

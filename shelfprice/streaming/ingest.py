@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfprice.functions.logic import first_match
 from shelfprice.functions.numbers import known
+from shelfprice.operators.spreading import task_count
 from shelfprice.session import side_by_side
 from shelfprice.sources.schemas import TILL_LINES
 from shelfprice.sources.versioned import VersionedTable
@@ -14,6 +15,25 @@ ACCEPTED = "accepted"
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 
+def _unseen(arrived: DataFrame, seen: DataFrame, row_count: int) -> DataFrame:
+    """The distinct lines that arrived and were not seen, given how many rows the two have together.
+
+    The lines are shuffled once, in even ranges of their day and hash. Copies meet there, a busy day
+    is shared among tasks, and each task has few days to write.
+    """
+    place = {"_day": F.to_date("received_at"), "_hash": F.xxhash64(*TILL_LINES)}
+    return (
+        arrived.withColumn("_seen", F.lit(False))
+        .unionByName(seen.withColumn("_seen", F.lit(True)))
+        .withColumns(place)
+        .repartitionByRange(task_count(arrived, row_count), *place)
+        .groupBy(*place, *arrived.columns)
+        .agg(F.max("_seen").alias("_seen"))
+        .where("NOT _seen")
+        .select(*arrived.columns)
+    )
+
+
 class TillIngest(StreamJob):
     """Appends new lines to ``accepted`` or ``quarantine`` and drops redelivered ones.
 
@@ -39,21 +59,23 @@ class TillIngest(StreamJob):
         status = first_match([(value.isNull(), fault) for fault, value in faults.items()], ACCEPTED)
         lines, usable = batch.withColumn("status", status), F.col("status") == ACCEPTED
         # The times travel as text, which keeps time zones away from local timestamps.
-        days, *span = batch.selectExpr(
+        usable_count, faulty_count, days, *span = lines.selectExpr(
+            f"count_if(status = '{ACCEPTED}')",
+            f"count_if(status != '{ACCEPTED}')",
             "collect_set(string(date(received_at)))",
             "string(min(received_at))",
             "string(max(received_at))",
         ).first()
         in_span = F.col("received_at").between(*[F.lit(at).cast("timestamp_ntz") for at in span])
 
-        def land(table: VersionedTable, arrived: DataFrame) -> None:
+        def land(table: VersionedTable, arrived: DataFrame, count: int) -> None:
             seen = table.read(set(days)).where(in_span)
-            table.append(version, arrived.subtract(seen))
+            table.append(version, _unseen(arrived, seen, count + seen.count()), gathered=True)
 
         side_by_side(
             self._spark,
-            lambda: land(self.accepted, lines.where(usable)),
-            lambda: land(self.quarantine, lines.where(~usable)),
+            lambda: land(self.accepted, lines.where(usable), usable_count),
+            lambda: land(self.quarantine, lines.where(~usable), faulty_count),
         )
 
     def result(self) -> DataFrame:
